@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from refillbook.functions.columns import ColumnOrName
 
 
-def normal_name(text: ColumnOrName) -> Column:
-    """Unicode NFKC with all spaces removed, so width and spacing no longer matter.
-
-    Spark has no NFKC function, so this goes through Python: apply it to distinct names.
-    """
+def nfkc(text: ColumnOrName) -> Column:
+    """Unicode NFKC. Spark lacks it, so this goes through Python: apply it to distinct values."""
 
     @F.pandas_udf("string")
-    def nfkc(texts: pd.Series) -> pd.Series:
+    def normalized(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFKC")
 
+    return normalized(text)
+
+
+def normal_name(text: ColumnOrName) -> Column:
+    """NFKC with all spaces removed, so that width and spacing no longer matter."""
     return F.replace(nfkc(text), F.lit(" "), F.lit(""))

@@ -40,29 +40,31 @@ def insured_receipts(lines: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def identity_clusters(lines: DataFrame) -> DataFrame:
-    """Each receipt with the cluster of all receipts linked to it, directly or through others.
+def with_cluster(receipts: DataFrame) -> DataFrame:
+    """Label each receipt's ``cluster``: all receipts linked to it, directly or through others.
 
     Receipts are linked by a member number, or by a name together with a birth date. The graph has
     these identifiers as its nodes and receipts as its edges, so a much used identifier is still
-    one node, and repeated receipts are one edge.
+    one node, and repeated receipts are one edge. ``is_insured`` tells whether any receipt of the
+    cluster has a member number.
     """
     person = F.concat(F.lit("p"), F.length("birth"), F.lit(":"), "birth", "person_name")
     member = F.concat(F.lit("m"), "member_no")
     unlinked = F.concat_ws(":", F.lit("r"), "file_id", "re_line")
-    receipts = stage(
-        insured_receipts(lines, "person_name", "birth").select(
-            "file_id",
-            F.col("re_line").alias("line_no"),
-            "person_name",
-            F.coalesce(person, member, unlinked).alias("node"),
-            member.alias("member"),
-        )
+    placed = stage(receipts).withColumn("node", F.coalesce(person, member, unlinked))
+    components = connected_components(placed.select("node", member).toDF("source", "target"))
+    return skew_join(placed, components, ["node"], "left").select(
+        *receipts.columns,
+        F.coalesce("component", "node").alias("cluster"),
+        F.coalesce("component", "member_no").isNotNull().alias("is_insured"),
     )
-    components = connected_components(receipts.select("node", "member").toDF("source", "target"))
+
+
+def identity_clusters(lines: DataFrame) -> DataFrame:
+    """Each receipt with the first receipt of its cluster, and the cluster's size and names."""
     clustered = stage(
-        skew_join(receipts, components, ["node"], "left").select(
-            "file_id", "line_no", "person_name", F.coalesce("component", "node").alias("cluster")
+        with_cluster(insured_receipts(lines, "person_name", "birth")).select(
+            "file_id", F.col("re_line").alias("line_no"), "person_name", "cluster"
         )
     )
     return with_group_values(

@@ -72,14 +72,20 @@ def read_shift_jis_lines(spark: SparkSession, location: str, name_glob: str = "*
     scan = spark.read.text(
         location, lineSep="\n", pathGlobFilter=name_glob, recursiveFileLookup=True
     )
-    lines = number_rows(scan.select(shift_jis.byte_text(F.col("value").cast("binary")).alias("raw")))
-    line_end = F.when(F.col("is_last"), r"[\r\x1A]\z").otherwise(r"\r\z")
+    raw = shift_jis.byte_text(F.col("value").cast("binary")).alias("raw")
+    lines = with_group_values(
+        number_rows(scan.select(raw, "_metadata.file_size")),
+        ["file_id"],
+        lacks_last_lf=F.sum(F.length("raw") + 1) > F.max("file_size"),
+    )
+    ends_file = F.col("is_last") & F.col("lacks_last_lf")
+    line_end = F.when(ends_file, r"\x1A\z").otherwise(r"\r\z")
     with shift_jis.shift_jis_enabled(spark):
         return (
-            lines.filter(~(F.col("is_last") & (F.col("raw") == "\x1a")))
+            lines.filter(~(ends_file & (F.col("raw") == "\x1a")))
             .withColumn("raw", F.regexp_replace("raw", line_end, F.lit("")))
             .withColumn("line_text", shift_jis.decode_dropping("raw"))
-            .drop("raw", "is_last")
+            .select("file_id", "file_path", "line_no", "line_text")
         )
 
 
