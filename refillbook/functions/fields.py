@@ -7,9 +7,7 @@ field is null. Few lines hold a quote, so only those pay for a regular expressio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refillbook.functions.columns import ColumnOrName, as_column
-
-_FIELD = r'("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+_NEXT_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
 
 def field_name(position: int) -> str:
@@ -17,35 +15,34 @@ def field_name(position: int) -> str:
     return f"c{position:02d}"
 
 
-def raw_fields(line: ColumnOrName, last_position: int | None = None) -> Column:
-    """The line's fields with their quotes. Those after ``last_position`` may be left unsplit."""
-    line = as_column(line)
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("," + _FIELD), 1)
-    at_commas = F.split(line, ",", -1 if last_position is None else last_position + 2)
-    return F.when(line.contains('"'), around_quotes).otherwise(at_commas)
-
-
-def _field_value(raw: str) -> Column:
-    """Unquote the raw field that the SQL expression ``raw`` gives."""
+def raw_fields(last_position: int | None = None) -> Column:
+    """The fields of ``line_text`` with their quotes; those after a position may be left unsplit."""
+    limit = -1 if last_position is None else last_position + 2
     return F.expr(f"""
-        CASE WHEN {raw} IN ('', '""') THEN NULL
-             WHEN startswith({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
-             ELSE {raw} END""")
+        CASE WHEN contains(line_text, '"') THEN regexp_extract_all(',' || line_text, r'{_NEXT_FIELD}')
+             ELSE split(line_text, ',', {limit}) END""")
 
 
 def with_fields(lines: DataFrame, *positions: int) -> DataFrame:
     """Add the fields of ``line_text`` at the given positions, splitting each line once."""
-    return (
-        lines.withColumn("_fields", raw_fields("line_text", max(positions)))
-        .withColumns({field_name(at): _field_value(f"get(_fields, {at})") for at in positions})
-        .drop("_fields")
-    )
 
+    def unquoted(position: int) -> str:
+        raw = f"get(_fields, {position})"
+        return f"""
+            CASE WHEN {raw} IN ('', '""') THEN NULL
+                 WHEN NOT startswith({raw}, '"') THEN {raw}
+                 ELSE replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
+            END AS {field_name(position)}"""
 
-def record_type() -> Column:
-    """Field c00 of ``line_text``, found without splitting the rest of the line."""
-    return F.expr(f"""
-        CASE WHEN startswith(line_text, '"') THEN nullif(
-                 regexp_replace(regexp_extract(line_text, r'{_FIELD}'), r'\\A"|"\\z|(")"', '$1'), '')
-             WHEN line_text != '' AND NOT startswith(line_text, ',') THEN
-                 substring_index(line_text, ',', 1) END""")
+    split = lines.withColumn("_fields", raw_fields(max(positions)))
+    return split.selectExpr("* EXCEPT (_fields)", *map(unquoted, positions))
+
+
+def is_record(*record_types: str) -> Column:
+    """Whether field c00 of ``line_text`` is one of some record types; null for a null line.
+
+    This splits nothing, and as a filter it is pushed into the scan.
+    """
+    spellings = [form for kind in record_types for form in (kind, f'"{kind}"')]
+    tests = [f"startswith(line_text, '{form},')" for form in spellings]
+    return F.expr(" OR ".join([*tests, f"line_text IN {tuple(spellings)}"]))

@@ -87,6 +87,4 @@ def escape_unencodable(text: ColumnOrName) -> Column:
         )
 
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(is_encodable(text), as_column(text)).otherwise(
-        F.array_join(F.transform(characters, spelled), "")
-    )
+    return F.array_join(F.transform(characters, spelled), "")

@@ -4,10 +4,10 @@ A claim file means something only in line order. An RE line opens a receipt and
 prescription in it. Every valid CZ line (an event) of a prescription pairs with every valid IY line
 (a drug line) of it, and such a pair is a dispensing.
 
-One file may hold a third of all lines, so no step is keyed by file alone. Line numbers are cut into
-strips, and a file is cut into sections at the first RE line of each strip. A section holds whole
-receipts, so after one shuffle by section everything else is local. Should a single receipt be too
-long for one task, the same results come from running totals and joins that split it.
+One file may hold a third of all lines, so no lines are ever grouped by file alone. Line numbers are
+divided into strips, and a file is cut into sections at the first RE line of each strip. A section
+holds whole receipts, so after one shuffle by section everything else is local. Should a single
+receipt be too long for one task, the same results come from running totals and joins that split it.
 """
 
 from abc import ABC, abstractmethod
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.functions.dates import era_date
-from refillbook.functions.fields import record_type, with_fields
+from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.numbers import read_amount, read_code, read_days
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far, running_totals
@@ -44,37 +44,37 @@ _LINE = ("file_id", "line_no", "line_text")
 _PRESCRIPTION = ("file_id", "sh_line")
 _SECTION = ("file_id", "section")
 
+_DRUG = "struct(line_no, drug_code, amount)"
+_REASON = """
+    CASE WHEN drug IS NOT NULL THEN NULL
+         WHEN re_line IS NULL THEN 'outside_receipt'
+         WHEN sh_line IS NULL THEN 'outside_prescription'
+         WHEN is_event OR is_drug THEN 'no_partner'
+         WHEN record_type = 'CZ' THEN if(cz_date IS NULL, 'bad_date', 'bad_days')
+         ELSE if(drug_code IS NULL, 'bad_code', 'bad_amount') END"""
+
 
 def strip_lines(spark: SparkSession) -> int:
-    """How many line numbers make a strip, and so about how many lines of a file go to one task."""
+    """How many line numbers make a strip, and so about how many lines of a file stay together."""
     return int(spark.conf.get(STRIP_SETTING, str(DEFAULT_STRIP_LINES)))
 
 
-def strip_of(spark: SparkSession, number: str = "line_no") -> Column:
-    """The strip of a line or row number."""
-    return F.expr(f"{number} div {strip_lines(spark)}")
-
-
-def lines_of_type(lines: DataFrame, *record_types: str) -> DataFrame:
-    """The lines of some record types, wherever they stand in their file."""
-    return lines.filter(record_type().isin(*record_types))
+def strip_of(spark: SparkSession) -> Column:
+    """The strip of a ``line_no``."""
+    return F.expr(f"greatest(line_no, 0) div {strip_lines(spark)}")
 
 
 def receipt_headers(lines: DataFrame) -> DataFrame:
     """The RE lines with their fields by name. These need no segmenting."""
-    return _with_record_fields(lines_of_type(lines, "RE")).select(
+    return _with_record_fields(lines.filter(is_record("RE"))).selectExpr(
         *[name for name in lines.columns if name != "line_text"],
-        *[F.col(field).alias(name) for name, field in RECEIPT_FIELDS.items()],
+        *[f"{field} AS {name}" for name, field in RECEIPT_FIELDS.items()],
     )
 
 
 def coded_lines(lines: DataFrame) -> DataFrame:
-    """Every IY line with a readable ``drug_code``, wherever it stands and whatever its amount."""
-    return (
-        with_fields(lines_of_type(lines, "IY"), 2)
-        .select(*lines.columns, read_code("c02").alias("drug_code"))
-        .filter(F.col("drug_code").isNotNull())
-    )
+    """Every IY line with its ``drug_code``, null if unreadable, wherever it stands in its file."""
+    return with_fields(lines.filter(is_record("IY")), 2).withColumn("drug_code", read_code("c02"))
 
 
 class Claims(ABC):
@@ -87,22 +87,20 @@ class Claims(ABC):
     """
 
     def __init__(self, labelled: DataFrame):
-        kind, in_prescription = F.col("record_type"), F.col("sh_line").isNotNull()
-        is_cz, is_iy = kind == "CZ", kind == "IY"
+        is_cz, is_iy = F.expr("record_type = 'CZ'"), F.expr("record_type = 'IY'")
         self.records = labelled.withColumns(
             {
-                "sh_line": F.when(F.isnotnull("re_line"), F.col("sh_line")),
+                "sh_line": F.expr("if(re_line IS NULL, NULL, sh_line)"),
                 "cz_date": F.when(is_cz, era_date("c03")),
                 "days": F.when(is_cz, read_days("c05")),
                 "drug_code": F.when(is_iy, read_code("c02")),
                 "amount": F.when(is_iy, read_amount("c03")),
-                "is_daily": F.col("form_class").isin(*DAILY_FORM_CLASSES).eqNullSafe(True),
-            }
-        ).withColumns(
-            {
-                "is_event": in_prescription & F.isnotnull("cz_date") & F.isnotnull("days"),
-                "is_drug": in_prescription & F.isnotnull("drug_code") & F.isnotnull("amount"),
             }
+        ).selectExpr(
+            "*",
+            f"(form_class IN {DAILY_FORM_CLASSES}) IS TRUE AS is_daily",
+            "sh_line IS NOT NULL AND cz_date IS NOT NULL AND days IS NOT NULL AS is_event",
+            "sh_line IS NOT NULL AND drug_code IS NOT NULL AND amount IS NOT NULL AS is_drug",
         )
 
     def outcomes(self) -> DataFrame:
@@ -111,31 +109,21 @@ class Claims(ABC):
         A dispensing is its event's record with ``cz_line``, ``iy_line``, ``drug_code``, ``amount``
         and ``quantity``. The other rows have a ``reason``.
         """
-        is_cz = F.col("record_type") == "CZ"
-        reason = (
-            F.when(F.isnull("re_line"), "outside_receipt")
-            .when(F.isnull("sh_line"), "outside_prescription")
-            .when(F.col("is_event") | F.col("is_drug"), "no_partner")
-            .when(is_cz & F.isnull("cz_date"), "bad_date")
-            .when(is_cz, "bad_days")
-            .when(F.isnull("drug_code"), "bad_code")
-            .otherwise("bad_amount")
-        )
-        times = F.when(F.col("is_daily"), F.col("days")).otherwise(1)
+        quantity = F.expr("cast(drug.amount * if(is_daily, days, 1) AS decimal(18,5))")
         return self._paired().withColumns(
             {
-                "reason": F.when(F.isnull("drug"), reason),
+                "reason": F.expr(_REASON),
                 "cz_line": F.col("line_no"),
                 "iy_line": F.col("drug.line_no"),
                 "drug_code": F.col("drug.drug_code"),
                 "amount": F.col("drug.amount"),
-                "quantity": (F.col("drug.amount") * times).cast("decimal(18,5)"),
+                "quantity": quantity,
             }
         )
 
     @abstractmethod
     def with_receipt_values(
-        self, rows: DataFrame, keys: Sequence[str] = (), **aggregates: Column
+        self, rows: DataFrame, keys: Sequence[str], **aggregates: Column
     ) -> DataFrame:
         """Give rows derived from the records aggregates over their receipt and further keys."""
 
@@ -145,43 +133,36 @@ class Claims(ABC):
 
     @abstractmethod
     def per_receipt(self, rows: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate records to one row per ``file_id`` and ``re_line``, with receipt fields."""
+        """Aggregate rows derived from the records by ``file_id``, ``re_line`` and further fields."""
 
     @abstractmethod
     def _paired(self) -> DataFrame:
         """Each event once per ``drug`` of its prescription, and unpaired lines with a null one."""
 
     def _details(self) -> DataFrame:
-        return self.records.filter(F.col("record_type").isin("CZ", "IY"))
-
-
-def _drug() -> Column:
-    return F.struct("line_no", "drug_code", "amount")
+        return self.records.filter("record_type IN ('CZ', 'IY')")
 
 
 class _SectionedClaims(Claims):
     """Records partitioned by section, so that no step within a receipt needs a shuffle."""
 
     def __init__(self, lines: DataFrame, cuts: DataFrame):
-        continues = F.col("earlier_strip").isNotNull() & (
-            F.col("cut_line").isNull() | (F.col("line_no") < F.col("cut_line"))
-        )
-        section = F.when(continues, F.col("earlier_strip")).otherwise(F.col("strip"))
+        section = "if(line_no >= cut_line, strip, coalesce(earlier_strip, strip)) AS section"
         sectioned = (
             lines.withColumn("strip", strip_of(lines.sparkSession))
             .join(cuts, ["file_id", "strip"], "left")
-            .select(*lines.columns, section.alias("section"))
+            .selectExpr(*lines.columns, section)
             .repartition(*_SECTION)
         )
-        so_far = rows_so_far(Window.partitionBy(*_SECTION).orderBy("line_no"))
+        so_far = "PARTITION BY file_id, section ORDER BY line_no ROWS UNBOUNDED PRECEDING"
         labels = {
-            name: F.max_by(value, opened_at).over(so_far)
-            for opened_at, values in _headers(lines)
+            name: F.expr(f"max_by({value}, if({opens}, line_no, NULL)) OVER ({so_far})")
+            for opens, values in _headers(lines)
             for name, value in values.items()
         }
         super().__init__(_with_record_fields(sectioned).withColumns(labels))
 
-    def with_receipt_values(self, rows, keys=(), **aggregates):
+    def with_receipt_values(self, rows, keys, **aggregates):
         group = Window.partitionBy(*_SECTION, "re_line", *keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
@@ -194,20 +175,19 @@ class _SectionedClaims(Claims):
 
     def _paired(self):
         # Events sort last, so only they see the drug lines, and the work is linear in the output.
-        block = Window.partitionBy(*_SECTION, "sh_line").orderBy("_turn")
+        block = Window.partitionBy(*_SECTION, "sh_line").orderBy(F.expr("int(is_event)"))
         other_lines = block.rangeBetween(Window.unboundedPreceding, -1)
         whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        details = self._details()
+        partners = {
+            "_drugs": F.expr(f"collect_list(if(is_drug, {_DRUG}, NULL))").over(other_lines),
+            "_has_event": F.max("is_event").over(whole),
+        }
         return (
-            details.withColumn("_turn", F.col("is_event").cast("int"))
-            .withColumns(
-                {
-                    "_drugs": F.collect_list(F.when(F.col("is_drug"), _drug())).over(other_lines),
-                    "_has_event": F.max("is_event").over(whole),
-                }
-            )
-            .filter(~(F.col("is_drug") & F.col("_has_event")))
-            .select(*details.columns, F.explode_outer("_drugs").alias("drug"))
+            self._details()
+            .withColumns(partners)
+            .filter("NOT (is_drug AND _has_event)")
+            .withColumn("drug", F.explode_outer("_drugs"))
+            .drop(*partners)
         )
 
 
@@ -215,13 +195,11 @@ class _SplitClaims(Claims):
     """Records of which some receipt spans many tasks. They are staged and related by joins."""
 
     def __init__(self, lines: DataFrame):
-        receipt, prescription = (
-            F.when(
-                opened_at.isNotNull(),
-                F.struct(opened_at, F.struct(*[v.alias(n) for n, v in values.items()]).alias("has")),
-            )
-            for opened_at, values in _headers(lines)
-        )
+        def header(opens: str, values: dict[str, str]) -> Column:
+            named = ", ".join(f"{value} AS {name}" for name, value in values.items())
+            return F.expr(f"if({opens}, struct(line_no, struct({named}) AS has), NULL)")
+
+        receipt, prescription = (header(*block) for block in _headers(lines))
         parsed = _with_record_fields(lines)
         labelled = running_totals(
             parsed,
@@ -235,7 +213,7 @@ class _SplitClaims(Claims):
         super().__init__(labelled.select(*own, "_receipt.has.*", "_prescription.has.*"))
         self.records = stage(self.records)
 
-    def with_receipt_values(self, rows, keys=(), **aggregates):
+    def with_receipt_values(self, rows, keys, **aggregates):
         return with_group_values(rows, ["file_id", "re_line", *keys], **aggregates)
 
     def with_receipt_count(self, rows, counted, name):
@@ -248,12 +226,12 @@ class _SplitClaims(Claims):
 
     def _paired(self):
         details = self._details()
-        events, drugs = details.filter("is_event"), details.filter("is_drug")
-        pairs = skew_join(events, drugs.select(*_PRESCRIPTION, _drug().alias("drug")), _PRESCRIPTION)
-        is_paired = (F.col("is_event") | F.col("is_drug")) & F.col("_has_both")
+        drugs = details.filter("is_drug").selectExpr(*_PRESCRIPTION, f"{_DRUG} AS drug")
+        pairs = skew_join(details.filter("is_event"), drugs, _PRESCRIPTION)
+        has_both = F.max("is_event") & F.max("is_drug")
         unpaired = (
-            with_group_values(details, _PRESCRIPTION, _has_both=F.max("is_event") & F.max("is_drug"))
-            .filter(~is_paired)
+            with_group_values(details, _PRESCRIPTION, _has_both=has_both)
+            .filter("NOT ((is_event OR is_drug) AND _has_both)")
             .drop("_has_both")
         )
         return pairs.unionByName(unpaired, allowMissingColumns=True)
@@ -263,52 +241,52 @@ def _with_record_fields(lines: DataFrame) -> DataFrame:
     return with_fields(lines, 0, 1, 2, 3, 4, 5, 6, 11, 12).withColumnRenamed("c00", "record_type")
 
 
-def _headers(lines: DataFrame) -> list[tuple[Column, dict[str, Column]]]:
-    """For receipts and prescriptions: the line that opens one, and the values it hands down.
+def _headers(lines: DataFrame) -> list[tuple[str, dict[str, str]]]:
+    """For receipts and prescriptions, in SQL: which lines open one, and what they hand down.
 
     An RE line counts as opening an empty prescription, which ends that of the receipt before.
     """
-    is_re, is_sh = F.col("record_type") == "RE", F.col("record_type") == "SH"
-    line_no = F.col("line_no")
-    receipt = (
-        {"re_line": line_no}
-        | {name: F.col(field) for name, field in RECEIPT_FIELDS.items()}
-        | {name: F.col(name) for name in lines.columns if name not in _LINE}
-    )
-    prescription = {"sh_line": F.when(is_sh, line_no), "form_class": F.when(is_sh, F.col("c02"))}
-    return [(F.when(is_re, line_no), receipt), (F.when(is_re | is_sh, line_no), prescription)]
+    carried = {name: name for name in lines.columns if name not in _LINE}
+    prescription = {
+        "sh_line": "if(record_type = 'SH', line_no, NULL)",
+        "form_class": "if(record_type = 'SH', c02, NULL)",
+    }
+    return [
+        ("record_type = 'RE'", {"re_line": "line_no"} | RECEIPT_FIELDS | carried),
+        ("record_type IN ('RE', 'SH')", prescription),
+    ]
 
 
 def _section_cuts(lines: DataFrame) -> DataFrame:
-    """One row per strip that may start inside a receipt. Files within one strip have none.
+    """One row per strip after a file's first, so the scan skips whatever holds only short files.
 
     Lines before ``cut_line`` belong to the section of ``earlier_strip``. ``overhang`` counts the
-    lines by which a receipt has so far run on through strips without any RE line.
+    lines by which a section has so far run on through strips without any RE line.
     """
-    strips = lines.groupBy("file_id", strip_of(lines.sparkSession).alias("strip")).agg(
-        F.min(F.when(record_type() == "RE", F.col("line_no"))).alias("cut_line"),
-        F.count("*").alias("line_count"),
-    )
-    is_cut = F.col("cut_line").isNotNull()
+    spark = lines.sparkSession
     in_file = rows_before(Window.partitionBy("file_id").orderBy("strip"))
     in_section = rows_so_far(Window.partitionBy("file_id", "earlier_strip").orderBy("strip"))
+    last_cut_strip = F.expr("max(if(cut_line IS NULL, NULL, strip))").over(in_file)
     return (
-        strips.withColumn("earlier_strip", F.max(F.when(is_cut, F.col("strip"))).over(in_file))
-        .filter(F.col("earlier_strip").isNotNull())
-        .withColumn("overhang", F.sum(F.when(~is_cut, F.col("line_count"))).over(in_section))
+        lines.filter(F.col("line_no") >= strip_lines(spark))
+        .groupBy("file_id", strip_of(spark).alias("strip"))
+        .agg(
+            F.min(F.when(is_record("RE"), F.col("line_no"))).alias("cut_line"),
+            F.count("*").alias("line_count"),
+        )
+        .withColumn("earlier_strip", F.zeroifnull(last_cut_strip))
+        .withColumn("overhang", F.expr("sum(if(cut_line IS NULL, line_count, 0))").over(in_section))
     )
 
 
-def segment(
-    lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ", "IY")
-) -> Claims:
+def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ", "IY")) -> Claims:
     """Segment the RE lines and the lines of the given record types; all lines for ``None``.
 
-    ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. It is read once right away to find
-    the section cuts. Spark broadcasts these if their staged size allows, else it joins by shuffle.
+    ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. Its long files are read right away
+    to find their cuts. Spark broadcasts these if their staged size allows, else it joins by shuffle.
     """
     if record_types is not None:
-        lines = lines_of_type(lines, "RE", *record_types)
+        lines = lines.filter(is_record("RE", *record_types))
     cuts = stage_measured(_section_cuts(lines), overhang=F.max("overhang"))
     if (cuts.metrics["overhang"] or 0) > strip_lines(lines.sparkSession):
         return _SplitClaims(lines)
@@ -327,4 +305,4 @@ def drug_lines(lines: DataFrame) -> DataFrame:
 
 def dispensings(lines: DataFrame) -> DataFrame:
     """One row per event and drug line of the same prescription."""
-    return segment(lines).outcomes().filter(F.col("iy_line").isNotNull())
+    return segment(lines).outcomes().filter("iy_line IS NOT NULL")

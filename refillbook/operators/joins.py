@@ -48,13 +48,16 @@ def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Keep each key's last row by ``order``. Copies are reduced before the shuffle."""
+    """Keep each key's last row by ``order``. Copies are reduced before the shuffle.
+
+    Spark sorts to aggregate whole rows. With a hash as the first key, that sort compares numbers
+    rather than long texts.
+    """
     values = F.struct(*[name for name in rows.columns if name not in keys])
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(F.max_by(values, F.struct(*order)).alias("_last"))
-        .select(*keys, "_last.*")
-        .select(*rows.columns)
+        .select(*[name if name in keys else f"_last.{name}" for name in rows.columns])
     )
 
 

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.fields import raw_fields, record_type
-from refillbook.operators.claims import RECEIPT_FIELDS, lines_of_type, segment, strip_of
+from refillbook.functions.fields import is_record, raw_fields, with_fields
+from refillbook.operators.claims import RECEIPT_FIELDS, segment, strip_of
 from refillbook.operators.ordering import running_totals
 from refillbook.session import concurrently
 from refillbook.sources import inputs
@@ -31,12 +31,13 @@ _RECORD_TABLES = {
 
 def run_decode(spark: SparkSession, uploads: Source, output: str) -> JobResult:
     """Decode uploaded Shift-JIS files into the table ``lines``, marking where bytes were lost."""
-    lines = decode_uploads(inputs.any_table(spark, uploads, "claim_uploads")).select(
+    decoded = decode_uploads(inputs.any_table(spark, uploads, "claim_uploads"))
+    lines = with_fields(decoded, 0).select(
         "upload_id",
         "line_no",
         "line_text",
-        record_type().alias("record_type"),
-        F.size(raw_fields("line_text")).alias("field_count"),
+        F.col("c00").alias("record_type"),
+        F.size(raw_fields()).alias("field_count"),
         "lost_bytes",
     )
     run = Run(spark, output)
@@ -50,13 +51,13 @@ def keyed_records(lines: DataFrame) -> DataFrame:
     """
     lines = lines.select("file_id", "line_no", "line_text")
     numbered_receipts = running_totals(
-        lines_of_type(lines, "RE"),
+        lines.filter(is_record("RE")),
         ["file_id"],
         "line_no",
         strip_of(lines.sparkSession),
         receipt_seq=(F.sum, F.lit(1)),
     )
-    other_lines = lines.filter(~record_type().eqNullSafe("RE"))
+    other_lines = lines.filter(~is_record("RE").eqNullSafe(True))
     claims = segment(numbered_receipts.unionByName(other_lines, allowMissingColumns=True), None)
     in_receipt = claims.records.filter(F.col("re_line").isNotNull())
     opens_prescription = F.col("record_type").eqNullSafe("SH")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.dates import era_date, era_text
-from refillbook.functions.fields import field_name, with_fields
-from refillbook.operators.claims import coded_lines, lines_of_type
+from refillbook.functions.fields import field_name, is_record, with_fields
+from refillbook.operators.claims import coded_lines
 from refillbook.operators.ordering import with_position
 from refillbook.sources.tables import table, tables
 
@@ -38,7 +38,7 @@ def convert_era_dates(lines: DataFrame) -> DataFrame:
     ``era_text`` exposes an outdated era.
     """
     kinds, positions = zip(*ERA_DATE_FIELDS.values(), strict=True)
-    texts = with_fields(lines_of_type(lines, *kinds), 0, *positions).select(
+    texts = with_fields(lines.filter(is_record(*kinds)), 0, *positions).select(
         *[
             F.when(F.col("c00") == kind, F.col(field_name(position))).alias(name)
             for name, (kind, position) in ERA_DATE_FIELDS.items()
@@ -60,7 +60,7 @@ def unnamed_codes(lines: DataFrame, master: DataFrame) -> DataFrame:
     return (
         coded_lines(lines)
         .join(listed, "drug_code", "left")
-        .filter(F.col("drug_name").isNull())
+        .filter(F.when(F.isnull("drug_name"), F.col("drug_code")).isNotNull())
         .groupBy("drug_code", F.col("is_listed").isNotNull().alias("in_master"))
         .agg(
             F.count("*").alias("line_count"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.columns import matches_whole
-from refillbook.functions.fields import record_type, with_fields
+from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.keys import sequence_digest
-from refillbook.operators.claims import lines_of_type, segment, strip_of
+from refillbook.operators.claims import segment, strip_of
 from refillbook.operators.joins import rows_with_repeated_key, skew_join, with_group_values
 from refillbook.operators.ordering import running_totals, with_group_position
 from refillbook.sources.scratch import stage
@@ -18,22 +18,17 @@ SUBMISSION_ORDER = ("received_at", "file_id", "re_line")
 
 
 def _file_figures(lines: DataFrame) -> DataFrame:
-    kind = F.col("record_type")
-    return (
-        lines.withColumn("record_type", record_type())
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(kind == "RE").alias("receipts"),
-            F.min_by(kind.eqNullSafe("YK"), "line_no").alias("has_header"),
-            F.bit_xor(F.xxhash64("line_text")).alias("content_hash"),
-        )
+    return lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_record("RE")).alias("receipts"),
+        F.min_by(is_record("YK").eqNullSafe(True), "line_no").alias("has_header"),
+        F.bit_xor(F.xxhash64("line_text")).alias("content_hash"),
     )
 
 
 def _declared_receipts(lines: DataFrame) -> DataFrame:
     declared = F.when(matches_whole("c01", "[0-9]{1,9}"), F.col("c01").try_cast("long"))
-    trailers = with_fields(lines_of_type(lines, "GO"), 1)
+    trailers = with_fields(lines.filter(is_record("GO")), 1)
     return trailers.groupBy("file_id").agg(F.max_by(declared, "line_no").alias("declared"))
 
 

@@ -65,7 +65,8 @@ def heavy_drugs(lines: DataFrame, min_percent: int = 1) -> DataFrame:
     counts = stage(
         coded_lines(lines)
         .groupBy("pharmacy_id", "drug_code")
-        .agg(F.count("*").alias("estimated_lines"))
+        .agg(F.count("drug_code").alias("estimated_lines"))
+        .filter(F.col("estimated_lines") > 0)
     )
     return with_group_values(counts, ["pharmacy_id"], total_lines=F.sum("estimated_lines")).filter(
         F.col("estimated_lines") * 100 >= F.col("total_lines") * min_percent

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refillbook.functions.fields import record_type
+from refillbook.functions.fields import is_record
 from refillbook.operators.joins import skew_join
 from refillbook.sources.files import child
 from refillbook.sources.scratch import stage_measured
@@ -63,7 +63,7 @@ class LandedLines:
     def land(self, lines: DataFrame, arrivals: Collection[str]) -> None:
         """Keep lines whose ``arrival`` column holds one of the given names."""
         self.lines.write(lines, replacing=arrivals)
-        re_line = F.when(record_type() == "RE", F.col("line_no"))
+        re_line = F.when(is_record("RE"), F.col("line_no"))
         extents = (
             self.lines.read(arrivals)
             .groupBy("arrival", "file_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.dates import slash_text
-from refillbook.functions.fields import record_type
+from refillbook.functions.fields import is_record
 from refillbook.functions.json_text import indented
 from refillbook.functions.keys import key_text
 from refillbook.operators.claims import dispensings
@@ -106,7 +106,7 @@ def count_delta_stages(
     """Per pharmacy and payer: lines and receipts in, and where the delta job puts their rows."""
     group = ["pharmacy_id", "payer"]
     taken_in = lines.groupBy(*group).agg(
-        F.count("*").alias("line_count"), F.count_if(record_type() == "RE").alias("receipts")
+        F.count("*").alias("line_count"), F.count_if(is_record("RE")).alias("receipts")
     )
     flat = with_medicine(dispensings(lines), master).select(
         *group,

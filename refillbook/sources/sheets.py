@@ -36,14 +36,20 @@ def write_sheet(
     ``formats`` gives the text of typed fields. Fields that the rows lack stay empty. A character
     that the charset lacks is spelled by its number rather than lost.
     """
-
-    def text(field: str) -> Column:
-        if field in formats:
-            return formats[field]
-        return shift_jis.escape_unencodable(field) if field in rows.columns else F.lit("")
-
+    free_text = [field for field in LIST_FIELDS if field in rows.columns and field not in formats]
+    fits = F.col("_fits")
+    escaped = {
+        field: F.when(fits, F.col(field)).otherwise(shift_jis.escape_unencodable(field))
+        for field in free_text
+    }
+    texts = dict.fromkeys(LIST_FIELDS, F.lit("")) | escaped | formats
     with shift_jis.shift_jis_enabled(rows.sparkSession):
-        sheet = rows.orderBy(*order).select(*map(text, LIST_FIELDS)).toDF(*SHEET_HEADER)
+        sheet = (
+            rows.orderBy(*order)
+            .withColumn("_fits", shift_jis.is_encodable(F.concat_ws(",", *free_text)))
+            .select(*texts.values())
+            .toDF(*SHEET_HEADER)
+        )
         return write_shift_jis_csv(sheet, location)
 
 

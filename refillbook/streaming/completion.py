@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.fields import record_type
+from refillbook.functions.fields import is_record
 from refillbook.operators.joins import skew_join
 from refillbook.sources.files import child
 from refillbook.sources.scratch import scratch_folder, stage
@@ -43,7 +43,7 @@ class CompletionStream(StreamJob):
     def apply(self, batch, batch_id):
         if self.progress.has(batch_id):
             return
-        lines = self.as_table(batch.select(*_LINE, (record_type() == "GO").alias("is_trailer")))
+        lines = self.as_table(batch.select(*_LINE, is_record("GO").alias("is_trailer")))
         touched = stage(_with_batch_totals(self._progress(), lines))
         self.waiting.append(_beyond_trailer(lines, touched), batch_id)
         self.progress.append(_covering(touched, lines, self.waiting.entries()), batch_id)
