@@ -11,12 +11,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from refillbook.catalog import all_queries
-from refillbook.plans.claims import landing
+from refillbook.plans.claims import landing, profiles
 from refillbook.plans.lists import exchange, items
 from refillbook.plans.master import editions
 from refillbook.plans.models import demand, matching, no_show, return_gap, segments
 from refillbook.plans.schedule import daily, delta, flatten, increment, refresh, store_checks
-from refillbook.plans.stock import outbound
+from refillbook.plans.stock import column_types, outbound
 from refillbook.plans.store import audits, dumps, exports, load, lookups, maintenance, paging
 from refillbook.session import build_session
 from refillbook.sources.runs import JobResult, report_text
@@ -46,6 +46,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "claims-decode": landing.run_decode,
     "claims-segment": landing.run_segment,
     "claims-rejects": landing.run_line_rejects,
+    "field-values": profiles.run_field_values,
+    "column-types": column_types.run_column_types,
     "list-increment": increment.run_list_increment,
     "list-export": exchange.run_list_export,
     "list-import": exchange.run_list_import,
@@ -143,4 +145,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.rows.write.parquet(rows_to)
     if show:
         result.rows.show(show, truncate=False)
-    print(report_text({"folder": result.folder} | result.report if result.folder else result.report))
+    written_to = {"folder": result.folder} if result.folder else {}
+    print(report_text(written_to | result.report))

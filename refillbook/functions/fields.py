@@ -19,7 +19,8 @@ def raw_fields(last_position: int | None = None) -> Column:
     """The fields of ``line_text`` with their quotes; those after a position may be left unsplit."""
     limit = -1 if last_position is None else last_position + 2
     return F.expr(f"""
-        CASE WHEN contains(line_text, '"') THEN regexp_extract_all(',' || line_text, r'{_NEXT_FIELD}')
+        CASE WHEN contains(line_text, '"')
+             THEN regexp_extract_all(',' || line_text, r'{_NEXT_FIELD}')
              ELSE split(line_text, ',', {limit}) END""")
 
 

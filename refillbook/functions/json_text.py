@@ -41,18 +41,18 @@ def json_leaves(line: ColumnOrName) -> Column:
         raise ValueError(f"{constant} is not JSON")
 
     def spelled(value: Any) -> str:
-        """JSON text of a value. Numbers are held as bytes, which keeps all their digits."""
+        """JSON text of a value. Objects are held as pairs and numbers as bytes, losing nothing."""
         if isinstance(value, list):
             return "[" + ",".join(map(spelled, value)) + "]"
-        if isinstance(value, dict):
-            return "{" + ",".join(f"{spelled(k)}:{spelled(v)}" for k, v in value.items()) + "}"
+        if isinstance(value, tuple):
+            return "{" + ",".join(f"{spelled(k)}:{spelled(v)}" for k, v in value) + "}"
         return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
 
-    def walk(node: dict, prefix: str) -> Iterator[tuple[str, str | None, bool]]:
-        for key, value in node.items():
+    def walk(node: tuple, prefix: str) -> Iterator[tuple[str, str | None, bool]]:
+        for key, value in node:
             if isinstance(value, str):
                 yield prefix + key, value, True
-            elif isinstance(value, dict):
+            elif isinstance(value, tuple):
                 yield from walk(value, f"{prefix}{key}.")
             else:
                 yield prefix + key, None if value is None else spelled(value), False
@@ -60,7 +60,7 @@ def json_leaves(line: ColumnOrName) -> Column:
     def leaves_of(text: str | None, decoder: json.JSONDecoder) -> list | None:
         try:
             node = decoder.decode(strict_json(text or ""))
-            if not isinstance(node, dict):
+            if not isinstance(node, tuple):
                 return None
             if "\\u" in text:
                 spelled(node).encode()  # Fails on half a surrogate pair, which is no text.
@@ -71,7 +71,10 @@ def json_leaves(line: ColumnOrName) -> Column:
     @F.arrow_udf(_LEAVES)
     def leaves(texts: pa.Array) -> pa.Array:
         decoder = json.JSONDecoder(
-            parse_int=str.encode, parse_float=str.encode, parse_constant=refuse
+            object_pairs_hook=tuple,
+            parse_int=str.encode,
+            parse_float=str.encode,
+            parse_constant=refuse,
         )
         leaf = pa.struct({"leaf_path": pa.utf8(), "leaf_value": pa.utf8(), "is_text": pa.bool_()})
         return pa.array([leaves_of(text, decoder) for text in texts.to_pylist()], pa.list_(leaf))

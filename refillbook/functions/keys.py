@@ -9,9 +9,8 @@ from refillbook.functions.numbers import two_decimal_text
 
 def key_text(day_text: ColumnOrName) -> Column:
     """Day, person_name, hospital, medicine and total_amount run together; null if one is null."""
-    return F.concat(
-        day_text, "person_name", "hospital", "medicine", two_decimal_text("total_amount")
-    )
+    amount = two_decimal_text("total_amount")
+    return F.concat(day_text, "person_name", "hospital", "medicine", amount)
 
 
 def sequence_digest(position: ColumnOrName, text: ColumnOrName) -> Column:

@@ -16,10 +16,14 @@ from refillbook.session import session_options
 CHARSET = "x-SJIS_0213"
 
 _BYTES_AS_TEXT = "ISO-8859-1"
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\ufffd"
 _LEAD_BYTES = (*range(0x81, 0xA0), *range(0xE0, 0xFD))
 _TRAIL_BYTES = (*range(0x40, 0x7F), *range(0x80, 0xFD))
 
+# Bytes 81 5C are an em dash to the JVM, but a horizontal bar to Windows and Python, and so in
+# the lists and the store.
+_JVM_DASH, _USUAL_DASH = "\u2014", "\u2015"
+
 
 def shift_jis_enabled(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block the session knows the charset and replaces what it can't convert."""
@@ -29,6 +33,16 @@ def shift_jis_enabled(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def after_decoding(text: ColumnOrName) -> Column:
+    """Text that the JVM has decoded, spelled as everywhere else."""
+    return F.replace(text, F.lit(_JVM_DASH), F.lit(_USUAL_DASH))
+
+
+def before_encoding(text: ColumnOrName) -> Column:
+    """Text spelled as the JVM's encoder expects it."""
+    return F.replace(text, F.lit(_USUAL_DASH), F.lit(_JVM_DASH))
+
+
 def byte_text(data: ColumnOrName) -> Column:
     """Bytes as text with one character per byte, which regular expressions can work on."""
     return F.decode(data, _BYTES_AS_TEXT)
@@ -62,11 +76,9 @@ def decode_dropping(raw: ColumnOrName) -> Column:
     comma, and its loss would shift every later field.
     """
     cleaned = F.regexp_replace(raw, rf"(?s)((?:{_valid_character()})++)|.", "$1")
-    return (
-        F.when(_is_ascii(raw), as_column(raw))
-        .when(has_undecodable_bytes(raw), _decode_replacing(cleaned))
-        .otherwise(_decode_replacing(raw))
-    )
+    decodable = F.when(has_undecodable_bytes(raw), cleaned).otherwise(as_column(raw))
+    decoded = after_decoding(_decode_replacing(decodable))
+    return F.when(_is_ascii(raw), as_column(raw)).otherwise(decoded)
 
 
 def _is_ascii(text: ColumnOrName) -> Column:
@@ -75,7 +87,8 @@ def _is_ascii(text: ColumnOrName) -> Column:
 
 def is_encodable(text: ColumnOrName) -> Column:
     """Whether the charset has every character of the text."""
-    return F.decode(F.encode(text, CHARSET), CHARSET) == as_column(text)
+    encoded = F.encode(before_encoding(text), CHARSET)
+    return after_decoding(F.decode(encoded, CHARSET)) == as_column(text)
 
 
 def escape_unencodable(text: ColumnOrName) -> Column:
@@ -87,4 +100,5 @@ def escape_unencodable(text: ColumnOrName) -> Column:
         )
 
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.array_join(F.transform(characters, spelled), "")
+    escaped = F.array_join(F.transform(characters, spelled), "")
+    return F.when(is_encodable(text), as_column(text)).otherwise(escaped)

@@ -133,7 +133,7 @@ class Claims(ABC):
 
     @abstractmethod
     def per_receipt(self, rows: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate rows derived from the records by ``file_id``, ``re_line`` and further fields."""
+        """Aggregate rows derived from the records by ``file_id``, ``re_line`` and more fields."""
 
     @abstractmethod
     def _paired(self) -> DataFrame:
@@ -283,7 +283,7 @@ def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ",
     """Segment the RE lines and the lines of the given record types; all lines for ``None``.
 
     ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. Its long files are read right away
-    to find their cuts. Spark broadcasts these if their staged size allows, else it joins by shuffle.
+    to find their cuts. Spark broadcasts these if their staged size allows, else it shuffles.
     """
     if record_types is not None:
         lines = lines.filter(is_record("RE", *record_types))

@@ -29,7 +29,7 @@ def skew_join(
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates of its group, as a window would, without gathering the group.
 
-    Rows with a null key get nulls. The rows are read twice, so pass a table rather than a long plan.
+    Rows with a null key get nulls. The rows are read twice, so pass a table, not a long plan.
     """
     values = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
     return skew_join(rows, values, keys, "left")
@@ -68,3 +68,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with too few splits to keep the cluster busy, ahead of costly row work.
+
+    A large table has splits enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.fields import is_record, raw_fields, with_fields
 from refillbook.operators.claims import RECEIPT_FIELDS, segment, strip_of
+from refillbook.operators.joins import on_all_cores
 from refillbook.operators.ordering import running_totals
 from refillbook.session import concurrently
 from refillbook.sources import inputs
@@ -31,7 +32,7 @@ _RECORD_TABLES = {
 
 def run_decode(spark: SparkSession, uploads: Source, output: str) -> JobResult:
     """Decode uploaded Shift-JIS files into the table ``lines``, marking where bytes were lost."""
-    decoded = decode_uploads(inputs.any_table(spark, uploads, "claim_uploads"))
+    decoded = decode_uploads(on_all_cores(inputs.any_table(spark, uploads, "claim_uploads")))
     lines = with_fields(decoded, 0).select(
         "upload_id",
         "line_no",

@@ -7,22 +7,26 @@ from refillbook.functions.dates import era_date, era_text
 from refillbook.functions.fields import field_name, is_record, with_fields
 from refillbook.operators.claims import coded_lines
 from refillbook.operators.ordering import with_position
+from refillbook.sources import inputs
+from refillbook.sources.inputs import Source
+from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.tables import table, tables
+from refillbook.sources.text_files import read_shift_jis_lines
 
 # The era dates in claims, with the record type and the field that hold each.
 ERA_DATE_FIELDS = {"birth": ("RE", 6), "prescribed": ("CZ", 2), "dispensed": ("CZ", 3)}
 
 
-def wide_lines(lines: DataFrame, width: int = 82) -> DataFrame:
+def wide_lines(lines: DataFrame, width: int = 180) -> DataFrame:
     """Ragged lines as a table of ``width`` fields: short lines are padded, long ones cut."""
-    return with_fields(lines, *range(width))
+    return with_fields(lines, *range(width)).drop("line_text")
 
 
 def field_values(lines: DataFrame, position: int) -> DataFrame:
     """The distinct values of one field, ranked in code point order, with their line counts."""
     long_enough = lines.filter(F.octet_length("line_text") > position)
     values = (
-        wide_lines(long_enough, position + 1)
+        with_fields(long_enough, position)
         .groupBy(F.col(field_name(position)).alias("field_value"))
         .agg(F.count(field_name(position)).alias("line_count"))
         .filter(F.col("line_count") > 0)
@@ -31,6 +35,19 @@ def field_values(lines: DataFrame, position: int) -> DataFrame:
     return ranked.select("field_value", "value_rank", "line_count")
 
 
+def run_field_values(
+    spark: SparkSession, lines: Source, output: str, width: int = 82, position: int = 81
+) -> JobResult:
+    """Explore claim lines or any headerless Shift-JIS CSV files as a table of numbered fields.
+
+    Writes that table as ``wide_lines``. The result's rows are the distinct values of one field.
+    """
+    ragged = inputs.any_table(spark, lines, "claim_lines", read_shift_jis_lines)
+    run = Run(spark, output)
+    run.write("wide_lines", wide_lines(ragged, width))
+    return run.finish(field_values(ragged, position))
+
+
 def convert_era_dates(lines: DataFrame) -> DataFrame:
     """Each distinct era date per field, as a calendar date and in the era in force on that day.
 

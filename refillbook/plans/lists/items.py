@@ -60,8 +60,10 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 def list_items(typed: DataFrame) -> DataFrame:
     """One item per sound typed row, with the row's ``list_id`` and ``row_no``. Keys may repeat."""
+    # A filter here would be pushed below the typing, and every field would be read twice.
+    is_sound = F.explode(F.when(F.col("bad_fields") == "", F.lit([True])))
     return (
-        typed.filter(F.col("bad_fields") == "")
+        typed.withColumn("is_sound", is_sound)
         .withColumns(
             {
                 "next_date": slash_text("next_day"),

@@ -9,8 +9,8 @@ entries AS (
     FROM longterm_list
     QUALIFY row_no = max(row_no) OVER (PARTITION BY pharmacy_id, list_id, entry)
 ),
-newer AS (SELECT e.*, newer_id FROM entries e JOIN pairs USING (pharmacy_id) WHERE list_id = newer_id),
-older AS (SELECT e.*, newer_id FROM entries e JOIN pairs USING (pharmacy_id) WHERE list_id = older_id)
+newer AS (FROM entries JOIN pairs USING (pharmacy_id) WHERE list_id = newer_id),
+older AS (FROM entries JOIN pairs USING (pharmacy_id) WHERE list_id = older_id)
 SELECT pharmacy_id, newer_id AS list_id,
        CASE WHEN o.row_no IS NULL THEN 'added' WHEN n.row_no IS NULL THEN 'removed' ELSE 'edited'
        END AS change_kind,

@@ -45,6 +45,7 @@ def drug_weeks(lines: DataFrame, origins: list[date]) -> DataFrame:
     refill_days = F.when(F.col("is_daily") & (F.col("days") >= LONG_TERM_DAYS), F.col("days"))
     age, is_refill, week_start = F.col("age"), F.isnotnull("refill_days"), F.col("week_start")
     is_recent = age.between(1, 7 * RECENT_WEEKS)
+    oldest_of_use = F.greatest("refill_days", F.lit(7 * RECENT_WEEKS))
     weeks = F.array(*[F.date_add("origin", 7 * week) for week in range(HORIZON_WEEKS)])
     return (
         dispensings(lines)
@@ -52,7 +53,7 @@ def drug_weeks(lines: DataFrame, origins: list[date]) -> DataFrame:
         .agg(F.sum("quantity").alias("quantity"))
         .withColumn("origin", F.explode(F.lit(origins)))
         .withColumn("age", F.datediff("origin", "cz_date"))
-        .filter(age.between(1 - 7 * HORIZON_WEEKS, F.greatest("refill_days", F.lit(7 * RECENT_WEEKS))))
+        .filter(age.between(1 - 7 * HORIZON_WEEKS, oldest_of_use))
         .withColumn("week_start", F.explode(weeks))
         .groupBy("origin", "drug_code", "week_start")
         .agg(

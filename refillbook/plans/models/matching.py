@@ -204,7 +204,8 @@ def run_patient_matching(
         F.lit(1.0).alias("probability"),
     )
     run = Run(spark, output)
-    run.note(**_held_out_quality(best_matches(practice.filter(is_held_out)), known), weights=weights)
+    quality = _held_out_quality(best_matches(practice.filter(is_held_out)), known)
+    run.note(**quality, weights=weights)
     return run.finish(run.write("persons", insured.unionByName(matched)).rows)
 
 

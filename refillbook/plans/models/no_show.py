@@ -62,7 +62,8 @@ def run_no_show_model(
         "risks", settled.select(*VISIT_KEY, "is_missed", "risk"), missed=F.count_if("is_missed")
     )
     has_both_labels = 0 < risks.metrics["missed"] < risks.row_count
-    run.note(weights=weights, area_under_roc=_area_under_roc(risks.rows) if has_both_labels else None)
+    area = _area_under_roc(risks.rows) if has_both_labels else None
+    run.note(weights=weights, area_under_roc=area)
     return run.finish(risks.rows)
 
 

@@ -36,7 +36,7 @@ def usage_figures(lines: DataFrame) -> DataFrame:
 
 
 def _centres(persons: DataFrame, point: dict[str, Column], segments: int) -> list[list[float]]:
-    """Cluster the distinct points, each weighted by its persons. They are few, however many those."""
+    """Cluster the distinct points, which stay few, each weighted by its number of persons."""
     distinct = persons.groupBy(*FIGURES).count().select(feature_vector(point), "count")
     points, point_count, _ = stage_measured(distinct)
     if point_count == 0:
@@ -77,7 +77,8 @@ def run_patient_segments(
 ) -> JobResult:
     """Write every person's segment as ``persons``, and report each segment's size and means."""
     run = Run(spark, output)
-    persons = run.write("persons", segment_persons(inputs.claim_lines(spark, claims), segments)).rows
+    lines = inputs.claim_lines(spark, claims)
+    persons = run.write("persons", segment_persons(lines, segments)).rows
     profiles = persons.groupBy("segment").agg(
         F.count("*").alias("persons"), *[F.avg(name).alias(name) for name in FIGURES]
     )

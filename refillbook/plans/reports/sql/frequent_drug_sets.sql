@@ -1,5 +1,7 @@
 -- uses: dispensed
-WITH baskets AS (SELECT DISTINCT person_name, drug_code FROM dispensed WHERE person_name IS NOT NULL),
+WITH baskets AS (
+    SELECT DISTINCT person_name, drug_code FROM dispensed WHERE person_name IS NOT NULL
+),
 everyone AS (SELECT count(DISTINCT person_name) FROM baskets),
 needed AS (SELECT greatest(2, ((FROM everyone) + 999) // 1000)),
 twos AS (

@@ -5,7 +5,9 @@ WITH active AS (
     FROM valid_events
     WHERE person_name IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT person_name) AS cohort_size FROM active GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT person_name) AS cohort_size FROM active GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
        count(DISTINCT person_name) AS active_persons, cohort_size,
        count(DISTINCT person_name) / cohort_size AS retained

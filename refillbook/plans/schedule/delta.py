@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.dates import slash_text
 from refillbook.functions.numbers import point_decimal_text, two_decimal_text
-from refillbook.functions.shift_jis import shift_jis_enabled
 from refillbook.operators.joins import skew_join
 from refillbook.plans.schedule.flatten import open_outcomes, write_outcomes, write_schedule_csv
 from refillbook.plans.schedule.rows import (
@@ -60,10 +59,7 @@ def write_person_day_delta(
         write_sheet(new_rows, run.location("new_rows_csv"), sheet_order())
         return new_rows
 
-    with shift_jis_enabled(run.spark):
-        new_rows, _ = concurrently(
-            run.spark, write_new_rows, lambda: write_schedule_csv(run, schedule)
-        )
+    new_rows, _ = concurrently(run.spark, write_new_rows, lambda: write_schedule_csv(run, schedule))
     return new_rows.select(*SCHEDULE_COLUMNS)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.dates import dash_date, dash_text
 from refillbook.functions.numbers import point_decimal_text
-from refillbook.functions.shift_jis import shift_jis_enabled
 from refillbook.plans.schedule.delta import EXCLUDED_GROUP, is_excluded
 from refillbook.plans.schedule.flatten import open_outcomes
 from refillbook.plans.schedule.rows import (
@@ -67,8 +66,11 @@ def run_list_increment(
     The old list is never touched, and nothing is written if no row is new.
     """
     old_rows = inputs.single_list(spark, old_list)
-    earliest, high_water = list_reach(old_rows, nth_latest)
-    outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
+    (earliest, high_water), outcomes = concurrently(
+        spark,
+        lambda: list_reach(old_rows, nth_latest),
+        lambda: open_outcomes(spark, claims, master, holidays, claim_file_name),
+    )
     new_rows, new_count, _ = stage_measured(_new_list_rows(outcomes, high_water, exclude))
 
     filled_day = F.coalesce("cz_date", dash_text(F.lit(earliest)))
@@ -83,12 +85,11 @@ def run_list_increment(
     run = Run(spark, output)
     run.note(**figures)
     old_then_new = [F.asc_nulls_last("row_no"), *sheet_order()]
-    with shift_jis_enabled(spark):
-        concurrently(
-            spark,
-            lambda: write_sheet(new_rows, run.location("new_rows_csv"), sheet_order()),
-            lambda: write_sheet(whole, run.location("list_csv"), old_then_new),
-        )
+    concurrently(
+        spark,
+        lambda: write_sheet(new_rows, run.location("new_rows_csv"), sheet_order()),
+        lambda: write_sheet(whole, run.location("list_csv"), old_then_new),
+    )
     return run.finish(extended)
 
 

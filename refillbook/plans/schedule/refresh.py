@@ -1,159 +1,172 @@
 """Keep a schedule table current as claims arrive late or come again, one month at a time."""
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.claims import receipt_headers
-from refillbook.operators.joins import skew_join, with_group_values, with_match_flag
+from refillbook.operators.joins import skew_join
 from refillbook.plans.claims.repeats import CLAIM_KEY, SUBMISSION_ORDER
-from refillbook.plans.schedule.revision import (
-    LandedLines,
-    by_arrival,
-    in_stretches,
-    net_changes,
-    with_in_stretch,
-)
+from refillbook.plans.schedule.revision import ArrivalTable, LandedLines, meets_stretch
 from refillbook.plans.schedule.rows import (
     SCHEDULE_COLUMNS,
     SCHEDULE_INPUTS,
     SCHEDULE_KEY,
     SCHEDULE_VALUES,
     require_unique_codes,
-    schedule_rows,
 )
 from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.files import child
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult
-from refillbook.sources.scratch import scratch_folder, stage, stage_measured
+from refillbook.sources.scratch import scratch_folder, stage
 from refillbook.sources.store import month_name
-from refillbook.sources.tables import tables
+from refillbook.sources.tables import tables, write_table
 from refillbook.sources.versioned import VersionedTable
 
 _RECEIPT = ("file_id", "re_line")
 _STORED_COLUMNS = (*SCHEDULE_COLUMNS, "re_line")
 
 
+class Arrival(NamedTuple):
+    """The lines received in a month, or those that it has gained since it was last applied."""
+
+    month: str
+    line_count: int
+
+
 class ScheduleTable:
     """The schedule rows of each claim's last receipt, partitioned by dispensing month.
 
-    An arrival's rows and the note that it has been applied are published together, so a restart
-    neither skips nor doubles it.
+    Each arrival makes one version of the table. Its rows and the note that it has been applied are
+    published together, so a restart neither skips nor doubles it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, master: DataFrame, holidays: DataFrame):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.table = VersionedTable(spark, child(location, "rows"), month_name(F.col("cz_date")))
         self._landed = LandedLines(spark, location)
-        self._receipts = by_arrival(spark, child(location, "receipts"))
-        self._flatten = partial(schedule_rows, master=master, holidays=holidays)
+        self._receipts = ArrivalTable(spark, child(location, "receipts"))
 
     @property
-    def applied(self) -> dict[str, int]:
-        """The line count of every arrival applied so far, by its name."""
-        return self.table.notes.get("applied", {})
+    def applied(self) -> list[Arrival]:
+        """The arrivals applied so far, in order."""
+        return [Arrival(*noted) for noted in self.table.notes.get("applied", [])]
 
     def rows(self) -> DataFrame:
         """The current schedule, with ``month_start``."""
         month_start = F.trunc("cz_date", "month").alias("month_start")
         return self.table.read().select(*SCHEDULE_KEY, month_start, *SCHEDULE_VALUES)
 
-    def take_in(self, lines: DataFrame) -> list[str]:
+    def take_in(self, lines: DataFrame, master: DataFrame, holidays: DataFrame) -> list[Arrival]:
         """Apply the lines that are new, month by month of ``received_at``; return the arrivals.
 
         ``lines`` holds, for each month that it has lines of, all that have been received in it.
+        What a month changes depends only on the lines up to it, so when several months are due
+        their changes are worked out in the same Spark jobs, and then applied in turn.
         """
-        new_lines, arrivals = self._new_arrivals(lines)
-        if arrivals:
-            self._land(new_lines, arrivals)
-        for arrival, line_count in sorted(arrivals.items()):
-            self.apply(arrival, line_count)
+        pending = self._pending(lines)
+        numbers = range(len(self.applied), len(self.applied) + len(pending))
+        self._land(self._new_lines(lines, pending), numbers)
+
+        loses = F.when(F.col("weight") < 0, F.struct("arrival", self.table.partition))
+        changes, _, found = write_table(
+            self._changes(numbers, master, holidays).hint("rebalance", "arrival"),
+            scratch_folder(self.spark),
+            partition_by="arrival",
+            losses=F.collect_set(loses),
+        )
+        for number, arrival in zip(numbers, pending, strict=True):
+            losing = [month for loser, month in found["losses"] if loser == number]
+            self.apply(arrival, changes.filter(F.col("arrival") == number), losing)
         if not self.table.exists:
-            self.table.write(self._flatten(new_lines).select(*_STORED_COLUMNS))
-        return sorted(arrivals)
-
-    def _new_arrivals(self, lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The lines not yet applied with their ``arrival``, and the line count of each arrival.
-
-        An arrival is named by its month and the table's version. A month that has grown since it
-        was applied gives another arrival, with only the lines that it has gained.
-        """
-        dated = lines.withColumn("month", month_name(F.to_date("received_at")))
-        gained = dict(dated.groupBy("month").count().collect())
-        for arrival, line_count in self.applied.items():
-            month = arrival.partition(".")[0]
+            self.table.write(changes.select(*_STORED_COLUMNS))
+        return pending
+
+    def apply(self, arrival: Arrival, changes: DataFrame, losing_months: list[str]) -> None:
+        """Publish an arrival's changes. Months that only gain rows are appended to."""
+        rows = changes.filter(F.col("weight") > 0).select(*_STORED_COLUMNS)
+        if losing_months:
+            # A late RE line may have moved a row, so its receipt is part of what is withdrawn.
+            withdrawn, key = changes.filter(F.col("weight") < 0), [*SCHEDULE_KEY, "re_line"]
+            rows = rows.unionByName(self.table.read(losing_months).join(withdrawn, key, "anti"))
+        self.table.write(rows, losing_months, applied=[*self.applied, arrival])
+
+    def _pending(self, lines: DataFrame) -> list[Arrival]:
+        gained = dict(lines.groupBy(month_name(F.to_date("received_at"))).count().collect())
+        for month, line_count in self.applied:
             gained[month] = gained.get(month, 0) - line_count
-        months = [month for month, line_count in gained.items() if line_count > 0]
-
-        new_lines = dated.filter(F.col("month").isin(months))
-        if continued := [name for name in self.applied if name.partition(".")[0] in months]:
-            landed = self._landed.lines.read(continued)
-            new_lines = new_lines.join(landed, ["file_id", "line_no"], "left_anti")
-        suffix = f".{self.table.version}"
-        named = new_lines.select(*lines.columns, F.concat("month", F.lit(suffix)).alias("arrival"))
-        return named, {month + suffix: gained[month] for month in months}
-
-    def _land(self, lines: DataFrame, arrivals: dict[str, int]) -> None:
+        return sorted(Arrival(month, count) for month, count in gained.items() if count > 0)
+
+    def _new_lines(self, lines: DataFrame, pending: list[Arrival]) -> DataFrame:
+        months = [arrival.month for arrival in pending]
+        place = F.array_position(F.lit(months), month_name(F.to_date("received_at")))
+        number = (place + len(self.applied) - 1).cast("int")
+        new_lines = lines.filter(place > 0).withColumn("arrival", number)
+        if begun := [n for n, arrival in enumerate(self.applied) if arrival.month in months]:
+            landed = self._landed.lines.read(begun)
+            return new_lines.join(landed, ["file_id", "line_no"], "left_anti")
+        return new_lines
+
+    def _land(self, lines: DataFrame, numbers: range) -> None:
         receipts = (
             receipt_headers(lines)
             .withColumnRenamed("line_no", "re_line")
             .select("arrival", *CLAIM_KEY, *SUBMISSION_ORDER)
-            .dropna()
         )
         concurrently(
             self.spark,
-            lambda: self._landed.land(
-                lines.select("arrival", "file_id", "line_no", "line_text"), arrivals
-            ),
-            lambda: self._receipts.write(receipts, replacing=arrivals),
+            lambda: self._landed.land(lines, numbers),
+            lambda: self._receipts.write(receipts, numbers),
         )
 
-    def _superseded(self, arrival: str, stretches: DataFrame) -> DataFrame:
-        """The receipts that a later one replaces, for all claims with a receipt in a stretch."""
-        receipts = self._receipts.read([*self.applied, arrival])
-        claims = in_stretches(receipts, stretches, "re_line").select(*CLAIM_KEY).distinct()
-        submissions = skew_join(receipts, claims, CLAIM_KEY, "left_semi")
-        submission = F.struct(*SUBMISSION_ORDER)
+    def _superseded(self, numbers: range, stretches: DataFrame) -> DataFrame:
+        """Receipts with ``superseded_at``, the first arrival to hold a later one of their claim.
+
+        Only claims with a receipt in a stretch are looked at. However many receipts a claim has,
+        they are reduced to the last of each arrival before they are gathered.
+        """
+        receipts = self._receipts.read(range(numbers.stop))
+        revised = skew_join(receipts, stretches.drop("arrival"), ["file_id"])
+        claims = revised.filter(meets_stretch("re_line", "re_line")).select(*CLAIM_KEY).distinct()
+        submissions = skew_join(receipts, claims, CLAIM_KEY, "left_semi").withColumn(
+            "submission", F.struct(*SUBMISSION_ORDER)
+        )
+        latest = (
+            submissions.groupBy(*CLAIM_KEY, "arrival")
+            .agg(F.max("submission").alias("submission"))
+            .groupBy(*CLAIM_KEY)
+            .agg(F.collect_list(F.struct("arrival", "submission")).alias("latest"))
+        )
+        later = F.filter("latest", lambda last: last["submission"] > F.col("submission"))
         return (
-            with_group_values(submissions, CLAIM_KEY, last=F.max(submission))
-            .filter(submission < F.col("last"))
-            .select(*_RECEIPT)
+            skew_join(submissions, latest, CLAIM_KEY)
+            .select(*_RECEIPT, F.array_min(later["arrival"]).alias("superseded_at"))
+            .dropna()
         )
 
-    def _changes(self, arrival: str) -> DataFrame:
-        """The rows that an arrival adds, with weight 1, and withdraws, with weight -1."""
-        stretches, lines = self._landed.revision(arrival, self.applied)
-        flat, superseded = concurrently(
+    def _changes(self, numbers: range, master: DataFrame, holidays: DataFrame) -> DataFrame:
+        """The rows that each arrival adds or withdraws, resubmitted claims included."""
+        revision = self._landed.revision(numbers)
+        by_lines, superseded = concurrently(
             self.spark,
-            lambda: self._flatten(lines).select(*_STORED_COLUMNS),
-            lambda: stage(self._superseded(arrival, stretches)),
+            lambda: stage(revision.schedule_changes(master, holidays)),
+            lambda: stage(self._superseded(numbers, revision.stretches)),
         )
-        current = skew_join(flat, superseded, _RECEIPT, "left_anti").withColumn("weight", F.lit(1))
-        if not self.table.exists:
-            return current
-        stored = with_in_stretch(self.table.read(), stretches, "cz_line")
-        outdated = (
-            with_match_flag(stored, superseded, _RECEIPT, "is_superseded")
-            .filter(F.col("in_stretch") | F.col("is_superseded"))
-            .select(*_STORED_COLUMNS, F.lit(-1).alias("weight"))
+        while_counting = (
+            skew_join(by_lines, superseded, _RECEIPT, "left")
+            .filter(F.col("superseded_at").isNull() | (F.col("arrival") < F.col("superseded_at")))
+            .drop("superseded_at")
         )
-        return net_changes(current, outdated)
-
-    def apply(self, arrival: str, line_count: int) -> None:
-        """Apply a landed arrival. Months that only gain rows are appended to, not rewritten."""
-        withdraws = F.col("weight") < 0
-        changes, _, found = stage_measured(
-            self._changes(arrival), months=F.collect_set(F.when(withdraws, self.table.partition))
+        ever_stored = while_counting.filter(F.col("weight") > 0).select(*_STORED_COLUMNS)
+        if self.table.exists:
+            ever_stored = ever_stored.unionByName(self.table.read())
+        replaced = skew_join(ever_stored, superseded, _RECEIPT).select(
+            *_STORED_COLUMNS, F.col("superseded_at").alias("arrival"), F.lit(-1).alias("weight")
         )
-        rows = changes.filter(~withdraws).select(*_STORED_COLUMNS)
-        if found["months"]:
-            losing = self.table.read(found["months"])
-            kept = losing.join(changes.filter(withdraws), list(SCHEDULE_KEY), "left_anti")
-            rows = rows.unionByName(kept)
-        self.table.write(rows, found["months"], applied=self.applied | {arrival: line_count})
+        return while_counting.unionByName(replaced)
 
 
 def run_refresh(
@@ -164,13 +177,15 @@ def run_refresh(
     Late receipts are taken in, and a claim's last receipt replaces all rows of its earlier ones.
     Months that a run doesn't touch stay as they are. Running again applies only what is new.
     """
+    lines = inputs.any_table(spark, claims, "claim_lines")
     master = inputs.drug_master(spark, master)
     require_unique_codes(master)
-    target = ScheduleTable(spark, schedule, master, inputs.holidays(spark, holidays))
-    arrivals = target.take_in(inputs.any_table(spark, claims, "claim_lines"))
-    return JobResult(target.rows(), {"applied_arrivals": arrivals}, schedule)
+    target = ScheduleTable(spark, schedule)
+    arrivals = target.take_in(lines, master, inputs.holidays(spark, holidays))
+    return JobResult(target.rows(), {"applied_lines": dict(arrivals)}, schedule)
 
 
 def schedule_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule table after all claim lines are fed into an empty one, month by month."""
-    return run_refresh(spark, *tables(spark, data_dir, *SCHEDULE_INPUTS), scratch_folder(spark)).rows
+    sources = tables(spark, data_dir, *SCHEDULE_INPUTS)
+    return run_refresh(spark, *sources, scratch_folder(spark)).rows

@@ -1,11 +1,14 @@
 """Which schedule rows change when more claim lines arrive.
 
 A late line can move other lines to another receipt or prescription, or change a carried return day.
-But its effect ends at the RE lines around it. So only the stretch of a file between those is
-flattened again, and a file that runs on for years costs no more than its new tail.
+But its effect ends at the RE lines around it. So only that stretch of a file is flattened, once as
+it was and once as it is now, and the difference is the change. The work follows the new lines: a
+file that runs on for years costs no more than its new tail, and the schedule itself is not read.
+
+Arrivals are numbered from 0 in the order in which they count.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,56 +16,81 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.fields import is_record
 from refillbook.operators.joins import skew_join
+from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, schedule_rows
 from refillbook.sources.files import child
 from refillbook.sources.scratch import stage_measured
 from refillbook.sources.versioned import VersionedTable
 
 
-def with_in_stretch(rows: DataFrame, stretches: DataFrame, line: str) -> DataFrame:
-    """Add ``in_stretch``: whether a row's line lies in its file's stretch. Null ends are open."""
-    outside = (F.col(line) < F.col("stretch.start")) | (F.col(line) >= F.col("stretch.stop"))
-    return (
-        skew_join(rows, stretches, ["file_id"], "left")
-        .withColumn("in_stretch", F.col("stretch").isNotNull() & ~outside.eqNullSafe(True))
-        .drop("stretch")
-    )
+class ArrivalTable:
+    """Rows kept by their ``arrival``. Writing an arrival again replaces it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = VersionedTable(spark, location, F.col("arrival"), regroup=False)
 
+    def write(self, rows: DataFrame, arrivals: Iterable[int]) -> None:
+        """Keep rows that all belong to the given arrivals."""
+        self._table.write(rows, replacing=set(map(str, arrivals)))
 
-def in_stretches(rows: DataFrame, stretches: DataFrame, line: str) -> DataFrame:
-    """The rows whose line lies in their file's stretch."""
-    return with_in_stretch(rows, stretches, line).filter("in_stretch").drop("in_stretch")
+    def read(self, arrivals: Iterable[int]) -> DataFrame:
+        """The rows of some arrivals, without touching the others."""
+        return self._table.read(set(map(str, arrivals)))
 
 
-def net_changes(*weighted: DataFrame) -> DataFrame:
-    """Add up the ``weight`` of equal rows, and keep those that don't cancel out."""
-    rows = weighted[0]
-    for more in weighted[1:]:
-        rows = rows.unionByName(more)
-    values = [name for name in rows.columns if name != "weight"]
-    return rows.groupBy(*values).agg(F.sum("weight").alias("weight")).filter(F.col("weight") != 0)
+def meets_stretch(first_line: str, last_line: str) -> Column:
+    """Whether some lines reach from ``start_line`` to before ``stop_line``. Null ends are open."""
+    return F.expr(f"({last_line} < start_line OR {first_line} >= stop_line) IS NOT TRUE")
 
 
 class Revision(NamedTuple):
-    """The ``stretches`` that an arrival may change, one per file, and all ``lines`` in them."""
+    """One row of ``stretches`` per file and new arrival, and the landed ``lines`` they need."""
 
     stretches: DataFrame
     lines: DataFrame
 
+    def views(self) -> DataFrame:
+        """Every stretch as two claim files: 2n for how it is now, 2n + 1 for how it was."""
+        in_views = F.expr("if(landed_in < arrival, array(0, 1), array(0))")
+        landed = self.lines.withColumnRenamed("arrival", "landed_in")
+        return (
+            skew_join(landed, self.stretches, ["file_id"])
+            .filter((F.col("landed_in") <= F.col("arrival")) & meets_stretch("line_no", "line_no"))
+            .withColumn("is_old", F.explode(in_views))
+            .selectExpr("2 * stretch_no + is_old AS file_id", "line_no", "line_text")
+        )
+
+    def schedule_changes(self, master: DataFrame, holidays: DataFrame) -> DataFrame:
+        """The schedule rows that each ``arrival`` adds, with ``weight`` 1, or withdraws, with -1.
+
+        A corrected row is both withdrawn and added.
+        """
+        flat = (
+            schedule_rows(self.views(), master, holidays)
+            .selectExpr("*", "file_id div 2 AS stretch_no", "1 - 2 * (file_id % 2) AS weight")
+            .drop("file_id")
+        )
+        return (
+            skew_join(flat, self.stretches, ["stretch_no"])
+            .groupBy("arrival", *SCHEDULE_COLUMNS, "re_line")
+            .agg(F.sum("weight").alias("weight"))
+            .filter(F.col("weight") != 0)
+        )
+
 
 class LandedLines:
-    """The claim lines that have arrived so far, kept by arrival.
+    """The claim lines that have arrived so far.
 
-    A second table tells which line numbers of which file each arrival holds, so a revision reads
-    only the arrivals that it needs. Landing an arrival again replaces it.
+    A second table tells which line numbers of which file each arrival holds, so that a revision
+    reads only the arrivals that it needs.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.lines = by_arrival(spark, child(location, "lines"))
-        self.extents = by_arrival(spark, child(location, "extents"))
+        self.lines = ArrivalTable(spark, child(location, "lines"))
+        self._extents = ArrivalTable(spark, child(location, "extents"))
 
-    def land(self, lines: DataFrame, arrivals: Collection[str]) -> None:
-        """Keep lines whose ``arrival`` column holds one of the given names."""
-        self.lines.write(lines, replacing=arrivals)
+    def land(self, lines: DataFrame, arrivals: range) -> None:
+        """Keep lines whose ``arrival`` is one of those given."""
+        self.lines.write(lines.select("arrival", "file_id", "line_no", "line_text"), arrivals)
         re_line = F.when(is_record("RE"), F.col("line_no"))
         extents = (
             self.lines.read(arrivals)
@@ -74,37 +102,30 @@ class LandedLines:
                 F.max(re_line).alias("last_re"),
             )
         )
-        self.extents.write(extents, replacing=arrivals)
-
-    def revision(self, arrival: str, earlier: Collection[str]) -> Revision:
-        """What has to be flattened again when ``arrival`` is added to the ``earlier`` ones."""
-        new = self.extents.read([arrival]).select(
-            "file_id", F.struct("first_line", "last_line").alias("new")
-        )
-        known_re = F.col("first_re"), F.col("last_re")
-        before = F.greatest(*[F.when(line < F.col("new.first_line"), line) for line in known_re])
-        after = F.least(*[F.when(line > F.col("new.last_line"), line) for line in known_re])
-        in_file = Window.partitionBy("file_id")
-        stretch = F.struct(
-            F.max(before).over(in_file).alias("start"), F.min(after).over(in_file).alias("stop")
+        self._extents.write(extents, arrivals)
+
+    def revision(self, arrivals: range) -> Revision:
+        """What each of some landed arrivals may change, given only the arrivals before it."""
+        new = self._extents.read(arrivals)
+        so_far = self._extents.read(range(arrivals.stop))
+        known = so_far.select("file_id", F.struct("*").alias("known"))
+        known_re = F.col("known.first_re"), F.col("known.last_re")
+        before = F.greatest(*[F.when(line < F.col("first_line"), line) for line in known_re])
+        after = F.least(*[F.when(line > F.col("last_line"), line) for line in known_re])
+        stretch = Window.partitionBy("file_id", "arrival")
+        bounds = {
+            "start_line": F.max(before).over(stretch),
+            "stop_line": F.min(after).over(stretch),
+        }
+        is_needed = meets_stretch("known.first_line", "known.last_line")
+        extents, _, found = stage_measured(
+            new.join(known, "file_id")
+            .filter(F.col("known.arrival") <= F.col("arrival"))
+            .withColumns(bounds)
+            .withColumn("stretch_no", F.monotonically_increasing_id()),
+            needed=F.collect_set(F.when(is_needed, F.col("known.arrival"))),
         )
-        touched = stage_measured(
-            self.extents.read([*earlier, arrival])
-            .join(new, "file_id")
-            .withColumn("stretch", stretch),
-            needed=F.collect_set(F.when(_reaches_stretch(), F.col("arrival"))),
+        stretches = extents.filter(F.col("known.arrival") == F.col("arrival")).select(
+            "stretch_no", "file_id", "arrival", *bounds
         )
-        stretches = touched.rows.filter(F.col("arrival") == arrival).select("file_id", "stretch")
-        lines = self.lines.read(touched.metrics["needed"]).drop("arrival")
-        return Revision(stretches, in_stretches(lines, stretches, "line_no"))
-
-
-def _reaches_stretch() -> Column:
-    ends_before = F.col("last_line") < F.col("stretch.start")
-    starts_after = F.col("first_line") >= F.col("stretch.stop")
-    return ~(ends_before | starts_after).eqNullSafe(True)
-
-
-def by_arrival(spark: SparkSession, location: str) -> VersionedTable:
-    """A table with one partition per value of its ``arrival`` column."""
-    return VersionedTable(spark, location, F.col("arrival"), regroup=False)
+        return Revision(stretches, self.lines.read(found["needed"]))

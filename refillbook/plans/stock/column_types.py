@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.columns import matches_whole
 from refillbook.functions.dates import dash_date, slash_date
+from refillbook.functions.shift_jis import shift_jis_enabled
+from refillbook.operators.joins import on_all_cores
+from refillbook.sources.runs import JobResult
+from refillbook.sources.scratch import stage
 from refillbook.sources.tables import OUTBOUND_FIELDS, table
+from refillbook.sources.text_files import CSV_OPTIONS
 
 # One bit per kind of value, so that the kinds in a column combine into one number.
 _BOOLEAN, _INTEGER, _DECIMAL, _DATE, _TEXT = 1, 2, 4, 8, 16
@@ -28,6 +33,7 @@ def infer_column_types(
     rows: DataFrame, file_key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Per file and text column: the narrowest type that fits every value, and how full it is."""
+    quoted = ["`" + name.replace("`", "``") + "`" for name in columns]
     kinds = F.col("kinds")
     inferred_type = (
         F.when(kinds == 0, "empty")
@@ -38,7 +44,8 @@ def infer_column_types(
         .otherwise("text")
     )
     return (
-        rows.unpivot(list(file_key), list(columns), "column_name", "value")
+        on_all_cores(rows)
+        .unpivot(list(file_key), quoted, "column_name", "value")
         .groupBy(*file_key, "column_name")
         .agg(
             F.bit_or(_kind(F.col("value"))).alias("kinds"),
@@ -49,6 +56,14 @@ def infer_column_types(
     )
 
 
+def run_column_types(spark: SparkSession, files: str, encoding: str = "UTF-8") -> JobResult:
+    """Infer the column types of each of some CSV files that share their header."""
+    with shift_jis_enabled(spark):
+        scan = spark.read.options(**CSV_OPTIONS).csv(files, encoding=encoding, multiLine=True)
+        rows = stage(scan.select(F.col("_metadata.file_path").alias("_file"), "*"))
+    return JobResult(infer_column_types(rows, ["_file"], scan.columns), {"columns": scan.columns})
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every stock file, which shows where the files drift apart."""
     rows = table(spark, data_dir, "outbound_rows")

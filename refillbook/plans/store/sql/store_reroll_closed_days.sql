@@ -11,4 +11,5 @@ rebooked AS (
     FROM rolled r
 )
 FROM rebooked
-QUALIFY row_number() OVER (PARTITION BY table_key, next_date ORDER BY moved_from DESC NULLS FIRST) = 1
+QUALIFY row_number() OVER (PARTITION BY table_key, next_date
+                           ORDER BY moved_from DESC NULLS FIRST) = 1

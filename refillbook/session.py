@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,10 +15,18 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    # Row counts of writes reach the jobs as events, which must not be dropped in a large stage.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and option: its original value, then the values of the blocks that are still open.
+_held_options: dict[tuple[SparkSession, str], list[str | None]] = {}
+_held_options_lock = Lock()
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs also run on sessions that were built elsewhere."""
@@ -26,22 +36,39 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set runtime options for the length of a block, then put the old values back."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
+    """Set runtime options for the length of a block.
+
+    Blocks may overlap in several threads; the last one to end puts the original values back.
+    """
+    with _held_options_lock:
+        for key, value in options.items():
+            _held_options.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _held_options_lock:
+            for key, value in options.items():
+                _release_option(spark, key, value)
+
+
+def _release_option(spark: SparkSession, key: str, value: str) -> None:
+    original, *held = _held_options.pop((spark, key))
+    held.remove(value)
+    if held:
+        _held_options[spark, key] = [original, *held]
+        spark.conf.set(key, held[-1])
+    elif original is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, original)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions import shift_jis
+from refillbook.sources.scratch import stage
 from refillbook.sources.text_files import read_shift_jis_lines
 
 # The payers, in the order in which their rows go on the schedule. Each has a folder of its name.
@@ -46,7 +47,7 @@ def read_claim_folder(
     spark: SparkSession, folder: str, file_name: str = CLAIM_FILE_NAME
 ) -> DataFrame:
     """Claim lines of every ``<payer>/<file_name>`` at any depth, files numbered in path order."""
-    return (
+    return stage(
         read_shift_jis_lines(spark, folder, file_name)
         .select("file_id", _payer_folder(file_name).alias("payer"), "line_no", "line_text")
         .filter(F.col("payer").isNotNull())

@@ -30,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """Name of the first file found under a location or glob, leaving out hidden and marker files."""
+    """Name of the first file under a location or glob that is neither hidden nor a marker."""
     file_system, path = _resolve(spark, pattern)
     for match in file_system.globStatus(path) or []:
         entries = file_system.listFiles(match.getPath(), True)

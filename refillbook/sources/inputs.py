@@ -5,15 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refillbook.operators.ordering import with_position
+from refillbook.operators.joins import on_all_cores
 from refillbook.sources import files
 from refillbook.sources.claim_files import CLAIM_FILE_NAME, read_claim_folder, uploaded_claim_lines
 from refillbook.sources.lookup_files import read_holiday_file, read_master_file
 from refillbook.sources.scratch import stage
-from refillbook.sources.sheets import read_sheets
+from refillbook.sources.sheets import read_sheet_parts, read_sheets
 from refillbook.sources.stock_files import read_snapshot_folder
 from refillbook.sources.store import ItemStore
-from refillbook.sources.tables import LIST_FIELDS, read_table
+from refillbook.sources.tables import read_table
 from refillbook.sources.text_files import read_text_lines
 
 Source = DataFrame | str
@@ -43,7 +43,9 @@ def claim_lines(spark: SparkSession, source: Source, file_name: str = CLAIM_FILE
     if isinstance(source, str) and is_parquet(spark, source):
         source = spark.read.parquet(source)
     rows = any_table(spark, source, "claim_lines", partial(read_claim_folder, file_name=file_name))
-    return stage(uploaded_claim_lines(rows, file_name)) if "file_bytes" in rows.columns else rows
+    if "file_bytes" in rows.columns:
+        return stage(uploaded_claim_lines(on_all_cores(rows), file_name))
+    return rows
 
 
 def drug_master(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,13 +65,7 @@ def longterm_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 def single_list(spark: SparkSession, source: Source) -> DataFrame:
     """One list from a table, or from sheet files that follow each other in path order."""
-
-    def read_parts(session: SparkSession, location: str) -> DataFrame:
-        parts = read_sheets(session, location).withColumnRenamed("row_no", "row_in_part")
-        numbered = with_position(parts, ["list_id", "row_in_part"], "row_no")
-        return numbered.select("row_no", *LIST_FIELDS)
-
-    return any_table(spark, source, "legacy_list", read_parts)
+    return any_table(spark, source, "legacy_list", read_sheet_parts)
 
 
 def outbound_rows(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import dash_date, slash_date
 from refillbook.functions.fields import with_fields
 from refillbook.functions.numbers import read_amount, read_code, two_decimals
-from refillbook.sources.text_files import read_shift_jis_lines
+from refillbook.functions.shift_jis import decode_dropping, shift_jis_enabled
+from refillbook.sources.scratch import stage
+from refillbook.sources.text_files import scan_byte_lines
 
 MASTER_COLUMNS = ("drug_code", "drug_name", "yj_code", "unit_name", "unit_price")
 
@@ -28,8 +30,11 @@ def with_master_fields(lines: DataFrame) -> DataFrame:
 
 def read_master_file(spark: SparkSession, location: str) -> DataFrame:
     """The drug master from its Shift-JIS CSV file, leaving out lines without a readable code."""
-    lines = with_master_fields(read_shift_jis_lines(spark, location))
-    return lines.filter(F.col("drug_code").isNotNull()).select(*MASTER_COLUMNS)
+    raw = F.regexp_replace("raw", r"[\r\x1A]\z", "").alias("raw")
+    with shift_jis_enabled(spark):
+        lines = scan_byte_lines(spark, location).select(raw).select(decode_dropping("raw"))
+    drugs = with_master_fields(lines.toDF("line_text")).select(*MASTER_COLUMNS)
+    return stage(drugs).filter(F.col("drug_code").isNotNull())
 
 
 def read_holiday_file(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,9 @@ choose between a broadcast and a shuffle join.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +18,7 @@ from refillbook.sources.tables import Written, write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, OwnFolder] = {}
+_block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +32,30 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused location that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> OwnFolder:
     parent = shared_folder(spark)
     if parent not in _application_folders:
         folder = OwnFolder(spark, parent, "refillbook")
         folder.remove_at_exit()
         _application_folders[parent] = folder
-    return child(_application_folders[parent].location, uuid4().hex)
+    return _application_folders[parent]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused location that lasts as long as the application, or a short-lived block."""
+    return child((_block_folder.get() or _application_folder(spark)).location, uuid4().hex)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block stages when it ends, so that a long-running job leaves nothing behind."""
+    folder = OwnFolder(spark, _application_folder(spark).location, "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

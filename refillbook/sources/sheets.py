@@ -58,3 +58,9 @@ def read_sheets(spark: SparkSession, location: str) -> DataFrame:
     return read_shift_jis_csv(spark, location, LIST_FIELDS).select(
         F.col("file_id").alias("list_id"), F.col("line_no").alias("row_no"), *LIST_FIELDS
     )
+
+
+def read_sheet_parts(spark: SparkSession, location: str) -> DataFrame:
+    """Sheet files that follow each other in path order, as the text rows of one list."""
+    rows = read_shift_jis_csv(spark, location, LIST_FIELDS)
+    return rows.select(F.col("position").alias("row_no"), *LIST_FIELDS)

@@ -1,25 +1,43 @@
 """The stock system's eighteen-column Shift-JIS CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.sources.tables import OUTBOUND_FIELDS
+from refillbook.sources.tables import OUTBOUND_FIELDS, SCHEMAS, empty_table
 from refillbook.sources.text_files import read_shift_jis_csv
 
 # The names of outbound snapshots start with this, followed by the time of the export.
 SNAPSHOT_PREFIX = "出庫"
 
 
+def _pharmacy_of(path: str) -> Column:
+    numbered_folder = F.regexp_extract(path, r"/([0-9]+)/[^/]*\z", 1).try_cast("long")
+    return F.zeroifnull(numbered_folder).alias("pharmacy_id")
+
+
+def _name_of(path: str) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")
+
+
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the outbound snapshots under a folder, laid out as ``outbound_rows``.
+    """Each pharmacy's newest snapshot under a folder, laid out as ``outbound_rows``.
 
     A file in a folder named by a number belongs to that pharmacy, and any other to pharmacy 0.
+    The files are picked from the folder's listing, so older snapshots are never opened.
     """
-    rows = read_shift_jis_csv(spark, folder, OUTBOUND_FIELDS, f"{SNAPSHOT_PREFIX}*")
-    numbered_folder = F.regexp_extract("file_path", r"/([0-9]+)/[^/]*\z", 1).try_cast("long")
-    return rows.select(
-        F.coalesce(numbered_folder, F.lit(0)).alias("pharmacy_id"),
-        "file_name",
+    listing = spark.read.load(
+        folder, "binaryFile", pathGlobFilter=f"{SNAPSHOT_PREFIX}*", recursiveFileLookup=True
+    )
+    newest = F.max_by("path", _name_of("path"))
+    paths = [path for _, path in listing.groupBy(_pharmacy_of("path")).agg(newest).collect()]
+    if not paths:
+        return empty_table(spark, SCHEMAS["outbound_rows"])
+    without_wildcards = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return read_shift_jis_csv(spark, without_wildcards, OUTBOUND_FIELDS).select(
+        _pharmacy_of("file_path"),
+        _name_of("file_path"),
         F.col("line_no").alias("row_no"),
         *OUTBOUND_FIELDS,
     )

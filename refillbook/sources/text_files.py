@@ -1,11 +1,12 @@
 """Text and CSV files as rows that know their file and their place in it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.functions import shift_jis
-from refillbook.operators.joins import with_group_values
-from refillbook.operators.ordering import rows_so_far, with_position
+from refillbook.operators.ordering import rows_before
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import observed, text_schema
 
@@ -20,89 +21,104 @@ CSV_OPTIONS = {
 # A CSV file whose fields may hold line breaks can't be split, so none is written larger than this.
 CSV_ROWS_PER_FILE = 500_000
 
+_PLACE = ("file_id", "file_path", "file_rows", "file_bytes", "line_no", "position")
+
 
-def number_rows(scan: DataFrame) -> DataFrame:
-    """Add ``file_path``, ``file_name``, ``file_id``, ``line_no`` and ``is_last`` to a file scan.
+def number_rows(scan: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """Tell each row of a file scan where it stands.
 
-    Files are numbered from 1 in path order, and rows from 1 within their file. A large file is read
-    in many splits; only one summary row per split is needed to number across them.
+    ``file_id`` numbers the files from 1 in path order, ``line_no`` a file's rows, and ``position``
+    the rows of all files. ``file_bytes`` sums ``row_bytes`` over the file. A large file is read in
+    many splits, and only one summary row per split is needed to number across them.
     """
     marked = stage(
-        scan.select(
+        scan.selectExpr(
             "*",
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_serial"),
+            "_metadata.file_path AS _uri",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _serial",
         )
     )
-    in_file = Window.partitionBy("_uri")
-    rows_earlier = F.sum("_rows").over(rows_so_far(in_file.orderBy("_split"))) - F.col("_rows")
+    overall = Window.orderBy("file_path", "_split")
+    in_file = Window.partitionBy("file_path")
     splits = (
         marked.groupBy("_uri", "_split")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .withColumn("_shift", rows_earlier - F.col("_first") + 1)
-        .withColumn("_file_rows", F.sum("_rows").over(in_file))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min("_serial").alias("_first"),
+            F.sum(F.lit(0) if row_bytes is None else row_bytes).alias("file_bytes"),
+        )
+        .withColumn("file_path", F.expr("url_decode(replace(_uri, '+', '%2B'))"))
+        .withColumn("_rows_before", F.zeroifnull(F.sum("_rows").over(rows_before(overall))))
+        .withColumn("file_id", F.dense_rank().over(Window.orderBy("file_path")).cast("long"))
+        .withColumns(
+            {
+                "_rows_before_file": F.min("_rows_before").over(in_file),
+                "file_rows": F.sum("_rows").over(in_file),
+                "file_bytes": F.sum("file_bytes").over(in_file),
+            }
+        )
     )
-    path = F.url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B")))
-    paths = marked.select("_uri").distinct().withColumn("file_path", path)
-    splits = splits.join(with_position(paths, ["file_path"], "file_id"), "_uri")
-    line_no = F.col("_serial") + F.col("_shift")
-    return marked.join(stage(splits), ["_uri", "_split"]).select(
-        "file_id",
-        "file_path",
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        line_no.alias("line_no"),
-        (line_no == F.col("_file_rows")).alias("is_last"),
-        *scan.columns,
+    return (
+        marked.join(stage(splits), ["_uri", "_split"])
+        .withColumn("position", F.expr("_rows_before + _serial - _first + 1"))
+        .withColumn("line_no", F.expr("position - _rows_before_file"))
+        .select(*_PLACE, *scan.columns)
     )
 
 
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """Lines of UTF-8 files, with one ``line_no`` running through all files in path order."""
-    lines = number_rows(spark.read.option("recursiveFileLookup", "true").text(location))
-    return with_position(lines, ["file_id", "line_no"], "position").select(
-        F.col("position").alias("line_no"), F.col("value").alias("line_text")
-    )
+    lines = number_rows(spark.read.text(location, recursiveFileLookup=True))
+    return lines.selectExpr("position AS line_no", "value AS line_text")
 
 
-def read_shift_jis_lines(spark: SparkSession, location: str, name_glob: str = "*") -> DataFrame:
-    """Numbered ``line_text`` of Shift-JIS files, without undecodable bytes or a final byte 1A.
+def scan_byte_lines(spark: SparkSession, location: str, name_glob: str = "*") -> DataFrame:
+    """What stands between the LF bytes of some files, as ``raw`` text of one character per byte.
 
-    No character has an LF byte in it, so the files are safely split before they are decoded.
+    No Shift-JIS character has an LF byte in it, so files are safely split before they are decoded.
     """
-    scan = spark.read.text(
-        location, lineSep="\n", pathGlobFilter=name_glob, recursiveFileLookup=True
-    )
-    raw = shift_jis.byte_text(F.col("value").cast("binary")).alias("raw")
-    lines = with_group_values(
-        number_rows(scan.select(raw, "_metadata.file_size")),
-        ["file_id"],
-        lacks_last_lf=F.sum(F.length("raw") + 1) > F.max("file_size"),
-    )
-    ends_file = F.col("is_last") & F.col("lacks_last_lf")
-    line_end = F.when(ends_file, r"\x1A\z").otherwise(r"\r\z")
+    options = {"lineSep": "\n", "pathGlobFilter": name_glob, "recursiveFileLookup": True}
+    raw = shift_jis.byte_text(F.col("value").cast("binary"))
+    return spark.read.text(location, **options).select(raw.alias("raw"))
+
+
+def read_shift_jis_lines(spark: SparkSession, location: str, name_glob: str = "*") -> DataFrame:
+    """Numbered ``line_text`` of Shift-JIS files, without undecodable bytes or a final byte 1A."""
+    scan = scan_byte_lines(spark, location, name_glob).select("raw", "_metadata.file_size")
+    lines = number_rows(scan, row_bytes=F.length("raw") + 1)
+    lacks_line_end = F.expr("line_no = file_rows AND file_bytes > file_size")
+    surplus = F.when(lacks_line_end, r"\x1A\z").otherwise(r"\r\z")
     with shift_jis.shift_jis_enabled(spark):
         return (
-            lines.filter(~(ends_file & (F.col("raw") == "\x1a")))
-            .withColumn("raw", F.regexp_replace("raw", line_end, F.lit("")))
+            lines.filter(~(lacks_line_end & (F.col("raw") == "\x1a")))
+            .withColumn("raw", F.regexp_replace("raw", surplus, F.lit("")))
             .withColumn("line_text", shift_jis.decode_dropping("raw"))
             .select("file_id", "file_path", "line_no", "line_text")
         )
 
 
-def scan_shift_jis_csv(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
-    """Scan Shift-JIS CSV files by column position. Consume the scan while the charset is enabled."""
+def _respelled(rows: DataFrame, spelling: Callable[[str], Column]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: spelling(name) for name in texts})
+
+
+def scan_shift_jis_csv(
+    spark: SparkSession, locations: str | list[str], schema: str, **options: str
+) -> DataFrame:
+    """Scan Shift-JIS CSV files by column position. Run the scan while the charset is enabled."""
     reader = spark.read.options(**CSV_OPTIONS, **options)
-    return reader.csv(location, schema, encoding=shift_jis.CHARSET, multiLine=True)
+    scan = reader.csv(locations, schema, encoding=shift_jis.CHARSET, multiLine=True)
+    return _respelled(scan, shift_jis.after_decoding)
 
 
 def read_shift_jis_csv(
-    spark: SparkSession, location: str, fields: tuple[str, ...], name_glob: str = "*"
+    spark: SparkSession, locations: str | list[str], fields: tuple[str, ...]
 ) -> DataFrame:
     """Numbered text rows of Shift-JIS CSV files, whatever their header calls the fields."""
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
     with shift_jis.shift_jis_enabled(spark):
-        return number_rows(scan_shift_jis_csv(spark, location, text_schema(fields), **options))
+        schema = text_schema(fields)
+        return number_rows(scan_shift_jis_csv(spark, locations, schema, recursiveFileLookup="true"))
 
 
 def write_csv(
@@ -117,5 +133,6 @@ def write_csv(
 
 def write_shift_jis_csv(rows: DataFrame, location: str, partition_by: str | None = None) -> int:
     """Write encodable rows as Shift-JIS CSV, with nothing between the commas for empty text."""
+    rows = _respelled(rows, shift_jis.before_encoding)
     with shift_jis.shift_jis_enabled(rows.sparkSession):
         return write_csv(rows, location, partition_by, encoding=shift_jis.CHARSET, emptyValue="")

@@ -40,7 +40,9 @@ class VersionedTable:
         published = files.list_names(spark, files.child(location, "_versions"))
         numbers = [int(name.removesuffix(".json")) for name in published if name[0].isdigit()]
         self.version = max(numbers, default=0)
-        self._state = json.loads(files.read_text(spark, self._file(self.version))) if numbers else {}
+        self._state: dict[str, Any] = {}
+        if self.version:
+            self._state = json.loads(files.read_text(spark, self._file(self.version)))
 
     @property
     def exists(self) -> bool:

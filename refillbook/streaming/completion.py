@@ -86,10 +86,10 @@ def _beyond_trailer(lines: DataFrame, progress: DataFrame) -> DataFrame:
 
 def _covering(touched: DataFrame, new_lines: DataFrame, waiting: DataFrame) -> DataFrame:
     """The touched files' progress, with the new and waiting lines that their trailer now covers."""
-    trailer = F.col("trailer_line")
-    arrived = skew_join(new_lines, touched, ["file_id"]).filter(F.col("line_no").between(1, trailer))
+    line_no, trailer = F.col("line_no"), F.col("trailer_line")
+    arrived = skew_join(new_lines, touched, ["file_id"]).filter(line_no.between(1, trailer))
     released = skew_join(waiting, touched, ["file_id"]).filter(
-        F.col("line_no").between(F.col("trailer_before") + 1, trailer)
+        line_no.between(F.col("trailer_before") + 1, trailer)
     )
     gains = (
         arrived.select(*_LINE)

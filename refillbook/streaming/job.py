@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from refillbook.sources.files import child
-from refillbook.sources.scratch import scratch_folder
+from refillbook.sources.scratch import scratch_folder, short_lived_scratch
 from refillbook.sources.tables import SCHEMAS
 
 
@@ -35,11 +35,16 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, **trigger: Any) -> StreamingQuery:
         """Follow the inbox with a trigger such as ``processingTime="10 minutes"``."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.apply(batch, batch_id)
+
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
         return (
             self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(apply_and_tidy)
             .option("checkpointLocation", child(self.state, "checkpoint"))
             .trigger(**trigger)
             .start()

@@ -16,10 +16,12 @@ def in_any_order(*unit: str) -> Column:
 
 
 def in_order_of(rows: DataFrame, column: str) -> Column:
-    """A delivery for each row that never falls as a numeric column rises."""
+    """A delivery for each row that never falls as a number or a time rises."""
+    is_time = dict(rows.dtypes)[column].startswith("timestamp")
+    value = F.unix_date(F.to_date(column)) if is_time else F.col(column)
     shares = [step / DELIVERIES for step in range(1, DELIVERIES)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or []
-    return sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = rows.select(value.alias("value")).distinct().approxQuantile("value", shares, 0.01)
+    return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.operators.joins import with_group_values
+from refillbook.operators.joins import last_per_key, with_group_values
 from refillbook.plans.schedule.delta import EXCLUDED_CLINIC, PERSON_DAY, new_person_days
-from refillbook.plans.schedule.revision import LandedLines, in_stretches, net_changes
+from refillbook.plans.schedule.revision import LandedLines
 from refillbook.plans.schedule.rows import (
     SCHEDULE_COLUMNS,
     SCHEDULE_INPUTS,
+    SCHEDULE_KEY,
     require_unique_codes,
     schedule_rows,
 )
@@ -20,14 +21,19 @@ from refillbook.sources.scratch import scratch_folder, stage
 from refillbook.sources.tables import tables
 from refillbook.streaming.batch_log import BatchLog
 from refillbook.streaming.job import StreamJob
-from refillbook.streaming.replay import in_any_order, in_order_of, replay
+from refillbook.streaming.replay import in_order_of, replay
+
+
+def _rows_in_force(entries: DataFrame) -> DataFrame:
+    """The rows whose last entry adds them. Within a batch, adding comes after withdrawing."""
+    last = last_per_key(entries, SCHEDULE_KEY, ["batch", "weight"])
+    return last.filter(F.col("weight") > 0).drop("batch")
 
 
 class FlattenStream(StreamJob):
     """Keep the schedule current although lines arrive in any order and receipts in pieces.
 
-    Each batch flattens again the stretches of the files that it touches. It then writes the rows
-    that are new with weight 1, and those that it corrects or withdraws with weight -1.
+    Each batch writes the rows that it adds with weight 1, and those that it withdraws with -1.
     """
 
     input_table = "claim_lines"
@@ -38,27 +44,15 @@ class FlattenStream(StreamJob):
         self.holidays = inputs.holidays(spark, holidays)
         require_unique_codes(self.master)
         self.landed = LandedLines(spark, state)
-        self.schedule = BatchLog(
-            spark, child(state, "schedule"), lambda entries: net_changes(entries.drop("batch"))
-        )
+        self.schedule = BatchLog(spark, child(state, "schedule"), _rows_in_force)
 
     def apply(self, batch, batch_id):
         if self.schedule.has(batch_id):
             return
-        arrival = str(batch_id)
-        earlier = [name for name in self.landed.extents.partitions if name != arrival]
-        lines = batch.select("file_id", "line_no", "line_text", F.lit(arrival).alias("arrival"))
-        self.landed.land(lines, [arrival])
-
-        revision = self.landed.revision(arrival, earlier)
-        changes = schedule_rows(revision.lines, self.master, self.holidays).select(
-            *SCHEDULE_COLUMNS, F.lit(1).cast("long").alias("weight")
-        )
-        if self.schedule.table.exists:
-            given_out = in_stretches(self.schedule.entries(), revision.stretches, "cz_line")
-            withdrawn = given_out.select(*SCHEDULE_COLUMNS, (-F.col("weight")).alias("weight"))
-            changes = net_changes(changes, withdrawn)
-        self.schedule.append(changes, batch_id)
+        arrival = range(batch_id, batch_id + 1)
+        self.landed.land(batch.withColumn("arrival", F.lit(batch_id)), arrival)
+        changes = self.landed.revision(arrival).schedule_changes(self.master, self.holidays)
+        self.schedule.append(changes.select(*SCHEDULE_COLUMNS, "weight"), batch_id)
 
     def result(self):
         return self.schedule.rows().select(*SCHEDULE_COLUMNS)
@@ -110,10 +104,10 @@ class DeltaStream(StreamJob):
 
 
 def stream_claims_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule after all claim lines have streamed in, scattered over the deliveries."""
+    """The schedule after all claim lines have streamed in, in the order of their arrival."""
     lines, master, holidays = tables(spark, data_dir, *SCHEDULE_INPUTS)
     job = FlattenStream(spark, scratch_folder(spark), master, holidays)
-    return replay(job, lines, in_any_order("file_id", "line_no"))
+    return replay(job, lines, in_order_of(lines, "received_at"))
 
 
 def stream_schedule_delta(spark: SparkSession, data_dir: str) -> DataFrame:

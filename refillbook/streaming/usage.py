@@ -48,7 +48,8 @@ class UsageStream(StreamJob):
 
     def result(self):
         starts = F.array(*[F.date_sub("week_start", 7 * back) for back in range(WINDOW_WEEKS)])
-        return _totals(self.weeks.rows().withColumn("window_start", F.explode(starts)), "window_start")
+        windowed = self.weeks.rows().withColumn("window_start", F.explode(starts))
+        return _totals(windowed, "window_start")
 
 
 def stream_drug_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING
 from refillbook.session import build_session, session_options
 from tests import odd_tables
@@ -23,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
             "-XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,7 +49,7 @@ def odd_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
 def data_dir(request, spark):
     """The sample tables and the odd ones, both with strips short enough to cut their files."""
     strip = {"medium_dir": "256", "odd_dir": "48"}[request.param]
@@ -55,6 +57,36 @@ def data_dir(request, spark):
         yield request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def run_queries(request, spark):
+    """Run the queries that the module's selected tests name, several at a time.
+
+    Gives a future of each query's rows, so that a failure shows in its own test.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names, queries = {item.callspec.params["name"] for item in selected}, all_queries()
+
+    def result(name, folder):
+        return queries[name](spark, folder).collect()
+
+    def run(folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(result, name, folder) for name in sorted(names, reverse=True)}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def results(run_queries, data_dir):
+    return run_queries(data_dir)
+
+
+@pytest.fixture
+def rows(results, name):
+    """The rows that the query ``name`` returned."""
+    return results[name].result()
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -124,6 +124,7 @@ CLAIM_FILE = [
     "GO,1",
 ]
 MASTER = [("610000001", "DrugA"), ("610000002", "DrugB")]
+MASTER_FILE = "\n".join(f"0,Y,{code},0,{name}" for code, name in MASTER)
 HOLIDAYS = [(date(2018, 4, 30),), (date(2018, 5, 3),), (date(2018, 5, 4),), (date(2018, 5, 5),)]
 SCHEDULE_CSV = [
     ["P1", "", "H1", "DrugB", "2018-04-05", "10.0", "", "2018-04-19", "", "2018-04-02"],

@@ -16,7 +16,7 @@ from tests.helpers import arrow_table
 NAMES = ["架空　太郎", "架空 太郎", "ｶｸｳ ﾊﾅ", "カクウ　ハナ", "O'Test", "架", "架空"]
 HOSPITALS = ["空医院", "医院", "架空台クリニック", "霧楡会,\"南\"分院"]
 CODES = ["7", "10", "11", "12", "610000001", "610000002", "610000003"]
-MEDICINES = ["テスト錠５ｍｇ", "テスト散", "ためし−Ｒ錠", "軟"]
+MEDICINES = ["テスト錠５ｍｇ", "テスト散", "ためし−Ｒ―錠", "軟"]
 AMOUNTS = ["1", "1", "2", "2", "0.125", "28", "2.675", "60", "0", "-1.5", "-0.004"]
 BAD_AMOUNTS = ["", "1..5", "1e3", " 1", ".5", "1.", "１", "1234567890", "0.123456", "+1"]
 DAYS = [date(2019, 4, 20) + timedelta(days) for days in (0, 1, 7, 8, 14, 28, 43, 58, 164, 165)]
@@ -61,7 +61,8 @@ class Maker:
         if kind == "RE":
             person = pick(NAMES), pick(["1"]), pick(["3500101"], [None, "3640107", "4010108"], 0.3)
             hospital = pick(["1", "10", "9"]), pick(HOSPITALS)
-            return self.line(kind, pick(["1", "2"]), "", pick(["50105"]), *person, *[""] * 4, *hospital)
+            claim = pick(["1", "2"]), "", pick(["50105"])
+            return self.line(kind, *claim, *person, *[""] * 4, *hospital)
         if kind == "HO":
             return self.line(kind, "", "", pick([str(number) for number in range(150)]))
         if kind == "SH":
@@ -84,7 +85,8 @@ class Maker:
             for text in texts:
                 line_no += self.pick([1], [2, 70, 10**10], 0.02 if len(texts) > 9 else 0)
                 place = self.pick([1], [2]), self.pick(["tokyo", "national"], odds=0)
-                rows.append((file_id, line_no, *place, self.pick([received_at], [self.moment()]), text))
+                arrived = self.pick([received_at], [self.moment()])
+                rows.append((file_id, line_no, *place, arrived, text))
         self.random.shuffle(rows)
         return rows
 
@@ -124,7 +126,8 @@ class Maker:
                     22: self.pick(codes),
                     31: self.pick(["4444444F1"]),
                 }
-                rows.append((date(2019, month, 1), line_no, self.pick([self.line(*fields.values())])))
+                text = self.pick([self.line(*fields.values())])
+                rows.append((date(2019, month, 1), line_no, text))
         return rows
 
     def holidays(self):
@@ -168,7 +171,7 @@ class Maker:
         for _ in range(70):
             day = self.pick([f"{day:%Y/%m/%d}" for day in DAYS[:5]], [None, *BAD_DATES])
             names = self.pick(NAMES), self.pick(HOSPITALS), self.pick(MEDICINES)
-            amount = self.pick([Decimal(text) for text in ("1.00", "7.00", "100.00", "-1.50", "0.00")])
+            amount = self.pick(list(map(Decimal, ["1.00", "7.00", "100.00", "-1.50", "0.00"])))
             key = self.pick(["".join(map(str, (day, *names, amount)))], ["old", "ｱ", "𠀋"])
             for _ in range(self.random.randint(1, 3)):
                 next_date = self.text_date() or "?"
@@ -181,7 +184,8 @@ class Maker:
         rows = []
         for request_id in range(150):
             key, next_date, *names, _, _, day = self.random.choice(self.items)
-            values = [self.pick([value], [None, "x"], 0.05) for value in (key, next_date, day, *names)]
+            sought = key, next_date, day, *names
+            values = [self.pick([value], [None, "x"], 0.05) for value in sought]
             rows.append((request_id, self.pick(kinds, ["other"]), *values))
         return rows
 
@@ -225,7 +229,7 @@ class Maker:
             return self.pick([{"s": self.pick([" a ", 'x,"y"\n', ""])}])
 
         return [
-            (number, self.pick([{"mark": tagged(), "hospital": tagged(), "total_amount": tagged()}]))
+            (number, self.pick([{name: tagged() for name in ("mark", "hospital", "total_amount")}]))
             for number in range(30)
         ]
 

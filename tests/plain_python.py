@@ -31,7 +31,8 @@ def edit_distance(first, second):
     for row, left in enumerate(first, 1):
         current = [row]
         for column, right in enumerate(second, 1):
-            current.append(min(above[column] + 1, current[-1] + 1, above[column - 1] + (left != right)))
+            replaced = above[column - 1] + (left != right)
+            current.append(min(above[column] + 1, current[-1] + 1, replaced))
         above = current
     return above[-1]
 

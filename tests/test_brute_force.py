@@ -7,33 +7,32 @@ import unicodedata
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from refillbook.plans.claims.landing import claim_files_decode
-from refillbook.plans.lists.exchange import list_csv_import
-from refillbook.plans.lists.medicine_names import medicine_name_repair
-from refillbook.plans.patients.identity import patient_identity_clusters, person_name_variants
-from refillbook.plans.reports.estimates import approx_patients_per_drug, approx_refill_gap_quantiles
-from refillbook.plans.schedule.flatten import claim_files_to_schedule
-from refillbook.plans.store.dumps import dump_import_flat, store_restore_from_dump
-from refillbook.plans.store.exports import store_export_json
+import pytest
+
 from refillbook.sources.store import JSON_NAMES
 from refillbook.sql_definitions import definition
-from refillbook.streaming.schedule import stream_schedule_delta
 from tests.helpers import arrow_table, bag, defined_rows, duck, sql_rows
 from tests.plain_python import components, decoded_lines, edit_distance, split_fields
 
 
+def checks(query):
+    """Hand the test the ``rows`` of the named query."""
+    return pytest.mark.parametrize("name", [query])
+
+
 def normal(name):
     return unicodedata.normalize("NFKC", name).replace(" ", "")
 
 
-def test_decoded_lines(spark, data_dir):
+@checks("claim_files_decode")
+def test_decoded_lines(rows, data_dir):
     expected = [
         (upload_id, line_no, text, split_fields(text)[0] or None, len(split_fields(text)), lost)
         for upload_id, _, content in sql_rows(data_dir, "FROM claim_uploads")
         for line_no, (text, lost) in enumerate(decoded_lines(content), 1)
     ]
     assert any(lost for *_, lost in expected)
-    assert bag(claim_files_decode(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
 def over_decoded_uploads(data_dir, name, columns="*"):
@@ -49,13 +48,14 @@ def over_decoded_uploads(data_dir, name, columns="*"):
     return connection.sql(f"SELECT {columns} FROM ({definition(name)})").fetchall()
 
 
-def test_schedule_of_uploads(spark, data_dir):
-    result = claim_files_to_schedule(spark, data_dir)
-    columns = ", ".join(["file_id", *result.columns[1:]])
-    assert bag(result) == bag(over_decoded_uploads(data_dir, "schedule_rows", columns))
+@checks("claim_files_to_schedule")
+def test_schedule_of_uploads(rows, data_dir):
+    columns = ", ".join(["file_id", *list(rows[0].asDict())[1:]])
+    assert bag(rows) == bag(over_decoded_uploads(data_dir, "schedule_rows", columns))
 
 
-def test_streamed_delta_emits_a_person_day_from_its_first_upload(spark, data_dir):
+@checks("stream_schedule_delta")
+def test_streamed_delta_emits_a_person_day_from_its_first_upload(rows, data_dir):
     unknown = over_decoded_uploads(data_dir, "delta_by_person_day")
     first_uploads, expected = {}, []
     for row in sorted(unknown, key=lambda row: row[:3]):
@@ -63,10 +63,11 @@ def test_streamed_delta_emits_a_person_day_from_its_first_upload(spark, data_dir
         if name is None or first_uploads.setdefault((name, day), upload_id) == upload_id:
             expected.append(row)
     assert 0 < len(expected) < len(unknown)
-    assert bag(stream_schedule_delta(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_lists_survive_their_csv_files(spark, data_dir):
+@checks("list_csv_import")
+def test_lists_survive_their_csv_files(rows, data_dir):
     def fits(row):
         text = "".join(field or "" for field in row[4:])
         return text.encode("shift_jisx0213", "replace").decode("shift_jisx0213") == text
@@ -81,7 +82,7 @@ def test_lists_survive_their_csv_files(spark, data_dir):
         SELECT list_id, row_no, person_name, coalesce(mark, ''), hospital, medicine, next_day,
                amount, coalesce(mark2, ''), exp_day, coalesce(standard, ''), cz_day
         FROM ({definition("typed_list")})""")
-    assert bag(list_csv_import(spark, data_dir)) == bag(expected.fetchall())
+    assert bag(rows) == bag(expected.fetchall())
 
 
 def dumped_objects(data_dir):
@@ -97,7 +98,8 @@ def dumped_objects(data_dir):
             yield line_no, value
 
 
-def test_dump_leaves(spark, data_dir):
+@checks("dump_import_flat")
+def test_dump_leaves(rows, data_dir):
     def leaves(value, path):
         if isinstance(value, dict):
             return [leaf for key, inner in value.items() for leaf in leaves(inner, [*path, key])]
@@ -106,26 +108,28 @@ def test_dump_leaves(spark, data_dir):
         return [(".".join(path), value if is_text else spelled)]
 
     expected = [(no, *leaf) for no, value in dumped_objects(data_dir) for leaf in leaves(value, [])]
-    assert bag(dump_import_flat(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_restore_adds_only_lost_items(spark, data_dir):
+@checks("store_restore_from_dump")
+def test_restore_adds_only_lost_items(rows, data_dir):
     restored = {}
     for _, value in dumped_objects(data_dir):
         fields = [value.get(name, {}).get("S") for name in JSON_NAMES.values()]
         amount = value.get("total_amount", {}).get("N", "")
         is_readable = re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]{1,5})?", amount)
-        fields[5] = Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_readable else None
+        fields[5] = is_readable and Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
         if isinstance(fields[0], str) and isinstance(fields[1], str):
             restored[tuple(fields[:2])] = (*fields, "dump")
     restored |= {row[:2]: (*row, "store") for row in sql_rows(data_dir, "FROM schedule_store")}
     assert any(row[-1] == "dump" for row in restored.values())
-    assert bag(store_restore_from_dump(spark, data_dir)) == bag(restored.values())
+    assert bag(rows) == bag(restored.values())
 
 
-def test_exported_json_parses_back_to_the_items(spark, data_dir):
+@checks("store_export_json")
+def test_exported_json_parses_back_to_the_items(rows, data_dir):
     parsed = []
-    for row in store_export_json(spark, data_dir).collect():
+    for row in rows:
         members = json.loads(row.item_json, parse_float=Decimal)
         amount = members.get("total_amount")
         assert None not in members.values()
@@ -135,7 +139,8 @@ def test_exported_json_parses_back_to_the_items(spark, data_dir):
     assert bag(parsed) == bag(sql_rows(data_dir, "FROM schedule_store"))
 
 
-def test_name_variants(spark, data_dir):
+@checks("person_name_variants")
+def test_name_variants(rows, data_dir):
     mentions = defined_rows(data_dir, "receipts", "person_name")
     mentions += sql_rows(data_dir, "SELECT person_name FROM schedule_store")
     uses, groups = Counter(name for (name,) in mentions if name is not None), defaultdict(list)
@@ -148,26 +153,30 @@ def test_name_variants(spark, data_dir):
         if len(names) > 1
     ]
     assert expected
-    assert bag(person_name_variants(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_medicine_suggestions(spark, data_dir):
-    drugs = sql_rows(data_dir, "SELECT drug_code, drug_name FROM drug_master WHERE drug_name NOTNULL")
+@checks("medicine_name_repair")
+def test_medicine_suggestions(rows, data_dir):
+    drugs = [row[:2] for row in sql_rows(data_dir, "FROM drug_master WHERE drug_name NOTNULL")]
     unknown = """SELECT medicine, count(*) FROM longterm_list
-                 ANTI JOIN drug_master ON medicine = drug_name WHERE medicine NOTNULL GROUP BY ALL"""
+                 ANTI JOIN drug_master ON medicine = drug_name
+                 WHERE medicine NOTNULL GROUP BY ALL"""
     expected = []
     for medicine, row_count in sql_rows(data_dir, unknown):
         typed = normal(medicine)
         plausible = [drug for drug in drugs if len(set(typed) - set(normal(drug[1]))) <= 2]
-        ranked = sorted((edit_distance(typed, normal(name)), code, name) for code, name in plausible)
+        ranked = sorted((edit_distance(typed, normal(drug[1])), *drug) for drug in plausible)
         distance, code, name = ranked[0] if ranked and ranked[0][0] <= 2 else (None, None, None)
         expected.append((medicine, row_count, code, name, distance))
-    assert bag(medicine_name_repair(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_identity_clusters(spark, data_dir):
+@checks("patient_identity_clusters")
+def test_identity_clusters(rows, data_dir):
     people = defined_rows(data_dir, "receipts", "file_id, re_line, person_name, birth")
-    records = defined_rows(data_dir, "claim_records", "file_id, line_no, re_line, record_type, f[4]")
+    columns = "file_id, line_no, re_line, record_type, f[4]"
+    records = defined_rows(data_dir, "claim_records", columns)
     members = {}
     for file_id, _, re_line, kind, member_no in sorted(records, key=lambda row: row[:2]):
         if kind == "HO":
@@ -182,12 +191,13 @@ def test_identity_clusters(spark, data_dir):
         places = sorted(component & names.keys())
         name_count = len({names[place] for place in places} - {None})
         expected += [(*place, *places[0], len(places), name_count) for place in places]
-    assert bag(patient_identity_clusters(spark, data_dir)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_patient_estimates_are_close(spark, data_dir):
+@checks("approx_patients_per_drug")
+def test_patient_estimates_are_close(rows, data_dir):
     exact = {row[:2]: row[2:] for row in defined_rows(data_dir, "exact_patients_per_drug")}
-    estimated = {row[:2]: row[2:] for row in approx_patients_per_drug(spark, data_dir).collect()}
+    estimated = {row[:2]: row[2:] for row in rows}
     assert estimated.keys() == exact.keys()
     for key, (dispensings, *persons) in exact.items():
         assert estimated[key][0] == dispensings
@@ -195,14 +205,14 @@ def test_patient_estimates_are_close(spark, data_dir):
             assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_gap_quantiles_hold_a_rank_near_their_share(spark, data_dir):
+@checks("approx_refill_gap_quantiles")
+def test_gap_quantiles_hold_a_rank_near_their_share(rows, data_dir):
     gaps = defaultdict(list)
     for supply_days, gap in defined_rows(data_dir, "visits", "supply_days, return_date - cz_date"):
         if gap is not None:
             gaps[supply_days].append(gap)
-    result = approx_refill_gap_quantiles(spark, data_dir).collect()
-    assert {row.supply_days: row.gaps for row in result} == {k: len(v) for k, v in gaps.items()}
-    for row in result:
+    assert {row.supply_days: row.gaps for row in rows} == {k: len(v) for k, v in gaps.items()}
+    for row in rows:
         ordered = sorted(gaps[row.supply_days])
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [rank for rank, gap in enumerate(ordered, 1) if gap == value]

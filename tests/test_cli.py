@@ -5,7 +5,7 @@ import json
 import pytest
 
 from refillbook import cli
-from tests.helpers import CLAIM_FILE, MASTER, read_csv_parts, write_file
+from tests.helpers import CLAIM_FILE, MASTER_FILE, read_csv_parts, write_file
 
 
 @pytest.fixture
@@ -20,10 +20,9 @@ def run(spark, capsys):
 
 def test_rows_loaded_from_one_daily_run_are_not_new_in_the_next(run, tmp_path):
     write_file(tmp_path / "claims/tokyo/CLAIMS.CYO", "\r\n".join(CLAIM_FILE))
-    master = "\n".join(f"0,Y,{code},0,{name}" for code, name in MASTER)
     options = {
         "claims": tmp_path / "claims",
-        "master": write_file(tmp_path / "master.csv", master),
+        "master": write_file(tmp_path / "master.csv", MASTER_FILE),
         "holidays": write_file(tmp_path / "holidays.csv", "2018/4/30\n"),
         "store": tmp_path / "store",
         "output": tmp_path / "daily",

@@ -1,4 +1,4 @@
-"""Without any input rows, every query still runs and keeps its columns."""
+"""Without any input rows, every query still runs."""
 
 from pathlib import Path
 
@@ -11,13 +11,13 @@ ONE_ROW = {"store_count", "store_drop"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(odd_dir, tmp_path_factory):
+def results(run_queries, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for path in Path(odd_dir).iterdir():
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+    return run_queries(str(folder))
 
 
-@pytest.mark.parametrize(("name", "query"), all_queries().items(), ids=all_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name, query):
-    assert len(query(spark, empty_dir).collect()) == (name in ONE_ROW)
+@pytest.mark.parametrize("name", all_queries())
+def test_query_runs_on_empty_tables(rows, name):
+    assert len(rows) == (name in ONE_ROW)

@@ -99,8 +99,15 @@ def test_fields_lose_their_quotes_and_empty_ones_are_null(spark):
         None: (None, None, None),
     }
     lines = frame(spark, [(line,) for line in expected], "line_text string")
-    result = fields.with_fields(lines, 0, 1, 2).withColumn("kind", fields.record_type())
-    assert bag(result) == bag((line, *values, values[0]) for line, values in expected.items())
+    result = fields.with_fields(lines, 0, 1, 2)
+    assert bag(result) == bag((line, *values) for line, values in expected.items())
+
+
+def test_a_record_type_is_the_whole_first_field(spark):
+    matching = ["RE", "RE,", "RE,1", '"RE"', '"RE",1', "SH,1"]
+    others = ["re,1", "REX,1", " RE,1", '"RE,1"', '"RE""",1', ",RE", "", None]
+    lines = frame(spark, [(line,) for line in matching + others], "line_text string")
+    assert bag(lines.filter(fields.is_record("RE", "SH"))) == bag((line,) for line in matching)
 
 
 def test_decoding_random_bytes_drops_exactly_the_bytes_that_start_no_character(spark):
@@ -131,22 +138,26 @@ def test_charset_options_do_not_outlast_their_block(spark):
 
 def test_json_leaves(spark):
     expected = {
-        """{'a': {"S": "O'x"}, 'b': 'say "hi" \\'\\u3042'}""": [("a.S", "O'x"), ("b", 'say "hi" \'あ')],
+        """{'a': {"S": "O'x"}}""": [("a.S", "O'x")],
+        """{'b': 'say "hi" \\'\\u3042'}""": [("b", 'say "hi" \'あ')],
         "{'n': 0.10000000000000000001, 'l': [1e400, 'x', {'k': true}], 'z': null, 'e': {}}": [
             ("n", "0.10000000000000000001"),
             ("l", '[1e400,"x",{"k":true}]'),
             ("z", None),
         ],
         " {'a.b': '1', 'a': {'b': '2'}} ": [("a.b", "2")],
+        "{'a.b': '1', 'a': {'b': '2'}, 'a.b': '3'}": [("a.b", "3")],
         "{}": [],
-        **dict.fromkeys(["{'a': 1} x", "{'a': 1}{}", "{'a': NaN}", "{'a': '\\ud800'}", "[{}]", None]),
+        **dict.fromkeys(["{'a': 1} x", "{'a': 1}{}", "{'a': NaN}", "{'a': '\\ud800'}", "[{}]"]),
+        None: None,
     }
     found = evaluate(spark, json_leaves, expected)
     assert {line: got and [leaf[:2] for leaf in got] for line, got in found.items()} == expected
 
 
 def test_json_object_leaves_out_nulls_and_keeps_the_spelling_of_numbers(spark):
-    rows = frame(spark, [('a"\n', "1234567890123456.78"), (None, "1"), (None, None)], "t string, n string")
+    values = [('a"\n', "1234567890123456.78"), (None, "1"), (None, None)]
+    rows = frame(spark, values, "t string, n string")
     objects = rows.select(json_object({"t": F.col("t")}, {"n": F.col("n")})).collect()
     assert [row[0] for row in objects[1:]] == ['{"n":1}', "{}"]
     assert json.loads(objects[0][0])["t"] == 'a"\n'

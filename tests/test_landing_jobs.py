@@ -1,9 +1,11 @@
-"""The tables that the claim and master jobs write beside their result."""
+"""The jobs that land and explore files, and the tables that they write."""
 
 from refillbook.plans.claims.landing import run_segment
+from refillbook.plans.claims.profiles import run_field_values
 from refillbook.plans.master.editions import run_master_load, run_master_update
+from refillbook.plans.stock.column_types import run_column_types
 from refillbook.sources.tables import tables
-from tests.helpers import CLAIM_FILE, SCHEDULE_CSV, bag, claim_frame
+from tests.helpers import CLAIM_FILE, SCHEDULE_CSV, bag, claim_frame, write_file
 
 
 def test_the_four_record_tables_join_back_into_the_dispensings(spark, output):
@@ -37,3 +39,18 @@ def test_applying_the_updates_twice_equals_applying_them_once(spark, odd_dir, ou
     assert bag(twice.rows) == bag(once.rows)
     reasons = spark.read.parquet(f"{once.folder}/rejected_lines").select("reason").distinct()
     assert bag(reasons) == bag([("bad_change",), ("bad_code",)])
+
+
+def test_a_ragged_file_becomes_a_wide_table(spark, tmp_path, output):
+    ragged = write_file(tmp_path / "ragged.csv", "a\nb,薬,beyond\nc,2\nd,薬\n")
+    result = run_field_values(spark, ragged, output, width=2, position=1)
+    assert bag(result.rows) == bag([("2", 1, 1), ("薬", 2, 2)])
+    wide = spark.read.parquet(f"{result.folder}/wide_lines").select("line_no", "c00", "c01")
+    assert bag(wide) == bag([(1, "a", None), (2, "b", "薬"), (3, "c", "2"), (4, "d", "薬")])
+
+
+def test_column_types_of_a_file_with_any_header(spark, tmp_path):
+    prices = write_file(tmp_path / "prices.csv", "日付,No.,note\n2019/4/1,1,\n2019-4-2,1.5,\n")
+    types = run_column_types(spark, prices, encoding="Shift_JIS").rows.drop("_file")
+    expected = [("日付", "date", 2, 0), ("No.", "decimal", 2, 0), ("note", "empty", 0, 2)]
+    assert bag(types) == bag(expected)

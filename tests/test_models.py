@@ -34,12 +34,14 @@ def test_no_show_risks_rank_well_and_ignore_later_visits(spark, medium_dir, outp
         QUALIFY cz_date >= '2019-08-01' AND exp_date <= max(cz_date) OVER ()"""
     assert bag(result.rows.drop("risk")) == bag(sql_rows(medium_dir, settled))
     risks = result.rows.toPandas()
-    margins = np.subtract.outer(*(risks.risk[risks.is_missed == flag].values for flag in (True, False)))
+    missed, kept = risks.risk[risks.is_missed].values, risks.risk[~risks.is_missed].values
+    margins = np.subtract.outer(missed, kept)
     area = (np.sign(margins).mean() + 1) / 2
     assert area >= 0.72 and risks.risk.between(0, 1).all()
     assert result.report["area_under_roc"] == pytest.approx(area, abs=0.005)
 
-    earlier = no_show.run_no_show_model(spark, known_on(lines, date(2019, 10, 15)), holidays, output)
+    in_october = known_on(lines, date(2019, 10, 15))
+    earlier = no_show.run_no_show_model(spark, in_october, holidays, output)
     then, now = by_key(earlier.rows, 3), by_key(result.rows, 3)
     assert then and then == pytest.approx({key: now[key] for key in then}, abs=1e-6)
 
@@ -54,7 +56,8 @@ def test_return_gaps_beat_the_days_supplied_and_ignore_later_visits(spark, mediu
         row for row in visits if row[2] >= date(2019, 8, 1) and row[4] is not None
     )
     gaps = returned.toPandas()
-    errors = [(gaps.actual_gap - gaps[name]).abs().mean() for name in ("predicted_gap", "supply_days")]
+    guesses = gaps.predicted_gap, gaps.supply_days
+    errors = [(gaps.actual_gap - guess).abs().mean() for guess in guesses]
     assert errors[0] <= 0.98 * errors[1]
     assert [result.report["model_error"], result.report["baseline_error"]] == pytest.approx(errors)
 
@@ -76,7 +79,8 @@ def test_demand_forecast_beats_last_week_and_ignores_later_dispensings(spark, me
     expected = sql_rows(medium_dir, weeks)
     assert bag(result.rows.drop("predicted_amount")) == bag(row[:3] for row in expected)
     forecast = by_key(result.rows, 2)
-    actual, last_week, predicted = np.array([(*row[2:], forecast[row[:2]]) for row in expected], float).T
+    figures = [(*row[2:], forecast[row[:2]]) for row in expected]
+    actual, last_week, predicted = np.array(figures, float).T
     errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, last_week)]
     assert errors[0] <= 0.9 * errors[1] and predicted.min() >= 0
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.25)
@@ -100,11 +104,13 @@ def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, medium_dir, ou
     distances = ((points[:, None] - means) ** 2).sum(2)
     assert (distances.argmin(1) == persons.segment).mean() >= 0.95
     assert distances[persons.index, persons.segment].sum() <= 0.38 * (points**2).sum()
-    assert [part["persons"] for part in result.report["segments"]] == list(np.bincount(persons.segment))
+    sizes = [profile["persons"] for profile in result.report["segments"]]
+    assert sizes == list(np.bincount(persons.segment))
 
 
 def test_matching_follows_spellings_and_keeps_namesakes_apart(spark, medium_dir, output):
-    lines, lists, items = tables(spark, medium_dir, "claim_lines", "longterm_list", "schedule_store")
+    names = "claim_lines", "longterm_list", "schedule_store"
+    lines, lists, items = tables(spark, medium_dir, *names)
     # Two made-up namesakes, whom only their hospital tells apart outside the claims.
     texts = [receipt("架空　同名", "甲病院", birth="3500101"), "HO,,,1"]
     texts += [receipt("架空　同名", "乙病院", birth="4100101"), "HO,,,2"]

@@ -26,7 +26,8 @@ def draw():
 
 
 def test_running_totals_carry_across_slices(spark, draw):
-    rows = [(draw.choice(["hot", "hot", "a", None]), at, draw.choice([None, 1, 5, 9])) for at in range(300)]
+    keys, values = ["hot", "hot", "a", None], [None, 1, 5, 9]
+    rows = [(draw.choice(keys), at, draw.choice(values)) for at in range(300)]
     result = ordering.running_totals(
         frame(spark, rows, "key string, at int, value int"),
         ["key"],
@@ -71,7 +72,8 @@ def test_a_hot_key_is_split_when_rows_get_the_values_of_their_group(spark):
 
 
 def test_last_per_key_keeps_the_whole_row_with_its_nulls(spark):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), (None, 1, "y")], "k string, n int, v string")
+    values = [("a", 1, "x"), ("a", 2, None), (None, 1, "y")]
+    rows = frame(spark, values, "k string, n int, v string")
     assert bag(joins.last_per_key(rows, ["k"], ["n"])) == bag([("a", 2, None), (None, 1, "y")])
 
 
@@ -119,7 +121,9 @@ def test_chains_end_unless_they_run_into_a_loop(spark):
 def test_frequent_sets_with_baskets_that_hold_everything(spark, draw):
     baskets = [draw.sample(range(14), draw.randint(1, 6)) for _ in range(60)] + [range(25)] * 2
     counts = Counter(
-        items for basket in baskets for n in (1, 2, 3, 4) for items in combinations(sorted(basket), n)
+        items
+        for basket, size in product(baskets, range(1, 5))
+        for items in combinations(sorted(basket), size)
     )
     memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = frequent_sets(frame(spark, memberships, "basket int, item int"), 4, 4).collect()

@@ -19,6 +19,7 @@ from refillbook.sources.versioned import MissingTableError
 from tests.helpers import (
     CLAIM_FILE,
     MASTER,
+    MASTER_FILE,
     SCHEDULE_CSV,
     Stop,
     bag,
@@ -49,13 +50,14 @@ def sources(spark):
 def test_flatten_from_files_to_the_sheet(spark, tmp_path, output):
     write_file(tmp_path / "data/national/OWN.CYO", "\n".join(visit("名〜−①")))
     write_file(tmp_path / "data/tokyo/OWN.CYO", "\r\n".join(CLAIM_FILE))
-    master = write_file(tmp_path / "m.csv", "\n".join(f"0,Y,{code},0,{name}" for code, name in MASTER))
+    master = write_file(tmp_path / "m.csv", MASTER_FILE)
     holidays = write_file(tmp_path / "h.csv", "2018/4/30\n2018/5/3\n")
 
     result = run_flatten(spark, str(tmp_path / "data"), master, holidays, output, "OWN.CYO")
 
     national = ["名〜−①", "", "H1", "DrugA", "2018-04-09", "7.0", "", "2018-04-23", "", "2018-04-02"]
-    assert read_csv_parts(f"{result.folder}/schedule_csv") == (HEADER.split(","), [*SCHEDULE_CSV, national])
+    header, rows = read_csv_parts(f"{result.folder}/schedule_csv")
+    assert (header, rows) == (HEADER.split(","), [*SCHEDULE_CSV, national])
     rejected = spark.read.parquet(f"{result.folder}/outcomes/outcome=rejected")
     assert bag(rejected.select("line_no", "reason", "line_text")) == bag(
         [(3, "outside_prescription", "IY,1,999,9")]
@@ -92,7 +94,8 @@ def test_person_day_delta_writes_sorted_new_rows_and_counts_each_stage(spark, so
         ("P1", "2018/04/16", "7.00"),
     ]
     assert read_csv_parts(f"{result.folder}/schedule_csv")[1][:7] == SCHEDULE_CSV
-    assert [result.report[name] for name in ("flat_rows", "rows_after_exclusion", "new_rows")] == [10, 9, 5]
+    counts = {"flat_rows": 10, "rows_after_exclusion": 9, "new_rows": 5}
+    assert counts.items() <= result.report.items()
 
 
 def test_day_delta_reports_the_missing_days(spark, sources, output):
@@ -110,7 +113,7 @@ def test_list_increment_appends_and_then_finds_nothing_new(spark, sources, tmp_p
 
     assert result.report == {"high_water": date(2018, 4, 2), "new_rows": 2}
     _, rows = read_csv_parts(f"{result.folder}/list_csv")
-    assert [(row[0], row[9]) for row in rows[:3]] == [("Z", "2018-04-09"), ("Y", "2018-04-02"), ("X", "2018-4-2")]
+    assert [row[0] + row[9] for row in rows[:3]] == ["Z2018-04-09", "Y2018-04-02", "X2018-4-2"]
     assert rows[3:] == read_csv_parts(f"{result.folder}/new_rows_csv")[1] == SCHEDULE_CSV[3:5]
     assert Path(old_list).read_text("shift_jis") == text
 
@@ -146,15 +149,18 @@ def test_daily_run_restarts_after_a_stop_between_its_stages(spark, sources, outp
 
     result = daily.run_daily(spark, *sources, lists, store, output)
 
-    assert bag(result.rows.select("person_name", "cz_date")) == {("P1", "2018/04/09"): 2, ("P2", "2018/04/02"): 1}
+    new_days = bag(result.rows.select("person_name", "cz_date"))
+    assert new_days == {("P1", "2018/04/09"): 2, ("P2", "2018/04/02"): 1}
     assert ItemStore(spark, store).items().count() == 2
     log = json.loads(Path(result.folder, "log/2-delta.json").read_text())
-    assert [log[name] for name in ("rows_read", "rejected_rows", "flat_rows", "new_rows")] == [2, 1, 7, 3]
+    counts = {"rows_read": 2, "rejected_rows": 1, "flat_rows": 7, "new_rows": 3}
+    assert counts.items() <= log.items()
 
 
 def arriving(file_id, texts, month, first_line=1):
     received_at = datetime(2018, month, 28)
-    return [(file_id, no, 1, "tokyo", received_at, text) for no, text in enumerate(texts, first_line)]
+    numbered = enumerate(texts, first_line)
+    return [(file_id, line_no, 1, "tokyo", received_at, text) for line_no, text in numbered]
 
 
 def test_refresh_takes_in_late_and_repeated_receipts_across_restarts(spark, output, monkeypatch):
@@ -166,17 +172,26 @@ def test_refresh_takes_in_late_and_repeated_receipts_across_restarts(spark, outp
         return run_refresh(spark, frame(spark, lines, "claim_lines"), *lookups(spark), output)
 
     def folders():
-        return ScheduleTable(spark, output, *lookups(spark)).table.partitions
+        return ScheduleTable(spark, output).table.partitions
 
     stop_at_call(monkeypatch, ScheduleTable, "apply", call=2)
     with pytest.raises(Stop):
         refresh()
+    after_april = ScheduleTable(spark, output).rows().select("person_name", "total_amount")
+    assert bag(after_april) == bag([("kept", 7), ("again", 7), ("void", 7)])
     march = folders()["2018-03"]
-    assert refresh().report == {"applied_arrivals": ["2018-05.1"]}
-    assert refresh().report == {"applied_arrivals": []}
+    assert refresh().report == {"applied_lines": {"2018-05": 6}}
+    assert refresh().report == {"applied_lines": {}}
 
     lines += arriving(3, [receipt("void")], 5)
     assert bag(refresh().rows.select("person_name", "total_amount")) == bag(
         [("kept", 7), ("again", 14), ("cut", 7)]
     )
     assert folders()["2018-03"] == march
+
+
+def test_refresh_keeps_rows_that_moved_out_of_a_receipt_before_it_was_replaced(spark, output):
+    lines = arriving(1, [receipt("first")], 4) + arriving(1, visit("")[1:], 4, first_line=3)
+    lines += arriving(1, [receipt("late")], 5, first_line=2) + arriving(2, [receipt("first")], 6)
+    result = run_refresh(spark, frame(spark, lines, "claim_lines"), *lookups(spark), output)
+    assert bag(result.rows.select("person_name")) == bag([("late",)])

@@ -54,8 +54,9 @@ def test_sheets_are_read_by_position_and_later_files_are_later_lists(spark, tmp_
 
 def test_master_and_holiday_files(spark, tmp_path):
     fields = dict.fromkeys(range(35), "0") | {2: "7", 4: "薬,A", 9: "錠", 11: "1.005", 31: "123F"}
-    master = write_file(tmp_path / "master.csv", ",".join(f'"{v}"' for v in fields.values()) + "\r\n")
-    assert bag(inputs.drug_master(spark, master)) == bag([("7", "薬,A", "123F", "錠", Decimal("1.01"))])
+    line = ",".join(f'"{value}"' for value in fields.values())
+    master = inputs.drug_master(spark, write_file(tmp_path / "master.csv", line + "\r\n"))
+    assert bag(master) == bag([("7", "薬,A", "123F", "錠", Decimal("1.01"))])
 
     holidays = write_file(tmp_path / "holidays.csv", "2018-04-30\r\n\r\n2018/5/3\r\n")
     assert bag(inputs.holidays(spark, holidays)) == bag([(date(2018, 4, 30),), (date(2018, 5, 3),)])
@@ -64,10 +65,10 @@ def test_master_and_holiday_files(spark, tmp_path):
 
 
 def test_the_newest_snapshot_is_picked_from_a_folder(spark, tmp_path, output):
-    for name in ("7/出庫201901.csv", "7/出庫201902.csv", "7/在庫201903.csv", "8/出庫201812.csv"):
+    for name in ("7/出庫201901.csv", "7/出庫201902.csv", "7/在庫201903.csv", "8/出庫 [1].csv"):
         write_file(tmp_path / "stock" / name, f"header\n1,2019/1/2,,,箱,,1.5,,,,,{name},,YJ\n")
     result = run_snapshot(spark, str(tmp_path / "stock"), output)
-    chosen = [(7, "出庫201902.csv"), (8, "出庫201812.csv")]
+    chosen = [(7, "出庫201902.csv"), (8, "出庫 [1].csv")]
     assert bag(spark.read.parquet(f"{result.folder}/chosen_files")) == bag(chosen)
     assert bag(result.rows) == bag(
         (pharmacy, name, 1, date(2019, 1, 2), "箱", Decimal("1.5"), f"{pharmacy}/{name}", "YJ")
@@ -126,7 +127,8 @@ def test_only_a_finished_run_becomes_the_output(spark, output):
     first = Run(spark, output).finish(rows)
     Run(spark, output).write("rows", rows)
     assert latest_run(spark, output) == first.folder
-    assert Run(spark, output).finish(rows).folder == latest_run(spark, output) == f"{output}/run-000003"
+    third = Run(spark, output).finish(rows)
+    assert latest_run(spark, output) == third.folder == f"{output}/run-000003"
 
 
 def test_scratch_space_is_in_the_checkpoint_folder_and_never_local_on_a_cluster(spark):

@@ -6,21 +6,17 @@ from refillbook.catalog import all_queries
 from refillbook.sql_definitions import definition, definition_files
 from tests.helpers import bag, duck
 
-QUERIES = all_queries()
-DEFINITIONS = {name: name for name in QUERIES if name in definition_files()} | {
+DEFINITIONS = {name: name for name in all_queries() if name in definition_files()} | {
     "stream_claims_flatten": "claims_flatten",
     "stream_store_upsert": "loaded_items",
 }
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_equals_its_definition(spark, data_dir, name):
+def test_query_equals_its_definition(rows, data_dir, name):
     connection = duck(data_dir)
     expected = connection.sql(definition(DEFINITIONS[name]))
-    expected_rows = bag(expected.fetchall())
 
-    result = QUERIES[name](spark, data_dir)
-
-    assert expected_rows, "the tables give this query nothing to get wrong"
-    assert result.columns == expected.columns
-    assert bag(result) == expected_rows
+    assert rows, "the tables give this query nothing to get wrong"
+    assert list(rows[0].asDict()) == expected.columns
+    assert bag(rows) == bag(expected.fetchall())

@@ -100,7 +100,7 @@ def test_a_dropped_store_cannot_be_read_until_it_is_created_again(spark, store):
     assert maintenance.run_create(spark, store).report == {"item_count": 0}
 
 
-def test_a_purge_stopped_after_archiving_loses_and_doubles_nothing(spark, store, output, monkeypatch):
+def test_a_purge_stopped_midway_loses_and_doubles_nothing(spark, store, output, monkeypatch):
     def purge():
         return maintenance.run_purge(spark, store, output, date(2018, 5, 15))
 
@@ -115,7 +115,8 @@ def test_a_purge_stopped_after_archiving_loses_and_doubles_nothing(spark, store,
 def test_reroll_moves_across_months_and_only_once(spark):
     days = {"a": ["2018/04/29", "2018/4/30", "?"], "b": ["2018/04/30", "2018/05/01"]}
     items = [item(key, day, expiry="kept") for key in days for day in days[key]]
-    store, holidays = working_copy(frame(spark, items, "schedule_store")), frame(spark, HOLIDAYS, "holidays")
+    store = working_copy(frame(spark, items, "schedule_store"))
+    holidays = frame(spark, HOLIDAYS, "holidays")
 
     rows = maintenance.run_reroll(spark, store, holidays).rows
 
@@ -154,7 +155,8 @@ def test_json_export_writes_one_object_per_line(spark, store, output):
     result = exports.run_json_export(spark, store, output)
     parts = Path(result.folder, "items_json").glob("part-*")
     objects = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    assert sorted((o["tableKey"], repr(o["total_amount"])) for o in objects) == [(KEY, "28"), ("march", "28")]
+    amounts = {members["tableKey"]: repr(members["total_amount"]) for members in objects}
+    assert amounts == {KEY: "28", "march": "28"} and len(objects) == 2
 
 
 def test_flat_export_survives_reading_it_back(spark, odd_dir, output):
@@ -162,7 +164,8 @@ def test_flat_export_survives_reading_it_back(spark, odd_dir, output):
     header, rows = read_csv_parts(f"{result.folder}/items_csv", "utf-8")
     assert header[6:8] == ["total_amount.n", "total_amount.s"]
     assert result.report == {"rows_written": len(rows)}
-    as_text = [["" if value is None else str(value) for value in row] for row in result.rows.collect()]
+    flat = result.rows.collect()
+    as_text = [["" if value is None else str(value) for value in row] for row in flat]
     assert bag(rows) == bag(as_text)
 
 
@@ -177,13 +180,15 @@ def test_dump_files_become_a_wide_table(spark, tmp_path, output):
 
 
 def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark):
-    parsed = dumps.parse_dump(frame(spark, [(1, "{'a': 1, 'b': 2}"), (2, "{'b': 3}")], "dump_lines"))
+    lines = [(1, "{'a': 1, 'b': 2}"), (2, "{'b': 3}")]
+    parsed = dumps.parse_dump(frame(spark, lines, "dump_lines"))
     rows = sorted(dumps.wide_objects(parsed, max_columns=1).collect())
     assert rows == [(1, "2", {"a": "1"}), (2, "3", {})]
 
 
 def test_restoring_twice_adds_nothing_more(spark, store, output):
-    texts = ["{'tableKey': {'S': 'lost'}, 'nextDate': {'S': '?'}}", " ", "{'tableKey': {'S': 'k'}}", "x"]
+    lost = "{'tableKey': {'S': 'lost'}, 'nextDate': {'S': '?'}}"
+    texts = [lost, " ", "{'tableKey': {'S': 'k'}}", "x"]
     dump = frame(spark, list(enumerate(texts)), "dump_lines")
     first, second = (dumps.run_restore(spark, dump, store, output) for _ in range(2))
     assert [result.report["restored_items"] for result in (first, second)] == [1, 0]
@@ -201,6 +206,8 @@ def test_list_export_reports_rows_that_the_charset_cannot_hold(spark, output):
 
 
 def test_list_import_takes_dash_dates(spark, tmp_path, output):
-    sheet = write_file(tmp_path / "list.csv", "titles\nP,,H,M,2019-1-2,0.125,,2019/1/16,,2019-01-01\n")
+    text = "titles\nP,,H,M,2019-1-2,0.125,,2019/1/16,,2019-01-01\n"
+    sheet = write_file(tmp_path / "list.csv", text)
     (row,) = run_list_import(spark, sheet, output, date_separator="-").rows.collect()
-    assert row[2:] == ("P", "", "H", "M", date(2019, 1, 2), Decimal("0.13"), "", None, "", date(2019, 1, 1))
+    assert row[2:7] == ("P", "", "H", "M", date(2019, 1, 2))
+    assert row[7:] == (Decimal("0.13"), "", None, "", date(2019, 1, 1))

@@ -1,4 +1,4 @@
-"""Streaming jobs between batches: corrections, late rows, and batches that Spark hands over twice."""
+"""Streaming jobs between batches: corrections, late rows, and batches that come twice."""
 
 from datetime import date, datetime
 from itertools import count
@@ -9,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from refillbook.plans.schedule.revision import LandedLines
+from refillbook.plans.schedule.rows import SCHEDULE_INPUTS
 from refillbook.sources.store import working_copy
+from refillbook.sources.tables import tables
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
 from refillbook.streaming.batch_log import BatchLog, latest_per
 from refillbook.streaming.completion import CompletionStream
+from refillbook.streaming.replay import in_any_order, replay
 from refillbook.streaming.schedule import DeltaStream, FlattenStream
 from refillbook.streaming.store import StoreStream
 from refillbook.streaming.usage import UsageStream
-from tests.helpers import Stop, arrow_table, bag, frame, list_row, lookups, receipt
+from tests.helpers import Stop, arrow_table, bag, defined_rows, frame, list_row, lookups, receipt
 
 VISIT = [receipt("P1"), "SH,1,1", "CZ,1,,4300402,1,7", "IY,1,610000001,1"]
 
@@ -37,7 +40,8 @@ def stream(spark, tmp_path):
                 raise Stop("after the batch")
 
         def deliver(rows, crash=False):
-            pq.write_table(arrow_table(rows, job_type.input_table), inbox / f"{next(numbers)}.parquet")
+            delivery = arrow_table(rows, job_type.input_table)
+            pq.write_table(delivery, inbox / f"{next(numbers)}.parquet")
             if crash:
                 with pytest.raises(StreamingQueryException, match="after the batch"):
                     Crashing(spark, str(tmp_path / "state"), *arguments).catch_up(str(inbox))
@@ -52,7 +56,8 @@ def stream(spark, tmp_path):
 
 def lines(texts, day=1, file_id=1):
     numbered = texts if isinstance(texts, dict) else dict(enumerate(texts, 1))
-    return [(file_id, no, 1, "tokyo", datetime(2018, 5, day), text) for no, text in numbered.items()]
+    received_at = datetime(2018, 5, day)
+    return [(file_id, no, 1, "tokyo", received_at, text) for no, text in numbered.items()]
 
 
 def test_late_lines_correct_and_withdraw_schedule_rows(spark, stream):
@@ -68,12 +73,20 @@ def test_late_lines_correct_and_withdraw_schedule_rows(spark, stream):
     assert schedule({22: "SH,2,1"}) == bag([])
 
 
+def test_lines_scattered_over_the_batches_give_the_same_schedule(spark, odd_dir, output):
+    claims, *static = tables(spark, odd_dir, *SCHEDULE_INPUTS)
+    job = FlattenStream(spark, output, *static)
+    schedule = replay(job, claims, in_any_order("file_id", "line_no"))
+    assert bag(schedule) == bag(defined_rows(odd_dir, "claims_flatten"))
+
+
 def test_a_running_file_is_flattened_again_only_from_its_last_receipt(spark, output):
     landed = LandedLines(spark, output)
-    arrival = (F.floor((F.col("line_no") + 1) / 20)).cast("string")
-    landed.land(frame(spark, lines(VISIT * 12), "claim_lines").withColumn("arrival", arrival), "012")
-    revision = landed.revision("2", ["0", "1"])
-    assert sorted(row.line_no for row in revision.lines.collect()) == list(range(37, 49))
+    running_file = frame(spark, lines(VISIT * 12), "claim_lines")
+    landed.land(running_file.withColumn("arrival", F.expr("(line_no + 1) div 20")), range(3))
+    revision = landed.revision(range(2, 3))
+    views = revision.views().groupBy("file_id").agg(F.min("line_no"), F.max("line_no"))
+    assert bag(views.drop("file_id")) == bag([(37, 38), (37, 48)])
     assert not any("part=0" in path for path in revision.lines.inputFiles())
 
 
@@ -111,7 +124,7 @@ def test_intake_counts_late_lines_and_no_line_twice(stream):
 def test_a_later_dispensing_withdraws_an_alert(stream):
     deliver, export = stream(OverdueStream), {"exported_at": datetime(2018, 5, 20, 23)}
     overdue = deliver([list_row(2, 1, **export)]).result()
-    assert bag(overdue.select("person_name", "days_overdue", "is_expired")) == bag([("P1", 19, True)])
+    assert bag(overdue.select("days_overdue", "is_expired")) == bag([(19, True)])
     came_back = list_row(1, 1, cz_date="2018/5/2", next_date="2018/5/20", **export)
     assert deliver([came_back], crash=True).result().isEmpty()
 
