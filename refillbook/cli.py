@@ -17,7 +17,16 @@ from refillbook.plans.master import editions
 from refillbook.plans.models import demand, matching, no_show, return_gap, segments
 from refillbook.plans.schedule import daily, delta, flatten, increment, refresh, store_checks
 from refillbook.plans.stock import column_types, outbound
-from refillbook.plans.store import audits, dumps, exports, load, lookups, maintenance, paging
+from refillbook.plans.store import (
+    audits,
+    dumps,
+    exports,
+    load,
+    lookups,
+    maintenance,
+    paging,
+    repair,
+)
 from refillbook.session import build_session
 from refillbook.sources.runs import JobResult, report_text
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
@@ -62,6 +71,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "store-restore": dumps.run_restore,
     "store-purge": maintenance.run_purge,
     "store-reroll": maintenance.run_reroll,
+    "store-repair": repair.run_repair,
     "store-truncate": maintenance.run_truncate,
     "store-drop": maintenance.run_drop,
     "scan-export": exports.run_scan_export,

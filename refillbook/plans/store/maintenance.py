@@ -115,10 +115,8 @@ def run_reroll(spark: SparkSession, store: str, holidays: Source) -> JobResult:
     stored = item_store.table.read(months)
     # A new key lies on an open day, so a stored item that has it is one that stays.
     arrivals = stage(last_per_key(moves.rows, key, ["moved_from"]).join(stored, key, "left_anti"))
-    if months:
-        old_keys = moves.rows.select("table_key", F.col("moved_from").alias("next_date"))
-        changed = stored.join(old_keys, key, "left_anti").unionByName(arrivals.drop("moved_from"))
-        item_store.table.write(changed, replacing=months)
+    old_keys = moves.rows.select("table_key", F.col("moved_from").alias("next_date"))
+    item_store.replace(old_keys, arrivals.drop("moved_from"), months)
 
     rows = item_store.items().join(arrivals.select(*key, "moved_from"), key, "left")
     return JobResult(rows.select(*ITEM_COLUMNS, "moved_from"), {"moved_items": moves.row_count})

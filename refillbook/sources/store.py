@@ -4,7 +4,7 @@ Items are partitioned by the month of ``next_date``. That is part of the primary
 has exactly one partition, and a load rewrites only the months that it brings items for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +66,7 @@ class ItemStore:
 
     def upsert(self, items: DataFrame) -> None:
         """Put in items with distinct keys. Each wholly replaces a stored item with its key."""
-        self.merge(
+        self._merge(
             items,
             lambda stored, new: stored.join(new, list(STORE_KEY), "left_anti").unionByName(
                 new, allowMissingColumns=True
@@ -75,14 +75,20 @@ class ItemStore:
 
     def upsert_newest(self, items: DataFrame, *version: str) -> None:
         """Put in items that are stored with their version, unless a higher one is there already."""
-        self.merge(
+        self._merge(
             items,
             lambda stored, new: last_per_key(
                 stored.unionByName(new, allowMissingColumns=True), STORE_KEY, version
             ),
         )
 
-    def merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def replace(self, old_keys: DataFrame, items: DataFrame, months: Collection[str]) -> None:
+        """Within the given months, delete some keys and add items with free keys in one step."""
+        if months:
+            kept = self.table.read(months).join(old_keys, list(STORE_KEY), "left_anti")
+            self.table.write(kept.unionByName(items), replacing=months)
+
+    def _merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the months that ``rows`` fall in by ``merged(their stored items, rows)``."""
         incoming = stage_measured(rows, months=F.collect_set(self.table.partition))
         months = incoming.metrics["months"]

@@ -156,6 +156,21 @@ def test_name_variants(rows, data_dir):
     assert bag(rows) == bag(expected)
 
 
+@checks("list_missing_patients")
+def test_regulars_who_are_not_on_the_sheet(rows, data_dir):
+    active = f"""
+        SELECT pharmacy_id, person_name, count(DISTINCT cz_date) AS n, max(cz_date) AS last_day,
+               max(cz_date + days) AS runs_out
+        FROM ({definition("valid_events")}) WHERE is_daily AND days >= 28 AND person_name NOTNULL
+        GROUP BY pharmacy_id, person_name
+        QUALIFY n >= 2 AND runs_out + 14 >= max(last_day) OVER ()"""
+    sheets = """SELECT pharmacy_id, coalesce(person_name, '?') FROM longterm_list
+                QUALIFY list_id = max(list_id) OVER (PARTITION BY pharmacy_id)"""
+    listed = {(pharmacy_id, normal(name)) for pharmacy_id, name in sql_rows(data_dir, sheets)}
+    expected = [row for row in sql_rows(data_dir, active) if (row[0], normal(row[1])) not in listed]
+    assert bag(rows) == bag(expected)
+
+
 @checks("medicine_name_repair")
 def test_medicine_suggestions(rows, data_dir):
     drugs = [row[:2] for row in sql_rows(data_dir, "FROM drug_master WHERE drug_name NOTNULL")]

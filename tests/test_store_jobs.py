@@ -10,8 +10,9 @@ import pytest
 
 from refillbook.plans.lists.exchange import run_list_export, run_list_import
 from refillbook.plans.store import dumps, exports, load, maintenance, paging
-from refillbook.plans.store.audits import run_count
+from refillbook.plans.store.audits import item_problems, run_count
 from refillbook.plans.store.lookups import run_find
+from refillbook.plans.store.repair import run_repair
 from refillbook.sources.store import STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import table
 from refillbook.sources.versioned import MissingTableError, VersionedTable
@@ -130,6 +131,14 @@ def test_reroll_moves_across_months_and_only_once(spark):
     assert maintenance.run_reroll(spark, store, holidays).report == {"moved_items": 0}
 
 
+def test_a_repaired_store_has_no_outdated_keys_or_leftovers(spark, odd_dir, output):
+    store = working_copy(table(spark, odd_dir, "schedule_store"))
+    repaired = run_repair(spark, store, output)
+    problems = {row.problem for row in item_problems(repaired.rows).collect()}
+    assert repaired.report["repairs"] > 0 and not problems & {"key_mismatch", "superseded"}
+    assert run_repair(spark, store, output).report["repairs"] == 0
+
+
 def test_find_pushes_its_values_into_the_scan(spark, store):
     found = run_find(spark, store, table_key="march").rows
     assert bag(found) == bag(ITEMS[1:])
