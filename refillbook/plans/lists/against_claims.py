@@ -23,12 +23,13 @@ def current_sheets(lists: DataFrame) -> DataFrame:
     return skew_join(lists, latest, ["pharmacy_id", "list_id"], "left_semi")
 
 
-def sheet_differences(lists: DataFrame, schedule: DataFrame) -> DataFrame:
+def sheet_differences(lists: DataFrame, schedule: DataFrame, leeway_days: int = 7) -> DataFrame:
     """The sound rows of the current sheets that no schedule row bears out.
 
     ``difference`` is ``not_claimed`` if the person got no such medicine there that day,
-    ``other_amount`` if never in this amount, and ``rebooked`` if the sheet's return day lies
-    outside those that the claims give; the earliest of these is ``claimed_next_date``.
+    ``other_amount`` if never in this amount, and ``rebooked`` if the return day lies well outside
+    those that the claims give, the earliest of which is ``claimed_next_date``. Staff often book a
+    few days early or late, which ``leeway_days`` allows for.
     """
     claimed = stage(
         schedule.withColumns({"cz_day": F.col("cz_date"), "amount": two_decimals("total_amount")})
@@ -37,10 +38,12 @@ def sheet_differences(lists: DataFrame, schedule: DataFrame) -> DataFrame:
     )
     sound = with_typed_fields(current_sheets(lists)).filter(F.col("bad_fields") == "")
     matched = skew_join(sound, claimed, [*_DISPENSING, "amount"], "left")
+    days_early = F.datediff("claimed_next_date", "next_day")
+    days_late = F.datediff("next_day", "last_next")
     difference = (
         F.when(~F.col("is_claimed"), "not_claimed")
         .when(F.isnull("last_next"), "other_amount")
-        .when(F.expr("next_day NOT BETWEEN claimed_next_date AND last_next"), "rebooked")
+        .when(F.greatest(days_early, days_late) > leeway_days, "rebooked")
     )
     return (
         with_match_flag(matched, claimed, _DISPENSING, "is_claimed")

@@ -15,7 +15,7 @@ SELECT list_id, row_no, pharmacy_id, person_name, medicine, cz_day AS cz_date,
        next_day AS next_date, list_min(claimed_days) AS claimed_next_date,
        CASE WHEN claimed_rows = 0 THEN 'not_claimed'
             WHEN claimed_days IS NULL THEN 'other_amount'
-            WHEN next_day < list_min(claimed_days) OR next_day > list_max(claimed_days)
+            WHEN next_day < list_min(claimed_days) - 7 OR next_day > list_max(claimed_days) + 7
                 THEN 'rebooked'
        END AS difference
 FROM compared
