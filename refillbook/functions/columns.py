@@ -1,4 +1,4 @@
-"""Accept a column or its name, as the built-in functions do."""
+"""Small helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of the text matches. Unlike ``$``, this lets no final line break through."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for ``withColumn``, in a form that later filters don't work out again.
+
+    Spark pushes a filter below a projection by copying the projected expression into each of its
+    uses, which for parsed text multiplies the parsing. It pushes no filter below a generator.
+    """
+    return F.explode(F.array(value))

@@ -7,7 +7,9 @@ field is null. Few lines hold a quote, so only those pay for a regular expressio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NEXT_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+from refillbook.functions.columns import computed_once
+
+_NEXT_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def field_name(position: int) -> str:
@@ -35,7 +37,7 @@ def with_fields(lines: DataFrame, *positions: int) -> DataFrame:
                  ELSE replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
             END AS {field_name(position)}"""
 
-    split = lines.withColumn("_fields", raw_fields(max(positions)))
+    split = lines.withColumn("_fields", computed_once(raw_fields(max(positions))))
     return split.selectExpr("* EXCEPT (_fields)", *map(unquoted, positions))
 
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refillbook.functions.columns import computed_once
 from refillbook.functions.dates import era_date
 from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.numbers import read_amount, read_code, read_days
@@ -73,8 +74,9 @@ def receipt_headers(lines: DataFrame) -> DataFrame:
 
 
 def coded_lines(lines: DataFrame) -> DataFrame:
-    """Every IY line with its ``drug_code``, null if unreadable, wherever it stands in its file."""
-    return with_fields(lines.filter(is_record("IY")), 2).withColumn("drug_code", read_code("c02"))
+    """Every IY line with a readable ``drug_code``, wherever it stands and whatever its amount."""
+    drugs = with_fields(lines.filter(is_record("IY")), 2)
+    return drugs.withColumn("drug_code", computed_once(read_code("c02"))).dropna(subset="drug_code")
 
 
 class Claims(ABC):

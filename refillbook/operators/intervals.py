@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refillbook.operators.joins import spread, with_group_values
+from refillbook.operators.joins import with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far
+from refillbook.operators.partitions import spread
 
 _CELL_DAYS = 32
 _SPANS_PER_SALT = 128

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refillbook.operators.joins import skew_join, spread
+from refillbook.operators.joins import skew_join
+from refillbook.operators.partitions import spread
 from refillbook.sources.scratch import stage
 
 _ITEM_RANGE = 2**31

@@ -59,21 +59,3 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
         .agg(F.max_by(values, F.struct(*order)).alias("_last"))
         .select(*[name if name in keys else f"_last.{name}" for name in rows.columns])
     )
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows by key over all shuffle partitions, ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would merge these while they are small.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan with too few splits to keep the cluster busy, ahead of costly row work.
-
-    A large table has splits enough, and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -27,9 +27,9 @@ def field_values(lines: DataFrame, position: int) -> DataFrame:
     long_enough = lines.filter(F.octet_length("line_text") > position)
     values = (
         with_fields(long_enough, position)
+        .dropna(subset=field_name(position))
         .groupBy(F.col(field_name(position)).alias("field_value"))
-        .agg(F.count(field_name(position)).alias("line_count"))
-        .filter(F.col("line_count") > 0)
+        .agg(F.count("*").alias("line_count"))
     )
     ranked = with_position(values, ["field_value"], "value_rank")
     return ranked.select("field_value", "value_rank", "line_count")
@@ -77,7 +77,7 @@ def unnamed_codes(lines: DataFrame, master: DataFrame) -> DataFrame:
     return (
         coded_lines(lines)
         .join(listed, "drug_code", "left")
-        .filter(F.when(F.isnull("drug_name"), F.col("drug_code")).isNotNull())
+        .filter(F.col("drug_name").isNull())
         .groupBy("drug_code", F.col("is_listed").isNotNull().alias("in_master"))
         .agg(
             F.count("*").alias("line_count"),

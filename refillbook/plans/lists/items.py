@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.functions.columns import computed_once
 from refillbook.functions.dates import separated_date, slash_text
 from refillbook.functions.keys import key_text
 from refillbook.functions.numbers import read_amount, two_decimals
@@ -49,7 +50,7 @@ def with_typed_fields(lists: DataFrame, date_separator: str = "/") -> DataFrame:
                 "amount": two_decimals(read_amount("total_amount")),
             }
         )
-        .withColumn("bad_fields", F.concat_ws(",", *bad_fields))
+        .withColumn("bad_fields", computed_once(F.concat_ws(",", *bad_fields)))
     )
 
 
@@ -60,10 +61,8 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 def list_items(typed: DataFrame) -> DataFrame:
     """One item per sound typed row, with the row's ``list_id`` and ``row_no``. Keys may repeat."""
-    # A filter here would be pushed below the typing, and every field would be read twice.
-    is_sound = F.explode(F.when(F.col("bad_fields") == "", F.lit([True])))
     return (
-        typed.withColumn("is_sound", is_sound)
+        typed.filter(F.col("bad_fields") == "")
         .withColumns(
             {
                 "next_date": slash_text("next_day"),

@@ -6,6 +6,7 @@ from refillbook.plans.schedule.delta import EXCLUDED_CLINIC, write_person_day_de
 from refillbook.plans.schedule.flatten import open_outcomes
 from refillbook.plans.schedule.rows import SCHEDULE_INPUTS
 from refillbook.plans.store.load import load_lists
+from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.claim_files import CLAIM_FILE_NAME
 from refillbook.sources.inputs import Source
@@ -37,10 +38,13 @@ def run_daily(
 
     run = Run(spark, output)
     run.note(items_before=items_before)
-    load_lists(run, inputs.longterm_lists(spark, lists), item_store)
+    _, outcomes = concurrently(
+        spark,
+        lambda: load_lists(run, inputs.longterm_lists(spark, lists), item_store),
+        lambda: open_outcomes(spark, claims, master, holidays, claim_file_name),
+    )
     run.log_stage("1-load")
 
-    outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     new_rows = write_person_day_delta(run, outcomes, item_store.items(), exclude)
     run.log_stage("2-delta")
     return run.finish(new_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.columns import matches_whole
 from refillbook.functions.dates import dash_date, slash_date
 from refillbook.functions.shift_jis import shift_jis_enabled
-from refillbook.operators.joins import on_all_cores
+from refillbook.operators.partitions import on_all_cores
 from refillbook.sources.runs import JobResult
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import OUTBOUND_FIELDS, table

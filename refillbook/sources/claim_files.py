@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions import shift_jis
+from refillbook.operators.partitions import task_count
 from refillbook.sources.scratch import stage
 from refillbook.sources.text_files import read_shift_jis_lines
 
@@ -11,6 +12,9 @@ from refillbook.sources.text_files import read_shift_jis_lines
 PAYERS = ("tokyo", "national")
 CLAIM_FILE_NAME = "CLAIMS.CYO"
 
+_BLOCK_LINES = 2048
+_BLOCK = rf"(?!\z)(?:[^\n]*+(?:\n|\z)){{1,{_BLOCK_LINES}}}+"
+
 
 def _payer_folder(file_name: str) -> Column:
     """The payer if ``file_path`` is that of a claim file; null for backups, drafts and the like."""
@@ -21,15 +25,20 @@ def _payer_folder(file_name: str) -> Column:
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """One row per line of ``file_bytes``, with ``line_no``, ``line_text`` and ``lost_bytes``.
 
-    Lines end at LF or CRLF. A final byte 1A, the old end-of-file mark, is dropped.
+    Lines end at LF or CRLF. A final byte 1A, the old end-of-file mark, is dropped. Files are first
+    cut into blocks of lines, which are dealt out, so one huge upload is decoded by all tasks.
     """
     content = F.regexp_replace(shift_jis.byte_text("file_bytes"), r"\x1A\z", "")
-    lines = F.regexp_extract_all(content, F.lit(r"(?!\z)([^\n]*?)(?:\r?\n|\z)"), 1)
+    block = F.posexplode(F.regexp_extract_all(content, F.lit(_BLOCK), 0)).alias("block_no", "block")
     kept = [name for name in uploads.columns if name != "file_bytes"]
+    blocks = uploads.select(*kept, block).repartition(task_count(uploads), *kept, "block_no")
+
+    lines = F.split(F.regexp_replace("block", r"\r?\n\z", ""), r"\r?\n")
+    line_no = F.col("block_no").cast("long") * _BLOCK_LINES + F.col("index") + 1
     with shift_jis.shift_jis_enabled(uploads.sparkSession):
-        return uploads.select(*kept, F.posexplode(lines).alias("index", "raw")).select(
+        return blocks.select(*kept, "block_no", F.posexplode(lines).alias("index", "raw")).select(
             *kept,
-            (F.col("index").cast("long") + 1).alias("line_no"),
+            line_no.alias("line_no"),
             shift_jis.decode_dropping("raw").alias("line_text"),
             shift_jis.has_undecodable_bytes("raw").alias("lost_bytes"),
         )

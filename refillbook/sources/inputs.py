@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refillbook.operators.joins import on_all_cores
 from refillbook.sources import files
 from refillbook.sources.claim_files import CLAIM_FILE_NAME, read_claim_folder, uploaded_claim_lines
 from refillbook.sources.lookup_files import read_holiday_file, read_master_file
@@ -44,7 +43,7 @@ def claim_lines(spark: SparkSession, source: Source, file_name: str = CLAIM_FILE
         source = spark.read.parquet(source)
     rows = any_table(spark, source, "claim_lines", partial(read_claim_folder, file_name=file_name))
     if "file_bytes" in rows.columns:
-        return stage(uploaded_claim_lines(on_all_cores(rows), file_name))
+        return stage(uploaded_claim_lines(rows, file_name))
     return rows
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import era_date, slash_date
 from refillbook.functions.fields import with_fields
 from refillbook.functions.numbers import read_days
+from refillbook.session import session_options
 from refillbook.sources.files import child
 from refillbook.sources.scratch import scratch_folder
 from refillbook.sources.tables import table
@@ -17,15 +18,25 @@ from refillbook.streaming.replay import in_any_order, replay
 
 
 class AggregateStream(StreamJob):
-    """A streaming aggregation by ``keys``, of which each batch writes the groups it changed."""
+    """A streaming aggregation by ``keys``, of which each batch writes the groups it changed.
+
+    Spark fixes the number of state partitions at the first start, and commits each in every batch.
+    It is ``state_partitions``, or for 0 the session's number of shuffle partitions.
+    """
 
     output_mode = "update"
     keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, state_partitions: int = 0):
         super().__init__(spark, state)
+        self.state_partitions = state_partitions
         self.groups = BatchLog(spark, child(state, "groups"), latest_per(self.keys))
 
+    def start(self, inbox, **trigger):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with session_options(self.spark, partitions if self.state_partitions else {}):
+            return super().start(inbox, **trigger)
+
     def apply(self, batch, batch_id):
         if self.groups.has(batch_id):
             # Spark commits its state only for a batch that has been read to the end.
@@ -95,12 +106,12 @@ class OverdueStream(AggregateStream):
 def stream_intake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake figures after all claim lines have streamed in, in any order."""
     lines = table(spark, data_dir, "claim_lines")
-    job = IntakeStream(spark, scratch_folder(spark))
+    job = IntakeStream(spark, scratch_folder(spark), spark.sparkContext.defaultParallelism)
     return replay(job, lines, in_any_order("file_id", "line_no"))
 
 
 def stream_overdue_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list after all list rows have streamed in, in any order."""
     rows = table(spark, data_dir, "longterm_list")
-    job = OverdueStream(spark, scratch_folder(spark))
+    job = OverdueStream(spark, scratch_folder(spark), spark.sparkContext.defaultParallelism)
     return replay(job, rows, in_any_order("list_id", "row_no"))

@@ -15,14 +15,14 @@ def decoded_lines(content):
 
 
 def _decode_bytewise(line):
-    text, lost = "", False
-    while line:
-        width = 2 if 0x81 <= line[0] <= 0x9F or 0xE0 <= line[0] <= 0xFC else 1
+    text, lost, at = "", False, 0
+    while at < len(line):
+        width = 2 if 0x81 <= line[at] <= 0x9F or 0xE0 <= line[at] <= 0xFC else 1
         try:
-            text += line[:width].decode("ascii" if line[0] < 0x80 else "shift_jis_2004")
+            text += line[at : at + width].decode("ascii" if line[at] < 0x80 else "shift_jis_2004")
         except UnicodeDecodeError:
             width, lost = 1, True
-        line = line[width:]
+        at += width
     return text, lost
 
 

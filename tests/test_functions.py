@@ -13,6 +13,7 @@ from refillbook.functions.json_text import indented, json_leaves, json_object
 from refillbook.functions.keys import sequence_digest
 from refillbook.functions.names import normal_name
 from refillbook.sources.claim_files import decode_uploads
+from refillbook.sources.tables import table
 from tests.helpers import bag, frame
 from tests.plain_python import decoded_lines
 
@@ -103,6 +104,12 @@ def test_fields_lose_their_quotes_and_empty_ones_are_null(spark):
     assert bag(result) == bag((line, *values) for line, values in expected.items())
 
 
+def test_filters_on_fields_do_not_split_the_line_again(spark, small_dir):
+    split = fields.with_fields(table(spark, small_dir, "master_lines"), 0, 2)
+    plan = split.filter("c00 = '3' AND c02 > '5'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_a_record_type_is_the_whole_first_field(spark):
     matching = ["RE", "RE,", "RE,1", '"RE"', '"RE",1', "SH,1"]
     others = ["re,1", "REX,1", " RE,1", '"RE,1"', '"RE""",1', ",RE", "", None]
@@ -116,6 +123,7 @@ def test_decoding_random_bytes_drops_exactly_the_bytes_that_start_no_character(s
     draw = random.Random(5)
     contents = [bytes(draw.choices(edges, k=draw.randrange(30))) for _ in range(2000)]
     contents.append(b"\x81\x60\x81\x7c" * 50_000 + b"\xff")
+    contents += [b"\r\n" * 4096, b"A\n" * 2048 + b"B", bytes(draw.choices(edges, k=200_000))]
     uploads = frame(spark, list(enumerate(contents)), "upload_id long, file_bytes binary")
     assert bag(decode_uploads(uploads)) == bag(
         (upload_id, line_no, *line)
