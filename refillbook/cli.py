@@ -16,6 +16,7 @@ from refillbook.plans.lists import exchange, items
 from refillbook.plans.master import editions
 from refillbook.plans.models import demand, matching, no_show, return_gap, segments
 from refillbook.plans.schedule import daily, delta, flatten, increment, refresh, store_checks
+from refillbook.plans.schedule.rows import RepeatedDrugCodeError
 from refillbook.plans.stock import column_types, outbound
 from refillbook.plans.store import (
     audits,
@@ -29,6 +30,7 @@ from refillbook.plans.store import (
 )
 from refillbook.session import build_session
 from refillbook.sources.runs import JobResult, report_text
+from refillbook.sources.versioned import MissingTableError
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
 from refillbook.streaming.completion import CompletionStream
 from refillbook.streaming.job import StreamJob
@@ -109,7 +111,10 @@ def run_stream(
         job.start(inbox, processingTime=every).awaitTermination()
     else:
         job.catch_up(inbox)
-    return JobResult(job.result(), {}, job.state)
+    try:
+        return JobResult(job.result(), {"has_result": True}, job.state)
+    except MissingTableError:
+        return JobResult(spark.range(0), {"has_result": False}, job.state)
 
 
 def _add_command(commands: Any, name: str, target: Callable) -> argparse.ArgumentParser:
@@ -150,7 +155,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("refillbook").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (MissingTableError, RepeatedDrugCodeError) as refusal:
+        raise SystemExit(f"refillbook: {refusal}") from None
     if rows_to:
         result.rows.write.parquet(rows_to)
     if show:

@@ -101,7 +101,7 @@ def code_successors(updates: DataFrame, lines: DataFrame) -> DataFrame:
         .select(F.col("drug_code").alias("source"), F.col("successor").alias("target"))
     )
     uses = coded_lines(lines).groupBy("drug_code").agg(F.count("*").alias("line_count"))
-    ends = chain_ends(links).toDF("drug_code", "final_code", "hops")
+    ends = chain_ends(stage(links)).toDF("drug_code", "final_code", "hops")
     return ends.join(uses, "drug_code", "left").fillna(0, "line_count")
 
 

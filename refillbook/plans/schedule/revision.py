@@ -36,6 +36,12 @@ class ArrivalTable:
         """The rows of some arrivals, without touching the others."""
         return self._table.read(set(map(str, arrivals)))
 
+    def compact(self, settled: range, max_partitions: int = 32) -> None:
+        """Merge many arrivals that won't be written again. They are then only read together."""
+        names = self._table.partitions.keys() & set(map(str, settled))
+        if len(names) > max_partitions:
+            self._table.write(self._table.read(names), replacing=names, into=str(settled[0]))
+
 
 def meets_stretch(first_line: str, last_line: str) -> Column:
     """Whether some lines reach from ``start_line`` to before ``stop_line``. Null ends are open."""
@@ -103,6 +109,7 @@ class LandedLines:
             )
         )
         self._extents.write(extents, arrivals)
+        self._extents.compact(range(arrivals.start))
 
     def revision(self, arrivals: range) -> Revision:
         """What each of some landed arrivals may change, given only the arrivals before it."""

@@ -10,6 +10,7 @@ from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refillbook.sources import files
@@ -78,11 +79,20 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
-        """Publish a version that has these rows, and no others in the partitions to be replaced."""
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        into: str | None = None,
+        **notes: Any,
+    ) -> None:
+        """Publish a version that has these rows, and no others in the partitions to be replaced.
+
+        The rows go to their own partitions, or all ``into`` the one named.
+        """
         target = files.OwnFolder(self.spark, self.location, f"v{self.version + 1:06d}")
         self._own_folders.append(target)
-        labelled = rows.withColumn(_PARTITION, self.partition)
+        labelled = rows.withColumn(_PARTITION, self.partition if into is None else F.lit(into))
         if self.regroup:
             labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.parquet(target.location, partitionBy=_PARTITION)

@@ -1,6 +1,7 @@
 """The command line, from files on disk to files on disk."""
 
 import json
+import shutil
 
 import pytest
 
@@ -45,6 +46,21 @@ def test_any_query_can_be_run_by_name(spark, run, small_dir, output):
         run("query", name="no_such_query", tables=small_dir)
 
 
+def test_a_stream_command_takes_in_what_has_arrived(spark, run, small_dir, tmp_path, output):
+    options = {"inbox": tmp_path / "inbox", "state": tmp_path / "state", "state_partitions": 1}
+    options["inbox"].mkdir()
+    assert not run("stream-intake", **options)["has_result"]
+    lines = shutil.copy(f"{small_dir}/claim_lines.parquet", options["inbox"])
+    assert run("stream-intake", **options, rows_to=output)["has_result"]
+    counted = sum(row.line_count for row in spark.read.parquet(output).collect())
+    assert counted == spark.read.parquet(str(lines)).count()
+
+
+def test_a_missing_store_ends_the_command_with_a_message(run, output):
+    with pytest.raises(SystemExit, match="no table at"):
+        run("store-count", store=output)
+
+
 @pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -10,10 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from refillbook.plans.stock.outbound import run_snapshot
-from refillbook.session import session_options
+from refillbook.session import concurrently, session_options
 from refillbook.sources import files, inputs
 from refillbook.sources.runs import Run, latest_run
-from refillbook.sources.scratch import scratch_folder, shared_folder
+from refillbook.sources.scratch import scratch_folder, shared_folder, short_lived_scratch, stage
 from refillbook.sources.versioned import MissingTableError, VersionedTable
 from tests.helpers import Stop, bag, frame, stop_at_call, write_file
 from tests.plain_python import decoded_lines
@@ -136,3 +136,20 @@ def test_scratch_space_is_in_the_checkpoint_folder_and_never_local_on_a_cluster(
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_short_lived_block_removes_only_its_own_tables(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_scratch(spark):
+        (passing,) = concurrently(spark, lambda: stage(spark.range(3)))
+    assert lasting.count() == 3
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+
+
+def test_an_option_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (session_options(spark, {"made.up.option": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("made.up.option") == "on"
+    assert spark.conf.get("made.up.option", None) is None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from refillbook.plans.schedule.revision import LandedLines
+from refillbook.plans.schedule.revision import ArrivalTable, LandedLines
 from refillbook.plans.schedule.rows import SCHEDULE_INPUTS
 from refillbook.sources.store import working_copy
 from refillbook.sources.tables import tables
@@ -155,3 +155,13 @@ def test_a_log_is_compacted_without_changing_its_rows(spark, output):
         log.append(frame(spark, [(key, batch_id)], "key string, value int"), batch_id)
     assert bag(log.rows()) == bag([("a", 2), ("b", 1), ("c", 3)])
     assert sorted(log.table.partitions) == ["2", "3"]
+
+
+def test_settled_arrivals_are_merged_while_the_last_can_still_be_replaced(spark, output):
+    arrivals = ArrivalTable(spark, output)
+    arrivals.write(spark.range(4).toDF("arrival"), range(4))
+    arrivals.compact(range(3), max_partitions=2)
+    arrivals.write(spark.range(3, 4).toDF("arrival"), [3])
+    rows = arrivals.read(range(4))
+    assert bag(rows) == bag([(0,), (1,), (2,), (3,)])
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"part=0", "part=3"}
