@@ -51,14 +51,25 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Publish a small UTF-8 file, as :func:`publish_bytes` does."""
+    publish_bytes(spark, location, text.encode())
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a small new file appear whole or not at all. An existing file is never replaced."""
     folder, _, name = location.rpartition("/")
     draft = child(folder, f".{name}.{uuid4().hex}")
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
