@@ -6,12 +6,14 @@ prescription in it. Every valid CZ line (an event) of a prescription pairs with
 
 One file may hold a third of all lines, so no lines are ever grouped by file alone. Line numbers are
 divided into strips, and a file is cut into sections at the first RE line of each strip. A section
-holds whole receipts, so after one shuffle by section everything else is local. Should a single
-receipt be too long for one task, the same results come from running totals and joins that split it.
+holds whole receipts, so after one shuffle by section everything else is local. Only a section whose
+receipt has too many lines for one task, or whose prescription may have too many pairs, takes
+another route: running totals and joins that split it give the same results.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.numbers import read_amount, read_code, read_days
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far, running_totals
+from refillbook.operators.partitions import shuffle_partitions, spread
 from refillbook.sources.scratch import stage, stage_measured
 
 STRIP_SETTING = "spark.refillbook.stripLines"
@@ -60,9 +63,14 @@ def strip_lines(spark: SparkSession) -> int:
     return int(spark.conf.get(STRIP_SETTING, str(DEFAULT_STRIP_LINES)))
 
 
+def strip_by(length: int) -> Column:
+    """The strip of a ``line_no``, for strips of the given length."""
+    return F.expr(f"line_no div {length:d} - int(line_no % {length:d} < 0)")
+
+
 def strip_of(spark: SparkSession) -> Column:
-    """The strip of a ``line_no``."""
-    return F.expr(f"greatest(line_no, 0) div {strip_lines(spark)}")
+    """The strip of a ``line_no`` under the session's setting."""
+    return strip_by(strip_lines(spark))
 
 
 def receipt_headers(lines: DataFrame) -> DataFrame:
@@ -148,21 +156,14 @@ class Claims(ABC):
 class _SectionedClaims(Claims):
     """Records partitioned by section, so that no step within a receipt needs a shuffle."""
 
-    def __init__(self, lines: DataFrame, cuts: DataFrame):
-        section = "if(line_no >= cut_line, strip, coalesce(earlier_strip, strip)) AS section"
-        sectioned = (
-            lines.withColumn("strip", strip_of(lines.sparkSession))
-            .join(cuts, ["file_id", "strip"], "left")
-            .selectExpr(*lines.columns, section)
-            .repartition(*_SECTION)
-        )
+    def __init__(self, sectioned: DataFrame):
         so_far = "PARTITION BY file_id, section ORDER BY line_no ROWS UNBOUNDED PRECEDING"
         labels = {
             name: F.expr(f"max_by({value}, if({opens}, line_no, NULL)) OVER ({so_far})")
-            for opens, values in _headers(lines)
+            for opens, values in _headers(sectioned.drop("section"))
             for name, value in values.items()
         }
-        super().__init__(_with_record_fields(sectioned).withColumns(labels))
+        super().__init__(_with_record_fields(sectioned.repartition(*_SECTION)).withColumns(labels))
 
     def with_receipt_values(self, rows, keys, **aggregates):
         group = Window.partitionBy(*_SECTION, "re_line", *keys)
@@ -227,16 +228,57 @@ class _SplitClaims(Claims):
         return rows.groupBy("file_id", "re_line", *fields).agg(*aggregates)
 
     def _paired(self):
-        details = self._details()
-        drugs = details.filter("is_drug").selectExpr(*_PRESCRIPTION, f"{_DRUG} AS drug")
-        pairs = skew_join(details.filter("is_event"), drugs, _PRESCRIPTION)
-        has_both = F.max("is_event") & F.max("is_drug")
-        unpaired = (
-            with_group_values(details, _PRESCRIPTION, _has_both=has_both)
-            .filter("NOT ((is_event OR is_drug) AND _has_both)")
-            .drop("_has_both")
+        # A prescription's longer side is dealt into lanes, and its shorter side goes to them all.
+        spark = self.records.sparkSession
+        sizes = {"_events": F.count_if("is_event"), "_drugs": F.count_if("is_drug")}
+        details = with_group_values(self._details(), _PRESCRIPTION, **sizes)
+        is_paired = F.expr("(is_event OR is_drug) AND least(_events, _drugs) > 0")
+        wanted = f"ceil(_events / {strip_lines(spark)} * _drugs)"
+        lanes = f"least({wanted}, {shuffle_partitions(spark)})"
+        own_lanes = f"""if(is_event = (_events > _drugs),
+            array(pmod(xxhash64(line_no), {lanes})), sequence(0L, {lanes} - 1))"""
+        laned = details.filter(is_paired).withColumn("_lane", F.explode(F.expr(own_lanes)))
+        key = [*_PRESCRIPTION, "_lane"]
+        drugs = laned.filter("is_drug").selectExpr(*key, f"{_DRUG} AS drug")
+        pairs = spread(laned.filter("is_event"), *key).join(spread(drugs, *key), key)
+        unpaired = details.filter(~is_paired)
+        return pairs.unionByName(unpaired, allowMissingColumns=True).drop("_lane", *sizes)
+
+
+class _MixedClaims(Claims):
+    """Records of both kinds, told apart by ``is_split``.
+
+    Spark pushes a filter on that constant into the union, so each kind keeps its own plan.
+    """
+
+    def __init__(self, sectioned: _SectionedClaims, split: _SplitClaims):
+        self._routes = {False: sectioned, True: split}
+        self.records = self._by_route(lambda claims, _: claims.records)
+
+    def _by_route(self, step: Callable[[Claims, Column], DataFrame]) -> DataFrame:
+        whole, split = (
+            step(claims, F.col("is_split") == is_split).withColumn("is_split", F.lit(is_split))
+            for is_split, claims in self._routes.items()
         )
-        return pairs.unionByName(unpaired, allowMissingColumns=True)
+        return whole.unionByName(split, allowMissingColumns=True)
+
+    def with_receipt_values(self, rows, keys, **aggregates):
+        return self._by_route(
+            lambda claims, own: claims.with_receipt_values(rows.filter(own), keys, **aggregates)
+        )
+
+    def with_receipt_count(self, rows, counted, name):
+        return self._by_route(
+            lambda claims, own: claims.with_receipt_count(rows.filter(own), counted, name)
+        )
+
+    def per_receipt(self, rows, fields, *aggregates):
+        return self._by_route(
+            lambda claims, own: claims.per_receipt(rows.filter(own), fields, *aggregates)
+        ).drop("is_split")
+
+    def _paired(self):
+        return self._by_route(lambda claims, _: claims._paired())
 
 
 def _with_record_fields(lines: DataFrame) -> DataFrame:
@@ -260,39 +302,61 @@ def _headers(lines: DataFrame) -> list[tuple[str, dict[str, str]]]:
 
 
 def _section_cuts(lines: DataFrame) -> DataFrame:
-    """One row per strip after a file's first, so the scan skips whatever holds only short files.
+    """One row per strip that follows another in its file, or that ``is_long``.
 
-    Lines before ``cut_line`` belong to the section of ``earlier_strip``. ``overhang`` counts the
-    lines by which a section has so far run on through strips without any RE line.
+    Lines before ``cut_line`` belong to the section of ``earlier_strip``. A strip is long if its
+    section has run on for more than a strip's worth of lines without an RE line, or if an eighth
+    of its 64 parts have lines but open no prescription. Elsewhere a prescription spans about a
+    quarter of a strip at most, which bounds its pairs.
     """
-    spark = lines.sparkSession
-    in_file = rows_before(Window.partitionBy("file_id").orderBy("strip"))
+    length = strip_lines(lines.sparkSession)
+    part = max(ceil(length / 64), 32)
+    part_bit = F.expr(f"shiftleft(1L, int(pmod(line_no, {length}) div {part}))")
+    opening_parts = F.bit_or(F.when(is_record("RE", "SH"), part_bit).otherwise(0))
+    closed_parts = F.bit_count(F.bit_or(part_bit)) - F.bit_count(opening_parts)
+
+    in_file = Window.partitionBy("file_id").orderBy("strip")
     in_section = rows_so_far(Window.partitionBy("file_id", "earlier_strip").orderBy("strip"))
-    last_cut_strip = F.expr("max(if(cut_line IS NULL, NULL, strip))").over(in_file)
+    last_cut_strip = F.expr("max(if(cut_line IS NULL, NULL, strip))").over(rows_before(in_file))
+    overhang = F.expr("sum(if(cut_line IS NULL, line_count, 0))").over(in_section)
     return (
-        lines.filter(F.col("line_no") >= strip_lines(spark))
-        .groupBy("file_id", strip_of(spark).alias("strip"))
+        lines.groupBy("file_id", strip_by(length).alias("strip"))
         .agg(
             F.min(F.when(is_record("RE"), F.col("line_no"))).alias("cut_line"),
             F.count("*").alias("line_count"),
+            F.least(closed_parts * part, F.count("*")).alias("closed_lines"),
         )
-        .withColumn("earlier_strip", F.zeroifnull(last_cut_strip))
-        .withColumn("overhang", F.expr("sum(if(cut_line IS NULL, line_count, 0))").over(in_section))
+        .withColumn("earlier_strip", F.coalesce(last_cut_strip, F.first("strip").over(in_file)))
+        .withColumn("is_long", (overhang > length) | (F.col("closed_lines") > 8 * part))
+        .filter("strip > earlier_strip OR is_long")
+        .select("file_id", "strip", "cut_line", "earlier_strip", "is_long")
     )
 
 
 def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ", "IY")) -> Claims:
     """Segment the RE lines and the lines of the given record types; all lines for ``None``.
 
-    ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. Its long files are read right away
-    to find their cuts. Spark broadcasts these if their staged size allows, else it shuffles.
+    ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. They are scanned right away to find
+    the cuts. Spark broadcasts these if their staged size allows, else it shuffles.
     """
     if record_types is not None:
         lines = lines.filter(is_record("RE", *record_types))
-    cuts = stage_measured(_section_cuts(lines), overhang=F.max("overhang"))
-    if (cuts.metrics["overhang"] or 0) > strip_lines(lines.sparkSession):
-        return _SplitClaims(lines)
-    return _SectionedClaims(lines, cuts.rows)
+    cuts, _, found = stage_measured(_section_cuts(lines), long_strips=F.count_if("is_long"))
+    section = "if(line_no >= cut_line, strip, coalesce(earlier_strip, strip)) AS section"
+    sectioned = (
+        lines.withColumn("strip", strip_of(lines.sparkSession))
+        .join(cuts, ["file_id", "strip"], "left")
+        .selectExpr(*lines.columns, section)
+    )
+    if not found["long_strips"]:
+        return _SectionedClaims(sectioned)
+
+    reached = F.explode(F.array("earlier_strip", "strip")).alias("section")
+    oversized = stage(cuts.filter("is_long").select("file_id", reached).distinct())
+    return _MixedClaims(
+        _SectionedClaims(skew_join(sectioned, oversized, _SECTION, "left_anti")),
+        _SplitClaims(stage(skew_join(sectioned, oversized, _SECTION, "left_semi").drop("section"))),
+    )
 
 
 def events(lines: DataFrame) -> DataFrame:

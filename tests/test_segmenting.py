@@ -8,11 +8,11 @@ from refillbook.operators.claims import STRIP_SETTING, segment
 from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, SCHEDULE_INPUTS, schedule_rows
 from refillbook.session import session_options
 from refillbook.sources.tables import table, tables
-from tests.helpers import bag, claim_frame, defined_rows, receipt
+from tests.helpers import bag, claim_frame, defined_rows, lookups, receipt
 
 
 def is_sectioned(claims):
-    return "section" in claims.records.columns
+    return "is_split" not in claims.records.columns
 
 
 @pytest.mark.parametrize(
@@ -49,6 +49,29 @@ def test_a_block_that_holds_all_lines_is_spread_over_the_tasks(spark, texts):
         assert claims.outcomes().filter("reason IS NULL AND quantity = 7").count() == 3000
 
 
+def test_only_the_section_of_a_huge_receipt_leaves_the_one_shuffle_plan(spark):
+    visit = [receipt("P"), *PRESCRIPTION]
+    lines = claim_frame(spark, [*visit * 50, receipt("huge"), *PRESCRIPTION * 100], visit * 50)
+    with session_options(spark, {STRIP_SETTING: "32"}):
+        schedule = schedule_rows(lines, *lookups(spark))
+    assert bag(schedule.select("file_id", "person_name", "is_split")) == {
+        (1, "P", False): 48,
+        (1, "P", True): 2,
+        (1, "huge", True): 100,
+        (2, "P", False): 50,
+    }
+    others = schedule.filter("NOT is_split")._jdf.queryExecution().executedPlan().toString()
+    assert others.count("Exchange hashpartitioning(file_id") == 1
+
+
+def test_the_pairs_of_a_prescription_within_one_strip_are_spread_over_the_tasks(spark):
+    texts = [receipt("P"), PRESCRIPTION[0], *PRESCRIPTION[1:] * 400]
+    with session_options(spark, {STRIP_SETTING: "1024"}):
+        pairs = segment(claim_frame(spark, texts)).outcomes()
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 400 and max(per_task) < sum(per_task) / 2
+
+
 def test_flattening_shuffles_the_lines_once_and_reads_only_needed_columns(spark, small_dir):
     schedule = schedule_rows(*tables(spark, small_dir, *SCHEDULE_INPUTS)).select(*SCHEDULE_COLUMNS)
     plan = schedule._jdf.queryExecution().executedPlan().toString()
