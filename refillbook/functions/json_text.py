@@ -2,84 +2,121 @@
 
 import json
 import re
-from collections.abc import Iterator
 from decimal import Decimal
-from typing import Any
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refillbook.functions.columns import ColumnOrName
+from refillbook.functions.columns import ColumnOrName, matches_whole
 
-_STRING = re.compile(r""""(?:[^"\\]|\\.)*"|'((?:[^'\\]|\\.)*)'""", re.DOTALL)
+_LEAVES = "array<struct<leaf_path: string, leaf_value: string, is_text: boolean>>"
+
+# The usual line: attributes that each hold one tagged string, with nothing escaped.
+_KEY = r"""(?:'\w++'|"\w++")"""
+_PLAIN = r"""(?:'[^'\\\x00-\x1F]*+'|"[^"\\\x00-\x1F]*+")"""
+_ATTRIBUTE = rf"{_KEY}: ?\{{{_KEY}: ?{_PLAIN}\}}"
+_USUAL_LINE = rf"\{{{_ATTRIBUTE}(?:, ?{_ATTRIBUTE})*+\}}"
+
+_TOKEN = re.compile(
+    r"""(?P<string>"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')"""
+    r"|(?P<word>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null)"
+    r"|[^ \t\n\r]",
+    re.DOTALL,
+)
 _ESCAPE_OR_QUOTE = re.compile(r'\\.|"', re.DOTALL)
 _REQUOTED = {"\\'": "'", '"': '\\"'}
-_LEAVES = "array<struct<leaf_path: string, leaf_value: string, is_text: boolean>>"
+# An object or an array, over the kinds of its parts: s is a string, and v any other value.
+_CONTAINER = re.compile(r"\{(?:s:[sv](?:,s:[sv])*+)?\}|\[(?:[sv](?:,[sv])*+)?\]")
+
+
+class _Part(NamedTuple):
+    """A value or a punctuation mark, with its JSON text. Leaf paths have a dot before each key."""
+
+    kind: str
+    text: str
+    leaves: list[tuple[str, str | None, bool]]
+
+
+def _token_part(token: re.Match) -> _Part:
+    text = token[0]
+    if token["word"]:
+        return _Part("v", text, [("", None if text == "null" else text, False)])
+    if not token["string"]:
+        return _Part(text if text in "{}[]:," else "?", text, [])
+    if text[0] == "'":
+        text = '"' + _ESCAPE_OR_QUOTE.sub(lambda m: _REQUOTED.get(m[0], m[0]), text[1:-1]) + '"'
+    # Encoding fails on half a surrogate pair, which is no text.
+    value = json.loads(text).encode().decode()
+    return _Part("s", json.dumps(value, ensure_ascii=False), [("", value, True)])
+
+
+def _container(parts: list[_Part]) -> _Part:
+    if not _CONTAINER.fullmatch("".join(part.kind for part in parts)):
+        raise ValueError("neither an object nor an array")
+    text = "".join(part.text for part in parts)
+    if text[0] == "[":
+        return _Part("v", text, [("", text, False)])
+    members = {}
+    for key, value in zip(parts[1::4], parts[3::4]):
+        name = key.leaves[0][1]
+        members.pop(name, None)
+        members[name] = [(f".{name}{path}", *leaf) for path, *leaf in value.leaves]
+    return _Part("v", text, [leaf for leaves in members.values() for leaf in leaves])
+
+
+def _line_leaves(line: str | None) -> list[tuple[str, str | None, bool]] | None:
+    """Parse with a stack of the containers that are open, so that depth has no limit."""
+    stack: list[list[_Part]] = [[]]
+    try:
+        for part in map(_token_part, _TOKEN.finditer(line or "")):
+            if part.kind in "{[":
+                stack.append([])
+            stack[-1].append(part)
+            if part.kind in "}]":
+                closed = _container(stack.pop())
+                stack[-1].append(closed)
+    except ValueError:
+        return None
+    if len(stack) > 1 or [part.text[0] for part in stack[0]] != ["{"]:
+        return None
+    return list({path: (path[1:], *leaf) for path, *leaf in stack[0][0].leaves}.values())
+
+
+def _batch_leaves(lines: pa.Array) -> pa.Array:
+    leaf = pa.struct({"leaf_path": pa.utf8(), "leaf_value": pa.utf8(), "is_text": pa.bool_()})
+    return pa.array(list(map(_line_leaves, lines.to_pylist())), pa.list_(leaf))
 
 
 def json_leaves(line: ColumnOrName) -> Column:
     """The leaves of a line that is exactly one JSON object; null for any other line.
 
     Strings may stand in single or double quotes. A leaf has its dotted ``leaf_path``, its
-    ``leaf_value`` and ``is_text``, which tells the string "1" from the number 1. Of two leaves with
-    one path the last counts. ``from_json`` can't do this: it needs the depth in advance and
-    ignores whatever follows the first object.
+    ``leaf_value`` and ``is_text``, which tells the string "1" from the number 1. A key that comes
+    again replaces its earlier value whole, and of two leaves with one path the last counts.
+
+    This runs in Python, for which the executors need the library. ``from_json`` can't do it: it
+    needs the depth in advance and ignores whatever follows the first object.
     """
+    return F.arrow_udf(_batch_leaves, _LEAVES)(line)
+
+
+def usual_json_leaves(line: ColumnOrName) -> Column:
+    """:func:`json_leaves` without Python for lines of the usual shape; null for all others."""
+
+    def leaf(attribute: Column) -> Column:
+        tagged = F.map_entries(attribute["value"])[0]
+        path = F.concat_ws(".", attribute["key"], tagged["key"])
+        return F.struct(path, tagged["value"], F.lit(True))
+
+    def leaves(attributes: Column) -> Column:
+        no_key_repeats = F.size(F.array_distinct(attributes["key"])) == F.size(attributes)
+        return F.when(no_key_repeats, F.transform(attributes, leaf).cast(_LEAVES))
 
-    def double_quoted(string: re.Match) -> str:
-        if string[1] is None:
-            return string[0]
-        return '"' + _ESCAPE_OR_QUOTE.sub(lambda m: _REQUOTED.get(m[0], m[0]), string[1]) + '"'
-
-    def strict_json(text: str) -> str:
-        if '"' in text or "\\" in text:
-            return _STRING.sub(double_quoted, text)
-        return text.replace("'", '"')
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def spelled(value: Any) -> str:
-        """JSON text of a value. Objects are held as pairs and numbers as bytes, losing nothing."""
-        if isinstance(value, list):
-            return "[" + ",".join(map(spelled, value)) + "]"
-        if isinstance(value, tuple):
-            return "{" + ",".join(f"{spelled(k)}:{spelled(v)}" for k, v in value) + "}"
-        return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
-
-    def walk(node: tuple, prefix: str) -> Iterator[tuple[str, str | None, bool]]:
-        for key, value in node:
-            if isinstance(value, str):
-                yield prefix + key, value, True
-            elif isinstance(value, tuple):
-                yield from walk(value, f"{prefix}{key}.")
-            else:
-                yield prefix + key, None if value is None else spelled(value), False
-
-    def leaves_of(text: str | None, decoder: json.JSONDecoder) -> list | None:
-        try:
-            node = decoder.decode(strict_json(text or ""))
-            if not isinstance(node, tuple):
-                return None
-            if "\\u" in text:
-                spelled(node).encode()  # Fails on half a surrogate pair, which is no text.
-            return list({leaf[0]: leaf for leaf in walk(node, "")}.values())
-        except (ValueError, RecursionError):
-            return None
-
-    @F.arrow_udf(_LEAVES)
-    def leaves(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(
-            object_pairs_hook=tuple,
-            parse_int=str.encode,
-            parse_float=str.encode,
-            parse_constant=refuse,
-        )
-        leaf = pa.struct({"leaf_path": pa.utf8(), "leaf_value": pa.utf8(), "is_text": pa.bool_()})
-        return pa.array([leaves_of(text, decoder) for text in texts.to_pylist()], pa.list_(leaf))
-
-    return leaves(line)
+    # Passing the attributes through a lambda parses the line once for all their uses.
+    parsed = F.array(F.map_entries(F.from_json(line, "map<string, map<string, string>>")))
+    return F.when(matches_whole(line, _USUAL_LINE), F.transform(parsed, leaves)[0])
 
 
 def json_object(texts: dict[str, Column], numbers: dict[str, Column]) -> Column:

@@ -3,66 +3,80 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.json_text import json_leaves
+from refillbook.functions.json_text import json_leaves, usual_json_leaves
 from refillbook.functions.numbers import read_amount, two_decimals
 from refillbook.operators.joins import last_per_key, with_match_flag
-from refillbook.session import concurrently, session_options
+from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.scratch import scratch_folder, stage, stage_measured
+from refillbook.sources.shipping import ship_library
 from refillbook.sources.store import ITEM_COLUMNS, JSON_NAMES, STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import table, tables
 
-# A table can't have any number of columns. Rarer paths go into one map column instead.
-MAX_PATH_COLUMNS = 1000
-
-_LINE_COLUMN, _OTHER_COLUMN = "_line_no", "_other_paths"
-
 
 def parse_dump(lines: DataFrame) -> DataFrame:
-    """The non-blank lines, staged with their ``leaves``; these are null if a line is no object."""
+    """The non-blank lines, staged with their ``leaves``; these are null if a line is no object.
+
+    Only lines of an unusual shape go through Python.
+    """
     filled = lines.filter(F.col("line_text").rlike(r"\S"))
-    return stage(filled.withColumn("leaves", json_leaves("line_text")))
+    is_unusual = F.col("leaves").isNull()
+    parsed, _, found = stage_measured(
+        filled.withColumn("leaves", usual_json_leaves("line_text")), unusual=F.count_if(is_unusual)
+    )
+    if not found["unusual"]:
+        return parsed
+    ship_library(lines.sparkSession)
+    unusual = parsed.filter(is_unusual).withColumn("leaves", json_leaves("line_text"))
+    return parsed.filter(~is_unusual).union(stage(unusual))
 
 
 def _by_path(leaves: Column) -> Column:
     return F.map_from_arrays(leaves["leaf_path"], leaves["leaf_value"])
 
 
-def wide_objects(objects: DataFrame, max_columns: int = MAX_PATH_COLUMNS) -> DataFrame:
-    """One row per object, with ``_line_no``, a column per path found, and ``_other_paths``."""
-    commonest = (
-        objects.select(F.explode("leaves.leaf_path").alias("path"))
-        .filter(~F.col("path").isin("", _LINE_COLUMN, _OTHER_COLUMN))
-        .groupBy("path")
-        .count()
-        .orderBy(F.desc("count"), "path")
-    )
-    paths = sorted(row.path for row in commonest.take(max_columns))
-    return objects.withColumn("values", _by_path(F.col("leaves"))).select(
-        F.col("line_no").alias(_LINE_COLUMN),
-        *[F.col("values")[path].alias(path) for path in paths],
-        F.map_filter("values", lambda path, _: ~path.isin(paths)).alias(_OTHER_COLUMN),
+def _case_sensitive(rows: DataFrame) -> DataFrame:
+    """A copy of the rows in a session of its own, in which names may differ only in case."""
+    location, session = scratch_folder(rows.sparkSession), rows.sparkSession.newSession()
+    rows.write.parquet(location)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session.read.schema(rows.schema).parquet(location)
+
+
+def wide_objects(objects: DataFrame, max_columns: int) -> DataFrame:
+    """One row per object, with ``_line_no`` and a column for every path found."""
+    found = objects.select(F.explode("leaves.leaf_path")).distinct()
+    paths = sorted(path for (path,) in found.take(max_columns + 1))
+    if len(paths) > max_columns:
+        raise ValueError(f"the dump has more than {max_columns} paths; raise max_columns to go on")
+    names, line_column = {path.lower() for path in paths}, "_line_no"
+    while line_column in names:
+        line_column = f"_{line_column}"
+    values = objects.select("line_no", _by_path(F.col("leaves")).alias("values"))
+    return (values if len(names) == len(paths) else _case_sensitive(values)).select(
+        F.col("line_no").alias(line_column), *[F.col("values")[path].alias(path) for path in paths]
     )
 
 
-def run_dump_import(spark: SparkSession, dump: Source, output: str) -> JobResult:
+def run_dump_import(
+    spark: SparkSession, dump: Source, output: str, max_columns: int = 20_000
+) -> JobResult:
     """Flatten a dump into the wide table ``objects``, and set ``malformed_lines`` aside.
 
-    The result's rows are the same values in long form, one per line and leaf.
+    The result's rows are the same values in long form, one per line and leaf. A dump with more
+    paths than ``max_columns`` fails the job, rather than losing some.
     """
     parsed = parse_dump(inputs.dump_lines(spark, dump))
     objects = parsed.filter(F.col("leaves").isNotNull())
     malformed = parsed.filter(F.col("leaves").isNull()).drop("leaves")
     run = Run(spark, output)
-    # JSON keys may differ only in case, and then so do the columns.
-    with session_options(spark, {"spark.sql.caseSensitive": "true"}):
-        concurrently(
-            spark,
-            lambda: run.write("objects", wide_objects(objects)),
-            lambda: run.write("malformed_lines", malformed),
-        )
+    concurrently(
+        spark,
+        lambda: run.write("objects", wide_objects(objects, max_columns)),
+        lambda: run.write("malformed_lines", malformed),
+    )
     return run.finish(objects.select("line_no", F.inline("leaves")).drop("is_text"))
 
 
