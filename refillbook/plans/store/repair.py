@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import slash_date
+from refillbook.functions.dates import slash_date, slash_text
 from refillbook.functions.keys import key_text
 from refillbook.operators.joins import with_group_values
 from refillbook.plans.store.bookings import with_last_due_date
@@ -19,11 +19,15 @@ def planned_repairs(items: DataFrame) -> DataFrame:
     An item whose attributes spell another key is ``rekeyed``. One that then has a later booking
     under its table key is ``superseded``. Of items that would share a primary key, the one that
     already has it stays, else the one with the last old key; the others are ``duplicate``.
+
+    Keys are spelled as a load would spell them. An item without a readable dispensing day is never
+    changed.
     """
+    day = slash_date("cz_date")
     keyed = items.withColumns(
         {
             "old_key": F.col("table_key"),
-            "table_key": F.coalesce(key_text("cz_date"), "table_key"),
+            "table_key": F.coalesce(key_text(slash_text(day)), "table_key"),
             "due_date": slash_date("next_date"),
         }
     )
@@ -37,19 +41,21 @@ def planned_repairs(items: DataFrame) -> DataFrame:
     return (
         with_group_values(with_last_due_date(keyed), STORE_KEY, best=F.max(standing))
         .select(*items.columns, "old_key", action.alias("action"))
-        .filter(F.col("action").isNotNull())
+        .filter(F.col("action").isNotNull() & day.isNotNull())
     )
 
 
 def run_repair(spark: SparkSession, store: str, output: str) -> JobResult:
     """Give items of an older key form their key text, and delete those that moved bookings left.
 
-    Every changed or deleted item is first written to ``repairs``. The result's rows are the new
-    store, in which a second run finds nothing to do.
+    Every changed or deleted item is first written to ``repairs``. Items without a readable
+    dispensing day are left as they are, and listed in ``undated_items`` for staff to mend. The
+    result's rows are the new store, in which a second run finds nothing to do.
     """
     item_store = ItemStore.existing(spark, store)
     stored = item_store.table
     run = Run(spark, output)
+    run.write("undated_items", item_store.items().filter(slash_date("cz_date").isNull()))
     repairs, _, found = run.write(
         "repairs", planned_repairs(stored.read()), months=F.collect_set(stored.partition)
     )
