@@ -40,7 +40,7 @@ def run_master_load(spark: SparkSession, updates: Source, output: str) -> JobRes
     Writes the ``drugs`` of the editions that pass, the ``repeated_codes`` of the others, and the
     ``rejected_lines`` that have no readable code.
     """
-    lines = inputs.any_table(spark, updates, "master_lines")
+    lines = inputs.master_updates(spark, updates)
     parsed = with_master_fields(lines)
     listings = stage(edition_listings(parsed))
     drugs = listings.filter("edition_ok").select("edition", "drug_code", "drug_name", "yj_code")
@@ -57,14 +57,15 @@ def run_master_load(spark: SparkSession, updates: Source, output: str) -> JobRes
     return run.finish(listings)
 
 
-def _rejection() -> Column:
+def rejection() -> Column:
+    """Why a line neither sets nor retires a code; null if it does."""
     is_known = F.col("change").isin(NEW, CHANGED, RETIRED).eqNullSafe(True)
     return F.when(~is_known, "bad_change").when(F.isnull("drug_code"), "bad_code")
 
 
 def deciding_updates(parsed: DataFrame) -> DataFrame:
     """For each code, the last of the lines that insert, replace or retire it."""
-    return last_per_key(parsed.filter(_rejection().isNull()), ["drug_code"], _UPDATE_ORDER)
+    return last_per_key(parsed.filter(rejection().isNull()), ["drug_code"], _UPDATE_ORDER)
 
 
 def apply_updates(master: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def run_master_update(
     spark: SparkSession, master: Source, updates: Source, output: str
 ) -> JobResult:
     """Apply the update files, and write the result as ``drug_master`` beside ``rejected_lines``."""
-    lines = inputs.any_table(spark, updates, "master_lines")
+    lines = inputs.master_updates(spark, updates)
     parsed = with_master_fields(lines)
     merged = apply_updates(inputs.drug_master(spark, master), parsed)
-    rejected = parsed.select(*lines.columns, _rejection().alias("reason")).dropna(subset="reason")
+    rejected = parsed.select(*lines.columns, rejection().alias("reason")).dropna(subset="reason")
 
     run = Run(spark, output)
     written, _ = concurrently(

@@ -7,11 +7,14 @@ from refillbook.functions.dates import dash_date, slash_date
 from refillbook.functions.fields import with_fields
 from refillbook.functions.numbers import read_amount, read_code, two_decimals
 from refillbook.functions.shift_jis import decode_dropping, shift_jis_enabled
-from refillbook.sources.scratch import stage
-from refillbook.sources.text_files import scan_byte_lines
+from refillbook.operators.joins import with_group_values
+from refillbook.sources.scratch import stage, stage_measured
+from refillbook.sources.text_files import read_shift_jis_lines, scan_byte_lines
 
 MASTER_COLUMNS = ("drug_code", "drug_name", "yj_code", "unit_name", "unit_price")
 
+_DAY_IN_NAME = r"(?<![0-9])([0-9]{4})-?([0-9]{2})-?([0-9]{2})(?![0-9])[^/]*\z"
+
 
 def with_master_fields(lines: DataFrame) -> DataFrame:
     """Add the values of drug master lines by name. Unreadable codes and prices are null."""
@@ -37,6 +40,24 @@ def read_master_file(spark: SparkSession, location: str) -> DataFrame:
     return stage(drugs).filter(F.col("drug_code").isNotNull())
 
 
+def read_update_files(spark: SparkSession, location: str) -> DataFrame:
+    """The master's Shift-JIS update files, laid out as ``master_lines``.
+
+    A file's name gives its edition, as in ``y20190401.csv`` or ``2019-04-01.csv``; one without a
+    day fails the job. Of several files for one edition, the last in path order counts.
+    """
+    parts = [F.regexp_extract("file_path", _DAY_IN_NAME, group) for group in (1, 2, 3)]
+    edition = dash_date(F.concat_ws("-", *parts))
+    lines, _, found = stage_measured(
+        read_shift_jis_lines(spark, location).withColumn("edition", edition),
+        undated=F.min(F.when(F.isnull("edition"), F.col("file_path"))),
+    )
+    if found["undated"]:
+        raise ValueError(f"the name of an update file must give its day: {found['undated']}")
+    delivered = with_group_values(lines, ["edition"], last_file=F.max("file_id"))
+    return delivered.filter("file_id = last_file").select("edition", "line_no", "line_text")
+
+
 def read_holiday_file(spark: SparkSession, location: str) -> DataFrame:
     """Holidays from a file with one dash or slash date per line.
 

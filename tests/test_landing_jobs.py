@@ -1,11 +1,16 @@
 """The jobs that land and explore files, and the tables that they write."""
 
+from datetime import date
+
+import pytest
+
 from refillbook.plans.claims.landing import run_segment
 from refillbook.plans.claims.profiles import run_field_values
 from refillbook.plans.master.editions import run_master_load, run_master_update
+from refillbook.plans.master.history import run_master_history
 from refillbook.plans.stock.column_types import run_column_types
 from refillbook.sources.tables import tables
-from tests.helpers import CLAIM_FILE, SCHEDULE_CSV, bag, claim_frame, write_file
+from tests.helpers import CLAIM_FILE, SCHEDULE_CSV, bag, claim_frame, frame, write_file
 
 
 def test_the_four_record_tables_join_back_into_the_dispensings(spark, output):
@@ -41,6 +46,45 @@ def test_applying_the_updates_twice_equals_applying_them_once(spark, odd_dir, ou
     assert bag(reasons) == bag([("bad_change",), ("bad_code",)])
 
 
+def update_file(path, *changes):
+    return write_file(path, "".join(f'"{c[0]}","Y","{c[1]}","0","{c[2:]}"\r\n' for c in changes))
+
+
+def test_master_load_checks_files_as_they_arrive(spark, tmp_path, output):
+    update_file(tmp_path / "in/y20190401.csv", "31薬", "32錠")
+    update_file(tmp_path / "in/2019-05-01.csv", "51甲", "51乙")
+    listings = run_master_load(spark, str(tmp_path / "in"), output).rows.drop("yj_code")
+    april, may = date(2019, 4, 1), date(2019, 5, 1)
+    assert bag(listings) == bag(
+        [(april, "1", "薬", 1, True), (april, "2", "錠", 1, True), (may, "1", "乙", 2, False)]
+    )
+    with pytest.raises(ValueError, match="latest.csv"):
+        run_master_load(spark, update_file(tmp_path / "20190601/latest.csv", "31薬"), output)
+
+
+def test_the_history_takes_editions_in_any_order_and_again(spark, tmp_path, output):
+    master = frame(spark, [("1", "旧")], "drug_master")
+    for delivery in ("first", "second"):
+        update_file(tmp_path / delivery / "20190601.csv", "31新")
+    update_file(tmp_path / "first/20190301.csv", "51新")
+    update_file(tmp_path / "second/20190201.csv", "51旧", "92無")
+    update_file(tmp_path / "second/20190401.csv", "51誤", "32甲", "32乙")
+    update_file(tmp_path / "second/20190501.csv", "91新")
+
+    run_master_history(spark, master, str(tmp_path / "first"), output)
+    result = run_master_history(spark, master, str(tmp_path / "second"), output)
+
+    assert bag(result.rows.select("version_no", "drug_name", "valid_from", "valid_to")) == bag(
+        [
+            (1, "旧", None, date(2019, 2, 28)),
+            (2, "新", date(2019, 3, 1), date(2019, 4, 30)),
+            (3, "新", date(2019, 6, 1), None),
+        ]
+    )
+    refused = spark.read.parquet(f"{result.folder}/refused_editions").collect()
+    assert refused == [(date(2019, 4, 1), ["2"])]
+
+
 def test_a_ragged_file_becomes_a_wide_table(spark, tmp_path, output):
     ragged = write_file(tmp_path / "ragged.csv", "a\nb,薬,beyond\nc,2\nd,薬\n")
     result = run_field_values(spark, ragged, output, width=2, position=1)
