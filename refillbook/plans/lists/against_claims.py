@@ -14,6 +14,7 @@ from refillbook.plans.schedule.rows import SCHEDULE_INPUTS, schedule_rows
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import table, tables
 
+_VISIT = ("pharmacy_id", "person_name", "cz_day")
 _DISPENSING = ("pharmacy_id", "person_name", "medicine", "cz_day")
 
 
@@ -31,12 +32,14 @@ def sheet_differences(lists: DataFrame, schedule: DataFrame, leeway_days: int =
     those that the claims give, the earliest of which is ``claimed_next_date``. Staff often book a
     few days early or late, which ``leeway_days`` allows for.
     """
+    sound = stage(with_typed_fields(current_sheets(lists)).filter(F.col("bad_fields") == ""))
+    visits = sound.select(*_VISIT).distinct()
     claimed = stage(
-        schedule.withColumns({"cz_day": F.col("cz_date"), "amount": two_decimals("total_amount")})
+        skew_join(schedule.withColumnRenamed("cz_date", "cz_day"), visits, _VISIT, "left_semi")
+        .withColumn("amount", two_decimals("total_amount"))
         .groupBy(*_DISPENSING, "amount")
         .agg(F.min("next_date").alias("claimed_next_date"), F.max("next_date").alias("last_next"))
     )
-    sound = with_typed_fields(current_sheets(lists)).filter(F.col("bad_fields") == "")
     matched = skew_join(sound, claimed, [*_DISPENSING, "amount"], "left")
     days_early = F.datediff("claimed_next_date", "next_day")
     days_late = F.datediff("next_day", "last_next")

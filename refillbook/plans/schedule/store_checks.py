@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import slash_text
+from refillbook.functions.dates import slash_date, slash_text
 from refillbook.functions.fields import is_record
 from refillbook.functions.json_text import indented
 from refillbook.functions.keys import key_text
-from refillbook.operators.claims import dispensings
-from refillbook.operators.joins import with_match_flag
-from refillbook.operators.ordering import row_at, with_position
+from refillbook.operators.claims import dispensings, segment, strip_of
+from refillbook.operators.joins import skew_join, with_match_flag
+from refillbook.operators.ordering import row_at, running_totals
 from refillbook.plans.schedule.delta import EXCLUDED_CLINIC, PERSON_DAY, is_excluded
 from refillbook.plans.schedule.flatten import open_outcomes
 from refillbook.plans.schedule.rows import (
@@ -31,6 +31,8 @@ from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.store import STORE_KEY
 from refillbook.sources.tables import table, tables
 
+_FILES_PER_SLICE = 65_536
+
 
 def _with_store_key(schedule: DataFrame) -> DataFrame:
     return schedule.withColumns(slash_dates()).withColumn("table_key", key_text("cz_date"))
@@ -55,7 +57,7 @@ def run_spot_check(
     picked, _, key = stage_measured(
         keyed.select(*SCHEDULE_KEY, *STORE_KEY), **{name: F.max(name) for name in STORE_KEY}
     )
-    item = find_items(inputs.store_items(spark, store), **key)
+    item = find_items(inputs.store_items(spark, store, key["next_date"]), **key)
     found = item.select(item_json()).first()
     rows = picked.join(item, list(STORE_KEY), "left").select(
         *SCHEDULE_KEY,
@@ -74,26 +76,51 @@ def audit_keys(schedule: DataFrame, items: DataFrame) -> DataFrame:
     the person-and-day delta never reports them, because the person has another item for that day.
     """
     rows = with_match_flag(_with_store_key(schedule), items, PERSON_DAY, "has_person_day")
-    rows = with_match_flag(rows, items, ["table_key"], "has_table_key")
-    rows = with_match_flag(rows, items, STORE_KEY, "has_item")
+    # Only real days can match, so the calendar bounds the list of even the most used key.
+    real_day = F.when(slash_date("next_date").isNotNull(), F.col("next_date"))
+    bookings = items.groupBy("table_key").agg(F.collect_set(real_day).alias("stored_days"))
+    rows = skew_join(rows, bookings, ["table_key"], "left")
     status = (
         F.when(F.isnull("table_key"), "no_key")
-        .when(F.col("has_item"), "stored")
-        .when(F.col("has_table_key"), "moved")
+        .when(F.array_contains("stored_days", F.col("next_date")), "stored")
+        .when(F.isnotnull("stored_days"), "moved")
         .when(F.col("has_person_day"), "hidden")
         .otherwise("new")
     )
     return rows.select(*SCHEDULE_KEY, *STORE_KEY, status.alias("store_status"))
 
 
+def claimed_days(lines: DataFrame) -> DataFrame:
+    """Per dispensing day: its ``dispensings``, and the ``first_position`` of one among all.
+
+    Nothing is sorted. Dispensings are counted per strip of a file, and per event only in the strips
+    where some day first appears; there are no more of those than the calendar has days.
+    """
+    claims, strip = segment(lines), strip_of(lines.sparkSession).alias("strip")
+    dispensed = claims.outcomes().filter(F.col("iy_line").isNotNull())
+    counted = claims.per_receipt(dispensed, ["line_no", "cz_date"], F.count("*").alias("count"))
+    events = stage(counted.select("file_id", strip, "line_no", "cz_date", "count"))
+    place = F.struct("file_id", "strip", "line_no")
+    days = stage(
+        events.groupBy("cz_date").agg(
+            F.sum("count").alias("dispensings"), F.min(place).alias("place")
+        )
+    )
+    flagged = with_match_flag(events, days.select("place.*"), ["file_id", "strip"], "has_first")
+    units = stage(
+        flagged.withColumn("line_no", F.when(F.col("has_first"), F.col("line_no")))
+        .groupBy(place.alias("place"))
+        .agg(F.sum("count").alias("count"))
+    )
+    slice_of = F.expr(f"place.file_id div {_FILES_PER_SLICE}")
+    totals = running_totals(units, [], "place", slice_of, so_far=(F.sum, F.col("count")))
+    first_position = (F.col("so_far") - F.col("count") + 1).alias("first_position")
+    return days.join(totals, "place").select("cz_date", "dispensings", first_position)
+
+
 def compare_days(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Per dispensing day: its dispensings, where it first appears, and its stored items."""
-    dispensed = stage(dispensings(lines).select(*SCHEDULE_KEY, "cz_date"))
-    claimed = (
-        with_position(dispensed, SCHEDULE_KEY, "position")
-        .groupBy("cz_date")
-        .agg(F.count("*").alias("dispensings"), F.min("position").alias("first_position"))
-    )
+    claimed = claimed_days(lines)
     stored = items.groupBy(F.col("cz_date").alias("day_text")).agg(F.count("*").alias("items"))
     return claimed.join(stored, slash_text("cz_date") == F.col("day_text"), "left").select(
         *claimed.columns, F.coalesce("items", F.lit(0)).alias("stored_items")

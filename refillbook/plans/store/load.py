@@ -1,9 +1,8 @@
 """Load long-term lists into the store. The last row for a key wins, so a repeat is harmless."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import slash_date
 from refillbook.operators.joins import last_per_key, skew_join
 from refillbook.plans.lists.items import (
     LIST_ORDER,
@@ -16,30 +15,33 @@ from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
-from refillbook.sources.scratch import scratch_folder
-from refillbook.sources.store import STORE_KEY, ItemStore, working_copy
+from refillbook.sources.scratch import scratch_folder, stage, stage_measured
+from refillbook.sources.store import STORE_KEY, ItemStore, month_name, working_copy
 from refillbook.sources.tables import tables
 
 STRICT_OUTCOMES = ("whole", "stopped", "refused")
 
 
-def _upsert_rows(store: ItemStore, typed: DataFrame) -> None:
-    store.upsert(last_per_key(list_items(typed), STORE_KEY, LIST_ORDER).drop(*LIST_ORDER))
+def _winning_items(typed: DataFrame) -> DataFrame:
+    return last_per_key(list_items(typed), STORE_KEY, LIST_ORDER).drop(*LIST_ORDER)
+
+
+def _months_of_sound_rows() -> Column:
+    return F.collect_set(F.when(F.col("bad_fields") == "", month_name(F.col("next_day"))))
 
 
 def load_lists(run: Run, lists: DataFrame, store: ItemStore) -> None:
     """Upsert the sound rows, write the others as ``rejected_rows``, and report on both."""
-    typed = with_typed_fields(lists)
-    figures = lists.agg(
-        F.count("*").alias("rows_read"), F.max(slash_date("cz_date")).alias("latest_dispensing")
+    typed, rows_read, found = stage_measured(
+        with_typed_fields(lists), latest=F.max("cz_day"), months=_months_of_sound_rows()
     )
-    read, *_ = concurrently(
+    concurrently(
         run.spark,
-        figures.first,
         lambda: run.write("rejected_rows", rejected_rows(typed)),
-        lambda: _upsert_rows(store, typed),
+        lambda: store.upsert(_winning_items(typed), found["months"]),
     )
-    run.note(**read.asDict(), item_count=store.items().count())
+    item_count = store.items().count()
+    run.note(rows_read=rows_read, latest_dispensing=found["latest"], item_count=item_count)
 
 
 def run_load(spark: SparkSession, lists: Source, store: str, output: str) -> JobResult:
@@ -81,7 +83,7 @@ def run_strict_load(spark: SparkSession, lists: Source, store: str, output: str)
     Writes ``list_outcomes``. The result's rows are the new store.
     """
     item_store = ItemStore.existing(spark, store)
-    typed = with_typed_fields(inputs.longterm_lists(spark, lists))
+    typed = stage(with_typed_fields(inputs.longterm_lists(spark, lists)))
     run = Run(spark, output)
     outcome = F.col("outcome")
     counts = {f"lists_{name}": F.count_if(outcome == name) for name in STRICT_OUTCOMES}
@@ -89,7 +91,7 @@ def run_strict_load(spark: SparkSession, lists: Source, store: str, output: str)
 
     before_stop = (outcome == "stopped") & (F.col("row_no") < F.col("offending_row"))
     loaded = skew_join(typed, outcomes, ["list_id"]).filter((outcome == "whole") | before_stop)
-    _upsert_rows(item_store, loaded)
+    item_store.upsert(_winning_items(loaded))
     run.note(item_count=item_store.items().count())
     return run.finish(item_store.items())
 

@@ -47,7 +47,7 @@ def run_find(
         "medicine": medicine,
     }
     given = {name: value for name, value in sought.items() if value is not None}
-    found = find_items(inputs.store_items(spark, store), **given)
+    found = find_items(inputs.store_items(spark, store, next_date), **given)
     return JobResult(found, {"item_count": found.count()})
 
 

@@ -38,7 +38,10 @@ def run_truncate(spark: SparkSession, store: str) -> JobResult:
 
 
 def run_drop(spark: SparkSession, store: str) -> JobResult:
-    """Drop the store, after which reading it fails. Dropping a missing store is no error."""
+    """Drop the store, after which reading it fails. Dropping a missing store is no error.
+
+    Data that earlier runs wrote is not removed; the report names it as ``folders_left``.
+    """
     return drop_store(ItemStore(spark, store))
 
 
@@ -53,6 +56,7 @@ def drop_store(store: ItemStore) -> JobResult:
         "exists_after": ItemStore(spark, store.table.location).table.exists,
     }
     row = spark.range(1).select(*[F.lit(value).alias(name) for name, value in report.items()])
+    report["folders_left"] = store.table.data_folders()
     return JobResult(row.withColumn("items_before", F.col("items_before").cast("long")), report)
 
 

@@ -15,6 +15,10 @@ PAGE_SIZE = 10_000
 
 Key = tuple[str, str]
 
+# A key begins with a day and a name. These prefixes reach into the name, or end with the day, the
+# month and the year.
+_KEY_PREFIXES = (13, 11, 10, 7, 4)
+
 
 def _require_page_size(page_size: int) -> None:
     if page_size < 1:
@@ -28,16 +32,29 @@ def _after(items: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def _near(rest: DataFrame, table_key: str, page_size: int) -> DataFrame | None:
+    """The items under the longest prefix of a key that fill more than a page, if any do."""
+    for prefix in dict.fromkeys(table_key[:length] for length in _KEY_PREFIXES):
+        items = rest.filter(F.col("table_key").startswith(prefix))
+        if items.count() > page_size:
+            return items
+    return None
+
+
 def read_page(
     items: DataFrame, page_size: int = PAGE_SIZE, last_key: Key | None = None
 ) -> tuple[DataFrame, Key | None]:
-    """The page after ``last_key``, and the key to resume from, which is None at the end."""
+    """The page after ``last_key``, and the key to resume from, which is None at the end.
+
+    The page is sought in a narrow range of keys first, so most of a sorted store is skipped.
+    """
     _require_page_size(page_size)
     rest = items if last_key is None else _after(items, last_key)
-    first_items = rest.orderBy(*STORE_KEY).limit(page_size)
+    near = None if last_key is None else _near(rest, last_key[0], page_size)
+    first_items = (rest if near is None else near).orderBy(*STORE_KEY).limit(page_size)
     page = stage_measured(first_items, end=F.max(F.struct(*STORE_KEY)))
     end = tuple(page.metrics["end"]) if page.row_count == page_size else None
-    is_final = end is None or _after(items, end).isEmpty()
+    is_final = near is None and (end is None or _after(items, end).isEmpty())
     return page.rows.orderBy(*STORE_KEY), None if is_final else end
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refillbook.sources import files
 from refillbook.sources.claim_files import CLAIM_FILE_NAME, read_claim_folder, uploaded_claim_lines
-from refillbook.sources.lookup_files import read_holiday_file, read_master_file
+from refillbook.sources.lookup_files import read_holiday_file, read_master_file, read_update_files
 from refillbook.sources.scratch import stage
 from refillbook.sources.sheets import read_sheet_parts, read_sheets
 from refillbook.sources.stock_files import read_snapshot_folder
@@ -52,13 +52,18 @@ def drug_master(spark: SparkSession, source: Source) -> DataFrame:
     return any_table(spark, source, "drug_master", read_master_file)
 
 
+def master_updates(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of the master's editions, from a table or from their headerless CSV files."""
+    return any_table(spark, source, "master_lines", read_update_files)
+
+
 def holidays(spark: SparkSession, source: Source) -> DataFrame:
     """Holidays from a table or from a headerless file of dates."""
     return any_table(spark, source, "holidays", read_holiday_file)
 
 
 def longterm_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """List exports from a table or from sheet files, one list per file."""
+    """List exports from a table or from sheet files."""
     return any_table(spark, source, "longterm_list", read_sheets)
 
 
@@ -77,10 +82,13 @@ def dump_lines(spark: SparkSession, source: Source) -> DataFrame:
     return any_table(spark, source, "dump_lines", read_text_lines)
 
 
-def store_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Items to be read only, from a store or from a plain table."""
+def store_items(spark: SparkSession, source: Source, next_date: str | None = None) -> DataFrame:
+    """Items to be read only, from a store or from a plain table.
+
+    For a caller that seeks only one ``next_date``, a store opens only that month.
+    """
     if isinstance(source, str):
         store = ItemStore(spark, source)
         if store.table.version or not is_parquet(spark, source):
-            return store.items()
+            return store.items(next_date)
     return any_table(spark, source, "schedule_store")

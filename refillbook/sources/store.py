@@ -1,10 +1,11 @@
 """The keyed store of booked returns, kept as a versioned table.
 
 Items are partitioned by the month of ``next_date``. That is part of the primary key, so an item
-has exactly one partition, and a load rewrites only the months that it brings items for.
+has exactly one partition, a load rewrites only the months that it brings items for, and a lookup
+by full key opens one month. Files are sorted by key, so that scans skip the keys they don't seek.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,8 @@ class ItemStore:
     """A table with one item per ``table_key`` and ``next_date``."""
 
     def __init__(self, spark: SparkSession, location: str, month_of: str = "next_date"):
-        self.table = VersionedTable(spark, location, month_name(slash_date(month_of)))
+        month = month_name(slash_date(month_of))
+        self.table = VersionedTable(spark, location, month, order=STORE_KEY)
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Self:
@@ -56,44 +58,46 @@ class ItemStore:
             raise FileExistsError(f"there already is a store at {self.table.location}")
         self.table.write(items)
 
-    def items(self) -> DataFrame:
-        """The current items. Raises ``MissingTableError`` if there is no store."""
-        return self.table.read().select(*ITEM_COLUMNS)
+    def items(self, in_month_of: str | None = None) -> DataFrame:
+        """The current items, or those in the partition of a date's text.
+
+        Raises ``MissingTableError`` if there is no store.
+        """
+        month = None
+        if in_month_of is not None:
+            day = self.table.spark.sql("VALUES (?) AS days(day)", [in_month_of])
+            month = tuple(day.select(month_name(slash_date("day"))).first())
+        return self.table.read(month).select(*ITEM_COLUMNS)
 
     def add(self, items: DataFrame) -> None:
         """Append items whose keys the store is known to lack, without rewriting anything."""
         self.table.write(self.table.read(()).unionByName(items, allowMissingColumns=True))
 
-    def upsert(self, items: DataFrame) -> None:
-        """Put in items with distinct keys. Each wholly replaces a stored item with its key."""
-        self._merge(
-            items,
-            lambda stored, new: stored.join(new, list(STORE_KEY), "left_anti").unionByName(
-                new, allowMissingColumns=True
-            ),
-        )
+    def upsert(self, items: DataFrame, months: Collection[str] | None = None) -> None:
+        """Put in items with distinct keys. Each wholly replaces a stored item with its key.
+
+        Giving the ``months`` of the items saves the pass that finds them.
+        """
+        if months is None:
+            items, months = self._with_months(items)
+        self.replace(items, items, months)
 
     def upsert_newest(self, items: DataFrame, *version: str) -> None:
         """Put in items that are stored with their version, unless a higher one is there already."""
-        self._merge(
-            items,
-            lambda stored, new: last_per_key(
-                stored.unionByName(new, allowMissingColumns=True), STORE_KEY, version
-            ),
-        )
+        items, months = self._with_months(items)
+        if months:
+            both = self.table.read(months).unionByName(items, allowMissingColumns=True)
+            self.table.write(last_per_key(both, STORE_KEY, version), replacing=months)
 
     def replace(self, old_keys: DataFrame, items: DataFrame, months: Collection[str]) -> None:
         """Within the given months, delete some keys and add items with free keys in one step."""
         if months:
             kept = self.table.read(months).join(old_keys, list(STORE_KEY), "left_anti")
-            self.table.write(kept.unionByName(items), replacing=months)
+            self.table.write(kept.unionByName(items, allowMissingColumns=True), replacing=months)
 
-    def _merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the months that ``rows`` fall in by ``merged(their stored items, rows)``."""
-        incoming = stage_measured(rows, months=F.collect_set(self.table.partition))
-        months = incoming.metrics["months"]
-        if months:
-            self.table.write(merged(self.table.read(months), incoming.rows), replacing=months)
+    def _with_months(self, items: DataFrame) -> tuple[DataFrame, list[str]]:
+        staged = stage_measured(items, months=F.collect_set(self.table.partition))
+        return staged.rows, staged.metrics["months"]
 
 
 def working_copy(items: DataFrame) -> str:

@@ -6,8 +6,9 @@ force. Earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection
-from typing import Any
+import re
+from collections.abc import Collection, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +24,40 @@ class MissingTableError(FileNotFoundError):
     """The table was never created, or has been dropped."""
 
 
+class Draft(NamedTuple):
+    """Written rows that no version lists yet: their folder inside the table, and their schema."""
+
+    folder: str
+    schema: dict[str, Any]
+
+    def step(self, column: str, value: int) -> "Draft":
+        """The rows that have one value in the column that the draft was divided by."""
+        return self._replace(folder=f"{self.folder}/{column}={value}")
+
+
 class VersionedTable:
     """A table at a location, as of the last version that this object opened or wrote.
 
     ``partition`` gives each row the name of its partition. A change rewrites only the partitions
     that it names. With ``regroup``, rows are shuffled by partition before they are written, which
-    gives each partition few files yet splits a hot one over many tasks. Writing fails if someone
-    else has published a version in the meantime.
+    gives each partition few files yet splits a hot one over many tasks. Each file is sorted by
+    ``order``, so that a scan for some of these values skips the rest. Writing fails if someone else
+    has published a version in the meantime.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column, regroup: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition: Column,
+        regroup: bool = True,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.partition = partition
         self.regroup = regroup
+        self.order = order
         self._own_folders: list[files.OwnFolder] = []
         published = files.list_names(spark, files.child(location, "_versions"))
         numbers = [int(name.removesuffix(".json")) for name in published if name[0].isdigit()]
@@ -90,20 +111,29 @@ class VersionedTable:
 
         The rows go to their own partitions, or all ``into`` the one named.
         """
+        self.publish(self.draft(rows, into=into), replacing, **notes)
+
+    def draft(self, rows: DataFrame, *steps: str, into: str | None = None) -> Draft:
+        """Write rows without publishing them. A ``steps`` column divides them among versions."""
         target = files.OwnFolder(self.spark, self.location, f"v{self.version + 1:06d}")
         self._own_folders.append(target)
         labelled = rows.withColumn(_PARTITION, self.partition if into is None else F.lit(into))
+        folders = [*steps, _PARTITION]
         if self.regroup:
-            labelled = labelled.hint("rebalance", _PARTITION)
-        labelled.write.parquet(target.location, partitionBy=_PARTITION)
+            labelled = labelled.hint("rebalance", *folders)
+        ordered = labelled.sortWithinPartitions(*folders, *self.order) if self.order else labelled
+        ordered.write.parquet(target.location, partitionBy=folders)
+        return Draft(target.name, rows.drop(*steps).schema.jsonValue())
 
+    def publish(self, draft: Draft, replacing: Collection[str] = (), **notes: Any) -> None:
+        """Publish a version that has a draft's rows, as :meth:`write` does."""
         partitions = {name: kept for name, kept in self.partitions.items() if name not in replacing}
-        for folder in files.list_names(self.spark, target.location):
+        for folder in files.list_names(self.spark, files.child(self.location, draft.folder)):
             column, _, name = folder.partition("=")
             if column == _PARTITION:
-                partitions[name] = [*partitions.get(name, []), f"{target.name}/{folder}"]
-        schema = rows.schema.jsonValue()
-        self._publish({"schema": schema, "partitions": partitions, "notes": self.notes | notes})
+                partitions[name] = [*partitions.get(name, []), f"{draft.folder}/{folder}"]
+        notes = self.notes | notes
+        self._publish({"schema": draft.schema, "partitions": partitions, "notes": notes})
 
     def truncate(self) -> None:
         """Publish a version with the same schema and no rows."""
@@ -120,6 +150,11 @@ class VersionedTable:
         while self._own_folders:
             self._own_folders.pop().remove()
 
+    def data_folders(self) -> list[str]:
+        """All folders of rows that are still there, whether or not a version lists them."""
+        names = files.list_names(self.spark, self.location)
+        return [files.child(self.location, name) for name in names if re.match("v[0-9]+-", name)]
+
     def _file(self, version: int) -> str:
         return files.child(self.location, "_versions", f"{version:06d}.json")
 
