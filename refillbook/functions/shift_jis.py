@@ -24,6 +24,8 @@ _TRAIL_BYTES = (*range(0x40, 0x7F), *range(0x80, 0xFD))
 # the lists and the store.
 _JVM_DASH, _USUAL_DASH = "\u2014", "\u2015"
 
+_REFERENCE = "&#[0-9]{1,7};"
+
 
 def shift_jis_enabled(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block the session knows the charset and replaces what it can't convert."""
@@ -91,14 +93,40 @@ def is_encodable(text: ColumnOrName) -> Column:
     return after_decoding(F.decode(encoded, CHARSET)) == as_column(text)
 
 
+def needs_escape(text: ColumnOrName) -> Column:
+    """Whether :func:`escape_unencodable` changes the text."""
+    text = as_column(text)
+    return ~is_encodable(text) | (text.contains("&#") & text.rlike(_REFERENCE))
+
+
 def escape_unencodable(text: ColumnOrName) -> Column:
-    """Spell the characters that the charset lacks by their number, as in ``&#39641;``."""
+    """Spell the characters that the charset lacks by their number, as in ``&#39641;``.
+
+    Where the text itself looks like such a spelling, its ampersand is spelled too, so that
+    :func:`unescape` always gives the text back.
+    """
 
     def spelled(character: Column) -> Column:
         return F.when(is_encodable(character), character).otherwise(
             F.format_string("&#%d;", F.ascii(character))
         )
 
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    guarded = F.regexp_replace(text, f"(?={_REFERENCE})&", f"&#{ord('&')};")
+    characters = F.regexp_extract_all(guarded, F.lit("(?s)."), 0)
     escaped = F.array_join(F.transform(characters, spelled), "")
-    return F.when(is_encodable(text), as_column(text)).otherwise(escaped)
+    return F.when(needs_escape(text), escaped).otherwise(as_column(text))
+
+
+def unescape(text: ColumnOrName) -> Column:
+    """Undo :func:`escape_unencodable`. Spellings that it would never write are left alone."""
+
+    def restored(part: Column) -> Column:
+        number = F.regexp_extract(part, r"\A&#([0-9]+)", 1).try_cast("int")
+        is_beyond_ascii = number.between(0x80, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32")
+        return F.when(is_beyond_ascii | (number == ord("&")), character).otherwise(part)
+
+    text = as_column(text)
+    parts = F.regexp_extract_all(text, F.lit(f"{_REFERENCE}|[^&]+|&"), 0)
+    unescaped = F.array_join(F.transform(parts, restored), "")
+    return F.when(text.contains("&#"), unescaped).otherwise(text)

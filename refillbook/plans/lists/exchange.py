@@ -9,10 +9,9 @@ from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
-from refillbook.sources.scratch import scratch_folder, stage
-from refillbook.sources.sheets import SHEET_HEADER, STAFF_FIELDS
-from refillbook.sources.tables import LIST_FIELDS, table, text_schema
-from refillbook.sources.text_files import scan_shift_jis_csv, write_shift_jis_csv
+from refillbook.sources.scratch import scratch_folder
+from refillbook.sources.sheets import STAFF_FIELDS, read_sheets, write_sheet
+from refillbook.sources.tables import LIST_FIELDS, table
 
 
 def export_lists(run: Run, lists: DataFrame) -> str:
@@ -21,29 +20,18 @@ def export_lists(run: Run, lists: DataFrame) -> str:
     ``row_no`` follows the ten fields, so a long list can be written and read in many parts. Rows
     with a character that the charset lacks go to ``unencodable_rows`` instead of being garbled.
     """
-    location = run.location("lists_csv")
+    folders = [name for name in ("list_id", "pharmacy_id") if name in lists.columns]
+    order = [*folders, "row_no"]
     with shift_jis_enabled(run.spark):
         fits = is_encodable(F.concat_ws(",", *LIST_FIELDS))
-        sheets = (
-            lists.filter(fits)
-            .select(*LIST_FIELDS, *LIST_ORDER)
-            .toDF(*SHEET_HEADER, *LIST_ORDER)
-            .orderBy(*LIST_ORDER)
-        )
+        sound = lists.filter(fits)
         exported, _ = concurrently(
             run.spark,
-            lambda: write_shift_jis_csv(sheets, location, partition_by="list_id"),
+            lambda: write_sheet(run, "lists_csv", sound, order, folders, numbered=True),
             lambda: run.write("unencodable_rows", lists.filter(~fits)),
         )
     run.note(exported_rows=exported)
-    return location
-
-
-def read_exported_lists(spark: SparkSession, location: str) -> DataFrame:
-    """The text rows that :func:`export_lists` wrote. Empty text reads as null."""
-    schema = f"{text_schema(LIST_FIELDS)}, row_no long, list_id long"
-    with shift_jis_enabled(spark):
-        return stage(scan_shift_jis_csv(spark, location, schema))
+    return run.location("lists_csv")
 
 
 def typed_list_rows(lists: DataFrame, date_separator: str = "/") -> DataFrame:
@@ -60,7 +48,7 @@ def run_list_export(spark: SparkSession, lists: Source, output: str) -> JobResul
     """Write every list as Shift-JIS CSV. The result's rows are the files read back as text."""
     run = Run(spark, output)
     location = export_lists(run, inputs.longterm_lists(spark, lists))
-    return run.finish(read_exported_lists(spark, location))
+    return run.finish(read_sheets(spark, location))
 
 
 def run_list_import(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refillbook.plans.schedule.delta import EXCLUDED_CLINIC, write_person_day_delta
 from refillbook.plans.schedule.flatten import open_outcomes
-from refillbook.plans.schedule.rows import SCHEDULE_INPUTS
+from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, SCHEDULE_INPUTS
 from refillbook.plans.store.load import load_lists
 from refillbook.session import concurrently
 from refillbook.sources import inputs
@@ -16,6 +16,32 @@ from refillbook.sources.store import ItemStore, working_copy
 from refillbook.sources.tables import table, tables
 
 
+def load_then_find_new(
+    run: Run,
+    claims: Source,
+    master: Source,
+    holidays: Source,
+    lists: Source,
+    store: str,
+    exclude: str,
+    claim_file_name: str,
+) -> DataFrame:
+    """Do the two stages of a daily run, and return the new rows with their ``pharmacy_id``."""
+    spark = run.spark
+    item_store = ItemStore(spark, store)
+    run.note(items_before=item_store.items().count())
+    _, outcomes = concurrently(
+        spark,
+        lambda: load_lists(run, inputs.longterm_lists(spark, lists), item_store),
+        lambda: open_outcomes(spark, claims, master, holidays, claim_file_name),
+    )
+    run.log_stage("1-load")
+
+    new_rows = write_person_day_delta(run, outcomes, item_store.items(), exclude)
+    run.log_stage("2-delta")
+    return new_rows
+
+
 def run_daily(
     spark: SparkSession,
     claims: Source,
@@ -33,21 +59,11 @@ def run_daily(
     twice equals loading once, so after a stop at any point the run is simply started again. Each
     stage leaves its row counts under ``log/``.
     """
-    item_store = ItemStore(spark, store)
-    items_before = item_store.items().count()
-
     run = Run(spark, output)
-    run.note(items_before=items_before)
-    _, outcomes = concurrently(
-        spark,
-        lambda: load_lists(run, inputs.longterm_lists(spark, lists), item_store),
-        lambda: open_outcomes(spark, claims, master, holidays, claim_file_name),
+    new_rows = load_then_find_new(
+        run, claims, master, holidays, lists, store, exclude, claim_file_name
     )
-    run.log_stage("1-load")
-
-    new_rows = write_person_day_delta(run, outcomes, item_store.items(), exclude)
-    run.log_stage("2-delta")
-    return run.finish(new_rows)
+    return run.finish(new_rows.select(*SCHEDULE_COLUMNS))
 
 
 def daily_chain(spark: SparkSession, data_dir: str) -> DataFrame:

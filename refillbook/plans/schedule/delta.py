@@ -56,11 +56,11 @@ def write_person_day_delta(
 
     def write_new_rows() -> DataFrame:
         new_rows = run.write("new_rows", new_person_days(schedule, items, exclude)).rows
-        write_sheet(new_rows, run.location("new_rows_csv"), sheet_order())
+        write_sheet(run, "new_rows_csv", new_rows, sheet_order())
         return new_rows
 
     new_rows, _ = concurrently(run.spark, write_new_rows, lambda: write_schedule_csv(run, schedule))
-    return new_rows.select(*SCHEDULE_COLUMNS)
+    return new_rows
 
 
 def run_person_day_delta(
@@ -81,7 +81,8 @@ def run_person_day_delta(
     items = inputs.store_items(spark, store)
     outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     run = Run(spark, output)
-    return run.finish(write_person_day_delta(run, outcomes, items, exclude))
+    new_rows = write_person_day_delta(run, outcomes, items, exclude)
+    return run.finish(new_rows.select(*SCHEDULE_COLUMNS))
 
 
 def missing_days(schedule: DataFrame, items: DataFrame) -> DataFrame:
@@ -116,8 +117,8 @@ def run_day_delta(
     days = run.write("missing_days", missing_days(kept, items)).rows
     new_rows = kept.withColumns(slash_dates()).join(days, "cz_date", "left_semi")
     amount = point_decimal_text("total_amount")
-    location = run.location("new_rows_csv")
-    run.note(new_rows=write_sheet(new_rows, location, sheet_order(), total_amount=amount))
+    written = write_sheet(run, "new_rows_csv", new_rows, sheet_order(), total_amount=amount)
+    run.note(new_rows=written)
     return run.finish(new_rows.select(*SCHEDULE_COLUMNS))
 
 

@@ -43,28 +43,33 @@ def write_outcomes(run: Run, outcomes: DataFrame, **counts: Column) -> DataFrame
     """Write the schedule and the rejected lines in one pass, and return the schedule read back.
 
     They go to ``outcomes/outcome=scheduled`` and ``outcomes/outcome=rejected``. The report gets the
-    size of both, and the number of schedule rows that meet each condition in ``counts``.
+    size of both, and the number of schedule rows that meet each condition in ``counts``. Claims
+    that name no pharmacy belong to pharmacy 0.
     """
     is_scheduled = F.col("outcome") == "scheduled"
     has_reason = F.col("reason").isNotNull()
     rejection = [F.when(has_reason, F.col(name)).alias(name) for name in REJECT_COLUMNS[1:]]
     outcome = F.when(has_reason, "rejected").otherwise("scheduled").alias("outcome")
+    if "pharmacy_id" not in outcomes.columns:
+        outcomes = outcomes.withColumn("pharmacy_id", F.lit(0).cast("long"))
+    columns = [*SCHEDULE_COLUMNS, "payer", "pharmacy_id"]
     written = run.write(
         "outcomes",
-        outcomes.select(*SCHEDULE_COLUMNS, "payer", *rejection, outcome),
+        outcomes.select(*columns, *rejection, outcome),
         partition_by="outcome",
         rejected_lines=F.count_if(~is_scheduled),
         flat_rows=F.count_if(is_scheduled),
         **{name: F.count_if(is_scheduled & condition) for name, condition in counts.items()},
     )
-    return written.rows.filter(is_scheduled).select(*SCHEDULE_COLUMNS, "payer")
+    return written.rows.filter(is_scheduled).select(*columns)
 
 
 def write_schedule_csv(run: Run, schedule: DataFrame) -> None:
     """Write the whole schedule for the sheet, in the order of the claims."""
     write_sheet(
+        run,
+        "schedule_csv",
         schedule,
-        run.location("schedule_csv"),
         source_order(),
         total_amount=point_decimal_text("total_amount"),
         **{name: dash_text(name) for name in SCHEDULE_DATES},

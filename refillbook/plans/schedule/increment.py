@@ -87,8 +87,8 @@ def run_list_increment(
     old_then_new = [F.asc_nulls_last("row_no"), *sheet_order()]
     concurrently(
         spark,
-        lambda: write_sheet(new_rows, run.location("new_rows_csv"), sheet_order()),
-        lambda: write_sheet(whole, run.location("list_csv"), old_then_new),
+        lambda: write_sheet(run, "new_rows_csv", new_rows, sheet_order()),
+        lambda: write_sheet(run, "list_csv", whole, old_then_new),
     )
     return run.finish(extended)
 

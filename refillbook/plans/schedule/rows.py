@@ -14,20 +14,18 @@ SCHEDULE_VALUES = ("person_name", "hospital", "medicine", *SCHEDULE_DATES, "tota
 SCHEDULE_COLUMNS = (*SCHEDULE_KEY, *SCHEDULE_VALUES)
 SCHEDULE_INPUTS = ("claim_lines", "drug_master", "holidays")
 
-_CODES_IN_MESSAGE = 1000
-
 
 class RepeatedDrugCodeError(ValueError):
     """The drug master lists a code more than once, which would double schedule rows."""
 
 
 def require_unique_codes(master: DataFrame) -> None:
-    """Refuse a drug master that lists a code twice, naming the codes."""
+    """Refuse a drug master that lists a code twice, naming all such codes."""
     repeated = master.groupBy("drug_code").count().filter(F.col("count") > 1)
-    named = sorted(str(row.drug_code) for row in repeated.take(_CODES_IN_MESSAGE))
+    named = sorted(str(row.drug_code) for row in repeated.collect())
     if named:
         raise RepeatedDrugCodeError(
-            f"the drug master lists {repeated.count()} code(s) more than once: {', '.join(named)}"
+            f"the drug master lists {len(named)} code(s) more than once: {', '.join(named)}"
         )
 
 

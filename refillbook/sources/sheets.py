@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from refillbook.functions import shift_jis
 from refillbook.functions.columns import ColumnOrName
-from refillbook.sources.tables import LIST_FIELDS
+from refillbook.operators.joins import skew_join
+from refillbook.sources.runs import Run
+from refillbook.sources.scratch import stage_measured
+from refillbook.sources.tables import LIST_FIELDS, observed
 from refillbook.sources.text_files import read_shift_jis_csv, write_shift_jis_csv
 
 # The sheet's header, one title for each of LIST_FIELDS.
@@ -29,38 +32,86 @@ STAFF_FIELDS = ("mark", "mark2", "standard")
 
 
 def write_sheet(
-    rows: DataFrame, location: str, order: Sequence[ColumnOrName], **formats: Column
+    run: Run,
+    name: str,
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    folders: Sequence[str] = (),
+    numbered: bool = False,
+    **formats: Column,
 ) -> int:
-    """Write rows in the given order as sheet files, and return how many there are.
+    """Write rows in the given order as sheet files of a run, and return how many there are.
 
-    ``formats`` gives the text of typed fields. Fields that the rows lack stay empty. A character
-    that the charset lacks is spelled by its number rather than lost.
+    ``formats`` gives the text of typed fields, and fields that the rows lack stay empty. Each value
+    of the ``folders`` columns, with which the order must begin, gets a folder of its own. With
+    ``numbered``, ``row_no`` follows as an eleventh field.
+
+    A character that the charset lacks is spelled by its number, which the readers undo. Rows with
+    such a spelling are counted as ``<name>_escaped`` and, if there are any, written there too.
     """
     free_text = [field for field in LIST_FIELDS if field in rows.columns and field not in formats]
-    fits = F.col("_fits")
+    is_plain = F.col("_is_plain")
     escaped = {
-        field: F.when(fits, F.col(field)).otherwise(shift_jis.escape_unencodable(field))
+        field: F.when(is_plain, F.col(field)).otherwise(shift_jis.escape_unencodable(field))
         for field in free_text
     }
     texts = dict.fromkeys(LIST_FIELDS, F.lit("")) | escaped | formats
-    with shift_jis.shift_jis_enabled(rows.sparkSession):
-        sheet = (
-            rows.orderBy(*order)
-            .withColumn("_fits", shift_jis.is_encodable(F.concat_ws(",", *free_text)))
-            .select(*texts.values())
-            .toDF(*SHEET_HEADER)
+    further = ["row_no"] * numbered + list(folders)
+    with shift_jis.shift_jis_enabled(run.spark):
+        needs_escape = shift_jis.needs_escape(F.concat_ws(",", *free_text))
+        ordered, observation = observed(
+            rows.orderBy(*order).withColumn("_is_plain", ~needs_escape),
+            escaped=F.count_if(~is_plain),
         )
-        return write_shift_jis_csv(sheet, location)
+        sheet = ordered.select(*texts.values(), *further).toDF(*SHEET_HEADER, *further)
+        write_shift_jis_csv(sheet, run.location(name), folders)
+        run.note(**{f"{name}_escaped": observation.get["escaped"]})
+        if observation.get["escaped"]:
+            run.write(f"{name}_escaped", rows.filter(needs_escape))
+    return observation.get["row_count"]
+
+
+def _restored_fields() -> list[Column]:
+    return [shift_jis.unescape(field).alias(field) for field in LIST_FIELDS]
+
+
+def _folder_value(name: str) -> Column:
+    return F.regexp_extract("file_path", rf".*/{name}=(-?[0-9]+)/", 1).try_cast("long")
 
 
 def read_sheets(spark: SparkSession, location: str) -> DataFrame:
-    """Sheet files as text rows. Each file is one list; a later path gives a higher ``list_id``."""
-    return read_shift_jis_csv(spark, location, LIST_FIELDS).select(
-        F.col("file_id").alias("list_id"), F.col("line_no").alias("row_no"), *LIST_FIELDS
+    """Sheet files as text rows with ``list_id``, ``row_no`` and ``pharmacy_id``.
+
+    A file is one list, but the parts that a job wrote into one folder are one list together.
+    Folders named ``list_id=N`` and ``pharmacy_id=N`` give these values, and in the former an
+    eleventh field gives ``row_no``. Other lists follow the named ones in path order, other rows
+    follow the numbered ones, and an unnamed pharmacy is 0.
+    """
+    is_export = _folder_value("list_id").isNotNull()
+    rows = read_shift_jis_csv(spark, location, (*LIST_FIELDS, "row_no")).withColumns(
+        {
+            "list_path": F.regexp_replace("file_path", r"/part-[0-9]+-[^/]*\z", "/"),
+            "row_no": F.when(is_export, F.col("row_no").try_cast("long")),
+        }
+    )
+    lists, _, found = stage_measured(
+        rows.groupBy("list_path").agg(
+            F.max(_folder_value("list_id")).alias("named_id"),
+            F.zeroifnull(F.max(_folder_value("pharmacy_id"))).alias("pharmacy_id"),
+            F.min("file_id").alias("first_file"),
+            (F.zeroifnull(F.max("row_no")) - F.min("position") + 1).alias("shift"),
+        ),
+        last_named=F.zeroifnull(F.max("named_id")),
+    )
+    return skew_join(rows, lists, ["list_path"]).select(
+        F.coalesce("named_id", F.col("first_file") + found["last_named"]).alias("list_id"),
+        F.coalesce("row_no", F.col("position") + F.col("shift")).alias("row_no"),
+        "pharmacy_id",
+        *_restored_fields(),
     )
 
 
 def read_sheet_parts(spark: SparkSession, location: str) -> DataFrame:
     """Sheet files that follow each other in path order, as the text rows of one list."""
     rows = read_shift_jis_csv(spark, location, LIST_FIELDS)
-    return rows.select(F.col("position").alias("row_no"), *LIST_FIELDS)
+    return rows.select(F.col("position").alias("row_no"), *_restored_fields())

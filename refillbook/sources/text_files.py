@@ -1,6 +1,6 @@
 """Text and CSV files as rows that know their file and their place in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,18 +121,20 @@ def read_shift_jis_csv(
         return number_rows(scan_shift_jis_csv(spark, locations, schema, recursiveFileLookup="true"))
 
 
-def write_csv(
-    rows: DataFrame, location: str, partition_by: str | None = None, **options: str
-) -> int:
+def _save_csv(rows: DataFrame, location: str, folders: Sequence[str] = (), **options: str) -> None:
+    writer = rows.write.options(**CSV_OPTIONS, **options, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer.save(location, format="csv", partitionBy=list(folders) or None)
+
+
+def write_csv(rows: DataFrame, location: str) -> int:
     """Write CSV files with a header each and return the row count. Files sort in row order."""
     watched, observation = observed(rows)
-    writer = watched.write.options(**CSV_OPTIONS, **options, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    writer.save(location, format="csv", partitionBy=partition_by)
+    _save_csv(watched, location)
     return observation.get["row_count"]
 
 
-def write_shift_jis_csv(rows: DataFrame, location: str, partition_by: str | None = None) -> int:
+def write_shift_jis_csv(rows: DataFrame, location: str, folders: Sequence[str] = ()) -> None:
     """Write encodable rows as Shift-JIS CSV, with nothing between the commas for empty text."""
     rows = _respelled(rows, shift_jis.before_encoding)
     with shift_jis.shift_jis_enabled(rows.sparkSession):
-        return write_csv(rows, location, partition_by, encoding=shift_jis.CHARSET, emptyValue="")
+        _save_csv(rows, location, folders, encoding=shift_jis.CHARSET, emptyValue="")

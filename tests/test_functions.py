@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from refillbook.functions import dates, fields, numbers, shift_jis
-from refillbook.functions.json_text import indented, json_leaves, json_object
+from refillbook.functions.json_text import indented, json_leaves, json_object, usual_json_leaves
 from refillbook.functions.keys import sequence_digest
 from refillbook.functions.names import normal_name
 from refillbook.sources.claim_files import decode_uploads
+from refillbook.sources.shipping import ship_library
 from refillbook.sources.tables import table
 from tests.helpers import bag, frame
 from tests.plain_python import decoded_lines
@@ -138,6 +139,15 @@ def test_characters_outside_the_charset_are_spelled_by_number(spark):
         assert evaluate(spark, shift_jis.escape_unencodable, expected) == expected
 
 
+def test_escaped_text_is_restored_exactly(spark):
+    texts = ["髙橋😀", "&#39641;", "&#38;#38;", "&&#;&#1", "\ufeff—か゚\U0010ffff\n", "", None]
+    with shift_jis.shift_jis_enabled(spark):
+        escaped = evaluate(spark, shift_jis.escape_unencodable, texts)
+    foreign = {text: text for text in ("&#65;", "&#55296;", "&#9999999;")}
+    expected = {spelling: text for text, spelling in escaped.items()} | foreign
+    assert len(expected) == 10 and evaluate(spark, shift_jis.unescape, expected) == expected
+
+
 def test_charset_options_do_not_outlast_their_block(spark):
     with shift_jis.shift_jis_enabled(spark):
         pass
@@ -155,14 +165,28 @@ def test_json_leaves(spark):
         ],
         " {'a.b': '1', 'a': {'b': '2'}} ": [("a.b", "2")],
         "{'a.b': '1', 'a': {'b': '2'}, 'a.b': '3'}": [("a.b", "3")],
+        "{'n': {'S': 'x'}, 'n': {'N': '1'}}": [("n.N", "1")],
+        "{'a.b': {'c': 'x'}, 'a': {'b.c': 'y'}}": [("a.b.c", "y")],
         "{}": [],
+        **dict.fromkeys(["{'a': 01}", "{'a': 1,}", "{'a': [1}}", "{'a': v}", "{}}", "{", "'{'"]),
         **dict.fromkeys(["{'a': 1} x", "{'a': 1}{}", "{'a': NaN}", "{'a': '\\ud800'}", "[{}]"]),
         None: None,
     }
+    ship_library(spark)
     found = evaluate(spark, json_leaves, expected)
+    usual = {line: got for line, got in evaluate(spark, usual_json_leaves, expected).items() if got}
+    assert usual and usual.items() <= found.items()
     assert {line: got and [leaf[:2] for leaf in got] for line, got in found.items()} == expected
 
 
+def test_both_routes_parse_the_sample_dump_alike(spark, medium_dir):
+    ship_library(spark)
+    routes = usual_json_leaves("line_text"), json_leaves("line_text")
+    parsed = table(spark, medium_dir, "dump_lines").select(*routes).collect()
+    assert all(usual in (None, general) for usual, general in parsed)
+    assert sum(usual is not None for usual, _ in parsed) > 0.8 * len(parsed)
+
+
 def test_json_object_leaves_out_nulls_and_keeps_the_spelling_of_numbers(spark):
     values = [('a"\n', "1234567890123456.78"), (None, "1"), (None, None)]
     rows = frame(spark, values, "t string, n string")

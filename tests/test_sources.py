@@ -43,9 +43,9 @@ def test_sheets_are_read_by_position_and_later_files_are_later_lists(spark, tmp_
     write_file(tmp_path / "2019-11.csv", "name\nP3,,,,,,,,,,beyond\n")
     assert bag(inputs.longterm_lists(spark, str(tmp_path))) == bag(
         [
-            (1, 1, " 名〜 ", None, 'a,"b"\n2', "m", "d", "1", None, "e", None, "c"),
-            (1, 2, "P2", *[None] * 9),
-            (2, 1, "P3", *[None] * 9),
+            (1, 1, 0, " 名〜 ", None, 'a,"b"\n2', "m", "d", "1", None, "e", None, "c"),
+            (1, 2, 0, "P2", *[None] * 9),
+            (2, 1, 0, "P3", *[None] * 9),
         ]
     )
     single = inputs.single_list(spark, str(tmp_path)).select("row_no", "person_name")

@@ -8,11 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from refillbook.functions.dates import slash_date
 from refillbook.plans.lists.exchange import run_list_export, run_list_import
 from refillbook.plans.store import dumps, exports, load, maintenance, paging
 from refillbook.plans.store.audits import item_problems, run_count
 from refillbook.plans.store.lookups import run_find
 from refillbook.plans.store.repair import run_repair
+from refillbook.sources import text_files
 from refillbook.sources.store import STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import table
 from refillbook.sources.versioned import MissingTableError, VersionedTable
@@ -95,7 +97,9 @@ def test_a_truncated_store_takes_a_new_load(spark, store, output):
 def test_a_dropped_store_cannot_be_read_until_it_is_created_again(spark, store):
     with pytest.raises(FileExistsError):
         maintenance.run_create(spark, store)
-    assert bag(maintenance.run_drop(spark, store).rows) == bag([(2, True, False)])
+    dropped = maintenance.run_drop(spark, store)
+    assert bag(dropped.rows) == bag([(2, True, False)])
+    assert dropped.report["folders_left"] == [str(path) for path in Path(store).glob("v*")] != []
     with pytest.raises(MissingTableError, match="dropped"):
         run_count(spark, store)
     assert maintenance.run_create(spark, store).report == {"item_count": 0}
@@ -134,11 +138,59 @@ def test_reroll_moves_across_months_and_only_once(spark):
 def test_a_repaired_store_has_no_outdated_keys_or_leftovers(spark, odd_dir, output):
     store = working_copy(table(spark, odd_dir, "schedule_store"))
     repaired = run_repair(spark, store, output)
-    problems = {row.problem for row in item_problems(repaired.rows).collect()}
+    dated = repaired.rows.filter(slash_date("cz_date").isNotNull())
+    problems = {row.problem for row in item_problems(dated).collect()}
     assert repaired.report["repairs"] > 0 and not problems & {"key_mismatch", "superseded"}
     assert run_repair(spark, store, output).report["repairs"] == 0
 
 
+def test_repair_spells_keys_as_a_load_does_and_leaves_undated_items_alone(spark, output):
+    undated = [
+        (*item("2018/04/02P9H1DrugA28.00", "2018/05/01")[:-1], "未定"),
+        (*item("2018/05/01P9H1DrugA28.00", "2018/05/29")[:-1], "未定"),
+    ]
+    short_date = (*item("old", "2019/10/01")[:-1], "2019/9/3")
+    store = working_copy(frame(spark, [*undated, short_date], "schedule_store"))
+
+    result = run_repair(spark, store, output)
+
+    assert bag(result.rows) == bag([*undated, ("2019/09/03P9H1DrugA28.00", *short_date[1:])])
+    assert side_output(spark, result, "undated_items", "*") == bag(undated)
+
+
+def test_a_lookup_by_full_key_opens_one_month(spark, store):
+    found = run_find(spark, store, table_key=KEY, next_date="2018/05/01").rows
+    assert bag(found) == bag(ITEMS[:1])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"part=2018-05"}
+
+
+def rows_read(spark, action):
+    """What an action returns, and how many rows its tasks took from files."""
+    context, group = spark.sparkContext, f"reads-{id(action)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    result = action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(figures.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_page_in_the_middle_skips_most_of_the_store(spark):
+    day = "date_format(date_add(DATE '2019-01-01', int(id % 360) + {}), 'yyyy/MM/dd')"
+    keys = spark.range(360_000).selectExpr(
+        f"{day.format(0)} || id AS table_key", f"{day.format(28)} AS next_date"
+    )
+    store = working_copy(keys.unionByName(frame(spark, [], "schedule_store"), True))
+
+    page, read = rows_read(spark, lambda: paging.run_page(spark, store, 5, "2019/06/15100", ""))
+
+    expected = keys.filter("table_key > '2019/06/15100'").orderBy("table_key").take(5)
+    assert [row[:2] for row in page.rows.collect()] == expected
+    assert 0 < read < 360_000 / 4
+
+
 def test_find_pushes_its_values_into_the_scan(spark, store):
     found = run_find(spark, store, table_key="march").rows
     assert bag(found) == bag(ITEMS[1:])
@@ -188,11 +240,26 @@ def test_dump_files_become_a_wide_table(spark, tmp_path, output):
     assert (wide["a.S"], wide["A.S"]) == (["あ", "z", None], ["y", None, None])
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark):
-    lines = [(1, "{'a': 1, 'b': 2}"), (2, "{'b': 3}")]
-    parsed = dumps.parse_dump(frame(spark, lines, "dump_lines"))
-    rows = sorted(dumps.wide_objects(parsed, max_columns=1).collect())
-    assert rows == [(1, "2", {"a": "1"}), (2, "3", {})]
+def test_every_path_gets_a_column_at_any_width_and_depth(spark, output):
+    members = {f"k{n}": {"S": str(n)} for n in range(1003)}
+    deep = "{'d': " * 1200 + "'leaf'" + "}" * 1200
+    dump = frame(spark, [(1, repr(members)), (2, deep), (3, "{'_line_no': 7}")], "dump_lines")
+
+    result = dumps.run_dump_import(spark, dump, output)
+
+    wide = pq.read_table(f"{result.folder}/objects").sort_by("__line_no").to_pydict()
+    assert len(wide) == 1 + 1005 and wide["k1002.S"] == ["1002", None, None]
+    assert wide[".".join("d" * 1200)] == [None, "leaf", None]
+    assert wide["_line_no"] == [None, None, "7"]
+    with pytest.raises(ValueError, match="more than 1004 paths"):
+        dumps.run_dump_import(spark, dump, output, max_columns=1004)
+
+
+def test_usual_dump_lines_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr(dumps, "json_leaves")
+    line = """{'name': {'S': "O'Test"}, 'total_amount': {'N': '1.0'}}"""
+    (row,) = dumps.parse_dump(frame(spark, [(1, line)], "dump_lines")).collect()
+    assert row.leaves == [("name.S", "O'Test", True), ("total_amount.N", "1.0", True)]
 
 
 def test_restoring_twice_adds_nothing_more(spark, store, output):
@@ -214,6 +281,27 @@ def test_list_export_reports_rows_that_the_charset_cannot_hold(spark, output):
     assert part.read_text().splitlines()[1].startswith('P1,"""",H1,DrugA,')
 
 
+def test_exported_lists_are_read_back_as_the_same_lists(spark, output, monkeypatch):
+    monkeypatch.setattr(text_files, "CSV_ROWS_PER_FILE", 2)
+    rows = [list_row(n, 5, exp_date=f"2018/6/{n}", mark2="&#39641;") for n in range(1, 12)]
+    rows += [
+        list_row(12, 10, person_name="early", cz_date="2018/1/1"),
+        list_row(12, 20, medicine=None),
+        list_row(12, 30, person_name="undated", cz_date=None),
+    ]
+    lists = list_frame(spark, *rows)
+    folder = f"{run_list_export(spark, lists, output).folder}/lists_csv"
+    assert len(list(Path(folder, "list_id=12").glob("part-*"))) == 2
+
+    imported = run_list_import(spark, folder, output).rows
+    assert bag(imported) == bag(run_list_import(spark, lists, output).rows)
+    loaded = [("P1", "2018/06/11", "2018/04/02"), ("early", "2018/05/15", "2018/01/01")]
+    after_stop = [("undated", "2018/05/15", "2018/01/01")]
+    for job, expected in ((load.run_load, loaded + after_stop), (load.run_strict_load, loaded)):
+        items = job(spark, folder, working_copy(frame(spark, [], "schedule_store")), output).rows
+        assert bag(items.select("person_name", "expiry", "cz_date")) == bag(expected)
+
+
 def test_list_import_takes_dash_dates(spark, tmp_path, output):
     text = "titles\nP,,H,M,2019-1-2,0.125,,2019/1/16,,2019-01-01\n"
     sheet = write_file(tmp_path / "list.csv", text)
