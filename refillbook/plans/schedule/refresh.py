@@ -1,14 +1,16 @@
 """Keep a schedule table current as claims arrive late or come again, one month at a time."""
 
+import json
+from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.operators.claims import receipt_headers
 from refillbook.operators.joins import skew_join
 from refillbook.plans.claims.repeats import CLAIM_KEY, SUBMISSION_ORDER
-from refillbook.plans.schedule.revision import ArrivalTable, LandedLines, meets_stretch
+from refillbook.plans.schedule.revision import ArrivalTable, LandedLines
 from refillbook.plans.schedule.rows import (
     SCHEDULE_COLUMNS,
     SCHEDULE_INPUTS,
@@ -21,20 +23,35 @@ from refillbook.sources import inputs
 from refillbook.sources.files import child
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult
-from refillbook.sources.scratch import scratch_folder, stage
+from refillbook.sources.scratch import scratch_folder, stage, stage_measured
 from refillbook.sources.store import month_name
-from refillbook.sources.tables import tables, write_table
-from refillbook.sources.versioned import VersionedTable
+from refillbook.sources.tables import tables
+from refillbook.sources.versioned import Draft, VersionedTable
 
+_LINE = ("file_id", "line_no")
 _RECEIPT = ("file_id", "re_line")
 _STORED_COLUMNS = (*SCHEDULE_COLUMNS, "re_line")
 
 
 class Arrival(NamedTuple):
-    """The lines received in a month, or those that it has gained since it was last applied."""
+    """Lines that were received in one month: how many, and a digest of their keys."""
 
     month: str
-    line_count: int
+    line_count: int = 0
+    digest: int = 0
+
+    def plus(self, more: "Arrival") -> "Arrival":
+        """The lines of this and another arrival of the month together."""
+        return Arrival(self.month, self.line_count + more.line_count, self.digest ^ more.digest)
+
+
+def _received_month() -> Column:
+    return month_name(F.to_date("received_at"))
+
+
+def _arrivals(lines: DataFrame) -> list[Arrival]:
+    months = lines.groupBy(_received_month()).agg(F.count("*"), F.bit_xor(F.xxhash64(*_LINE)))
+    return sorted(Arrival(*month) for month in months.collect())
 
 
 class ScheduleTable:
@@ -49,6 +66,7 @@ class ScheduleTable:
         self.table = VersionedTable(spark, child(location, "rows"), month_name(F.col("cz_date")))
         self._landed = LandedLines(spark, location)
         self._receipts = ArrivalTable(spark, child(location, "receipts"))
+        self._receipt_months = ArrivalTable(spark, child(location, "receipt_months"))
 
     @property
     def applied(self) -> list[Arrival]:
@@ -63,52 +81,58 @@ class ScheduleTable:
     def take_in(self, lines: DataFrame, master: DataFrame, holidays: DataFrame) -> list[Arrival]:
         """Apply the lines that are new, month by month of ``received_at``; return the arrivals.
 
-        ``lines`` holds, for each month that it has lines of, all that have been received in it.
-        What a month changes depends only on the lines up to it, so when several months are due
-        their changes are worked out in the same Spark jobs, and then applied in turn.
+        ``lines`` may hold any mix of new lines and lines that have been applied. What a month
+        changes depends only on the lines up to it, so when several months are due their versions
+        are worked out and written in the same Spark jobs, and then published in turn.
         """
-        pending = self._pending(lines)
+        lines, pending = self._unapplied(lines)
+        if not pending and self.table.exists:
+            return pending
         numbers = range(len(self.applied), len(self.applied) + len(pending))
-        self._land(self._new_lines(lines, pending), numbers)
-
-        loses = F.when(F.col("weight") < 0, F.struct("arrival", self.table.partition))
-        changes, _, found = write_table(
-            self._changes(numbers, master, holidays).hint("rebalance", "arrival"),
-            scratch_folder(self.spark),
-            partition_by="arrival",
-            losses=F.collect_set(loses),
+        place = F.array_position(F.lit([arrival.month for arrival in pending]), _received_month())
+        self._land(lines.withColumn("arrival", (place + numbers.start - 1).cast("int")), numbers)
+
+        month = self.table.partition.alias("month")
+        changes, _, found = stage_measured(
+            self._changes(numbers, master, holidays),
+            losses=F.collect_set(F.when(F.col("weight") < 0, F.struct("arrival", month))),
+        )
+        rewrites = defaultdict(list)
+        for number, losing_month in found["losses"]:
+            rewrites[losing_month].append(number)
+        placed = changes.filter(F.col("weight") > 0).select("arrival", *_RECEIPT, month).distinct()
+        draft, _ = concurrently(
+            self.spark,
+            lambda: self.table.draft(self._rows_by_version(changes, numbers, rewrites), "arrival"),
+            lambda: self._receipt_months.write(placed.hint("rebalance", "arrival"), numbers),
         )
         for number, arrival in zip(numbers, pending, strict=True):
-            losing = [month for loser, month in found["losses"] if loser == number]
-            self.apply(arrival, changes.filter(F.col("arrival") == number), losing)
+            losing = [name for name, losers in rewrites.items() if number in losers]
+            self.apply(arrival, draft.step("arrival", number), losing)
         if not self.table.exists:
-            self.table.write(changes.select(*_STORED_COLUMNS))
+            self.table.publish(draft)
         return pending
 
-    def apply(self, arrival: Arrival, changes: DataFrame, losing_months: list[str]) -> None:
-        """Publish an arrival's changes. Months that only gain rows are appended to."""
-        rows = changes.filter(F.col("weight") > 0).select(*_STORED_COLUMNS)
-        if losing_months:
-            # A late RE line may have moved a row, so its receipt is part of what is withdrawn.
-            withdrawn, key = changes.filter(F.col("weight") < 0), [*SCHEDULE_KEY, "re_line"]
-            rows = rows.unionByName(self.table.read(losing_months).join(withdrawn, key, "anti"))
-        self.table.write(rows, losing_months, applied=[*self.applied, arrival])
-
-    def _pending(self, lines: DataFrame) -> list[Arrival]:
-        gained = dict(lines.groupBy(month_name(F.to_date("received_at"))).count().collect())
-        for month, line_count in self.applied:
-            gained[month] = gained.get(month, 0) - line_count
-        return sorted(Arrival(month, count) for month, count in gained.items() if count > 0)
-
-    def _new_lines(self, lines: DataFrame, pending: list[Arrival]) -> DataFrame:
-        months = [arrival.month for arrival in pending]
-        place = F.array_position(F.lit(months), month_name(F.to_date("received_at")))
-        number = (place + len(self.applied) - 1).cast("int")
-        new_lines = lines.filter(place > 0).withColumn("arrival", number)
+    def apply(self, arrival: Arrival, rows: Draft, losing_months: list[str]) -> None:
+        """Publish an arrival's version. Months that only gain rows are appended to."""
+        self.table.publish(rows, losing_months, applied=[*self.applied, arrival])
+
+    def _unapplied(self, lines: DataFrame) -> tuple[DataFrame, list[Arrival]]:
+        """The lines whose keys are new, and their months.
+
+        Keys are compared for every month that has been begun, unless its lines agree in number and
+        digest with all that was applied of it.
+        """
+        totals: dict[str, Arrival] = {}
+        for arrival in self.applied:
+            totals[arrival.month] = totals.get(arrival.month, Arrival(arrival.month)).plus(arrival)
+        offered = [arrival for arrival in _arrivals(lines) if arrival != totals.get(arrival.month)]
+        months = [arrival.month for arrival in offered]
+        lines = lines.filter(_received_month().isin(months))
         if begun := [n for n, arrival in enumerate(self.applied) if arrival.month in months]:
-            landed = self._landed.lines.read(begun)
-            return new_lines.join(landed, ["file_id", "line_no"], "left_anti")
-        return new_lines
+            lines = stage(lines.join(self._landed.lines.read(begun), list(_LINE), "left_anti"))
+            return lines, _arrivals(lines)
+        return lines, offered
 
     def _land(self, lines: DataFrame, numbers: range) -> None:
         receipts = (
@@ -122,15 +146,14 @@ class ScheduleTable:
             lambda: self._receipts.write(receipts, numbers),
         )
 
-    def _superseded(self, numbers: range, stretches: DataFrame) -> DataFrame:
+    def _superseded(self, numbers: range, revised: DataFrame) -> DataFrame:
         """Receipts with ``superseded_at``, the first arrival to hold a later one of their claim.
 
-        Only claims with a receipt in a stretch are looked at. However many receipts a claim has,
+        Only claims with a ``revised`` receipt are looked at. However many receipts a claim has,
         they are reduced to the last of each arrival before they are gathered.
         """
         receipts = self._receipts.read(range(numbers.stop))
-        revised = skew_join(receipts, stretches.drop("arrival"), ["file_id"])
-        claims = revised.filter(meets_stretch("re_line", "re_line")).select(*CLAIM_KEY).distinct()
+        claims = receipts.join(revised, list(_RECEIPT), "left_semi").select(*CLAIM_KEY).distinct()
         submissions = skew_join(receipts, claims, CLAIM_KEY, "left_semi").withColumn(
             "submission", F.struct(*SUBMISSION_ORDER)
         )
@@ -153,7 +176,7 @@ class ScheduleTable:
         by_lines, superseded = concurrently(
             self.spark,
             lambda: stage(revision.schedule_changes(master, holidays)),
-            lambda: stage(self._superseded(numbers, revision.stretches)),
+            lambda: stage(self._superseded(numbers, revision.receipts())),
         )
         while_counting = (
             skew_join(by_lines, superseded, _RECEIPT, "left")
@@ -161,13 +184,38 @@ class ScheduleTable:
             .drop("superseded_at")
         )
         ever_stored = while_counting.filter(F.col("weight") > 0).select(*_STORED_COLUMNS)
-        if self.table.exists:
-            ever_stored = ever_stored.unionByName(self.table.read())
+        if self.applied:
+            newly = superseded.filter(F.col("superseded_at") >= numbers.start)
+            placed = self._receipt_months.read(range(numbers.start))
+            months = placed.join(newly, list(_RECEIPT), "left_semi").agg(F.collect_set("month"))
+            ever_stored = ever_stored.unionByName(self.table.read(months.first()[0]))
         replaced = skew_join(ever_stored, superseded, _RECEIPT).select(
             *_STORED_COLUMNS, F.col("superseded_at").alias("arrival"), F.lit(-1).alias("weight")
         )
         return while_counting.unionByName(replaced)
 
+    def _rows_by_version(
+        self, changes: DataFrame, numbers: range, rewrites: dict[str, list[int]]
+    ) -> DataFrame:
+        """Each row under the ``arrival`` that adds it, and each that rewrites its month with it."""
+        if self.applied:
+            earlier = {"arrival": F.lit(numbers.start - 1), "weight": F.lit(1)}
+            changes = changes.unionByName(self.table.read(rewrites).withColumns(earlier))
+        # A late RE line may have moved a row, so its receipt is part of what is withdrawn.
+        history = Window.partitionBy(*SCHEDULE_KEY, "re_line").orderBy("arrival", "weight")
+        by_month = F.from_json(F.lit(json.dumps(rewrites)), "map<string, array<int>>")
+        while_stored = F.filter(
+            F.coalesce(by_month[self.table.partition], F.array()),
+            lambda number: (number > F.col("arrival")) & (number < F.col("withdrawn_at")),
+        )
+        return (
+            changes.withColumn("withdrawn_at", F.lead("arrival", 1, numbers.stop).over(history))
+            .filter(F.col("weight") > 0)
+            .withColumn("arrival", F.explode(F.array_append(while_stored, F.col("arrival"))))
+            .filter(F.col("arrival") >= numbers.start)
+            .select(*_STORED_COLUMNS, "arrival")
+        )
+
 
 def run_refresh(
     spark: SparkSession, claims: Source, master: Source, holidays: Source, schedule: str
@@ -182,7 +230,8 @@ def run_refresh(
     require_unique_codes(master)
     target = ScheduleTable(spark, schedule)
     arrivals = target.take_in(lines, master, inputs.holidays(spark, holidays))
-    return JobResult(target.rows(), {"applied_lines": dict(arrivals)}, schedule)
+    applied = {arrival.month: arrival.line_count for arrival in arrivals}
+    return JobResult(target.rows(), {"applied_lines": applied}, schedule)
 
 
 def schedule_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

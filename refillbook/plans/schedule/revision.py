@@ -1,9 +1,10 @@
 """Which schedule rows change when more claim lines arrive.
 
 A late line can move other lines to another receipt or prescription, or change a carried return day.
-But its effect ends at the RE lines around it. So only that stretch of a file is flattened, once as
-it was and once as it is now, and the difference is the change. The work follows the new lines: a
-file that runs on for years costs no more than its new tail, and the schedule itself is not read.
+But its effect ends at the RE lines around it. So only the receipts that gain a line are flattened,
+once as they were and once as they are now, and the difference is the change. The work follows the
+new lines: a file that runs on for years costs no more than its new tail and the receipts of its
+late lines, and the schedule itself is not read.
 
 Arrivals are numbered from 0 in the order in which they count.
 """
@@ -11,16 +12,26 @@ Arrivals are numbered from 0 in the order in which they count.
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.functions.fields import is_record
+from refillbook.operators.claims import strip_by
 from refillbook.operators.joins import skew_join
+from refillbook.operators.ordering import rows_before, rows_so_far
 from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, schedule_rows
 from refillbook.sources.files import child
-from refillbook.sources.scratch import stage_measured
+from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.versioned import VersionedTable
 
+_FILE = ("arrival", "file_id")
+_STRIP = (*_FILE, "strip")
+_REVISED_LINE = ("view_no", *_FILE, "landed_in", "line_no", "line_text")
+# The lines before a file's first RE line are revised like a receipt that starts here.
+_PREAMBLE = -(2**63)
+# Stored extents depend on the length of their strips, so it doesn't follow the session's setting.
+_STRIP_LINES = 16_384
+
 
 class ArrivalTable:
     """Rows kept by their ``arrival``. Writing an arrival again replaces it."""
@@ -43,51 +54,93 @@ class ArrivalTable:
             self._table.write(self._table.read(names), replacing=names, into=str(settled[0]))
 
 
-def meets_stretch(first_line: str, last_line: str) -> Column:
-    """Whether some lines reach from ``start_line`` to before ``stop_line``. Null ends are open."""
-    return F.expr(f"({last_line} < start_line OR {first_line} >= stop_line) IS NOT TRUE")
-
-
 class Revision(NamedTuple):
-    """One row of ``stretches`` per file and new arrival, and the landed ``lines`` they need."""
+    """For each new ``arrival``, the ``lines`` of the receipts that it adds lines to.
+
+    They are whole receipts, so those of a file and arrival, which share a ``view_no``, read like a
+    claim file of their own. ``landed_in`` is the arrival that brought a line.
+    """
 
-    stretches: DataFrame
     lines: DataFrame
 
     def views(self) -> DataFrame:
-        """Every stretch as two claim files: 2n for how it is now, 2n + 1 for how it was."""
+        """Every view as two claim files: 2n for how it is now, 2n + 1 for how it was."""
         in_views = F.expr("if(landed_in < arrival, array(0, 1), array(0))")
-        landed = self.lines.withColumnRenamed("arrival", "landed_in")
-        return (
-            skew_join(landed, self.stretches, ["file_id"])
-            .filter((F.col("landed_in") <= F.col("arrival")) & meets_stretch("line_no", "line_no"))
-            .withColumn("is_old", F.explode(in_views))
-            .selectExpr("2 * stretch_no + is_old AS file_id", "line_no", "line_text")
+        return self.lines.withColumn("is_old", F.explode(in_views)).selectExpr(
+            "2 * view_no + is_old AS file_id", "line_no", "line_text", "arrival", "file_id AS own"
         )
 
+    def receipts(self) -> DataFrame:
+        """The ``file_id`` and ``re_line`` of the receipts that are new or may have changed."""
+        return self.lines.filter(is_record("RE")).selectExpr("file_id", "line_no AS re_line")
+
     def schedule_changes(self, master: DataFrame, holidays: DataFrame) -> DataFrame:
         """The schedule rows that each ``arrival`` adds, with ``weight`` 1, or withdraws, with -1.
 
         A corrected row is both withdrawn and added.
         """
-        flat = (
-            schedule_rows(self.views(), master, holidays)
-            .selectExpr("*", "file_id div 2 AS stretch_no", "1 - 2 * (file_id % 2) AS weight")
-            .drop("file_id")
-        )
         return (
-            skew_join(flat, self.stretches, ["stretch_no"])
+            schedule_rows(self.views(), master, holidays)
+            .withColumns({"weight": F.expr("1 - 2 * (file_id % 2)"), "file_id": F.col("own")})
             .groupBy("arrival", *SCHEDULE_COLUMNS, "re_line")
             .agg(F.sum("weight").alias("weight"))
             .filter(F.col("weight") != 0)
         )
 
 
+def _strips_to_revise(new: DataFrame, so_far: DataFrame) -> DataFrame:
+    """From extents, the strips that get new lines or hold more of a receipt that does.
+
+    ``head`` is the receipt that was open where the strip begins. ``revised`` lists which of it and
+    the strip's last receipt get a new line in any strip. Only these two reach into other strips.
+    """
+    known = so_far.withColumnRenamed("arrival", "landed_in")
+    strips = (
+        skew_join(known, new.select(*_FILE).distinct(), ["file_id"])
+        .filter("landed_in <= arrival")
+        .groupBy(*_STRIP)
+        .agg(
+            F.expr("min(first_line) FILTER (WHERE landed_in = arrival) AS first_new"),
+            F.expr("max(last_line) FILTER (WHERE landed_in = arrival) AS last_new"),
+            F.expr("min(first_re) FILTER (WHERE landed_in < arrival) AS first_re"),
+            F.expr("max(last_re) FILTER (WHERE landed_in < arrival) AS last_re"),
+            F.collect_set("landed_in").alias("landings"),
+        )
+    )
+    in_file = Window.partitionBy(*_FILE)
+    last_re_before = F.max("last_re").over(rows_before(in_file.orderBy("strip")))
+    ends = """stack(2,
+        head, first_new IS NOT NULL AND (first_new > first_re) IS NOT TRUE,
+        coalesce(last_re, head), (last_new > last_re) IS TRUE) AS (receipt, gains)"""
+    return (
+        strips.withColumn("head", F.coalesce(last_re_before, F.lit(_PREAMBLE)))
+        .selectExpr("*", ends)
+        .withColumn("gains", F.max("gains").over(Window.partitionBy(*_FILE, "receipt")))
+        .groupBy(*_STRIP, "head", "first_new", "first_re", "landings")
+        .agg(F.collect_set(F.when(F.col("gains"), F.col("receipt"))).alias("revised"))
+        .filter("first_new IS NOT NULL OR size(revised) > 0")
+        .withColumn("view_no", F.monotonically_increasing_id())
+        .withColumn("view_no", F.min("view_no").over(in_file))
+    )
+
+
+def _in_gaining_receipts(lines: DataFrame) -> DataFrame:
+    """Of the lines of strips that held several receipts, those whose receipt gets a new line."""
+    is_new = F.col("landed_in") == F.col("arrival")
+    so_far = rows_so_far(Window.partitionBy(*_STRIP).orderBy("line_no"))
+    last_re = F.max(F.when(is_record("RE") & ~is_new, F.col("line_no"))).over(so_far)
+    return (
+        lines.withColumn("receipt", F.coalesce(last_re, "head"))
+        .withColumn("gains", F.max(is_new).over(Window.partitionBy(*_STRIP, "receipt")))
+        .filter("gains OR array_contains(revised, receipt)")
+    )
+
+
 class LandedLines:
     """The claim lines that have arrived so far.
 
-    A second table tells which line numbers of which file each arrival holds, so that a revision
-    reads only the arrivals that it needs.
+    A second table tells which line numbers each arrival holds in each strip of a file, so that a
+    revision reads only the arrivals that it needs.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -96,11 +149,11 @@ class LandedLines:
 
     def land(self, lines: DataFrame, arrivals: range) -> None:
         """Keep lines whose ``arrival`` is one of those given."""
-        self.lines.write(lines.select("arrival", "file_id", "line_no", "line_text"), arrivals)
+        self.lines.write(lines.select(*_FILE, "line_no", "line_text"), arrivals)
         re_line = F.when(is_record("RE"), F.col("line_no"))
         extents = (
-            self.lines.read(arrivals)
-            .groupBy("arrival", "file_id")
+            self._in_strips(arrivals)
+            .groupBy(*_STRIP)
             .agg(
                 F.min("line_no").alias("first_line"),
                 F.max("line_no").alias("last_line"),
@@ -113,26 +166,20 @@ class LandedLines:
 
     def revision(self, arrivals: range) -> Revision:
         """What each of some landed arrivals may change, given only the arrivals before it."""
-        new = self._extents.read(arrivals)
-        so_far = self._extents.read(range(arrivals.stop))
-        known = so_far.select("file_id", F.struct("*").alias("known"))
-        known_re = F.col("known.first_re"), F.col("known.last_re")
-        before = F.greatest(*[F.when(line < F.col("first_line"), line) for line in known_re])
-        after = F.least(*[F.when(line > F.col("last_line"), line) for line in known_re])
-        stretch = Window.partitionBy("file_id", "arrival")
-        bounds = {
-            "start_line": F.max(before).over(stretch),
-            "stop_line": F.min(after).over(stretch),
-        }
-        is_needed = meets_stretch("known.first_line", "known.last_line")
-        extents, _, found = stage_measured(
-            new.join(known, "file_id")
-            .filter(F.col("known.arrival") <= F.col("arrival"))
-            .withColumns(bounds)
-            .withColumn("stretch_no", F.monotonically_increasing_id()),
-            needed=F.collect_set(F.when(is_needed, F.col("known.arrival"))),
-        )
-        stretches = extents.filter(F.col("known.arrival") == F.col("arrival")).select(
-            "stretch_no", "file_id", "arrival", *bounds
-        )
-        return Revision(stretches, self.lines.read(found["needed"]))
+        extents = self._extents.read(arrivals), self._extents.read(range(arrivals.stop))
+        strips, _, found = stage_measured(_strips_to_revise(*extents), divided=F.count("first_re"))
+        needed = [number for (number,) in strips.select(F.explode("landings")).distinct().collect()]
+        landed = self._in_strips(needed).withColumnRenamed("arrival", "landed_in")
+
+        def lines_where(condition: str) -> DataFrame:
+            chosen = skew_join(landed, strips.filter(condition), ["file_id", "strip"])
+            return chosen.filter("landed_in <= arrival")
+
+        lines = lines_where("first_re IS NULL").select(*_REVISED_LINE)
+        if found["divided"]:
+            picked = _in_gaining_receipts(lines_where("first_re IS NOT NULL"))
+            lines = lines.union(stage(picked.select(*_REVISED_LINE)))
+        return Revision(lines)
+
+    def _in_strips(self, arrivals: Iterable[int]) -> DataFrame:
+        return self.lines.read(arrivals).withColumn("strip", strip_by(_STRIP_LINES))

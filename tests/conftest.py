@@ -33,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(sample_tables):
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_tables):
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refillbook.sources.tables import LIST_FIELDS, SCHEMAS, text_schema
+from refillbook.sources.versioned import VersionedTable
 from refillbook.sql_definitions import definition
 
 
@@ -142,6 +143,19 @@ def lookups(spark):
     return frame(spark, MASTER, "drug_master"), frame(spark, HOLIDAYS, "holidays")
 
 
+def record_reads(monkeypatch, folder):
+    """A list that gets the names of the partitions of a versioned table whenever they are read."""
+    opened, read = [], VersionedTable.read
+
+    def recording(table, partitions=None):
+        if table.location.endswith(folder):
+            opened.extend(n for n in table.partitions if partitions is None or n in partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(VersionedTable, "read", recording)
+    return opened
+
+
 class Stop(Exception):
     """Stands for a crash at a chosen point of a job."""
 

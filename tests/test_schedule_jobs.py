@@ -10,9 +10,11 @@ from refillbook.plans.schedule import daily
 from refillbook.plans.schedule.delta import run_day_delta, run_person_day_delta
 from refillbook.plans.schedule.flatten import run_flatten
 from refillbook.plans.schedule.increment import run_list_increment
+from refillbook.plans.schedule.publish import run_publish
 from refillbook.plans.schedule.refresh import ScheduleTable, run_refresh
-from refillbook.plans.schedule.rows import RepeatedDrugCodeError
+from refillbook.plans.schedule.rows import RepeatedDrugCodeError, require_unique_codes
 from refillbook.plans.schedule.store_checks import run_spot_check
+from refillbook.sources import text_files
 from refillbook.sources.runs import latest_run
 from refillbook.sources.store import ItemStore, working_copy
 from refillbook.sources.versioned import MissingTableError
@@ -31,6 +33,7 @@ from tests.helpers import (
     lookups,
     read_csv_parts,
     receipt,
+    record_reads,
     stop_at_call,
     write_file,
 )
@@ -79,6 +82,13 @@ def test_a_master_with_repeated_codes_is_refused_before_any_write(spark, sources
     assert not Path(output).exists()
 
 
+def test_every_repeated_code_is_named(spark):
+    master = frame(spark, [(str(code),) for code in range(1500)] * 2, "drug_master")
+    with pytest.raises(RepeatedDrugCodeError) as refusal:
+        require_unique_codes(master)
+    assert set(str(refusal.value).split(": ")[1].split(", ")) == set(map(str, range(1500)))
+
+
 def test_person_day_delta_writes_sorted_new_rows_and_counts_each_stage(spark, sources, output):
     claims = claim_frame(spark, CLAIM_FILE, visit("") + visit("B") + visit("A"))
     known = frame(spark, [{"person_name": "P1", "cz_date": "2018/04/02"}], "schedule_store")
@@ -111,7 +121,8 @@ def test_list_increment_appends_and_then_finds_nothing_new(spark, sources, tmp_p
 
     result = run_list_increment(spark, *sources, old_list, output)
 
-    assert result.report == {"high_water": date(2018, 4, 2), "new_rows": 2}
+    escaped = {"new_rows_csv_escaped": 0, "list_csv_escaped": 0}
+    assert result.report == {"high_water": date(2018, 4, 2), "new_rows": 2, **escaped}
     _, rows = read_csv_parts(f"{result.folder}/list_csv")
     assert [row[0] + row[9] for row in rows[:3]] == ["Z2018-04-09", "Y2018-04-02", "X2018-4-2"]
     assert rows[3:] == read_csv_parts(f"{result.folder}/new_rows_csv")[1] == SCHEDULE_CSV[3:5]
@@ -157,6 +168,45 @@ def test_daily_run_restarts_after_a_stop_between_its_stages(spark, sources, outp
     assert counts.items() <= log.items()
 
 
+def test_a_name_outside_the_charset_is_reported_and_not_new_again(spark, output):
+    sources = claim_frame(spark, visit("髙橋") + visit("&#39641;") + visit("P")), *lookups(spark)
+    store = working_copy(frame(spark, [], "schedule_store"))
+    first = daily.run_daily(spark, *sources, list_frame(spark), store, output)
+    second = daily.run_daily(spark, *sources, f"{first.folder}/new_rows_csv", store, output)
+
+    reported = spark.read.parquet(f"{first.folder}/new_rows_csv_escaped").select("person_name")
+    assert bag(reported) == bag([("髙橋",), ("&#39641;",)])
+    assert (first.report["new_rows"], first.report["schedule_csv_escaped"]) == (3, 2)
+    assert second.report["new_rows"] == 0
+
+
+def test_published_sheets_are_the_next_runs_lists(spark, output, monkeypatch):
+    monkeypatch.setattr(text_files, "CSV_ROWS_PER_FILE", 2)
+    claims = frame(spark, arriving(1, visit("髙橋") + visit("P1"), 4), "claim_lines")
+    rows = [
+        list_row(1, 1, pharmacy_id=1, person_name="gone"),
+        list_row(2, 1, pharmacy_id=1, next_date="soon", mark='a,"b"\n'),
+        list_row(2, 2, pharmacy_id=1, next_date="2018/4/10", mark="◎"),
+        list_row(3, 1, pharmacy_id=2, person_name=None),
+    ]
+    sources = claims, *lookups(spark)
+    store = working_copy(frame(spark, [], "schedule_store"))
+
+    first = run_publish(spark, *sources, frame(spark, rows, "longterm_list"), store, output)
+    second = run_publish(spark, *sources, f"{first.folder}/sheets_csv", store, output)
+
+    header, sheet = read_csv_parts(f"{first.folder}/sheets_csv/pharmacy_id=1")
+    assert header == HEADER.split(",")
+    assert [(row[0], row[1], row[4]) for row in sheet] == [
+        ("&#39641;橋", "", "2018/04/09"),
+        ("P1", "◎", "2018/4/10"),
+        ("P1", 'a,"b"\n', "soon"),
+    ]
+    assert read_csv_parts(f"{second.folder}/sheets_csv/pharmacy_id=1") == (header, sheet)
+    counts = [bag(spark.read.parquet(f"{run.folder}/sheet_counts")) for run in (first, second)]
+    assert counts == [bag([(1, 2, 1), (2, 1, 0)]), bag([(1, 3, 0), (2, 1, 0)])]
+
+
 def arriving(file_id, texts, month, first_line=1):
     received_at = datetime(2018, month, 28)
     numbered = enumerate(texts, first_line)
@@ -195,3 +245,25 @@ def test_refresh_keeps_rows_that_moved_out_of_a_receipt_before_it_was_replaced(s
     lines += arriving(1, [receipt("late")], 5, first_line=2) + arriving(2, [receipt("first")], 6)
     result = run_refresh(spark, frame(spark, lines, "claim_lines"), *lookups(spark), output)
     assert bag(result.rows.select("person_name")) == bag([("late",)])
+
+
+def test_refresh_takes_any_cut_of_one_month_into_runs(spark, output):
+    lines = arriving(1, visit("A") + visit("B") + visit("C"), 5)
+    for run in (lines[:6], lines[6:11], lines[10:], lines[:4]):
+        result = run_refresh(spark, frame(spark, run, "claim_lines"), *lookups(spark), output)
+    assert bag(result.rows.select("person_name", "iy_line")) == bag(zip("ABC", [4, 8, 12]))
+    assert [arrival.line_count for arrival in ScheduleTable(spark, output).applied] == [6, 5, 1]
+
+
+def test_refresh_reads_only_the_months_that_lose_rows(spark, output, monkeypatch):
+    lines = arriving(1, visit("march", "4300301") + visit("again") + visit("april"), 4)
+    schedule, opened = ScheduleTable(spark, output), record_reads(monkeypatch, "rows")
+    for _ in range(2):
+        schedule.take_in(frame(spark, lines, "claim_lines"), *lookups(spark))
+    assert opened == []
+
+    resubmitted = frame(spark, arriving(2, visit("again", amount=2), 5), "claim_lines")
+    schedule.take_in(resubmitted, *lookups(spark))
+    assert set(opened) == {"2018-04"}
+    amounts = schedule.rows().select("person_name", "total_amount")
+    assert bag(amounts) == bag([("march", 7), ("again", 14), ("april", 7)])
