@@ -13,9 +13,17 @@ from pyspark.sql import SparkSession
 from refillbook.catalog import all_queries
 from refillbook.plans.claims import landing, profiles
 from refillbook.plans.lists import exchange, items
-from refillbook.plans.master import editions
+from refillbook.plans.master import editions, history
 from refillbook.plans.models import demand, matching, no_show, return_gap, segments
-from refillbook.plans.schedule import daily, delta, flatten, increment, refresh, store_checks
+from refillbook.plans.schedule import (
+    daily,
+    delta,
+    flatten,
+    increment,
+    publish,
+    refresh,
+    store_checks,
+)
 from refillbook.plans.schedule.rows import RepeatedDrugCodeError
 from refillbook.plans.stock import column_types, outbound
 from refillbook.plans.store import (
@@ -33,6 +41,7 @@ from refillbook.sources.runs import JobResult, report_text
 from refillbook.sources.versioned import MissingTableError
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
 from refillbook.streaming.completion import CompletionStream
+from refillbook.streaming.inbox import InboxStream
 from refillbook.streaming.job import StreamJob
 from refillbook.streaming.schedule import DeltaStream, FlattenStream
 from refillbook.streaming.store import StoreStream
@@ -49,6 +58,7 @@ def run_query(spark: SparkSession, name: str, tables: str) -> JobResult:
 
 JOBS: dict[str, Callable[..., JobResult]] = {
     "daily": daily.run_daily,
+    "publish": publish.run_publish,
     "flatten": flatten.run_flatten,
     "delta": delta.run_person_day_delta,
     "delta-by-day": delta.run_day_delta,
@@ -80,6 +90,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "dump-import": dumps.run_dump_import,
     "master-load": editions.run_master_load,
     "master-update": editions.run_master_update,
+    "master-history": history.run_master_history,
     "stock-snapshot": outbound.run_snapshot,
     "model-no-show": no_show.run_no_show_model,
     "model-return-gap": return_gap.run_return_gap_model,
@@ -90,6 +101,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
 }
 
 STREAMS: dict[str, type[StreamJob]] = {
+    "stream-inbox": InboxStream,
     "stream-flatten": FlattenStream,
     "stream-delta": DeltaStream,
     "stream-store": StoreStream,
@@ -103,14 +115,19 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def run_stream(
-    job_type: type[StreamJob], spark: SparkSession, inbox: str, every: str | None, **options: Any
+    job_type: type[StreamJob],
+    spark: SparkSession,
+    inbox: str,
+    every: str | None,
+    batch_bytes: int | None,
+    **options: Any,
 ) -> JobResult:
     """Take in what is new in the inbox and stop, or with an interval go on until interrupted."""
     job = job_type(spark, **options)
     if every:
-        job.start(inbox, processingTime=every).awaitTermination()
+        job.start(inbox, batch_bytes, processingTime=every).awaitTermination()
     else:
-        job.catch_up(inbox)
+        job.catch_up(inbox, batch_bytes)
     try:
         return JobResult(job.result(), {"has_result": True}, job.state)
     except MissingTableError:
@@ -144,6 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job_type)
         command.add_argument("--inbox", required=True, help=f"folder of {job_type.input_table}")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+        command.add_argument("--batch-bytes", type=int, help="take in about this much at a time")
         command.set_defaults(job=partial(run_stream, job_type))
     return parser
 

@@ -26,7 +26,8 @@ def _file_figures(lines: DataFrame) -> DataFrame:
     )
 
 
-def _declared_receipts(lines: DataFrame) -> DataFrame:
+def declared_receipts(lines: DataFrame) -> DataFrame:
+    """Per file with a trailer: the receipts that its last one has ``declared``, if readable."""
     declared = F.when(matches_whole("c01", "[0-9]{1,9}"), F.col("c01").try_cast("long"))
     trailers = with_fields(lines.filter(is_record("GO")), 1)
     return trailers.groupBy("file_id").agg(F.max_by(declared, "line_no").alias("declared"))
@@ -63,7 +64,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        figures.join(_declared_receipts(lines), "file_id", "left")
+        figures.join(declared_receipts(lines), "file_id", "left")
         .withColumn("file_status", status)
         .join(_file_copies(lines, figures), "file_id", "left")
         .drop("content_hash")

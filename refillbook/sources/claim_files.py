@@ -16,7 +16,7 @@ _BLOCK_LINES = 2048
 _BLOCK = rf"(?!\z)(?:[^\n]*+(?:\n|\z)){{1,{_BLOCK_LINES}}}+"
 
 
-def _payer_folder(file_name: str) -> Column:
+def payer_folder(file_name: str) -> Column:
     """The payer if ``file_path`` is that of a claim file; null for backups, drafts and the like."""
     path = F.col("file_path")
     return F.coalesce(*[F.when(path.endswith(f"/{payer}/{file_name}"), payer) for payer in PAYERS])
@@ -47,7 +47,7 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
 def uploaded_claim_lines(uploads: DataFrame, file_name: str = CLAIM_FILE_NAME) -> DataFrame:
     """Claim lines of the uploads that are claim files. Each upload is a file of its own."""
     claim_files = uploads.select(
-        F.col("upload_id").alias("file_id"), _payer_folder(file_name).alias("payer"), "file_bytes"
+        F.col("upload_id").alias("file_id"), payer_folder(file_name).alias("payer"), "file_bytes"
     ).filter(F.col("payer").isNotNull())
     return decode_uploads(claim_files).drop("lost_bytes")
 
@@ -58,6 +58,6 @@ def read_claim_folder(
     """Claim lines of every ``<payer>/<file_name>`` at any depth, files numbered in path order."""
     return stage(
         read_shift_jis_lines(spark, folder, file_name)
-        .select("file_id", _payer_folder(file_name).alias("payer"), "line_no", "line_text")
+        .select("file_id", payer_folder(file_name).alias("payer"), "line_no", "line_text")
         .filter(F.col("payer").isNotNull())
     )

@@ -16,6 +16,14 @@ from refillbook.streaming.batch_log import BatchLog, latest_per
 from refillbook.streaming.job import StreamJob
 from refillbook.streaming.replay import in_any_order, replay
 
+# Keeps state on the executors' disks rather than in their heap, and checkpoints only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class AggregateStream(StreamJob):
     """A streaming aggregation by ``keys``, of which each batch writes the groups it changed.
@@ -26,16 +34,18 @@ class AggregateStream(StreamJob):
 
     output_mode = "update"
     keys: ClassVar[tuple[str, ...]]
+    state_options: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, state: str, state_partitions: int = 0):
         super().__init__(spark, state)
         self.state_partitions = state_partitions
         self.groups = BatchLog(spark, child(state, "groups"), latest_per(self.keys))
 
-    def start(self, inbox, **trigger):
+    def start(self, inbox, batch_bytes=None, **trigger):
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with session_options(self.spark, partitions if self.state_partitions else {}):
-            return super().start(inbox, **trigger)
+        options = self.state_options | (partitions if self.state_partitions else {})
+        with session_options(self.spark, options):
+            return super().start(inbox, batch_bytes, **trigger)
 
     def apply(self, batch, batch_id):
         if self.groups.has(batch_id):
@@ -73,11 +83,12 @@ class IntakeStream(AggregateStream):
 class OverdueStream(AggregateStream):
     """Keep the call list of patients whose newest booking has passed without a later dispensing.
 
-    The state is one booking per patient. Today is the day of the latest export seen.
+    The state is one booking per patient, in RocksDB. Today is the day of the latest export seen.
     """
 
     input_table = "longterm_list"
     keys = ("person_name", "hospital")
+    state_options = _STATE_ON_DISK
 
     def prepare(self, stream):
         dates = ("cz_date", "next_date", "exp_date")

@@ -25,15 +25,22 @@ class BatchLog:
     """Entries tagged with their ``batch``, which ``fold`` turns into the table's current rows.
 
     A batch writes only its own entries, however large the table is. After ``max_batches`` of them,
-    the entries are replaced by their fold.
+    the entries are replaced by their fold. A log that only grows is folded ``only_recent``: entries
+    that have been folded once are then never rewritten.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, fold: Fold = all_rows, max_batches: int = 32
+        self,
+        spark: SparkSession,
+        location: str,
+        fold: Fold = all_rows,
+        max_batches: int = 32,
+        only_recent: bool = False,
     ):
         self.table = VersionedTable(spark, location, F.col("batch"), regroup=False)
         self._fold = fold
         self._max_batches = max_batches
+        self._only_recent = only_recent
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been appended."""
@@ -45,12 +52,17 @@ class BatchLog:
             return
         tag = F.lit(batch_id).cast("long")
         self.table.write(rows.withColumn("batch", tag), batch=batch_id)
-        if len(self.table.partitions) > self._max_batches:
-            self.table.write(self.rows().withColumn("batch", tag), replacing=self.table.partitions)
+        due = self._batches(self.table.notes.get("folded", -1) + 1 if self._only_recent else 0)
+        if len(due) > self._max_batches:
+            folded = self._fold(self.table.read(due)).withColumn("batch", tag)
+            self.table.write(folded, replacing=due, folded=batch_id)
 
-    def entries(self) -> DataFrame:
-        """The entries before folding. Filter these first where only a few rows are needed."""
-        return self.table.read()
+    def _batches(self, since: int) -> list[str]:
+        return [name for name in self.table.partitions if int(name) >= since]
+
+    def entries(self, since: int = 0) -> DataFrame:
+        """The entries before folding; with ``since``, at least all from that batch on."""
+        return self.table.read(self._batches(since))
 
     def rows(self) -> DataFrame:
         """The table's current rows."""

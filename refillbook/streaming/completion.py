@@ -1,12 +1,12 @@
 """Tell when a streamed claim file has all lines up to its trailer, and is safe to process."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.fields import is_record
 from refillbook.operators.joins import skew_join
 from refillbook.sources.files import child
-from refillbook.sources.scratch import scratch_folder, stage
+from refillbook.sources.scratch import scratch_folder, stage_measured
 from refillbook.sources.tables import empty_table, table
 from refillbook.streaming.batch_log import BatchLog, latest_per
 from refillbook.streaming.job import StreamJob
@@ -15,7 +15,7 @@ from refillbook.streaming.replay import in_any_order, replay
 _LINE = ("file_id", "line_no", "received_at")
 _PROGRESS = (
     "file_id long, line_count long, first_received timestamp_ntz, trailer_line long, "
-    "covered_lines long, covered_at timestamp_ntz"
+    "covered_lines long, covered_at timestamp_ntz, last_line long, first_batch long"
 )
 
 
@@ -23,7 +23,8 @@ class CompletionStream(StreamJob):
     """Track for every file how many of the lines from 1 to its trailer have arrived, and when.
 
     A trailer can only move further down its file. So lines up to it are folded into the file's one
-    row of ``progress`` for good, and only lines beyond it are kept ``waiting``.
+    row of ``progress`` for good, and only lines beyond it are kept ``waiting``. These are read only
+    when the trailer of their own file moves, and only from the batch on in which it first came.
     """
 
     input_table = "claim_lines"
@@ -32,21 +33,33 @@ class CompletionStream(StreamJob):
         super().__init__(spark, state)
         self.progress = BatchLog(spark, child(state, "progress"), latest_per(["file_id"]))
         self.waiting = BatchLog(
-            spark, child(state, "waiting"), lambda lines: _beyond_trailer(lines, self._progress())
+            spark,
+            child(state, "waiting"),
+            lambda lines: _beyond_trailer(lines, self._progress(lines)),
+            only_recent=True,
         )
 
-    def _progress(self) -> DataFrame:
-        if self.progress.table.exists:
-            return self.progress.rows()
-        return empty_table(self.spark, _PROGRESS)
+    def _progress(self, lines: DataFrame) -> DataFrame:
+        """The progress so far of the files that some lines belong to."""
+        if not self.progress.table.exists:
+            return empty_table(self.spark, _PROGRESS)
+        files = lines.select("file_id").distinct()
+        return latest_per(["file_id"])(self.progress.entries().join(files, "file_id", "left_semi"))
 
     def apply(self, batch, batch_id):
         if self.progress.has(batch_id):
             return
         lines = self.as_table(batch.select(*_LINE, is_record("GO").alias("is_trailer")))
-        touched = stage(_with_batch_totals(self._progress(), lines))
+        touched, _, releasing = stage_measured(
+            _with_batch_totals(self._progress(lines), lines, batch_id),
+            since=F.min(F.when(F.col("releases"), F.col("first_batch"))),
+        )
         self.waiting.append(_beyond_trailer(lines, touched), batch_id)
-        self.progress.append(_covering(touched, lines, self.waiting.entries()), batch_id)
+        covered = _between(lines, touched, F.lit(0))
+        if releasing["since"] is not None:
+            waiting, moved = self.waiting.entries(releasing["since"]), touched.filter("releases")
+            covered = covered.union(_between(waiting, moved, F.col("trailer_before")))
+        self.progress.append(_covering(touched, covered), batch_id)
 
     def result(self):
         expected = F.when(F.col("trailer_line") < 1, 0).otherwise(F.col("trailer_line"))
@@ -61,13 +74,15 @@ class CompletionStream(StreamJob):
         )
 
 
-def _with_batch_totals(progress: DataFrame, lines: DataFrame) -> DataFrame:
-    """The batch's files with counts and trailer brought up to date, and the trailer before."""
+def _with_batch_totals(progress: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's files brought up to date, and whether a new trailer ``releases`` their lines."""
     totals = lines.groupBy("file_id").agg(
         F.count("*").alias("new_lines"),
         F.min("received_at").alias("new_first"),
         F.max(F.when(F.col("is_trailer"), F.col("line_no"))).alias("new_trailer"),
+        F.max("line_no").alias("new_last"),
     )
+    before = F.greatest("trailer_line", F.lit(0))
     return totals.join(progress, "file_id", "left").select(
         "file_id",
         (F.zeroifnull("line_count") + F.col("new_lines")).alias("line_count"),
@@ -75,7 +90,10 @@ def _with_batch_totals(progress: DataFrame, lines: DataFrame) -> DataFrame:
         F.greatest("trailer_line", "new_trailer").alias("trailer_line"),
         "covered_lines",
         "covered_at",
-        F.zeroifnull("trailer_line").alias("trailer_before"),
+        F.greatest("last_line", "new_last").alias("last_line"),
+        F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch"),
+        before.alias("trailer_before"),
+        ((F.col("new_trailer") > before) & (F.col("last_line") > before)).alias("releases"),
     )
 
 
@@ -84,24 +102,22 @@ def _beyond_trailer(lines: DataFrame, progress: DataFrame) -> DataFrame:
     return skew_join(lines, progress, ["file_id"], "left").filter(beyond).select(*_LINE)
 
 
-def _covering(touched: DataFrame, new_lines: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The touched files' progress, with the new and waiting lines that their trailer now covers."""
-    line_no, trailer = F.col("line_no"), F.col("trailer_line")
-    arrived = skew_join(new_lines, touched, ["file_id"]).filter(line_no.between(1, trailer))
-    released = skew_join(waiting, touched, ["file_id"]).filter(
-        line_no.between(F.col("trailer_before") + 1, trailer)
-    )
-    gains = (
-        arrived.select(*_LINE)
-        .union(released.select(*_LINE))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("gained"), F.max("received_at").alias("gained_at"))
+def _between(lines: DataFrame, progress: DataFrame, start: Column) -> DataFrame:
+    """The lines after ``start`` and up to their file's trailer."""
+    is_between = (F.col("line_no") > start) & (F.col("line_no") <= F.col("trailer_line"))
+    return skew_join(lines, progress, ["file_id"]).filter(is_between).select(*_LINE)
+
+
+def _covering(touched: DataFrame, covered: DataFrame) -> DataFrame:
+    """The touched files' progress, with the lines that their trailer newly covers."""
+    gains = covered.groupBy("file_id").agg(
+        F.count("*").alias("gained"), F.max("received_at").alias("gained_at")
     )
     return (
         touched.join(gains, "file_id", "left")
         .withColumn("covered_lines", F.zeroifnull("covered_lines") + F.zeroifnull("gained"))
         .withColumn("covered_at", F.greatest("covered_at", "gained_at"))
-        .drop("trailer_before", "gained", "gained_at")
+        .drop("trailer_before", "releases", "gained", "gained_at")
     )
 
 

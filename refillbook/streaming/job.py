@@ -4,12 +4,15 @@ from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from refillbook.sources.files import child
 from refillbook.sources.scratch import scratch_folder, short_lived_scratch
 from refillbook.sources.tables import SCHEMAS
 
+# By default, Spark would skip a file whose time of change is a week behind that of the newest.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """Follows Parquet files laid out as ``input_table``, and keeps all it knows under ``state``."""
@@ -21,6 +24,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.state = state
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The stream of what arrives in the inbox."""
+        return reader.schema(SCHEMAS[self.input_table]).parquet(inbox)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's own streaming operators do."""
         return stream
@@ -33,16 +40,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last batch."""
 
-    def start(self, inbox: str, **trigger: Any) -> StreamingQuery:
-        """Follow the inbox with a trigger such as ``processingTime="10 minutes"``."""
+    def start(self, inbox: str, batch_bytes: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Follow the inbox with a trigger such as ``processingTime="10 minutes"``.
+
+        With ``batch_bytes``, a batch takes about that much and leaves other files to the next.
+        """
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.spark):
                 self.apply(batch, batch_id)
 
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return (
-            self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
+            self.prepare(self.read(reader, inbox))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(apply_and_tidy)
             .option("checkpointLocation", child(self.state, "checkpoint"))
@@ -50,9 +62,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, batch_bytes: int | None = None) -> None:
         """Take in the files that are new in the inbox, and stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        self.start(inbox, batch_bytes, availableNow=True).awaitTermination()
 
     def as_table(self, batch: DataFrame) -> DataFrame:
         """A batch as a table of the job's own session, which can be read repeatedly and pruned."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.functions.dates import slash_text
 from refillbook.operators.joins import last_per_key, with_group_values
 from refillbook.plans.schedule.delta import EXCLUDED_CLINIC, PERSON_DAY, new_person_days
 from refillbook.plans.schedule.revision import LandedLines
@@ -14,14 +15,15 @@ from refillbook.plans.schedule.rows import (
     schedule_rows,
 )
 from refillbook.sources import inputs
-from refillbook.sources.claim_files import uploaded_claim_lines
+from refillbook.sources.claim_files import CLAIM_FILE_NAME, uploaded_claim_lines
 from refillbook.sources.files import child
 from refillbook.sources.inputs import Source
-from refillbook.sources.scratch import scratch_folder, stage
+from refillbook.sources.scratch import scratch_folder, stage, stage_measured
 from refillbook.sources.tables import tables
 from refillbook.streaming.batch_log import BatchLog
 from refillbook.streaming.job import StreamJob
 from refillbook.streaming.replay import in_order_of, replay
+from refillbook.streaming.uploads import UploadStream
 
 
 def _rows_in_force(entries: DataFrame) -> DataFrame:
@@ -58,15 +60,14 @@ class FlattenStream(StreamJob):
         return self.schedule.rows().select(*SCHEDULE_COLUMNS)
 
 
-class DeltaStream(StreamJob):
+class DeltaStream(UploadStream):
     """Emit each person's dispensing day once, from the first upload that has it.
 
-    Uploads must reach the inbox in the order of their ``upload_id``. The emitted rows are
-    themselves the memory of which person-days are known, so the two can't drift apart.
+    The inbox holds claim files in payer folders, or uploads that reach it in the order of their
+    ``upload_id``. The emitted rows are themselves the memory of which person-days are known, so the
+    two can't drift apart. A batch looks up only its own dispensing days in them and in the store.
     """
 
-    input_table = "claim_uploads"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -75,6 +76,7 @@ class DeltaStream(StreamJob):
         holidays: Source,
         store: Source,
         exclude: str = EXCLUDED_CLINIC,
+        claim_file_name: str = CLAIM_FILE_NAME,
     ):
         super().__init__(spark, state)
         self.master = inputs.drug_master(spark, master)
@@ -82,18 +84,23 @@ class DeltaStream(StreamJob):
         require_unique_codes(self.master)
         self.store = store
         self.exclude = exclude
-        self.emitted = BatchLog(spark, child(state, "new_rows"))
+        self.claim_file_name = claim_file_name
+        self.emitted = BatchLog(spark, child(state, "new_rows"), only_recent=True)
 
     def apply(self, batch, batch_id):
         if self.emitted.has(batch_id):
             return
+        lines = stage(uploaded_claim_lines(self.as_uploads(batch, batch_id), self.claim_file_name))
+        schedule, _, found = stage_measured(
+            schedule_rows(lines, self.master, self.holidays).select(*SCHEDULE_COLUMNS),
+            days=F.collect_set(slash_text("cz_date")),
+        )
         known = inputs.store_items(self.spark, self.store).select(*PERSON_DAY)
         if self.emitted.table.exists:
             known = known.union(self.emitted.entries().select(*PERSON_DAY))
+        on_these_days = known.filter(F.col("cz_date").isin(found["days"]))
 
-        lines = self.as_table(uploaded_claim_lines(batch))
-        schedule = schedule_rows(lines, self.master, self.holidays).select(*SCHEDULE_COLUMNS)
-        unknown = stage(new_person_days(schedule, known, self.exclude))
+        unknown = stage(new_person_days(schedule, on_these_days, self.exclude))
         firsts = with_group_values(unknown, PERSON_DAY, first_upload=F.min("file_id")).filter(
             F.col("person_name").isNull() | (F.col("file_id") == F.col("first_upload"))
         )

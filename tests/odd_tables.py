@@ -88,7 +88,8 @@ class Maker:
                 arrived = self.pick([received_at], [self.moment()])
                 rows.append((file_id, line_no, *place, arrived, text))
         self.random.shuffle(rows)
-        return rows
+        regular = ["RE,1,,,常連", "SH,1,1", "CZ,1,,5010903,1,28", "CZ,1,,5011001,1,28"]
+        return rows + [(99, n, 1, "tokyo", received_at, text) for n, text in enumerate(regular)]
 
     def claim_uploads(self):
         def line_bytes():
@@ -102,10 +103,12 @@ class Maker:
         contents += [b"\n\r\nA\rB\r", b"\x1a\x1a", b"A\n\xff"]
         folders = ["tokyo/CLAIMS.CYO", "national/CLAIMS.CYO"]
         others = ["draft/CLAIMS.CYO", "tokyo/CLAIMS.CYO.bak", "Tokyo/CLAIMS.CYO"]
-        return [
+        uploads = [
             (3 * index, "inbox/1/" + self.pick(folders, others, 0.15), content)
             for index, content in enumerate(contents)
         ]
+        whole = b'GO,7\n"RE",1\nSH,1,1\nCZ,1,,4310420,1,7\nIY,1,7,1\nGO,01'
+        return uploads + [(100 + n, f"inbox/2/{folders[n % 2]}", whole) for n in range(3)]
 
     def drug_master(self):
         names = [*MEDICINES, MEDICINES[0], None]

@@ -66,6 +66,31 @@ def test_streamed_delta_emits_a_person_day_from_its_first_upload(rows, data_dir)
     assert bag(rows) == bag(expected)
 
 
+@checks("stream_claim_inbox")
+def test_inbox_schedules_only_whole_and_new_files(rows, data_dir):
+    due, seen, expected = defaultdict(list), set(), []
+    for upload_id, day in over_decoded_uploads(data_dir, "schedule_rows", "file_id, next_date"):
+        due[upload_id].append(day)
+    for upload_id, path, content in sql_rows(data_dir, "FROM claim_uploads ORDER BY upload_id"):
+        payer = (found := re.fullmatch(r".*/(tokyo|national)/CLAIMS\.CYO", path)) and found[1]
+        records = [[*split_fields(text), ""] for text, _ in decoded_lines(content)]
+        declared = ["", *[fields[1] for fields in records if fields[0] == "GO"]][-1]
+        receipts = sum(fields[0] == "RE" for fields in records)
+        faults = {
+            "ignored": payer is None,
+            "empty": not records,
+            "incomplete": not re.fullmatch("[0-9]{1,9}", declared) or int(declared) != receipts,
+            "repeat": (payer, content) in seen,
+        }
+        status = next(filter(faults.get, faults), "accepted")
+        seen.add((payer, content))
+        days = due[upload_id] if status == "accepted" else []
+        ends = min(days, default=None), max(days, default=None)
+        expected.append((upload_id, payer, status, len(days), *ends))
+    assert {"accepted", "incomplete", "repeat"} <= {row[2] for row in expected}
+    assert bag(rows) == bag(expected)
+
+
 @checks("list_csv_import")
 def test_lists_survive_their_csv_files(rows, data_dir):
     def fits(row):
@@ -168,6 +193,7 @@ def test_regulars_who_are_not_on_the_sheet(rows, data_dir):
                 QUALIFY list_id = max(list_id) OVER (PARTITION BY pharmacy_id)"""
     listed = {(pharmacy_id, normal(name)) for pharmacy_id, name in sql_rows(data_dir, sheets)}
     expected = [row for row in sql_rows(data_dir, active) if (row[0], normal(row[1])) not in listed]
+    assert expected
     assert bag(rows) == bag(expected)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from refillbook.plans.schedule import revision
 from refillbook.plans.schedule.revision import ArrivalTable, LandedLines
 from refillbook.plans.schedule.rows import SCHEDULE_INPUTS
 from refillbook.sources.store import working_copy
@@ -15,11 +16,23 @@ from refillbook.sources.tables import tables
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
 from refillbook.streaming.batch_log import BatchLog, latest_per
 from refillbook.streaming.completion import CompletionStream
+from refillbook.streaming.inbox import InboxStream
 from refillbook.streaming.replay import in_any_order, replay
 from refillbook.streaming.schedule import DeltaStream, FlattenStream
 from refillbook.streaming.store import StoreStream
 from refillbook.streaming.usage import UsageStream
-from tests.helpers import Stop, arrow_table, bag, defined_rows, frame, list_row, lookups, receipt
+from tests.helpers import (
+    Stop,
+    arrow_table,
+    bag,
+    defined_rows,
+    frame,
+    list_row,
+    lookups,
+    receipt,
+    record_reads,
+    write_file,
+)
 
 VISIT = [receipt("P1"), "SH,1,1", "CZ,1,,4300402,1,7", "IY,1,610000001,1"]
 
@@ -73,6 +86,12 @@ def test_late_lines_correct_and_withdraw_schedule_rows(spark, stream):
     assert schedule({22: "SH,2,1"}) == bag([])
 
 
+@pytest.fixture
+def short_strips(monkeypatch):
+    monkeypatch.setattr(revision, "_STRIP_LINES", 10)
+
+
+@pytest.mark.usefixtures("short_strips")
 def test_lines_scattered_over_the_batches_give_the_same_schedule(spark, odd_dir, output):
     claims, *static = tables(spark, odd_dir, *SCHEDULE_INPUTS)
     job = FlattenStream(spark, output, *static)
@@ -80,14 +99,54 @@ def test_lines_scattered_over_the_batches_give_the_same_schedule(spark, odd_dir,
     assert bag(schedule) == bag(defined_rows(odd_dir, "claims_flatten"))
 
 
+@pytest.mark.usefixtures("short_strips")
 def test_a_running_file_is_flattened_again_only_from_its_last_receipt(spark, output):
     landed = LandedLines(spark, output)
     running_file = frame(spark, lines(VISIT * 12), "claim_lines")
     landed.land(running_file.withColumn("arrival", F.expr("(line_no + 1) div 20")), range(3))
-    revision = landed.revision(range(2, 3))
-    views = revision.views().groupBy("file_id").agg(F.min("line_no"), F.max("line_no"))
+    revised = landed.revision(range(2, 3))
+    views = revised.views().groupBy("file_id").agg(F.min("line_no"), F.max("line_no"))
     assert bag(views.drop("file_id")) == bag([(37, 38), (37, 48)])
-    assert not any("part=0" in path for path in revision.lines.inputFiles())
+    assert not any("part=0" in path for path in revised.lines.inputFiles())
+
+
+def test_two_distant_late_lines_revise_only_their_receipts(spark, output):
+    landed, is_late = LandedLines(spark, output), F.col("line_no").isin(8, 11_996)
+    long_file = frame(spark, lines(VISIT * 3000), "claim_lines")
+    landed.land(long_file.withColumn("arrival", is_late.cast("int")), range(2))
+    revised = landed.revision(range(1, 2)).lines.select("line_no")
+    assert bag(revised) == bag((n,) for n in [*range(5, 9), *range(11_993, 11_997)])
+
+
+def test_real_claim_files_are_judged_once_and_scheduled(spark, tmp_path, output):
+    whole, inbox = "\r\n".join([receipt("架空"), *VISIT[1:], "GO,1"]), tmp_path / "in box"
+    deliveries = [
+        {"1/tokyo": whole, "2/national": whole, "3/draft": whole, "4/tokyo": whole[:-4]},
+        {"5/tokyo": whole, "6/tokyo": "\x1a", "7/tokyo": ""},
+    ]
+    for delivery in deliveries:
+        for folder, content in delivery.items():
+            write_file(inbox / folder / "CLAIMS.CYO", content)
+        job = InboxStream(spark, output, *lookups(spark))
+        job.catch_up(str(inbox))
+
+    files = job.files.rows().orderBy("upload_id").collect()
+    assert [row.file_path.split("/")[-3] for row in files] == list("123456")
+    statuses = "accepted accepted ignored incomplete repeat empty"
+    assert [row.file_status for row in files] == statuses.split()
+    assert [row.schedule_rows for row in files] == [1, 1, 0, 0, 0, 0]
+    scheduled = job.schedule.rows().select("payer", "person_name", "next_date")
+    assert bag(scheduled) == bag((p, "架空", date(2018, 4, 9)) for p in ("tokyo", "national"))
+
+
+def test_the_delta_follows_real_claim_files_in_bounded_batches(spark, tmp_path, output):
+    for folder, name in (("1", "P1"), ("2", "P1"), ("3", "P2")):
+        content = "\n".join([receipt(name), *VISIT[1:]])
+        write_file(tmp_path / "inbox" / folder / "tokyo/CLAIMS.CYO", content)
+    job = DeltaStream(spark, output, *lookups(spark), frame(spark, [], "schedule_store"))
+    job.catch_up(str(tmp_path / "inbox"), batch_bytes=2 * len(content))
+    assert bag(job.result().select("person_name")) == bag([("P1",), ("P2",)])
+    assert job.emitted.has(1) and not job.emitted.has(2)
 
 
 def test_a_person_day_is_emitted_once_across_restarts(spark, stream):
@@ -141,6 +200,15 @@ def test_a_file_is_complete_once_all_lines_up_to_its_trailer_are_there(stream):
     assert progress({6: "GO,0"}, day=6) == (6, 1, None)
 
 
+def test_waiting_lines_are_read_only_when_their_trailer_moves(stream, monkeypatch):
+    deliver, opened = stream(CompletionStream), record_reads(monkeypatch, "waiting")
+    deliver(lines(VISIT))
+    deliver(lines({5: "CO"}) + lines(["YK", "GO,0"], file_id=2) + lines(["YK"], file_id=3))
+    assert opened == []
+    missing = deliver(lines({2: "GO,0"}, file_id=3)).result().select("file_id", "missing_lines")
+    assert opened == ["1"] and bag(missing) == bag([(1, None), (2, 0), (3, 0)])
+
+
 def test_usage_counts_no_file_twice(stream):
     deliver = stream(UsageStream)
     deliver(lines(VISIT), crash=True)
@@ -157,6 +225,15 @@ def test_a_log_is_compacted_without_changing_its_rows(spark, output):
     assert sorted(log.table.partitions) == ["2", "3"]
 
 
+def test_a_growing_log_folds_each_entry_once(spark, output):
+    log = BatchLog(spark, output, max_batches=1, only_recent=True)
+    for batch_id in range(5):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(log.table.partitions) == ["1", "3", "4"]
+    assert bag(log.rows()) == bag(spark.range(5))
+    assert bag(log.entries(since=3).drop("batch")) == bag(spark.range(2, 5))
+
+
 def test_settled_arrivals_are_merged_while_the_last_can_still_be_replaced(spark, output):
     arrivals = ArrivalTable(spark, output)
     arrivals.write(spark.range(4).toDF("arrival"), range(4))
