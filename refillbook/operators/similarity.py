@@ -1,4 +1,4 @@
-"""An exact edit-distance join that doesn't compare all pairs."""
+"""Find texts that are a few edits apart, without comparing all pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,19 @@ from pyspark.sql import functions as F
 from refillbook.operators.joins import skew_join
 
 
+def one_edit_keys(text: str, *block: Column) -> Column:
+    """Hashes of a text, whole and without each of its characters, each together with a block.
+
+    Two texts of a block that are one edit or one swap apart share such a key.
+    """
+
+    def key(left_out: Column) -> Column:
+        rest = F.concat(F.left(F.col(text), left_out), F.substr(F.col(text), left_out + 2))
+        return F.xxhash64(*block, rest)
+
+    return F.transform(F.sequence(F.lit(0), F.length(text)), key)
+
+
 def _piece(text: str, pieces: int, shift: Column) -> Column:
     """Piece number ``_piece`` of a text of ``_length`` cut into even pieces, read at a shift."""
     start, end = (F.floor((F.col("_piece") + edge) * F.col("_length") / pieces) for edge in (0, 1))

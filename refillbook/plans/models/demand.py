@@ -1,33 +1,31 @@
 """Each drug's weekly quantity over the next four weeks, for ordering stock.
 
 Most demand is refills, and the claims tell when the supplies now at hand run out. A linear model
-weighs these against the drug's recent level. It is fitted by making the same forecast from earlier
-Mondays, whose following weeks are already known.
+weighs these against the drug's recent level. It is fitted by making the same forecast from every
+fourth earlier Monday, as far back as the claims go; the weeks after those are already known.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.claims import dispensings
-from refillbook.plans.models.linear import feature_vector, weighted_sum
 from refillbook.plans.models.history import LONG_TERM_DAYS
+from refillbook.plans.models.linear import weighted_sum
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
-from refillbook.sources.scratch import scratch_folder, stage_measured
+from refillbook.sources.scratch import scratch_folder, stage, stage_measured
 from refillbook.sources.tables import table
 
 CUT_OFF = date(2019, 11, 4)
 HORIZON_WEEKS = 4
 RECENT_WEEKS = 12
-TRAINING_ORIGINS = 6
 
-_FEATURES = ("refill_level", "other_level", "due_in_week", "due_next_week")
-_UNTRAINED_WEIGHTS = {"refill_level": 1.0, "other_level": 1.0}
-_MIN_EXAMPLES = 100
+# The features, with the weights that simply carry the recent level forward.
+_LEVEL_WEIGHTS = {"refill_level": 1.0, "other_level": 1.0, "due_in_week": 0.0, "due_next_week": 0.0}
 
 
 def _total(condition: Column) -> Column:
@@ -40,28 +38,41 @@ def _runs_out_within_week_of(day: Column) -> Column:
     return at_hand & (F.pmod(F.datediff("cz_date", day), F.col("refill_days")) < 7)
 
 
-def drug_weeks(lines: DataFrame, origins: list[date]) -> DataFrame:
-    """Per origin, recently used drug and week ahead: what was known then, and what came true."""
+def drug_weeks(lines: DataFrame, cut_off: date) -> DataFrame:
+    """Per origin, recently used drug and week ahead: what was known then, and what came true.
+
+    The origins are the cut-off and every fourth Monday before it. A day's quantity goes only to
+    those that it bears on, so the work is linear however many years the claims span.
+    """
     refill_days = F.when(F.col("is_daily") & (F.col("days") >= LONG_TERM_DAYS), F.col("days"))
+    daily, _, span = stage_measured(
+        dispensings(lines)
+        .groupBy("drug_code", "cz_date", refill_days.alias("refill_days"))
+        .agg(F.sum("quantity").alias("quantity")),
+        first_day=F.min("cz_date"),
+    )
+    step, lead = 7 * HORIZON_WEEKS, F.datediff(F.lit(cut_off), "cz_date")
+    oldest_of_use = F.greatest("refill_days", F.lit(7 * RECENT_WEEKS))
+    steps_back = F.sequence(F.floor((lead - oldest_of_use) / step), F.ceil(lead / step))
+    known_weeks = F.datediff("origin", F.lit(span["first_day"] or cut_off)) / 7
+    recent_weeks = F.greatest(F.least(known_weeks, F.lit(RECENT_WEEKS)), F.lit(1))
+
     age, is_refill, week_start = F.col("age"), F.isnotnull("refill_days"), F.col("week_start")
     is_recent = age.between(1, 7 * RECENT_WEEKS)
-    oldest_of_use = F.greatest("refill_days", F.lit(7 * RECENT_WEEKS))
     weeks = F.array(*[F.date_add("origin", 7 * week) for week in range(HORIZON_WEEKS)])
     return (
-        dispensings(lines)
-        .groupBy("drug_code", "cz_date", refill_days.alias("refill_days"))
-        .agg(F.sum("quantity").alias("quantity"))
-        .withColumn("origin", F.explode(F.lit(origins)))
+        daily.withColumn("steps_back", F.explode(steps_back))
+        .withColumn("origin", F.date_sub(F.lit(cut_off), (F.col("steps_back") * step).cast("int")))
         .withColumn("age", F.datediff("origin", "cz_date"))
-        .filter(age.between(1 - 7 * HORIZON_WEEKS, oldest_of_use))
+        .filter((F.col("steps_back") >= 0) & age.between(1 - step, oldest_of_use))
         .withColumn("week_start", F.explode(weeks))
         .groupBy("origin", "drug_code", "week_start")
         .agg(
             F.max(is_recent).alias("is_in_use"),
             _total(F.trunc("cz_date", "week") == week_start).alias("actual_amount"),
             _total(age.between(1, 7)).alias("last_week"),
-            (_total(is_recent & is_refill) / RECENT_WEEKS).alias("refill_level"),
-            (_total(is_recent & ~is_refill) / RECENT_WEEKS).alias("other_level"),
+            (_total(is_recent & is_refill) / recent_weeks).alias("refill_level"),
+            (_total(is_recent & ~is_refill) / recent_weeks).alias("other_level"),
             _total(_runs_out_within_week_of(week_start)).alias("due_in_week"),
             _total(_runs_out_within_week_of(F.date_add(week_start, 7))).alias("due_next_week"),
         )
@@ -69,6 +80,16 @@ def drug_weeks(lines: DataFrame, origins: list[date]) -> DataFrame:
     )
 
 
+def fit_weights(examples: DataFrame) -> dict[str, float]:
+    """The least-squares weights. Where the examples leave them open, those nearest the level's."""
+    features = {name: F.col(name).cast("double") for name in _LEVEL_WEIGHTS}
+    columns = [*features.values(), F.col("actual_amount") - weighted_sum(features, _LEVEL_WEIGHTS)]
+    products = [F.zeroifnull(F.sum(row * column)) for row in columns[:-1] for column in columns]
+    sums = np.reshape(examples.agg(*products).first(), (len(features), -1))
+    corrections = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist()
+    return {name: _LEVEL_WEIGHTS[name] + change for name, change in zip(features, corrections)}
+
+
 def _root_mean_squared_error(forecast: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(forecast).cast("double") - F.col("actual_amount"), 2)))
 
@@ -83,22 +104,13 @@ def run_demand_forecast(
     """
     if cut_off.weekday() != 0:
         raise ValueError("the cut-off must be a Monday")
-    origins = [cut_off - timedelta(weeks=HORIZON_WEEKS * n) for n in range(TRAINING_ORIGINS + 1)]
+    weeks = stage(drug_weeks(inputs.claim_lines(spark, claims), cut_off))
     is_example = F.col("origin") < F.lit(cut_off)
-    weeks = stage_measured(
-        drug_weeks(inputs.claim_lines(spark, claims), origins),
-        examples=F.count_if(is_example & (F.col("actual_amount") != 0)),
-    )
-
-    features, weights = {name: F.col(name) for name in _FEATURES}, _UNTRAINED_WEIGHTS
-    if weeks.metrics["examples"] >= _MIN_EXAMPLES:
-        label = F.col("actual_amount").cast("double").alias("label")
-        training = weeks.rows.filter(is_example).select(feature_vector(features), label)
-        model = LinearRegression(fitIntercept=False, regParam=0.01, solver="normal").fit(training)
-        weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+    weights = fit_weights(weeks.filter(is_example))
 
+    features = {name: F.col(name) for name in weights}
     predicted = F.greatest(weighted_sum(features, weights), F.lit(0.0)).alias("predicted_amount")
-    forecast = weeks.rows.filter(~is_example).select(
+    forecast = weeks.filter(~is_example).select(
         "drug_code", "week_start", "actual_amount", predicted, "last_week"
     )
     run = Run(spark, output)

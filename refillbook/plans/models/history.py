@@ -22,15 +22,15 @@ def clipped(value: Column, low: int, high: int) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def with_history(visited: DataFrame) -> DataFrame:
+def with_history(visited: DataFrame, recent_visits: int = RECENT_VISITS) -> DataFrame:
     """Add how the patient has come back so far. The figures are null at a first visit.
 
-    ``delay`` is by how many days this visit came after the previous supply ran out. Over the recent
-    visits, ``returns`` counts the delays, ``usual_delay`` is their median, and ``late_share`` and
-    ``missed_share`` are the shares above zero and above the grace period.
+    ``delay`` is by how many days this visit came after the previous supply ran out. Over the last
+    ``recent_visits``, ``returns`` counts the delays, ``usual_delay`` is their median, and
+    ``late_share`` and ``missed_share`` are the shares above zero and above the grace period.
     """
     in_order = visit_order()
-    recent = in_order.rowsBetween(1 - RECENT_VISITS, 0)
+    recent = in_order.rowsBetween(1 - recent_visits, 0)
     ran_out = F.lag(F.date_add("cz_date", "supply_days")).over(in_order)
     delay, returns = F.col("delay"), F.count("delay").over(recent)
     delays = F.sort_array(F.collect_list("delay").over(recent))

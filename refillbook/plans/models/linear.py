@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refillbook.sources.scratch import stage_measured
+
 
 def feature_vector(features: Mapping[str, Column]) -> Column:
     """Numeric or boolean features as an ML vector, with 0 for null."""
@@ -28,14 +30,22 @@ def fit_probability(
 ) -> tuple[Column, dict[str, float]]:
     """Learn the probability of a boolean label; return it as an expression, and its weights.
 
-    Without examples of both labels, it is the smoothed share of positive ones.
+    Without examples of both labels, it is the smoothed share of positive ones. Equal examples are
+    counted first, so each step of the fit reads only the distinct ones.
     """
-    training = examples.select(feature_vector(features), label.cast("double").alias("label"))
-    total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    values = [_number(value).alias(name) for name, value in features.items()]
+    distinct, _, counts = stage_measured(
+        examples.groupBy(*values, label.cast("int").alias("label")).count(),
+        total=F.sum("count"),
+        positive=F.sum(F.col("count") * F.col("label")),
+    )
+    total, positive = counts["total"] or 0, counts["positive"] or 0
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2)), {}
 
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(training)
+    vector = feature_vector({name: F.col(name) for name in features})
+    regression = LogisticRegression(regParam=0.001, maxIter=50, weightCol="count")
+    model = regression.fit(distinct.select(vector, "label", "count"))
     weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
     weights["intercept"] = model.intercept
     return 1 / (1 + F.exp(-weighted_sum(features, weights))), weights

@@ -1,13 +1,14 @@
 """Which persons in claims, lists and the store are the same patient, and which are namesakes.
 
 Claims with a member number tell who the patients are. Lists, the store and the other claims have
-only weaker clues, such as a name at a hospital. A clue points to a patient if that patient alone
-has it, so a clue that namesakes share points to nobody. This gives each person at most one
-candidate per kind of clue, without ever comparing the members of a group in pairs.
-
-A logistic model then weighs the clues for and against each candidate. It learns from the claims
-themselves: some receipts are set aside, seen as a list or the store would see them, and matched
-against the rest, where their member number tells whether a candidate is right.
+only weaker clues, such as a name, or a name one edit away, at a hospital. A clue points to a
+patient if that patient alone has it, so a clue that namesakes share points to nobody. This gives
+each person at most one candidate per clue, without ever comparing the members of a group in pairs.
+
+A logistic model then weighs the clues for and against each candidate, and how far the names are
+apart. It learns from the claims themselves: some receipts are set aside, seen as a list or the
+store would see them, now and then with a mistyped name, and matched against the rest, where their
+member number tells whether a candidate is right.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.names import nfkc
 from refillbook.operators.joins import skew_join
+from refillbook.operators.similarity import one_edit_keys
 from refillbook.plans.models.linear import fit_probability
 from refillbook.plans.patients.identity import insured_receipts, with_cluster
 from refillbook.session import concurrently
@@ -42,9 +44,12 @@ CLUES = {
     "given_name_at_both": ("given_name", "pharmacy_id", "hospital"),
     "birth_at_pharmacy": ("birth", "sex", "pharmacy_id"),
 }
+# Clues that a name shares with those one edit away, and the place within which they are sought.
+NEAR_CLUES = {"near_name_at_hospital": "hospital", "near_name_at_pharmacy": "pharmacy_id"}
 
-_RECORD = ("source", *PERSON, "patient", "mentions")
-_SHARED, _NOBODY = "shared", "nobody"
+_NAME_FORMS = ("normal_name", "given_name")
+_RECORD = ("source", *PERSON, "patient", "mentions", *_NAME_FORMS)
+_KINDS = (*CLUES, *NEAR_CLUES)
 
 
 def _one_in(count: int, *columns: str) -> Column:
@@ -82,44 +87,67 @@ def person_records(lines: DataFrame, lists: DataFrame, items: DataFrame) -> Data
     return _with_name_forms(counted.agg(F.count("*").alias("mentions")))
 
 
-def _clues() -> Column:
-    """One row for each kind of clue that a person has all the values for."""
-    clues = [
-        F.when(
-            F.concat(*fields).isNotNull(),
-            F.struct(F.lit(kind).alias("kind"), F.concat_ws("\x00", *fields).alias("clue")),
-        )
-        for kind, fields in CLUES.items()
+def _with_clues(persons: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``clue``, a hash, of each ``kind`` that a person has all the values for."""
+    exact = [
+        F.when(F.concat(*fields).isNotNull(), F.array(F.xxhash64(*fields)))
+        for fields in CLUES.values()
+    ]
+    near = [
+        F.when(F.isnotnull(place), one_edit_keys("normal_name", F.col(place)))
+        for place in NEAR_CLUES.values()
     ]
-    return F.inline(F.array_compact(F.array(*clues)))
+    by_kind = persons.select(*columns, F.posexplode(F.array(*exact, *near)).alias("kind", "clues"))
+    return by_kind.select(*columns, "kind", F.explode("clues").alias("clue"))
 
 
 def candidates(persons: DataFrame, known: DataFrame) -> DataFrame:
-    """Each person once per ``candidate`` that a clue points to, or once with null.
+    """Each person once per ``candidate`` among the ``known`` that a clue points to, or with null.
 
-    ``owners`` tells for each of the person's clues whom it points to among the ``known`` persons.
+    ``pointers`` lists the clues that point to the candidate, with the distance of the names.
+    ``kinds`` and ``shared_kinds`` have a bit for each kind of clue that the person has, and for
+    each that several patients share.
     """
     first, last = F.min("patient"), F.max("patient")
     owners = (
-        known.select("patient", _clues())
-        .groupBy("kind", "clue")
-        .agg(F.when(first == last, first).otherwise(_SHARED).alias("owner"))
+        _with_clues(known, "patient", "normal_name")
+        .groupBy("clue", "kind")
+        .agg(F.when(first == last, first).alias("owner"), F.min("normal_name").alias("owner_name"))
     )
-    owner = F.struct("kind", F.coalesce("owner", F.lit(_NOBODY)))
-    patients = F.array_except(F.map_values("owners"), F.lit([_SHARED, _NOBODY]))
+    longer = F.greatest(F.length("normal_name"), F.length("owner_name"), F.lit(1))
+    distance = (F.levenshtein("normal_name", "owner_name") / longer).alias("distance")
+    pointer = F.when(F.isnotnull("owner"), F.struct("kind", "owner", distance))
+    kind_bit = F.expr("shiftleft(1, kind)")
+    is_shared = F.isnull("owner") & F.isnotnull("owner_name")
     return (
-        skew_join(persons.select("*", _clues()), owners, ["kind", "clue"], "left")
-        .groupBy(*_RECORD, "normal_name")
-        .agg(F.map_from_entries(F.collect_set(owner)).alias("owners"))
-        .withColumn("candidate", F.explode_outer(patients))
+        skew_join(_with_clues(persons, *_RECORD), owners, ["clue", "kind"], "left")
+        .groupBy(*_RECORD)
+        .agg(
+            F.collect_set(pointer).alias("pointers"),
+            F.bit_or(kind_bit).alias("kinds"),
+            F.bit_or(F.when(is_shared, kind_bit).otherwise(0)).alias("shared_kinds"),
+        )
+        .withColumn("candidate", F.explode_outer(F.array_distinct("pointers.owner")))
+        .withColumn("pointers", F.filter("pointers", lambda to: to["owner"] == F.col("candidate")))
     )
 
 
 def _features() -> dict[str, Column]:
-    owner, candidate = F.col("owners"), F.col("candidate")
-    speaks_for = {f"{kind}_for": owner[kind] == candidate for kind in CLUES}
-    speaks_against = {f"{kind}_against": ~owner[kind].isin(candidate, _SHARED) for kind in CLUES}
-    return speaks_for | speaks_against
+    features = {"name_distance": F.array_min("pointers.distance")}
+    for number, kind in enumerate(_KINDS):
+        speaks_for = F.array_contains("pointers.kind", number)
+        is_telling = F.expr(f"bit_get(kinds & ~shared_kinds, {number}) = 1")
+        features |= {f"{kind}_for": speaks_for, f"{kind}_against": is_telling & ~speaks_for}
+    return features
+
+
+def _sometimes_mistyped(persons: DataFrame) -> DataFrame:
+    """Replace one character in every eighth name, as happens when names are typed by hand."""
+    place = F.pmod(F.hash("source", *PERSON), F.greatest(F.length("normal_name"), F.lit(1))) + 1
+    mistyped = F.overlay("normal_name", F.lit("\N{GETA MARK}"), place)
+    name = F.when(_one_in(8, "source", *PERSON), mistyped).otherwise(F.col("normal_name"))
+    given_name = F.right(name, F.length("given_name"))
+    return persons.withColumns({"normal_name": name, "given_name": given_name})
 
 
 def _practice_candidates(known: DataFrame) -> DataFrame:
@@ -133,14 +161,15 @@ def _practice_candidates(known: DataFrame) -> DataFrame:
         for field in PERSON
     }
     practice = known.filter("set_aside").withColumn("source", F.explode(F.lit(list(SOURCE_FIELDS))))
-    return candidates(practice.withColumns(seen_by_source), known.filter(~F.col("set_aside")))
+    seen = _sometimes_mistyped(practice.withColumns(seen_by_source))
+    return candidates(seen, known.filter(~F.col("set_aside")))
 
 
 def _best_matches(scored: DataFrame, min_probability: float) -> DataFrame:
     """One row per person with the likeliest candidate as ``match``, if it is likely enough."""
     is_likely = F.col("candidate").isNotNull() & (F.col("probability") >= min_probability)
     match = F.max(F.when(is_likely, F.struct("probability", "candidate")))
-    return scored.groupBy(*_RECORD, "normal_name").agg(match.alias("match"))
+    return scored.groupBy(*_RECORD).agg(match.alias("match"))
 
 
 def _held_out_quality(matches: DataFrame, known: DataFrame) -> dict[str, float | None]:
@@ -165,8 +194,10 @@ def run_patient_matching(
 ) -> JobResult:
     """Give every person in claims, lists and store a ``patient_id``, and write them as ``persons``.
 
-    ``matched_by`` is member_no, model or nothing; unmatched persons share an id if they agree in
-    normal name, birth date and hospital. Reports precision and recall on held-out patients.
+    ``matched_by`` is member_no, model or nothing. Unmatched persons share an id if they agree in
+    normal name and birth date, or without one in normal name and hospital. Claims without a member
+    number are settled first, so that lists and the store are matched to their patients too. Reports
+    precision and recall on the receipts that were set aside from held-out patients.
     """
     records = stage(
         person_records(
@@ -176,10 +207,11 @@ def run_patient_matching(
         )
     )
     known = records.filter(F.col("patient").isNotNull())
-    practice, open_cases = concurrently(
+    unknown, is_claim = records.filter(F.col("patient").isNull()), F.col("source") == "claims"
+    practice, uninsured_cases = concurrently(
         spark,
         lambda: stage(_practice_candidates(known)),
-        lambda: stage(candidates(records.filter(F.col("patient").isNull()), known)),
+        lambda: stage(candidates(unknown.filter(is_claim), known)),
     )
     is_held_out = _one_in(5, "patient")
     examples = practice.filter(~is_held_out & F.col("candidate").isNotNull())
@@ -189,11 +221,17 @@ def run_patient_matching(
     def best_matches(cases: DataFrame) -> DataFrame:
         return _best_matches(cases.withColumn("probability", probability), min_probability)
 
-    own_id = F.md5(F.to_json(F.struct("normal_name", "birth", "hospital")))
-    matched = best_matches(open_cases).select(
+    def settled(cases: DataFrame) -> DataFrame:
+        hospital = F.when(F.isnull("birth"), F.col("hospital")).alias("hospital")
+        own_id = F.md5(F.to_json(F.struct("normal_name", "birth", hospital)))
+        return best_matches(cases).withColumn("patient", F.coalesce("match.candidate", own_id))
+
+    uninsured = stage(settled(uninsured_cases))
+    patients = known.unionByName(uninsured, allowMissingColumns=True)
+    matched = uninsured.union(settled(candidates(unknown.filter(~is_claim), patients))).select(
         "source",
         *PERSON,
-        F.coalesce("match.candidate", own_id).alias("patient_id"),
+        F.col("patient").alias("patient_id"),
         "mentions",
         F.when(F.isnull("match"), "nothing").otherwise("model").alias("matched_by"),
         "match.probability",
@@ -204,9 +242,13 @@ def run_patient_matching(
         F.lit(1.0).alias("probability"),
     )
     run = Run(spark, output)
-    quality = _held_out_quality(best_matches(practice.filter(is_held_out)), known)
+    persons, quality = concurrently(
+        spark,
+        lambda: run.write("persons", insured.unionByName(matched)),
+        lambda: _held_out_quality(best_matches(practice.filter(is_held_out)), known),
+    )
     run.note(**quality, weights=weights)
-    return run.finish(run.write("persons", insured.unionByName(matched)).rows)
+    return run.finish(persons.rows)
 
 
 def patient_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.calendar import GRACE_DAYS
+from refillbook.plans.models.history import (
+    LONG_TERM_DAYS,
+    RECENT_VISITS,
+    TRAINING_END,
+    clipped,
+    with_history,
+)
 from refillbook.plans.models.linear import fit_probability
-from refillbook.plans.models.history import LONG_TERM_DAYS, TRAINING_END, clipped, with_history
 from refillbook.plans.patients.visits import VISIT_KEY, stage_with_today, visits, with_outcomes
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
@@ -40,13 +46,16 @@ def run_no_show_model(
     holidays: Source,
     output: str,
     training_end: date = TRAINING_END,
+    recent_visits: int = RECENT_VISITS,
 ) -> JobResult:
     """Learn from the visits that expired before a day, and score the later ones.
 
     Writes ``risks`` for the visits whose outcome is known by now, and reports the area under the
     ROC curve on them. ``pending_risks`` has the other visits, whose patients are worth a call.
+    Habits change, so they are judged by a patient's last ``recent_visits``.
     """
-    history, today = stage_with_today(with_history(visits(inputs.claim_lines(spark, claims))))
+    visited = visits(inputs.claim_lines(spark, claims))
+    history, today = stage_with_today(with_history(visited, recent_visits))
     labelled = with_outcomes(history, today, inputs.holidays(spark, holidays)).withColumn(
         "is_missed", F.col("outcome") == "missed"
     )

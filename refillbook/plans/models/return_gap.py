@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.plans.models.history import LONG_TERM_DAYS, TRAINING_END, clipped, with_history
+from refillbook.plans.models.history import (
+    LONG_TERM_DAYS,
+    RECENT_VISITS,
+    TRAINING_END,
+    clipped,
+    with_history,
+)
 from refillbook.plans.patients.visits import VISIT_KEY, visits
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
@@ -31,19 +37,24 @@ def _with_kind(history: DataFrame) -> DataFrame:
     )
 
 
-def predict_gaps(lines: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
+def predict_gaps(
+    lines: DataFrame,
+    training_end: date = TRAINING_END,
+    recent_visits: int = RECENT_VISITS,
+    min_examples: int = MIN_EXAMPLES,
+) -> DataFrame:
     """The visits from ``training_end`` on, with ``predicted_gap`` and, if known, ``actual_gap``.
 
     The prediction is the days supplied plus the median delay that followed earlier visits of the
     same kind; the median is what minimises the absolute error. A kind with too few examples falls
     back on a coarser one, and finally on the days supplied.
     """
-    history = stage(_with_kind(with_history(visits(lines)))).withColumn(
+    history = stage(_with_kind(with_history(visits(lines), recent_visits))).withColumn(
         "actual_gap", F.datediff("return_date", "cz_date")
     )
     examples = history.filter(F.col("return_date") < F.lit(training_end))
     next_delay = F.col("actual_gap") - F.col("supply_days")
-    learned = F.when(F.count("*") >= MIN_EXAMPLES, F.median(next_delay))
+    learned = F.when(F.count("*") >= min_examples, F.median(next_delay))
 
     scored = history.filter(F.col("cz_date") >= F.lit(training_end))
     delays = [f"delay_{level}" for level in range(len(_KINDS))]
@@ -55,13 +66,21 @@ def predict_gaps(lines: DataFrame, training_end: date = TRAINING_END) -> DataFra
 
 
 def run_return_gap_model(
-    spark: SparkSession, claims: Source, output: str, training_end: date = TRAINING_END
+    spark: SparkSession,
+    claims: Source,
+    output: str,
+    training_end: date = TRAINING_END,
+    recent_visits: int = RECENT_VISITS,
+    min_examples: int = MIN_EXAMPLES,
 ) -> JobResult:
     """Predict the days until each later visit's return, and write them as ``gaps``.
 
-    Reports the mean absolute error of the model, and of simply predicting the days supplied.
+    Reports the mean absolute error of the model, and of simply predicting the days supplied. A
+    patient's habit is judged by their last ``recent_visits``, and a kind of visit gets a median of
+    its own once it has ``min_examples``.
     """
-    gaps = predict_gaps(inputs.claim_lines(spark, claims), training_end)
+    lines = inputs.claim_lines(spark, claims)
+    gaps = predict_gaps(lines, training_end, recent_visits, min_examples)
     run = Run(spark, output)
     written = run.write(
         "gaps",

@@ -1,6 +1,8 @@
 """Models beat their baselines on held-out rows, and never look into the future."""
 
+from collections import defaultdict
 from datetime import date
+from unicodedata import normalize
 
 import numpy as np
 import pytest
@@ -108,28 +110,86 @@ def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, medium_dir, ou
     assert sizes == list(np.bincount(persons.segment))
 
 
-def test_matching_follows_spellings_and_keeps_namesakes_apart(spark, medium_dir, output):
+@pytest.fixture(scope="module")
+def matched_persons(spark, medium_dir, tmp_path_factory):
+    """The sample persons and a few made-up ones, with the patients that the model gives them."""
     names = "claim_lines", "longterm_list", "schedule_store"
     lines, lists, items = tables(spark, medium_dir, *names)
-    # Two made-up namesakes, whom only their hospital tells apart outside the claims.
     texts = [receipt("架空　同名", "甲病院", birth="3500101"), "HO,,,1"]
     texts += [receipt("架空　同名", "乙病院", birth="4100101"), "HO,,,2"]
+    texts += [receipt("試験　太郎丸", "甲病院", birth="3400101"), "HO,,,3"]
+    texts += [receipt("無番　花子", "甲病院", birth="3300101")]
     claims = [(-1, line_no, 1, "tokyo", None, text) for line_no, text in enumerate(texts)]
+    written = [("架空 同名 ", hospital) for hospital in ("甲病院", "乙病院", "丙病院")]
+    written += [("試験　太朗丸", "甲病院"), ("無番　花子", "甲病院")]
     listed = [
-        list_row(-1, row_no, person_name="架空 同名 ", hospital=hospital, pharmacy_id=1)
-        for row_no, hospital in enumerate(["甲病院", "乙病院", "丙病院"])
+        list_row(-1, row_no, person_name=name, hospital=hospital, pharmacy_id=1)
+        for row_no, (name, hospital) in enumerate(written)
     ]
-    result = matching.run_patient_matching(
+    return matching.run_patient_matching(
         spark,
         lines.union(frame(spark, claims, "claim_lines")),
         lists.union(frame(spark, listed, "longterm_list")),
         items,
-        output,
-    )
+        str(tmp_path_factory.mktemp("matching")),
+    ).rows.collect()
+
 
-    assert result.report["precision"] >= 0.98 and result.report["recall"] >= 0.98
-    namesakes = result.rows.filter(F.col("person_name").contains("同名"))
-    patients = by_key(namesakes.select("source", "hospital", "patient_id"), 2)
+def test_matching_follows_spellings_and_keeps_namesakes_apart(matched_persons):
+    namesakes = [row for row in matched_persons if "同名" in row.person_name]
+    patients = {(row.source, row.hospital): row.patient_id for row in namesakes}
     assert patients["list", "甲病院"] == patients["claims", "甲病院"]
     assert patients["list", "乙病院"] == patients["claims", "乙病院"]
     assert len(set(patients.values())) == 3
+
+
+@pytest.mark.parametrize("family_name", ["試験", "無番"], ids=["mistyped", "uninsured"])
+def test_a_list_row_finds_its_claims(matched_persons, family_name):
+    own = [row for row in matched_persons if row.person_name.startswith(family_name)]
+    assert sorted(row.source for row in own) == ["claims", "list"]
+    assert own[0].patient_id == own[1].patient_id
+
+
+def test_matching_agrees_with_staff_more_than_equal_names_do(matched_persons, medium_dir):
+    patients = defaultdict(set)
+    for row in matched_persons:
+        patients[row.source, row.person_name, row.hospital, row.birth].add(row.patient_id)
+    judged = """
+        SELECT (source_a, person_name_a, hospital_a, birth_a),
+               (source_b, person_name_b, hospital_b, birth_b), verdict = 'same'
+        FROM person_reviews WHERE verdict IN ('same', 'different')"""
+    pairs = [pair for pair in sql_rows(medium_dir, judged) if {*pair[:2]} <= patients.keys()]
+
+    def precision_and_recall(labels):
+        outcomes = bag((same, bool(labels(a) & labels(b))) for a, b, same in pairs)
+        right = outcomes[True, True]
+        return right / (right + outcomes[False, True]), right / (right + outcomes[True, False])
+
+    by_model = precision_and_recall(patients.get)
+    by_name = precision_and_recall(lambda side: {normalize("NFKC", side[1]).replace(" ", "")})
+    assert len(pairs) > 100 and min(by_model) >= 0.95
+    assert by_model[0] > by_name[0] and by_model[1] > by_name[1]
+
+
+def test_a_hot_name_at_a_hot_hospital_gives_few_candidates(spark):
+    crowd = spark.range(3000).selectExpr(
+        "'claims' AS source",
+        "if(id < 1000, 'abc', 'ab' || id) AS person_name",
+        "string(id) AS birth",
+        "'1' AS sex",
+        "1L AS pharmacy_id",
+        "'H1' AS hospital",
+        "string(id) AS patient",
+        "1L AS mentions",
+        "person_name AS normal_name",
+        "person_name AS given_name",
+    )
+    found = matching.candidates(crowd, crowd).select("patient", "candidate")
+    assert bag(found) == bag((str(n), str(n)) for n in range(3000))
+
+
+def test_the_forecast_is_fitted_on_however_few_examples_there_are(spark):
+    schema = ", ".join(f"{name} double" for name in [*demand._LEVEL_WEIGHTS, "actual_amount"])
+    one = demand.fit_weights(frame(spark, [(0, 2, 0, 0, 6)], schema))
+    assert list(one.values()) == pytest.approx([1, 3, 0, 0])
+    assert list(demand.fit_weights(frame(spark, [], schema)).values()) == [1, 1, 0, 0]
