@@ -2,8 +2,9 @@
 
 A transcript comes as rows of ``conv_id``, ``position`` and ``text``, each with any number of whole
 lines. Rows are read in blocks of consecutive positions, so no task needs all of a long transcript.
-Each block of such a transcript reports its best score between any two states; these decide the
-states at the blocks' borders, and the path is as likely as that of one Viterbi pass.
+Each block of such a transcript reports its best score between any two states. These are combined up
+a tree and decide the states at the blocks' borders on the way down, so the path is as likely as
+that of one Viterbi pass.
 """
 
 import re
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from refillbook.llm.ragged import Ragged
 from refillbook.llm.tables import or_empty
-from refillbook.llm.tasks import ship_library
 from refillbook.llm.turn_model import (
     BLANK,
     FURTHER,
@@ -25,9 +25,11 @@ from refillbook.llm.turn_model import (
     OPENING,
     STATES_PER_ROLE,
     TurnModel,
+    chained,
     viterbi,
 )
-from refillbook.sources.scratch import stage
+from refillbook.sources.scratch import stage, stage_measured
+from refillbook.sources.shipping import ship_library
 
 ROLES = ("user", "assistant", "system")
 BLOCK_POSITIONS = 256
@@ -41,6 +43,8 @@ _MARKER = (
 _BLANKS = " \t\n\x0b\x0c\r"
 _FEATURES = 4
 _CATEGORIES = 4096
+# Where a whole transcript starts; it may end in any state.
+_OUTER_BORDERS = {"entry": LEAD_IN, "last": None, "turns_before": 0}
 _TURN = {"opened": pa.int32(), "role": pa.string(), "first": pa.int32(), "count": pa.int32()}
 
 
@@ -124,34 +128,53 @@ def _each_block(features: pa.Array) -> list[np.ndarray]:
     return [blocks[row].reshape(-1, _FEATURES) for row in range(len(blocks))]
 
 
-def _borders(blocks: DataFrame, model: TurnModel) -> DataFrame:
-    """For blocks of longer transcripts: the ``entry`` and ``last`` state, and ``turns_before``."""
-    states = len(model.moves)
+def _with_outer_borders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(at).cast("long") for name, at in _OUTER_BORDERS.items()})
 
+
+def _in_several(rows: DataFrame, part: str) -> DataFrame:
+    """The ``conv_id`` of each transcript that has more than one ``part``."""
+    return rows.groupBy("conv_id").agg((F.min(part) < F.max(part)).alias("cut")).filter("cut")
+
+
+def _borders(passages: DataFrame, states: int, fan_in: int) -> DataFrame:
+    """From each block's ``passage``: its ``entry`` and ``last`` state, and ``turns_before``."""
+
+    def in_order(node: pa.Table) -> np.ndarray:
+        return Ragged.from_arrow(node["passage"]).values.reshape(-1, 2, states, states)
+
+    def upward(node: pa.Table) -> pa.Table:
+        whole = chained(in_order(node.sort_by("block"))).ravel()
+        return pa.table([node["conv_id"][:1], node["node"][:1], [whole]], names)
+
+    def downward(node: pa.Table) -> pa.Table:
+        node = node.sort_by("block")
+        start, end, before = (node[name][0].as_py() for name in _OUTER_BORDERS)
+        scores, opens = in_order(node).swapaxes(0, 1)
+        last = viterbi(scores, start or LEAD_IN, end)
+        entry = [start or LEAD_IN, *last[:-1]]
+        opened = opens[np.arange(len(last)), entry, last].astype(np.int64)
+        borders = [entry, last, (before or 0) + np.cumsum(opened) - opened]
+        return pa.table([node["conv_id"], node["block"], *borders], [*names[:2], *_OUTER_BORDERS])
+
+    names, nodes = passages.columns, passages.withColumn("node", F.expr(f"block div {fan_in:d}"))
+    bordered = _with_outer_borders(nodes)
+    schema = bordered.drop("passage", "node").schema.toNullable()
+    longer = stage_measured(_in_several(nodes, "node"))
+    if longer.row_count:
+        upper = nodes.join(longer.rows, "conv_id", "left_semi").groupBy("conv_id", "node")
+        outer = _borders(stage(upper.applyInArrow(upward, passages.schema)), states, fan_in)
+        bordered = nodes.join(outer.withColumnRenamed("block", "node"), ["conv_id", "node"], "left")
+    return stage(bordered.groupBy("conv_id", "node").applyInArrow(downward, schema))
+
+
+def _passages(blocks: DataFrame, model: TurnModel) -> DataFrame:
     @F.arrow_udf("array<double>")
     def passage(features: pa.Array) -> pa.Array:
-        found = [np.ravel(model.passage(lines)) for lines in _each_block(features)]
+        found = [model.passage(lines).ravel() for lines in _each_block(features)]
         return pa.array(found, pa.list_(pa.float64()))
 
-    def join_up(passages: pa.Table) -> pa.Table:
-        passages = passages.sort_by("block")
-        values = Ragged.from_arrow(passages["passage"]).values.reshape(-1, 2, states, states)
-        last = viterbi(values[:, 0], LEAD_IN)
-        entry = [LEAD_IN, *last[:-1]]
-        opened = values[np.arange(len(last)), 1, entry, last].astype(np.int64)
-        borders = {"entry": entry, "last": last, "turns_before": np.cumsum(opened) - opened}
-        return pa.table({name: passages[name] for name in ("conv_id", "block")} | borders)
-
-    longer = blocks.groupBy("conv_id").count().filter(F.col("count") > 1)
-    id_type = blocks.schema["conv_id"].dataType.simpleString()
-    return (
-        blocks.join(stage(longer), "conv_id", "left_semi")
-        .select("conv_id", "block", passage("features").alias("passage"))
-        .groupBy("conv_id")
-        .applyInArrow(
-            join_up, f"conv_id {id_type}, block long, entry long, last long, turns_before long"
-        )
-    )
+    return stage(blocks.select("conv_id", "block", passage("features").alias("passage")))
 
 
 def _turn_parts(blocks: DataFrame, model: TurnModel) -> DataFrame:
@@ -189,18 +212,18 @@ def parse_transcripts(
         .agg(_lines(F.array_join(in_order, "\n")).alias("lines"))
         .withColumn("features", F.flatten(F.transform("lines", _line_features)))
     )
-    borders, keys = stage(_borders(blocks, model)), ["conv_id", "block"]
-    free = {"entry": LEAD_IN, "last": None, "turns_before": 0}
-    whole = blocks.join(borders, keys, "left_anti").withColumns(
-        {name: F.lit(value).cast("long") for name, value in free.items()}
-    )
-    parts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
-    rejoined = (
-        _turn_parts(blocks.join(borders, keys), model)
-        .groupBy("conv_id", "turn", "role")
-        .agg(F.array_join(parts, "\n").alias("text"))
-    )
-    turns = _turn_parts(whole, model).drop("block").union(rejoined)
+    longer = stage_measured(_in_several(blocks, "block"))
+    whole = _with_outer_borders(blocks.join(longer.rows, "conv_id", "left_anti"))
+    turns = _turn_parts(whole, model).drop("block")
+    if longer.row_count:
+        cut = blocks.join(longer.rows, "conv_id", "left_semi")
+        borders = _borders(_passages(cut, model), len(model.moves), max(block_positions, 16))
+        parts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
+        turns = turns.union(
+            _turn_parts(blocks.join(borders, ["conv_id", "block"]), model)
+            .groupBy("conv_id", "turn", "role")
+            .agg(F.array_join(parts, "\n"))
+        )
     return turns.withColumn("text", _trimmed(F.col("text")))
 
 

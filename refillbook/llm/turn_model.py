@@ -30,6 +30,21 @@ def viterbi(steps: Iterable[np.ndarray], entry: int, last: int | None = None) ->
     return path[::-1]
 
 
+def chained(passages: Iterable[np.ndarray]) -> np.ndarray:
+    """The passage over several that follow each other.
+
+    A passage holds, by (entry, last state), the best path's score and the turns that it opens.
+    """
+    passages = iter(passages)
+    best, opened = next(passages)
+    for scores, opens in passages:
+        through = best[:, :, None] + scores
+        via = through.argmax(axis=1)
+        opened = np.take_along_axis(opened, via, axis=1) + np.take_along_axis(opens, via, axis=0)
+        best = through.max(axis=1)
+    return np.stack([best, opened])
+
+
 def _roles_and_kinds(states: int) -> tuple[np.ndarray, np.ndarray]:
     role, kind = np.divmod(np.arange(states) - 1, STATES_PER_ROLE)
     return role, kind + 1
@@ -73,16 +88,10 @@ class TurnModel:
         """The likeliest states of lines that follow state ``entry``, and end in ``last`` if set."""
         return viterbi((self.moves + scores for scores in self.line_scores(lines)), entry, last)
 
-    def passage(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By (entry, last state): the best path's score over the lines, and the turns it opens."""
-        states = len(self.moves)
-        opens = _roles_and_kinds(states)[1] == OPENING
-        best, opened = np.where(np.eye(states), 0, -np.inf), np.zeros((states, states), np.int64)
-        for scores in self.line_scores(lines):
-            through = best[:, :, None] + (self.moves + scores)
-            opened = np.take_along_axis(opened, through.argmax(axis=1), axis=1) + opens
-            best = through.max(axis=1)
-        return best, opened
+    def passage(self, lines: np.ndarray) -> np.ndarray:
+        """The passage over some lines, as :func:`chained` takes it."""
+        opens = np.broadcast_to(_roles_and_kinds(len(self.moves))[1] == OPENING, self.moves.shape)
+        return chained((self.moves + scores, 1.0 * opens) for scores in self.line_scores(lines))
 
     def turns(self, path: list[int]) -> list[tuple[int, str, int, int]]:
         """Cut a path into (turns opened so far, role, first line from 1, number of lines)."""
