@@ -67,6 +67,7 @@ class Line(NamedTuple):
     text: str
     linked: int
     mark: int
+    is_title: bool = False
 
 
 @dataclass(slots=True)
@@ -84,7 +85,7 @@ class _Element:
     furniture: _Furniture | None = None
     mark: int = UNMARKED
     in_link: bool = False
-    in_heading: bool = False
+    heading: str = ""
     block_depth: int = 0
     texts_before: int = 0
     blank_lines: int = 1
@@ -145,7 +146,7 @@ class _Page:
             _Furniture(parent.furniture, tag == "form") if is_furniture else parent.furniture,
             max(mark, parent.mark),
             parent.in_link or tag == "a",
-            parent.in_heading or tag in _HEADINGS,
+            tag if tag in _HEADINGS else parent.heading,
             len(self.stack) if tag in _BLOCKS else parent.block_depth,
             self.texts,
         )
@@ -211,6 +212,7 @@ def page_lines(markup: str) -> list[Line]:
             continue
         runs = [(text, element) for text, element in part if element.shown]
         if text := " ".join("".join(text for text, _ in runs).split()):
-            links = "".join(run for run, at in runs if at.in_link and not at.in_heading)
-            lines.append(Line(text, len(" ".join(links.split())), runs[0][1].mark))
+            links = "".join(run for run, at in runs if at.in_link and not at.heading)
+            linked, first = len(" ".join(links.split())), runs[0][1]
+            lines.append(Line(text, linked, first.mark, first.heading == "h1"))
     return lines

@@ -59,7 +59,12 @@ def main_text(markup: str, window: int = 3, surge_share: float = 0.5) -> str:
     top_mark = max((line.mark for line in lines if line.text), default=UNMARKED)
     lines = _without_inner_blanks(lines, top_mark, window)
     spans = content_spans([_length(line, top_mark) for line in lines], window, surge_share)
-    return "\n".join(lines[at].text for span in spans for at in span if lines[at].text)
+    kept = [lines[at] for span in spans for at in span if lines[at].text]
+    if kept and not any(line.is_title for line in kept):
+        # A title is too short to surge, and often stands just outside the element of its text.
+        before = [line for line in lines[: spans[0].start] if line.text]
+        kept = [line for line in before[-1:] if line.is_title] + kept
+    return "\n".join(line.text for line in kept)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.5) -> DataFrame:
