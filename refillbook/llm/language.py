@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.llm.ragged import HASH_MULTIPLIER, Ragged, code_points, split_words
-from refillbook.llm.tasks import SLICE_BYTES, ship_library, task_text, text_function, text_slices
+from refillbook.llm.tasks import SLICE_BYTES, task_text, text_function, text_slices
+from refillbook.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 

@@ -13,9 +13,10 @@ from refillbook.functions.columns import ColumnOrName
 from refillbook.llm.factorization import SparseRows, fit_machine, margins, probability
 from refillbook.llm.ragged import Ragged
 from refillbook.llm.tables import join_side, or_empty
-from refillbook.llm.tasks import ship_library, task_text, text_slices
+from refillbook.llm.tasks import task_text, text_slices
 from refillbook.llm.text_features import FEATURE_COUNT, text_features
 from refillbook.sources.scratch import stage_measured
+from refillbook.sources.shipping import ship_library
 
 _SHARD_EXAMPLES = 2048
 
@@ -74,13 +75,15 @@ def fit_quality_model(
     mean, and repeated documents once. A model that had no examples scores everything 0.5.
     """
     given = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality")
-    chosen = stage_measured(
+    labelled, count, _ = stage_measured(
         given.join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # Only about twice as many as are wanted can have the lowest lots, and reach the final sort.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = labelled.filter(lot * count <= 2 * max_examples)
+    chosen = stage_measured(contenders.orderBy(lot, "doc_id").limit(max_examples))
     draw = F.xxhash64("doc_id", "text", *metadata)
     described = _from_features(
         docs.sparkSession, metadata, _as_lists, "features array<int>, values array<float>"

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from refillbook.llm.ragged import Ragged, as_list, spans, split_words
-from refillbook.llm.tasks import ship_library, task_text, text_slices
+from refillbook.llm.tasks import task_text, text_slices
+from refillbook.sources.shipping import ship_library
 
 TOKEN_TYPE = np.dtype("<u4")
 

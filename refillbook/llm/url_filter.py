@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from refillbook.functions.columns import ColumnOrName
 from refillbook.llm.ragged import as_list
 from refillbook.llm.tables import or_empty
-from refillbook.llm.tasks import ship_library, task_text
+from refillbook.llm.tasks import task_text
 from refillbook.operators.joins import skew_join
 from refillbook.sources.scratch import stage_measured
+from refillbook.sources.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 
