@@ -29,6 +29,8 @@ _EM_STEPS = 12
 # The share of n-grams, and of whole words, that a language is taken to borrow from the others.
 _BORROWED_NGRAMS = 0.01
 _BORROWED_WORDS = 0.02
+# Some scripts have no spaces, so a longer run of letters counts as that many words.
+_WORD_BYTES = 16
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -40,22 +42,25 @@ class LanguageModel(NamedTuple):
 
 
 class _Spelling(NamedTuple):
-    """Where words have a letter or end, and for each order the n-grams that end there."""
+    """Where words have a letter or end, and for each order the n-grams that end there.
+
+    A word's ``weight`` is the number of words that it stands for, and 0 without a letter.
+    """
 
     places: Ragged
     ngrams: list[np.ndarray]
-    has_letter: np.ndarray
+    weight: np.ndarray
 
 
 def _spell(words: pa.Array) -> _Spelling:
     """Hash the lower-cased n-grams of words. All but letters and marks is a word boundary."""
     points = code_points(words)
     used = np.bincount(points.values)
-    lowered, is_letter = np.zeros(len(used), np.uint64), np.zeros(len(used), bool)
+    lowered, letter_bytes = np.zeros(len(used), np.uint64), np.zeros(len(used), np.int8)
     for point in np.flatnonzero(used):
         kind = unicodedata.category(chr(point))[0]
         lowered[point] = ord(chr(point).lower()[0]) if kind in "LM" else 0
-        is_letter[point] = kind == "L"
+        letter_bytes[point] = len(chr(point).encode()) if kind == "L" else 0
 
     symbols = lowered[points.values]
     in_word = np.roll(symbols, 1) > 0
@@ -64,7 +69,8 @@ def _spell(words: pa.Array) -> _Spelling:
     for order in range(_ORDER):
         hashes = (np.roll(hashes, 1) * in_word + symbols * _ORDER + (order + 1)) * HASH_MULTIPLIER
         ngrams.append((hashes[counted] >> np.uint64(64 - _BUCKET_BITS)).astype(np.intp))
-    return _Spelling(points.where(counted), ngrams, points.sums(is_letter[points.values]) > 0)
+    size = points.sums(letter_bytes[points.values])
+    return _Spelling(points.where(counted), ngrams, np.maximum(size > 0, size / _WORD_BYTES))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +185,8 @@ def _identify(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array
     if model.languages:
         words = split_words(texts)
         spelling = _spell(words.distinct)
-        bags, counts = words.texts.where(spelling.has_letter[words.texts.values]).tally()
-        readable = bags.sizes > 0
+        bags, counts = words.texts.where(spelling.weight[words.texts.values] > 0).tally()
+        readable, counts = bags.sizes > 0, counts * spelling.weight[bags.values]
         uses = Ragged(counts.astype(np.float32), bags.sizes[readable])
         likelihoods = _word_likelihoods(model, spelling).take(bags.values, axis=1)
         shares[readable, :-1] = select_mixtures(likelihoods, uses, penalty).T

@@ -49,6 +49,11 @@ def test_mixed_documents_get_their_languages_and_shares(spark, model):
     assert found[3].languages == [("north", 1.0)]
 
 
+def test_text_without_spaces_counts_by_its_length(spark, model):
+    (row,) = identified(spark, model, [prose(1, 200, "east").replace(" ", "") + " " + prose(1, 20)])
+    assert [entry.lang for entry in row.languages] == ["east", "north"]
+
+
 def test_odd_texts(spark, model):
     late_majority = prose(1, 1000) + " " + (prose(1, 1000, "east") + " ") * 400
     texts = [None, "", " \n", "12 + 3 = 15!", "КАРОНИ", late_majority, "未知"]
