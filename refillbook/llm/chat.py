@@ -145,7 +145,8 @@ def _borders(passages: DataFrame, states: int, fan_in: int) -> DataFrame:
 
     def upward(node: pa.Table) -> pa.Table:
         whole = chained(in_order(node.sort_by("block"))).ravel()
-        return pa.table([node["conv_id"][:1], node["node"][:1], [whole]], names)
+        place = {"conv_id": node["conv_id"][:1], "block": node["node"][:1]}
+        return pa.table(place | {"passage": [whole]})
 
     def downward(node: pa.Table) -> pa.Table:
         node = node.sort_by("block")
@@ -154,10 +155,11 @@ def _borders(passages: DataFrame, states: int, fan_in: int) -> DataFrame:
         last = viterbi(scores, start or LEAD_IN, end)
         entry = [start or LEAD_IN, *last[:-1]]
         opened = opens[np.arange(len(last)), entry, last].astype(np.int64)
-        borders = [entry, last, (before or 0) + np.cumsum(opened) - opened]
-        return pa.table([node["conv_id"], node["block"], *borders], [*names[:2], *_OUTER_BORDERS])
+        turns_before = (before or 0) + np.cumsum(opened) - opened
+        borders = {"entry": entry, "last": last, "turns_before": turns_before}
+        return pa.table({"conv_id": node["conv_id"], "block": node["block"]} | borders)
 
-    names, nodes = passages.columns, passages.withColumn("node", F.expr(f"block div {fan_in:d}"))
+    nodes = passages.withColumn("node", F.expr(f"block div {fan_in:d}"))
     bordered = _with_outer_borders(nodes)
     schema = bordered.drop("passage", "node").schema.toNullable()
     longer = stage_measured(_in_several(nodes, "node"))

@@ -4,7 +4,6 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from typing import NamedTuple
 
 # How closely a page itself marks text as its content.
@@ -95,7 +94,6 @@ class _Element:
         return self.furniture is None or self.furniture.wraps_content
 
 
-@lru_cache(maxsize=1024)
 def _named_as(tag: str, attributes: str) -> tuple[bool, int]:
     """Whether an element is named as furniture, and how it marks its text."""
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}

@@ -48,7 +48,7 @@ def edited(text, edits, draw):
 
 @pytest.fixture
 def meetings(monkeypatch):
-    """For each round of comparisons, the number of documents in each of its tasks."""
+    """For each pass of comparisons, the number of documents in each of its tasks."""
     sizes, compare = [], near_dedup.map_groups
 
     def counting(rows, key, *arguments):
