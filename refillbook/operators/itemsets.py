@@ -6,14 +6,20 @@ sets. Here sets grow one item at a time, and only while they can still be freque
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import skew_join
 from refillbook.operators.partitions import spread
 from refillbook.sources.scratch import stage
 
 _ITEM_RANGE = 2**31
+_HEADS_PER_PART = 16
+
+
+def _from(place: ColumnOrName) -> Column:
+    return F.slice("rest", place, F.size("rest"))
 
 
 def frequent_sets(memberships: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -23,7 +29,7 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, max_size: int) -> Da
 
     A basket is kept as prefixes, each with the items that extend it to a frequent set. Rare items
     come first, which keeps these lists short, and none is longer than the number of frequent items.
-    Each prefix is a row of its own, so a very large basket is spread over all tasks.
+    A long list is dealt out in parts before it is extended, so all tasks share a very large basket.
     """
     singles = stage(
         memberships.groupBy("item")
@@ -41,12 +47,15 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, max_size: int) -> Da
             .agg(F.sort_array(F.collect_list("next")).alias("rest"))
             .filter(F.size("rest") > 1)
         )
-        heads = lists.select("*", F.posexplode("rest").alias("index", f"item_{size - 1}"))
+        starts = F.sequence(F.lit(1), F.size("rest") - 1, F.lit(_HEADS_PER_PART))
+        parts = lists.withColumn("start", F.explode(starts)).withColumn("rest", _from("start"))
+        heads = spread(parts, "basket", *prefix, "start").select(
+            "*", F.posexplode(F.slice("rest", 1, _HEADS_PER_PART)).alias("at", f"item_{size - 1}")
+        )
         prefix = [*prefix, f"item_{size - 1}"]
-        tails = heads.select(
-            "basket", *prefix, F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
-        ).filter(F.size("rest") > 0)
-        tails = spread(tails, "basket", *prefix)
+        tails = heads.filter(F.col("at") + 1 < F.size("rest")).select(
+            "basket", *prefix, _from(F.col("at") + 2).alias("rest")
+        )
         candidates = (stage(tails) if size < max_size else tails).select(
             "basket", *prefix, F.explode("rest").alias("next")
         )
