@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refillbook.operators.claims import receipt_headers
 from refillbook.operators.joins import skew_join
 from refillbook.plans.claims.repeats import CLAIM_KEY, SUBMISSION_ORDER
-from refillbook.plans.schedule.revision import ArrivalTable, LandedLines
+from refillbook.plans.schedule.revision import ArrivalTable, LandedLines, Revision
 from refillbook.plans.schedule.rows import (
     SCHEDULE_COLUMNS,
     SCHEDULE_INPUTS,
@@ -146,14 +146,17 @@ class ScheduleTable:
             lambda: self._receipts.write(receipts, numbers),
         )
 
-    def _superseded(self, numbers: range, revised: DataFrame) -> DataFrame:
+    def _superseded(self, numbers: range, revision: Revision) -> DataFrame:
         """Receipts with ``superseded_at``, the first arrival to hold a later one of their claim.
 
-        Only claims with a ``revised`` receipt are looked at. However many receipts a claim has,
+        Only claims with a new or revised receipt are looked at. However many receipts a claim has,
         they are reduced to the last of each arrival before they are gathered.
         """
         receipts = self._receipts.read(range(numbers.stop))
-        claims = receipts.join(revised, list(_RECEIPT), "left_semi").select(*CLAIM_KEY).distinct()
+        revised = self._receipts.read(range(numbers.start)).join(
+            revision.receipts_from_before(numbers.start), list(_RECEIPT), "left_semi"
+        )
+        claims = self._receipts.read(numbers).unionByName(revised).select(*CLAIM_KEY).distinct()
         submissions = skew_join(receipts, claims, CLAIM_KEY, "left_semi").withColumn(
             "submission", F.struct(*SUBMISSION_ORDER)
         )
@@ -176,7 +179,7 @@ class ScheduleTable:
         by_lines, superseded = concurrently(
             self.spark,
             lambda: stage(revision.schedule_changes(master, holidays)),
-            lambda: stage(self._superseded(numbers, revision.receipts())),
+            lambda: stage(self._superseded(numbers, revision)),
         )
         while_counting = (
             skew_join(by_lines, superseded, _RECEIPT, "left")

@@ -70,9 +70,10 @@ class Revision(NamedTuple):
             "2 * view_no + is_old AS file_id", "line_no", "line_text", "arrival", "file_id AS own"
         )
 
-    def receipts(self) -> DataFrame:
-        """The ``file_id`` and ``re_line`` of the receipts that are new or may have changed."""
-        return self.lines.filter(is_record("RE")).selectExpr("file_id", "line_no AS re_line")
+    def receipts_from_before(self, arrival: int) -> DataFrame:
+        """The ``file_id`` and ``re_line`` of the earlier receipts that may have changed."""
+        headers = self.lines.filter((F.col("landed_in") < arrival) & is_record("RE"))
+        return headers.selectExpr("file_id", "line_no AS re_line")
 
     def schedule_changes(self, master: DataFrame, holidays: DataFrame) -> DataFrame:
         """The schedule rows that each ``arrival`` adds, with ``weight`` 1, or withdraws, with -1.

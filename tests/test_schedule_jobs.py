@@ -12,11 +12,16 @@ from refillbook.plans.schedule.flatten import run_flatten
 from refillbook.plans.schedule.increment import run_list_increment
 from refillbook.plans.schedule.publish import run_publish
 from refillbook.plans.schedule.refresh import ScheduleTable, run_refresh
-from refillbook.plans.schedule.rows import RepeatedDrugCodeError, require_unique_codes
+from refillbook.plans.schedule.rows import (
+    SCHEDULE_INPUTS,
+    RepeatedDrugCodeError,
+    require_unique_codes,
+)
 from refillbook.plans.schedule.store_checks import run_spot_check
 from refillbook.sources import text_files
 from refillbook.sources.runs import latest_run
 from refillbook.sources.store import ItemStore, working_copy
+from refillbook.sources.tables import tables
 from refillbook.sources.versioned import MissingTableError
 from tests.helpers import (
     CLAIM_FILE,
@@ -26,6 +31,7 @@ from tests.helpers import (
     Stop,
     bag,
     claim_frame,
+    defined_rows,
     frame,
     item,
     list_frame,
@@ -255,6 +261,14 @@ def test_refresh_takes_any_cut_of_one_month_into_runs(spark, output):
     assert [arrival.line_count for arrival in ScheduleTable(spark, output).applied] == [6, 5, 1]
 
 
+def test_lines_scattered_over_the_runs_give_the_table_of_one_run(spark, odd_dir, output):
+    lines, *static = tables(spark, odd_dir, *SCHEDULE_INPUTS)
+    for run in range(3):
+        share = lines.filter(f"pmod(hash(file_id, line_no), 3) = {run}")
+        result = run_refresh(spark, share, *static, output)
+    assert bag(result.rows) == bag(defined_rows(odd_dir, "schedule_table_refresh"))
+
+
 def test_refresh_reads_only_the_months_that_lose_rows(spark, output, monkeypatch):
     lines = arriving(1, visit("march", "4300301") + visit("again") + visit("april"), 4)
     schedule, opened = ScheduleTable(spark, output), record_reads(monkeypatch, "rows")
