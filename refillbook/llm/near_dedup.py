@@ -54,8 +54,7 @@ def _with_component(rows: DataFrame, components: Written, name: str = "component
 def _into_blocks(members: DataFrame, group: Column, block_weight: int) -> Written:
     """Give documents a ``block``. Light groups share blocks whole; a heavy one is ``split``."""
     members, _, total = stage_measured(members.withColumn("group", group), weight=F.sum("weight"))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared_blocks = max(ceil((total["weight"] or 0) / block_weight), tasks)
+    shared_blocks = ceil((total["weight"] or 1) / block_weight)
     parts = F.ceil(F.col("group_weight") / block_weight)
     own = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), parts))
     block = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_blocks)))
