@@ -18,8 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.llm.ragged import HASH_MULTIPLIER, Ragged, code_points, split_words
-from refillbook.llm.tasks import SLICE_BYTES, task_text, text_function, text_slices
-from refillbook.sources.shipping import ship_library
+from refillbook.llm.tasks import (
+    SLICE_BYTES,
+    prepare_text_tasks,
+    task_text,
+    text_function,
+    text_slices,
+)
 
 UNDETERMINED = "und"
 
@@ -103,7 +108,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
     if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} language labels")
 
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     cells = (
         examples.select(number.alias("language"), task_text("text").alias("text"))

@@ -13,10 +13,9 @@ from refillbook.functions.columns import ColumnOrName
 from refillbook.llm.factorization import SparseRows, fit_machine, margins, probability
 from refillbook.llm.ragged import Ragged
 from refillbook.llm.tables import join_side, or_empty
-from refillbook.llm.tasks import task_text, text_slices
+from refillbook.llm.tasks import prepare_text_tasks, task_text, text_slices
 from refillbook.llm.text_features import FEATURE_COUNT, text_features
 from refillbook.sources.scratch import stage_measured
-from refillbook.sources.shipping import ship_library
 
 _SHARD_EXAMPLES = 2048
 
@@ -39,7 +38,7 @@ def _from_features(
     function: Callable[[SparseRows], pa.Array],
     result_type: str,
 ) -> Column:
-    ship_library(spark)
+    prepare_text_tasks(spark)
 
     @F.arrow_udf(result_type)
     def from_features(texts: pa.Array, hashes: pa.Array) -> pa.Array:

@@ -15,7 +15,19 @@ from refillbook.llm.tables import or_empty
 from refillbook.operators.partitions import spread
 from refillbook.sources.shipping import ship_library
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the library, and keep batches for Python small unless the session sets their size.
+
+    Both ends hold a batch outside the executor's heap. Its size changes no result.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
 
 
 def map_groups(
@@ -36,11 +48,16 @@ def task_text(text: ColumnOrName) -> Column:
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut an array into runs of whole texts, each of at most ``size`` bytes plus one text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    """Cut an array into even runs of whole texts, of about ``size`` bytes each.
+
+    The memory that Arrow needed for one run goes back to the system before the next.
+    """
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    total = ends.max(initial=1)
+    cuts = np.flatnonzero(np.diff((ends - 1) * round(total / size) // total)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -50,7 +67,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[ColumnOrName], Column]:
     """A column function from one that maps an array of texts to an array of results."""
-    ship_library(spark)
+    prepare_text_tasks(spark)
 
     @F.arrow_udf(result_type)
     def by_slices(texts: pa.Array) -> pa.Array:

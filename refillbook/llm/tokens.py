@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from refillbook.llm.ragged import Ragged, as_list, spans, split_words
-from refillbook.llm.tasks import task_text, text_slices
-from refillbook.sources.shipping import ship_library
+from refillbook.llm.tasks import prepare_text_tasks, task_text, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -49,7 +48,7 @@ class WordEncoder(TextEncoder):
     It remembers the first words that it meets, among which the frequent ones are sure to be.
     """
 
-    slice_bytes = 4 << 20
+    slice_bytes = 2 << 20
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -120,7 +119,7 @@ def token_pieces(
     A null or empty text is the end id alone. Repeated rows and rows without an id are encoded like
     any other, and further columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(
         Path(tokenizer_file).read_text(encoding="utf-8")
     )
