@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 # How closely a page itself marks text as its content.
@@ -43,6 +43,17 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" doesn't say what the element itself is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# A class such as "content-sidebar" may name the wrapper of both columns.
+_SIDE_WORDS = frozenset({"side", "sidebar"})
+_PAGE_WORDS = frozenset("content layout main page".split())
+# Headings that announce reader comments, or a box of other furniture.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?P<comments>(?:\d+ |readers?'? |user )?comments|\d+ (?:comment|reply|replies|responses?)"
+    r"|leave a (?:comment|reply))"
+    r"|advertisements?|sponsored(?: content| links)?|share this|most (?:popular|read)"
+    r"|(?:related|recent|popular) (?:articles|links|posts|stories))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 # Whatever is left open runs to the end of the page, which keeps the scan linear.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -71,10 +82,13 @@ class Line(NamedTuple):
 
 @dataclass(slots=True)
 class _Furniture:
-    """An element named as furniture. One that proves to wrap the content is none after all."""
+    """An element named as furniture. One that proves to wrap the content is none after all.
+
+    Where the name leaves doubt, holding one of the ``cleared_by`` elements is proof enough.
+    """
 
     outer: "_Furniture | None"
-    is_form: bool
+    cleared_by: frozenset[str] = frozenset()
     wraps_content: bool = False
 
 
@@ -87,35 +101,65 @@ class _Element:
     heading: str = ""
     block_depth: int = 0
     texts_before: int = 0
+    in_code: bool = False
     blank_lines: int = 1
+    # For a section that only a heading opens: that heading. An equal or higher one ends it.
+    opened_by: str = ""
 
     @property
     def shown(self) -> bool:
         return self.furniture is None or self.furniture.wraps_content
 
 
-def _named_as(tag: str, attributes: str) -> tuple[bool, int]:
-    """Whether an element is named as furniture, and how it marks its text."""
-    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+def _name_words(tag: str, values: dict[str, str], parent: _Element) -> set[str]:
+    """The words by which a page says what an element is.
+
+    Classes in code only colour it, and the id of a heading is made from its text.
+    """
+    in_heading = tag in _HEADINGS or parent.heading
+    keys = () if parent.in_code else ("class", "role", "itemprop", *(() if in_heading else ("id",)))
     words = {tag} & {"article", "main"}
-    for name in names.split():
+    for name in " ".join(values.get(key, "") for key in keys).split():
         parts = {part.lower().rstrip("0123456789") for part in _NAME_WORD.findall(name)}
         if parts.isdisjoint(_QUALIFIERS):
             words |= parts
-    hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
-    is_furniture = bool(hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS)
+    heads_content = parent.mark and (in_heading or tag in ("th", "thead", "tr"))
+    return words - {"header"} if heads_content else words
+
+
+def _proofs_of_content(reasons: set[str], words: set[str], parent: _Element) -> frozenset[str]:
+    """The elements that would show, for all the reasons to think so, that this is no furniture."""
+    proofs = frozenset()
+    if reasons == {"form"}:
+        proofs = frozenset({"article", "h1"})
+    elif reasons == {"header"} and parent.mark == ARTICLE:
+        proofs = _HEADINGS
+    elif reasons <= _SIDE_WORDS and words & _PAGE_WORDS:
+        proofs = frozenset({"h1"})
+    return proofs if parent.shown else proofs & parent.furniture.cleared_by
+
+
+def _named_as(tag: str, attributes: str, parent: _Element) -> tuple[_Furniture | None, int]:
+    """The furniture that an element is or lies in, and how the element marks its text."""
+    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+    words = _name_words(tag, values, parent)
     mark = ARTICLE if words & _ARTICLE_WORDS else MAIN if "main" in words else UNMARKED
-    return is_furniture and tag not in ("html", "body"), mark if tag in _LAYOUT else UNMARKED
+    reasons, furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS, parent.furniture
+    if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
+        reasons.add("hidden")
+    if reasons and tag not in ("html", "body"):
+        furniture = _Furniture(furniture, _proofs_of_content(reasons, words, parent))
+    return furniture, mark if tag in _LAYOUT else UNMARKED
 
 
 def _clear_wrappers(element: _Element) -> None:
-    """What holds the main element or an article's title is no furniture, nor a page-wide form."""
+    """What holds the main element, an article's title or other proof of content is no furniture."""
     wrapper = element.furniture
-    is_title = element.tag == "h1" and wrapper and (element.mark or wrapper.is_form)
-    while (is_title or element.tag == "main") and wrapper and not wrapper.wraps_content:
-        wrapper.wraps_content = True
-        wrapper = wrapper.outer
+    is_content = element.tag == "main" or (element.tag == "h1" and element.mark)
+    if wrapper and (is_content or element.tag in wrapper.cleared_by):
+        while wrapper and not wrapper.wraps_content:
+            wrapper.wraps_content = True
+            wrapper = wrapper.outer
 
 
 @dataclass(slots=True)
@@ -136,17 +180,20 @@ class _Page:
         ended = {"p", *_ENDED_BY.get(tag, ())} if tag in _BLOCKS else ()
         while self.stack[self.stack[-1].block_depth].tag in ended:
             self.close_down_to(self.stack[-1].block_depth)
+        while tag in _HEADINGS and tag <= self.stack[-1].opened_by:
+            self.close_down_to(len(self.stack) - 1)
 
         parent = self.stack[-1]
-        is_furniture, mark = _named_as(tag, attributes)
+        furniture, mark = _named_as(tag, attributes, parent)
         element = _Element(
             tag,
-            _Furniture(parent.furniture, tag == "form") if is_furniture else parent.furniture,
+            furniture,
             max(mark, parent.mark),
             parent.in_link or tag == "a",
             tag if tag in _HEADINGS else parent.heading,
             len(self.stack) if tag in _BLOCKS else parent.block_depth,
             self.texts,
+            parent.in_code or tag in ("code", "pre"),
         )
         _clear_wrappers(element)
         self.stack.append(element)
@@ -155,6 +202,7 @@ class _Page:
             self.parts.append(element)
 
     def end(self, tag: str) -> None:
+        subheading = self.runs if tag == self.stack[-1].heading != "h1" else None
         if tag in _BLOCKS:
             self.end_line()
         only_styles_text = tag not in _BLOCKS and tag not in _FURNITURE_TAGS
@@ -163,6 +211,21 @@ class _Page:
             if only_styles_text and self.stack[-1].tag in _BLOCKS:
                 return
             self.close_down_to(len(self.stack) - 1)
+        if subheading:
+            self.follow_heading(tag, subheading)
+
+    def follow_heading(self, tag: str, runs: list[tuple[str, _Element]]) -> None:
+        """Hide a heading that announces furniture, with its comments or the box that it opens."""
+        named = _FURNITURE_HEADING.fullmatch(_joined(runs))
+        if not named:
+            return
+        parent = self.stack[-1]
+        section = replace(parent, tag="", furniture=_Furniture(parent.furniture), opened_by=tag)
+        runs[:] = [(text, section) for text, _ in runs]
+        opens_box = parent.tag in ("div", "section", "td") and self.texts == parent.texts_before + 1
+        if named["comments"] or opens_box:
+            self.stack.append(section)
+            self.open_tags[section.tag] += 1
 
     def close_down_to(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -181,6 +244,10 @@ class _Page:
         self.runs = []
 
 
+def _joined(runs: list[tuple[str, _Element]]) -> str:
+    return " ".join("".join(text for text, _ in runs).split())
+
+
 def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
@@ -209,8 +276,8 @@ def page_lines(markup: str) -> list[Line]:
             lines += [Line("", 0, part.mark)] * (part.blank_lines * part.shown)
             continue
         runs = [(text, element) for text, element in part if element.shown]
-        if text := " ".join("".join(text for text, _ in runs).split()):
-            links = "".join(run for run, at in runs if at.in_link and not at.heading)
-            linked, first = len(" ".join(links.split())), runs[0][1]
+        if text := _joined(runs):
+            links = [(run, at) for run, at in runs if at.in_link and not at.heading]
+            linked, first = len(_joined(links)), runs[0][1]
             lines.append(Line(text, linked, first.mark, first.heading == "h1"))
     return lines

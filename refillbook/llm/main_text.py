@@ -9,20 +9,22 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from refillbook.llm.html_lines import UNMARKED, Line, page_lines
+from refillbook.llm.html_lines import ARTICLE, UNMARKED, Line, page_lines
 from refillbook.llm.ragged import as_list
 from refillbook.llm.tasks import text_function
 
-# A line with a larger share of link text is a menu entry, and has no length.
+# Outside an article, a line with a larger share of link text is a menu entry, and has no length.
 _MENU_LINK_SHARE = 0.6
 # Text that the page marks as its content counts this many times.
 _MARKED_WEIGHT = 20
 
 
 def _length(line: Line, top_mark: int) -> int:
+    if line.mark != ARTICLE and line.linked > _MENU_LINK_SHARE * len(line.text):
+        return 0
     if line.mark == top_mark != UNMARKED:
         return _MARKED_WEIGHT * len(line.text)
-    return 0 if line.linked > _MENU_LINK_SHARE * len(line.text) else len(line.text) - line.linked
+    return len(line.text) - line.linked
 
 
 def _without_inner_blanks(lines: list[Line], top_mark: int, window: int) -> list[Line]:

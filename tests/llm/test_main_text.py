@@ -14,10 +14,12 @@ from tests.helpers import bag, frame, sql_rows
 from tests.llm.corpus import prose, with_clashes
 
 BLOCKS = ["Title", prose(1, 60), "Short.", prose(2, 40), prose(3, 50), "The end."]
-BODY = f"<h1>{BLOCKS[0]}</h1>" + "\n".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+PARAGRAPHS = "\n".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+BODY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(6)) + "</ul>"
 NOTE = prose(4, 20)
 REMARKS = "".join(f"<div><b>reader</b><p>{prose(n, 25)}</p></div>" for n in range(8))
+SCRAPS = "< > </ <! = ' p td li div nav main h1 form script & x <h2> </h2> <td> comments".split()
 
 LAYOUTS = {
     "elements": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>
@@ -32,6 +34,18 @@ LAYOUTS = {
     "title apart": f"<div>{NOTE}</div>" + BODY.replace("</h1>", "</h1><div class=entry>"),
     "form around all": f"<form><div id=menu>{NOTE}</div><div>{BODY}</div></form>",
     "header of the article": f"<article><header>{BODY}</header><footer>{NOTE}</footer></article>",
+    "lesser title in a header": f"""<header><h1>Site</h1></header><article><header><h2>Title</h2>
+        </header>{PARAGRAPHS}</article><div id=comments><article><header><h4>reader</h4></header>
+        {NOTE}</article></div>""",
+    "form around an article": f"<form>{LINKS}<article><h2>Title</h2>{PARAGRAPHS}</article></form>",
+    "wrapper named for its sidebar": f"""<div class=content-sidebar-wrap><div>{BODY}</div>
+        <div class=sidebar>{prose(6, 500)}</div></div>""",
+    "site name in the sidebar": f"""<div class=sidebar><h1>Site</h1><p>{prose(6, 90)}</div>
+        <div>{BODY}</div>""",
+    "comments known by their heading": f"""<div>{BODY}</div>
+        <div><h3>2 Comments</h3><div>{prose(5, 400)}</div><div>{prose(6, 300)}</div></div>""",
+    "comments inside the article": f"<article>{BODY}<h3>Comments (8)</h3>{REMARKS}</article>",
+    "menus inside the main element": f"<main><div>{LINKS}</div>{BODY}<div>{LINKS}</div></main>",
 }
 
 
@@ -66,7 +80,28 @@ def test_markup_is_stripped(markup, text):
     assert main_text(markup) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b><div></b>", "<a x='", "<!--", "<", "</p>", "<li>x"])
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<h2 id=social-history>Social history</h2>", "Social history"),
+        ("<h2><span id=Side_effects>Side effects</span></h2>", "Side effects"),
+        ("<h2 class=section-header>Method</h2>", "Method"),
+        ("<section><header><h2>Method</h2></header>b</section>", "Method\nb"),
+        ("<table><tr class=header><th>Year<tr><td>1999</table>", "Year\n1999"),
+        ("<h2>Comments on the method</h2><p>Comments", "Comments on the method\nComments"),
+        ("<div><h4>Advertisement</h4><p>no</div><p>b", "b"),
+        ("<h4>Advertisement</h4><div class=ad>no</div><p>b", "b"),
+        ("<h3>3 replies</h3><p>no<h4>no</h4><h2>Method</h2>", "Method"),
+    ],
+)
+def test_furniture_in_an_article_is_told_from_what_only_sounds_like_it(markup, text):
+    assert main_text(f"<article><p>first</p>{markup}<p>last</article>") == f"first\n{text}\nlast"
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b><div></b>", "<a x='", "<!--", "<", "</p>", "<li>x", "<h2>1 reply</h2>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     main_text(piece * 50_000)
@@ -74,7 +109,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! = ' p td li div nav main h1 form script & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert text == "\n".join(" ".join(line.split()) for line in text.splitlines() if line)
