@@ -1,15 +1,18 @@
 """The stock system's eighteen-column Shift-JIS CSV files."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.sources.scratch import stage_measured
 from refillbook.sources.tables import OUTBOUND_FIELDS, SCHEMAS, empty_table
-from refillbook.sources.text_files import read_shift_jis_csv
+from refillbook.sources.text_files import plain_path, read_shift_jis_csv
 
 # The names of outbound snapshots start with this, followed by the time of the export.
 SNAPSHOT_PREFIX = "出庫"
+# Paths are hashed into this many slots, which bounds the filter that picks files for a scan.
+PATH_SLOTS = 1 << 17
+
+_URI = "_metadata.file_path"
 
 
 def _pharmacy_of(path: str) -> Column:
@@ -25,17 +28,23 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each pharmacy's newest snapshot under a folder, laid out as ``outbound_rows``.
 
     A file in a folder named by a number belongs to that pharmacy, and any other to pharmacy 0.
-    The files are picked from the folder's listing, so older snapshots are never opened.
+    The files are picked from the folder's listing. The scan opens only files whose path hashes to
+    the slot of a picked one, and a join then drops any older snapshot that shares such a slot.
     """
+    name_glob, slot = f"{SNAPSHOT_PREFIX}*", f"pmod(hash({_URI}), {PATH_SLOTS})"
     listing = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=f"{SNAPSHOT_PREFIX}*", recursiveFileLookup=True
+        folder, "binaryFile", pathGlobFilter=name_glob, recursiveFileLookup=True
+    ).select(plain_path(_URI).alias("file_path"), F.expr(slot).alias("slot"))
+    newest = F.max(F.struct(_name_of("file_path"), "file_path", "slot")).alias("newest")
+    picked, count, found = stage_measured(
+        listing.groupBy(_pharmacy_of("file_path")).agg(newest).select("newest.*"),
+        slots=F.collect_set("slot"),
     )
-    newest = F.max_by("path", _name_of("path"))
-    paths = [path for _, path in listing.groupBy(_pharmacy_of("path")).agg(newest).collect()]
-    if not paths:
+    if not count:
         return empty_table(spark, SCHEMAS["outbound_rows"])
-    without_wildcards = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]
-    return read_shift_jis_csv(spark, without_wildcards, OUTBOUND_FIELDS).select(
+    in_slots = f"{slot} IN ({', '.join(map(str, found['slots']))})"
+    rows = read_shift_jis_csv(spark, folder, OUTBOUND_FIELDS, name_glob, in_slots)
+    return rows.join(picked, "file_path", "left_semi").select(
         _pharmacy_of("file_path"),
         _name_of("file_path"),
         F.col("line_no").alias("row_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.functions import shift_jis
-from refillbook.operators.ordering import rows_before
+from refillbook.operators.ordering import rows_so_far, running_totals, with_position
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import observed, text_schema
 
@@ -20,49 +20,68 @@ CSV_OPTIONS = {
 
 # A CSV file whose fields may hold line breaks can't be split, so none is written larger than this.
 CSV_ROWS_PER_FILE = 500_000
+# How many summaries of file splits one task sums up.
+SPLITS_PER_TASK = 65_536
 
 _PLACE = ("file_id", "file_path", "file_rows", "file_bytes", "line_no", "position")
 
 
-def number_rows(scan: DataFrame, row_bytes: Column | None = None) -> DataFrame:
-    """Tell each row of a file scan where it stands.
+def plain_path(uri: str) -> Column:
+    """A file's path from the escaped form that a scan's metadata has."""
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
-    ``file_id`` numbers the files from 1 in path order, ``line_no`` a file's rows, and ``position``
-    the rows of all files. ``file_bytes`` sums ``row_bytes`` over the file. A large file is read in
-    many splits, and only one summary row per split is needed to number across them.
-    """
-    marked = stage(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _uri",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
-    overall = Window.orderBy("file_path", "_split")
-    in_file = Window.partitionBy("file_path")
+
+def _placed_splits(marked: DataFrame, row_bytes: Column) -> DataFrame:
+    """One row per split, with the figures of its file and the number of rows before it."""
+    in_file = Window.partitionBy("_uri")
     splits = (
         marked.groupBy("_uri", "_split")
         .agg(
             F.count("*").alias("_rows"),
             F.min("_serial").alias("_first"),
-            F.sum(F.lit(0) if row_bytes is None else row_bytes).alias("file_bytes"),
+            F.sum(row_bytes).alias("file_bytes"),
         )
-        .withColumn("file_path", F.expr("url_decode(replace(_uri, '+', '%2B'))"))
-        .withColumn("_rows_before", F.zeroifnull(F.sum("_rows").over(rows_before(overall))))
-        .withColumn("file_id", F.dense_rank().over(Window.orderBy("file_path")).cast("long"))
         .withColumns(
             {
-                "_rows_before_file": F.min("_rows_before").over(in_file),
+                "file_path": plain_path("_uri"),
+                "_lines_so_far": F.sum("_rows").over(rows_so_far(in_file.orderBy("_split"))),
                 "file_rows": F.sum("_rows").over(in_file),
                 "file_bytes": F.sum("file_bytes").over(in_file),
             }
         )
     )
+    return running_totals(
+        with_position(splits, ["file_path", "_split"], "_split_no"),
+        [],
+        "_split_no",
+        F.expr(f"_split_no div {SPLITS_PER_TASK}"),
+        _rows_so_far=(F.sum, F.col("_rows")),
+        file_id=(F.sum, F.expr("bigint(_lines_so_far = _rows)")),
+    )
+
+
+def number_rows(scan: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """Tell each row of a file scan where it stands.
+
+    ``file_id`` numbers the files from 1 in path order, ``line_no`` a file's rows, and ``position``
+    the rows of all files. ``file_bytes`` sums ``row_bytes`` over the file. A large file is read in
+    many splits, and only one summary row per split is needed to number across them. These are
+    themselves summed in slices, so that no task sees the summaries of all files.
+    """
+    marked = stage(
+        scan.selectExpr(
+            "*",
+            "_metadata.file_path AS _uri",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _serial",
+        )
+    )
+    splits = _placed_splits(marked, F.lit(0) if row_bytes is None else row_bytes)
+    rows_after = F.expr("_rows - (_serial - _first + 1)")
     return (
         marked.join(stage(splits), ["_uri", "_split"])
-        .withColumn("position", F.expr("_rows_before + _serial - _first + 1"))
-        .withColumn("line_no", F.expr("position - _rows_before_file"))
+        .withColumn("position", F.col("_rows_so_far") - rows_after)
+        .withColumn("line_no", F.col("_lines_so_far") - rows_after)
         .select(*_PLACE, *scan.columns)
     )
 
@@ -104,21 +123,29 @@ def _respelled(rows: DataFrame, spelling: Callable[[str], Column]) -> DataFrame:
 
 
 def scan_shift_jis_csv(
-    spark: SparkSession, locations: str | list[str], schema: str, **options: str
+    spark: SparkSession, location: str, schema: str, **options: str
 ) -> DataFrame:
     """Scan Shift-JIS CSV files by column position. Run the scan while the charset is enabled."""
     reader = spark.read.options(**CSV_OPTIONS, **options)
-    scan = reader.csv(locations, schema, encoding=shift_jis.CHARSET, multiLine=True)
+    scan = reader.csv(location, schema, encoding=shift_jis.CHARSET, multiLine=True)
     return _respelled(scan, shift_jis.after_decoding)
 
 
 def read_shift_jis_csv(
-    spark: SparkSession, locations: str | list[str], fields: tuple[str, ...]
+    spark: SparkSession,
+    location: str,
+    fields: tuple[str, ...],
+    name_glob: str = "*",
+    file_filter: str = "true",
 ) -> DataFrame:
-    """Numbered text rows of Shift-JIS CSV files, whatever their header calls the fields."""
+    """Numbered text rows of Shift-JIS CSV files, whatever their header calls the fields.
+
+    Files that fail ``file_filter``, a condition in SQL on their ``_metadata``, are not opened.
+    """
+    options = {"pathGlobFilter": name_glob, "recursiveFileLookup": "true"}
     with shift_jis.shift_jis_enabled(spark):
-        schema = text_schema(fields)
-        return number_rows(scan_shift_jis_csv(spark, locations, schema, recursiveFileLookup="true"))
+        scan = scan_shift_jis_csv(spark, location, text_schema(fields), **options)
+        return number_rows(scan.filter(file_filter))
 
 
 def _save_csv(rows: DataFrame, location: str, folders: Sequence[str] = (), **options: str) -> None:

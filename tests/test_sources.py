@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refillbook.plans.stock.outbound import run_snapshot
 from refillbook.session import concurrently, session_options
-from refillbook.sources import files, inputs
+from refillbook.sources import files, inputs, stock_files, text_files
 from refillbook.sources.runs import Run, latest_run
 from refillbook.sources.scratch import scratch_folder, shared_folder, short_lived_scratch, stage
 from refillbook.sources.versioned import MissingTableError, VersionedTable
@@ -38,6 +38,16 @@ def test_claim_files_keep_their_line_order_over_many_splits(spark, tmp_path):
     )
 
 
+def test_lines_are_numbered_across_more_splits_than_one_task_sums(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLITS_PER_TASK", 3)
+    contents = [[f"{file} {n:>99}" for n in range(file % 4 * 50)] for file in range(10)]
+    for file, lines in enumerate(contents):
+        write_file(tmp_path / f"{file}.txt", "\n".join(lines))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        numbered = inputs.dump_lines(spark, str(tmp_path))
+    assert bag(numbered) == bag(enumerate((line for lines in contents for line in lines), 1))
+
+
 def test_sheets_are_read_by_position_and_later_files_are_later_lists(spark, tmp_path):
     write_file(tmp_path / "2019-10.csv", 'any,titles\r\n" 名〜 ",,"a,""b""\n2",m,d,1,,e,,c\r\nP2\r\n')
     write_file(tmp_path / "2019-11.csv", "name\nP3,,,,,,,,,,beyond\n")
@@ -76,6 +86,29 @@ def test_the_newest_snapshot_is_picked_from_a_folder(spark, tmp_path, output):
     )
 
 
+@pytest.mark.parametrize(("slots", "files_read"), [(stock_files.PATH_SLOTS, 3), (1, 9)])
+def test_older_snapshots_never_count_and_are_opened_only_if_slots_run_out(
+    spark, tmp_path, monkeypatch, slots, files_read
+):
+    for pharmacy in (1, 2, 3):
+        for day in range(pharmacy, pharmacy + 3):
+            write_file(tmp_path / f"{pharmacy}/出庫 +%{day}.csv", f"header\n{day}\n")
+    scanned, number_rows = [], text_files.number_rows
+
+    def counting(scan):
+        scanned.append(scan.count())
+        return number_rows(scan)
+
+    monkeypatch.setattr(text_files, "number_rows", counting)
+    monkeypatch.setattr(stock_files, "PATH_SLOTS", slots)
+    if files_read == 3:
+        # Deliberately corrupt: opening this older file would fail the scan.
+        write_file(tmp_path / "1/出庫 +%0.csv.gz", b"not gzip")
+    rows = inputs.outbound_rows(spark, str(tmp_path)).select("pharmacy_id", "row_no", "c00")
+    assert bag(rows) == bag([(1, 1, "3"), (2, 1, "4"), (3, 1, "5")])
+    assert scanned == [files_read]
+
+
 @pytest.fixture
 def open_table(spark, tmp_path):
     return lambda: VersionedTable(spark, str(tmp_path / "table"), F.col("key"))
