@@ -9,6 +9,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -171,3 +174,18 @@ def stop_at_call(monkeypatch, owner, name, call=1):
         return original(*arguments, **options)
 
     monkeypatch.setattr(owner, name, stopping)
+
+
+def lose_first_attempts(monkeypatch):
+    """Make every task that writes rows fail once after computing some, and so run again."""
+
+    @F.udf("boolean")
+    def survives():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return True
+
+    def writer(rows):
+        return DataFrameWriter(rows.filter(survives.asNondeterministic()()))
+
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.write", property(writer))

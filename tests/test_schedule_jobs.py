@@ -37,6 +37,7 @@ from tests.helpers import (
     list_frame,
     list_row,
     lookups,
+    lose_first_attempts,
     read_csv_parts,
     receipt,
     record_reads,
@@ -174,6 +175,21 @@ def test_daily_run_restarts_after_a_stop_between_its_stages(spark, sources, outp
     assert counts.items() <= log.items()
 
 
+def test_daily_run_counts_and_writes_each_row_once_if_tasks_fail(
+    spark, sources, output, monkeypatch
+):
+    store = working_copy(frame(spark, [item("old", "2018/03/01")], "schedule_store"))
+    lists = list_frame(spark, list_row(1, 1), list_row(1, 2, person_name="P2", medicine=None))
+    lose_first_attempts(monkeypatch)
+
+    result = daily.run_daily(spark, *sources, lists, store, output)
+
+    counts = {"rows_read": 2, "rejected_rows": 1, "item_count": 2, "flat_rows": 7, "new_rows": 3}
+    assert counts.items() <= result.report.items()
+    assert ItemStore(spark, store).items().count() == 2
+    assert spark.read.csv(f"{result.folder}/new_rows_csv", header=True).count() == 3
+
+
 def test_a_name_outside_the_charset_is_reported_and_not_new_again(spark, output):
     sources = claim_frame(spark, visit("髙橋") + visit("&#39641;") + visit("P")), *lookups(spark)
     store = working_copy(frame(spark, [], "schedule_store"))
