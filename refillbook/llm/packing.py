@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refillbook.llm.tables import join_side
 from refillbook.llm.tasks import map_groups
-from refillbook.operators.joins import skew_join
 from refillbook.sources.scratch import stage, stage_measured
 
 _POOLED_PARTITIONS = 4
@@ -188,14 +188,14 @@ def fewest_sequences(pieces: DataFrame, capacity: int) -> int:
 def packed_sequences(pieces: DataFrame, capacity: int, **options: int) -> DataFrame:
     """Pack token pieces and assemble them: ``sequence_id``, ``ids`` and the ``pieces`` in order.
 
-    Only lengths take part in the packing, and the ids join them afterwards.
+    Only lengths take part in the packing, and the ids join them afterwards by a number that each
+    piece has for itself, so that copies of a text make no hot key.
     """
     names = ["doc_id", "piece", "start", "length"]
-    stored = stage(pieces.select(*names, "ids", F.unhex(F.sha2("ids", 256)).alias("digest")))
+    stored = stage(pieces.select(*names, F.monotonically_increasing_id().alias("serial"), "ids"))
     placed = pack_pieces(stored.drop("ids"), capacity, **options).pieces
-    contents = stored.select("digest", "ids").dropDuplicates(["digest"])
     return (
-        skew_join(placed, contents, ["digest"])
+        stored.join(join_side(stage_measured(placed.drop(*names))), "serial")
         .groupBy("sequence_id")
         .agg(
             F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
