@@ -4,7 +4,10 @@ Each stage takes what the one before it kept. All but the last return the column
 Null texts count as empty throughout, and an empty table passes through as an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refillbook.llm.exact_dedup import drop_exact_duplicates
 from refillbook.llm.mixing import apply_mix, plan_mix
@@ -15,8 +18,12 @@ from refillbook.llm.queries import (
     SOURCE_WEIGHTS,
     place_documents,
     text_quality_model,
+    training_sequences,
 )
 from refillbook.llm.tables import corpus_table
+from refillbook.llm.tokens import TOKEN_TYPE
+from refillbook.session import build_session
+from refillbook.sources.runs import JobResult, Run, report_text
 from refillbook.sources.scratch import stage
 
 
@@ -61,3 +68,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def write_training_set(
+    spark: SparkSession, corpus: str, output: str, tokenizer_dir: str | None = None
+) -> JobResult:
+    """Write the documents that each stage keeps, and then their ``sequences`` of token ids.
+
+    The report counts the rows of each table and the tokens. It is published last, so a run that
+    stops midway leaves the previous training set in force.
+    """
+    job, docs = Run(spark, output), corpus_table(spark, corpus, "documents")
+    job.note(documents=docs.count())
+    for name, function in STAGES[:-1]:
+        docs = job.write(name, function(spark, docs, corpus)).rows
+    tokens = F.zeroifnull(F.sum(F.expr(f"length(ids) div {TOKEN_TYPE.itemsize}")))
+    sequences = job.write("sequences", training_sequences(docs, tokenizer_dir), tokens=tokens)
+    return job.finish(sequences.rows)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write a training set from the command line, and print its report."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="holds documents.parquet, labels.parquet")
+    parser.add_argument("--output", required=True, help="gets a new folder for each run")
+    parser.add_argument("--tokenizer-dir", help="defaults to TOKENIZER_DIR")
+    options = vars(parser.parse_args(arguments))
+    print(report_text(write_training_set(build_session(), **options).report))
+
+
+if __name__ == "__main__":
+    main()

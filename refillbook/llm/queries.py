@@ -11,7 +11,7 @@ from refillbook.llm.main_text import extract_main_text
 from refillbook.llm.minmax import Similarity
 from refillbook.llm.mixing import plan_mix
 from refillbook.llm.near_dedup import near_duplicates
-from refillbook.llm.packing import pack_pieces
+from refillbook.llm.packing import pack_pieces, packed_sequences
 from refillbook.llm.quality import QualityModel, fit_quality_model, score_quality, size_class
 from refillbook.llm.search import top_inner_products
 from refillbook.llm.tables import corpus_table
@@ -54,13 +54,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def _document_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as training sequences with their token ids; see :func:`place_documents`."""
+    return packed_sequences(_document_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def place_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with its ids' CRC-32.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    pieces = _document_pieces(docs, tokenizer_dir)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(digested, SEQUENCE_TOKENS).pieces
 

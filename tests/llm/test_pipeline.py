@@ -1,10 +1,17 @@
 """Each stage's decisions take effect, on a corpus with planted junk and copies."""
 
+import json
 from collections import Counter
 
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from refillbook.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
+from refillbook.sources.runs import latest_run
 from refillbook.sources.scratch import stage
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, lose_first_attempts
 from tests.llm.corpus import documents, junk, prose, with_clashes
 
 
@@ -41,6 +48,36 @@ def test_planted_junk_and_copies_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == copies
 
 
+@pytest.fixture
+def two_texts(spark, tmp_path):
+    """A corpus of two texts, an exact copy and a near copy; and the two texts."""
+    folder, texts = tmp_path / "corpus", [prose(1, 200), prose(2, 90)]
+    rows = enumerate([*texts, texts[0], texts[1] + " more"])
+    documents(spark, rows).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+    write_labels(spark, [(0, 1), (1, 1)], folder)
+    return str(folder), texts
+
+
+def token_ids(tokenizer_dir, texts):
+    encode = Tokenizer.from_file(str(tokenizer_dir / TOKENIZER_FILE)).encode
+    return [encode(text, add_special_tokens=False).ids + [END_OF_DOCUMENT] for text in texts]
+
+
+def test_the_command_writes_exact_tokens_and_counts_although_tasks_fail(
+    spark, two_texts, tokenizer_dir, output, monkeypatch, capsys
+):
+    corpus, texts = two_texts
+    lose_first_attempts(monkeypatch)
+    corpus_pipeline.main(["--corpus", corpus, "--output", output])
+
+    longer, shorter = token_ids(tokenizer_dir, texts)
+    (sequence,) = spark.read.parquet(f"{latest_run(spark, output)}/sequences").collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == longer + shorter
+    rows = {"documents": 4, "quality": 4, "exact_dedup": 3, "near_dedup": 2, "mixing": 2}
+    report = json.loads(capsys.readouterr().out)
+    assert report == rows | {"sequences": 1, "tokens": len(longer + shorter)}
+
+
 def test_a_corpus_of_nulls_runs_through(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "word")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
