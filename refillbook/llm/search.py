@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
 
 A vector's dimensions are its terms, and a term's postings are the candidates' weights in it. Once
-a query has k results, the terms that together can't beat the weakest of them are non-essential.
+a query has k results, weak terms that together can't beat the last of them are non-essential.
 Only the other terms' postings are traversed; the non-essential ones are probed, strongest first,
-for as long as a candidate can still get in. Shards are searched apart and their results merged.
+for as long as a candidate can still get in. A batch of queries shares each traversal, every query
+with its own split of the terms. Shards are searched apart and their results merged.
 """
 
 from functools import partial
@@ -18,9 +19,12 @@ from refillbook.llm.ragged import Ragged, spans
 from refillbook.operators.partitions import spread
 from refillbook.sources.shipping import ship_library
 
-# A shard is read in segments that grow by this factor, so that a query soon has a score to beat.
-_FIRST_SEGMENT = 256
-_SEGMENT_GROWTH = 8
+# A shard is read in segments that double, so that a query soon has a score to beat.
+_FIRST_SEGMENT, _LARGEST_SEGMENT = 64, 4096
+_BATCH_QUERIES = 128
+# Non-essential terms may reach only one such part of the score to beat. If they could reach all of
+# it, half the candidates would stay competitive, and a probe costs far more than a traversed entry.
+_NON_ESSENTIAL_PARTS = 3
 _EXACT_IN_DOUBLE = 2.0**52
 _HIT = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "rough": pa.float64()}
 
@@ -33,48 +37,57 @@ class Segment:
         self.postings = np.ascontiguousarray(vectors.T)
         self.lowest, self.highest = vectors.min(axis=0), vectors.max(axis=0)
 
-    def split_terms(self, query: np.ndarray, to_beat: float) -> tuple[np.ndarray, ...]:
-        """Essential terms, the others from the weakest, and the most that n of those can add."""
-        bounds = np.maximum(np.maximum(query * self.lowest, query * self.highest), 0)
-        terms = np.flatnonzero(query)
-        terms = terms[np.argsort(bounds[terms], kind="stable")]
-        reach = np.cumsum(np.insert(bounds[terms], 0, 0))
-        weak = np.count_nonzero(reach[1:] <= to_beat)
-        return terms[weak:], terms[:weak], reach[: weak + 1]
-
-    def beating(self, query: np.ndarray, to_beat: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the candidates that score above ``to_beat``."""
-        essential, others, reach = self.split_terms(query, to_beat)
-        scores = query[essential] @ self.postings[essential]
-        rows = np.flatnonzero(scores > to_beat - reach[-1])
-        scores = scores[rows]
-        for left in reversed(range(len(others))):
-            if not len(rows):
-                break
-            scores += query[others[left]] * self.postings[others[left]][rows]
-            (competitive,) = (scores > to_beat - reach[left]).nonzero()
-            rows, scores = rows[competitive], scores[competitive]
-        return self.ids[rows], scores
+    def split_terms(self, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By query: terms from the weakest, the most that n of them add, and how many to probe."""
+        bounds = np.maximum(np.maximum(queries * self.lowest, queries * self.highest), 0)
+        terms = np.argsort(bounds, axis=1, kind="stable")
+        reach = np.insert(np.take_along_axis(bounds, terms, axis=1), 0, 0, axis=1).cumsum(axis=1)
+        return terms, reach, (_NON_ESSENTIAL_PARTS * reach[:, 1:] <= to_beat[:, None]).sum(axis=1)
+
+    def beating(self, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query's row, the id and the exact score wherever that is above its ``to_beat``."""
+        terms, reach, weak = self.split_terms(queries, to_beat)
+        each, essential = np.arange(len(queries)), np.empty(queries.shape, bool)
+        essential[each[:, None], terms] = np.arange(terms.shape[1]) >= weak[:, None]
+        traversed = (essential & (queries != 0)).any(axis=0)
+        so_far = (queries * essential)[:, traversed] @ self.postings[traversed]
+
+        hopeful = np.flatnonzero(so_far > (to_beat - reach[each, weak])[:, None])
+        (askers, rows), scores = np.divmod(hopeful, len(self.ids)), so_far.ravel()[hopeful]
+        while len(rows) and weak.any():
+            is_probing, weak = weak > 0, np.maximum(weak - 1, 0)
+            term = terms[each, weak]
+            scores += (queries[each, term] * is_probing)[askers] * self.postings[term[askers], rows]
+            competitive = scores > (to_beat - reach[each, weak])[askers]
+            askers, rows, scores = askers[competitive], rows[competitive], scores[competitive]
+        return askers, self.ids[rows], scores
 
 
 def _segments(ids: np.ndarray, vectors: np.ndarray) -> list[Segment]:
     segments, start, stop = [], 0, _FIRST_SEGMENT
     while start < len(ids):
         segments.append(Segment(ids[start:stop], vectors[start:stop]))
-        start, stop = stop, stop * _SEGMENT_GROWTH
+        start, stop = stop, stop + min(stop, _LARGEST_SEGMENT)
     return segments
 
 
-def _best(query: np.ndarray, own_id: int, segments: list[Segment], k: int) -> list[tuple[int, int]]:
-    """The best k of a shard. Ids rise from segment to segment, so an equal score never gets in."""
-    ids, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
+def _best(
+    queries: np.ndarray, own_ids: np.ndarray, segments: list[Segment], k: int
+) -> list[tuple[int, int, int]]:
+    """Each query's best k of a shard. Ids rise with the segments, so a later tie never gets in."""
+    askers, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
+    to_beat = np.full(len(queries), -inf, queries.dtype)
     for segment in segments:
-        found_ids, found_scores = segment.beating(query, scores[-1] if len(ids) == k else -inf)
-        others = found_ids != own_id
-        ids, scores = np.append(ids, found_ids[others]), np.append(scores, found_scores[others])
-        top = np.argsort(-scores, kind="stable")[:k]
-        ids, scores = ids[top], scores[top]
-    return list(zip(ids.tolist(), map(int, scores)))
+        found = segment.beating(queries, to_beat)
+        askers, ids, scores = map(np.append, (askers, ids, scores), found)
+        order = np.flatnonzero(ids != own_ids[askers])
+        for key in (-scores, askers):
+            order = order[np.argsort(key[order], kind="stable")]
+        place = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
+        last, top = order[place == k - 1], order[place < k]
+        to_beat[askers[last]] = scores[last]
+        askers, ids, scores = askers[top], ids[top], scores[top]
+    return list(zip(own_ids[askers].tolist(), ids.tolist(), map(int, scores)))
 
 
 def _quantised(rows: pa.Table, scale: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +112,11 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, *, k: int, scale: int)
         weights, vectors = map(np.frompyfunc(int, 1, 1), (weights, vectors))
 
     segments = _segments(ids, vectors)
+    batches = [slice(at, at + _BATCH_QUERIES) for at in range(0, len(weights), _BATCH_QUERIES)]
     hits = [
         (query_id, vec_id, score if -(2**63) <= score < 2**63 else None, float(score))
-        for query_id, query in zip(query_ids.tolist(), weights)
-        for vec_id, score in _best(query, query_id, segments, k)
+        for batch in batches
+        for query_id, vec_id, score in _best(weights[batch], query_ids[batch], segments, k)
     ]
     return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HIT)))
 

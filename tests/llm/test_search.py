@@ -26,10 +26,20 @@ def by_scoring_all(rows, query_ids, k):
 
 def test_terms_that_cannot_beat_the_threshold_are_only_probed():
     vectors = np.array([[9, 1, -2, 5], [0, 2, 1, 5], [8, 0, 0, 5], [1, 1, -3, 5]], float)
-    segment, query = Segment(np.arange(4), vectors), np.array([2, 1, -1, 0], float)
-    essential, others, reach = segment.split_terms(query, to_beat=16)
-    assert (list(essential), list(others), list(reach)) == ([0], [1, 2], [0, 2, 5])
-    assert [list(part) for part in segment.beating(query, to_beat=16)] == [[0], [21]]
+    segment, queries = Segment(np.arange(4), vectors), np.array([[2, 1, -1, 0]] * 2, float)
+    terms, reach, probed = segment.split_terms(queries, to_beat=np.array([16, 6]))
+    assert (terms.tolist(), reach.tolist()) == ([[3, 1, 2, 0]] * 2, [[0, 0, 2, 5, 23]] * 2)
+    assert probed.tolist() == [3, 2]
+    found = segment.beating(queries, to_beat=np.array([16, 6]))
+    assert list(zip(*found)) == [(0, 0, 21), (1, 0, 21), (1, 2, 16)]
+
+
+def test_many_queries_that_share_traversals_each_get_their_own_top(spark):
+    rows = list(enumerate((np.random.default_rng(2).integers(-9, 4, (1200, 8)) / 256).tolist()))
+    rows[0] = (0, [1.0] * 8)
+    vectors = frame(spark, rows, VECTORS)
+    found = top_inner_products(vectors.filter("vec_id < 300"), vectors, 3)
+    assert bag(found) == bag(by_scoring_all(rows, range(300), 3))
 
 
 @pytest.mark.parametrize(
