@@ -55,10 +55,27 @@ def content_spans(lengths: list[int], window: int, surge_share: float) -> list[r
     return stretches[surging[0] : surging[-1] + 1] if surging else []
 
 
+def _content_mark(lines: list[Line], window: int) -> int:
+    """The closest mark on the page, unless a title heads far more text than bears that mark.
+
+    Teasers of other pages are often marked as articles where the page's own text is not.
+    """
+    top_mark = max((line.mark for line in lines if line.text), default=UNMARKED)
+    if any(line.is_title and line.mark == top_mark for line in lines):
+        return top_mark
+    marked = sum(_length(line, UNMARKED) for line in lines if line.mark == top_mark)
+    lengths = [0 if line.mark == top_mark else _length(line, UNMARKED) for line in lines]
+    for span in content_spans(lengths, window, surge_share=0):
+        titles = [lines[at] for at in span if lines[at].is_title]
+        if titles and sum(lengths[at] for at in span if not lines[at].is_title) > 2 * marked:
+            return titles[0].mark
+    return top_mark
+
+
 def main_text(markup: str, window: int = 3, surge_share: float = 0.5) -> str:
     """The main text of one page, a line per block."""
     lines = page_lines(markup)
-    top_mark = max((line.mark for line in lines if line.text), default=UNMARKED)
+    top_mark = _content_mark(lines, window)
     lines = _without_inner_blanks(lines, top_mark, window)
     spans = content_spans([_length(line, top_mark) for line in lines], window, surge_share)
     kept = [lines[at] for span in spans for at in span if lines[at].text]

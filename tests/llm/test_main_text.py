@@ -45,6 +45,9 @@ LAYOUTS = {
     "comments known by their heading": f"""<div>{BODY}</div>
         <div><h3>2 Comments</h3><div>{prose(5, 400)}</div><div>{prose(6, 300)}</div></div>""",
     "comments inside the article": f"<article>{BODY}<h3>Comments (8)</h3>{REMARKS}</article>",
+    "only teasers are articles": f"""<div>{BODY}</div><div><article><h3><a href=/a>More</a></h3>
+        <p>{NOTE}</article><article><a href=/b>{NOTE}</a></article></div>""",
+    "teaser in the main element": f"<main>{BODY}<div class=recent-post>{NOTE}</div></main>",
     "menus inside the main element": f"<main><div>{LINKS}</div>{BODY}<div>{LINKS}</div></main>",
 }
 
@@ -74,6 +77,7 @@ def test_content_runs_from_the_first_surge_to_the_dive_after_the_last():
         ("<svg/><p>yes<svg><text>no</text></svg><script>never closed", "yes"),
         ("&#" + "9" * 5000 + ";&#000000000065;", "\ufffdA"),
         ("<nav>no</nav><footer>no</footer>", ""),
+        ("<h1>A title of some length</h1><article>Hi</article>", "A title of some length\nHi"),
     ],
 )
 def test_markup_is_stripped(markup, text):
