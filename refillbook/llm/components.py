@@ -14,18 +14,23 @@ from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import Written
 
 
+def merged_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, given that before some edges and their two ``ends``."""
+    ends = roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _as_stars(edges: pa.Table) -> pa.Table:
     """Replace edges by one from each of their nodes to the smallest that they connect it to."""
     ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"source": nodes, "target": nodes[root]})
+    roots = merged_roots(np.arange(len(nodes)), ends.reshape(2, -1))
+    return pa.table({"source": nodes, "target": nodes[roots]})
 
 
 def smallest_reachable(edges: DataFrame, task_edges: int = 500_000) -> Written:

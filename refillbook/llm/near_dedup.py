@@ -11,16 +11,14 @@ capped, and none is expanded into pairs:
    cluster's largest component meet the rest of their buckets, two blocks at a time.
 """
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.llm.components import smallest_reachable
 from refillbook.llm.minmax import Similarity
-from refillbook.llm.tables import join_side, kept_rows
+from refillbook.llm.tables import into_blocks, join_side, kept_rows
 from refillbook.llm.tasks import map_groups, text_function
-from refillbook.operators.joins import skew_join, with_group_values
+from refillbook.operators.joins import skew_join
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import Written
 
@@ -51,21 +49,6 @@ def _with_component(rows: DataFrame, components: Written, name: str = "component
     return labelled.select(*rows.columns, F.coalesce("component", "doc_id").alias(name))
 
 
-def _into_blocks(members: DataFrame, group: Column, block_weight: int) -> Written:
-    """Give documents a ``block``. Light groups share blocks whole; a heavy one is ``split``."""
-    members, _, total = stage_measured(members.withColumn("group", group), weight=F.sum("weight"))
-    shared_blocks = ceil((total["weight"] or 1) / block_weight)
-    parts = F.ceil(F.col("group_weight") / block_weight)
-    own = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), parts))
-    block = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_blocks)))
-    return stage_measured(
-        with_group_values(members, ["group"], group_weight=F.sum("weight"))
-        .withColumns({"block": block, "split": parts > 1})
-        .drop("group", "group_weight"),
-        split=F.count_if("split"),
-    )
-
-
 def _links_at(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the documents of each ``meeting`` in one task."""
     seated = sets.join(join_side(stage_measured(seats.distinct())), "doc_id")
@@ -102,7 +85,7 @@ def _remaining_seats(unsettled: DataFrame, block_weight: int) -> DataFrame:
     )
     in_core = F.col("component") == F.col("core")
     sided = skew_join(docs, cores, ["cluster"])
-    blocks = _into_blocks(sided, F.xxhash64("cluster", in_core), block_weight)
+    blocks = into_blocks(sided, F.xxhash64("cluster", in_core), block_weight)
     members = unsettled.select("bucket", "doc_id").join(join_side(blocks), "doc_id")
     cells = stage(
         members.select("bucket", F.col("block").alias("other"), in_core.alias("of_core")).distinct()
@@ -142,7 +125,7 @@ def near_duplicates(
     clusters = smallest_reachable(_edges_to_first(members).distinct())
     weights = members.groupBy("doc_id").agg((F.max("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
     clustered = _with_component(weights, clusters, "cluster")
-    blocks = _into_blocks(clustered, F.col("cluster"), block_weight)
+    blocks = into_blocks(clustered, F.col("cluster"), block_weight)
     description = text_function(spark, similarity.describe, _DESCRIPTION)("text")
     candidates = docs.join(join_side(blocks), "doc_id", "left_semi")
     sets = stage(candidates.select("doc_id", description.alias("of")).select("doc_id", "of.*"))

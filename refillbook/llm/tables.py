@@ -1,10 +1,12 @@
 """The corpus tables, and the ways in which narrow results are brought back to their texts."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.columns import ColumnOrName
-from refillbook.operators.joins import last_per_key
+from refillbook.operators.joins import last_per_key, with_group_values
 from refillbook.sources.files import child
 from refillbook.sources.scratch import stage_measured
 from refillbook.sources.tables import Written
@@ -13,6 +15,8 @@ from refillbook.sources.tables import Written
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 BROADCAST_ROWS = 1_000_000
+# A Bloom filter has at most this many words of 64 bits, and so can always be broadcast.
+BLOOM_WORDS = 1 << 22
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +38,48 @@ def join_side(narrow: Written) -> DataFrame:
     return F.broadcast(narrow.rows) if narrow.row_count <= BROADCAST_ROWS else narrow.rows
 
 
+def _bloom_place(words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which a ``doc_id`` lies, and its three bits there."""
+    hashed = "xxhash64(bigint(doc_id))"
+    bits = [f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)]
+    return F.expr(f"shiftrightunsigned({hashed}, 18) % {words}"), F.expr(" | ".join(bits))
+
+
+def maybe_among(docs: DataFrame, ids: Written) -> DataFrame:
+    """All rows whose ``doc_id`` is among some ids and a few others, picked without a shuffle.
+
+    The Bloom filter lets about one other row in a hundred pass, and more beyond 25 million ids.
+    """
+    word, bits = _bloom_place(min(ids.row_count // 6 + 1, BLOOM_WORDS))
+    bloom = ids.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(bits) == bits)
+    return docs.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def join_few(docs: DataFrame, narrow: Written) -> DataFrame:
+    """Join a written table by ``doc_id`` to the few documents that it names, moving no others."""
+    if narrow.row_count > BROADCAST_ROWS:
+        docs = maybe_among(docs, narrow)
+    return docs.join(join_side(narrow), "doc_id")
+
+
+def into_blocks(
+    members: DataFrame, group: Column, block_weight: int, identity: str = "doc_id"
+) -> Written:
+    """Give rows a ``block``. Groups of little ``weight`` stay whole; others are ``split``."""
+    members, _, total = stage_measured(members.withColumn("group", group), weight=F.sum("weight"))
+    shared_blocks = ceil((total["weight"] or 1) / block_weight)
+    parts = F.ceil(F.col("group_weight") / block_weight)
+    own = F.xxhash64("group", F.pmod(F.xxhash64(identity), parts))
+    block = F.when(parts > 1, own).otherwise(F.pmod(F.xxhash64("group"), F.lit(shared_blocks)))
+    return stage_measured(
+        with_group_values(members, ["group"], group_weight=F.sum("weight"))
+        .withColumns({"block": block, "split": parts > 1})
+        .drop("group", "group_weight"),
+        split=F.count_if("split"),
+    )
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame, **identity: Column) -> DataFrame:
     """The rows of ``docs`` that ``verdicts``, with a row for each of them, marks as ``kept``.
 
