@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.llm.exact_dedup import exact_duplicates
+from refillbook.llm.filter_audit import audit_filters, profile_documents, usual_filters
+from refillbook.llm.jaccard_join import jaccard_join
 from refillbook.llm.language import fit_language_model, identify_languages
 from refillbook.llm.main_text import extract_main_text
 from refillbook.llm.minmax import Similarity
@@ -17,6 +19,8 @@ from refillbook.llm.search import top_inner_products
 from refillbook.llm.tables import corpus_table
 from refillbook.llm.tokens import token_pieces
 from refillbook.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from refillbook.llm.whitening import Centre, fit_whitening, identity_error, sound_vectors, whiten
+from refillbook.sources.scratch import stage
 
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -29,6 +33,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
+# Embeddings are whitened on a grid of whole numbers: its steps per unit, and where zero lies.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+WHITENED_COMPONENTS = 16
 
 
 def _fold(folds: int) -> Column:
@@ -114,3 +121,60 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth of them."""
     vectors = corpus_table(spark, data_dir, "embeddings")
     return top_inner_products(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of applying them."""
+    profiles = profile_documents(corpus_table(spark, data_dir, "documents"))
+    return audit_filters(profiles, corpus_table(spark, data_dir, "labels"), usual_filters())
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry as a whole number. One beyond the range of a long is put at the grid's edge."""
+    steps = F.floor(GRID_STEPS * entry.cast("double"))
+    return F.least(steps, F.lit(2**63 - 1 - GRID_ORIGIN)) + GRID_ORIGIN
+
+
+def _deviation(point: str, centre: Centre) -> Column:
+    """A point's exact squared distance from the mean, times n squared; null beyond a long."""
+    split = [divmod(int(total), centre.count) for total in centre.sums]
+    parts = ", ".join(f"({whole}L, {rest}L)" for whole, rest in split)
+    means = F.expr(f"array({parts})").cast("array<struct<whole: long, rest: long>>")
+
+    def scaled(entry: Column, mean: Column) -> Column:
+        from_whole = F.try_multiply(F.try_subtract(entry, mean["whole"]), F.lit(centre.count))
+        return F.try_subtract(from_whole, mean["rest"])
+
+    return F.aggregate(
+        F.zip_with(point, means, scaled),
+        F.lit(0).cast("long"),
+        lambda total, distance: F.try_add(total, F.try_multiply(distance, distance)),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, fitted on every distinct grid point once."""
+    vectors = sound_vectors(corpus_table(spark, data_dir, "embeddings"))
+    points = vectors.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
+    distinct = stage(points.select("point").distinct())
+    model = fit_whitening(distinct, "point", WHITENED_COMPONENTS)
+    error = identity_error(whiten(distinct, "point", model))
+    return (
+        whiten(points, "point", model)
+        .select("vec_id", _deviation("point", model.centre).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.centre.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "at").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group and its number of links by five-word shingles, exactly."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))

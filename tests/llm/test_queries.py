@@ -12,6 +12,8 @@ from refillbook.sql_definitions import definition
 from tests.helpers import bag, duck
 
 DEFINED = [
+    queries.similar_documents,
+    queries.filter_interactions,
     queries.near_duplicate_groups,
     queries.exact_duplicate_groups,
     queries.nearest_vectors,
@@ -25,6 +27,7 @@ ALL = [
     queries.packed_documents,
     queries.quality_scores,
     queries.source_mix,
+    queries.whitened_embeddings,
 ]
 
 
