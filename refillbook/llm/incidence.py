@@ -6,6 +6,7 @@ A row is a distinct set of shingles, and a column is the 64-bit hash of a shingl
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +26,57 @@ _STEP_VALUES = 1 << 20
 _DENSE_FROM = 256
 
 
+def _packed(blocks: np.ndarray, **entries: np.ndarray) -> pa.RecordBatch:
+    """Entries for a shuffle, as one row of lists for each ``block`` that gets some."""
+    order = np.argsort(blocks, kind="stable")
+    numbers, sizes = np.unique(blocks, return_counts=True)
+    lists = {name: Ragged(values[order], sizes).to_arrow() for name, values in entries.items()}
+    return pa.record_batch({"block": numbers} | lists)
+
+
+def _unpacked(batch: pa.RecordBatch, *names: str) -> np.ndarray:
+    return np.array([batch[name].flatten() for name in names], np.int64)
+
+
 def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in order, each with the one owner that it has, or else ``_SHARED``."""
+    """The distinct columns over their one owner or ``_SHARED``, and the owners that this replaces."""
     order = np.argsort(columns)
     columns, owners = columns[order], owners[order]
     firsts = np.flatnonzero(np.diff(columns, prepend=~columns[:1]))
     lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
-    return columns[firsts], np.where(lowest == highest, lowest, _SHARED)
+    sole = np.where(lowest == highest, lowest, _SHARED)
+    replaced = owners != np.repeat(sole, np.diff(firsts, append=len(owners)))
+    return np.array([columns[firsts], sole]), owners[replaced]
 
 
-def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For one block of columns, how many of them each set ``key`` has to itself.
+def find_sharers(key_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one block of columns, the ``keys`` of the sets that share some, with their ``counts``.
 
-    Entries are merged whenever they have doubled, so a frequent column takes no extra memory.
+    Entries are merged whenever they have doubled, so a frequent column takes no extra memory. A set
+    whose copies lie in several batches may be counted for each, which only spares it for later.
     """
-    held, merged = [np.empty((2, 0), np.int64)], _STEP_VALUES
+    held, sharers, room = [np.empty((2, 0), np.int64)], [], 2 * _STEP_VALUES
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            is_known = batch["columns"].is_null()
+            sharers += [*_unpacked(batch.filter(is_known), "owners")]
+            held.append(_unpacked(batch.filter(pc.invert(is_known)), "columns", "owners"))
+            room -= held[-1].shape[1] + len(sharers[-1])
+        if batch is None or room < 0:
+            merged, replaced = _sole_owners(*np.hstack(held))
+            keys, counts = np.unique(np.concatenate([replaced, *sharers]), return_counts=True)
+            yield _packed(keys % key_blocks, keys=keys, counts=counts)
+            held, sharers, room = [merged], [], max(merged.shape[1], _STEP_VALUES)
+
+
+def sum_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one block of keys, how many leading columns each set has ``shared``."""
+    totals = np.empty((2, 0), np.int64)
     for batch in batches:
-        held.append(np.array([batch[name].flatten() for name in ("columns", "owners")]))
-        if sum(entries.shape[1] for entries in held) > 2 * merged:
-            held = [np.array(_sole_owners(*np.hstack(held)))]
-            merged = max(merged, held[0].shape[1])
-    _, owners = _sole_owners(*np.hstack(held))
-    keys, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    yield pa.record_batch({"key": keys, "private": counts})
+        keys, counts = np.hstack([totals, _unpacked(batch, "keys", "counts")])
+        keys, at = np.unique(keys, return_inverse=True)
+        totals = np.array([keys, np.bincount(at, counts).astype(np.int64)])
+    yield pa.record_batch({"key": totals[0], "shared": totals[1]})
 
 
 def _postings(rows: Ragged, width: int) -> Ragged:
@@ -118,9 +147,10 @@ class Resemblance:
         return sets, np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
     def summarise(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``n_shingles``, and the halves ``key`` and ``check`` of its set's digest."""
+        """Each text's ``n_shingles``, how many are ``leading``, and the halves of its set's digest."""
         sets, digests = self._sets(texts)
-        return pa.StructArray.from_arrays([sets.sizes, *digests], ["n_shingles", "key", "check"])
+        figures = [sets.sizes, self._leading(sets).sizes, *digests]
+        return pa.StructArray.from_arrays(figures, ["n_shingles", "leading", "key", "check"])
 
     def expand(self, texts: pa.Array) -> pa.Array:
         """The ``key`` of each text's set, and all its ``columns``."""
@@ -133,22 +163,28 @@ class Resemblance:
         """A share of all columns that holds more of a set than it may have to itself if linked."""
         return min(1.5 * (1 - self.threshold) + 0.01, 1.0)
 
+    def _leading(self, sets: Ragged) -> Ragged:
+        return sets.where(sets.values <= np.uint64(int(Fraction(self.leading_share) * (2**64 - 1))))
+
     def deal_leading_columns(
         self, blocks: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """For each batch of texts and ``block`` of the leading columns, these with their owners."""
-        last_column = np.uint64(int(Fraction(self.leading_share) * (2**64 - 1)))
+        """For each batch of texts and ``block`` of the leading columns, these with their owners.
+
+        A column that is shared even within the batch is sent once. Its owners go without it, and to
+        blocks of their own, so that a frequent column burdens no block.
+        """
         for (texts,) in (batch.columns for batch in batches):
             entries = []
             for part in text_slices(texts):
                 sets, (keys, _) = self._sets(texts[part])
-                leading = sets.where(sets.values <= last_column)
+                keys, distinct = np.unique(keys, return_index=True)
+                leading = self._leading(sets).take(distinct)
                 entries.append([leading.values.view(np.int64), np.repeat(keys, leading.sizes)])
-            columns, owners = _sole_owners(*np.hstack(entries))
-            order = np.argsort(columns % blocks, kind="stable")
-            numbers, sizes = np.unique(columns % blocks, return_counts=True)
-            lists = [Ragged(values[order], sizes).to_arrow() for values in (columns, owners)]
-            yield pa.record_batch([pa.array(numbers), *lists], ["block", "columns", "owners"])
+            (columns, owners), sharers = _sole_owners(*np.hstack(entries))
+            yield _packed(columns % blocks, columns=columns, owners=owners)
+            known = _packed(sharers % blocks, owners=sharers)
+            yield known.add_column(1, "columns", pa.nulls(len(known), known["owners"].type))
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Multiply a block by itself or by another, and sum up the links without listing them.

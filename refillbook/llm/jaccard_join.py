@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refillbook.llm.components import smallest_reachable
-from refillbook.llm.incidence import Resemblance, count_private
+from refillbook.llm.incidence import Resemblance, find_sharers, sum_by_key
 from refillbook.llm.tables import into_blocks, join_few, join_side
-from refillbook.llm.tasks import map_groups, task_text, text_function
+from refillbook.llm.tasks import map_groups, stream_groups, task_text, text_function
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.partitions import spread
 from refillbook.sources.scratch import stage, stage_measured
@@ -33,6 +33,8 @@ from refillbook.sources.tables import Written
 # What a row weighs in a block besides its entries, which limits a block of short rows too.
 ROW_WEIGHT = 512
 
+# What a set weighs in a block that only sums up its counts.
+_KEY_WEIGHT = 32
 _SET = ["key", "check"]
 
 
@@ -51,14 +53,20 @@ def _possible_sets(
         partial(measure.deal_leading_columns, blocks),
         "block long, columns array<long>, owners array<long>",
     )
-    by_block = spread(dealt, "block").groupBy("block")
-    counts = by_block.applyInArrow(count_private, "key long, private long")
-    private = counts.groupBy("key").agg(F.sum("private").alias("private"))
+    key_blocks = sets.row_count * _KEY_WEIGHT // block_entries + 1
+    sharers = stream_groups(
+        dealt,
+        "block",
+        partial(find_sharers, key_blocks),
+        "block long, keys array<long>, counts array<long>",
+    )
+    shared = stream_groups(sharers, "block", sum_by_key, "key long, shared long")
     # Should two sets agree in this half of their digests, the count is that of neither.
-    is_own = F.count("*").over(Window.partitionBy("key")) == 1
-    shareable = F.col("n_shingles") - F.zeroifnull(F.when(is_own, F.col("private")))
+    is_own = (F.count("*").over(Window.partitionBy("key")) == 1) & (F.col("key") != 0)
+    private = F.when(is_own, F.col("leading") - F.zeroifnull("shared")).otherwise(0)
+    shareable = F.col("n_shingles") - private
     return stage_measured(
-        sets.rows.join(private, "key", "left")
+        sets.rows.join(shared, "key", "left")
         .withColumn("possible", shareable >= _least_overlap("n_shingles", measure))
         .filter("possible")
         .select("doc_id", "key", "row")
@@ -185,13 +193,13 @@ def jaccard_join(
     with nothing and has no component. Further columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    summary = "n_shingles long, key long, check long"
+    summary = "n_shingles long, leading long, key long, check long"
     summarise = text_function(docs.sparkSession, measure.summarise, summary)
     sized = stage(docs.select("doc_id", summarise("text").alias("of")).select("doc_id", "of.*"))
     has_id = F.col("doc_id").isNotNull()
     sets = stage_measured(
         sized.filter(has_id & (F.col("n_shingles") > 0))
-        .groupBy(*_SET, "n_shingles")
+        .groupBy(*_SET, "n_shingles", "leading")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("documents"))
         .withColumn("row", F.monotonically_increasing_id()),
         entries=F.sum("n_shingles"),

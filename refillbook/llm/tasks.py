@@ -17,6 +17,8 @@ from refillbook.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -42,6 +44,18 @@ def map_groups(
     return spread(rows, key).groupBy(key).applyInArrow(of_group, schema)
 
 
+def stream_groups(
+    rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for a function that takes a group of any size batch by batch."""
+    prepare_text_tasks(rows.sparkSession)
+
+    def of_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batches)
+
+    return spread(rows, key).groupBy(key).applyInArrow(of_group, schema)
+
+
 def task_text(text: ColumnOrName) -> Column:
     """The text as tasks expect it: never null, and with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(or_empty(text))
