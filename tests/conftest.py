@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny jobs, which these settings start faster.
             "spark.driver.memory": "3g",

@@ -146,6 +146,28 @@ def lookups(spark):
     return frame(spark, MASTER, "drug_master"), frame(spark, HOLIDAYS, "holidays")
 
 
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def steps_above(plan, scan):
+    """The steps on the ways up to a plan's root from the file scans that mention a text."""
+    way, steps = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        way = [*[step for step in way if step[0] < depth], (depth, line)]
+        if "FileScan" in line and scan in line:
+            steps += [step for _, step in way]
+    assert steps
+    return "\n".join(steps)
+
+
+def spoil(paths):
+    """Deliberately corrupt some files, so that a job that opens one of them fails."""
+    spoiled = [path.write_bytes(b"not Parquet") for path in paths]
+    assert spoiled
+
+
 def record_reads(monkeypatch, folder):
     """A list that gets the names of the partitions of a versioned table whenever they are read."""
     opened, read = [], VersionedTable.read
