@@ -15,7 +15,7 @@ import xxhash
 
 from refillbook.llm.components import merged_roots
 from refillbook.llm.ragged import Ragged, run_hashes, split_words, text_hashes
-from refillbook.llm.tasks import text_slices
+from refillbook.llm.tasks import Batches, text_slices
 
 # Stands for the owner of a column that several sets have.
 _SHARED = 0
@@ -39,7 +39,7 @@ def _unpacked(batch: pa.RecordBatch, *names: str) -> np.ndarray:
 
 
 def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns over their one owner or ``_SHARED``, and the owners that this replaces."""
+    """The distinct columns with their one owner or ``_SHARED``, and the owners thus replaced."""
     order = np.argsort(columns)
     columns, owners = columns[order], owners[order]
     firsts = np.flatnonzero(np.diff(columns, prepend=~columns[:1]))
@@ -49,7 +49,7 @@ def _sole_owners(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return np.array([columns[firsts], sole]), owners[replaced]
 
 
-def find_sharers(key_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_sharers(key_blocks: int, batches: Batches) -> Batches:
     """For one block of columns, the ``keys`` of the sets that share some, with their ``counts``.
 
     Entries are merged whenever they have doubled, so a frequent column takes no extra memory. A set
@@ -69,7 +69,7 @@ def find_sharers(key_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             held, sharers, room = [merged], [], max(merged.shape[1], _STEP_VALUES)
 
 
-def sum_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sum_by_key(batches: Batches) -> Batches:
     """For one block of keys, how many leading columns each set has ``shared``."""
     totals = np.empty((2, 0), np.int64)
     for batch in batches:
@@ -79,6 +79,27 @@ def sum_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"key": totals[0], "shared": totals[1]})
 
 
+def deal_columns(blocks: int, batches: Batches) -> Batches:
+    """By ``strip`` of rows and ``block`` of columns, how many of the rows have each column."""
+    for batch in batches:
+        for strip in batch["strip"].unique():
+            (entries,) = _unpacked(batch.filter(pc.equal(batch["strip"], strip)), "columns")
+            columns, counts = np.unique(entries, return_counts=True)
+            dealt = _packed(columns % blocks, columns=columns, counts=counts.astype(np.int32))
+            yield dealt.append_column("strip", pa.repeat(strip, len(dealt)))
+
+
+def count_columns(block: pa.Table) -> pa.Table:
+    """Tell each strip which of its columns in one block are shared, and by how many rows."""
+    columns, counts = (Ragged.from_arrow(block[name]) for name in ("columns", "counts"))
+    numbers = pa.array(columns.values).dictionary_encode().indices.to_numpy()
+    # Counts only order the columns, so it does no harm that the very largest are equal.
+    totals = np.minimum(np.bincount(numbers, counts.values), 2**31 - 1).astype(np.int32)[numbers]
+    lists = {"columns": columns, "counts": Ragged(totals, columns.sizes)}
+    shared = {name: values.where(totals > 1).to_arrow() for name, values in lists.items()}
+    return pa.table({"strip": block["strip"]} | shared)
+
+
 def _postings(rows: Ragged, width: int) -> Ragged:
     """The transposed matrix: for each of ``width`` columns, the rows that have it."""
     owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows.sizes)
@@ -147,16 +168,40 @@ class Resemblance:
         return sets, np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
     def summarise(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``n_shingles``, how many are ``leading``, and the halves of its set's digest."""
+        """Each text's ``n_shingles``, how many are ``leading``, and its set's digest in halves."""
         sets, digests = self._sets(texts)
         figures = [sets.sizes, self._leading(sets).sizes, *digests]
         return pa.StructArray.from_arrays(figures, ["n_shingles", "leading", "key", "check"])
 
-    def expand(self, texts: pa.Array) -> pa.Array:
-        """The ``key`` of each text's set, and all its ``columns``."""
-        sets, (keys, _) = self._sets(texts)
-        columns = Ragged(sets.values.view(np.int64), sets.sizes).to_arrow()
-        return pa.StructArray.from_arrays([keys, columns], ["key", "columns"])
+    def expand(self, strip_bytes: int, batches: Batches) -> Batches:
+        """Give each ``row`` its ``columns``, in place of the ``text`` whose set has its ``key``.
+
+        Rows that are read together form a ``strip``, which is named by the first of them.
+        """
+        for batch in batches:
+            for part in text_slices(batch["text"], strip_bytes):
+                sets, (keys, _) = self._sets(batch["text"][part])
+                columns = Ragged(sets.values.view(np.int64), sets.sizes).to_arrow()
+                rows = batch[part].select(["row", "documents"]).append_column("columns", columns)
+                if rows := rows.filter(keys == batch["key"][part].to_numpy()):
+                    yield rows.append_column("strip", pa.repeat(rows["row"][0], len(rows)))
+
+    def keep_shared(self, strip: pa.Table, answers: pa.Table) -> pa.Table:
+        """The rows of a strip that share enough ``columns``, with these alone and the rarest first.
+
+        Rows of one size that share the same columns have the same ``kind``.
+        """
+        sets = Ragged.from_arrow(strip["columns"])
+        columns, counts = (pc.list_flatten(answers[name]) for name in ("columns", "counts"))
+        counts = counts.take(pc.index_in(sets.values, columns)).fill_null(0).to_numpy()
+        shared = sets.where(counts > 0)
+        by_row = np.repeat(np.arange(len(sets)) << 32, shared.sizes) | counts[counts > 0]
+        shared = Ragged(shared.values[np.argsort(by_row, kind="stable")], shared.sizes)
+        kinds = [xxhash.xxh3_128_digest(shared[at], n) for at, n in enumerate(sets.sizes.tolist())]
+        found = {"n_shingles": sets.sizes, "columns": shared.to_arrow(), "kind": kinds}
+        part, whole = self.ratio.as_integer_ratio()
+        rows = pa.table({name: strip[name] for name in ("row", "documents")} | found)
+        return rows.filter(whole * shared.sizes >= part * sets.sizes)
 
     @property
     def leading_share(self) -> float:
@@ -166,9 +211,7 @@ class Resemblance:
     def _leading(self, sets: Ragged) -> Ragged:
         return sets.where(sets.values <= np.uint64(int(Fraction(self.leading_share) * (2**64 - 1))))
 
-    def deal_leading_columns(
-        self, blocks: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def deal_leading_columns(self, blocks: int, batches: Batches) -> Batches:
         """For each batch of texts and ``block`` of the leading columns, these with their owners.
 
         A column that is shared even within the batch is sent once. Its owners go without it, and to

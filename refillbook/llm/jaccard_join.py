@@ -22,10 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refillbook.llm.components import smallest_reachable
-from refillbook.llm.incidence import Resemblance, find_sharers, sum_by_key
+from refillbook.llm.incidence import (
+    Resemblance,
+    count_columns,
+    deal_columns,
+    find_sharers,
+    sum_by_key,
+)
 from refillbook.llm.tables import into_blocks, join_few, join_side
-from refillbook.llm.tasks import map_groups, stream_groups, task_text, text_function
-from refillbook.operators.joins import skew_join, with_group_values
+from refillbook.llm.tasks import SLICE_BYTES, map_groups, stream_groups, task_text, text_function
+from refillbook.operators.joins import last_per_key, skew_join, with_group_values
 from refillbook.operators.partitions import spread
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import Written
@@ -69,26 +75,38 @@ def _possible_sets(
         sets.rows.join(shared, "key", "left")
         .withColumn("possible", shareable >= _least_overlap("n_shingles", measure))
         .filter("possible")
-        .select("doc_id", "key", "row")
+        .select("doc_id", "key", "row", "documents", "n_shingles"),
+        entries=F.sum("n_shingles"),
     )
 
 
 def _shared_rows(
-    docs: DataFrame, sets: DataFrame, possible: Written, measure: Resemblance
+    docs: DataFrame, possible: Written, measure: Resemblance, block_entries: int
 ) -> DataFrame:
-    """The sets that share enough ``columns``, with these alone and the rarest first."""
-    expand = text_function(docs.sparkSession, measure.expand, "key long, columns array<long>")
-    whole = stage(join_few(docs, possible).select("row", "key", expand("text").alias("of")))
-    entries = whole.filter("key = of.key").select("row", F.explode("of.columns").alias("column"))
-    shared = entries.groupBy("column").count().filter("count > 1")
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "column")))["column"]
+    """The sets that share enough ``columns``, with these alone and the rarest first.
+
+    Strips of rows ask blocks of columns for the counts, so entries travel as lists, not as rows.
+    """
+    texts = join_few(docs, possible).withColumn("text", task_text("text"))
+    whole, fetched, _ = stage_measured(
+        texts.mapInArrow(
+            partial(measure.expand, min(block_entries, SLICE_BYTES)),
+            "row long, documents long, columns array<long>, strip long",
+        )
+    )
+    # Where a document's row is repeated, its set has been fetched more than once.
+    if fetched > possible.row_count:
+        whole = stage(last_per_key(whole, ["row"], ["strip"]))
+    blocks = ceil((possible.metrics["entries"] or 1) / block_entries)
+    lists = "columns array<long>, counts array<int>"
+    dealt = whole.mapInArrow(partial(deal_columns, blocks), f"block long, {lists}, strip long")
+    answers = map_groups(dealt, "block", count_columns, f"strip long, {lists}")
+    strips, their_answers = (spread(side, "strip").groupBy("strip") for side in (whole, answers))
     return stage(
-        spread(skew_join(entries, shared, ["column"]), "row")
-        .groupBy("row")
-        .agg(rarest_first.alias("columns"))
-        .join(sets.select("row", "n_shingles", "documents"), "row")
-        .filter(F.size("columns") >= _least_overlap("n_shingles", measure))
-        .withColumn("kind", F.unhex(F.sha2(F.struct("n_shingles", "columns").cast("string"), 256)))
+        strips.cogroup(their_answers).applyInArrow(
+            lambda strip, answer: measure.keep_shared(strip, answer),
+            "row long, documents long, n_shingles long, columns array<long>, kind binary",
+        )
     )
 
 
@@ -155,7 +173,7 @@ def _linked_sets(
 ) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the sets whose documents have any link."""
     possible = _possible_sets(docs, sets, measure, block_entries)
-    rows = _shared_rows(docs, sets.rows, possible, measure)
+    rows = _shared_rows(docs, possible, measure, block_entries)
     kinds = _kinds(rows, measure)
     head_weights = kinds.filter("row = head").select("row", F.col("of_kind").alias("documents"))
     heads = rows.select("row", "n_shingles", "columns").join(head_weights, "row")
