@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 
 from refillbook.llm.components import merged_roots
-from refillbook.llm.ragged import Ragged, run_hashes, split_words, text_hashes
+from refillbook.llm.ragged import Ragged
+from refillbook.llm.shingles import shingle_sets
 from refillbook.llm.tasks import Batches, text_slices
 
 # Stands for the owner of a column that several sets have.
@@ -161,9 +162,7 @@ class Resemblance:
 
     def _sets(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """Each text's columns, and a 128-bit digest of them as two numbers."""
-        distinct, coded = split_words(pc.ascii_lower(texts))
-        words = Ragged(text_hashes(distinct)[coded.values], coded.sizes)
-        sets = run_hashes(words, self.width).tally()[0]
+        sets = shingle_sets(texts, self.width)
         digests = b"".join(xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets)))
         return sets, np.frombuffer(digests, np.int64).reshape(-1, 2).T
 

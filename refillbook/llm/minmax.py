@@ -12,10 +12,10 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from refillbook.llm.ragged import Ragged, fold_hash, run_hashes, split_words, text_hashes
+from refillbook.llm.ragged import Ragged, fold_hash
+from refillbook.llm.shingles import shingle_sets
 
 # A band is as long as it can be while sets at the threshold still agree in it this often.
 _BAND_AGREEMENT = 0.25
@@ -54,9 +54,7 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """The 64-bit hashes of each text's distinct shingles, in ascending order."""
-        distinct, coded = split_words(pc.ascii_lower(texts))
-        words = Ragged(text_hashes(distinct)[coded.values], coded.sizes)
-        return run_hashes(words, self.width).tally()[0]
+        return shingle_sets(texts, self.width)
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """For each set that isn't empty, its minima and then its maxima."""

@@ -10,6 +10,8 @@ import xxhash
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_STEP_VALUES = 1 << 15
+
 
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of several spans, one span after another."""
@@ -55,17 +57,28 @@ class Ragged:
 
     def where(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the wanted values."""
-        return Ragged(self.values[wanted], self.sums(wanted))
+        sizes = self.sums(wanted)
+        return Ragged(self.values[wanted], sizes)
+
+    def distinct(self) -> "Ragged":
+        """Each row's distinct values in ascending order."""
+        ordered, first = self._ordered()
+        return ordered.where(first)
 
     def tally(self) -> tuple["Ragged", np.ndarray]:
         """Each row's distinct values in ascending order, and how often the row has each."""
+        ordered, first = self._ordered()
+        return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
+
+    def _ordered(self) -> tuple["Ragged", np.ndarray]:
+        """The rows, each sorted, and which values are the first of their kind in their row."""
         ordered = Ragged(self.values.copy(), self.sizes)
         for row in range(len(self)):
             ordered[row].sort()
         first = np.ones(len(self.values), bool)
         first[1:] = ordered.values[1:] != ordered.values[:-1]
         first[self.starts[self.sizes > 0]] = True
-        return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
+        return ordered, first
 
 
 class Words(NamedTuple):
@@ -110,11 +123,16 @@ def fold_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def run_hashes(hashes: Ragged, width: int) -> Ragged:
     """A hash for every ``width`` consecutive values of a row, or one for all of a shorter row."""
     room = hashes.sizes + width - 1
-    starts = np.cumsum(room) - room
-    padded = np.zeros(room.sum() + width, np.uint64)
-    padded[spans(starts, hashes.sizes)] = hashes.values
-    runs = np.zeros(room.sum(), np.uint64)
-    for place in range(width):
-        runs = fold_hash(runs, padded[place : place + len(runs)])
+
+    def leading(sizes: np.ndarray) -> np.ndarray:
+        return np.repeat(np.tile([True, False], len(room)), np.ravel([sizes, room - sizes], "F"))
+
+    runs = np.zeros(room.sum() + width, np.uint64)
+    runs[:-width][leading(hashes.sizes)] = hashes.values
+    for first in range(0, room.sum(), _STEP_VALUES):
+        last, folded = min(first + _STEP_VALUES, len(runs) - width), np.uint64(0)
+        for place in range(width):
+            folded = fold_hash(folded, runs[first + place : last + place])
+        runs[first:last] = folded
     counts = np.maximum(hashes.sizes - width + 1, np.minimum(hashes.sizes, 1))
-    return Ragged(runs[spans(starts, counts)], counts)
+    return Ragged(runs[:-width][leading(counts)], counts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refillbook.functions.columns import ColumnOrName
+from refillbook.llm.ragged import Ragged
 from refillbook.llm.tables import or_empty
 from refillbook.operators.partitions import spread
 from refillbook.sources.shipping import ship_library
@@ -74,6 +75,52 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def text_sections(
+    texts: pa.Array, size: int, whole_words: bool = False
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into sections of at most ``size`` bytes, and tell how many each has.
+
+    A section ends before white space if its second half has any, and else between two code points.
+    With ``whole_words``, it runs on to white space instead, however far. No text is copied.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    cuts, counts = [], np.ones(len(texts), np.int64)
+    for row in np.flatnonzero(np.diff(bounds) > size):
+        at = bounds[row]
+        while bounds[row + 1] - at > size:
+            window = np.frombuffer(data, np.uint8, size // 2, at + size // 2)
+            spaces = np.flatnonzero(np.isin(window, list(b" \t\n\v\f\r")))
+            at += size // 2 + (spaces if len(spaces) else np.flatnonzero(window >> 6 != 0b10))[-1]
+            if len(spaces) or not whole_words:
+                cuts.append(at)
+                counts[row] += 1
+    # Some of Arrow's functions take it for granted that the first offset is zero.
+    offsets = pa.py_buffer(np.sort(np.append(bounds, np.array(cuts, np.int64))) - bounds[0])
+    buffers = [None, offsets, data.slice(bounds[0], bounds[-1] - bounds[0])]
+    return pa.Array.from_buffers(texts.type, counts.sum(), buffers), counts
+
+
+def by_sections(
+    function: Callable[[pa.Array], Ragged], texts: pa.Array, size: int = SLICE_BYTES
+) -> Ragged:
+    """The values that a function gives word by word, worked out for a long text in sections."""
+    sections, counts = text_sections(texts, size, whole_words=True)
+    found = [function(sections[part]) for part in text_slices(sections, size)]
+    sizes = Ragged(np.concatenate([rows.sizes for rows in found]), counts)
+    return Ragged(np.concatenate([rows.values for rows in found]), sizes.sums(sizes.values))
+
+
+def summed_by_sections(
+    function: Callable[[pa.Array], np.ndarray], texts: pa.Array, whole_words: bool = True
+) -> np.ndarray:
+    """The counts that a function gives in a column per text, summed over a text's sections."""
+    sections, counts = text_sections(texts, SLICE_BYTES, whole_words)
+    found = np.hstack([function(sections[part]) for part in text_slices(sections)])
+    return Ragged(found[0], counts).sums(found)
+
+
 def text_function(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],

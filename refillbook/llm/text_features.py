@@ -16,6 +16,7 @@ from refillbook.llm.ragged import (
     split_words,
     text_hashes,
 )
+from refillbook.llm.tasks import summed_by_sections
 
 # A statistic runs from 0 to 1 and becomes a feature for each stretch between these knots.
 _KNOTS = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.55, 0.7, 0.85, 1])
@@ -46,33 +47,45 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def _repeated_share(rows: Ragged) -> np.ndarray:
-    return _share(rows.sizes - rows.tally()[0].sizes, rows.sizes)
+    return _share(rows.sizes - rows.distinct().sizes, rows.sizes)
 
 
-def _spelling_statistics(words: Words) -> list[np.ndarray]:
-    points, texts = code_points(words.distinct), words.texts
+def _kind_counts(words: pa.Array) -> np.ndarray:
+    points = code_points(words)
     used = np.bincount(points.values)
     kind_of = np.zeros(len(used), np.int8)
     kind_of[used > 0] = [_character_kind(chr(point)) for point in np.flatnonzero(used)]
-    kinds, length = kind_of[points.values], points.sizes - 1
-    small, capitals, digits, marks, symbols = (points.sums(kinds == kind) for kind in range(_SPACE))
-    last = points.values[points.starts + length - 1]
+    kinds = kind_of[points.values]
+    return np.array([points.sums(kinds == kind) for kind in range(_SPACE)])
 
-    def total(of_word: np.ndarray) -> np.ndarray:
-        return texts.sums(of_word[texts.values])
 
-    characters = total(length)
+def _spelling_counts(words: Words) -> np.ndarray:
+    """For each text: its characters, those of four kinds, and the words that pass four tests."""
+    distinct, texts = words
+    small, capitals, *others = summed_by_sections(_kind_counts, distinct, whole_words=False)
+    length, last = pc.utf8_length(distinct).to_numpy(), pc.utf8_slice_codeunits(distinct, -1)
     word_tests = [
         small + capitals == 0,
         (small > 0) & (length <= 3),
         length > 15,
-        np.isin(last, [ord(mark) for mark in _SENTENCE_ENDS]),
-    ]
-    return [
-        _share(characters, texts.sizes) / 16,
-        *[_share(total(count), characters) for count in (capitals, digits, marks, symbols)],
-        *[_share(total(passed), texts.sizes) for passed in word_tests],
+        np.array(pc.is_in(last, pa.array(_SENTENCE_ENDS))),
     ]
+    of_words = [length, capitals, *others, *word_tests]
+    return np.array([texts.sums(of_word[texts.values]) for of_word in of_words])
+
+
+def _read_words(texts: pa.Array) -> tuple[Ragged, list[np.ndarray]]:
+    """The hashes of each text's lower-cased words, and statistics of their spelling."""
+    hashes = []
+
+    def read(sections: pa.Array) -> np.ndarray:
+        words = split_words(sections)
+        hashes.append(text_hashes(pc.utf8_lower(words.distinct))[words.texts.values])
+        return np.vstack([words.texts.sizes, _spelling_counts(words)])
+
+    words, characters, *counts = summed_by_sections(read, texts)
+    shares = [*_share(counts[:4], characters), *_share(counts[4:], words)]
+    return Ragged(np.concatenate(hashes), words), [_share(characters, words) / 16, *shares]
 
 
 def _repetition_statistics(hashes: Ragged) -> list[np.ndarray]:
@@ -113,12 +126,8 @@ def text_features(texts: pa.Array, metadata: Ragged) -> SparseRows:
     Feature 0 is always 1. A word bucket's value is the root of its share of the words, so that
     texts of every length weigh alike.
     """
-    words = split_words(texts)
-    word_hashes = text_hashes(pc.utf8_lower(words.distinct))
-    hashes = Ragged(word_hashes[words.texts.values], words.texts.sizes)
-    statistics = np.stack(
-        [*_spelling_statistics(words), *_repetition_statistics(hashes), *_line_statistics(texts)], 1
-    )
+    hashes, spelling = _read_words(texts)
+    statistics = np.stack([*spelling, *_repetition_statistics(hashes), *_line_statistics(texts)], 1)
     passed = np.clip((statistics[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
     dense = np.insert(_STATISTIC_VALUE * passed.reshape(len(texts), _FIRST_METADATA - 1), 0, 1, 1)
     dense_rows, dense_features = np.nonzero(dense)

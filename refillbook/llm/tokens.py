@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
 from refillbook.llm.ragged import Ragged, as_list, spans, split_words
-from refillbook.llm.tasks import prepare_text_tasks, task_text, text_slices
+from refillbook.llm.tasks import by_sections, prepare_text_tasks, task_text, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -65,8 +65,11 @@ class WordEncoder(TextEncoder):
         return Ragged(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text."""
-        distinct, coded = split_words(texts.cast(pa.large_string()))
+        """The token ids of each text. Only a single word is ever held whole."""
+        return by_sections(self._encode_sections, texts, self.slice_bytes)
+
+    def _encode_sections(self, sections: pa.Array) -> Ragged:
+        distinct, coded = split_words(sections)
         found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entry = np.full(len(distinct), -1)
         entry[found[found >= 0]] = np.flatnonzero(found >= 0)
@@ -117,7 +120,7 @@ def token_pieces(
     times faster, and gives the same ids for a tokenizer that drops white space.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are encoded like
-    any other, and further columns are ignored.
+    any other, further columns are ignored, and an empty table gives no rows.
     """
     prepare_text_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.llm.corpus import plan_text
+from tests.helpers import plan_text
 
 
 @pytest.fixture(scope="session")

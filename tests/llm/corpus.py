@@ -37,7 +37,3 @@ def documents(spark, rows):
 def with_clashes(rows, *names):
     """Add text columns whose names an operator uses for its own values."""
     return rows.selectExpr("*", *[f"'clash' AS `{name}`" for name in names])
-
-
-def plan_text(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
