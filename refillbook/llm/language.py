@@ -7,7 +7,6 @@ identification of multilingual documents", 2014).
 """
 
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,14 +22,23 @@ from refillbook.llm.tasks import (
     prepare_text_tasks,
     task_text,
     text_function,
+    text_sections,
     text_slices,
 )
 
 UNDETERMINED = "und"
+# A longer text is cut into sections of this size, each with a set of languages of its own.
+SECTION_BYTES = 128 << 10
+# How far below its maximum a fitted log-likelihood may be.
+TOLERANCE = 1e-3
+
+Fit = tuple[np.ndarray, np.ndarray]
 
 _ORDER = 4
 _BUCKET_BITS = 18
-_EM_STEPS = 12
+_BUCKETS = 1 << _BUCKET_BITS
+_OPEN_TALLIES = 32
+_LEAST_SHARE = 1e-12
 # The share of n-grams, and of whole words, that a language is taken to borrow from the others.
 _BORROWED_NGRAMS = 0.01
 _BORROWED_WORDS = 0.02
@@ -40,10 +48,14 @@ _RESULT = "lang_pred string, score double, languages array<struct<lang: string,
 
 
 class LanguageModel(NamedTuple):
-    """For each language, the log-probability of every hashed character n-gram."""
+    """For each language, the hashed character n-grams that it has, and the log-odds of each.
+
+    The odds are against a language that lacks the n-gram, so that nothing is stored for such.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    ngrams: Ragged
+    log_odds: Ragged
 
 
 class _Spelling(NamedTuple):
@@ -79,124 +91,208 @@ def _spell(words: pa.Array) -> _Spelling:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS))
+    """Count n-grams by language. The tally that was used longest ago makes room for a new one."""
+    tallies: dict[str, np.ndarray] = {}
+
+    def closed(language: str) -> pa.RecordBatch:
+        tally = tallies.pop(language)
+        seen = np.flatnonzero(tally).astype(np.int32)
+        names = pa.repeat(language, len(seen))
+        return pa.record_batch({"lang": names, "ngram": seen, "uses": tally[seen]})
+
     for batch in batches:
-        for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in text_slices(texts):
-                words = split_words(texts[part])
+        for language in batch["lang"].unique().to_pylist():
+            tally = tallies.pop(language) if language in tallies else np.zeros(_BUCKETS)
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            sections, _ = text_sections(texts, SECTION_BYTES)
+            for part in text_slices(sections):
+                words = split_words(sections[part])
                 spelling = _spell(words.distinct)
                 uses = np.bincount(words.texts.values, minlength=len(words.distinct))
                 weights = np.repeat(uses.astype(float), spelling.places.sizes)
                 for ngrams in spelling.ngrams:
-                    counts[language.as_py()] += np.bincount(ngrams, weights, 1 << _BUCKET_BITS)
-    for language, tally in counts.items():
-        seen = np.flatnonzero(tally)
-        yield pa.record_batch({"cell": (language << _BUCKET_BITS) + seen, "uses": tally[seen]})
+                    tally += np.bincount(ngrams, weights, _BUCKETS)
+            tallies[language] = tally
+            if len(tallies) > _OPEN_TALLIES:
+                yield closed(next(iter(tallies)))
+    yield from map(closed, list(tallies))
 
 
-def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
-    """Count the character n-grams of every ``text`` under its ``lang``.
+def fit_language_model(docs: DataFrame) -> LanguageModel:
+    """Count the character n-grams of every ``text`` under its ``lang``, for any number of labels.
 
     Rows with a null language or no letter teach nothing, and repeated rows count again. The model
-    takes a megabyte per language however large the corpus is. More than ``max_languages``
-    different labels are an error.
+    takes eight bytes for each n-gram that a language has, and so at most two megabytes per language
+    however large the corpus is. An empty table gives a model without languages.
     """
-    examples = docs.filter(F.col("lang").isNotNull())
-    labels = examples.select("lang").distinct().orderBy("lang").limit(max_languages + 1)
-    languages = [row.lang for row in labels.collect()]
-    if len(languages) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} language labels")
-
     prepare_text_tasks(docs.sparkSession)
-    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    cells = (
-        examples.select(number.alias("language"), task_text("text").alias("text"))
-        .mapInArrow(_count_ngrams, "cell long, uses double")
-        .groupBy("cell")
-        .agg(F.sum("uses").alias("uses"))
+    counted = (
+        docs.filter(F.col("lang").isNotNull())
+        .select("lang", task_text("text").alias("text"))
+        .mapInArrow(_count_ngrams, "lang string, ngram int, uses double")
+        .groupBy("lang", "ngram")
+        .agg(F.sum("uses").cast("float").alias("uses"))
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("ngram", "uses")).alias("seen"))
+        .select("lang", "seen.ngram", "seen.uses")
         .toArrow()
+        .sort_by("lang")
     )
-    counts = np.zeros((len(languages), 1 << _BUCKET_BITS), np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
-    learned = np.flatnonzero(counts.any(axis=1))
-    own = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    overall = own.sum(axis=0) / max(len(own), 1)
-    # An n-gram that no language has speaks for none of them.
-    smoothed = np.where(overall > 0, (1 - _BORROWED_NGRAMS) * own + _BORROWED_NGRAMS * overall, 1)
-    return LanguageModel([languages[number] for number in learned], np.log(smoothed))
+    ngrams, uses = (Ragged.from_arrow(counted[name]) for name in ("ngram", "uses"))
+    own = uses.values / np.repeat(uses.sums(uses.values.astype(float)), uses.sizes)
+    borrowed = _BORROWED_NGRAMS * np.bincount(ngrams.values, own)[ngrams.values] / max(len(uses), 1)
+    log_odds = np.log1p((1 - _BORROWED_NGRAMS) * own / borrowed).astype(np.float32)
+    return LanguageModel(counted["lang"].to_pylist(), ngrams, Ragged(log_odds, uses.sizes))
 
 
 def _word_likelihoods(model: LanguageModel, spelling: _Spelling) -> np.ndarray:
     """By language and word, the word's likelihood up to a factor that all languages share."""
-    # Each character is part of one n-gram of each order, so their sum counts it that often.
-    logs = np.stack(
-        [
-            spelling.places.sums(sum(table[ngrams] for ngrams in spelling.ngrams)) / _ORDER
-            for table in model.log_probabilities
-        ]
-    )
+    logs = np.empty((len(model.languages), len(spelling.weight)))
+    table = np.zeros(_BUCKETS, np.float32)
+    for language in range(len(logs)):
+        table[model.ngrams[language]] = model.log_odds[language]
+        by_place = sum(table[ngrams] for ngrams in spelling.ngrams)
+        # Each character is part of one n-gram of each order, so their sum counts it that often.
+        logs[language] = spelling.places.sums(by_place) / _ORDER
+        table[model.ngrams[language]] = 0
     own = np.exp(logs - logs.max(axis=0))
     return (1 - _BORROWED_WORDS) * own + _BORROWED_WORDS * own.mean(axis=0)
 
 
-def fit_shares(
-    likelihoods: np.ndarray, uses: Ragged, start: np.ndarray
+def _expectation(
+    likelihoods: np.ndarray, uses: Ragged, shares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihoods under some shares, and the factors by which one step changes these."""
+    mixed = np.einsum("lw,lw->w", np.repeat(shares, uses.sizes, axis=1), likelihoods)
+    factors = uses.sums(likelihoods * (uses.values / mixed)) / uses.sums(uses.values)
+    return uses.sums(uses.values * np.log(mixed)), factors * (shares > 0)
+
+
+def fit_shares(
+    likelihoods: np.ndarray, uses: Ragged, start: np.ndarray, to_beat: np.ndarray | float = -np.inf
+) -> Fit:
     """Run expectation-maximisation for many documents, giving shares and log-likelihoods.
 
     ``uses`` has a row per document with the count of each of its words, and ``likelihoods`` a
     column for each of those. A language whose share is zero at the ``start`` stays out.
+
+    No word can gain more on average than the logarithm of a step's largest factor. A document is
+    done once that bound is below ``TOLERANCE``, or shows that it can't exceed ``to_beat``. Between
+    close languages the steps are tiny, so a step is taken several times over while that helps.
     """
-    shares = (start / start.sum(axis=0)).astype(likelihoods.dtype)
-    for _ in range(_EM_STEPS):
-        joint = np.repeat(shares, uses.sizes, axis=1) * likelihoods
-        expected = uses.sums(joint * (uses.values / joint.sum(axis=0)))
-        shares = expected / expected.sum(axis=0)
-    mixed = (np.repeat(shares, uses.sizes, axis=1) * likelihoods).sum(axis=0)
-    return shares, uses.sums((uses.values * np.log(mixed)).astype(float))
+    shares = start / start.sum(axis=0)
+    reached, factors = _expectation(likelihoods, uses, shares)
+    length, stride, rows = uses.sums(uses.values), np.ones(len(uses)), np.arange(len(uses))
+    while True:
+        to_gain = length * np.log(factors.max(axis=0))
+        is_open = ((to_gain > TOLERANCE) & (reached + to_gain > to_beat))[rows]
+        if not is_open.any():
+            return shares, reached
+        if not is_open.all():
+            likelihoods = likelihoods.compress(np.repeat(is_open, uses.sizes), axis=1)
+            uses, rows = uses.take(is_open), rows[is_open]
+        moved = shares[:, rows] * (factors[:, rows] / factors[:, rows].max(axis=0)) ** stride[rows]
+        trial = np.maximum(moved / moved.sum(axis=0), _LEAST_SHARE * (start[:, rows] > 0))
+        value, next_factors = _expectation(likelihoods, uses, trial)
+        helps = (value > reached[rows]) | (stride[rows] == 1)
+        for held, new in ((shares, trial), (reached, value), (factors, next_factors)):
+            held[..., rows[helps]] = new[..., helps]
+        stride[rows] = np.where(helps, 2 * stride[rows], np.maximum(stride[rows] / 4, 1))
+
+
+class _SetSearch:
+    """For many documents, the ``shares`` in the best set so far, and its penalised ``value``."""
+
+    def __init__(self, likelihoods: np.ndarray, uses: Ragged, penalty: float):
+        self.likelihoods, self.uses = likelihoods, uses
+        self.cost = penalty * np.log1p(uses.sums(uses.values))
+        alone = uses.sums(uses.values * np.log(likelihoods))
+        self.languages = np.arange(len(alone))[:, None]
+        self.shares, self.value = 1.0 * (self.languages == alone.argmax(axis=0)), alone.max(axis=0)
+
+    def fit(self, docs: np.ndarray, sets: np.ndarray, size: np.ndarray | int) -> Fit:
+        """Fit some documents' sets, as long as ``size`` of their languages could beat the best."""
+        shares, reached = np.zeros(sets.shape), np.full(len(docs), -np.inf)
+        if docs.any():
+            used = sets[:, docs].any(axis=1)
+            cells, words = np.ix_(used, docs), np.repeat(docs, self.uses.sizes)
+            shares[cells], reached[docs] = fit_shares(
+                self.likelihoods[used].compress(words, axis=1),
+                self.uses.take(docs),
+                1.0 * sets[cells],
+                (self.value + (size - 1) * self.cost)[docs],
+            )
+        return shares, reached
+
+    def attempt(self, docs: np.ndarray, sets: np.ndarray, spare: int = 0) -> Fit:
+        """Fit sets that may lose ``spare`` of their languages later, and keep the better ones."""
+        size = sets.sum(axis=0)
+        shares, reached = self.fit(docs, sets, size - spare)
+        value = reached - (size - 1) * self.cost
+        is_better = value > self.value + TOLERANCE
+        self.shares[:, is_better], self.value[is_better] = shares[:, is_better], value[is_better]
+        return shares, reached
+
+    def reconsider(self, docs: np.ndarray, language: int) -> None:
+        """Try to drop a language, to add it, or to put it in the place of the one it displaces."""
+        before, is_it = self.shares.copy(), self.languages == language
+        sets, has_it = before > 0, before[language] > 0
+        level = self.value + (sets.sum(axis=0) - 1) * self.cost
+        self.attempt(docs & has_it & (sets.sum(axis=0) > 1), sets & ~is_it)
+        shares, reached = self.attempt(docs & ~has_it, sets | is_it, spare=1)
+        kept = np.divide(shares, before, out=np.full(sets.shape, np.inf), where=sets)
+        self.attempt(reached > level, is_it | sets & (self.languages != kept.argmin(axis=0)))
 
 
 def select_mixtures(likelihoods: np.ndarray, uses: Ragged, penalty: float) -> np.ndarray:
     """By language and document, the shares within the set of best penalised likelihood.
 
-    Sets grow in the order of the shares in a fit of all languages. That fit also limits what any
-    set can reach, which ends the search for most documents after one language.
+    A fit of all languages limits what any set can reach, which leaves most documents with their
+    best single language. For the others, sets grow in the order of the shares in that fit, and are
+    then changed a language at a time until no change helps.
     """
-    all_shares, ceiling = fit_shares(likelihoods, uses, np.ones((len(likelihoods), len(uses))))
+    search, everywhere = _SetSearch(likelihoods, uses, penalty), np.ones(len(uses), bool)
+    all_shares, ceiling = search.fit(everywhere, np.ones(search.shares.shape, bool), 2)
     place = np.argsort(np.argsort(-all_shares, axis=0, kind="stable"), axis=0)
-    cost = penalty * np.log1p(uses.sums(uses.values))
-    chosen = (place == 0).astype(float)
-    best = (uses.sums((uses.values * np.log(likelihoods)).astype(float)) * chosen).sum(axis=0)
-    for extra in range(1, len(likelihoods)):
-        hopeful = ceiling - extra * cost > best
+    is_open = ceiling - search.cost > search.value
+    for size in range(2, len(likelihoods) + 1):
+        hopeful = ceiling - (size - 1) * search.cost > search.value
         if not hopeful.any():
             break
-        rows = np.flatnonzero(hopeful)
-        shares, reached = fit_shares(
-            likelihoods.compress(np.repeat(hopeful, uses.sizes), axis=1),
-            uses.take(rows),
-            (all_shares * (place <= extra))[:, rows],
-        )
-        penalised = reached - extra * cost[rows]
-        better = penalised > best[rows]
-        chosen[:, rows[better]], best[rows[better]] = shares[:, better], penalised[better]
-    return chosen
-
-
-def _identify(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
+        search.attempt(hopeful, place < size)
+    while is_open.any():
+        before = search.value.copy()
+        for language in range(len(likelihoods)):
+            search.reconsider(is_open, language)
+        is_open = search.value > before
+    return search.shares
+
+
+def _words_by_language(model: LanguageModel, sections: pa.Array, penalty: float) -> np.ndarray:
+    """By section and language, how many of the section's words are in that language."""
+    words = split_words(sections)
+    spelling = _spell(words.distinct)
+    bags, counts = words.texts.where(spelling.weight[words.texts.values] > 0).tally()
+    readable, found = bags.sizes > 0, np.zeros((len(sections), len(model.languages)))
+    uses = Ragged(counts * spelling.weight[bags.values], bags.sizes[readable])
+    likelihoods = _word_likelihoods(model, spelling).take(bags.values, axis=1)
+    found[readable] = (select_mixtures(likelihoods, uses, penalty) * uses.sums(uses.values)).T
+    return found
+
+
+def identify(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
+    """Each text's ``lang_pred``, ``score`` and ``languages``, worked out section by section."""
     names = pa.array([*model.languages, UNDETERMINED])
-    shares, score = np.zeros((len(texts), len(names))), np.zeros(len(texts))
-    if model.languages:
-        words = split_words(texts)
-        spelling = _spell(words.distinct)
-        bags, counts = words.texts.where(spelling.weight[words.texts.values] > 0).tally()
-        readable, counts = bags.sizes > 0, counts * spelling.weight[bags.values]
-        uses = Ragged(counts.astype(np.float32), bags.sizes[readable])
-        likelihoods = _word_likelihoods(model, spelling).take(bags.values, axis=1)
-        shares[readable, :-1] = select_mixtures(likelihoods, uses, penalty).T
-        length = bags.sums(counts)
-        score = readable * (shares.max(axis=1) * length + 1 / len(model.languages)) / (length + 1)
+    words = np.zeros((len(texts), len(names)))
+    sections, counts = text_sections(texts, SECTION_BYTES)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    for part in text_slices(sections, SLICE_BYTES * 4 // max(len(model.languages), 4)):
+        if model.languages:
+            found = _words_by_language(model, sections[part], penalty)
+            np.add.at(words[:, :-1], owners[part], found)
+    length = words.sum(axis=1)
+    shares = words / np.maximum(length, _LEAST_SHARE)[:, None]
+    score = (length > 0) * (words.max(axis=1) + 1 / max(len(model.languages), 1)) / (length + 1)
 
     order = np.argsort(-shares, axis=1, kind="stable")
     ranked = np.take_along_axis(shares, order, axis=1)
@@ -221,15 +317,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     raise the log-likelihood by ``penalty`` times the logarithm of the number of words.
 
     A text that is null or has no letter gets ``und``, score 0 and no languages; so does every text
-    under a model that learned nothing. Texts of any length are read whole. Repeated rows stay
-    repeated, and columns with the added names are replaced.
+    under a model that learned nothing. Texts of any length are read whole, a section at a time.
+    Repeated rows stay repeated, columns with the added names are replaced, and an empty table gives
+    no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    identify = text_function(
-        docs.sparkSession,
-        lambda texts: _identify(shared.value, texts, penalty),
-        _RESULT,
-        slice_bytes=SLICE_BYTES * 8 // max(len(model.languages), 8),
+    of = text_function(
+        docs.sparkSession, lambda texts: identify(shared.value, texts, penalty), _RESULT
     )
-    found = identify("text")
+    found = of("text")
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "languages")})

@@ -1,9 +1,17 @@
 """Language mixtures: shares, the choice of the set, and accuracy on held-out documents."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 
-from refillbook.llm.language import fit_language_model, fit_shares, identify_languages
+from refillbook.llm.language import (
+    fit_language_model,
+    fit_shares,
+    identify_languages,
+    select_mixtures,
+)
 from refillbook.llm.queries import document_languages
 from refillbook.llm.ragged import Ragged
 from tests.helpers import bag, sql_rows
@@ -33,6 +41,37 @@ def test_expectation_maximisation_reaches_the_best_shares_on_a_grid():
     assert reached[0] == pytest.approx(values.max(), abs=1e-4)
 
 
+def test_two_close_languages_are_both_found():
+    first = np.random.default_rng(1).dirichlet(np.full(200, 5.0))
+    second = first * np.random.default_rng(2).lognormal(0, 0.3, 200)
+    likelihoods = np.array([first, second / second.sum()])
+    uses = Ragged(40_000 * (np.array([0.8, 0.2]) @ likelihoods), np.array([200]))
+    assert select_mixtures(likelihoods, uses, 2.0)[:, 0] == pytest.approx([0.8, 0.2], abs=0.001)
+
+
+def test_the_chosen_sets_are_the_best_of_all_subsets():
+    draw, words, count = np.random.default_rng(3), 60, 150
+    families = draw.dirichlet(np.full(words, 0.5), 3).repeat(2, axis=0)[:5]
+    languages = families * draw.lognormal(0, 0.7, families.shape) + 1e-4
+    languages /= languages.sum(axis=1, keepdims=True)
+    mixes = draw.dirichlet(np.full(5, 0.4), count) @ languages
+    uses = np.array([draw.multinomial(draw.integers(5, 3000), mix) for mix in mixes], float)
+
+    def penalised(subset):
+        own = languages[list(subset)]
+        shares = np.full((count, len(own)), 1 / len(own))
+        for _ in range(1500):
+            shares *= (uses / (shares @ own)) @ own.T / uses.sum(axis=1, keepdims=True)
+        cost = 2.0 * (len(own) - 1) * np.log1p(uses.sum(axis=1))
+        return (uses * np.log(shares @ own)).sum(axis=1) - cost
+
+    subsets = np.array(list(product([False, True], repeat=5))[1:])
+    best = subsets[np.argmax([penalised(subset) for subset in subsets], axis=0)]
+    rows = Ragged(uses.ravel(), np.full(count, words))
+    assert set(best.sum(axis=1)) >= {1, 2, 3, 4}
+    assert (select_mixtures(np.tile(languages, count), rows, 2.0).T > 0).tolist() == best.tolist()
+
+
 def test_mixed_documents_get_their_languages_and_shares(spark, model):
     mixes = [
         {"south": 300},
@@ -70,9 +109,23 @@ def test_a_model_without_examples_determines_nothing(spark):
     assert [row.lang_pred for row in identified(spark, empty, ["skal"])] == ["und"]
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1 language"):
-        fit_language_model(documents(spark, [(1, "a", "x"), (2, "b", "y")]), max_languages=1)
+def test_three_hundred_labels_are_learned_and_told_apart(spark):
+    def text(label, seed):
+        draw, letters = random.Random(seed), [chr(0x4E00 + 5 * label + n) for n in range(5)]
+        return " ".join("".join(draw.choices(letters, k=3)) for _ in range(40))
+
+    rows = [(label, text(label, label), f"l{label}") for label in range(300)]
+    many = fit_language_model(documents(spark, rows))
+    found = identified(spark, many, [text(7, 0), f"{text(299, 1)} {text(299, 2)} {text(20, 3)}"])
+    assert [list(dict(row.languages)) for row in found] == [["l7"], ["l299", "l20"]]
+    assert len(many.languages) == 300 and many.log_odds.values.nbytes < 1 << 20
+
+
+def test_languages_that_tie_are_ordered_by_name(spark):
+    twins = fit_language_model(documents(spark, [(1, "ab", "y"), (2, "ab", "x"), (3, "cd", "z")]))
+    same, halves = identified(spark, twins, ["ab ab", "cd ab " * 20])
+    assert same.languages == [("x", 1.0)]
+    assert dict(halves.languages) == pytest.approx({"x": 0.5, "z": 0.5}, abs=0.01)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_dir, tmp_path):
