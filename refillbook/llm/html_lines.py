@@ -4,10 +4,13 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field, replace
+from operator import attrgetter
 from typing import NamedTuple
 
 # How closely a page itself marks text as its content.
 UNMARKED, MAIN, ARTICLE = range(3)
+# What text weighs in a block with a name that wholly, or in part, sounds like furniture.
+DOUBTED, HALF_DOUBTED = 0.1, 0.5
 
 # HTML elements by what they do to the text around them.
 _LAYOUT = frozenset("article aside center div footer form header main nav section td".split())
@@ -16,6 +19,7 @@ _BLOCKS = (_LAYOUT | _HEADINGS).union(
     "address blockquote body br caption dd details dialog dl dt fieldset figcaption figure hgroup "
     "hr html legend li menu ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+_NAMEABLE = _BLOCKS - {"body", "html", "th", "thead", "tr"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "|".join("iframe noembed noframes noscript script style textarea title".split())
 # Elements whose end tag may be left out: which of them a start tag ends, besides a paragraph.
@@ -28,24 +32,23 @@ _ENDED_BY = {
     "tr": {"tr", "td", "th"},
 }
 
-# Elements, and words in classes, ids and roles, that name the furniture around an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg "
-    "template video".split()
+# Elements whose content is no prose: controls, drawings and fallbacks.
+_NOT_PROSE = frozenset("audio button canvas label object select svg template video".split())
+# Elements and roles that HTML itself defines as lying outside a page's content.
+_LANDMARKS = frozenset(
+    "aside dialog footer menu nav banner complementary contentinfo navigation search".split()
 )
+# Words in classes, ids and roles that suggest the furniture around an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
+    "footer form gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies reply search share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" doesn't say what the element itself is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
-# A class such as "content-sidebar" may name the wrapper of both columns.
-_SIDE_WORDS = frozenset({"side", "sidebar"})
-_PAGE_WORDS = frozenset("content layout main page".split())
 # Headings that announce reader comments, or a box of other furniture.
 _FURNITURE_HEADING = re.compile(
     r"(?:(?P<comments>(?:\d+ |readers?'? |user )?comments|\d+ (?:comment|reply|replies|responses?)"
@@ -60,7 +63,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>(?:[^<]++|<(?![a-z/!?]))++)
     | <!--.*?(?:-->|\Z)
-    | <(?P<unshown>{_UNSHOWN})(?=[\s>]){_ATTRIBUTES}(?<!/)> .*? (?:</(?P=unshown)\b[^>]*+>?|\Z)
+    | <(?P<unshown>{_UNSHOWN})(?=[\s>]){_ATTRIBUTES}(?<!/)>
+      (?P<inside>.*?) (?:</(?P=unshown)\b[^>]*+>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
     | <[^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -71,105 +75,95 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Line(NamedTuple):
-    """A block's text, how many of its characters are in links, and how the page marks it."""
+@dataclass(slots=True, eq=False)
+class Box:
+    """A block that may be furniture. ``weight`` is what is left of it within the outer boxes."""
 
-    text: str
-    linked: int
-    mark: int
-    is_title: bool = False
+    outer: "Box | None"
+    own_weight: float
+    id_words: list[str] = field(default_factory=list)
+    weight: float = field(init=False)
 
+    def __post_init__(self) -> None:
+        self.weight = min(self.own_weight, self.outer.weight if self.outer else 1)
 
-@dataclass(slots=True)
-class _Furniture:
-    """An element named as furniture. One that proves to wrap the content is none after all.
 
-    Where the name leaves doubt, holding one of the ``cleared_by`` elements is proof enough.
-    """
-
-    outer: "_Furniture | None"
-    cleared_by: frozenset[str] = frozenset()
-    wraps_content: bool = False
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, with what it hands down to the text inside it.
 
+    ``place`` numbers the nearest layout element, ``section`` the nearest section, and ``container``
+    the element that gave the ``mark``. Sibling elements of one class have the same ``look``, and
+    sibling sections of one class the same ``series``.
+    """
 
-@dataclass(slots=True)
-class _Element:
     tag: str = ""
-    furniture: _Furniture | None = None
+    box: Box | None = None
     mark: int = UNMARKED
-    in_link: bool = False
+    container: int = 0
+    place: int = 0
+    look: int = 0
+    section: int = 0
+    series: int = 0
     heading: str = ""
+    in_link: bool = False
+    is_hidden: bool = False
     block_depth: int = 0
     texts_before: int = 0
-    in_code: bool = False
-    blank_lines: int = 1
+    # The blank lines at its start and at its end.
+    edges: tuple[int, int] = (0, 0)
     # For a section that only a heading opens: that heading. An equal or higher one ends it.
     opened_by: str = ""
 
     @property
-    def shown(self) -> bool:
-        return self.furniture is None or self.furniture.wraps_content
+    def weight(self) -> float:
+        """How much a character inside counts."""
+        return self.box.weight if self.box else 1
 
 
-def _name_words(tag: str, values: dict[str, str], parent: _Element) -> set[str]:
-    """The words by which a page says what an element is.
+class Line(NamedTuple):
+    """A block's text, how many of its characters are in links, and the element that it is in."""
 
-    Classes in code only colour it, and the id of a heading is made from its text.
-    """
-    in_heading = tag in _HEADINGS or parent.heading
-    keys = () if parent.in_code else ("class", "role", "itemprop", *(() if in_heading else ("id",)))
-    words = {tag} & {"article", "main"}
-    for name in " ".join(values.get(key, "") for key in keys).split():
-        parts = {part.lower().rstrip("0123456789") for part in _NAME_WORD.findall(name)}
-        if parts.isdisjoint(_QUALIFIERS):
-            words |= parts
-    heads_content = parent.mark and (in_heading or tag in ("th", "thead", "tr"))
-    return words - {"header"} if heads_content else words
-
-
-def _proofs_of_content(reasons: set[str], words: set[str], parent: _Element) -> frozenset[str]:
-    """The elements that would show, for all the reasons to think so, that this is no furniture."""
-    proofs = frozenset()
-    if reasons == {"form"}:
-        proofs = frozenset({"article", "h1"})
-    elif reasons == {"header"} and parent.mark == ARTICLE:
-        proofs = _HEADINGS
-    elif reasons <= _SIDE_WORDS and words & _PAGE_WORDS:
-        proofs = frozenset({"h1"})
-    return proofs if parent.shown else proofs & parent.furniture.cleared_by
-
-
-def _named_as(tag: str, attributes: str, parent: _Element) -> tuple[_Furniture | None, int]:
-    """The furniture that an element is or lies in, and how the element marks its text."""
-    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    words = _name_words(tag, values, parent)
-    mark = ARTICLE if words & _ARTICLE_WORDS else MAIN if "main" in words else UNMARKED
-    reasons, furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS, parent.furniture
-    if "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
-        reasons.add("hidden")
-    if reasons and tag not in ("html", "body"):
-        furniture = _Furniture(furniture, _proofs_of_content(reasons, words, parent))
-    return furniture, mark if tag in _LAYOUT else UNMARKED
-
-
-def _clear_wrappers(element: _Element) -> None:
-    """What holds the main element, an article's title or other proof of content is no furniture."""
-    wrapper = element.furniture
-    is_content = element.tag == "main" or (element.tag == "h1" and element.mark)
-    if wrapper and (is_content or element.tag in wrapper.cleared_by):
-        while wrapper and not wrapper.wraps_content:
-            wrapper.wraps_content = True
-            wrapper = wrapper.outer
+    text: str = ""
+    linked: int = 0
+    at: Element = Element()
+
+
+_BLANK = Line()
+_INHERITED = attrgetter(
+    *"box mark container place look section series heading in_link is_hidden block_depth".split()
+)
+
+
+def name_words(name: str) -> list[str]:
+    """The words of a name such as ``side-effects`` or ``cookieNotice2``."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _names(values: dict[str, str]) -> list[set[str]]:
+    """The words of each name by which a page says what an element is."""
+    spelled = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    names = [set(name_words(name)) for name in spelled.split()]
+    return [words for words in names if words and words.isdisjoint(_QUALIFIERS)]
+
+
+def _joined(runs: list[tuple[str, Element]]) -> str:
+    return " ".join("".join(text for text, _ in runs).split())
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 @dataclass(slots=True)
 class _Page:
-    """The open elements, and the page so far: runs of text by block, and edges of layout."""
+    """The open elements, and the page so far: runs of text by block, and edges of elements."""
 
-    stack: list[_Element] = field(default_factory=lambda: [_Element()])
+    dive: int
+    stack: list[Element] = field(default_factory=lambda: [Element()])
     open_tags: Counter = field(default_factory=Counter)
-    parts: list[_Element | list[tuple[str, _Element]]] = field(default_factory=list)
-    runs: list[tuple[str, _Element]] = field(default_factory=list)
+    parts: list[tuple[Element, int] | list[tuple[str, Element]]] = field(default_factory=list)
+    runs: list[tuple[str, Element]] = field(default_factory=list)
     texts: int = 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -183,29 +177,65 @@ class _Page:
         while tag in _HEADINGS and tag <= self.stack[-1].opened_by:
             self.close_down_to(len(self.stack) - 1)
 
-        parent = self.stack[-1]
-        furniture, mark = _named_as(tag, attributes, parent)
-        element = _Element(
-            tag,
-            furniture,
-            max(mark, parent.mark),
-            parent.in_link or tag == "a",
-            tag if tag in _HEADINGS else parent.heading,
-            len(self.stack) if tag in _BLOCKS else parent.block_depth,
-            self.texts,
-            parent.in_code or tag in ("code", "pre"),
-        )
-        _clear_wrappers(element)
+        values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+        element = self.open(tag)
+        element.in_link |= tag == "a"
+        if tag in _NOT_PROSE or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")):
+            element.is_hidden = True
+        if tag in _BLOCKS:
+            element.block_depth = len(self.stack) - 1
+        if tag in _HEADINGS:
+            element.heading = tag
+        elif tag in _NAMEABLE:
+            names = _names(values)
+            self.weigh(element, values, names)
+            if tag in _LAYOUT:
+                self.lay_out(element, values.get("class", ""), names)
+
+    def open(self, tag: str) -> Element:
+        element = Element(tag, *_INHERITED(self.stack[-1]), texts_before=self.texts)
         self.stack.append(element)
         self.open_tags[tag] += 1
-        if tag in _LAYOUT:
-            self.parts.append(element)
+        self.parts.append((element, 0))
+        return element
+
+    def weigh(self, element: Element, values: dict[str, str], names: list[set[str]]) -> None:
+        """Make an element a box if its tag or one of its names casts doubt on it."""
+        tag, heads_content = element.tag, element.mark or self.open_tags["section"]
+        doubts = _FURNITURE_WORDS - {"header"} if heads_content else _FURNITURE_WORDS
+        if tag in _LANDMARKS or values.get("role") in _LANDMARKS:
+            element.box = Box(element.box, 0)
+        elif tag in doubts or (tag == "article" and self.open_tags[tag] > 1):
+            element.box = Box(element.box, DOUBTED)
+        elif any(words <= doubts for words in names):
+            element.box = Box(element.box, DOUBTED, name_words(values.get("id", "")))
+        elif tag in ("div", "ol", "ul") and any(words & doubts for words in names):
+            element.box = Box(element.box, HALF_DOUBTED)
+        if element.box is not self.stack[-2].box and element.box.own_weight <= DOUBTED:
+            element.edges = self.dive, self.dive
+
+    def lay_out(self, element: Element, classes: str, names: list[set[str]]) -> None:
+        """Note where a layout element stands, and how it marks its text."""
+        tag, number = element.tag, len(self.parts)
+        element.look = hash((element.look, tag, classes)) if classes or tag == "article" else number
+        if tag == "section":
+            element.section, element.series = number, hash((element.place, classes))
+        element.place = number
+        words = {tag}.union(*names)
+        mark = ARTICLE if words & _ARTICLE_WORDS else MAIN if "main" in words else UNMARKED
+        if tag == "main":
+            element.box = None
+        if mark > element.mark:
+            if element.mark:
+                element.box = Box(element.box, 1)
+            element.mark, element.container = mark, number
+            element.edges = element.edges[0], self.dive
 
     def end(self, tag: str) -> None:
         subheading = self.runs if tag == self.stack[-1].heading != "h1" else None
         if tag in _BLOCKS:
             self.end_line()
-        only_styles_text = tag not in _BLOCKS and tag not in _FURNITURE_TAGS
+        only_styles_text = tag not in _BLOCKS and tag not in _NOT_PROSE
         open_before = self.open_tags[tag]
         while self.open_tags[tag] == open_before > 0:
             if only_styles_text and self.stack[-1].tag in _BLOCKS:
@@ -214,18 +244,18 @@ class _Page:
         if subheading:
             self.follow_heading(tag, subheading)
 
-    def follow_heading(self, tag: str, runs: list[tuple[str, _Element]]) -> None:
-        """Hide a heading that announces furniture, with its comments or the box that it opens."""
+    def follow_heading(self, tag: str, runs: list[tuple[str, Element]]) -> None:
+        """Doubt a heading that announces furniture, with its comments or the box that it opens."""
         named = _FURNITURE_HEADING.fullmatch(_joined(runs))
         if not named:
             return
         parent = self.stack[-1]
-        section = replace(parent, tag="", furniture=_Furniture(parent.furniture), opened_by=tag)
-        runs[:] = [(text, section) for text, _ in runs]
+        box = Box(parent.box, DOUBTED)
+        runs[:] = [(text, replace(at, box=box)) for text, at in runs]
         opens_box = parent.tag in ("div", "section", "td") and self.texts == parent.texts_before + 1
         if named["comments"] or opens_box:
-            self.stack.append(section)
-            self.open_tags[section.tag] += 1
+            section = self.open("")
+            section.box, section.opened_by, section.edges = box, tag, (self.dive, self.dive)
 
     def close_down_to(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -233,9 +263,10 @@ class _Page:
             self.open_tags[element.tag] -= 1
             if element.tag in _LAYOUT:
                 self.end_line()
-                groups_blocks = self.texts - element.texts_before > 1
-                element.blank_lines = 2 if groups_blocks else int(element.tag != "td")
-                self.parts.append(element)
+                groups_blocks = self.texts - element.texts_before > 1 or element.tag == "section"
+                blank_lines = 2 if groups_blocks else int(element.tag != "td")
+                element.edges = tuple(max(edge, blank_lines) for edge in element.edges)
+            self.parts.append((element, 1))
 
     def end_line(self) -> None:
         if any(not text.isspace() for text, _ in self.runs):
@@ -244,25 +275,21 @@ class _Page:
         self.runs = []
 
 
-def _joined(runs: list[tuple[str, _Element]]) -> str:
-    return " ".join("".join(text for text, _ in runs).split())
-
-
-def _decoded(text: str) -> str:
-    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-
-
-def page_lines(markup: str) -> list[Line]:
-    """The page's lines in order, without scripts, styles, comments and named furniture.
+def page_lines(markup: str, dive: int) -> list[Line]:
+    """The page's lines in order, without scripts, styles, comments, controls and hidden elements.
 
     Each edge of a layout element leaves a blank line, or two if the element groups several blocks,
-    so that the distance between two texts shows how far apart the layout holds them. Unclosed and
-    stray tags are tolerated.
+    so that the distance between two texts shows how far apart the layout holds them. A doubted box
+    and the end of marked content leave ``dive`` of them. A heading with which the page's own title
+    begins counts as one of the first level. Unclosed and stray tags are tolerated.
     """
-    page = _Page()
-    for text, _, end, tag, attributes in map(re.Match.groups, _TOKEN.finditer(markup)):
-        if text:
+    page, page_title = _Page(dive), ""
+    for token in _TOKEN.finditer(markup):
+        text, unshown, inside, end, tag, attributes = token.groups()
+        if text and not page.stack[-1].is_hidden:
             page.runs.append((_decoded(text), page.stack[-1]))
+        elif unshown and unshown.lower() == "title":
+            page_title = page_title or " ".join(_decoded(inside).split())
         elif end:
             page.end(tag.lower())
         elif tag:
@@ -272,12 +299,13 @@ def page_lines(markup: str) -> list[Line]:
 
     lines = []
     for part in page.parts:
-        if isinstance(part, _Element):
-            lines += [Line("", 0, part.mark)] * (part.blank_lines * part.shown)
-            continue
-        runs = [(text, element) for text, element in part if element.shown]
-        if text := _joined(runs):
-            links = [(run, at) for run, at in runs if at.in_link and not at.heading]
-            linked, first = len(_joined(links)), runs[0][1]
-            lines.append(Line(text, linked, first.mark, first.heading == "h1"))
+        if isinstance(part, tuple):
+            element, side = part
+            lines += [_BLANK] * element.edges[side]
+        elif text := _joined(part):
+            links, at = [(run, at) for run, at in part if at.in_link and not at.heading], part[0][1]
+            names_page = page_title.startswith(text) and 3 * len(text) >= len(page_title)
+            if at.heading and names_page and at.weight:
+                at = replace(at, heading="h1", box=None)
+            lines.append(Line(text, len(_joined(links)), at))
     return lines

@@ -1,105 +1,217 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
-With the markup gone, the text lengths summed over a sliding window of lines surge where the
-article is and dive to nothing around it.
+With the markup gone, the text lengths summed over a sliding window of lines surge where prose is
+and dive to nothing between the parts of the layout. The content begins with the run that surges
+after the page's title, and ends at the dive after the last run that continues it. What a class or
+an id calls a block only changes how much its text weighs.
 """
 
+from collections import defaultdict
+from dataclasses import replace
 from itertools import accumulate, groupby
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from refillbook.llm.html_lines import ARTICLE, UNMARKED, Line, page_lines
+from refillbook.llm.html_lines import (
+    ARTICLE,
+    DOUBTED,
+    HALF_DOUBTED,
+    MAIN,
+    UNMARKED,
+    Box,
+    Element,
+    Line,
+    name_words,
+    page_lines,
+)
 from refillbook.llm.ragged import as_list
 from refillbook.llm.tasks import text_function
 
 # Outside an article, a line with a larger share of link text is a menu entry, and has no length.
 _MENU_LINK_SHARE = 0.6
-# Text that the page marks as its content counts this many times.
-_MARKED_WEIGHT = 20
+# How many times a run's text counts in the choice of the content, by its heading and by its mark.
+_HEADED_BY = {"h1": 50, "h2": 3}
+_MARKED_AS = {UNMARKED: 1, MAIN: 4, ARTICLE: 8}
 
 
-def _length(line: Line, top_mark: int) -> int:
-    if line.mark != ARTICLE and line.linked > _MENU_LINK_SHARE * len(line.text):
-        return 0
-    if line.mark == top_mark != UNMARKED:
-        return _MARKED_WEIGHT * len(line.text)
-    return len(line.text) - line.linked
+class Surge(NamedTuple):
+    """How many lines a ``window`` sums, and when such a sum is a surge.
 
+    It must reach a ``share`` of the highest one. After a title, ``characters`` are enough too, so
+    that an article is not passed over for a longer notice.
+    """
 
-def _without_inner_blanks(lines: list[Line], top_mark: int, window: int) -> list[Line]:
-    """Make content that the page marks dive at its edges, and not at the layout inside it."""
-    closed = []
-    for marked, stretch in groupby(lines, lambda line: line.mark == top_mark != UNMARKED):
-        edge = [Line("", 0, top_mark)] * (window if marked else 0)
-        closed += edge + [line for line in stretch if line.text or not marked] + edge
-    return closed
+    window: int = 3
+    share: float = 0.5
+    characters: int = 250
 
 
-def content_spans(lengths: list[int], window: int, surge_share: float) -> list[range]:
-    """The stretches of lines that hold the content, given every line's length.
+class Run(NamedTuple):
+    """The ``lines`` between two dives, and the highest of their window sums."""
 
-    A dive is a window without text, and a surge one that reaches ``surge_share`` of the page's
-    peak. The content runs from the dive before the first surge to the dive after the last.
-    """
-    totals = list(accumulate([0] * window + lengths + [0] * (window - 1)))
-    sums = [last - before for before, last in zip(totals, totals[window:])]
-    surge = surge_share * max(sums, default=0)
-    stretches, surging = [], []
-    for has_text, run in groupby(range(len(sums)), lambda end: sums[end] > 0):
-        if has_text:
-            ends = list(run)
-            if max(sums[end] for end in ends) >= surge:
-                surging.append(len(stretches))
-            stretches.append(range(ends[0], ends[-1] - window + 2))
-    return stretches[surging[0] : surging[-1] + 1] if surging else []
+    lines: range
+    peak: float
 
 
-def _content_mark(lines: list[Line], window: int) -> int:
-    """The closest mark on the page, unless a title heads far more text than bears that mark.
+def window_sums(lengths: list[int], window: int) -> list[int]:
+    """The sum of every ``window`` consecutive lengths, also of those that overhang either end."""
+    totals = list(accumulate([0] * window + lengths + [0] * (window - 1)))
+    return [last - before for before, last in zip(totals, totals[window:])]
 
-    Teasers of other pages are often marked as articles where the page's own text is not.
-    """
-    top_mark = max((line.mark for line in lines if line.text), default=UNMARKED)
-    if any(line.is_title and line.mark == top_mark for line in lines):
-        return top_mark
-    marked = sum(_length(line, UNMARKED) for line in lines if line.mark == top_mark)
-    lengths = [0 if line.mark == top_mark else _length(line, UNMARKED) for line in lines]
-    for span in content_spans(lengths, window, surge_share=0):
-        titles = [lines[at] for at in span if lines[at].is_title]
-        if titles and sum(lengths[at] for at in span if not lines[at].is_title) > 2 * marked:
-            return titles[0].mark
-    return top_mark
-
-
-def main_text(markup: str, window: int = 3, surge_share: float = 0.5) -> str:
+
+def runs_between_dives(lengths: list[int], window: int) -> list[Run]:
+    """Cut lines of some lengths at the windows without any text."""
+    sums, runs = window_sums(lengths, window), []
+    for has_text, group in groupby(range(len(sums)), lambda end: sums[end] > 0):
+        if has_text:
+            ends = list(group)
+            runs.append(Run(range(ends[0], ends[-1] - window + 2), max(sums[end] for end in ends)))
+    return runs
+
+
+def _length(line: Line) -> int:
+    if line.at.mark == ARTICLE:
+        return len(line.text)
+    return 0 if line.linked > _MENU_LINK_SHARE * len(line.text) else len(line.text) - line.linked
+
+
+def _can_head(title: Element, text: Element) -> bool:
+    """Whether a title may belong to a text. A site's name in its header doesn't."""
+    is_within = title.container in (0, text.container) or title.mark < text.mark
+    return is_within and (title.weight > DOUBTED or title.weight >= text.weight)
+
+
+class _Distribution:
+    """A page's lines, their weighted lengths, and the runs that these form."""
+
+    def __init__(self, lines: list[Line], surge: Surge):
+        self.lines, self.surge = lines, surge
+        self.lengths = [ceil(_length(line) * line.at.weight) if line.text else 0 for line in lines]
+        self.runs = runs_between_dives(self.lengths, surge.window)
+
+    def prose(self, run: Run, after: int = -1) -> list[int]:
+        """The lines of a run that have length and are no headings, or else all with length."""
+        filled = [no for no in run.lines if self.lengths[no]]
+        return [no for no in filled if no > after and not self.lines[no].at.heading] or filled
+
+    def heart(self, run: Run, after: int = -1) -> Element:
+        """The element of a run's weightiest line, links aside."""
+        lines = [self.lines[no] for no in self.prose(run, after)]
+        return max(lines, key=lambda line: (len(line.text) - line.linked) * line.at.weight).at
+
+    def anchor(self) -> tuple[Run, int] | None:
+        """The run that is most surely content, and the line of its title or -1.
+
+        A title heads the runs after it up to the first that surges, since a byline or a lead may
+        stand in between. Text in a doubted box is the content only if there is a good deal of it.
+        """
+        highest = max((run.peak for run in self.runs), default=0)
+        enough = min(self.surge.share * highest, self.surge.characters)
+        best_score, best, title = 0, None, -1
+        for run in self.runs:
+            headings = {self.lines[no].at.heading: no for no in run.lines[::-1] if self.lengths[no]}
+            own = headings.get("h1", title)
+            heart = self.heart(run, own)
+            if own >= 0 and not _can_head(self.lines[own].at, heart):
+                own = -1
+            headed = _HEADED_BY["h1"] if own >= 0 else _HEADED_BY["h2"] if "h2" in headings else 1
+            size = sum(self.lengths[no] for no in self.prose(run, own))
+            score = size * _MARKED_AS[heart.mark] * (1 if heart.heading else headed)
+            is_dense = heart.weight > DOUBTED or size >= DOUBTED * self.surge.characters
+            if is_dense and score > best_score:
+                best_score, best = score, (run, own)
+            if own >= 0 and heart.weight > DOUBTED:
+                title = own if heart.heading or run.peak < enough else -1
+        return best
+
+    def content(self, anchor: Run, title: int) -> list[Line]:
+        """The lines from the title to the dive after the last run that continues the anchor.
+
+        Text continues it if it lies in the same marked element, or without one in the same place
+        or in another section of its series. So does a run that is laid out alike and surges too.
+        Of the lines in a dive, only those in the anchor's own place count.
+        """
+        heart = self.heart(anchor, title)
+        places = {self.lines[no].at.place for no in self.prose(anchor, title)}
+
+        def continues(at: Element) -> bool:
+            if heart.container:
+                return at.container == heart.container
+            return at.place in places or (at.series == heart.series and at.section != heart.section)
+
+        members = [title] * (title >= 0)
+        for run in self.runs:
+            is_alike = self.heart(run).look == heart.look
+            if is_alike and run.peak >= self.surge.share * anchor.peak:
+                members += [no for no in self.prose(run) if self.lines[no].at.look == heart.look]
+            members += [no for no in run.lines if self.lengths[no] and continues(self.lines[no].at)]
+        first, last = min(members), max(*members, anchor.lines[-1])
+        before = [no for no in range(first) if self.lengths[no]][-1:] if title < 0 else []
+        if before and self.lines[before[0]].at.heading in _HEADED_BY:
+            first = before[0]
+        in_runs = {no for run in self.runs for no in run.lines}
+        texts = [(no, self.lines[no]) for no in range(first, last + 1) if self.lines[no].text]
+        return [line for no, line in texts if no in in_runs or line.at.place in places]
+
+
+def _holds_content(box: Box, lines: list[Line], peak: float, surge: Surge) -> bool:
+    """Whether a box inside the content surges like the rest, or is a section under its heading."""
+    lengths = [len(line.text) - line.linked for line in lines]
+    if lines and lines[0].at.heading and any(lengths[1:]):
+        is_named_by_heading = box.id_words and box.id_words == name_words(lines[0].text)
+        if box.own_weight == HALF_DOUBTED or is_named_by_heading:
+            return True
+    return box.own_weight * max(window_sums([*lengths, 0], surge.window)) >= surge.share * peak
+
+
+def _without_furniture(lines: list[Line], heart: Element, peak: float, surge: Surge) -> list[Line]:
+    """Drop the boxes that hold no content. Those around its heart do, whatever they are called."""
+    by_box, is_kept = defaultdict(list), {None: True}
+    for line in lines:
+        by_box[line.at.box].append(line)
+
+    def undecided(box: Box | None) -> list[Box]:
+        chain = []
+        while box not in is_kept:
+            chain.append(box)
+            box = box.outer
+        return chain[::-1]
+
+    is_kept |= dict.fromkeys(undecided(heart.box), True)
+    for line in lines:
+        for box in undecided(line.at.box):
+            is_kept[box] = is_kept[box.outer] and _holds_content(box, by_box[box], peak, surge)
+    return [line for line in lines if is_kept[line.at.box]]
+
+
+def main_text(markup: str, surge: Surge = Surge()) -> str:
     """The main text of one page, a line per block."""
-    lines = page_lines(markup)
-    top_mark = _content_mark(lines, window)
-    lines = _without_inner_blanks(lines, top_mark, window)
-    spans = content_spans([_length(line, top_mark) for line in lines], window, surge_share)
-    kept = [lines[at] for span in spans for at in span if lines[at].text]
-    if kept and not any(line.is_title for line in kept):
-        # A title is too short to surge, and often stands just outside the element of its text.
-        before = [line for line in lines[: spans[0].start] if line.text]
-        kept = [line for line in before[-1:] if line.is_title] + kept
-    return "\n".join(line.text for line in kept)
-
-
-def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.5) -> DataFrame:
+    page = _Distribution(page_lines(markup, surge.window), surge)
+    if not (found := page.anchor()):
+        return ""
+    run, title = found
+    heart = page.heart(run, title)
+    if title >= 0:
+        page.lines[title] = page.lines[title]._replace(at=replace(heart, heading="h1"))
+    lines = _without_furniture(page.content(run, title), heart, run.peak / heart.weight, surge)
+    return "\n".join(line.text for line in lines)
+
+
+def extract_main_text(pages: DataFrame, surge: Surge = Surge()) -> DataFrame:
     """Add the main ``text`` of each row's ``html``, without a shuffle.
 
     Character references are decoded, white space inside a block becomes one space, and the trimmed
-    blocks are joined by line feeds. ``window`` is the number of lines that are summed. The surge is
-    measured against each page's own peak, so a short article is found as well as a long one, and
-    parts that surge equally are all kept.
+    blocks are joined by line feeds. Of runs that are equally likely the content, the first is.
 
     A page that is null, empty or all furniture gives an empty text. Pages of any length and depth
-    are read whole, in linear time. Repeated rows stay repeated, and a ``text`` column is replaced.
+    are read whole, in linear time. Repeated rows stay repeated, a ``text`` column is replaced, and
+    an empty table gives no rows.
     """
 
     def extract(markups: pa.Array) -> pa.Array:
-        texts = [main_text(markup, window, surge_share) for markup in as_list(markups)]
-        return pa.array(texts, pa.string())
+        return pa.array([main_text(markup, surge) for markup in as_list(markups)], pa.string())
 
     return pages.withColumn("text", text_function(pages.sparkSession, extract, "string")("html"))

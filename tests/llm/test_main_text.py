@@ -3,12 +3,19 @@
 import html
 import re
 import time
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from refillbook.llm.main_text import content_spans, extract_main_text, main_text
+from refillbook.llm.main_text import (
+    Surge,
+    extract_main_text,
+    main_text,
+    runs_between_dives,
+    window_sums,
+)
 from refillbook.llm.queries import page_texts
 from tests.helpers import bag, frame, sql_rows
 from tests.llm.corpus import prose, with_clashes
@@ -16,6 +23,7 @@ from tests.llm.corpus import prose, with_clashes
 BLOCKS = ["Title", prose(1, 60), "Short.", prose(2, 40), prose(3, 50), "The end."]
 PARAGRAPHS = "\n".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 BODY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
+PLAIN = "".join(f"<div>{block}</div>" for block in BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(6)) + "</ul>"
 NOTE = prose(4, 20)
 REMARKS = "".join(f"<div><b>reader</b><p>{prose(n, 25)}</p></div>" for n in range(8))
@@ -49,7 +57,35 @@ LAYOUTS = {
         <p>{NOTE}</article><article><a href=/b>{NOTE}</a></article></div>""",
     "teaser in the main element": f"<main>{BODY}<div class=recent-post>{NOTE}</div></main>",
     "menus inside the main element": f"<main><div>{LINKS}</div>{BODY}<div>{LINKS}</div></main>",
+    "wrapper that sounds like a header": f"<div class=sticky-header><div>{PLAIN}</div></div>",
+    "wrapper that sounds like a sidebar": f"<div class='container right-sidebar'>{PLAIN}</div>",
+    "the only text is in a sidebar": f"<div id=sidebar>{PLAIN}</div><div>© 2020</div>",
+    "comments open": f"<article class='post comments-open'><h2>Title</h2>{PARAGRAPHS}</article>",
+    "longer notice": f"<div>{BODY}</div><div class=legal>{prose(8, 1500)}</div>",
+    "longer notice first": f"<div class=legal><p>{prose(8, 900)}<p>{NOTE}</div><div>{BODY}</div>",
+    "longer comments in another language": f"""<div>{BODY}</div>
+        <div id=kommentare><h2>Kommentare</h2><p>{prose(8, 700)}<p>{prose(9, 700)}</div>""",
+    "title known from the page's": f"""<title>Title | Site</title><h1>Site</h1><div>{LINKS}</div>
+        <div><h3>Title</h3>{PARAGRAPHS}</div><div class=legal>{prose(8, 1500)}</div>""",
+    "short first and last sections": "<div><section><h1>{}</h1></section>"
+    "<section><div><p>{}<p>{}<p>{}<p>{}</div></section><section>{}</section></div>".format(*BLOCKS),
+    "sections in the body": "<h1>{}</h1><section><p>{}<p>{}</section><section><p>{}<p>{}</section>"
+    "<section><p>{}</section><div>{}</div>".format(*BLOCKS, prose(8, 400)),
 }
+# Where furniture lies inside the article's own element, and so between the same dives.
+KNOWN_ONLY_BY_NAME = {"classes", "teaser in the main element"}
+
+
+def scrambled(markup):
+    numbers = count()
+    names = r"""(class|id)=("[^"]*"|'[^']*'|[^ >]*)"""
+    return re.sub(names, lambda found: f"{found[1]}=n{next(numbers)}", markup)
+
+
+def article_of(markup):
+    article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
+    return "\n".join(filter(None, blocks))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -57,13 +93,42 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
-def test_content_runs_from_the_first_surge_to_the_dive_after_the_last():
-    lengths = [9, 0, 0, 0, 2, 90, 0, 80, 0, 0, 0, 5, 0, 0, 0, 60, 40, 1, 0, 0, 0, 30]
-    assert content_spans(lengths, 3, 0.5) == [range(4, 8), range(11, 12), range(15, 18)]
-    assert content_spans(lengths, 3, 1.0) == [range(4, 8)]
-    assert content_spans(lengths, 4, 1.0) == [range(22)]
-    assert content_spans([7, 0, 7], 1, 1.0) == [range(1), range(2, 3)]
-    assert content_spans([0, 0], 3, 0.5) == content_spans([], 3, 0.5) == []
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - KNOWN_ONLY_BY_NAME))
+def test_the_distribution_finds_the_article_when_no_name_says_anything(layout):
+    assert main_text(scrambled(LAYOUTS[layout])).split("\n") == BLOCKS
+
+
+def test_sample_pages_give_their_articles_without_any_telling_tag_or_name(medium_dir):
+    pages = [markup for (markup,) in sql_rows(medium_dir, "SELECT html FROM pages")]
+    pages = [markup for markup in pages if len(article_of(markup)) > 300]
+    plain = [re.sub(r"<(/?)(article|aside|footer|header|nav)\b", r"<\1div", page) for page in pages]
+    assert len(pages) > 100
+    assert [main_text(scrambled(page)) for page in plain] == list(map(article_of, pages))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 9, 80])), st.integers(1, 4))
+def test_runs_equal_those_of_summing_every_window(lengths, window):
+    ends = range(1, len(lengths) + window)
+    sums = [sum(lengths[max(end - window, 0) : end]) for end in ends]
+    groups = []
+    for no in filter(lengths.__getitem__, range(len(lengths))):
+        if not groups or no - groups[-1][-1] > window:
+            groups.append([])
+        groups[-1].append(no)
+    assert window_sums(lengths, window) == sums
+    assert runs_between_dives(lengths, window) == [
+        (range(nos[0], nos[-1] + 1), max(sums[nos[0] : nos[-1] + window])) for nos in groups
+    ]
+
+
+def test_a_part_laid_out_alike_belongs_to_the_article_only_if_it_surges():
+    def page(words):
+        return f"<div class=x>{BODY}</div><div>{LINKS}</div><div class=x><p>{prose(9, words)}</div>"
+
+    assert main_text(page(90)).split("\n") == [*BLOCKS, prose(9, 90)]
+    assert main_text(page(10)).split("\n") == BLOCKS
+    assert main_text(page(10), Surge(share=0.01)).split("\n") == [*BLOCKS, prose(9, 10)]
 
 
 @pytest.mark.parametrize(
@@ -76,6 +141,8 @@ def test_content_runs_from_the_first_surge_to_the_dive_after_the_last():
         ("<article><p class=advert>no<p><a href=/x/>only a link</a></article>", "only a link"),
         ("<svg/><p>yes<svg><text>no</text></svg><script>never closed", "yes"),
         ("&#" + "9" * 5000 + ";&#000000000065;", "\ufffdA"),
+        ("<header><h1>Site</h1></header><div class=cookie-notice>We use cookies.</div>", ""),
+        (f"<div><h1>T</h1><p>By me</div><div><p>{NOTE}<p>b</div>", f"T\nBy me\n{NOTE}\nb"),
         ("<nav>no</nav><footer>no</footer>", ""),
         ("<h1>A title of some length</h1><article>Hi</article>", "A title of some length\nHi"),
     ],
@@ -88,6 +155,12 @@ def test_markup_is_stripped(markup, text):
     ("markup", "text"),
     [
         ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<section id=side-effects><h2>Risks</h2><p>Few.</section>", "Risks\nFew."),
+        ("<section id=binary-search><p>Halve it.</section>", "Halve it."),
+        ("<div class=related-work><h2>Others</h2><p>They tried.</div>", "Others\nThey tried."),
+        ("<section id=navigation><h2>Navigation</h2><p>North.</section>", "Navigation\nNorth."),
+        ("<p>Take <span class=search-hit>no</span> <b id=ad>more</b>.", "Take no more."),
+        (f"<div class=related-work><h2>Others</h2>{LINKS}</div><p>b", "b"),
         ("<h2 id=social-history>Social history</h2>", "Social history"),
         ("<h2><span id=Side_effects>Side effects</span></h2>", "Side effects"),
         ("<h2 class=section-header>Method</h2>", "Method"),
@@ -131,8 +204,6 @@ def test_odd_rows(spark):
 def test_sample_pages_give_exactly_their_articles(spark, medium_dir):
     expected = []
     for page_id, url, markup in sql_rows(medium_dir, "FROM pages"):
-        article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
-        text = "\n".join(filter(None, blocks))
+        text = article_of(markup)
         expected.append((page_id, url, text, len(text)))
     assert bag(page_texts(spark, medium_dir)) == bag(expected)
