@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.llm.ragged import Ragged
@@ -21,28 +21,36 @@ from refillbook.llm.tables import or_empty
 from refillbook.llm.turn_model import (
     BLANK,
     FURTHER,
+    HAS_PARAGRAPHS,
+    KINDS,
     LEAD_IN,
+    LOSES_MARKERS,
     OPENING,
     STATES_PER_ROLE,
     TurnModel,
     chained,
     viterbi,
 )
+from refillbook.operators.joins import with_group_values
+from refillbook.operators.ordering import with_position
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.shipping import ship_library
 
-ROLES = ("user", "assistant", "system")
 BLOCK_POSITIONS = 256
+# A role or a speaker's name is learned if it has one in so many turns, which bounds the model.
+RAREST_ROLE, RAREST_SPEAKER = 200, 1000
 
 # What may be a speaker's marker: "Name:", "### Name:", "**Name:**", "[Name]", "<|Name|>".
-_NAME = r"\p{L}[\p{L}\p{N}_ ]{0,23}"
+_WORDS = r"\p{L}[\p{L}\p{N}_ ]{0,23}"
 _MARKER = (
-    rf"\A[ \t]*+(?:(?:[#>]{{1,6}} ?|\*\*)?{_NAME}(?:\*\*)?[:：](?!//)(?:\*\*)?"
-    rf"|[\[<]\|?{_NAME}\|?[\]>]:?)"
+    rf"\A[ \t]*+(?:(?:[#>]{{1,6}} ?|\*\*)?{_WORDS}(?:\*\*)?[:：](?!//)(?:\*\*)?"
+    rf"|[\[<]\|?{_WORDS}\|?[\]>]:?)"
 )
 _BLANKS = " \t\n\x0b\x0c\r"
 _FEATURES = 4
-_CATEGORIES = 4096
+_CATEGORIES = 1024
+# The feature that numbers the speaker whom a line's marker names, and is 0 for all other lines.
+_SPEAKER = 1
 # Where a whole transcript starts; it may end in any state.
 _OUTER_BORDERS = {"entry": LEAD_IN, "last": None, "turns_before": 0}
 _TURN = {"opened": pa.int32(), "role": pa.string(), "first": pa.int32(), "count": pa.int32()}
@@ -63,64 +71,115 @@ def _lines(text: Column) -> Column:
     return F.split(text, r"\r\n|\r|\n")
 
 
-def _line_features(line: Column) -> Column:
-    """A line's length class, its marker's name and form, and the kind of its last character."""
-    content, marker = _trimmed(line), F.regexp_extract(line, _MARKER, 0)
-    shown = [
-        F.lower(F.regexp_replace(marker, r"\P{L}", "")),
-        F.regexp_replace(marker, r"[\p{L}\p{N}_\s]", ""),
-        F.regexp_replace(F.right(content, F.lit(1)), r"[\p{L}\p{N}]", "a"),
-    ]
-    length_class = F.ceil(F.log2(F.length(content) + 1))
-    return F.array(length_class, *[F.pmod(F.xxhash64(text), F.lit(_CATEGORIES)) for text in shown])
+def _marker(line: Column) -> Column:
+    return F.regexp_extract(line, _MARKER, 0)
 
 
-def _in_blocks(rows: DataFrame, block_positions: int, *columns: str) -> DataFrame:
+def _name_in(marker: Column) -> Column:
+    return F.lower(F.regexp_replace(marker, r"\P{L}", ""))
+
+
+def _line_features(line: Column, speakers: Sequence[str]) -> Column:
+    """A line's length class, its speaker and marker form, and the kind of its last character."""
+
+    def category(text: Column) -> Column:
+        return F.pmod(F.xxhash64(text), F.lit(_CATEGORIES))
+
+    def speaker_and_form(marker: Column) -> Column:
+        known = F.array_position(F.lit(list(speakers)).cast("array<string>"), _name_in(marker))
+        form = category(F.regexp_replace(marker, r"[\p{L}\p{N}_\s]", ""))
+        return F.when((marker != "") & (known > 0), F.array(known, form)).otherwise(F.lit([0, 0]))
+
+    content = _trimmed(line)
+    return F.concat(
+        F.array(F.ceil(F.log2(F.length(content) + 1))),
+        # Passing the marker through a lambda finds it once for all its uses.
+        F.transform(F.array(_marker(line)), speaker_and_form)[0],
+        F.array(category(F.regexp_replace(F.right(content, F.lit(1)), r"[\p{L}\p{N}]", "a"))),
+    )
+
+
+def _placed(rows: DataFrame, *columns: str) -> DataFrame:
     position = F.coalesce(F.col("position").cast("long"), F.lit(0))
     return rows.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(position / block_positions).alias("block"),
-        position.alias("position"),
-        or_empty("text").alias("text"),
-        *columns,
+        "conv_id", position.alias("position"), or_empty("text").alias("text"), *columns
     )
 
 
-def fit_turn_model(turns: DataFrame, roles: Sequence[str] = ROLES) -> TurnModel:
-    """Learn from transcripts in which each row is one turn as written, with its true ``role``.
+def _frequent(counted: DataFrame, rarest: int) -> tuple[str, ...]:
+    """By falling ``turns``, each ``name`` that has one in ``rarest`` of them; at most that many."""
+    names, _, found = stage_measured(counted, total=F.zeroifnull(F.sum("turns")))
+    rows = names.filter(F.col("turns") * rarest >= found["total"]).collect()
+    return tuple(row.name for row in sorted(rows, key=lambda row: (-row.turns, row.name)))
 
-    All lines are counted, into a model whose size depends only on ``roles``. Turns with a null or
-    other role teach nothing. A model that saw no turns reads a transcript as one turn of the first
-    role.
-    """
-    role_no = F.nullif(F.array_position(F.lit(list(roles)), F.col("role")), F.lit(0)) - 1
-    kind = (
-        F.when(F.col("features")[0] == 0, BLANK)
-        .when(F.col("line_no") == 0, OPENING)
-        .otherwise(FURTHER)
+
+def _speakers(turns: DataFrame) -> tuple[str, ...]:
+    """The names that open turns more often than they stand, like "Note:", inside of them."""
+    text = F.col("text")
+    parts = F.array_prepend(_lines(F.regexp_replace(text, _MARKER, "")), text)
+    markers = turns.select(F.posexplode(F.transform(parts, _marker))).filter("col <> ''")
+    counted = markers.groupBy(_name_in(F.col("col")).alias("name")).agg(
+        F.count_if(F.col("pos") == 0).alias("turns"), F.count("*").alias("uses")
     )
-    lines = (
-        _in_blocks(turns, BLOCK_POSITIONS, "role")
-        .withColumn("tie", F.xxhash64("role", "text"))
-        .select("*", F.posexplode(_lines(F.ltrim("text", F.lit(_BLANKS)))).alias("line_no", "line"))
-        .withColumn("features", _line_features(F.col("line")))
-        .withColumn("state", STATES_PER_ROLE * role_no + kind)
+    return _frequent(counted.filter("2 * turns > uses"), RAREST_SPEAKER)
+
+
+def _described_turns(turns: DataFrame, roles: Sequence[str], speakers: Sequence[str]) -> DataFrame:
+    """Each turn's ``place`` among all, and the ``features`` and ``states`` of its lines."""
+
+    def kind(features: Column, line_no: Column) -> Column:
+        return F.when(features[0] == 0, BLANK).when(line_no == 0, OPENING).otherwise(FURTHER)
+
+    features = F.transform(_lines(F.col("text")), lambda line: _line_features(line, speakers))
+    role_no = F.nullifzero(F.array_position(F.lit(list(roles)), F.col("role"))) - 1
+    described = stage(
+        turns.select(
+            "conv_id",
+            "position",
+            F.xxhash64("role", "text").alias("tie"),
+            role_no.alias("role_no"),
+            features.alias("features"),
+        ).withColumn("kinds", F.transform("features", kind))
     )
-    in_block = Window.partitionBy("conv_id", "block").orderBy("position", "tie", "line_no")
-    at_start = (F.row_number().over(in_block) == 1) & (F.col("block") == 0)
-    before = F.when(at_start, LEAD_IN).otherwise(F.lag("state").over(in_block))
+    has_paragraphs = F.concat_ws("", "kinds").contains(f"{BLANK}{FURTHER}")
+    is_unmarked = (F.col("kinds")[0] == OPENING) & (F.col("features")[0][_SPEAKER] == 0)
+    traits = HAS_PARAGRAPHS * has_paragraphs.cast("int") + LOSES_MARKERS * is_unmarked.cast("int")
+    placed = with_position(described, ["conv_id", "position", "tie"], "place")
+    first_state = STATES_PER_ROLE * F.col("role_no") + KINDS * F.col("layout")
+    states = F.transform("kinds", lambda kind: first_state + kind).alias("states")
+    laid_out = with_group_values(placed, ["conv_id"], layout=F.bit_or(traits))
+    return stage(laid_out.select("conv_id", "place", "features", states))
+
+
+def fit_turn_model(turns: DataFrame, roles: Sequence[str] | None = None) -> TurnModel:
+    """Learn from transcripts in which each row is one turn as written, with its true ``role``.
+
+    All lines and all steps between them are counted, into a model whose size depends only on the
+    ``roles``. By default these are all that have one in ``RAREST_ROLE`` of the turns. Turns with a
+    null or other role teach nothing. A model that saw no turns knows no speaker, and reads a
+    transcript as one turn of the first role, or of ``user``.
+    """
+    turns = _placed(turns, "role").withColumn("text", F.ltrim("text", F.lit(_BLANKS)))
+    by_role = turns.groupBy(F.col("role").alias("name")).agg(F.count("*").alias("turns")).dropna()
+    roles = tuple(roles or _frequent(by_role, RAREST_ROLE) or ["user"])
+    speakers = _speakers(turns.filter(F.col("role").isin(*roles)))
+    described = _described_turns(turns, roles, speakers)
+
+    endings = described.selectExpr("conv_id", "place + 1 AS place", "slice(states, -1, 1) AS last")
+    before = F.concat(F.coalesce("last", F.lit([LEAD_IN])), "states").alias("before")
     tallies = (
-        lines.select("state", F.array_append("features", before).alias("seen"))
-        .select(F.posexplode("seen").alias("feature", "category"), "state")
+        described.join(endings, ["conv_id", "place"], "left")
+        .select(F.inline(F.arrays_zip("features", "states", before)))
+        .select(F.posexplode(F.array_append("features", F.col("before"))), "states")
         .dropna()
-        .groupBy("feature", "category", "state")
+        .groupBy("pos", "col", "states")
         .count()
     )
     states = 1 + STATES_PER_ROLE * len(roles)
-    counts = np.zeros((_FEATURES + 1, _CATEGORIES, states))
+    shows, moves = np.zeros((_FEATURES, _CATEGORIES, states)), np.zeros((states, states))
     for feature, category, state, count in tallies.collect():
-        counts[feature, category, state] = count
-    return TurnModel.from_counts(tuple(roles), counts[_FEATURES, :states], counts[:_FEATURES])
+        [*shows, moves][feature][category, state] = count
+    return TurnModel.from_counts(roles, speakers, moves, shows)
 
 
 def _each_block(features: pa.Array) -> list[np.ndarray]:
@@ -188,7 +247,9 @@ def _turn_parts(blocks: DataFrame, model: TurnModel) -> DataFrame:
         return pa.array(list(map(model.turns, paths)), pa.list_(pa.struct(_TURN)))
 
     written = F.array_join(F.slice("lines", F.col("first"), F.col("count")), "\n")
-    text = F.when(F.col("opened") > 0, F.regexp_replace(written, _MARKER, "")).otherwise(written)
+    speaker = F.col("features")[_FEATURES * (F.col("first") - 1) + _SPEAKER]
+    is_marked = (F.col("opened") > 0) & (speaker > 0)
+    text = F.when(is_marked, F.regexp_replace(written, _MARKER, "")).otherwise(written)
     turn = F.col("turns_before") + F.col("opened") - 1
     decoded = blocks.select("*", F.inline(turns("features", "entry", "last")))
     return decoded.select("conv_id", turn.alias("turn"), "role", "block", text.alias("text"))
@@ -199,20 +260,22 @@ def parse_transcripts(
 ) -> DataFrame:
     """The turns of raw transcripts: ``conv_id``, ``turn`` (from 0), ``role`` and ``text``.
 
-    The text is trimmed and has no speaker's marker. A turn whose marker is missing, or a line that
-    only looks like one, is judged by the lines around it.
+    The text is trimmed, and loses its marker only if that names a speaker whom the model knows. A
+    turn without a marker, or a line that only looks like one, is judged by the lines around it.
 
     A null text is a blank line, and a blank transcript has no turns. A null position is 0, rows of
     equal position are read in the order of their texts, and repeated rows once. Rows without a
-    ``conv_id`` belong to no transcript. Further columns are ignored.
+    ``conv_id`` belong to no transcript. Further columns are ignored, and an empty table gives no
+    rows.
     """
     ship_library(transcripts.sparkSession)
     in_order = F.sort_array(F.collect_set(F.struct("position", "text")))["text"]
+    features = F.transform("lines", lambda line: _line_features(line, model.speakers))
     blocks = stage(
-        _in_blocks(transcripts, block_positions)
-        .groupBy("conv_id", "block")
+        _placed(transcripts)
+        .groupBy("conv_id", F.floor(F.col("position") / block_positions).alias("block"))
         .agg(_lines(F.array_join(in_order, "\n")).alias("lines"))
-        .withColumn("features", F.flatten(F.transform("lines", _line_features)))
+        .withColumn("features", F.flatten(features))
     )
     longer = stage_measured(_in_several(blocks, "block"))
     whole = _with_outer_borders(blocks.join(longer.rows, "conv_id", "left_anti"))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.llm.chat import fit_turn_model, parse_transcripts, render_turns
 from refillbook.llm.exact_dedup import exact_duplicates
 from refillbook.llm.filter_audit import audit_filters, profile_documents, usual_filters
 from refillbook.llm.jaccard_join import jaccard_join
@@ -38,8 +39,8 @@ GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 WHITENED_COMPONENTS = 16
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _fold(folds: int, key: str = "doc_id") -> Column:
+    return F.crc32(F.col(key).cast("string")) % folds
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def formatted_transcripts(transcripts: DataFrame) -> DataFrame:
+    """Every transcript's turns, parsed and rendered by a model for which a fifth is held out.
+
+    Each row is one turn as written, with its true ``role``, from which only the model learns.
+    """
+    held_out = _fold(5, "conv_id") == 0
+    model = fit_turn_model(transcripts.filter(~held_out))
+    turns = parse_transcripts(transcripts.drop("role"), model)
+    return render_turns(turns).withColumn("held_out", held_out)
+
+
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes from each language, in every order of applying them."""
     profiles = profile_documents(corpus_table(spark, data_dir, "documents"))

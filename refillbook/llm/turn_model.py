@@ -3,6 +3,10 @@
 Each role has three states: the line that opens its turn, a further line, and a blank line. State 0
 is the blank lead-in before the first turn. A line shows a few categories, independently given its
 state; the first is its length class, 0 for a blank line.
+
+What a blank line means depends on the transcript. Where every turn has its marker, it only parts
+paragraphs; where markers get lost and turns have no paragraphs, it announces the next speaker. So
+all states exist once for each layout, a path stays within one, and decoding finds the layout too.
 """
 
 from collections.abc import Iterable
@@ -13,7 +17,11 @@ import numpy as np
 
 LEAD_IN = 0
 OPENING, FURTHER, BLANK = 1, 2, 3
-STATES_PER_ROLE = 3
+KINDS = 3
+# A layout is the sum of what holds for its transcript.
+HAS_PARAGRAPHS, LOSES_MARKERS = 1, 2
+LAYOUTS = 4
+STATES_PER_ROLE = KINDS * LAYOUTS
 
 
 def viterbi(steps: Iterable[np.ndarray], entry: int, last: int | None = None) -> list[int]:
@@ -45,9 +53,12 @@ def chained(passages: Iterable[np.ndarray]) -> np.ndarray:
     return np.stack([best, opened])
 
 
-def _roles_and_kinds(states: int) -> tuple[np.ndarray, np.ndarray]:
-    role, kind = np.divmod(np.arange(states) - 1, STATES_PER_ROLE)
-    return role, kind + 1
+def _kinds(states: int) -> np.ndarray:
+    return (np.arange(states) - 1) % KINDS + 1
+
+
+def _smoothed(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return (counts + prior) / (counts.sum(axis=1, keepdims=True) + 1)
 
 
 @dataclass(frozen=True)
@@ -55,30 +66,35 @@ class TurnModel:
     """Log-probabilities of moves by (state, next state), and of what lines show by state."""
 
     roles: tuple[str, ...]
+    speakers: tuple[str, ...]
     moves: np.ndarray
     shows: np.ndarray
 
     @classmethod
     def from_counts(
-        cls, roles: tuple[str, ...], moves: np.ndarray, shows: np.ndarray
+        cls, roles: tuple[str, ...], speakers: tuple[str, ...], moves: np.ndarray, shows: np.ndarray
     ) -> "TurnModel":
         """Estimate from counts by (state, next state) and by (feature, category, state).
 
-        Only an opening line changes the role. A category that was never seen favours no state.
+        Only an opening line changes the role. What a rare state shows is filled in from the same
+        role and kind in all layouts, and a category that was never seen favours no state.
         """
-        role, kind = _roles_and_kinds(len(moves))
-        prior = np.where(kind == OPENING, 0.1, role[:, None] == role)
+        role, within_role = np.divmod(np.arange(len(moves)) - 1, STATES_PER_ROLE)
+        layout, kind = within_role // KINDS, _kinds(len(moves))
+        in_layout = (layout[:, None] == layout) | (role[:, None] < 0)
+        prior = np.where(kind == OPENING, 0.1, role[:, None] == role) * in_layout
         weights = (moves + prior) * (prior > 0)
         by_category = shows.sum(axis=2, keepdims=True)
         overall = by_category / np.maximum(by_category.sum(axis=1, keepdims=True), 1)
-        smoothed = (shows + overall) / (shows.sum(axis=1, keepdims=True) + 1)
+        in_all_layouts = shows @ ((role[:, None] == role) & (kind[:, None] == kind))
+        smoothed = _smoothed(shows, _smoothed(in_all_layouts, overall))
         with np.errstate(divide="ignore"):
             move_logs = np.log(weights / weights.sum(axis=1, keepdims=True))
-        return cls(roles, move_logs, np.log(np.where(by_category > 0, smoothed, 1)))
+        return cls(roles, speakers, move_logs, np.log(np.where(by_category > 0, smoothed, 1)))
 
     def line_scores(self, lines: np.ndarray) -> np.ndarray:
         """By line and state, the log-probability of the line's categories."""
-        _, kind = _roles_and_kinds(len(self.moves))
+        kind = _kinds(len(self.moves))
         scores = self.shows[np.arange(lines.shape[1]), lines].sum(axis=1)
         return np.where((lines[:, :1] == 0) == (kind == BLANK), scores, -np.inf)
 
@@ -90,12 +106,12 @@ class TurnModel:
 
     def passage(self, lines: np.ndarray) -> np.ndarray:
         """The passage over some lines, as :func:`chained` takes it."""
-        opens = np.broadcast_to(_roles_and_kinds(len(self.moves))[1] == OPENING, self.moves.shape)
+        opens = np.broadcast_to(_kinds(len(self.moves)) == OPENING, self.moves.shape)
         return chained((self.moves + scores, 1.0 * opens) for scores in self.line_scores(lines))
 
     def turns(self, path: list[int]) -> list[tuple[int, str, int, int]]:
         """Cut a path into (turns opened so far, role, first line from 1, number of lines)."""
-        openings = [at for at, state in enumerate(path) if state % STATES_PER_ROLE == OPENING]
+        openings = [at for at, state in enumerate(path) if state % KINDS == OPENING]
         return [
             (opened, self.roles[(path[start] - 1) // STATES_PER_ROLE], start + 1, stop - start)
             for opened, (start, stop) in enumerate(pairwise([0, *openings, len(path)]))

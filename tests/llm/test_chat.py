@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from refillbook.llm.chat import Template, fit_turn_model, parse_transcripts, render_turns
-from refillbook.llm.turn_model import viterbi
+from refillbook.llm.queries import formatted_transcripts
+from refillbook.llm.turn_model import TurnModel, viterbi
 from tests.helpers import bag, frame
 from tests.llm.corpus import prose, with_clashes
 
@@ -17,25 +18,42 @@ MARKERS = [
     {"system": "[setup] ", "user": "[me] ", "assistant": "[bot] "},
     {"system": "### Rules:\n", "user": "### Question:\n", "assistant": "### Answer:\n"},
 ]
+ENDINGS = {"system": "", "user": "?", "assistant": ""}
+LAYOUTS = [
+    "plain",
+    "paragraphs",
+    "no separators",
+    "lost markers",
+    "paragraphs, no separators",
+    "paragraphs, lost markers",
+    "no separators, lost markers",
+]
 
 
-def conversation(conv_id, length):
+def conversation(conv_id, length, layout="lost markers"):
     """The true turns of a conversation, and the rows of its transcript."""
     draw, turns, written = random.Random(conv_id), [], []
     roles = ["system"] * (conv_id % 4 == 0) + ["user", "assistant"] * length
     for turn, role in enumerate(roles):
         lines = [prose(draw.random(), draw.randint(2, 20)) for _ in range(draw.randint(1, 3))]
-        text = "\n".join(lines + ["Note: none"] * (draw.random() < 0.1))
-        is_lost = turn > 1 and turn % 3 == 0 and draw.random() < 0.3
+        lines += ["Note: none"] * (draw.random() < 0.1)
+        text = ("\n\n" if "paragraphs" in layout else "\n").join(lines) + ENDINGS[role]
+        is_lost = "lost markers" in layout and turn > 1 and turn % 3 == 0 and draw.random() < 0.3
         marker = "" if is_lost else MARKERS[conv_id % 3][role]
         turns.append((conv_id, turn, role, text))
-        written.append((conv_id, turn, f"{marker}{text}\n", role))
+        separator = "" if "no separators" in layout else "\n"
+        written.append((conv_id, turn, marker + text + separator, role))
     return turns, written
 
 
+def conversations(count):
+    made = [conversation(conv_id, 3, LAYOUTS[conv_id % len(LAYOUTS)]) for conv_id in range(count)]
+    return [sum(parts, []) for parts in zip(*made)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [row for conv_id in range(200) for row in conversation(conv_id, 3)[1]]
+    _, rows = conversations(700)
     rows += [(None, 0, "a", "user"), (200, None, None, "user"), (201, 0, "a", None), rows[0]]
     return fit_turn_model(with_clashes(frame(spark, rows, ROWS), "state", "features"))
 
@@ -69,6 +87,41 @@ def test_unseen_transcripts_give_back_their_turns_in_blocks_of_any_size(
     assert parsed(spark, model, rows, block_positions=block_positions) == bag(expected)
 
 
+def test_one_model_recovers_held_out_turns_in_every_layout(spark):
+    turns, rows = conversations(1400)
+    found = formatted_transcripts(frame(spark, rows, ROWS)).filter("held_out").collect()
+    held_out = {row.conv_id for row in found}
+    for number, layout in enumerate(LAYOUTS):
+        expected = bag(
+            (conv_id, turn, role, text, f"<|im_start|>{role}\n{text}<|im_end|>\n")
+            for conv_id, turn, role, text in turns
+            if conv_id in held_out and conv_id % len(LAYOUTS) == number
+        )
+        right = (bag(row[:5] for row in found) & expected).total() / expected.total()
+        assert right >= (0.9 if ", lost markers" in layout else 0.99), layout
+
+
+def test_paragraphs_stay_in_their_turn_and_only_speakers_are_stripped(spark, model):
+    answer, warning = f"{prose(1, 9)}\n\n{prose(2, 9)}", "Warning: never take more than two."
+    rows = [(1, 0, f"User: how many?\n\nAssistant: {answer}")]
+    rows += [(2, 0, f"User: hello\nhow many?\n\n{warning}\n\nUser: why?\n\nAssistant: {warning}")]
+    asked = [("user", "hello\nhow many?"), ("assistant", warning), ("user", "why?")]
+    assert parsed(spark, model, rows) == bag(
+        [(1, 0, "user", "how many?"), (1, 1, "assistant", answer), (2, 3, "assistant", warning)]
+        + [(2, turn, *said) for turn, said in enumerate(asked)]
+    )
+    assert "note" not in model.speakers
+
+
+def test_every_step_of_a_long_transcript_is_counted_under_any_roles(spark, monkeypatch):
+    roles = ["agent", "tool", "agent"] * 300
+    rows = [(1, 1000 + 100 * turn, f"{role}: ok", role) for turn, role in enumerate(roles)]
+    monkeypatch.setattr(TurnModel, "from_counts", lambda *counted: counted)
+    learned, speakers, moves, _ = fit_turn_model(frame(spark, rows, ROWS))
+    assert learned == speakers == ("agent", "tool")
+    assert sorted(moves[moves > 0]) == [1, 299, 300, 300]
+
+
 def test_odd_transcripts(spark, model):
     long_text = "\n".join([prose(1, 10)] * 20_000)
     rows = [
@@ -93,7 +146,7 @@ def test_odd_transcripts(spark, model):
 
 def test_empty_tables(spark):
     untrained = fit_turn_model(frame(spark, [], ROWS))
-    assert parsed(spark, untrained, []) == {}
+    assert formatted_transcripts(frame(spark, [], ROWS)).collect() == []
     assert parsed(spark, untrained, [(1, 0, "a\n\nb")]) == {(1, 0, "user", "a\n\nb"): 1}
 
 
