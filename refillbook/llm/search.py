@@ -1,10 +1,7 @@
-"""Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
+"""Exact top-k search by inner product, with MaxScore over shards of candidates.
 
-A vector's dimensions are its terms, and a term's postings are the candidates' weights in it. Once
-a query has k results, weak terms that together can't beat the last of them are non-essential.
-Only the other terms' postings are traversed; the non-essential ones are probed, strongest first,
-for as long as a candidate can still get in. A batch of queries shares each traversal, every query
-with its own split of the terms. Shards are searched apart and their results merged.
+One shard is searched first. Each query's k-th score there is a floor with which it starts in all
+other shards, so that these are pruned from their first candidate on. The results are then merged.
 """
 
 from functools import partial
@@ -12,84 +9,20 @@ from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from refillbook.llm.maxscore import Shard, whole_numbers
 from refillbook.llm.ragged import Ragged, spans
 from refillbook.operators.partitions import spread
+from refillbook.sources.scratch import stage
 from refillbook.sources.shipping import ship_library
 
-# A shard is read in segments that double, so that a query soon has a score to beat.
-_FIRST_SEGMENT, _LARGEST_SEGMENT = 64, 4096
-_BATCH_QUERIES = 128
-# Non-essential terms may reach only one such part of the score to beat. If they could reach all of
-# it, half the candidates would stay competitive, and a probe costs far more than a traversed entry.
-_NON_ESSENTIAL_PARTS = 3
 _EXACT_IN_DOUBLE = 2.0**52
 _HIT = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "rough": pa.float64()}
 
 
-class Segment:
-    """Candidates in id order as postings by term, with each term's extreme weights."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids = ids
-        self.postings = np.ascontiguousarray(vectors.T)
-        self.lowest, self.highest = vectors.min(axis=0), vectors.max(axis=0)
-
-    def split_terms(self, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By query: terms from the weakest, the most that n of them add, and how many to probe."""
-        bounds = np.maximum(np.maximum(queries * self.lowest, queries * self.highest), 0)
-        terms = np.argsort(bounds, axis=1, kind="stable")
-        reach = np.insert(np.take_along_axis(bounds, terms, axis=1), 0, 0, axis=1).cumsum(axis=1)
-        return terms, reach, (_NON_ESSENTIAL_PARTS * reach[:, 1:] <= to_beat[:, None]).sum(axis=1)
-
-    def beating(self, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The query's row, the id and the exact score wherever that is above its ``to_beat``."""
-        terms, reach, weak = self.split_terms(queries, to_beat)
-        each, essential = np.arange(len(queries)), np.empty(queries.shape, bool)
-        essential[each[:, None], terms] = np.arange(terms.shape[1]) >= weak[:, None]
-        traversed = (essential & (queries != 0)).any(axis=0)
-        so_far = (queries * essential)[:, traversed] @ self.postings[traversed]
-
-        hopeful = np.flatnonzero(so_far > (to_beat - reach[each, weak])[:, None])
-        (askers, rows), scores = np.divmod(hopeful, len(self.ids)), so_far.ravel()[hopeful]
-        while len(rows) and weak.any():
-            is_probing, weak = weak > 0, np.maximum(weak - 1, 0)
-            term = terms[each, weak]
-            scores += (queries[each, term] * is_probing)[askers] * self.postings[term[askers], rows]
-            competitive = scores > (to_beat - reach[each, weak])[askers]
-            askers, rows, scores = askers[competitive], rows[competitive], scores[competitive]
-        return askers, self.ids[rows], scores
-
-
-def _segments(ids: np.ndarray, vectors: np.ndarray) -> list[Segment]:
-    segments, start, stop = [], 0, _FIRST_SEGMENT
-    while start < len(ids):
-        segments.append(Segment(ids[start:stop], vectors[start:stop]))
-        start, stop = stop, stop + min(stop, _LARGEST_SEGMENT)
-    return segments
-
-
-def _best(
-    queries: np.ndarray, own_ids: np.ndarray, segments: list[Segment], k: int
-) -> list[tuple[int, int, int]]:
-    """Each query's best k of a shard. Ids rise with the segments, so a later tie never gets in."""
-    askers, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.dtype)
-    to_beat = np.full(len(queries), -inf, queries.dtype)
-    for segment in segments:
-        found = segment.beating(queries, to_beat)
-        askers, ids, scores = map(np.append, (askers, ids, scores), found)
-        order = np.flatnonzero(ids != own_ids[askers])
-        for key in (-scores, askers):
-            order = order[np.argsort(key[order], kind="stable")]
-        place = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
-        last, top = order[place == k - 1], order[place < k]
-        to_beat[askers[last]] = scores[last]
-        askers, ids, scores = askers[top], ids[top], scores[top]
-    return list(zip(own_ids[askers].tolist(), ids.tolist(), map(int, scores)))
-
-
 def _quantised(rows: pa.Table, scale: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids in order, and their vectors as whole numbers, padded with zeros."""
     ids, lists = rows["vec_id"].to_numpy(), Ragged.from_arrow(rows["embedding"])
@@ -102,22 +35,26 @@ def _quantised(rows: pa.Table, scale: int, width: int) -> tuple[np.ndarray, np.n
     return ids, vectors[order[first]]
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, *, k: int, scale: int) -> pa.Table:
+def _search_tile(
+    queries: pa.Table, candidates: pa.Table, *, k: int, scale: int, work: Accumulator | None
+) -> pa.Table:
     if not len(queries) or not len(candidates):
         return pa.schema(_HIT).empty_table()
     width = max(Ragged.from_arrow(rows["embedding"]).sizes.max() for rows in (queries, candidates))
     query_ids, weights = _quantised(queries, scale, width)
     ids, vectors = _quantised(candidates, scale, width)
     if np.abs(weights).max(axis=0) @ np.abs(vectors).max(axis=0) >= _EXACT_IN_DOUBLE:
-        weights, vectors = map(np.frompyfunc(int, 1, 1), (weights, vectors))
+        weights, vectors = whole_numbers(weights), whole_numbers(vectors)
 
-    segments = _segments(ids, vectors)
-    batches = [slice(at, at + _BATCH_QUERIES) for at in range(0, len(weights), _BATCH_QUERIES)]
+    floors = dict(zip(*queries.select(["vec_id", "floor"]).drop_null().to_pydict().values()))
+    shard = Shard(ids, vectors, bool(floors))
     hits = [
         (query_id, vec_id, score if -(2**63) <= score < 2**63 else None, float(score))
-        for batch in batches
-        for query_id, vec_id, score in _best(weights[batch], query_ids[batch], segments, k)
+        for query_id, query in zip(query_ids.tolist(), weights)
+        for vec_id, score in shard.best(query, query_id, k, floors.get(query_id, -inf))
     ]
+    if work:
+        work.add(shard.work.total())
     return pa.Table.from_struct_array(pa.array(hits, pa.struct(_HIT)))
 
 
@@ -128,16 +65,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return named.filter(F.col("vec_id").isNotNull() & finite)
 
 
-def _in_tiles(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-    """Deal rows into their own parts, and send each part to every part of the other side."""
-    (own_name, own_parts), (other_name, other_parts) = own, other
-    tiled = rows.select(
-        F.col("vec_id").alias("vec_id"),
-        F.col("embedding").alias("embedding"),
-        F.pmod(F.hash("vec_id"), F.lit(own_parts)).alias(own_name),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other_name),
-    )
-    return spread(tiled, "block", "shard").groupBy("block", "shard")
+def _in_tiles(rows: DataFrame, other_side: str, parts: range) -> GroupedData:
+    """Send rows that are dealt into their own parts to some parts of the other side."""
+    # Both sides may come from one table, and a cogroup needs columns that it can tell apart.
+    own = [F.col(name).alias(name) for name in rows.columns]
+    others = F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))).alias(other_side)
+    return spread(rows.select(*own, others), "block", "shard").groupBy("block", "shard")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("rough"), F.desc("score"), "vec_id")
+    ranked = hits.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
+    return ranked.filter(F.col("rank") <= k)
 
 
 def top_inner_products(
@@ -147,13 +86,15 @@ def top_inner_products(
     scale: int = 256,
     block_rows: int = 16_384,
     shard_rows: int = 65_536,
+    postings_read: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both sides have ``vec_id`` and ``embedding``. A component x counts as floor(``scale`` * x), and
     the score is the exact inner product; one that a long can't hold is ranked, but shown as null.
     Ties go to the smaller id, and a query never finds its own id. A task searches about
-    ``shard_rows`` candidates at most, for about ``block_rows`` queries.
+    ``shard_rows`` candidates at most, for about ``block_rows`` queries. The tasks add the postings
+    that they traverse and probe to ``postings_read``.
 
     Rows whose id or vector is null, or that have a component which is null or not finite as a
     32-bit float, take no part. Shorter vectors are padded with zeros. A repeated id counts once,
@@ -164,18 +105,21 @@ def top_inner_products(
         raise ValueError("k is the number of results per query, 1 or more")
     spark = candidates.sparkSession
     ship_library(spark)
-    block_count = max(ceil(queries.count() / block_rows), 1)
-    to_fill_cores = ceil(spark.sparkContext.defaultParallelism / block_count)
-    blocks = "block", block_count
-    shards = "shard", max(ceil(candidates.count() / shard_rows), to_fill_cores)
-    hits = (
-        _in_tiles(_usable(queries), blocks, shards)
-        .cogroup(_in_tiles(_usable(candidates), shards, blocks))
-        .applyInArrow(
-            partial(_search_tile, k=k, scale=scale),
+    blocks = max(ceil(queries.count() / block_rows), 1)
+    to_fill_cores = 1 + ceil(spark.sparkContext.defaultParallelism / blocks)
+    shards = max(ceil(candidates.count() / shard_rows), to_fill_cores)
+    queries = _usable(queries).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    candidates = _usable(candidates).withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+
+    def search(askers: DataFrame, some: range) -> DataFrame:
+        searched = candidates.filter(F.col("shard").between(some[0], some[-1]))
+        by_tile = _in_tiles(askers, "shard", some)
+        return by_tile.cogroup(_in_tiles(searched, "block", range(blocks))).applyInArrow(
+            partial(_search_tile, k=k, scale=scale, work=postings_read),
             "query_id long, vec_id long, score long, rough double",
         )
-    )
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("rough"), F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.filter(F.col("rank") <= k)
+
+    first_hits = stage(search(queries.withColumn("floor", F.lit(None).cast("long")), range(1)))
+    floors = _ranked(first_hits, k).filter(F.col("rank") == k).select("query_id", "score")
+    seeded = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+    return _ranked(first_hits.union(search(seeded, range(1, shards))), k)

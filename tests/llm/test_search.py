@@ -1,11 +1,13 @@
 """MaxScore finds exactly what scoring every pair finds."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from refillbook.llm.search import Segment, top_inner_products
+from refillbook.llm.maxscore import Segment
+from refillbook.llm.search import top_inner_products
 from tests.helpers import bag, frame
 from tests.llm.corpus import with_clashes
 
@@ -26,15 +28,41 @@ def by_scoring_all(rows, query_ids, k):
 
 def test_terms_that_cannot_beat_the_threshold_are_only_probed():
     vectors = np.array([[9, 1, -2, 5], [0, 2, 1, 5], [8, 0, 0, 5], [1, 1, -3, 5]], float)
-    segment, queries = Segment(np.arange(4), vectors), np.array([[2, 1, -1, 0]] * 2, float)
-    terms, reach, probed = segment.split_terms(queries, to_beat=np.array([16, 6]))
-    assert (terms.tolist(), reach.tolist()) == ([[3, 1, 2, 0]] * 2, [[0, 0, 2, 5, 23]] * 2)
-    assert probed.tolist() == [3, 2]
-    found = segment.beating(queries, to_beat=np.array([16, 6]))
-    assert list(zip(*found)) == [(0, 0, 21), (1, 0, 21), (1, 2, 16)]
+    segment, query = Segment(np.arange(4), vectors, Counter()), np.array([2.0, 1, -1, 0])
+    assert [part.tolist() for part in segment.bounds(query)] == [[1, 2, 0], [0, 2, 5, 23]]
+    assert list(zip(*segment.beating(query, 23))) == [] and not segment.work
+    assert list(zip(*segment.beating(query, 16))) == [(0, 21)]
+    assert segment.work == {"traversed": 4, "probed": 4}
+    assert list(zip(*segment.beating(query, 6))) == [(0, 21), (2, 16)]
 
 
-def test_many_queries_that_share_traversals_each_get_their_own_top(spark):
+def dense_vectors(draw):
+    return draw.normal(size=(20_000, 32)) / 6
+
+
+def word_weights(draw):
+    """Sparse vectors whose terms weigh the more, the fewer vectors have them."""
+    frequency = 0.9 / np.arange(1, 101)
+    return (draw.random((20_000, 100)) < frequency) * -np.log(frequency)
+
+
+@pytest.mark.parametrize(("make", "share"), [(dense_vectors, 0.65), (word_weights, 0.25)])
+def test_a_search_reads_fewer_postings_than_a_full_scan(spark, make, share):
+    vectors = make(np.random.default_rng(4))
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    read = spark.sparkContext.accumulator(0)
+    found = top_inner_products(table.filter("vec_id < 50"), table, 5, postings_read=read)
+
+    weights = np.floor(256 * vectors)
+    scores = weights[:50] @ weights.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == best.ravel().tolist()
+    full_scan = ((weights[:50] != 0) @ np.count_nonzero(weights, axis=0)).sum()
+    assert 0 < read.value < share * full_scan
+
+
+def test_many_queries_each_get_their_own_top(spark):
     rows = list(enumerate((np.random.default_rng(2).integers(-9, 4, (1200, 8)) / 256).tolist()))
     rows[0] = (0, [1.0] * 8)
     vectors = frame(spark, rows, VECTORS)
