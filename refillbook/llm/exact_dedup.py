@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refillbook.llm.tables import WHITE_SPACE, join_side, kept_rows, or_empty
+from refillbook.llm.tables import WHITE_SPACE, join_few, join_side, kept_rows, or_empty
 from refillbook.operators.joins import skew_join
 from refillbook.sources.scratch import stage, stage_measured
 
@@ -124,15 +124,13 @@ def build_index(
     load = (_ENTRY_BYTES + texts_sent * F.col("size")).alias("load")
     directory = grow_directory(keys.select("key", load), bucket_bytes)
 
-    contested_ids = join_side(
-        stage_measured(
-            skew_join(named, keys.filter(is_shared).drop("size"), ["key"])
-            .groupBy("doc_id")
-            .agg(F.bool_or(is_hot).alias("hot"))
-        )
+    contested_ids = stage_measured(
+        skew_join(named, keys.filter(is_shared).drop("size"), ["key"])
+        .groupBy("doc_id")
+        .agg(F.bool_or(is_hot).alias("hot"))
     )
-    contested = stage(_fingerprinted(docs.join(contested_ids, "doc_id"), key_bits))
-    alone = named.join(contested_ids, "doc_id", "left_anti")
+    contested = stage(_fingerprinted(join_few(docs, contested_ids), key_bits))
+    alone = named.join(join_side(contested_ids), "doc_id", "left_anti")
     arrivals = (
         _merged(_as_entries(contested.filter("hot")))
         .union(_as_entries(contested.filter(~F.col("hot"))))
@@ -155,7 +153,8 @@ def exact_duplicates(docs: DataFrame, **index_options: int) -> DataFrame:
     The digest is that of the text without white space.
 
     Repeated rows each count in the group's size and get the same result. A row without an id can't
-    be named by others, so it is a group of its own and is kept. Further columns are ignored.
+    be named by others, so it is a group of its own and is kept. Further columns are ignored, and an
+    empty table gives no rows.
     """
     index = build_index(docs, **index_options)
     in_chain = F.col("content").isNotNull()

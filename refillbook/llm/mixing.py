@@ -138,7 +138,7 @@ def plan_mix(
 
     A null source is a source. A null or blank text has size 0, and is copied the whole part of its
     source's rate. Rows with the same source and id, null or not, are rounded as one document.
-    Further columns are ignored.
+    Further columns are ignored, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("a node of the tree must join at least two documents")
@@ -172,9 +172,16 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as many times as the plan for them says."""
-    source_hash = F.xxhash64("source").alias("source_hash")
-    taken = plan.filter(F.col("copies") > 0).select("doc_id", source_hash, "copies").distinct()
-    rows = docs.select("doc_id", source_hash, F.struct("*").alias("row"))
-    joined = _join_equal(rows, join_side(stage_measured(taken)), ["doc_id", "source_hash"], "inner")
-    return joined.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    """The rows of ``docs``, unchanged, each as many times as the plan for them says.
+
+    The join is by ``doc_id`` alone, so documents that lie in buckets of ids are not shuffled.
+    """
+    source_hash, has_id = F.xxhash64("source"), F.isnotnull("doc_id")
+    wanted = plan.filter("copies > 0").select("doc_id", source_hash.alias("planned"), "copies")
+    taken = stage_measured(wanted.distinct(), without_id=F.count_if(~has_id))
+    rows = docs.select("doc_id", source_hash.alias("own"), F.struct("*").alias("row"))
+    joined = rows.join(join_side(taken), "doc_id")
+    if taken.metrics["without_id"]:
+        by_source = taken.rows.filter(~has_id).drop("doc_id")
+        joined = joined.union(rows.filter(~has_id).join(by_source, F.expr("own = planned")))
+    return joined.selectExpr("inline(array_repeat(row, if(own = planned, copies, 0)))")

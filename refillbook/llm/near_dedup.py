@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from refillbook.llm.components import smallest_reachable
 from refillbook.llm.minmax import Similarity
-from refillbook.llm.tables import into_blocks, join_side, kept_rows
+from refillbook.llm.tables import into_blocks, join_few, join_side, kept_rows
 from refillbook.llm.tasks import map_groups, text_function
 from refillbook.operators.joins import skew_join
 from refillbook.sources.scratch import stage, stage_measured
@@ -109,7 +109,8 @@ def near_duplicates(
     about the number of shingles in a block, bounds a task's memory and changes no result.
 
     Rows with the same id each get a result row, and are one document that any of their texts
-    links. A row without an id is linked with nothing and is kept. Further columns are ignored.
+    links. A row without an id is linked with nothing and is kept. Further columns are ignored, and
+    an empty table gives no rows.
     """
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
     sketch = text_function(spark, similarity.sketch, _SKETCH)("text")
@@ -127,7 +128,7 @@ def near_duplicates(
     clustered = _with_component(weights, clusters, "cluster")
     blocks = into_blocks(clustered, F.col("cluster"), block_weight)
     description = text_function(spark, similarity.describe, _DESCRIPTION)("text")
-    candidates = docs.join(join_side(blocks), "doc_id", "left_semi")
+    candidates = join_few(docs, blocks, "left_semi")
     sets = stage(candidates.select("doc_id", description.alias("of")).select("doc_id", "of.*"))
     links = _links_at(_block_seats(members, blocks), sets, similarity)
     components = smallest_reachable(links.union(_edges_to_first(copies.rows)))

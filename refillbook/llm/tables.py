@@ -1,14 +1,16 @@
 """The corpus tables, and the ways in which narrow results are brought back to their texts."""
 
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import last_per_key, with_group_values
-from refillbook.sources.files import child
-from refillbook.sources.scratch import stage_measured
+from refillbook.operators.partitions import shuffle_partitions
+from refillbook.sources.files import child, full_uri
+from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import Written
 
 # The six white-space characters of ASCII, for use inside a character class.
@@ -29,13 +31,18 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def is_small(row_count: int) -> bool:
+    """Whether so many rows of a few numbers each may be broadcast."""
+    return row_count <= BROADCAST_ROWS
+
+
 def join_side(narrow: Written) -> DataFrame:
     """A written table of a few numbers per row, to be joined to a much larger one.
 
     Up to ``BROADCAST_ROWS`` counted rows it is broadcast, so that the other rows stay where they
     are. A larger one is joined by a shuffle.
     """
-    return F.broadcast(narrow.rows) if narrow.row_count <= BROADCAST_ROWS else narrow.rows
+    return F.broadcast(narrow.rows) if is_small(narrow.row_count) else narrow.rows
 
 
 def _bloom_place(words: int) -> tuple[Column, Column]:
@@ -45,22 +52,45 @@ def _bloom_place(words: int) -> tuple[Column, Column]:
     return F.expr(f"shiftrightunsigned({hashed}, 18) % {words}"), F.expr(" | ".join(bits))
 
 
-def maybe_among(docs: DataFrame, ids: Written) -> DataFrame:
-    """All rows whose ``doc_id`` is among some ids and a few others, picked without a shuffle.
+def sift(docs: DataFrame, ids: Written) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``doc_id`` may be among some ids, and those whose isn't.
 
-    The Bloom filter lets about one other row in a hundred pass, and more beyond 25 million ids.
+    The Bloom filter wrongly suspects about one row in a hundred, and more beyond 25 million ids.
     """
     word, bits = _bloom_place(min(ids.row_count // 6 + 1, BLOOM_WORDS))
-    bloom = ids.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    bloom = stage(ids.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
     is_set = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(bits) == bits)
-    return docs.join(F.broadcast(bloom), is_set, "left_semi")
+    return tuple(docs.join(F.broadcast(bloom), is_set, how) for how in ("left_semi", "left_anti"))
 
 
-def join_few(docs: DataFrame, narrow: Written) -> DataFrame:
+def join_few(docs: DataFrame, narrow: Written, how: str = "inner") -> DataFrame:
     """Join a written table by ``doc_id`` to the few documents that it names, moving no others."""
-    if narrow.row_count > BROADCAST_ROWS:
-        docs = maybe_among(docs, narrow)
-    return docs.join(join_side(narrow), "doc_id")
+    if not is_small(narrow.row_count):
+        docs, _ = sift(docs, narrow)
+    return docs.join(join_side(narrow), "doc_id", how)
+
+
+def without_few(docs: DataFrame, ids: Written) -> DataFrame:
+    """The documents that a written table doesn't name, hardly any of which are moved for that."""
+    if is_small(ids.row_count):
+        return docs.join(join_side(ids), "doc_id", "left_anti").select(docs["*"])
+    suspects, others = sift(docs, ids)
+    return others.union(suspects.join(ids.rows, "doc_id", "left_anti").select(suspects["*"]))
+
+
+def write_by_id(docs: DataFrame, location: str) -> Written:
+    """Write documents in a bucket of ids per shuffle partition, and read them back as such.
+
+    No join by ``doc_id`` then shuffles their texts. The documents should already lie in these
+    partitions, or each task writes a file for every bucket.
+    """
+    spark, name = docs.sparkSession, f"documents_{uuid4().hex}"
+    writer = docs.write.bucketBy(shuffle_partitions(spark), "doc_id")
+    writer.saveAsTable(name, "parquet", path=full_uri(spark, location))
+    rows = spark.table(name)
+    # The table is external, so its files stay, and the rows keep their layout without the name.
+    spark.sql(f"DROP TABLE {name}")
+    return Written(rows, rows.count(), {})
 
 
 def into_blocks(
@@ -92,12 +122,13 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, **identity: Column) -> DataF
     singled_out = stage_measured(
         by_id.filter(F.col("repeated") | ~F.col("kept")), repeated=F.count_if("repeated")
     )
-    plain = docs.join(join_side(singled_out), "doc_id", "left_anti").select(docs["*"])
+    plain = without_few(docs, singled_out)
     if not singled_out.metrics["repeated"]:
         return plain
 
     keys = ["doc_id", *identity]
-    repeats = docs.join(singled_out.rows.filter("repeated"), "doc_id", "left_semi").select(
+    repeated = stage_measured(singled_out.rows.filter("repeated"))
+    repeats = join_few(docs, repeated, "left_semi").select(
         "doc_id",
         *[value.alias(name) for name, value in identity.items()],
         F.struct(docs["*"]).alias("row"),
