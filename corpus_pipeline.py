@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
-Null texts count as empty throughout, and an empty table passes through as an empty result.
+In every stage a null text counts as empty, a text of any length is read whole, further columns pass
+through unchanged whatever they are called, and an empty table gives an empty result.
 """
 
 from argparse import ArgumentParser
@@ -20,31 +21,46 @@ from refillbook.llm.queries import (
     text_quality_model,
     training_sequences,
 )
-from refillbook.llm.tables import corpus_table
+from refillbook.llm.tables import corpus_table, is_small, write_by_id
 from refillbook.llm.tokens import TOKEN_TYPE
-from refillbook.session import build_session
+from refillbook.operators.partitions import spread
+from refillbook.session import build_session, session_options
+from refillbook.sources.files import child
 from refillbook.sources.runs import JobResult, Run, report_text
-from refillbook.sources.scratch import stage
+from refillbook.sources.scratch import scratch_folder, stage
+from refillbook.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learned from the folder's labels; none without labels."""
+    """Drop what a classifier rejects that learned from the folder's labels; none without labels.
+
+    A score exactly at the threshold passes. Repeated rows get the same score and stay repeated.
+    """
     model = text_quality_model(docs, corpus_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, model, LEAST_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, white space aside: the longest, then the smallest id."""
+    """Keep one row of each text, white space aside: the longest, then the smallest id.
+
+    Repeated rows are kept once, and rows without an id all stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that five-word shingles link at 0.8 or more."""
+    """Keep the smallest id of each group that five-word shingles link at 0.8 or more.
+
+    Of the rows of a repeated id the longest stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document up to three rows, or none, so that the sources meet their weights."""
+    """Give each document up to three rows, or none, so that the sources meet their weights.
+
+    A null source is a source, and each repeat of a row is taken as often as the row itself.
+    """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
@@ -62,12 +78,32 @@ STAGES = [
 ]
 
 
+def _kept_documents(
+    spark: SparkSession, corpus: str, folder: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Apply all stages but the last, writing each result into a folder, and count their rows.
+
+    Where the decisions may be too many to broadcast, the first stage's result is shuffled into
+    buckets of ids. All later decisions come to these, so no stage shuffles all texts again.
+    """
+    docs = corpus_table(spark, corpus, "documents")
+    counts = {"documents": docs.count()}
+    with session_options(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        for number, (name, function) in enumerate(STAGES[:-1]):
+            kept, location = function(spark, docs, corpus), child(folder, name)
+            if is_small(counts["documents"]):
+                written = write_table(kept, location)
+            else:
+                written = write_by_id(kept if number else spread(kept, "doc_id"), location)
+            docs, counts[name], _ = written
+    return docs, counts
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
+    docs, _ = _kept_documents(spark, sf_dir, scratch_folder(spark))
+    _, last_stage = STAGES[-1]
+    return stage(last_stage(spark, docs, sf_dir))
 
 
 def write_training_set(
@@ -78,10 +114,9 @@ def write_training_set(
     The report counts the rows of each table and the tokens. It is published last, so a run that
     stops midway leaves the previous training set in force.
     """
-    job, docs = Run(spark, output), corpus_table(spark, corpus, "documents")
-    job.note(documents=docs.count())
-    for name, function in STAGES[:-1]:
-        docs = job.write(name, function(spark, docs, corpus)).rows
+    job = Run(spark, output)
+    docs, counts = _kept_documents(spark, corpus, job.folder)
+    job.note(**counts)
     tokens = F.zeroifnull(F.sum(F.expr(f"length(ids) div {TOKEN_TYPE.itemsize}")))
     sequences = job.write("sequences", training_sequences(docs, tokenizer_dir), tokens=tokens)
     return job.finish(sequences.rows)
