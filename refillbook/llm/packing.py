@@ -137,7 +137,7 @@ def pack_pieces(
 
     Pieces of equal length are taken in the order of their other columns, so reruns agree. Repeated
     rows are each placed, a null length counts as 0, and one outside 0 to ``capacity`` is an error.
-    Columns with the added names are replaced.
+    Columns with the added names are replaced, and an empty table gives no rows.
     """
     added = StructType.fromDDL(_PLACEMENT)
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))

@@ -144,7 +144,8 @@ def judge_urls(
     ignored, and an unknown verdict is an error.
 
     The trie is broadcast if it is measured to need at most ``trie_bytes``; beyond that, joins give
-    the same result. Repeated rows stay repeated, and columns with the added names are replaced.
+    the same result. Repeated rows stay repeated, columns with the added names are replaced, and an
+    empty table gives no rows.
     """
     name = F.concat("host", "path")
     ranks = [F.length(name), F.length("host"), F.col("verdict"), name]

@@ -2,13 +2,15 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
 from refillbook.llm.mixing import apply_mix, pivotal_winners, plan_mix, with_targets
+from refillbook.llm.queries import source_mix
 from refillbook.sources.scratch import stage
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, sql_rows
 from tests.llm.corpus import documents, with_clashes, words_of
 
 
@@ -80,3 +82,31 @@ def test_odd_rows_are_copied_as_planned(spark):
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
     assert bag(mixed.select("doc_id")) == {(1,): 1, (3,): 6, (None,): 3, (4,): 3}
+
+
+def test_a_mix_with_a_hot_source_has_the_targets_of_sharing_by_hand(spark, medium_dir, tmp_path):
+    columns = "doc_id, text, lang, if(doc_id % 3 = 0, 'hot', source)"
+    docs, sizes = sql_rows(medium_dir, f"SELECT {columns} FROM documents"), defaultdict(dict)
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    for doc_id, text, _, source in docs:
+        sizes[source][doc_id] = len(words_of(text))
+    totals = {source: sum(of_docs.values()) for source, of_docs in sizes.items()}
+    weights, full = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        level = (sum(totals.values()) - sum(full.values())) / sum(weights.values())
+        over = [source for source, weight in weights.items() if level * weight > 3 * totals[source]]
+        if not over:
+            break
+        full[over[0]] = 3 * totals[over[0]]
+        del weights[over[0]]
+
+    rows = {row.doc_id: row for row in source_mix(spark, str(tmp_path)).collect()}
+
+    assert len(rows) == sum(map(len, sizes.values())) and full
+    for source, of_docs in sizes.items():
+        target = full[source] if source in full else level * weights[source]
+        for doc_id, size in of_docs.items():
+            assert rows[doc_id][1:4] == (size, totals[source], pytest.approx(target))
+            assert abs(rows[doc_id].taken - size * target / totals[source]) <= size
+        taken = sum(rows[doc_id].taken for doc_id in of_docs)
+        assert abs(taken - target) <= max(of_docs.values()) / 2

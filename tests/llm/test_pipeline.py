@@ -8,10 +8,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from refillbook.llm import tables
 from refillbook.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
+from refillbook.session import session_options
 from refillbook.sources.runs import latest_run
 from refillbook.sources.scratch import stage
-from tests.helpers import bag, frame, lose_first_attempts
+from tests.helpers import bag, frame, lose_first_attempts, plan_text, steps_above
 from tests.llm.corpus import documents, junk, prose, with_clashes
 
 
@@ -19,7 +21,11 @@ def write_labels(spark, rows, folder):
     frame(spark, rows, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
 
 
-def test_planted_junk_and_copies_go_and_clean_documents_stay(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, 0])
+def test_planted_junk_and_copies_go_and_clean_documents_stay(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     clean = [(n, prose(n, 100 + 3 * n), None, "ab"[n > 9]) for n in range(100)]
     odd = [(100, prose(100, 2500), None, None), (None, prose(101, 150), None, "a"), clean[3]]
     bad = [(n, junk(n, n - 100), None, "b") for n in range(200, 230)]
@@ -48,6 +54,22 @@ def test_planted_junk_and_copies_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == copies
 
 
+def test_a_large_corpus_gives_the_same_rows_and_is_shuffled_once(spark, small_dir, monkeypatch):
+    expected, plans = bag(corpus_pipeline.run(spark, small_dir)), []
+
+    def recording(docs, location):
+        plans.append(plan_text(docs))
+        return tables.write_by_id(docs, location)
+
+    monkeypatch.setattr(corpus_pipeline, "write_by_id", recording)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(corpus_pipeline.run(spark, small_dir)) == expected
+    ways_of_texts = [steps_above(plan, "text:string") for plan in plans]
+    assert [way.count("Exchange") for way in ways_of_texts] == [1, 0, 0, 0]
+    assert all("SortMergeJoin" in way for way in ways_of_texts[1:])
+
+
 @pytest.fixture
 def two_texts(spark, tmp_path):
     """A corpus of two texts, an exact copy and a near copy; and the two texts."""

@@ -1,14 +1,17 @@
 """The factorisation machine: its algebra, what it can learn, and held-out accuracy."""
 
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from refillbook.llm import quality
 from refillbook.llm.factorization import SparseRows, loss_gradient, margins
 from refillbook.llm.quality import fit_quality_model, keep_good_documents, score_quality
-from refillbook.llm.queries import quality_scores
+from refillbook.llm.queries import quality_scores, text_quality_model
 from refillbook.llm.ragged import Ragged
+from refillbook.llm.tables import corpus_table
 from tests.helpers import bag, frame, sql_rows
 from tests.llm.corpus import documents, junk, prose, with_clashes
 
@@ -78,6 +81,33 @@ def test_without_labels_every_score_is_a_half(spark):
     assert bag(score_quality(docs, model).select("score")) == {(0.5,): 2}
 
 
+def test_no_more_than_the_bound_of_examples_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_machine", lambda examples, *_: examples.count())
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(500)])
+    labels = frame(spark, [(n, n % 2) for n in range(400)], LABELS)
+    assert [fit_quality_model(docs, labels, max_examples=n)[0] for n in (50, 450)] == [50, 400]
+
+
+def test_scores_equal_the_sum_over_all_pairs_and_ignore_held_out_labels(spark, small_dir, tmp_path):
+    docs, labels = (corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    model = text_quality_model(docs, labels.filter(f"NOT {held_out}"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = labels.selectExpr("doc_id", f"if({held_out}, 1 - quality, quality) AS quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+
+    rows = {row.doc_id: row for row in quality_scores(spark, str(tmp_path)).collect()}
+
+    schema = "features array<int>, values array<float>"
+    described = quality._from_features(spark, model.metadata, quality._as_lists, schema)
+    for doc_id, (features, values) in docs.select("doc_id", described).collect():
+        weights, *factors = model.parameters[:, features] * values
+        log_odds = weights.sum() + np.triu(np.transpose(factors) @ factors, 1).sum()
+        assert rows[doc_id].score == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
+        assert rows[doc_id].predicted == (rows[doc_id].score >= 0.3)
+        assert rows[doc_id].held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+
+
 def test_held_out_sample_documents_are_classified(spark, medium_dir):
     truth = dict(sql_rows(medium_dir, "SELECT doc_id, quality FROM labels"))
     rows = quality_scores(spark, medium_dir).filter("held_out").collect()
