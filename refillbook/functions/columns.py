@@ -1,5 +1,8 @@
 """Small helpers for building column expressions."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,17 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def sql_text(text: str) -> str:
+    """The text as a literal of Spark SQL, in which not even ``${name}`` is substituted."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def is_among(name: str, texts: Collection[str]) -> Column:
+    """Whether a column has one of some texts. Unlike ``isin``, it is built at once for many."""
+    listed = ", ".join(map(sql_text, sorted(texts)))
+    return F.expr(f"{name} IN ({listed})") if texts else F.lit(False)
+
+
 def computed_once(value: Column) -> Column:
     """The value, for ``withColumn``, in a form that later filters don't work out again.
 

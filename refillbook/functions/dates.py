@@ -74,3 +74,8 @@ def dash_text(day: ColumnOrName) -> Column:
 def slash_text(day: ColumnOrName) -> Column:
     """Write a day as yyyy/MM/dd, the form in which the store keeps dates."""
     return F.replace(dash_text(day), F.lit("-"), F.lit("/"))
+
+
+def month_name(day: ColumnOrName) -> Column:
+    """The partition of a day: its month as yyyy-MM, or ``undated``."""
+    return F.coalesce(F.substring(dash_text(day), 1, 7), F.lit("undated"))

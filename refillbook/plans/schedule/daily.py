@@ -37,7 +37,7 @@ def load_then_find_new(
     )
     run.log_stage("1-load")
 
-    new_rows = write_person_day_delta(run, outcomes, item_store.items(), exclude)
+    new_rows = write_person_day_delta(run, outcomes, item_store.person_days, exclude)
     run.log_stage("2-delta")
     return new_rows
 

@@ -1,4 +1,8 @@
-"""The delta jobs: the schedule rows that the store doesn't know yet, ready for the sheet."""
+"""The delta jobs: the schedule rows that the store doesn't know yet, ready for the sheet.
+
+The claims' dispensing days are noted while the schedule is written, and the store is asked only for
+these. So a run costs what its claims cost, however much history the store has.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from refillbook.plans.schedule.rows import (
 from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.claim_files import CLAIM_FILE_NAME
-from refillbook.sources.inputs import Source
+from refillbook.sources.inputs import DayLookup, Source
 from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.scratch import scratch_folder
 from refillbook.sources.sheets import write_sheet
@@ -49,13 +53,13 @@ def new_person_days(schedule: DataFrame, items: DataFrame, exclude: str) -> Data
 
 
 def write_person_day_delta(
-    run: Run, outcomes: DataFrame, items: DataFrame, exclude: str
+    run: Run, outcomes: DataFrame, stored_on: DayLookup, exclude: str
 ) -> DataFrame:
     """Write the whole schedule and its new rows, and return the new rows read back."""
-    schedule = write_outcomes(run, outcomes, rows_after_exclusion=~is_excluded(exclude))
+    schedule, days = write_outcomes(run, outcomes, rows_after_exclusion=~is_excluded(exclude))
 
     def write_new_rows() -> DataFrame:
-        new_rows = run.write("new_rows", new_person_days(schedule, items, exclude)).rows
+        new_rows = run.write("new_rows", new_person_days(schedule, stored_on(days), exclude)).rows
         write_sheet(run, "new_rows_csv", new_rows, sheet_order())
         return new_rows
 
@@ -78,10 +82,10 @@ def run_person_day_delta(
     Writes ``new_rows`` and ``new_rows_csv`` besides the outputs of the flatten job. The store is
     only read.
     """
-    items = inputs.store_items(spark, store)
+    stored_on = inputs.store_days(spark, store)
     outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     run = Run(spark, output)
-    new_rows = write_person_day_delta(run, outcomes, items, exclude)
+    new_rows = write_person_day_delta(run, outcomes, stored_on, exclude)
     return run.finish(new_rows.select(*SCHEDULE_COLUMNS))
 
 
@@ -110,11 +114,12 @@ def run_day_delta(
     Writes ``missing_days`` with their row counts, ``new_rows_csv`` and ``outcomes``. The store is
     only read.
     """
-    items = inputs.store_items(spark, store)
+    stored_on = inputs.store_days(spark, store)
     outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     run = Run(spark, output)
-    kept = write_outcomes(run, outcomes).filter(~is_excluded(exclude))
-    days = run.write("missing_days", missing_days(kept, items)).rows
+    schedule = write_outcomes(run, outcomes)
+    kept = schedule.rows.filter(~is_excluded(exclude))
+    days = run.write("missing_days", missing_days(kept, stored_on(schedule.days))).rows
     new_rows = kept.withColumns(slash_dates()).join(days, "cz_date", "left_semi")
     amount = point_decimal_text("total_amount")
     written = write_sheet(run, "new_rows_csv", new_rows, sheet_order(), total_amount=amount)

@@ -1,9 +1,11 @@
 """The flatten job: from claim files to the visit schedule, as a table and as the sheet's CSV."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import dash_text
+from refillbook.functions.dates import dash_text, slash_text
 from refillbook.functions.numbers import point_decimal_text
 from refillbook.plans.claims.landing import REJECT_COLUMNS
 from refillbook.plans.schedule.rows import (
@@ -22,7 +24,17 @@ from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.scratch import scratch_folder
 from refillbook.sources.sheets import write_sheet
-from refillbook.sources.tables import tables
+from refillbook.sources.tables import tables, write_table
+
+
+class Schedule(NamedTuple):
+    """Written schedule rows, and their distinct dispensing days as yyyy/MM/dd.
+
+    Era dates span about 75,000 days, so the days are few however many rows there are.
+    """
+
+    rows: DataFrame
+    days: list[str]
 
 
 def open_outcomes(
@@ -39,7 +51,7 @@ def open_outcomes(
     return outcomes
 
 
-def write_outcomes(run: Run, outcomes: DataFrame, **counts: Column) -> DataFrame:
+def write_outcomes(run: Run, outcomes: DataFrame, **counts: Column) -> Schedule:
     """Write the schedule and the rejected lines in one pass, and return the schedule read back.
 
     They go to ``outcomes/outcome=scheduled`` and ``outcomes/outcome=rejected``. The report gets the
@@ -53,15 +65,18 @@ def write_outcomes(run: Run, outcomes: DataFrame, **counts: Column) -> DataFrame
     if "pharmacy_id" not in outcomes.columns:
         outcomes = outcomes.withColumn("pharmacy_id", F.lit(0).cast("long"))
     columns = [*SCHEDULE_COLUMNS, "payer", "pharmacy_id"]
-    written = run.write(
-        "outcomes",
+    rows, row_count, figures = write_table(
         outcomes.select(*columns, *rejection, outcome),
+        run.location("outcomes"),
         partition_by="outcome",
+        days=F.transform(F.collect_set(F.when(is_scheduled, F.col("cz_date"))), slash_text),
         rejected_lines=F.count_if(~is_scheduled),
         flat_rows=F.count_if(is_scheduled),
         **{name: F.count_if(is_scheduled & condition) for name, condition in counts.items()},
     )
-    return written.rows.filter(is_scheduled).select(*columns)
+    schedule = Schedule(rows.filter(is_scheduled).select(*columns), figures.pop("days"))
+    run.note(outcomes=row_count, **figures)
+    return schedule
 
 
 def write_schedule_csv(run: Run, schedule: DataFrame) -> None:
@@ -91,7 +106,7 @@ def run_flatten(
     """
     outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     run = Run(spark, output)
-    schedule = write_outcomes(run, outcomes)
+    schedule = write_outcomes(run, outcomes).rows
     write_schedule_csv(run, schedule)
     return run.finish(schedule)
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refillbook.functions.dates import month_name
 from refillbook.operators.claims import receipt_headers
 from refillbook.operators.joins import skew_join
 from refillbook.plans.claims.repeats import CLAIM_KEY, SUBMISSION_ORDER
@@ -24,7 +25,6 @@ from refillbook.sources.files import child
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult
 from refillbook.sources.scratch import scratch_folder, stage, stage_measured
-from refillbook.sources.store import month_name
 from refillbook.sources.tables import tables
 from refillbook.sources.versioned import Draft, VersionedTable
 

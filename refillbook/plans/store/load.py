@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.functions.dates import month_name
 from refillbook.operators.joins import last_per_key, skew_join
 from refillbook.plans.lists.items import (
     LIST_ORDER,
@@ -16,7 +17,7 @@ from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.scratch import scratch_folder, stage, stage_measured
-from refillbook.sources.store import STORE_KEY, ItemStore, month_name, working_copy
+from refillbook.sources.store import STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import tables
 
 STRICT_OUTCOMES = ("whole", "stopped", "refused")

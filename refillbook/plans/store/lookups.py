@@ -3,7 +3,7 @@
 All values compare as exact text, and null matches nothing.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from refillbook.operators.joins import skew_join
 from refillbook.operators.ordering import with_group_position
 from refillbook.sources import inputs
+from refillbook.sources.indexed import INDEX_KEY
 from refillbook.sources.inputs import Source
-from refillbook.sources.runs import JobResult
+from refillbook.sources.runs import JobResult, Run
 from refillbook.sources.scratch import stage
-from refillbook.sources.store import ITEM_ATTRIBUTES, ITEM_COLUMNS, STORE_KEY
+from refillbook.sources.store import ITEM_ATTRIBUTES, ITEM_COLUMNS, STORE_KEY, ItemStore
 from refillbook.sources.tables import tables
 
+# The kinds of request, each with the values that it gives.
+LOOKUPS = {
+    "full_key": STORE_KEY,
+    "key_only": ("table_key",),
+    "person_day": ("cz_date", "person_name"),
+    "day": ("cz_date",),
+    "four_way": ("cz_date", "person_name", "hospital", "medicine"),
+}
+
 _INPUTS = ("store_requests", "schedule_store")
 
 
@@ -47,18 +57,18 @@ def run_find(
         "medicine": medicine,
     }
     given = {name: value for name, value in sought.items() if value is not None}
-    found = find_items(inputs.store_items(spark, store, next_date), **given)
+    found = find_items(inputs.store_items(spark, store, next_date, cz_date), **given)
     return JobResult(found, {"item_count": found.count()})
 
 
-def _asked(requests: DataFrame, lookup: str, fields: Sequence[str]) -> DataFrame:
-    return requests.filter(F.col("lookup") == lookup).select("request_id", *fields)
+def _asked(requests: DataFrame, lookup: str) -> DataFrame:
+    return requests.filter(F.col("lookup") == lookup).select("request_id", *LOOKUPS[lookup])
 
 
 def get_by_key(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Answer every ``full_key`` request with ``is_found`` and the attributes of its item."""
     marked = items.withColumn("is_found", F.lit(True))
-    return skew_join(_asked(requests, "full_key", STORE_KEY), marked, STORE_KEY, "left").select(
+    return skew_join(_asked(requests, "full_key"), marked, STORE_KEY, "left").select(
         "request_id", F.col("is_found").isNotNull().alias("is_found"), *ITEM_ATTRIBUTES
     )
 
@@ -68,7 +78,7 @@ def query_by_table_key(requests: DataFrame, items: DataFrame) -> DataFrame:
 
     The items of a key are ranked once, however often the key is asked for.
     """
-    asked = _asked(requests, "key_only", ["table_key"])
+    asked = _asked(requests, "key_only")
     wanted = skew_join(items, asked.select("table_key").distinct(), ["table_key"], "left_semi")
     ranked = with_group_position(wanted, ["table_key"], ["next_date"], "item_rank")
     return skew_join(asked, ranked, ["table_key"]).select(
@@ -76,21 +86,53 @@ def query_by_table_key(requests: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def query_by_attributes(
-    requests: DataFrame, items: DataFrame, lookup: str, attributes: Sequence[str]
-) -> DataFrame:
+def query_by_attributes(requests: DataFrame, items: DataFrame, lookup: str) -> DataFrame:
     """Answer every request of one kind with the items that equal it in the given attributes."""
-    matches = skew_join(_asked(requests, lookup, attributes), items, attributes)
+    matches = skew_join(_asked(requests, lookup), items, LOOKUPS[lookup])
     return matches.select("request_id", *ITEM_COLUMNS)
 
 
 def query_by_day(requests: DataFrame, items: DataFrame) -> DataFrame:
     """The items of all dispensing days that ``day`` requests ask for, each item once."""
-    days = _asked(requests, "day", ["cz_date"]).groupBy("cz_date")
+    days = _asked(requests, "day").groupBy("cz_date")
     counted = stage(days.agg(F.count("*").alias("request_count")))
     return skew_join(items, counted, ["cz_date"]).select(*ITEM_COLUMNS, "request_count")
 
 
+def items_for(store: ItemStore, asked: DataFrame) -> DataFrame:
+    """As small a part of the store as is sure to have all items with some of the asked values.
+
+    Full keys open only their months, and a published store isn't shuffled to meet them. Dispensing
+    days open only the months that its index names.
+    """
+    if "next_date" in asked.columns:
+        keys = asked.select(*STORE_KEY).distinct()
+        months = keys.select(F.collect_set(store.table.partition)).first()[0]
+        return store.table.join(keys, "left_semi", months).select(*ITEM_COLUMNS)
+    if "cz_date" in asked.columns and store.is_published:
+        given, table = [name for name in INDEX_KEY if name in asked.columns], store.indexed()
+        entries = skew_join(table.index_for(asked), asked.select(given).distinct(), given)
+        return table.items_behind(entries).select(*ITEM_COLUMNS)
+    return store.items()
+
+
+def run_requests(
+    spark: SparkSession, store: str, requests: Source, output: str, lookup: str = "full_key"
+) -> JobResult:
+    """Answer a table's requests of one kind as ``answers``, opening as few months as possible.
+
+    The kind is full_key, key_only, person_day, day or four_way.
+    """
+    if lookup not in LOOKUPS:
+        raise ValueError(f"a lookup is one of {tuple(LOOKUPS)}, not {lookup!r}")
+    own_ways = {"full_key": get_by_key, "key_only": query_by_table_key, "day": query_by_day}
+    answer = own_ways.get(lookup, partial(query_by_attributes, lookup=lookup))
+    requests = inputs.any_table(spark, requests, "store_requests")
+    items = items_for(ItemStore.existing(spark, store), _asked(requests, lookup))
+    run = Run(spark, output)
+    return run.finish(run.write("answers", answer(requests, items)).rows)
+
+
 def store_get_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for a full primary key."""
     return get_by_key(*tables(spark, data_dir, *_INPUTS))
@@ -103,8 +145,7 @@ def store_query_by_table_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_query_by_person_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store holds for each requested person and dispensing day."""
-    attributes = ["cz_date", "person_name"]
-    return query_by_attributes(*tables(spark, data_dir, *_INPUTS), "person_day", attributes)
+    return query_by_attributes(*tables(spark, data_dir, *_INPUTS), "person_day")
 
 
 def store_query_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +155,4 @@ def store_query_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_filter_four_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items for each requested day, person, hospital and medicine, whatever their amount."""
-    attributes = ["cz_date", "person_name", "hospital", "medicine"]
-    return query_by_attributes(*tables(spark, data_dir, *_INPUTS), "four_way", attributes)
+    return query_by_attributes(*tables(spark, data_dir, *_INPUTS), "four_way")

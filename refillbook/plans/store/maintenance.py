@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import slash_date, slash_text
+from refillbook.functions.dates import month_name, slash_date, slash_text
 from refillbook.operators.calendar import GRACE_DAYS, with_open_day
 from refillbook.operators.joins import last_per_key
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
 from refillbook.sources.runs import JobResult
 from refillbook.sources.scratch import scratch_folder, stage, stage_measured
-from refillbook.sources.store import ITEM_COLUMNS, STORE_KEY, ItemStore, month_name, working_copy
+from refillbook.sources.store import ITEM_COLUMNS, STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import SCHEMAS, empty_table, table, tables
 
 PURGE_CUT_OFF = date(2019, 10, 1)
@@ -40,7 +40,8 @@ def run_truncate(spark: SparkSession, store: str) -> JobResult:
 def run_drop(spark: SparkSession, store: str) -> JobResult:
     """Drop the store, after which reading it fails. Dropping a missing store is no error.
 
-    Data that earlier runs wrote is not removed; the report names it as ``folders_left``.
+    A published store loses both its names. Data that earlier runs wrote is not removed; the report
+    names it as ``folders_left``.
     """
     return drop_store(ItemStore(spark, store))
 

@@ -1,6 +1,6 @@
 """Open a job's inputs, each given as a DataFrame, a Parquet table or files in their own format."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,13 @@ from refillbook.sources.lookup_files import read_holiday_file, read_master_file,
 from refillbook.sources.scratch import stage
 from refillbook.sources.sheets import read_sheet_parts, read_sheets
 from refillbook.sources.stock_files import read_snapshot_folder
-from refillbook.sources.store import ItemStore
+from refillbook.sources.store import ItemStore, persons_on
 from refillbook.sources.tables import read_table
 from refillbook.sources.text_files import read_text_lines
 
 Source = DataFrame | str
+# Gives the stored ``cz_date`` and ``person_name`` pairs of some dispensing days.
+DayLookup = Callable[[Collection[str]], DataFrame]
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
@@ -23,6 +25,11 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
     return (files.first_data_file(spark, location) or location).endswith(".parquet")
 
 
+def any_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """A DataFrame, or a Parquet table with whatever columns it has."""
+    return source if isinstance(source, DataFrame) else spark.read.parquet(source)
+
+
 def any_table(
     spark: SparkSession,
     source: Source,
@@ -82,13 +89,28 @@ def dump_lines(spark: SparkSession, source: Source) -> DataFrame:
     return any_table(spark, source, "dump_lines", read_text_lines)
 
 
-def store_items(spark: SparkSession, source: Source, next_date: str | None = None) -> DataFrame:
-    """Items to be read only, from a store or from a plain table.
-
-    For a caller that seeks only one ``next_date``, a store opens only that month.
-    """
+def _store_at(spark: SparkSession, source: Source) -> ItemStore | None:
+    """The store at a location, unless the source is a plain table."""
     if isinstance(source, str):
         store = ItemStore(spark, source)
         if store.table.version or not is_parquet(spark, source):
-            return store.items(next_date)
-    return any_table(spark, source, "schedule_store")
+            store.table.require()
+            return store
+    return None
+
+
+def store_items(
+    spark: SparkSession, source: Source, next_date: str | None = None, cz_date: str | None = None
+) -> DataFrame:
+    """Items to be read only, from a store or from a plain table.
+
+    For a caller that seeks only one ``next_date`` or ``cz_date``, a store may open fewer months.
+    """
+    store = _store_at(spark, source)
+    return store.items(next_date, cz_date) if store else any_table(spark, source, "schedule_store")
+
+
+def store_days(spark: SparkSession, source: Source) -> DayLookup:
+    """Open a store or a plain table of items to be asked by dispensing day."""
+    store = _store_at(spark, source)
+    return store.person_days if store else partial(persons_on, store_items(spark, source))

@@ -3,22 +3,26 @@
 Items are partitioned by the month of ``next_date``. That is part of the primary key, so an item
 has exactly one partition, a load rewrites only the months that it brings items for, and a lookup
 by full key opens one month. Files are sorted by key, so that scans skip the keys they don't seek.
+A store that has been published also has buckets, a name and an index; see ``sources.indexed``.
 """
 
 from collections.abc import Collection
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refillbook.functions.dates import dash_text, slash_date
+from refillbook.functions.columns import is_among
+from refillbook.functions.dates import month_name, slash_date
 from refillbook.operators.joins import last_per_key
+from refillbook.sources.indexed import INDEX_KEY, IndexedTable, Publication
 from refillbook.sources.scratch import scratch_folder, stage_measured
 from refillbook.sources.versioned import VersionedTable
 
 STORE_KEY = ("table_key", "next_date")
 ITEM_ATTRIBUTES = ("person_name", "hospital", "medicine", "total_amount", "expiry", "cz_date")
 ITEM_COLUMNS = (*STORE_KEY, *ITEM_ATTRIBUTES)
+DEFAULT_BUCKETS = 16
 
 # What the columns of an item are called in JSON exports and dumps.
 JSON_NAMES = {
@@ -33,9 +37,8 @@ JSON_NAMES = {
 }
 
 
-def month_name(day: Column) -> Column:
-    """The partition of a day: its month as yyyy-MM, or ``undated``."""
-    return F.coalesce(F.substring(dash_text(day), 1, 7), F.lit("undated"))
+class NotPublishedError(ValueError):
+    """The store has no name and no index yet."""
 
 
 class ItemStore:
@@ -44,6 +47,8 @@ class ItemStore:
     def __init__(self, spark: SparkSession, location: str, month_of: str = "next_date"):
         month = month_name(slash_date(month_of))
         self.table = VersionedTable(spark, location, month, order=STORE_KEY)
+        if "publication" in self.table.notes:
+            self._open_as(Publication(*self.table.notes["publication"]))
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Self:
@@ -52,22 +57,61 @@ class ItemStore:
         store.table.require()
         return store
 
-    def create(self, items: DataFrame) -> None:
-        """Create the store from items with distinct keys. An existing store is not replaced."""
+    @property
+    def is_published(self) -> bool:
+        """Whether the store has a name in the catalog, and an index."""
+        return isinstance(self.table, IndexedTable)
+
+    def create(
+        self, items: DataFrame, name: str | None = None, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        """Create the store from items with distinct keys. An existing store is not replaced.
+
+        With a ``name``, it is published from the start.
+        """
         if self.table.exists:
             raise FileExistsError(f"there already is a store at {self.table.location}")
+        if name:
+            self._open_as(Publication(name, buckets))
         self.table.write(items)
 
-    def items(self, in_month_of: str | None = None) -> DataFrame:
-        """The current items, or those in the partition of a date's text.
+    def publish_as(self, name: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        """Rewrite the store in buckets, index it, and enter both in the catalog under a name."""
+        earlier, was_published = self.table, self.is_published
+        self._open_as(Publication(name, buckets))
+        self.table.write(earlier.read(), replacing=earlier.partitions)
+        if was_published and earlier.by_key.version() != self.table.version:
+            earlier.drop_names()
 
+    def indexed(self) -> IndexedTable:
+        """The table of a published store. Raises ``NotPublishedError`` for any other."""
+        if not self.is_published:
+            raise NotPublishedError(f"publish the store at {self.table.location} to index it")
+        return self.table
+
+    def items(self, in_month_of: str | None = None, dispensed_on: str | None = None) -> DataFrame:
+        """The current items, or at least all that have some text as ``next_date`` or ``cz_date``.
+
+        For the former only one month is opened, and for the latter those that the index names.
         Raises ``MissingTableError`` if there is no store.
         """
-        month = None
         if in_month_of is not None:
-            day = self.table.spark.sql("VALUES (?) AS days(day)", [in_month_of])
-            month = tuple(day.select(month_name(slash_date("day"))).first())
-        return self.table.read(month).select(*ITEM_COLUMNS)
+            rows = self.table.read([self._month_of(in_month_of)])
+        elif dispensed_on is not None and self.is_published:
+            entries = self.indexed().index([self._month_of(dispensed_on)])
+            rows = self.indexed().items_behind(entries.filter(F.col("cz_date") == dispensed_on))
+        else:
+            rows = self.table.read()
+        return rows.select(*ITEM_COLUMNS)
+
+    def person_days(self, days: Collection[str]) -> DataFrame:
+        """Who has items on some dispensing days, given as yyyy/MM/dd. Rows may repeat.
+
+        A published store reads only these months of its index.
+        """
+        if not self.is_published:
+            return persons_on(self.items(), days)
+        return persons_on(self.indexed().index({day[:7].replace("/", "-") for day in days}), days)
 
     def add(self, items: DataFrame) -> None:
         """Append items whose keys the store is known to lack, without rewriting anything."""
@@ -92,14 +136,29 @@ class ItemStore:
     def replace(self, old_keys: DataFrame, items: DataFrame, months: Collection[str]) -> None:
         """Within the given months, delete some keys and add items with free keys in one step."""
         if months:
-            kept = self.table.read(months).join(old_keys, list(STORE_KEY), "left_anti")
-            self.table.write(kept.unionByName(items, allowMissingColumns=True), replacing=months)
+            self.table.replace(old_keys, items, months)
+
+    def _month_of(self, text: str) -> str:
+        day = self.table.spark.sql("VALUES (?) AS days(day)", [text])
+        return day.select(month_name(slash_date("day"))).first()[0]
+
+    def _open_as(self, publication: Publication) -> None:
+        spark, location, month = self.table.spark, self.table.location, self.table.partition
+        self.table = IndexedTable(spark, location, month, STORE_KEY, publication)
 
     def _with_months(self, items: DataFrame) -> tuple[DataFrame, list[str]]:
         staged = stage_measured(items, months=F.collect_set(self.table.partition))
         return staged.rows, staged.metrics["months"]
 
 
+def persons_on(items: DataFrame, days: Collection[str]) -> DataFrame:
+    """The ``cz_date`` and ``person_name`` of the rows of some days, picked in their scan.
+
+    A key starts with its dispensing day, so in a store's files other days are skipped unread.
+    """
+    return items.filter(is_among("cz_date", days)).select(*INDEX_KEY)
+
+
 def working_copy(items: DataFrame) -> str:
     """Copy items into a new store in scratch space, and return its location."""
     location = scratch_folder(items.sparkSession)

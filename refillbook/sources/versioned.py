@@ -7,7 +7,7 @@ force. Earlier versions stay readable. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from refillbook.sources import files
 from refillbook.sources.tables import empty_table
 
-_PARTITION = "part"
+PARTITION_FOLDER = "part"
 
 
 class MissingTableError(FileNotFoundError):
@@ -81,6 +81,12 @@ class VersionedTable:
         """The folders in force for each partition, relative to the table's location."""
         return self._state.get("partitions", {})
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the current version."""
+        self.require()
+        return StructType.fromJson(self._state["schema"])
+
     def require(self) -> None:
         """Raise ``MissingTableError`` unless the table exists."""
         if not self.exists:
@@ -88,17 +94,17 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later changes don't affect the result."""
-        self.require()
-        schema = StructType.fromJson(self._state["schema"])
         folders = [
-            files.child(self.location, folder)
+            folder
             for name, folders in self.partitions.items()
             if partitions is None or name in partitions
             for folder in folders
         ]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read_folders(folders, self.schema)
+
+    def join(self, keys: DataFrame, how: str, partitions: Collection[str]) -> DataFrame:
+        """Join some partitions to distinct values of ``order``. Use it before the next change."""
+        return self.read(partitions).join(keys, list(self.order), how)
 
     def write(
         self,
@@ -113,32 +119,31 @@ class VersionedTable:
         """
         self.publish(self.draft(rows, into=into), replacing, **notes)
 
+    def replace(self, old_keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Within some partitions, delete values of ``order`` and add rows, in one step."""
+        kept = self.join(old_keys, "left_anti", partitions)
+        self.publish(self.draft(kept.unionByName(rows, allowMissingColumns=True)), partitions)
+
     def draft(self, rows: DataFrame, *steps: str, into: str | None = None) -> Draft:
         """Write rows without publishing them. A ``steps`` column divides them among versions."""
-        target = files.OwnFolder(self.spark, self.location, f"v{self.version + 1:06d}")
-        self._own_folders.append(target)
-        labelled = rows.withColumn(_PARTITION, self.partition if into is None else F.lit(into))
-        folders = [*steps, _PARTITION]
-        if self.regroup:
-            labelled = labelled.hint("rebalance", *folders)
-        ordered = labelled.sortWithinPartitions(*folders, *self.order) if self.order else labelled
-        ordered.write.parquet(target.location, partitionBy=folders)
+        target = self._new_folder()
+        partition = self.partition if into is None else F.lit(into)
+        labelled = rows.withColumn(PARTITION_FOLDER, partition)
+        self._save(labelled, target.location, [*steps, PARTITION_FOLDER])
         return Draft(target.name, rows.drop(*steps).schema.jsonValue())
 
     def publish(self, draft: Draft, replacing: Collection[str] = (), **notes: Any) -> None:
         """Publish a version that has a draft's rows, as :meth:`write` does."""
         partitions = {name: kept for name, kept in self.partitions.items() if name not in replacing}
-        for folder in files.list_names(self.spark, files.child(self.location, draft.folder)):
-            column, _, name = folder.partition("=")
-            if column == _PARTITION:
-                partitions[name] = [*partitions.get(name, []), f"{draft.folder}/{folder}"]
+        for name, folder in self._partition_folders(draft.folder).items():
+            partitions[name] = [*partitions.get(name, []), folder]
         notes = self.notes | notes
         self._publish({"schema": draft.schema, "partitions": partitions, "notes": notes})
 
-    def truncate(self) -> None:
+    def truncate(self, **notes: Any) -> None:
         """Publish a version with the same schema and no rows."""
         self.require()
-        self._publish(self._state | {"partitions": {}})
+        self._publish(self._state | {"partitions": {}, "notes": self.notes | notes})
 
     def drop(self) -> None:
         """Make the table unreadable, and remove the data that this object wrote.
@@ -155,6 +160,28 @@ class VersionedTable:
         names = files.list_names(self.spark, self.location)
         return [files.child(self.location, name) for name in names if re.match("v[0-9]+-", name)]
 
+    def _new_folder(self) -> files.OwnFolder:
+        folder = files.OwnFolder(self.spark, self.location, f"v{self.version + 1:06d}")
+        self._own_folders.append(folder)
+        return folder
+
+    def _save(self, labelled: DataFrame, location: str, folders: Sequence[str]) -> None:
+        if self.regroup:
+            labelled = labelled.hint("rebalance", *folders)
+        ordered = labelled.sortWithinPartitions(*folders, *self.order) if self.order else labelled
+        ordered.write.parquet(location, partitionBy=folders)
+
+    def _partition_folders(self, written: str) -> dict[str, str]:
+        names = files.list_names(self.spark, files.child(self.location, written))
+        prefix = f"{PARTITION_FOLDER}="
+        return {n.removeprefix(prefix): f"{written}/{n}" for n in names if n.startswith(prefix)}
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+        locations = [files.child(self.location, folder) for folder in folders]
+        if not locations:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
     def _file(self, version: int) -> str:
         return files.child(self.location, "_versions", f"{version:06d}.json")
 
