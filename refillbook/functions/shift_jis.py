@@ -62,13 +62,14 @@ def _valid_character() -> str:
     return rf"[\x00-\x7F\xA1-\xDF]|(?!{unassigned})[\x81-\x9F\xE0-\xFC][\x40-\x7E\x80-\xFC]"
 
 
-def _decode_replacing(raw: ColumnOrName) -> Column:
-    return F.decode(F.encode(raw, _BYTES_AS_TEXT), CHARSET)
+def decode_replacing(raw: ColumnOrName, charset: str = CHARSET) -> Column:
+    """Decode :func:`byte_text`, with U+FFFD for what is no valid character."""
+    return F.decode(F.encode(raw, _BYTES_AS_TEXT), charset)
 
 
 def has_undecodable_bytes(raw: ColumnOrName) -> Column:
     """Whether :func:`byte_text` holds a byte that starts no valid character."""
-    return ~_is_ascii(raw) & _decode_replacing(raw).contains(_REPLACEMENT_CHARACTER)
+    return ~_is_ascii(raw) & decode_replacing(raw).contains(_REPLACEMENT_CHARACTER)
 
 
 def decode_dropping(raw: ColumnOrName) -> Column:
@@ -79,7 +80,7 @@ def decode_dropping(raw: ColumnOrName) -> Column:
     """
     cleaned = F.regexp_replace(raw, rf"(?s)((?:{_valid_character()})++)|.", "$1")
     decodable = F.when(has_undecodable_bytes(raw), cleaned).otherwise(as_column(raw))
-    decoded = after_decoding(_decode_replacing(decodable))
+    decoded = after_decoding(decode_replacing(decodable))
     return F.when(_is_ascii(raw), as_column(raw)).otherwise(decoded)
 
 

@@ -1,18 +1,21 @@
 """Infer the column types of CSV files from all their values."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.functions.columns import matches_whole
 from refillbook.functions.dates import dash_date, slash_date
-from refillbook.functions.shift_jis import shift_jis_enabled
+from refillbook.functions.fields import field_name
+from refillbook.functions.shift_jis import decode_replacing, shift_jis_enabled
 from refillbook.operators.partitions import on_all_cores
+from refillbook.sources.csv_records import csv_fields, csv_records
 from refillbook.sources.runs import JobResult
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import OUTBOUND_FIELDS, table
-from refillbook.sources.text_files import CSV_OPTIONS
+from refillbook.sources.text_files import CSV_OPTIONS, plain_path, scan_byte_lines
 
 # One bit per kind of value, so that the kinds in a column combine into one number.
 _BOOLEAN, _INTEGER, _DECIMAL, _DATE, _TEXT = 1, 2, 4, 8, 16
@@ -57,11 +60,21 @@ def infer_column_types(
 
 
 def run_column_types(spark: SparkSession, files: str, encoding: str = "UTF-8") -> JobResult:
-    """Infer the column types of each of some CSV files that share their header."""
+    """Infer the column types of each of some CSV files that share their header.
+
+    A large file is read by many tasks, unless it is in UTF-16 or UTF-32 and so can't be split.
+    """
     with shift_jis_enabled(spark):
-        scan = spark.read.options(**CSV_OPTIONS).csv(files, encoding=encoding, multiLine=True)
-        rows = stage(scan.select(F.col("_metadata.file_path").alias("_file"), "*"))
-    return JobResult(infer_column_types(rows, ["_file"], scan.columns), {"columns": scan.columns})
+        whole = spark.read.options(**CSV_OPTIONS).csv(files, encoding=encoding, multiLine=True)
+        header = whole.columns
+        if encoding.upper().startswith(("UTF-16", "UTF-32")):
+            rows = stage(whole.select(plain_path("_metadata.file_path"), "*"))
+        else:
+            records = csv_records(scan_byte_lines(spark, files))
+            fields = csv_fields(records, len(header), partial(decode_replacing, charset=encoding))
+            rows = fields.select("file_path", *map(field_name, range(len(header))))
+    types = infer_column_types(rows.toDF("_file", *header), ["_file"], header)
+    return JobResult(types, {"columns": header})
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

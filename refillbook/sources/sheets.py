@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from refillbook.functions import shift_jis
 from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import skew_join
+from refillbook.sources.csv_records import read_shift_jis_csv
 from refillbook.sources.runs import Run
 from refillbook.sources.scratch import stage_measured
 from refillbook.sources.tables import LIST_FIELDS, observed
-from refillbook.sources.text_files import read_shift_jis_csv, write_shift_jis_csv
+from refillbook.sources.text_files import write_shift_jis_csv
 
 # The sheet's header, one title for each of LIST_FIELDS.
 SHEET_HEADER = (

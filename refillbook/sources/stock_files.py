@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.sources.csv_records import read_shift_jis_csv
 from refillbook.sources.scratch import stage_measured
 from refillbook.sources.tables import OUTBOUND_FIELDS, SCHEMAS, empty_table
-from refillbook.sources.text_files import plain_path, read_shift_jis_csv
+from refillbook.sources.text_files import plain_path
 
 # The names of outbound snapshots start with this, followed by the time of the export.
 SNAPSHOT_PREFIX = "出庫"

@@ -1,6 +1,6 @@
-"""Text and CSV files as rows that know their file and their place in it."""
+"""Text files as rows that know their file and their place in it, and rows as CSV files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refillbook.functions import shift_jis
 from refillbook.operators.ordering import rows_so_far, running_totals, with_position
 from refillbook.sources.scratch import stage
-from refillbook.sources.tables import observed, text_schema
+from refillbook.sources.tables import observed
 
 # Quotes inside a field are doubled, and white space is part of the value.
 CSV_OPTIONS = {
@@ -18,11 +18,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A CSV file whose fields may hold line breaks can't be split, so none is written larger than this.
+# No CSV file is written with more rows than a spreadsheet can open.
 CSV_ROWS_PER_FILE = 500_000
 # How many summaries of file splits one task sums up.
 SPLITS_PER_TASK = 65_536
 
+# The columns that name a split: its file, and where in it the split starts.
+SPLIT = ("_uri", "_split")
+
 _PLACE = ("file_id", "file_path", "file_rows", "file_bytes", "line_no", "position")
 
 
@@ -31,32 +34,40 @@ def plain_path(uri: str) -> Column:
     return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
 
-def _placed_splits(marked: DataFrame, row_bytes: Column) -> DataFrame:
-    """One row per split, with the figures of its file and the number of rows before it."""
-    in_file = Window.partitionBy("_uri")
-    splits = (
-        marked.groupBy("_uri", "_split")
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min("_serial").alias("_first"),
-            F.sum(row_bytes).alias("file_bytes"),
-        )
-        .withColumns(
-            {
-                "file_path": plain_path("_uri"),
-                "_lines_so_far": F.sum("_rows").over(rows_so_far(in_file.orderBy("_split"))),
-                "file_rows": F.sum("_rows").over(in_file),
-                "file_bytes": F.sum("file_bytes").over(in_file),
-            }
-        )
+def with_split(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a file scan their ``SPLIT``, and a ``_serial`` that counts within it."""
+    return scan.selectExpr(
+        "*",
+        "_metadata.file_path AS _uri",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _serial",
+    )
+
+
+def placed_splits(splits: DataFrame) -> DataFrame:
+    """Give splits of some ``_rows`` each their file, and the rows so far in it and in all files."""
+    in_file = rows_so_far(Window.partitionBy("_uri").orderBy("_split"))
+    counted = splits.withColumns(
+        {"file_path": plain_path("_uri"), "_lines_so_far": F.sum("_rows").over(in_file)}
     )
     return running_totals(
-        with_position(splits, ["file_path", "_split"], "_split_no"),
+        with_position(counted, ["file_path", "_split"], "_split_no"),
         [],
         "_split_no",
         F.expr(f"_split_no div {SPLITS_PER_TASK}"),
         _rows_so_far=(F.sum, F.col("_rows")),
-        file_id=(F.sum, F.expr("bigint(_lines_so_far = _rows)")),
+        file_id=(F.sum, F.expr("bigint(_rows > 0 AND _lines_so_far = _rows)")),
+    )
+
+
+def _counted_splits(marked: DataFrame, row_bytes: Column) -> DataFrame:
+    """One row per split, with the figures of its file."""
+    in_file = Window.partitionBy("_uri")
+    return marked.groupBy(*SPLIT).agg(
+        F.count("*").alias("_rows"),
+        F.min("_serial").alias("_first"),
+        F.sum(F.count("*")).over(in_file).alias("file_rows"),
+        F.sum(F.sum(row_bytes)).over(in_file).alias("file_bytes"),
     )
 
 
@@ -68,18 +79,11 @@ def number_rows(scan: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     many splits, and only one summary row per split is needed to number across them. These are
     themselves summed in slices, so that no task sees the summaries of all files.
     """
-    marked = stage(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _uri",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
-    splits = _placed_splits(marked, F.lit(0) if row_bytes is None else row_bytes)
+    marked = stage(with_split(scan))
+    splits = placed_splits(_counted_splits(marked, F.lit(0) if row_bytes is None else row_bytes))
     rows_after = F.expr("_rows - (_serial - _first + 1)")
     return (
-        marked.join(stage(splits), ["_uri", "_split"])
+        marked.join(stage(splits), list(SPLIT))
         .withColumn("position", F.col("_rows_so_far") - rows_after)
         .withColumn("line_no", F.col("_lines_so_far") - rows_after)
         .select(*_PLACE, *scan.columns)
@@ -117,37 +121,6 @@ def read_shift_jis_lines(spark: SparkSession, location: str, name_glob: str = "*
         )
 
 
-def _respelled(rows: DataFrame, spelling: Callable[[str], Column]) -> DataFrame:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: spelling(name) for name in texts})
-
-
-def scan_shift_jis_csv(
-    spark: SparkSession, location: str, schema: str, **options: str
-) -> DataFrame:
-    """Scan Shift-JIS CSV files by column position. Run the scan while the charset is enabled."""
-    reader = spark.read.options(**CSV_OPTIONS, **options)
-    scan = reader.csv(location, schema, encoding=shift_jis.CHARSET, multiLine=True)
-    return _respelled(scan, shift_jis.after_decoding)
-
-
-def read_shift_jis_csv(
-    spark: SparkSession,
-    location: str,
-    fields: tuple[str, ...],
-    name_glob: str = "*",
-    file_filter: str = "true",
-) -> DataFrame:
-    """Numbered text rows of Shift-JIS CSV files, whatever their header calls the fields.
-
-    Files that fail ``file_filter``, a condition in SQL on their ``_metadata``, are not opened.
-    """
-    options = {"pathGlobFilter": name_glob, "recursiveFileLookup": "true"}
-    with shift_jis.shift_jis_enabled(spark):
-        scan = scan_shift_jis_csv(spark, location, text_schema(fields), **options)
-        return number_rows(scan.filter(file_filter))
-
-
 def _save_csv(rows: DataFrame, location: str, folders: Sequence[str] = (), **options: str) -> None:
     writer = rows.write.options(**CSV_OPTIONS, **options, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.save(location, format="csv", partitionBy=list(folders) or None)
@@ -162,6 +135,7 @@ def write_csv(rows: DataFrame, location: str) -> int:
 
 def write_shift_jis_csv(rows: DataFrame, location: str, folders: Sequence[str] = ()) -> None:
     """Write encodable rows as Shift-JIS CSV, with nothing between the commas for empty text."""
-    rows = _respelled(rows, shift_jis.before_encoding)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    rows = rows.withColumns({name: shift_jis.before_encoding(name) for name in texts})
     with shift_jis.shift_jis_enabled(rows.sparkSession):
         _save_csv(rows, location, folders, encoding=shift_jis.CHARSET, emptyValue="")

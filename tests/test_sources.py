@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refillbook.plans.stock.outbound import run_snapshot
 from refillbook.session import concurrently, session_options
-from refillbook.sources import files, inputs, stock_files, text_files
+from refillbook.sources import csv_records, files, inputs, stock_files, text_files
 from refillbook.sources.runs import Run, latest_run
 from refillbook.sources.scratch import scratch_folder, shared_folder, short_lived_scratch, stage
 from refillbook.sources.versioned import MissingTableError, VersionedTable
@@ -93,13 +93,13 @@ def test_older_snapshots_never_count_and_are_opened_only_if_slots_run_out(
     for pharmacy in (1, 2, 3):
         for day in range(pharmacy, pharmacy + 3):
             write_file(tmp_path / f"{pharmacy}/出庫 +%{day}.csv", f"header\n{day}\n")
-    scanned, number_rows = [], text_files.number_rows
+    scanned, as_records = [], csv_records.csv_records
 
     def counting(scan):
-        scanned.append(scan.count())
-        return number_rows(scan)
+        scanned.append(scan.filter("raw = 'header'").count())
+        return as_records(scan)
 
-    monkeypatch.setattr(text_files, "number_rows", counting)
+    monkeypatch.setattr(csv_records, "csv_records", counting)
     monkeypatch.setattr(stock_files, "PATH_SLOTS", slots)
     if files_read == 3:
         # Deliberately corrupt: opening this older file would fail the scan.
