@@ -88,6 +88,10 @@ class Maker:
                 arrived = self.pick([received_at], [self.moment()])
                 rows.append((file_id, line_no, *place, arrived, text))
         self.random.shuffle(rows)
+        for hours in (119, 120, 121, 2000):
+            opened = datetime(2019, 5, 20, 23, 59, 59, 999_999)
+            rows.append((98, 2 * hours, hours, "national", opened, "CO"))
+            rows.append((97, hours, hours, "tokyo", opened + timedelta(hours=hours), "CO"))
         regular = ["RE,1,,,常連", "SH,1,1", "CZ,1,,5010903,1,28", "CZ,1,,5011001,1,28"]
         return rows + [(99, n, 1, "tokyo", received_at, text) for n, text in enumerate(regular)]
 
@@ -108,7 +112,13 @@ class Maker:
             for index, content in enumerate(contents)
         ]
         whole = b'GO,7\n"RE",1\nSH,1,1\nCZ,1,,4310420,1,7\nIY,1,7,1\nGO,01'
-        return uploads + [(100 + n, f"inbox/2/{folders[n % 2]}", whole) for n in range(3)]
+        uploads += [(300 + n, f"inbox/2/{folders[n % 2]}", whole) for n in range(3)]
+        versions = [contents[0], contents[0] * 2, contents[0] + contents[1], whole, whole, b""]
+        for number in range(24):
+            pharmacy = self.pick(["7", "07"], ["", "7/8"])
+            path = f"inbox/{pharmacy}/{number}/{self.pick(folders, others)}"
+            uploads.append((2 + 9 * number, path, self.random.choice(versions)))
+        return uploads
 
     def drug_master(self):
         names = [*MEDICINES, MEDICINES[0], None]
@@ -164,10 +174,14 @@ class Maker:
         tail = ("テスト散", "2019/5/18", "1", None, "2019/6/1", None)
         for row_no, (name, hospital) in enumerate([("架", "空医院"), ("架空", "医院")] * 2):
             rows.append((8, row_no, 2, self.moment(), name, None, hospital, *tail, "2019/4/20"))
+        self.sheet = sheet
         return [*rows, (9, 1, 3, self.moment(), "架", None, "医院", *tail, None)]
 
     def legacy_list(self):
-        return [(2 * index, *self.list_fields("-", 0.2)) for index in range(60)]
+        rows = [self.list_fields("-", 0.2) for _ in range(60)]
+        for fields in self.random.choices(self.sheet, k=30):
+            rows.append([field and field.replace("/", "-") for field in fields])
+        return [(2 * index, *fields) for index, fields in enumerate(rows)]
 
     def schedule_store(self):
         items = {}
@@ -192,6 +206,17 @@ class Maker:
             rows.append((request_id, self.pick(kinds, ["other"]), *values))
         return rows
 
+    def tagged(self, depth=3):
+        """A value of a dump, whose tag often doesn't fit."""
+        values = ["x", self.pick(AMOUNTS, ["007", *BAD_AMOUNTS], 0.5), 3, 0.1234567, True, None]
+        fitting = [{"S": values[0]}, {"N": values[1]}, {"BOOL": True}, *values[:4]]
+        if depth:
+            inner = [self.tagged(depth - 1) for _ in range(self.random.randrange(3))]
+            values += [inner, dict(zip("SM", inner))]
+            fitting += [{"L": values[-2]}, {"M": values[-1]}]
+        tag = self.random.choice("S N BOOL NULL M L s".split())
+        return self.pick(fitting, [{tag: self.random.choice(values)}], 0.3)
+
     def dump_lines(self):
         rows = []
         for line_no in range(0, 160, 2):
@@ -203,8 +228,12 @@ class Maker:
                 "Name": {"M": {"note": {"S": 'a "b"\\'}, "empty": {}}},
                 "total_amount": {self.pick("N", "S"): self.pick(AMOUNTS, BAD_AMOUNTS)},
             }
-            text = repr(dict(self.random.sample(list(members.items()), self.pick([5], [0, 3]))))
-            text = text.replace("None", "null")
+            kept = dict(self.random.sample(list(members.items()), self.pick([5], [0, 3])))
+            if line_no % 6 == 0:
+                kept["contact"] = {"M": {"note": self.tagged(), "calls": self.tagged()}}
+            elif line_no % 6 == 2:
+                kept["Name"] = self.random.choice([{"NULL": ""}, {"B": "AA"}, {"BOOL": "true"}])
+            text = repr(kept).replace("None", "null").replace("True", "true")
             broken = [None, "", "  ", text[:-1], text + " x", text + text, f"[{text}]", "7"]
             rows.append((line_no, self.pick([text], broken, 0.25)))
         return rows
@@ -221,6 +250,7 @@ class Maker:
                     "standard": self.pick(["10錠", "100錠"]),
                     "c05": self.pick(["1", "1" * 19], odds=0),
                     "total_amount": self.pick(AMOUNTS, BAD_AMOUNTS, 0.1 * (pharmacy_id == 1)),
+                    "c09": self.pick(["L1", "L2", " L2"]),
                     "medicine": self.pick(MEDICINES),
                     "yj_code": self.pick(["1111111F1"]),
                 }
