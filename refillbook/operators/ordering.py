@@ -15,6 +15,9 @@ from refillbook.sources.scratch import stage
 
 Fold = Callable[[ColumnOrName], Column]
 
+# How many rows of one key a task totals, where the order offers no slices of its own.
+SLICE_ROWS = 65_536
+
 _TOP_ROWS_LIMIT = 1000
 
 
@@ -95,6 +98,19 @@ def with_group_position(
     )
 
 
+def totals_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    position: str,
+    **totals: tuple[Fold, Column],
+) -> DataFrame:
+    """:func:`running_totals` in any order. Totals may use the rows' ``position`` in that order."""
+    numbered = with_position(rows, [*keys, *order], position)
+    slice_of = F.expr(f"{position} div {SLICE_ROWS}")
+    return running_totals(numbered, keys, position, slice_of, **totals)
+
+
 def row_at(rows: DataFrame, order: Sequence[ColumnOrName], position: int) -> DataFrame:
     """The row at a position counted from 1, or none. Early positions need no sort of all rows."""
     if position < 1:

@@ -20,6 +20,9 @@ from refillbook.sources.scratch import scratch_folder, stage
 from refillbook.sources.stock_files import SNAPSHOT_PREFIX
 from refillbook.sources.tables import table, tables
 
+# The field of a stock file that holds the lot number.
+LOT_FIELD = "c09"
+
 
 def newest_files(outbound: DataFrame) -> DataFrame:
     """Per pharmacy, the snapshot whose ``file_name`` sorts last."""
@@ -38,6 +41,7 @@ def typed_movements(outbound: DataFrame, chosen_files: DataFrame) -> DataFrame:
         read_amount("total_amount").alias("total_amount"),
         "medicine",
         "yj_code",
+        F.col(LOT_FIELD).alias("lot"),
     )
 
 
@@ -51,7 +55,8 @@ def run_snapshot(spark: SparkSession, outbound: Source, output: str) -> JobResul
     """Read each pharmacy's newest outbound snapshot; ``chosen_files`` tells which that is."""
     rows = inputs.outbound_rows(spark, outbound)
     run = Run(spark, output)
-    return run.finish(typed_movements(rows, run.write("chosen_files", newest_files(rows)).rows))
+    chosen_files = run.write("chosen_files", newest_files(rows)).rows
+    return run.finish(typed_movements(rows, chosen_files).drop("lot"))
 
 
 def with_pack_details(schedule: DataFrame, outbound: DataFrame) -> DataFrame:
@@ -69,19 +74,23 @@ def with_pack_details(schedule: DataFrame, outbound: DataFrame) -> DataFrame:
     return skew_join(schedule, packs, key, "left").fillna(0, "match_count")
 
 
-def reconcile(lines: DataFrame, master: DataFrame, outbound: DataFrame) -> DataFrame:
-    """Where claimed and issued quantities differ, within the days that each snapshot spans."""
-    key = ["pharmacy_id", "cz_date", "medicine"]
-    issued = usable_movements(outbound).select(*key, F.col("total_amount").alias("issued"))
-    periods = issued.groupBy("pharmacy_id").agg(
+def covered_dispensings(lines: DataFrame, master: DataFrame, movements: DataFrame) -> DataFrame:
+    """The dispensings of named drugs, within the days that their pharmacy's movements span."""
+    periods = movements.groupBy("pharmacy_id").agg(
         F.min("cz_date").alias("first_day"), F.max("cz_date").alias("last_day")
     )
-    claimed = (
+    return (
         skew_join(with_medicine(dispensings(lines), master), stage(periods), ["pharmacy_id"])
         .filter(F.col("cz_date").between(F.col("first_day"), F.col("last_day")))
         .filter(F.col("medicine").isNotNull())
-        .select(*key, F.col("quantity").alias("claimed"))
     )
+
+
+def reconcile(lines: DataFrame, master: DataFrame, outbound: DataFrame) -> DataFrame:
+    """Where claimed and issued quantities differ, within the days that each snapshot spans."""
+    key, movements = ["pharmacy_id", "cz_date", "medicine"], usable_movements(outbound)
+    issued = movements.selectExpr(*key, "total_amount AS issued")
+    claimed = covered_dispensings(lines, master, movements).selectExpr(*key, "quantity AS claimed")
     totals = [
         F.coalesce(F.sum(side), F.lit(0)).cast("decimal(28,5)").alias(side)
         for side in ("claimed", "issued")
