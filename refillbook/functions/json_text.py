@@ -2,8 +2,10 @@
 
 import json
 import re
+from collections.abc import Callable, Iterable
 from decimal import Decimal
-from typing import NamedTuple
+from json.encoder import encode_basestring
+from typing import Any, Generic, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,7 +21,7 @@ _PLAIN = r"""(?:'[^'\\\x00-\x1F]*+'|"[^"\\\x00-\x1F]*+")"""
 _ATTRIBUTE = rf"{_KEY}: ?\{{{_KEY}: ?{_PLAIN}\}}"
 _USUAL_LINE = rf"\{{{_ATTRIBUTE}(?:, ?{_ATTRIBUTE})*+\}}"
 
-_TOKEN = re.compile(
+JSON_TOKEN = re.compile(
     r"""(?P<string>"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')"""
     r"|(?P<word>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null)"
     r"|[^ \t\n\r]",
@@ -30,58 +32,117 @@ _REQUOTED = {"\\'": "'", '"': '\\"'}
 # An object or an array, over the kinds of its parts: s is a string, and v any other value.
 _CONTAINER = re.compile(r"\{(?:s:[sv](?:,s:[sv])*+)?\}|\[(?:[sv](?:,[sv])*+)?\]")
 
+Value = TypeVar("Value")
+
+
+class JsonFold(NamedTuple, Generic[Value]):
+    """How to build a value from the inside out.
+
+    ``scalar`` gets the JSON text, and for a string also its content. ``members`` gets each key
+    once, with its last value, in the order of these.
+    """
+
+    scalar: Callable[[str, str | None], Value]
+    items: Callable[[list[Value]], Value]
+    members: Callable[[dict[str, Value]], Value]
+
 
 class _Part(NamedTuple):
-    """A value or a punctuation mark, with its JSON text. Leaf paths have a dot before each key."""
+    """A punctuation mark, or a folded value with its content if it is a string."""
 
     kind: str
-    text: str
-    leaves: list[tuple[str, str | None, bool]]
+    value: Any = None
+    string: str | None = None
+
+
+def quoted(text: str) -> str:
+    """The text as a JSON string."""
+    return encode_basestring(text)
 
 
-def _token_part(token: re.Match) -> _Part:
+def array_text(items: Iterable[str]) -> str:
+    """The JSON array of some JSON texts."""
+    return "[" + ",".join(items) + "]"
+
+
+def object_text(members: dict[str, str]) -> str:
+    """The JSON object of some JSON texts."""
+    return "{" + ",".join(f"{quoted(key)}:{text}" for key, text in members.items()) + "}"
+
+
+def _token_part(token: re.Match, fold: JsonFold) -> _Part:
     text = token[0]
     if token["word"]:
-        return _Part("v", text, [("", None if text == "null" else text, False)])
+        return _Part("v", fold.scalar(text, None))
     if not token["string"]:
-        return _Part(text if text in "{}[]:," else "?", text, [])
+        return _Part(text if text in "{}[]:," else "?")
     if text[0] == "'":
         text = '"' + _ESCAPE_OR_QUOTE.sub(lambda m: _REQUOTED.get(m[0], m[0]), text[1:-1]) + '"'
     # Encoding fails on half a surrogate pair, which is no text.
-    value = json.loads(text).encode().decode()
-    return _Part("s", json.dumps(value, ensure_ascii=False), [("", value, True)])
+    string = json.loads(text).encode().decode()
+    return _Part("s", fold.scalar(quoted(string), string), string)
 
 
-def _container(parts: list[_Part]) -> _Part:
+def _container(parts: list[_Part], fold: JsonFold) -> _Part:
     if not _CONTAINER.fullmatch("".join(part.kind for part in parts)):
         raise ValueError("neither an object nor an array")
-    text = "".join(part.text for part in parts)
-    if text[0] == "[":
-        return _Part("v", text, [("", text, False)])
+    if parts[0].kind == "[":
+        return _Part("v", fold.items([part.value for part in parts[1:-1:2]]))
     members = {}
-    for key, value in zip(parts[1::4], parts[3::4]):
-        name = key.leaves[0][1]
-        members.pop(name, None)
-        members[name] = [(f".{name}{path}", *leaf) for path, *leaf in value.leaves]
-    return _Part("v", text, [leaf for leaves in members.values() for leaf in leaves])
+    for key, member in zip(parts[1::4], parts[3::4]):
+        members.pop(key.string, None)
+        members[key.string] = member.value
+    return _Part("v", fold.members(members))
 
 
-def _line_leaves(line: str | None) -> list[tuple[str, str | None, bool]] | None:
-    """Parse with a stack of the containers that are open, so that depth has no limit."""
+def fold_object(line: str | None, fold: JsonFold[Value]) -> Value | None:
+    """Fold a line that is exactly one JSON object, with strings in single or double quotes.
+
+    Any other line gives None. The open containers are kept on a stack, so depth has no limit.
+    """
+    if not (line or "").lstrip().startswith("{"):
+        return None
     stack: list[list[_Part]] = [[]]
     try:
-        for part in map(_token_part, _TOKEN.finditer(line or "")):
+        for token in JSON_TOKEN.finditer(line):
+            part = _token_part(token, fold)
             if part.kind in "{[":
                 stack.append([])
             stack[-1].append(part)
             if part.kind in "}]":
-                closed = _container(stack.pop())
+                closed = _container(stack.pop(), fold)
                 stack[-1].append(closed)
     except ValueError:
         return None
-    if len(stack) > 1 or [part.text[0] for part in stack[0]] != ["{"]:
-        return None
-    return list({path: (path[1:], *leaf) for path, *leaf in stack[0][0].leaves}.values())
+    return stack[0][0].value if len(stack) == len(stack[0]) == 1 else None
+
+
+class _Tree(NamedTuple):
+    """A value's JSON text and its leaves, whose paths have a dot before each key."""
+
+    text: str
+    leaves: list[tuple[str, str | None, bool]]
+
+    @classmethod
+    def of_scalar(cls, text: str, string: str | None = None) -> "_Tree":
+        is_text = string is not None
+        return cls(text, [("", string if is_text or text == "null" else text, is_text)])
+
+    @classmethod
+    def of_items(cls, items: list["_Tree"]) -> "_Tree":
+        return cls.of_scalar(array_text(item.text for item in items))
+
+    @classmethod
+    def of_members(cls, members: dict[str, "_Tree"]) -> "_Tree":
+        leaves = [
+            (f".{key}{path}", *leaf) for key, tree in members.items() for path, *leaf in tree.leaves
+        ]
+        return cls(object_text({key: tree.text for key, tree in members.items()}), leaves)
+
+
+def _line_leaves(line: str | None) -> list[tuple[str, str | None, bool]] | None:
+    tree = fold_object(line, JsonFold(_Tree.of_scalar, _Tree.of_items, _Tree.of_members))
+    return tree and list({path: (path[1:], *leaf) for path, *leaf in tree.leaves}.values())
 
 
 def _batch_leaves(lines: pa.Array) -> pa.Array:
@@ -102,21 +163,31 @@ def json_leaves(line: ColumnOrName) -> Column:
     return F.arrow_udf(_batch_leaves, _LEAVES)(line)
 
 
-def usual_json_leaves(line: ColumnOrName) -> Column:
-    """:func:`json_leaves` without Python for lines of the usual shape; null for all others."""
+def map_usual_attributes(
+    line: ColumnOrName, convert: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """Convert the key, tag and string of each attribute of a usual line; null for other lines."""
 
-    def leaf(attribute: Column) -> Column:
+    def converted(attribute: Column) -> Column:
         tagged = F.map_entries(attribute["value"])[0]
-        path = F.concat_ws(".", attribute["key"], tagged["key"])
-        return F.struct(path, tagged["value"], F.lit(True))
+        return convert(attribute["key"], tagged["key"], tagged["value"])
 
-    def leaves(attributes: Column) -> Column:
+    def all_converted(attributes: Column) -> Column:
         no_key_repeats = F.size(F.array_distinct(attributes["key"])) == F.size(attributes)
-        return F.when(no_key_repeats, F.transform(attributes, leaf).cast(_LEAVES))
+        return F.when(no_key_repeats, F.transform(attributes, converted))
 
     # Passing the attributes through a lambda parses the line once for all their uses.
     parsed = F.array(F.map_entries(F.from_json(line, "map<string, map<string, string>>")))
-    return F.when(matches_whole(line, _USUAL_LINE), F.transform(parsed, leaves)[0])
+    return F.when(matches_whole(line, _USUAL_LINE), F.transform(parsed, all_converted)[0])
+
+
+def usual_json_leaves(line: ColumnOrName) -> Column:
+    """:func:`json_leaves` without Python for lines of the usual shape; null for all others."""
+
+    def leaf(key: Column, tag: Column, string: Column) -> Column:
+        return F.struct(F.concat_ws(".", key, tag), string, F.lit(True))
+
+    return map_usual_attributes(line, leaf).cast(_LEAVES)
 
 
 def json_object(texts: dict[str, Column], numbers: dict[str, Column]) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.columns import ColumnOrName, as_column, matches_whole
 
+AMOUNT_FORM = r"-?[0-9]{1,9}(?:\.[0-9]{1,5})?"
+
 
 def read_days(text: ColumnOrName) -> Column:
     """One to three ASCII digits as an int, else null."""
@@ -18,7 +20,7 @@ def read_code(text: ColumnOrName) -> Column:
 
 def read_amount(text: ColumnOrName) -> Column:
     """An optional minus, up to nine digits and up to five decimals as decimal(18,5), else null."""
-    readable = matches_whole(text, r"-?[0-9]{1,9}(?:\.[0-9]{1,5})?")
+    readable = matches_whole(text, AMOUNT_FORM)
     return F.when(readable, as_column(text).try_cast("decimal(18,5)"))
 
 

@@ -1,11 +1,16 @@
 """Old text dumps of the store: one JSON object per line, mostly in single quotes."""
 
+from collections.abc import Callable, Iterator
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refillbook.functions.columns import sql_text
 from refillbook.functions.json_text import json_leaves, usual_json_leaves
 from refillbook.functions.numbers import read_amount, two_decimals
 from refillbook.operators.joins import last_per_key, with_match_flag
+from refillbook.operators.ordering import with_position
 from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.inputs import Source
@@ -15,24 +20,31 @@ from refillbook.sources.shipping import ship_library
 from refillbook.sources.store import ITEM_COLUMNS, JSON_NAMES, STORE_KEY, ItemStore, working_copy
 from refillbook.sources.tables import table, tables
 
+Parser = Callable[[str], Column]
 
-def parse_dump(lines: DataFrame) -> DataFrame:
-    """The non-blank lines, staged with their ``leaves``; these are null if a line is no object.
 
-    Only lines of an unusual shape go through Python.
+def parsed_lines(lines: DataFrame, name: str, usual: Parser, general: Parser) -> DataFrame:
+    """The non-blank lines, staged with what a parser makes of them: null if a line is no object.
+
+    Only the lines that the ``usual`` parser leaves null go through the ``general`` one, in Python.
     """
     filled = lines.filter(F.col("line_text").rlike(r"\S"))
-    is_unusual = F.col("leaves").isNull()
+    is_unusual = F.col(name).isNull()
     parsed, _, found = stage_measured(
-        filled.withColumn("leaves", usual_json_leaves("line_text")), unusual=F.count_if(is_unusual)
+        filled.withColumn(name, usual("line_text")), unusual=F.count_if(is_unusual)
     )
     if not found["unusual"]:
         return parsed
     ship_library(lines.sparkSession)
-    unusual = parsed.filter(is_unusual).withColumn("leaves", json_leaves("line_text"))
+    unusual = parsed.filter(is_unusual).withColumn(name, general("line_text"))
     return parsed.filter(~is_unusual).union(stage(unusual))
 
 
+def parse_dump(lines: DataFrame) -> DataFrame:
+    """The non-blank lines with their ``leaves``; these are null if a line is no object."""
+    return parsed_lines(lines, "leaves", usual_json_leaves, json_leaves)
+
+
 def _by_path(leaves: Column) -> Column:
     return F.map_from_arrays(leaves["leaf_path"], leaves["leaf_value"])
 
@@ -45,38 +57,52 @@ def _case_sensitive(rows: DataFrame) -> DataFrame:
     return session.read.schema(rows.schema).parquet(location)
 
 
-def wide_objects(objects: DataFrame, max_columns: int) -> DataFrame:
-    """One row per object, with ``_line_no`` and a column for every path found."""
-    found = objects.select(F.explode("leaves.leaf_path")).distinct()
-    paths = sorted(path for (path,) in found.take(max_columns + 1))
-    if len(paths) > max_columns:
-        raise ValueError(f"the dump has more than {max_columns} paths; raise max_columns to go on")
-    names, line_column = {path.lower() for path in paths}, "_line_no"
-    while line_column in names:
-        line_column = f"_{line_column}"
+def _wide_table(objects: DataFrame, paths: list[str], line_column: str) -> DataFrame:
     values = objects.select("line_no", _by_path(F.col("leaves")).alias("values"))
-    return (values if len(names) == len(paths) else _case_sensitive(values)).select(
-        F.col("line_no").alias(line_column), *[F.col("values")[path].alias(path) for path in paths]
+    if len({path.lower() for path in paths}) < len(paths):
+        values = _case_sensitive(values)
+    cells = [f"values[{sql_text(path)}]" for path in paths]
+    return values.selectExpr("line_no", *cells).toDF(line_column, *paths)
+
+
+def wide_objects(objects: DataFrame, table_columns: int) -> Iterator[DataFrame]:
+    """Tables with one row per object and ``_line_no``, which have a column for every path found.
+
+    The paths fill as many tables of ``table_columns`` as they need, in code point order.
+    """
+    underscores = F.length(F.regexp_extract("path", r"(?i)\A(_+)line_no\z", 1))
+    paths, count, found = stage_measured(
+        objects.select(F.explode("leaves.leaf_path").alias("path")).distinct(),
+        underscores=F.zeroifnull(F.max(underscores)),
     )
+    line_column = "_" * found["underscores"] + "_line_no"
+    groups = [paths]
+    if count > table_columns:
+        numbered = with_position(paths, ["path"], "place")
+        group = F.expr(f"(place - 1) div {table_columns:d}")
+        groups = [numbered.filter(group == number) for number in range(ceil(count / table_columns))]
+    for group in groups:
+        yield _wide_table(objects, sorted(row.path for row in group.collect()), line_column)
 
 
 def run_dump_import(
-    spark: SparkSession, dump: Source, output: str, max_columns: int = 20_000
+    spark: SparkSession, dump: Source, output: str, table_columns: int = 2000
 ) -> JobResult:
     """Flatten a dump into the wide table ``objects``, and set ``malformed_lines`` aside.
 
-    The result's rows are the same values in long form, one per line and leaf. A dump with more
-    paths than ``max_columns`` fails the job, rather than losing some.
+    Paths beyond ``table_columns`` continue in ``objects_2``, ``objects_3`` and so on, which have
+    the same rows. The result's rows are the same values in long form, one per line and leaf.
     """
     parsed = parse_dump(inputs.dump_lines(spark, dump))
     objects = parsed.filter(F.col("leaves").isNotNull())
     malformed = parsed.filter(F.col("leaves").isNull()).drop("leaves")
     run = Run(spark, output)
-    concurrently(
-        spark,
-        lambda: run.write("objects", wide_objects(objects, max_columns)),
-        lambda: run.write("malformed_lines", malformed),
-    )
+
+    def write_wide_tables() -> None:
+        for number, wide in enumerate(wide_objects(objects, table_columns), 1):
+            run.write(f"objects_{number}" if number > 1 else "objects", wide)
+
+    concurrently(spark, write_wide_tables, lambda: run.write("malformed_lines", malformed))
     return run.finish(objects.select("line_no", F.inline("leaves")).drop("is_text"))
 
 

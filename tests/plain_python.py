@@ -1,6 +1,8 @@
 """Textbook versions of what the library does on Spark."""
 
 import csv
+import re
+from decimal import Decimal
 
 
 def split_fields(line):
@@ -26,6 +28,22 @@ def _decode_bytewise(line):
     return text, lost
 
 
+def untagged(value):
+    """The plain value of a dump's type-tagged one."""
+    match value if isinstance(value, dict) and len(value) == 1 else None:
+        case {"S": str(plain)} | {"BOOL": bool(plain)}:
+            return plain
+        case {"N": str(text)} if re.fullmatch(r"-?[0-9]{1,9}(\.[0-9]{1,5})?", text):
+            return Decimal(text)
+        case {"NULL": _}:
+            return None
+        case {"M": dict(members)}:
+            return {key: untagged(member) for key, member in members.items()}
+        case {"L": list(items)}:
+            return list(map(untagged, items))
+    return value
+
+
 def edit_distance(first, second):
     above = list(range(len(second) + 1))
     for row, left in enumerate(first, 1):

@@ -251,12 +251,23 @@ def test_every_path_gets_a_column_at_any_width_and_depth(spark, output):
     assert len(wide) == 1 + 1005 and wide["k1002.S"] == ["1002", None, None]
     assert wide[".".join("d" * 1200)] == [None, "leaf", None]
     assert wide["_line_no"] == [None, None, "7"]
-    with pytest.raises(ValueError, match="more than 1004 paths"):
-        dumps.run_dump_import(spark, dump, output, max_columns=1004)
+
+
+def test_paths_beyond_one_table_continue_in_further_ones(spark, output):
+    lines = [(no, repr({f"k{n:05d}": str(n) for n in range(no, 20_001, 3)})) for no in range(3)]
+    result = dumps.run_dump_import(spark, frame(spark, lines, "dump_lines").coalesce(1), output)
+
+    cells = {}
+    for name in ["objects", *[f"objects_{number}" for number in range(2, 12)]]:
+        wide = pq.read_table(f"{result.folder}/{name}").sort_by("_line_no").to_pydict()
+        assert wide.pop("_line_no") == [0, 1, 2] and not cells.keys() & wide.keys()
+        cells |= wide
+    assert result.rows.count() == len(cells) == 20_001
+    assert all(cells[f"k{n:05d}"][n % 3] == str(n) for n in range(20_001))
 
 
 def test_usual_dump_lines_never_reach_python(spark, monkeypatch):
-    monkeypatch.delattr(dumps, "json_leaves")
+    monkeypatch.setattr(dumps, "json_leaves", None)
     line = """{'name': {'S': "O'Test"}, 'total_amount': {'N': '1.0'}}"""
     (row,) = dumps.parse_dump(frame(spark, [(1, line)], "dump_lines")).collect()
     assert row.leaves == [("name.S", "O'Test", True), ("total_amount.N", "1.0", True)]
