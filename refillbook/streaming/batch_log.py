@@ -1,12 +1,13 @@
 """A written table to which each micro-batch adds its rows exactly once."""
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.joins import last_per_key
-from refillbook.sources.versioned import VersionedTable
+from refillbook.sources.versioned import Draft, VersionedTable
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -21,6 +22,10 @@ def all_rows(entries: DataFrame) -> DataFrame:
     return entries.drop("batch")
 
 
+def _tagged(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch_id).cast("long"))
+
+
 class BatchLog:
     """Entries tagged with their ``batch``, which ``fold`` turns into the table's current rows.
 
@@ -46,15 +51,23 @@ class BatchLog:
         """Whether the batch has been appended."""
         return batch_id <= self.table.notes.get("batch", -1)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's entries, unless it has been appended before."""
+    def append(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Add a batch's entries, with some notes, unless it has been appended before."""
+        if not self.has(batch_id):
+            self.publish(self.draft(rows, batch_id), batch_id, **notes)
+
+    def draft(self, rows: DataFrame, batch_id: int) -> Draft:
+        """Write a batch's entries without adding them yet."""
+        return self.table.draft(_tagged(rows, batch_id))
+
+    def publish(self, draft: Draft, batch_id: int, **notes: Any) -> None:
+        """Add a batch's drafted entries, unless it has been appended before."""
         if self.has(batch_id):
             return
-        tag = F.lit(batch_id).cast("long")
-        self.table.write(rows.withColumn("batch", tag), batch=batch_id)
+        self.table.publish(draft, batch=batch_id, **notes)
         due = self._batches(self.table.notes.get("folded", -1) + 1 if self._only_recent else 0)
         if len(due) > self._max_batches:
-            folded = self._fold(self.table.read(due)).withColumn("batch", tag)
+            folded = _tagged(self._fold(self.table.read(due)), batch_id)
             self.table.write(folded, replacing=due, folded=batch_id)
 
     def _batches(self, since: int) -> list[str]:

@@ -15,7 +15,7 @@ from refillbook.sources.scratch import scratch_folder, stage
 from refillbook.sources.tables import tables
 from refillbook.streaming.batch_log import BatchLog
 from refillbook.streaming.replay import in_order_of, replay
-from refillbook.streaming.uploads import UploadStream
+from refillbook.streaming.uploads import NEW_FILES, UPLOAD_TABLE, UploadStream
 
 _CONTENT = ("payer", "digest")
 
@@ -45,8 +45,9 @@ class InboxStream(UploadStream):
         master: Source,
         holidays: Source,
         claim_file_name: str = CLAIM_FILE_NAME,
+        inbox_format: str = NEW_FILES,
     ):
-        super().__init__(spark, state)
+        super().__init__(spark, state, inbox_format)
         self.master = inputs.drug_master(spark, master)
         self.holidays = inputs.holidays(spark, holidays)
         require_unique_codes(self.master)
@@ -107,5 +108,5 @@ class InboxStream(UploadStream):
 def stream_claim_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's status and share of the schedule, after all have streamed in in order."""
     uploads, *static = tables(spark, data_dir, "claim_uploads", "drug_master", "holidays")
-    job = InboxStream(spark, scratch_folder(spark), *static)
+    job = InboxStream(spark, scratch_folder(spark), *static, inbox_format=UPLOAD_TABLE)
     return replay(job, uploads, in_order_of(uploads, "upload_id"))

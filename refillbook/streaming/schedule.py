@@ -19,11 +19,12 @@ from refillbook.sources.claim_files import CLAIM_FILE_NAME, uploaded_claim_lines
 from refillbook.sources.files import child
 from refillbook.sources.inputs import Source
 from refillbook.sources.scratch import scratch_folder, stage, stage_measured
+from refillbook.sources.store import persons_on
 from refillbook.sources.tables import tables
 from refillbook.streaming.batch_log import BatchLog
 from refillbook.streaming.job import StreamJob
 from refillbook.streaming.replay import in_order_of, replay
-from refillbook.streaming.uploads import UploadStream
+from refillbook.streaming.uploads import NEW_FILES, UPLOAD_TABLE, UploadStream
 
 
 def _rows_in_force(entries: DataFrame) -> DataFrame:
@@ -77,8 +78,9 @@ class DeltaStream(UploadStream):
         store: Source,
         exclude: str = EXCLUDED_CLINIC,
         claim_file_name: str = CLAIM_FILE_NAME,
+        inbox_format: str = NEW_FILES,
     ):
-        super().__init__(spark, state)
+        super().__init__(spark, state, inbox_format)
         self.master = inputs.drug_master(spark, master)
         self.holidays = inputs.holidays(spark, holidays)
         require_unique_codes(self.master)
@@ -95,12 +97,11 @@ class DeltaStream(UploadStream):
             schedule_rows(lines, self.master, self.holidays).select(*SCHEDULE_COLUMNS),
             days=F.collect_set(slash_text("cz_date")),
         )
-        known = inputs.store_items(self.spark, self.store).select(*PERSON_DAY)
+        known = inputs.store_days(self.spark, self.store)(found["days"])
         if self.emitted.table.exists:
-            known = known.union(self.emitted.entries().select(*PERSON_DAY))
-        on_these_days = known.filter(F.col("cz_date").isin(found["days"]))
+            known = known.union(persons_on(self.emitted.entries(), found["days"]))
 
-        unknown = stage(new_person_days(schedule, on_these_days, self.exclude))
+        unknown = stage(new_person_days(schedule, known, self.exclude))
         firsts = with_group_values(unknown, PERSON_DAY, first_upload=F.min("file_id")).filter(
             F.col("person_name").isNull() | (F.col("file_id") == F.col("first_upload"))
         )
@@ -122,5 +123,5 @@ def stream_schedule_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, *static = tables(
         spark, data_dir, "claim_uploads", "drug_master", "holidays", "schedule_store"
     )
-    job = DeltaStream(spark, scratch_folder(spark), *static)
+    job = DeltaStream(spark, scratch_folder(spark), *static, inbox_format=UPLOAD_TABLE)
     return replay(job, uploads, in_order_of(uploads, "upload_id"))

@@ -2,36 +2,60 @@
 
 from abc import ABC
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.ordering import with_position
-from refillbook.sources import inputs
+from refillbook.sources.changing_files import FILE_SCHEMA, read_changing_files
 from refillbook.streaming.job import StreamJob
 
+INBOX_FORMATS = NEW_FILES, REWRITTEN_FILES, UPLOAD_TABLE = ("files", "rewritten", "table")
+
 _FILES_PER_BATCH = 10**9
 
 
 class UploadStream(StreamJob, ABC):
-    """Follows a folder tree for new claim files, or Parquet files of uploads if it holds such.
+    """Follows an inbox of claim files in one of the ``INBOX_FORMATS``.
+
+    - ``files``: a folder tree in which each path is taken in once. A file should be moved into
+      place whole, and one of zero bytes goes unnoticed.
+    - ``rewritten``: a folder tree in which a file is taken in again whenever it has changed, also
+      with zero bytes. A batch takes all changes, whatever ``batch_bytes`` says.
+    - ``table``: Parquet files of uploads.
 
-    Files count in the order of their batch, their time of change and their path. Each path is taken
-    in once, so a file should be moved into place whole, and a new delivery needs a new folder.
-    Spark hands over nothing for a file of zero bytes.
+    Files count in the order of their batch, their time of change and their path.
     """
 
     input_table = "claim_uploads"
 
+    def __init__(self, spark: SparkSession, state: str, inbox_format: str):
+        if inbox_format not in INBOX_FORMATS:
+            raise ValueError(f"an inbox's format is one of {INBOX_FORMATS}, not {inbox_format!r}")
+        super().__init__(spark, state)
+        self.inbox_format = inbox_format
+
     def read(self, reader, inbox):
-        if inputs.is_parquet(self.spark, inbox):
-            return super().read(reader, inbox)
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        return reader.load(inbox, "binaryFile", schema)
+        if self.inbox_format == UPLOAD_TABLE:
+            return super().read(reader.option("pathGlobFilter", "*.parquet"), inbox)
+        if self.inbox_format == REWRITTEN_FILES:
+            return read_changing_files(self.spark, reader, inbox)
+        return reader.load(inbox, "binaryFile", FILE_SCHEMA)
+
+    def catch_up(self, inbox, batch_bytes=None):
+        if self.inbox_format != REWRITTEN_FILES:
+            super().catch_up(inbox, batch_bytes)
+            return
+        # On a Python source, availableNow stops after one batch, which may be only a repeated one.
+        query = self.start(inbox, processingTime="200 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def as_uploads(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """A batch as a table of uploads."""
         rows = self.as_table(batch)
-        if "upload_id" in rows.columns:
+        if self.inbox_format == UPLOAD_TABLE:
             return rows
         order = ["modificationTime", "path"]
         return rows.join(with_position(rows.select(*order), order, "place"), order).select(

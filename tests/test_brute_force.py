@@ -9,10 +9,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from refillbook.plans.schedule.rows import SCHEDULE_VALUES
 from refillbook.sources.store import JSON_NAMES
 from refillbook.sql_definitions import definition
 from tests.helpers import arrow_table, bag, defined_rows, duck, sql_rows
-from tests.plain_python import components, decoded_lines, edit_distance, split_fields
+from tests.plain_python import components, decoded_lines, edit_distance, split_fields, untagged
 
 
 def checks(query):
@@ -91,6 +92,25 @@ def test_inbox_schedules_only_whole_and_new_files(rows, data_dir):
     assert bag(rows) == bag(expected)
 
 
+@checks("stream_claim_rewrites")
+def test_each_upload_replaces_the_rows_of_its_live_file(rows, data_dir):
+    schedules, live, expected = defaultdict(Counter), {}, []
+    columns = ", ".join(["file_id", *SCHEDULE_VALUES])
+    for upload_id, *values in over_decoded_uploads(data_dir, "schedule_rows", columns):
+        schedules[upload_id][tuple(values)] += 1
+    for upload_id, path, content in sql_rows(data_dir, "FROM claim_uploads ORDER BY upload_id"):
+        if found := re.fullmatch(r"inbox/([^/]+)/[^/]+/(tokyo|national)/CLAIMS\.CYO", path):
+            versions, old_content, old = live.get(found.groups(), (0, None, Counter()))
+            kinds = {"empty": not content, "created": not versions}
+            kinds |= {"unchanged": content == old_content, "rewritten": True}
+            new, kind = schedules[upload_id], next(filter(kinds.get, kinds))
+            counts = new.total(), (new - old).total(), (old - new).total()
+            expected.append((upload_id, *found.groups(), versions + 1, kind, *counts))
+            live[found.groups()] = versions + 1, content, new
+    assert {"created", "rewritten"} <= {row[4] for row in expected}
+    assert bag(rows) == bag(expected)
+
+
 @checks("list_csv_import")
 def test_lists_survive_their_csv_files(rows, data_dir):
     def fits(row):
@@ -123,6 +143,26 @@ def dumped_objects(data_dir):
             yield line_no, value
 
 
+@checks("dump_documents_load")
+def test_documents_are_the_untagged_objects(rows, data_dir):
+    def at(value, path, kind):
+        for key in path.split("."):
+            value = value.get(key) if isinstance(value, dict) else None
+        is_exact = not isinstance(value, Decimal) or value == round(value, 5)
+        return value if isinstance(value, kind) and is_exact else None
+
+    def exactly(text):
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+    paths = {"name": str, "total_amount": Decimal, "contact.note": str, "contact.calls": Decimal}
+    expected = []
+    for line_no, value in dumped_objects(data_dir):
+        document = untagged({"M": exactly(json.dumps(value))})
+        found = [at(document, *path) for path in paths.items()]
+        expected.append((line_no, document, len(document), *found))
+    assert [(no, exactly(text), *rest) for no, text, *rest in sorted(rows)] == expected
+
+
 @checks("dump_import_flat")
 def test_dump_leaves(rows, data_dir):
     def leaves(value, path):

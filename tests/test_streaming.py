@@ -46,7 +46,9 @@ def stream(spark, tmp_path):
     inbox, numbers = tmp_path / "inbox", count()
     inbox.mkdir()
 
-    def open_stream(job_type, *arguments):
+    def open_stream(job_type, *arguments, **options):
+        settings = (spark, str(tmp_path / "state"), *arguments)
+
         class Crashing(job_type):
             def apply(self, batch, batch_id):
                 super().apply(batch, batch_id)
@@ -57,8 +59,8 @@ def stream(spark, tmp_path):
             pq.write_table(delivery, inbox / f"{next(numbers)}.parquet")
             if crash:
                 with pytest.raises(StreamingQueryException, match="after the batch"):
-                    Crashing(spark, str(tmp_path / "state"), *arguments).catch_up(str(inbox))
-            job = job_type(spark, str(tmp_path / "state"), *arguments)
+                    Crashing(*settings, **options).catch_up(str(inbox))
+            job = job_type(*settings, **options)
             job.catch_up(str(inbox))
             return job
 
@@ -150,7 +152,8 @@ def test_the_delta_follows_real_claim_files_in_bounded_batches(spark, tmp_path,
 
 
 def test_a_person_day_is_emitted_once_across_restarts(spark, stream):
-    deliver = stream(DeltaStream, *lookups(spark), frame(spark, [], "schedule_store"))
+    no_items = frame(spark, [], "schedule_store")
+    deliver = stream(DeltaStream, *lookups(spark), no_items, inbox_format="table")
 
     def upload(upload_id, *names):
         texts = [text for name in names for text in (receipt(name), *VISIT[1:])]
