@@ -1,5 +1,6 @@
 """Jobs that follow an inbox folder with Structured Streaming.
 
-Claims come months late and must still count, so no job here has a watermark. Every job can be
-stopped and started again on its state folder without losing or doubling a row.
+Claims come months late and must still count, so the jobs that build on their content have no
+watermark. Those that watch how deliveries arrive go by event time. Every job can be stopped and
+started again on its state folder without losing or doubling a row.
 """

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import era_date, slash_date
 from refillbook.functions.fields import with_fields
 from refillbook.functions.numbers import read_days
-from refillbook.session import session_options
 from refillbook.sources.files import child
 from refillbook.sources.scratch import scratch_folder
 from refillbook.sources.tables import table
 from refillbook.streaming.batch_log import BatchLog, latest_per
-from refillbook.streaming.job import StreamJob
+from refillbook.streaming.job import StatefulStream
 from refillbook.streaming.replay import in_any_order, replay
 
 # Keeps state on the executors' disks rather than in their heap, and checkpoints only its changes.
@@ -25,31 +24,18 @@ _STATE_ON_DISK = {
 }
 
 
-class AggregateStream(StreamJob):
-    """A streaming aggregation by ``keys``, of which each batch writes the groups it changed.
-
-    Spark fixes the number of state partitions at the first start, and commits each in every batch.
-    It is ``state_partitions``, or for 0 the session's number of shuffle partitions.
-    """
+class AggregateStream(StatefulStream):
+    """A streaming aggregation by ``keys``, of which each batch writes the groups it changed."""
 
     output_mode = "update"
     keys: ClassVar[tuple[str, ...]]
-    state_options: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, state: str, state_partitions: int = 0):
-        super().__init__(spark, state)
-        self.state_partitions = state_partitions
+        super().__init__(spark, state, state_partitions)
         self.groups = BatchLog(spark, child(state, "groups"), latest_per(self.keys))
 
-    def start(self, inbox, batch_bytes=None, **trigger):
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        options = self.state_options | (partitions if self.state_partitions else {})
-        with session_options(self.spark, options):
-            return super().start(inbox, batch_bytes, **trigger)
-
     def apply(self, batch, batch_id):
         if self.groups.has(batch_id):
-            # Spark commits its state only for a batch that has been read to the end.
             batch.write.save(format="noop", mode="append")
         else:
             self.groups.append(batch, batch_id)

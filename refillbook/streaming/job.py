@@ -6,6 +6,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from refillbook.session import session_options
 from refillbook.sources.files import child
 from refillbook.sources.scratch import scratch_folder, short_lived_scratch
 from refillbook.sources.tables import SCHEMAS
@@ -40,6 +41,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of the last batch."""
 
+    def figures(self) -> dict[str, Any]:
+        """What the job has to report about catching up."""
+        return {}
+
     def start(self, inbox: str, batch_bytes: int | None = None, **trigger: Any) -> StreamingQuery:
         """Follow the inbox with a trigger such as ``processingTime="10 minutes"``.
 
@@ -66,8 +71,33 @@ class StreamJob(ABC):
         """Take in the files that are new in the inbox, and stop."""
         self.start(inbox, batch_bytes, availableNow=True).awaitTermination()
 
+    def finish(self, inbox: str) -> None:
+        """Take in the last files of an inbox that will get no more."""
+        self.catch_up(inbox)
+
     def as_table(self, batch: DataFrame) -> DataFrame:
         """A batch as a table of the job's own session, which can be read repeatedly and pruned."""
         location = scratch_folder(self.spark)
         batch.write.parquet(location)
         return self.spark.read.schema(batch.schema).parquet(location)
+
+
+class StatefulStream(StreamJob, ABC):
+    """A job that keeps some of what it knows in Spark's state store.
+
+    Spark fixes the number of state partitions at the first start, and commits each in every batch.
+    It is ``state_partitions``, or for 0 the session's number of shuffle partitions. State is
+    committed only for a batch that has been read to the end.
+    """
+
+    state_options: ClassVar[dict[str, str]] = {}
+
+    def __init__(self, spark: SparkSession, state: str, state_partitions: int = 0):
+        super().__init__(spark, state)
+        self.state_partitions = state_partitions
+
+    def start(self, inbox, batch_bytes=None, **trigger):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        options = self.state_options | (partitions if self.state_partitions else {})
+        with session_options(self.spark, options):
+            return super().start(inbox, batch_bytes, **trigger)

@@ -24,21 +24,38 @@ def in_order_of(rows: DataFrame, column: str) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(job: StreamJob, rows: DataFrame, delivery: Column) -> DataFrame:
-    """Put the unchanged rows into an inbox one delivery at a time, and return the job's result.
-
-    A delivery may be any number of files. The job resumes from its checkpoint for each one.
+class Feed:
+    """Unchanged rows that wait to be put into an ``inbox``, one delivery of files at a time."""
+
+    def __init__(self, rows: DataFrame, delivery: Column):
+        self._spark = spark = rows.sparkSession
+        self._folder, self.inbox = scratch_folder(spark), scratch_folder(spark)
+        rows.withColumn("delivery", delivery).write.parquet(self._folder, partitionBy="delivery")
+        names = files.list_names(spark, self._folder)
+        self.waiting = [name for name in names if name.startswith("delivery=")]
+        if self.waiting:
+            files.make_folder(spark, self.inbox)
+        else:
+            rows.write.parquet(self.inbox)
+
+    def deliver(self) -> None:
+        """Put the next delivery into the inbox, if there is one."""
+        if self.waiting:
+            name = self.waiting.pop(0)
+            target = files.child(self.inbox, name.replace("=", "-"))
+            files.move(self._spark, files.child(self._folder, name), target)
+
+
+def replay(job: StreamJob, rows: DataFrame, delivery: Column, *further: Feed) -> DataFrame:
+    """Feed rows to a job, along with the feeds of its further inboxes, and return its result.
+
+    The job resumes from its checkpoint for each delivery, and is told when the last has come.
     """
-    spark = job.spark
-    waiting, inbox = scratch_folder(spark), scratch_folder(spark)
-    rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-    deliveries = [name for name in files.list_names(spark, waiting) if name.startswith("delivery=")]
-    if not deliveries:
-        rows.write.parquet(inbox)
-        job.catch_up(inbox)
-
-    files.make_folder(spark, inbox)
-    for name in deliveries:
-        files.move(spark, files.child(waiting, name), files.child(inbox, name.replace("=", "-")))
-        job.catch_up(inbox)
-    return job.result()
+    feeds = [Feed(rows, delivery), *further]
+    while True:
+        for feed in feeds:
+            feed.deliver()
+        if not any(feed.waiting for feed in feeds):
+            job.finish(feeds[0].inbox)
+            return job.result()
+        job.catch_up(feeds[0].inbox)
