@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import Any
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from refillbook.catalog import all_queries
 from refillbook.plans.claims import landing, profiles
-from refillbook.plans.lists import exchange, items
+from refillbook.plans.lists import exchange, items, legacy
 from refillbook.plans.master import editions, history
 from refillbook.plans.models import demand, matching, no_show, return_gap, segments
 from refillbook.plans.schedule import (
@@ -25,11 +25,13 @@ from refillbook.plans.schedule import (
     store_checks,
 )
 from refillbook.plans.schedule.rows import RepeatedDrugCodeError
-from refillbook.plans.stock import column_types, outbound
+from refillbook.plans.stock import column_types, lots, outbound
 from refillbook.plans.store import (
     audits,
+    documents,
     dumps,
     exports,
+    index,
     load,
     lookups,
     maintenance,
@@ -37,13 +39,20 @@ from refillbook.plans.store import (
     repair,
 )
 from refillbook.session import build_session
+from refillbook.sources.catalog_tables import NameTakenError
 from refillbook.sources.runs import JobResult, report_text
+from refillbook.sources.store import NotPublishedError
 from refillbook.sources.versioned import MissingTableError
 from refillbook.streaming.aggregates import IntakeStream, OverdueStream
 from refillbook.streaming.completion import CompletionStream
+from refillbook.streaming.event_time import END_OF_STREAM, EventTimeStream
+from refillbook.streaming.followup import FollowupStream
 from refillbook.streaming.inbox import InboxStream
 from refillbook.streaming.job import StreamJob
+from refillbook.streaming.payers import PayerStream
+from refillbook.streaming.rewrites import RewriteStream
 from refillbook.streaming.schedule import DeltaStream, FlattenStream
+from refillbook.streaming.sessions import SessionStream
 from refillbook.streaming.store import StoreStream
 from refillbook.streaming.usage import UsageStream
 
@@ -73,11 +82,16 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "list-export": exchange.run_list_export,
     "list-import": exchange.run_list_import,
     "list-rejects": items.run_list_rejects,
+    "list-migrate": legacy.run_migrate,
+    "list-reconcile": legacy.run_reconcile,
     "store-create": maintenance.run_create,
+    "store-publish": index.run_store_publish,
     "store-load": load.run_load,
     "store-load-strict": load.run_strict_load,
     "store-count": audits.run_count,
     "store-find": lookups.run_find,
+    "store-requests": lookups.run_requests,
+    "store-person-days": index.run_person_day_check,
     "store-page": paging.run_page,
     "store-export": exports.run_json_export,
     "store-restore": dumps.run_restore,
@@ -88,10 +102,14 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "store-drop": maintenance.run_drop,
     "scan-export": exports.run_scan_export,
     "dump-import": dumps.run_dump_import,
+    "documents-load": documents.run_documents_load,
+    "documents-read": documents.run_path_read,
     "master-load": editions.run_master_load,
     "master-update": editions.run_master_update,
     "master-history": history.run_master_history,
     "stock-snapshot": outbound.run_snapshot,
+    "lot-trace": lots.run_lot_trace,
+    "lot-recall": lots.run_recall,
     "model-no-show": no_show.run_no_show_model,
     "model-return-gap": return_gap.run_return_gap_model,
     "model-demand": demand.run_demand_forecast,
@@ -102,6 +120,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
 
 STREAMS: dict[str, type[StreamJob]] = {
     "stream-inbox": InboxStream,
+    "stream-rewrites": RewriteStream,
     "stream-flatten": FlattenStream,
     "stream-delta": DeltaStream,
     "stream-store": StoreStream,
@@ -109,8 +128,12 @@ STREAMS: dict[str, type[StreamJob]] = {
     "stream-completion": CompletionStream,
     "stream-overdue": OverdueStream,
     "stream-usage": UsageStream,
+    "stream-sessions": SessionStream,
+    "stream-followup": FollowupStream,
+    "stream-payers": PayerStream,
 }
 
+_REFUSALS = (MissingTableError, NameTakenError, NotPublishedError, RepeatedDrugCodeError)
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -120,20 +143,27 @@ def run_stream(
     inbox: str,
     every: str | None,
     batch_bytes: int | None,
+    until: datetime | None = None,
     **options: Any,
 ) -> JobResult:
     """Take in what is new in the inbox and stop, or with an interval go on until interrupted."""
     job = job_type(spark, **options)
     if every:
         job.start(inbox, batch_bytes, processingTime=every).awaitTermination()
+    elif until:
+        job.catch_up(inbox, batch_bytes, until)
     else:
         job.catch_up(inbox, batch_bytes)
     try:
-        return JobResult(job.result(), {"has_result": True}, job.state)
+        return JobResult(job.result(), {"has_result": True} | job.figures(), job.state)
     except MissingTableError:
         return JobResult(spark.range(0), {"has_result": False}, job.state)
 
 
+def _moment(text: str) -> datetime:
+    return END_OF_STREAM if text == "end" else datetime.fromisoformat(text)
+
+
 def _add_command(commands: Any, name: str, target: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(target).replace("``", "")
     command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
@@ -160,7 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job_type in STREAMS.items():
         command = _add_command(commands, name, job_type)
         command.add_argument("--inbox", required=True, help=f"folder of {job_type.input_table}")
-        command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+        length = command.add_mutually_exclusive_group()
+        length.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+        if issubclass(job_type, EventTimeStream):
+            promise = "no earlier row is still to come; a time, or 'end'"
+            length.add_argument("--until", type=_moment, help=promise)
         command.add_argument("--batch-bytes", type=int, help="take in about this much at a time")
         command.set_defaults(job=partial(run_stream, job_type))
     return parser
@@ -175,7 +209,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         result = job(build_session(), **options)
-    except (MissingTableError, RepeatedDrugCodeError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"refillbook: {refusal}") from None
     if rows_to:
         result.rows.write.parquet(rows_to)

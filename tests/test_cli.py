@@ -66,3 +66,25 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
     assert "--rows-to" in capsys.readouterr().out
+
+
+def test_an_event_time_command_closes_what_is_open_at_the_end(run, small_dir, tmp_path):
+    options = {"inbox": tmp_path / "inbox", "state": tmp_path / "state", "state_partitions": 2}
+    options["inbox"].mkdir()
+    shutil.copy(f"{small_dir}/claim_lines.parquet", options["inbox"])
+    assert run("stream-sessions", **options)["state_rows"] > 0
+    closed = run("stream-sessions", **options, until="end", batch_bytes=1000)
+    assert (closed["has_result"], closed["state_rows"], closed["dropped_rows"]) == (True, 0, 0)
+
+
+def test_person_days_can_be_asked_once_the_store_is_published(run, small_dir, tmp_path, output):
+    items, store = f"{small_dir}/schedule_store.parquet", tmp_path / "store"
+    item_count = run("store-create", store=store, items=items)["item_count"]
+    with pytest.raises(SystemExit, match="publish the store"):
+        run("store-person-days", store=store, asked=items, output=output)
+    assert run("store-publish", store=store, name="bookings", buckets=2)["tables"] == [
+        "bookings",
+        "bookings_by_day",
+    ]
+    report = run("store-person-days", store=store, asked=items, output=output)
+    assert 0.9 * item_count < report["stored"] <= report["answers"] == item_count
