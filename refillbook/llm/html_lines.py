@@ -40,11 +40,15 @@ _LANDMARKS = frozenset(
 )
 # Words in classes, ids and roles that suggest the furniture around an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot "
-    "footer form gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments cookie cookies footer gdpr header masthead modal nav navbar newsletter pager "
+    "pagination popup promo replies share sharing sidebar signup sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
+)
+# Words that do so only in a name without other words, since they also name topics.
+_TOPICAL_WORDS = frozenset(
+    "consent copyright disclaimer foot form menu navigation notice related reply search side "
+    "social".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" doesn't say what the element itself is.
@@ -92,15 +96,17 @@ class Box:
 class Element:
     """An element, with what it hands down to the text inside it.
 
-    ``place`` numbers the nearest layout element, ``section`` the nearest section, and ``container``
-    the element that gave the ``mark``. Sibling elements of one class have the same ``look``, and
-    sibling sections of one class the same ``series``.
+    ``place`` numbers the nearest layout element, ``section`` the nearest section with all its
+    subsections, and ``container`` the element that gave the ``mark``. Sibling elements of one class
+    have the same ``look``, and sibling sections of one class the same ``series``. Lone blocks in
+    equal wrappers side by side have one place.
     """
 
     tag: str = ""
     box: Box | None = None
     mark: int = UNMARKED
     container: int = 0
+    container_tag: str = ""
     place: int = 0
     look: int = 0
     section: int = 0
@@ -110,6 +116,7 @@ class Element:
     is_hidden: bool = False
     block_depth: int = 0
     texts_before: int = 0
+    classes: str = ""
     # The blank lines at its start and at its end.
     edges: tuple[int, int] = (0, 0)
     # For a section that only a heading opens: that heading. An equal or higher one ends it.
@@ -131,7 +138,8 @@ class Line(NamedTuple):
 
 _BLANK = Line()
 _INHERITED = attrgetter(
-    *"box mark container place look section series heading in_link is_hidden block_depth".split()
+    *"box mark container container_tag place look section series".split(),
+    *"heading in_link is_hidden block_depth".split(),
 )
 
 
@@ -165,6 +173,8 @@ class _Page:
     parts: list[tuple[Element, int] | list[tuple[str, Element]]] = field(default_factory=list)
     runs: list[tuple[str, Element]] = field(default_factory=list)
     texts: int = 0
+    # The element of the last line, and a hash of the classes of the wrappers around it alone.
+    last: tuple[Element, int] | None = None
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -205,9 +215,9 @@ class _Page:
         doubts = _FURNITURE_WORDS - {"header"} if heads_content else _FURNITURE_WORDS
         if tag in _LANDMARKS or values.get("role") in _LANDMARKS:
             element.box = Box(element.box, 0)
-        elif tag in doubts or (tag == "article" and self.open_tags[tag] > 1):
+        elif tag in doubts or tag == "form" or (tag == "article" and self.open_tags[tag] > 1):
             element.box = Box(element.box, DOUBTED)
-        elif any(words <= doubts for words in names):
+        elif any(words - _TOPICAL_WORDS <= doubts for words in names):
             element.box = Box(element.box, DOUBTED, name_words(values.get("id", "")))
         elif tag in ("div", "ol", "ul") and any(words & doubts for words in names):
             element.box = Box(element.box, HALF_DOUBTED)
@@ -218,9 +228,11 @@ class _Page:
         """Note where a layout element stands, and how it marks its text."""
         tag, number = element.tag, len(self.parts)
         element.look = hash((element.look, tag, classes)) if classes or tag == "article" else number
-        if tag == "section":
+        element.classes = classes
+        is_subsection = tag == "section" and not classes and element.place == element.section > 0
+        if tag == "section" and not is_subsection:
             element.section, element.series = number, hash((element.place, classes))
-        element.place = number
+        element.place = element.place if is_subsection else number
         words = {tag}.union(*names)
         mark = ARTICLE if words & _ARTICLE_WORDS else MAIN if "main" in words else UNMARKED
         if tag == "main":
@@ -228,7 +240,7 @@ class _Page:
         if mark > element.mark:
             if element.mark:
                 element.box = Box(element.box, 1)
-            element.mark, element.container = mark, number
+            element.mark, element.container, element.container_tag = mark, number, tag
             element.edges = element.edges[0], self.dive
 
     def end(self, tag: str) -> None:
@@ -266,12 +278,16 @@ class _Page:
                 groups_blocks = self.texts - element.texts_before > 1 or element.tag == "section"
                 blank_lines = 2 if groups_blocks else int(element.tag != "td")
                 element.edges = tuple(max(edge, blank_lines) for edge in element.edges)
+                if element.tag == "div" and self.texts == element.texts_before + 1:
+                    at, wrappers = self.last = self.last[0], hash((self.last[1], element.classes))
+                    at.place = hash((self.stack[-1].place, wrappers))
             self.parts.append((element, 1))
 
     def end_line(self) -> None:
         if any(not text.isspace() for text, _ in self.runs):
             self.parts.append(self.runs)
             self.texts += 1
+            self.last = self.runs[0][1], 0
         self.runs = []
 
 

@@ -33,7 +33,7 @@ from refillbook.llm.tasks import text_function
 # Outside an article, a line with a larger share of link text is a menu entry, and has no length.
 _MENU_LINK_SHARE = 0.6
 # How many times a run's text counts in the choice of the content, by its heading and by its mark.
-_HEADED_BY = {"h1": 50, "h2": 3}
+_HEADED_BY = {"h1": 200, "h2": 10}
 _MARKED_AS = {UNMARKED: 1, MAIN: 4, ARTICLE: 8}
 
 
@@ -80,7 +80,8 @@ def _length(line: Line) -> int:
 
 def _can_head(title: Element, text: Element) -> bool:
     """Whether a title may belong to a text. A site's name in its header doesn't."""
-    is_within = title.container in (0, text.container) or title.mark < text.mark
+    is_shut_in = title.container_tag in ("article", "main") and title.mark >= text.mark
+    is_within = not is_shut_in or title.container == text.container
     return is_within and (title.weight > DOUBTED or title.weight >= text.weight)
 
 
@@ -90,6 +91,8 @@ class _Distribution:
     def __init__(self, lines: list[Line], surge: Surge):
         self.lines, self.surge = lines, surge
         self.lengths = [ceil(_length(line) * line.at.weight) if line.text else 0 for line in lines]
+        is_menu = (bool(line.text and not length) for line, length in zip(lines, self.lengths))
+        self.menu_lines = list(accumulate(is_menu, initial=0))
         self.runs = runs_between_dives(self.lengths, surge.window)
 
     def prose(self, run: Run, after: int = -1) -> list[int]:
@@ -102,37 +105,51 @@ class _Distribution:
         lines = [self.lines[no] for no in self.prose(run, after)]
         return max(lines, key=lambda line: (len(line.text) - line.linked) * line.at.weight).at
 
+    def title_of(self, run: Run, earlier: int) -> int:
+        """The line of a run's own title, else of the ``earlier`` one if that can be its, else -1.
+
+        A heading of its own is its title too if a menu parts it from the earlier one.
+        """
+        own = (no for no in run.lines if self.lengths[no] and self.lines[no].at.heading == "h1")
+        title, start = next(own, earlier), run.lines[0]
+        if title < 0 or not _can_head(self.lines[title].at, self.heart(run, title)):
+            return -1
+        follows_menu = self.menu_lines[title] < self.menu_lines[start]
+        return start if follows_menu and self.lines[start].at.heading == "h2" else title
+
     def anchor(self) -> tuple[Run, int] | None:
         """The run that is most surely content, and the line of its title or -1.
 
         A title heads the runs after it up to the first that surges, since a byline or a lead may
-        stand in between. Text in a doubted box is the content only if there is a good deal of it.
+        stand in between. Text in a doubted box needs a title or some length to be the content.
         """
         highest = max((run.peak for run in self.runs), default=0)
-        enough = min(self.surge.share * highest, self.surge.characters)
-        best_score, best, title = 0, None, -1
+        best_score, best, waiting = 0, None, -1
         for run in self.runs:
-            headings = {self.lines[no].at.heading: no for no in run.lines[::-1] if self.lengths[no]}
-            own = headings.get("h1", title)
-            heart = self.heart(run, own)
-            if own >= 0 and not _can_head(self.lines[own].at, heart):
-                own = -1
-            headed = _HEADED_BY["h1"] if own >= 0 else _HEADED_BY["h2"] if "h2" in headings else 1
-            size = sum(self.lengths[no] for no in self.prose(run, own))
-            score = size * _MARKED_AS[heart.mark] * (1 if heart.heading else headed)
+            title = self.title_of(run, waiting)
+            prose, heart = self.prose(run, title), self.heart(run, title)
+            size = sum(self.lengths[no] for no in prose)
+            is_titled = title >= 0 and not heart.heading
+            heading = "h1" if is_titled else self.lines[run.lines[0]].at.heading
+            headed = 1 if heart.heading else _HEADED_BY.get(heading, 1)
+            score = size * _MARKED_AS[heart.mark] * headed
             is_dense = heart.weight > DOUBTED or size >= DOUBTED * self.surge.characters
-            if is_dense and score > best_score:
-                best_score, best = score, (run, own)
-            if own >= 0 and heart.weight > DOUBTED:
-                title = own if heart.heading or run.peak < enough else -1
+            if (is_titled or is_dense) and score > best_score:
+                best_score, best = score, (run, title)
+            if title >= 0 and heart.weight > DOUBTED:
+                # A lone paragraph may be a long lead, and so needs twice as much.
+                enough = self.surge.characters * (1 if len(prose) > 1 else 2)
+                surges = not heart.heading and run.peak >= min(self.surge.share * highest, enough)
+                waiting = -1 if surges else title
         return best
 
     def content(self, anchor: Run, title: int) -> list[Line]:
         """The lines from the title to the dive after the last run that continues the anchor.
 
         Text continues it if it lies in the same marked element, or without one in the same place
-        or in another section of its series. So does a run that is laid out alike and surges too.
-        Of the lines in a dive, only those in the anchor's own place count.
+        or in another section of its series. So does a run that is laid out alike; if the anchor's
+        element holds the title too, only one that surges. Of the lines in a dive, only those in the
+        anchor's own place count.
         """
         heart = self.heart(anchor, title)
         places = {self.lines[no].at.place for no in self.prose(anchor, title)}
@@ -142,10 +159,11 @@ class _Distribution:
                 return at.container == heart.container
             return at.place in places or (at.series == heart.series and at.section != heart.section)
 
+        is_one_of_parts = title >= 0 and self.lines[title].at.look != heart.look
+        least_peak = 0 if is_one_of_parts else self.surge.share * anchor.peak
         members = [title] * (title >= 0)
         for run in self.runs:
-            is_alike = self.heart(run).look == heart.look
-            if is_alike and run.peak >= self.surge.share * anchor.peak:
+            if self.heart(run).look == heart.look and run.peak >= least_peak:
                 members += [no for no in self.prose(run) if self.lines[no].at.look == heart.look]
             members += [no for no in run.lines if self.lengths[no] and continues(self.lines[no].at)]
         first, last = min(members), max(*members, anchor.lines[-1])
@@ -195,7 +213,9 @@ def main_text(markup: str, surge: Surge = Surge()) -> str:
     run, title = found
     heart = page.heart(run, title)
     if title >= 0:
-        page.lines[title] = page.lines[title]._replace(at=replace(heart, heading="h1"))
+        # The title counts, whatever the box around it is called.
+        line = page.lines[title]
+        page.lines[title] = line._replace(at=replace(line.at, box=None))
     lines = _without_furniture(page.content(run, title), heart, run.peak / heart.weight, surge)
     return "\n".join(line.text for line in lines)
 

@@ -69,6 +69,18 @@ LAYOUTS = {
         <div><h3>Title</h3>{PARAGRAPHS}</div><div class=legal>{prose(8, 1500)}</div>""",
     "short first and last sections": "<div><section><h1>{}</h1></section>"
     "<section><div><p>{}<p>{}<p>{}<p>{}</div></section><section>{}</section></div>".format(*BLOCKS),
+    "subsections": "<section><h1>{}</h1><p>{}<section><p>{}</section><section><p>{}<section><p>{}"
+    "</section></section><section><p>{}</section></section><div>{}</div>".format(*BLOCKS, NOTE),
+    "a wrapper for each paragraph": "<div><h1>Title</h1>"
+    + "".join(f"<div><div><p>{block}</div></div>" for block in BLOCKS[1:])
+    + f"</div><div><div><p>{NOTE}</div></div>",
+    "long lead apart": "<div><h1>{}</h1><p>{}</div><div><p>{}<p>{}<p>{}<p>{} {}</div>".format(
+        *BLOCKS, f"</div><div>{prose(8, 900)}"
+    ),
+    "site name above the menu": f"""<div><h1>Site</h1><p>Our motto</div><div>{LINKS}</div>
+        <div><h2>Title</h2>{PARAGRAPHS}</div>""",
+    "parts that are all called post": f"""<div class=post-title><h1>Title</h1></div>
+        <div class=post-text>{PARAGRAPHS}</div><div class=post-comments>{prose(8, 900)}</div>""",
     "sections in the body": "<h1>{}</h1><section><p>{}<p>{}</section><section><p>{}<p>{}</section>"
     "<section><p>{}</section><div>{}</div>".format(*BLOCKS, prose(8, 400)),
 }
@@ -143,6 +155,7 @@ def test_a_part_laid_out_alike_belongs_to_the_article_only_if_it_surges():
         ("&#" + "9" * 5000 + ";&#000000000065;", "\ufffdA"),
         ("<header><h1>Site</h1></header><div class=cookie-notice>We use cookies.</div>", ""),
         (f"<div><h1>T</h1><p>By me</div><div><p>{NOTE}<p>b</div>", f"T\nBy me\n{NOTE}\nb"),
+        ("<form><h1>T</h1><p>Short.<label>no</label></form>", "T\nShort."),
         ("<nav>no</nav><footer>no</footer>", ""),
         ("<h1>A title of some length</h1><article>Hi</article>", "A title of some length\nHi"),
     ],
@@ -160,7 +173,9 @@ def test_markup_is_stripped(markup, text):
         ("<div class=related-work><h2>Others</h2><p>They tried.</div>", "Others\nThey tried."),
         ("<section id=navigation><h2>Navigation</h2><p>North.</section>", "Navigation\nNorth."),
         ("<p>Take <span class=search-hit>no</span> <b id=ad>more</b>.", "Take no more."),
-        (f"<div class=related-work><h2>Others</h2>{LINKS}</div><p>b", "b"),
+        ("<ul class=side-effects><li>Rash</ul><div class='alert alert-info'>Stop", "Rash\nStop"),
+        (f"<div class=share-tools><h2>Tell others</h2>{LINKS}</div><p>b", "b"),
+        ("<div class=market-share><h2>Market</h2><p>It grew.</div>", "Market\nIt grew."),
         ("<h2 id=social-history>Social history</h2>", "Social history"),
         ("<h2><span id=Side_effects>Side effects</span></h2>", "Side effects"),
         ("<h2 class=section-header>Method</h2>", "Method"),
