@@ -92,6 +92,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "store-find": lookups.run_find,
     "store-requests": lookups.run_requests,
     "store-person-days": index.run_person_day_check,
+    "store-sql": index.run_store_sql,
     "store-page": paging.run_page,
     "store-export": exports.run_json_export,
     "store-restore": dumps.run_restore,

@@ -37,6 +37,12 @@ def run_store_publish(
     return JobResult(table.by_day.read(), report)
 
 
+def run_store_sql(spark: SparkSession, store: str, statement: str) -> JobResult:
+    """Run a query of Spark SQL in which a published store and its index go by their names."""
+    table = ItemStore.existing(spark, store).indexed()
+    return JobResult(spark.sql(statement), {"version": table.version})
+
+
 def stored_person_days(store: ItemStore, asked: DataFrame) -> DataFrame:
     """Add ``is_stored`` and ``item_count`` to rows with a ``cz_date`` and a ``person_name``.
 

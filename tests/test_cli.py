@@ -3,6 +3,7 @@
 import json
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from refillbook import cli
@@ -88,3 +89,6 @@ def test_person_days_can_be_asked_once_the_store_is_published(run, small_dir, tm
     ]
     report = run("store-person-days", store=store, asked=items, output=output)
     assert 0.9 * item_count < report["stored"] <= report["answers"] == item_count
+    statement = "SELECT count(*) FROM bookings"
+    run("store-sql", store=store, statement=statement, rows_to=tmp_path / "count")
+    assert pq.read_table(tmp_path / "count").column(0).to_pylist() == [item_count]
