@@ -150,14 +150,17 @@ def test_a_list_row_finds_its_claims(matched_persons, family_name):
     assert own[0].patient_id == own[1].patient_id
 
 
+JUDGED_PAIRS = """
+    SELECT (source_a, person_name_a, hospital_a, birth_a),
+           (source_b, person_name_b, hospital_b, birth_b), verdict = 'same'
+    FROM {} WHERE verdict IN ('same', 'different')"""
+
+
 def test_matching_agrees_with_staff_more_than_equal_names_do(matched_persons, medium_dir):
     patients = defaultdict(set)
     for row in matched_persons:
         patients[row.source, row.person_name, row.hospital, row.birth].add(row.patient_id)
-    judged = """
-        SELECT (source_a, person_name_a, hospital_a, birth_a),
-               (source_b, person_name_b, hospital_b, birth_b), verdict = 'same'
-        FROM person_reviews WHERE verdict IN ('same', 'different')"""
+    judged = JUDGED_PAIRS.format("person_reviews")
     pairs = [pair for pair in sql_rows(medium_dir, judged) if {*pair[:2]} <= patients.keys()]
 
     def precision_and_recall(labels):
@@ -171,6 +174,23 @@ def test_matching_agrees_with_staff_more_than_equal_names_do(matched_persons, me
     assert by_model[0] > by_name[0] and by_model[1] > by_name[1]
 
 
+def test_mistyped_names_find_the_patients_that_staff_confirmed(spark, medium_dir, output):
+    names = "claim_lines", "longterm_list", "schedule_store"
+    claims, lists, items = tables(spark, medium_dir, *names)
+    typed = spark.read.parquet(f"{medium_dir}/typed_persons.parquet")
+    lists, items = (
+        rows.unionByName(typed.filter(typed.source == source), allowMissingColumns=True)
+        for source, rows in (("list", lists), ("store", items))
+    )
+    patients = defaultdict(set)
+    for row in matching.run_patient_matching(spark, claims, lists, items, output).rows.collect():
+        patients[row.source, row.person_name, row.hospital, row.birth].add(row.patient_id)
+    pairs = sql_rows(medium_dir, JUDGED_PAIRS.format("typed_reviews"))
+    outcomes = bag((same, bool(patients[a] & patients[b])) for a, b, same in pairs)
+    right, missed, wrong = outcomes[True, True], outcomes[True, False], outcomes[False, True]
+    assert right / (right + missed) >= 0.9 and right / (right + wrong) >= 0.8
+
+
 def test_a_hot_name_at_a_hot_hospital_gives_few_candidates(spark):
     crowd = spark.range(3000).selectExpr(
         "'claims' AS source",
