@@ -22,7 +22,8 @@ from refillbook.llm.turn_model import (
     BLANK,
     FURTHER,
     HAS_PARAGRAPHS,
-    KINDS,
+    HAS_SEPARATORS,
+    LAYOUTS,
     LEAD_IN,
     LOSES_MARKERS,
     OPENING,
@@ -64,11 +65,15 @@ class Template(NamedTuple):
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_BLANKS))
+    # Trimming a set of characters takes a slow pass over all of a text, and few texts need it.
+    raw = text.cast("binary")
+    ends = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1))
+    return F.when(ends > F.lit(b" "), text).otherwise(F.btrim(text, F.lit(_BLANKS)))
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, r"\r\n|\r|\n")
+    plain = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    return F.split(plain, "\n")
 
 
 def _marker(line: Column) -> Column:
@@ -125,7 +130,7 @@ def _speakers(turns: DataFrame) -> tuple[str, ...]:
 
 
 def _described_turns(turns: DataFrame, roles: Sequence[str], speakers: Sequence[str]) -> DataFrame:
-    """Each turn's ``place`` among all, and the ``features`` and ``states`` of its lines."""
+    """Each turn's ``place``, its ``layout``, and its lines' ``features`` and ``states``."""
 
     def kind(features: Column, line_no: Column) -> Column:
         return F.when(features[0] == 0, BLANK).when(line_no == 0, OPENING).otherwise(FURTHER)
@@ -141,14 +146,16 @@ def _described_turns(turns: DataFrame, roles: Sequence[str], speakers: Sequence[
             features.alias("features"),
         ).withColumn("kinds", F.transform("features", kind))
     )
-    has_paragraphs = F.concat_ws("", "kinds").contains(f"{BLANK}{FURTHER}")
-    is_unmarked = (F.col("kinds")[0] == OPENING) & (F.col("features")[0][_SPEAKER] == 0)
-    traits = HAS_PARAGRAPHS * has_paragraphs.cast("int") + LOSES_MARKERS * is_unmarked.cast("int")
+    traits = {
+        HAS_PARAGRAPHS: F.concat_ws("", "kinds").contains(f"{BLANK}{FURTHER}"),
+        HAS_SEPARATORS: F.element_at("kinds", -1) == BLANK,
+        LOSES_MARKERS: (F.col("kinds")[0] == OPENING) & (F.col("features")[0][_SPEAKER] == 0),
+    }
+    layout = F.bit_or(sum(trait * holds.cast("int") for trait, holds in traits.items()))
     placed = with_position(described, ["conv_id", "position", "tie"], "place")
-    first_state = STATES_PER_ROLE * F.col("role_no") + KINDS * F.col("layout")
-    states = F.transform("kinds", lambda kind: first_state + kind).alias("states")
-    laid_out = with_group_values(placed, ["conv_id"], layout=F.bit_or(traits))
-    return stage(laid_out.select("conv_id", "place", "features", states))
+    states = F.transform("kinds", lambda kind: STATES_PER_ROLE * F.col("role_no") + kind)
+    laid_out = with_group_values(placed, ["conv_id"], layout=layout)
+    return stage(laid_out.select("conv_id", "place", "layout", "features", states.alias("states")))
 
 
 def fit_turn_model(turns: DataFrame, roles: Sequence[str] | None = None) -> TurnModel:
@@ -169,16 +176,17 @@ def fit_turn_model(turns: DataFrame, roles: Sequence[str] | None = None) -> Turn
     before = F.concat(F.coalesce("last", F.lit([LEAD_IN])), "states").alias("before")
     tallies = (
         described.join(endings, ["conv_id", "place"], "left")
-        .select(F.inline(F.arrays_zip("features", "states", before)))
-        .select(F.posexplode(F.array_append("features", F.col("before"))), "states")
+        .select(F.inline(F.arrays_zip("features", "states", before)), "layout")
+        .select(F.posexplode(F.array_append("features", F.col("before"))), "layout", "states")
         .dropna()
-        .groupBy("pos", "col", "states")
+        .groupBy("pos", "col", "layout", "states")
         .count()
     )
     states = 1 + STATES_PER_ROLE * len(roles)
-    shows, moves = np.zeros((_FEATURES, _CATEGORIES, states)), np.zeros((states, states))
-    for feature, category, state, count in tallies.collect():
-        [*shows, moves][feature][category, state] = count
+    counts = np.zeros((_FEATURES + 1, _CATEGORIES, LAYOUTS, states))
+    for *cell, count in tallies.collect():
+        counts[*cell] = count
+    moves, shows = counts[_FEATURES, :states].swapaxes(0, 1), counts[:_FEATURES]
     return TurnModel.from_counts(roles, speakers, moves, shows)
 
 
@@ -200,7 +208,7 @@ def _borders(passages: DataFrame, states: int, fan_in: int) -> DataFrame:
     """From each block's ``passage``: its ``entry`` and ``last`` state, and ``turns_before``."""
 
     def in_order(node: pa.Table) -> np.ndarray:
-        return Ragged.from_arrow(node["passage"]).values.reshape(-1, 2, states, states)
+        return Ragged.from_arrow(node["passage"]).values.reshape(-1, 2, LAYOUTS, states, states)
 
     def upward(node: pa.Table) -> pa.Table:
         whole = chained(in_order(node.sort_by("block"))).ravel()
@@ -213,7 +221,8 @@ def _borders(passages: DataFrame, states: int, fan_in: int) -> DataFrame:
         scores, opens = in_order(node).swapaxes(0, 1)
         last = viterbi(scores, start or LEAD_IN, end)
         entry = [start or LEAD_IN, *last[:-1]]
-        opened = opens[np.arange(len(last)), entry, last].astype(np.int64)
+        entered, left = np.array([entry, last]) % states
+        opened = opens[np.arange(len(last)), last[0] // states, entered, left].astype(np.int64)
         turns_before = (before or 0) + np.cumsum(opened) - opened
         borders = {"entry": entry, "last": last, "turns_before": turns_before}
         return pa.table({"conv_id": node["conv_id"], "block": node["block"]} | borders)
@@ -282,7 +291,7 @@ def parse_transcripts(
     turns = _turn_parts(whole, model).drop("block")
     if longer.row_count:
         cut = blocks.join(longer.rows, "conv_id", "left_semi")
-        borders = _borders(_passages(cut, model), len(model.moves), max(block_positions, 16))
+        borders = _borders(_passages(cut, model), model.moves.shape[-1], max(block_positions, 16))
         parts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
         turns = turns.union(
             _turn_parts(blocks.join(borders, ["conv_id", "block"]), model)

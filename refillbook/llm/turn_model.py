@@ -9,7 +9,7 @@ paragraphs; where markers get lost and turns have no paragraphs, it announces th
 all states exist once for each layout, a path stays within one, and decoding finds the layout too.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,44 +17,49 @@ import numpy as np
 
 LEAD_IN = 0
 OPENING, FURTHER, BLANK = 1, 2, 3
-KINDS = 3
+STATES_PER_ROLE = 3
 # A layout is the sum of what holds for its transcript.
-HAS_PARAGRAPHS, LOSES_MARKERS = 1, 2
-LAYOUTS = 4
-STATES_PER_ROLE = KINDS * LAYOUTS
+HAS_PARAGRAPHS, HAS_SEPARATORS, LOSES_MARKERS = 1, 2, 4
+LAYOUTS = 8
 
 
 def viterbi(steps: Iterable[np.ndarray], entry: int, last: int | None = None) -> list[int]:
-    """The state after each step on the best path, given each step's scores by (from, to)."""
+    """The state after each step on the best path, given each step's scores by (layout, from, to).
+
+    On a path, states are numbered through all layouts. The ``entry`` stands for its state in any.
+    """
     steps = iter(steps)
-    best, came_from = next(steps)[entry], []
+    first = next(steps)
+    states = first.shape[-1]
+    best, came_from = first[..., entry % states, :], []
     for scores in steps:
-        through = best[:, None] + scores
-        came_from.append(through.argmax(axis=0))
-        best = through.max(axis=0)
+        through = best[..., None] + scores
+        came_from.append(through.argmax(axis=-2))
+        best = through.max(axis=-2)
     path = [int(best.argmax()) if last is None else last]
     for origins in reversed(came_from):
-        path.append(int(origins[path[-1]]))
+        path.append(path[0] // states * states + origins.item(path[-1]))
     return path[::-1]
 
 
 def chained(passages: Iterable[np.ndarray]) -> np.ndarray:
     """The passage over several that follow each other.
 
-    A passage holds, by (entry, last state), the best path's score and the turns that it opens.
+    A passage holds, by (layout, entry, last state), the best path's score and the turns it opens.
     """
     passages = iter(passages)
     best, opened = next(passages)
+    layout, entry, last = np.indices(best.shape, sparse=True)
     for scores, opens in passages:
-        through = best[:, :, None] + scores
-        via = through.argmax(axis=1)
-        opened = np.take_along_axis(opened, via, axis=1) + np.take_along_axis(opens, via, axis=0)
-        best = through.max(axis=1)
+        via = (best[:, :, None] + scores.swapaxes(1, 2)[:, None]).argmax(axis=3)
+        best = best[layout, entry, via] + scores[layout, via, last]
+        opened = opened[layout, entry, via] + opens[layout, via, last]
     return np.stack([best, opened])
 
 
-def _kinds(states: int) -> np.ndarray:
-    return (np.arange(states) - 1) % KINDS + 1
+def _roles_and_kinds(states: int) -> tuple[np.ndarray, np.ndarray]:
+    role, kind = np.divmod(np.arange(states) - 1, STATES_PER_ROLE)
+    return role, kind + 1
 
 
 def _smoothed(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -63,7 +68,7 @@ def _smoothed(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TurnModel:
-    """Log-probabilities of moves by (state, next state), and of what lines show by state."""
+    """Log-probabilities of moves by (layout, state, next state), and of what lines show."""
 
     roles: tuple[str, ...]
     speakers: tuple[str, ...]
@@ -74,44 +79,47 @@ class TurnModel:
     def from_counts(
         cls, roles: tuple[str, ...], speakers: tuple[str, ...], moves: np.ndarray, shows: np.ndarray
     ) -> "TurnModel":
-        """Estimate from counts by (state, next state) and by (feature, category, state).
+        """Estimate from counts of moves, and from counts by (feature, category, layout, state).
 
-        Only an opening line changes the role. What a rare state shows is filled in from the same
-        role and kind in all layouts, and a category that was never seen favours no state.
+        Only an opening line changes the role, and the first one also pays for the layout. What a
+        rare layout shows is filled in from all, and a category never seen favours no state.
         """
-        role, within_role = np.divmod(np.arange(len(moves)) - 1, STATES_PER_ROLE)
-        layout, kind = within_role // KINDS, _kinds(len(moves))
-        in_layout = (layout[:, None] == layout) | (role[:, None] < 0)
-        prior = np.where(kind == OPENING, 0.1, role[:, None] == role) * in_layout
-        weights = (moves + prior) * (prior > 0)
-        by_category = shows.sum(axis=2, keepdims=True)
-        overall = by_category / np.maximum(by_category.sum(axis=1, keepdims=True), 1)
-        in_all_layouts = shows @ ((role[:, None] == role) & (kind[:, None] == kind))
-        smoothed = _smoothed(shows, _smoothed(in_all_layouts, overall))
+        role, kind = _roles_and_kinds(moves.shape[-1])
+        prior = np.where(kind == OPENING, 0.1, role[:, None] == role)
+        weights, transcripts = (moves + prior) * (prior > 0), moves[:, LEAD_IN].sum(axis=1) + 0.1
         with np.errstate(divide="ignore"):
-            move_logs = np.log(weights / weights.sum(axis=1, keepdims=True))
-        return cls(roles, speakers, move_logs, np.log(np.where(by_category > 0, smoothed, 1)))
+            move_logs = np.log(weights / weights.sum(axis=2, keepdims=True))
+        move_logs[:, LEAD_IN, 1:] += np.log(transcripts / transcripts.sum())[:, None]
+
+        by_category = shows.sum(axis=(2, 3), keepdims=True)
+        overall = by_category / np.maximum(by_category.sum(axis=1, keepdims=True), 1)
+        smoothed = _smoothed(shows, _smoothed(shows.sum(axis=2, keepdims=True), overall))
+        show_logs = np.log(np.where(by_category > 0, smoothed, 1), dtype=np.float32)
+        is_blank = np.arange(shows.shape[1])[:, None, None] == 0
+        show_logs[0] = np.where(is_blank == (kind == BLANK), show_logs[0], -np.inf)
+        return cls(roles, speakers, move_logs, show_logs)
 
-    def line_scores(self, lines: np.ndarray) -> np.ndarray:
-        """By line and state, the log-probability of the line's categories."""
-        kind = _kinds(len(self.moves))
-        scores = self.shows[np.arange(lines.shape[1]), lines].sum(axis=1)
-        return np.where((lines[:, :1] == 0) == (kind == BLANK), scores, -np.inf)
+    def _steps(self, lines: np.ndarray) -> Iterator[np.ndarray]:
+        """For each line, the log-probability of every move together with the line's categories."""
+        scores = self.shows[np.arange(lines.shape[1]), lines].sum(axis=1, dtype=float)
+        return (self.moves + of_line for of_line in scores[:, :, None])
 
     def best_path(
         self, lines: np.ndarray, entry: int = LEAD_IN, last: int | None = None
     ) -> list[int]:
         """The likeliest states of lines that follow state ``entry``, and end in ``last`` if set."""
-        return viterbi((self.moves + scores for scores in self.line_scores(lines)), entry, last)
+        return viterbi(self._steps(lines), entry, last)
 
     def passage(self, lines: np.ndarray) -> np.ndarray:
         """The passage over some lines, as :func:`chained` takes it."""
-        opens = np.broadcast_to(_kinds(len(self.moves)) == OPENING, self.moves.shape)
-        return chained((self.moves + scores, 1.0 * opens) for scores in self.line_scores(lines))
+        _, kind = _roles_and_kinds(self.moves.shape[-1])
+        opens = np.broadcast_to(1.0 * (kind == OPENING), self.moves.shape)
+        return chained((scores, opens) for scores in self._steps(lines))
 
     def turns(self, path: list[int]) -> list[tuple[int, str, int, int]]:
         """Cut a path into (turns opened so far, role, first line from 1, number of lines)."""
-        openings = [at for at, state in enumerate(path) if state % KINDS == OPENING]
+        path = [state % self.moves.shape[-1] for state in path]
+        openings = [at for at, state in enumerate(path) if state % STATES_PER_ROLE == OPENING]
         return [
             (opened, self.roles[(path[start] - 1) // STATES_PER_ROLE], start + 1, stop - start)
             for opened, (start, stop) in enumerate(pairwise([0, *openings, len(path)]))
