@@ -11,7 +11,8 @@ marked AS (
 ),
 grouped AS (
     SELECT pharmacy_id, file_id, received_at, 'session' AS row_kind,
-           count(*) FILTER (follows_pause) OVER (PARTITION BY pharmacy_id ORDER BY received_at) AS no
+           count(*) FILTER (follows_pause)
+               OVER (PARTITION BY pharmacy_id ORDER BY received_at) AS no
     FROM marked
     UNION ALL
     SELECT pharmacy_id, file_id, received_at, 'late', 0 FROM judged WHERE is_late

@@ -13,5 +13,6 @@ SELECT d.pharmacy_id, file_id, delivered_at, count(exported_at) AS export_count,
             ELSE 'pending'
        END AS delivery_status
 FROM deliveries d
-LEFT JOIN exports e ON e.pharmacy_id = d.pharmacy_id AND exported_at BETWEEN delivered_at AND deadline
+LEFT JOIN exports e
+    ON e.pharmacy_id = d.pharmacy_id AND exported_at BETWEEN delivered_at AND deadline
 GROUP BY d.pharmacy_id, file_id, delivered_at, deadline

@@ -12,4 +12,5 @@ SELECT pharmacy_id, month_start,
        opened_at, opened_at + INTERVAL 120 HOUR AS due_at,
        CASE WHEN first_tokyo = opened_at THEN first_national ELSE first_tokyo END AS resolved_at
 FROM months
-WHERE (resolved_at IS NULL OR resolved_at > due_at) AND due_at < (SELECT max(received_at) FROM lines)
+WHERE (resolved_at IS NULL OR resolved_at > due_at)
+  AND due_at < (SELECT max(received_at) FROM lines)
