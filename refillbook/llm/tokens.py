@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
 
 from refillbook.llm.ragged import Ragged, as_list, spans, split_words
 from refillbook.llm.tasks import by_sections, prepare_text_tasks, task_text, text_slices
@@ -20,22 +21,69 @@ _REMEMBERED_TOKENS = 2_500_000
 _WORDS_PER_CALL = 256
 
 
+class _Tokens(NamedTuple):
+    """The ids of a stretch of a text, and the character of the text at which each begins."""
+
+    ids: np.ndarray
+    places: np.ndarray
+
+    def between(self, start: int, stop: int) -> "_Tokens":
+        part = slice(*np.searchsorted(self.places, [start, stop]))
+        return _Tokens(self.ids[part], self.places[part])
+
+
 class TextEncoder:
-    """Encodes each text as a whole, which is right for any tokenizer."""
+    """Gives the ids of each text as a whole, which is right for any tokenizer.
+
+    The tokenizer needs about a hundred times a text's size, so byte-pair encoding works through a
+    long text in overlapping windows. Tokens are the encoding of their text whenever every two
+    neighbours are that of theirs. Windows that agree in their overlap can thus be joined there.
+    """
 
     slice_bytes = 256 << 10
+    window_chars = 1 << 15
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
+    def _window(self, text: str, start: int, stop: int) -> _Tokens:
+        encoding = self.tokenizer.encode(text[start:stop], add_special_tokens=False)
+        places = np.array([begin for begin, _ in encoding.offsets], np.int64)
+        return _Tokens(np.array(encoding.ids, TOKEN_TYPE), start + places)
+
+    def _by_windows(self, text: str, width: int) -> list[np.ndarray] | None:
+        """The ids of a text in consecutive parts, or None if two windows disagree."""
+        margin = max(width // 64, 16)
+        parts, done, window = [], 0, self._window(text, 0, width)
+        for stop in range(width, len(text), width):
+            seam = stop - 2 * margin
+            # Beginning at a token keeps the windows in step within a run of equal characters.
+            start = window.between(done, seam - margin).places.max(initial=done)
+            following = self._window(text, start, stop + width)
+            ours, theirs = (tokens.between(seam, seam + margin) for tokens in (window, following))
+            if not len(ours.ids) or not all(map(np.array_equal, ours, theirs)):
+                return None
+            parts.append(window.between(done, seam).ids)
+            done, window = seam, following
+        return [*parts, window.between(done, len(text) + 1).ids]
+
+    def _in_parts(self, text: str) -> list[np.ndarray]:
+        width = self.window_chars
+        while width < len(text) and isinstance(self.tokenizer.model, BPE):
+            if parts := self._by_windows(text, width):
+                return parts
+            width *= 4
         # A call with several texts would use every core of the machine, in every task.
-        encode = self.tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), sizes)
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_TYPE)]
+
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        by_text = [self._in_parts(text) for text in texts]
+        sizes = np.array([sum(map(len, parts)) for parts in by_text], np.int64)
+        ids = [part for parts in by_text for part in parts]
+        return Ragged(np.concatenate([np.empty(0, TOKEN_TYPE), *ids]), sizes)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
@@ -65,10 +113,13 @@ class WordEncoder(TextEncoder):
         return Ragged(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text. Only a single word is ever held whole."""
+        """The token ids of each text."""
         return by_sections(self._encode_sections, texts, self.slice_bytes)
 
     def _encode_sections(self, sections: pa.Array) -> Ragged:
+        if pc.binary_length(sections).to_numpy().max(initial=0) > self.slice_bytes:
+            # Only a huge word makes a section this long, and that isn't worth remembering.
+            return self._encode_each([text.replace("\n", " ") for text in as_list(sections)])
         distinct, coded = split_words(sections)
         found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entry = np.full(len(distinct), -1)

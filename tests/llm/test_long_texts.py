@@ -1,6 +1,7 @@
 """A very long text is worked through in sections: with the same results, and in little memory."""
 
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from refillbook.llm import tasks
 from refillbook.llm.language import LanguageModel, identify
@@ -54,6 +56,48 @@ def test_no_result_depends_on_where_sections_end(monkeypatch, tokenizer_dir):
     assert by_word.to_arrow() == as_one.to_arrow()
 
 
+@pytest.fixture(
+    scope="module",
+    params=[
+        (WordEncoder, TOKENIZER_FILE),
+        (TextEncoder, TOKENIZER_FILE),
+        (TextEncoder, "byte_bpe_50k.json"),
+    ],
+    ids=["by word", "word ends", "bytes"],
+)
+def encoders(request, tokenizer_dir):
+    """An encoder with tiny windows, and a function that encodes a text in one call."""
+    kind, name = request.param
+    definition = (tokenizer_dir / name).read_text()
+    encoder, plain = kind(definition), Tokenizer.from_str(definition)
+    encoder.window_chars, encoder.slice_bytes = 128, 1024
+    return encoder, lambda text: plain.encode(text, add_special_tokens=False).ids
+
+
+FRAGMENTS = [*"aet7=!' \n薬。😀İΣ\u0301\u3000", "ing", "'ll", "ha", "<|endoftext|>"]
+RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 17, 150]))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(RUNS, min_size=20, max_size=120))
+def test_windows_give_the_ids_of_the_whole_text(encoders, runs):
+    encoder, in_one_call = encoders
+    text = "".join(fragment * times for fragment, times in runs)
+    ids = encoder.encode(pa.array([text, "", text[::-1]])).to_arrow()
+    assert ids.to_pylist() == [in_one_call(text), [], in_one_call(text[::-1])]
+
+
+@pytest.mark.parametrize("alphabet", ["a", "abcdefgh", "薬局で待つ。", "aZ09+/"])
+def test_the_tokenizer_never_gets_a_huge_word_whole(encoders, monkeypatch, alphabet):
+    encoder, in_one_call = encoders
+    text = "".join(np.random.default_rng(0).choice(list(alphabet), 50_000)) + "\nend"
+    tokenizer = Mock(wraps=encoder.tokenizer, model=encoder.tokenizer.model)
+    monkeypatch.setattr(encoder, "tokenizer", tokenizer)
+    assert encoder.encode(pa.array([text])).values.tolist() == in_one_call(text)
+    tokenizer.encode_batch_fast.assert_not_called()
+    assert max(len(call.args[0]) for call in tokenizer.encode.call_args_list) < 1000
+
+
 def test_shingles_run_across_the_ends_of_sections():
     words = [f"w{number}" for number in range(400_000)]
     sets = shingle_sets(pa.array([" ".join(words), "\t\t".join(words)]), 5)
