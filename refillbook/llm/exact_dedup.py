@@ -4,7 +4,8 @@ A text's key is the start of its SHA-256. A directory maps the leading bits of k
 is doubled until no bucket is overfull (Fagin, Nievergelt, Pippenger and Strong, "Extendible
 hashing", 1979). Each bucket is a range of keys with one owner task, which chains the different
 texts of a key. Texts count as equal only after their bytes have been compared, and only those
-whose key is contested are moved for that.
+whose key is contested are moved for that. The owner names the members of a small group itself; only
+the rows of a hot key, which no task may gather, look up their entry afterwards.
 """
 
 from typing import NamedTuple
@@ -47,12 +48,13 @@ class HashIndex(NamedTuple):
     """The directory, an entry per distinct text, and the rows that an entry alone doesn't name.
 
     Entries have ``bucket``, ``key``, ``link`` (the place in the key's chain), ``text_sha256``,
-    ``keep_id``, ``group_size`` and, where the key is contested, the ``content``.
+    ``keep_id``, ``group_size``, the ids of their ``members`` that aren't ``hot`` and, where the key
+    is contested, the ``content``.
     """
 
     directory: Directory
     entries: DataFrame
-    contested: DataFrame
+    hot: DataFrame
     nameless: DataFrame
 
 
@@ -100,10 +102,10 @@ def _as_entries(rows: DataFrame) -> DataFrame:
     return rows.select("key", "text_sha256", "content", one, claim)
 
 
-def _merged(entries: DataFrame, *within: str) -> DataFrame:
-    return entries.groupBy(*within, "key", "text_sha256", "content").agg(
-        F.sum("group_size").alias("group_size"), F.min("claim").alias("claim")
-    )
+def _merged(entries: DataFrame, *within: str, **figures: Column) -> DataFrame:
+    figures = {"group_size": F.sum("group_size"), "claim": F.min("claim")} | figures
+    by_text = entries.groupBy(*within, "key", "text_sha256", "content")
+    return by_text.agg(*[value.alias(name) for name, value in figures.items()])
 
 
 def build_index(
@@ -131,18 +133,21 @@ def build_index(
     )
     contested = stage(_fingerprinted(join_few(docs, contested_ids), key_bits))
     alone = named.join(join_side(contested_ids), "doc_id", "left_anti")
+    hot = contested.filter("hot")
     arrivals = (
-        _merged(_as_entries(contested.filter("hot")))
-        .union(_as_entries(contested.filter(~F.col("hot"))))
+        _as_entries(contested.filter(~F.col("hot")))
         .union(_as_entries(alone.withColumn("content", F.lit(None).cast("binary"))))
+        .withColumn("member", F.col("claim.doc_id"))
+        .unionByName(_merged(_as_entries(hot)), allowMissingColumns=True)
     )
+    owned = directory.route(arrivals).repartition("bucket")
     chain = Window.partitionBy("bucket", "key").orderBy("text_sha256", "content")
     entries = (
-        _merged(directory.route(arrivals).repartition("bucket"), "bucket")
+        _merged(owned, "bucket", members=F.collect_list("member"))
         .withColumns({"link": F.row_number().over(chain), "keep_id": F.col("claim.doc_id")})
         .drop("claim")
     )
-    return HashIndex(directory, stage(entries), contested, prints.filter(F.col("doc_id").isNull()))
+    return HashIndex(directory, stage(entries), hot, prints.filter(F.col("doc_id").isNull()))
 
 
 def exact_duplicates(docs: DataFrame, **index_options: int) -> DataFrame:
@@ -157,15 +162,15 @@ def exact_duplicates(docs: DataFrame, **index_options: int) -> DataFrame:
     empty table gives no rows.
     """
     index = build_index(docs, **index_options)
-    in_chain = F.col("content").isNotNull()
-    links = index.entries.filter(in_chain).withColumnRenamed("content", "stored")
-    probes = index.directory.route(index.contested.select("doc_id", "key", "content"))
+    named = index.entries.withColumn("doc_id", F.explode("members"))
+    has_hot_rows = F.size("members") < F.col("group_size")
+    links = index.entries.filter(has_hot_rows).withColumnRenamed("content", "stored")
+    probes = index.directory.route(index.hot.select("doc_id", "key", "content"))
     found = skew_join(probes, links, ["bucket", "key"]).filter(F.col("content") == F.col("stored"))
-    alone = index.entries.filter(~in_chain).withColumn("doc_id", F.col("keep_id"))
     nameless = index.nameless.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     columns = ["doc_id", "keep_id", "group_size", kept, "text_sha256"]
-    return found.select(columns).union(alone.select(columns)).union(nameless.select(columns))
+    return found.select(columns).union(named.select(columns)).union(nameless.select(columns))
 
 
 def drop_exact_duplicates(docs: DataFrame, **index_options: int) -> DataFrame:

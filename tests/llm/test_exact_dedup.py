@@ -71,3 +71,18 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     result = drop_exact_duplicates(docs.select(docs.columns[::-1]))
     assert result.columns == docs.columns[::-1]
     assert bag(result.select(docs.columns)) == bag(expected)
+
+
+def test_only_the_rows_of_a_hot_key_look_up_their_entry(spark):
+    rows = [(doc_id, "common" if doc_id < 50 else f"pair {doc_id // 2}") for doc_id in range(56)]
+    index = build_index(documents(spark, [*rows, (56, "single")]))
+    assert bag(index.hot.select("doc_id")) == bag((doc_id,) for doc_id in range(50))
+    members = sorted(sorted(entry.members) for entry in index.entries.collect())
+    assert members == [[], [50, 51], [52, 53], [54, 55], [56]]
+
+
+def test_an_id_with_a_hot_and_a_rare_text_is_in_both_groups(spark):
+    rows = [*((doc_id, "common") for doc_id in range(20)), (3, "rare"), (30, "ra re"), (4, "own")]
+    found = exact_duplicates(documents(spark, rows)).select("doc_id", "keep_id", "group_size")
+    common = [(doc_id, 0, 20) for doc_id in range(20)]
+    assert bag(found) == bag([*common, (3, 30, 2), (30, 30, 2), (4, 4, 1)])
