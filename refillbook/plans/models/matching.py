@@ -9,6 +9,9 @@ A logistic model then weighs the clues for and against each candidate, and how f
 apart. It learns from the claims themselves: some receipts are set aside, seen as a list or the
 store would see them, now and then with a mistyped name, and matched against the rest, where their
 member number tells whether a candidate is right.
+
+No clue tells a mistyped name from a stranger with a similar one at the same hospital. Staff settle
+such pairs in reviews, which overrule the model.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +21,7 @@ from refillbook.functions.names import nfkc
 from refillbook.operators.joins import skew_join
 from refillbook.operators.similarity import one_edit_keys
 from refillbook.plans.models.linear import fit_probability
+from refillbook.plans.models.reviews import person_key, staff_verdicts
 from refillbook.plans.patients.identity import insured_receipts, with_cluster
 from refillbook.session import concurrently
 from refillbook.sources import inputs
@@ -165,10 +169,23 @@ def _practice_candidates(known: DataFrame) -> DataFrame:
     return candidates(seen, known.filter(~F.col("set_aside")))
 
 
+def _overruled(scored: DataFrame, persons: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Strike the candidates that staff judged, and add those that they confirmed as certain."""
+    judged = skew_join(
+        scored.withColumn("person", person_key()), verdicts, ["person", "candidate"], "left"
+    )
+    undecided = judged.withColumn("candidate", F.when(F.isnull("is_same"), F.col("candidate")))
+    keyed = persons.select(*_RECORD, person_key().alias("person"))
+    confirmed = skew_join(keyed, verdicts.filter("is_same"), ["person"]).withColumns(
+        {"probability": F.lit(1.0), "matched_by": F.lit("staff")}
+    )
+    return undecided.select(confirmed.columns).union(confirmed)
+
+
 def _best_matches(scored: DataFrame, min_probability: float) -> DataFrame:
     """One row per person with the likeliest candidate as ``match``, if it is likely enough."""
     is_likely = F.col("candidate").isNotNull() & (F.col("probability") >= min_probability)
-    match = F.max(F.when(is_likely, F.struct("probability", "candidate")))
+    match = F.max(F.when(is_likely, F.struct("probability", "matched_by", "candidate")))
     return scored.groupBy(*_RECORD).agg(match.alias("match"))
 
 
@@ -191,6 +208,7 @@ def run_patient_matching(
     store: Source,
     output: str,
     min_probability: float = 0.5,
+    reviews: Source | None = None,
 ) -> JobResult:
     """Give every person in claims, lists and store a ``patient_id``, and write them as ``persons``.
 
@@ -198,6 +216,10 @@ def run_patient_matching(
     normal name and birth date, or without one in normal name and hospital. Claims without a member
     number are settled first, so that lists and the store are matched to their patients too. Reports
     precision and recall on the receipts that were set aside from held-out patients.
+
+    ``reviews`` of a person in a list or the store against one in the claims overrule the model, and
+    a match that they confirm is ``matched_by`` staff. A person whose candidate they reject goes to
+    the next likeliest, or stays unmatched.
     """
     records = stage(
         person_records(
@@ -218,22 +240,30 @@ def run_patient_matching(
     is_right = F.col("candidate") == F.col("patient")
     probability, weights = fit_probability(examples, _features(), is_right)
 
+    def scored(cases: DataFrame) -> DataFrame:
+        return cases.withColumns({"probability": probability, "matched_by": F.lit("model")})
+
     def best_matches(cases: DataFrame) -> DataFrame:
-        return _best_matches(cases.withColumn("probability", probability), min_probability)
+        return _best_matches(cases, min_probability)
 
     def settled(cases: DataFrame) -> DataFrame:
         hospital = F.when(F.isnull("birth"), F.col("hospital")).alias("hospital")
         own_id = F.md5(F.to_json(F.struct("normal_name", "birth", hospital)))
         return best_matches(cases).withColumn("patient", F.coalesce("match.candidate", own_id))
 
-    uninsured = stage(settled(uninsured_cases))
+    uninsured = stage(settled(scored(uninsured_cases)))
     patients = known.unionByName(uninsured, allowMissingColumns=True)
-    matched = uninsured.union(settled(candidates(unknown.filter(~is_claim), patients))).select(
+    written = unknown.filter(~is_claim)
+    written_cases = scored(candidates(written, patients))
+    if reviews is not None:
+        verdicts = staff_verdicts(inputs.any_table(spark, reviews, "person_reviews"), patients)
+        written_cases = _overruled(written_cases, written, stage(verdicts))
+    matched = uninsured.union(settled(written_cases)).select(
         "source",
         *PERSON,
         F.col("patient").alias("patient_id"),
         "mentions",
-        F.when(F.isnull("match"), "nothing").otherwise("model").alias("matched_by"),
+        F.coalesce("match.matched_by", F.lit("nothing")).alias("matched_by"),
         "match.probability",
     )
     insured = known.groupBy("source", *PERSON, F.col("patient").alias("patient_id")).agg(
@@ -245,7 +275,7 @@ def run_patient_matching(
     persons, quality = concurrently(
         spark,
         lambda: run.write("persons", insured.unionByName(matched)),
-        lambda: _held_out_quality(best_matches(practice.filter(is_held_out)), known),
+        lambda: _held_out_quality(best_matches(scored(practice.filter(is_held_out))), known),
     )
     run.note(**quality, weights=weights)
     return run.finish(persons.rows)

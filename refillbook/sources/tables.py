@@ -28,6 +28,9 @@ OUTBOUND_FIELDS = tuple(
     "c14 c15 c16 c17".split()
 )
 
+# The values by which a review names each of its two persons.
+REVIEW_SIDE = ("source", "person_name", "hospital", "birth")
+
 
 def text_schema(names: tuple[str, ...]) -> str:
     """A schema of text columns."""
@@ -52,6 +55,8 @@ SCHEMAS = {
     "store_requests": "request_id long, lookup string, table_key string, next_date string, "
     "cz_date string, person_name string, hospital string, medicine string",
     "dump_lines": "line_no long, line_text string",
+    "person_reviews": "review_id long, reviewed_on date, verdict string, "
+    + text_schema(tuple(f"{name}_{side}" for side in "ab" for name in REVIEW_SIDE)),
 }
 
 
