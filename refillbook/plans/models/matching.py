@@ -53,6 +53,7 @@ NEAR_CLUES = {"near_name_at_hospital": "hospital", "near_name_at_pharmacy": "pha
 
 _NAME_FORMS = ("normal_name", "given_name")
 _RECORD = ("source", *PERSON, "patient", "mentions", *_NAME_FORMS)
+_HOLDER = ("patient", *_NAME_FORMS, "birth", "sex", "pharmacy_id", "hospital")
 _KINDS = (*CLUES, *NEAR_CLUES)
 
 
@@ -91,8 +92,8 @@ def person_records(lines: DataFrame, lists: DataFrame, items: DataFrame) -> Data
     return _with_name_forms(counted.agg(F.count("*").alias("mentions")))
 
 
-def _with_clues(persons: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``clue``, a hash, of each ``kind`` that a person has all the values for."""
+def _clues_by_kind() -> list[Column]:
+    """For each kind, the hashes of a person's clues, or null if one of its values is missing."""
     exact = [
         F.when(F.concat(*fields).isNotNull(), F.array(F.xxhash64(*fields)))
         for fields in CLUES.values()
@@ -101,45 +102,91 @@ def _with_clues(persons: DataFrame, *columns: str) -> DataFrame:
         F.when(F.isnotnull(place), one_edit_keys("normal_name", F.col(place)))
         for place in NEAR_CLUES.values()
     ]
-    by_kind = persons.select(*columns, F.posexplode(F.array(*exact, *near)).alias("kind", "clues"))
+    return [*exact, *near]
+
+
+def _with_clues(persons: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``clue``, a hash, of each ``kind`` that a person has all the values for."""
+    clues = F.posexplode(F.array(*_clues_by_kind())).alias("kind", "clues")
+    by_kind = persons.select(*columns, clues)
     return by_kind.select(*columns, "kind", F.explode("clues").alias("clue"))
 
 
-def candidates(persons: DataFrame, known: DataFrame) -> DataFrame:
-    """Each person once per ``candidate`` among the ``known`` that a clue points to, or with null.
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give the rows numbers that rise in their order. They are staged, so that the numbers hold."""
+    return stage(rows.withColumn(name, F.monotonically_increasing_id()))
+
 
-    ``pointers`` lists the clues that point to the candidate, with the distance of the names.
-    ``kinds`` and ``shared_kinds`` have a bit for each kind of clue that the person has, and for
-    each that several patients share.
+def _pointers(persons: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per ``person_no``: the ``pointers`` to sole owners of clues, and the ``shared_kinds``.
+
+    A person has about twenty clues, so these are shuffled with numbers only, and the texts are
+    fetched once per holder that is pointed to. ``holder_no`` must rise with a patient's names.
     """
-    first, last = F.min("patient"), F.max("patient")
+    is_owned = F.min("patient_hash") == F.max("patient_hash")
+    hashed = holders.withColumn("patient_hash", F.xxhash64("patient"))
     owners = (
-        _with_clues(known, "patient", "normal_name")
+        _with_clues(hashed, "patient_hash", "holder_no")
         .groupBy("clue", "kind")
-        .agg(F.when(first == last, first).alias("owner"), F.min("normal_name").alias("owner_name"))
+        .agg(F.when(is_owned, F.min("holder_no")).alias("holder_no"))
+    )
+    # A shared clue gets a number that no holder has. Nulls would all meet in one task.
+    holder_no = F.coalesce("holder_no", -1 - F.col("person_no")).alias("holder_no")
+    hits = (
+        skew_join(_with_clues(persons, "person_no"), owners, ["clue", "kind"])
+        .groupBy("person_no", holder_no)
+        .agg(F.expr("bit_or(shiftleft(1, kind)) AS kinds"))
     )
-    longer = F.greatest(F.length("normal_name"), F.length("owner_name"), F.lit(1))
-    distance = (F.levenshtein("normal_name", "owner_name") / longer).alias("distance")
-    pointer = F.when(F.isnotnull("owner"), F.struct("kind", "owner", distance))
-    kind_bit = F.expr("shiftleft(1, kind)")
-    is_shared = F.isnull("owner") & F.isnotnull("owner_name")
+    names = holders.selectExpr("holder_no", "patient AS owner", "normal_name AS owner_name")
+    pointer = F.when(F.isnotnull("owner"), F.struct("kinds", "owner", "owner_name"))
     return (
-        skew_join(_with_clues(persons, *_RECORD), owners, ["clue", "kind"], "left")
-        .groupBy(*_RECORD)
+        skew_join(hits, names, ["holder_no"], "left")
+        .groupBy("person_no")
         .agg(
-            F.collect_set(pointer).alias("pointers"),
-            F.bit_or(kind_bit).alias("kinds"),
-            F.bit_or(F.when(is_shared, kind_bit).otherwise(0)).alias("shared_kinds"),
+            F.collect_list(pointer).alias("pointers"),
+            F.bit_or(F.when(F.isnull("owner"), F.col("kinds"))).alias("shared_kinds"),
         )
+    )
+
+
+def candidates(persons: DataFrame, known: DataFrame) -> DataFrame:
+    """Each person once per ``candidate`` among the ``known`` that a clue points to, or with null.
+
+    ``kinds``, ``shared_kinds`` and ``kinds_for`` have a bit for each kind of clue that the person
+    has, that several patients share, and that points to the candidate. Each clue stands for the
+    first of the candidate's names that has it, and ``name_distance`` is to the nearest of these.
+    """
+    sought, holders = concurrently(
+        persons.sparkSession,
+        lambda: _numbered(persons.select(*_RECORD).distinct(), "person_no"),
+        lambda: _numbered(known.select(*_HOLDER).orderBy(*_HOLDER), "holder_no"),
+    )
+
+    def distance(to: Column) -> Column:
+        longer = F.greatest(F.length("normal_name"), F.length(to["owner_name"]), F.lit(1))
+        return F.levenshtein("normal_name", to["owner_name"]) / longer
+
+    kinds = sum(clues.isNotNull().cast("int") * 2**n for n, clues in enumerate(_clues_by_kind()))
+    own = F.filter("pointers", lambda to: to["owner"] == F.col("candidate"))
+    kinds_for = F.aggregate(own, F.lit(0), lambda bits, to: bits.bitwiseOR(to["kinds"]))
+    return (
+        sought.join(_pointers(sought, holders), "person_no", "left")
         .withColumn("candidate", F.explode_outer(F.array_distinct("pointers.owner")))
-        .withColumn("pointers", F.filter("pointers", lambda to: to["owner"] == F.col("candidate")))
+        .select(
+            *_RECORD,
+            "candidate",
+            kinds.alias("kinds"),
+            F.zeroifnull("shared_kinds").alias("shared_kinds"),
+            kinds_for.alias("kinds_for"),
+            F.array_min(F.transform(own, distance)).alias("name_distance"),
+        )
     )
 
 
 def _features() -> dict[str, Column]:
-    features = {"name_distance": F.array_min("pointers.distance")}
+    features = {"name_distance": F.col("name_distance")}
     for number, kind in enumerate(_KINDS):
-        speaks_for = F.array_contains("pointers.kind", number)
+        speaks_for = F.expr(f"bit_get(kinds_for, {number}) = 1")
         is_telling = F.expr(f"bit_get(kinds & ~shared_kinds, {number}) = 1")
         features |= {f"{kind}_for": speaks_for, f"{kind}_against": is_telling & ~speaks_for}
     return features

@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out rows, and never look into the future."""
 
+import re
 from collections import defaultdict
 from datetime import date
 from unicodedata import normalize
@@ -208,6 +209,43 @@ def test_a_hot_name_at_a_hot_hospital_gives_few_candidates(spark):
     assert bag(found) == bag((str(n), str(n)) for n in range(3000))
 
 
+def named_persons(spark, *rows):
+    """Persons of whom only a name, a birth date and the patient are known."""
+    return frame(spark, rows, "person_name string, birth string, patient string").selectExpr(
+        "*",
+        "'claims' AS source",
+        "'1' AS sex",
+        "1L AS pharmacy_id",
+        "string(NULL) AS hospital",
+        "1L AS mentions",
+        "person_name AS normal_name",
+        "person_name AS given_name",
+    )
+
+
+def test_clues_are_shuffled_without_the_texts_of_their_persons(spark, capsys):
+    persons = named_persons(spark, ("abc", "1", "P1"), ("abd", "2", "P2"))
+    matching.candidates(persons, persons).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*clue#.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"(name|hospital|patient|owner)#", "".join(shuffled))
+
+
+def test_a_clue_stands_for_the_first_name_of_its_owner_that_has_it(spark):
+    known = named_persons(
+        spark, ("wxyz", "1", "P1"), ("abcd", "1", "P1"), ("mm", "2", "P2"), ("mm", "3", "P3")
+    )
+    sought = [("wxyq", "1"), ("wxcq", "1"), ("wxcq", "1"), ("mm", None), ("mm", "3"), ("k", "9")]
+    found = matching.candidates(named_persons(spark, *sought), known)
+    shown = found.selectExpr("person_name", "candidate", "name_distance", "shared_kinds > 0")
+    assert bag(shown) == {
+        ("wxyq", "P1", 0.25, False): 1,
+        ("wxcq", "P1", 0.75, False): 1,
+        ("mm", None, None, True): 1,
+        ("mm", "P3", 0.0, True): 1,
+        ("k", None, None, False): 1,
+    }
+
+
 def test_the_forecast_is_fitted_on_however_few_examples_there_are(spark):
     schema = ", ".join(f"{name} double" for name in [*demand._LEVEL_WEIGHTS, "actual_amount"])
     one = demand.fit_weights(frame(spark, [(0, 2, 0, 0, 6)], schema))
