@@ -24,8 +24,9 @@ from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.numbers import read_amount, read_code, read_days
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far, running_totals
-from refillbook.operators.partitions import shuffle_partitions, spread
+from refillbook.operators.partitions import shuffle_partitions, sized_shuffle, spread
 from refillbook.sources.scratch import stage, stage_measured
+from refillbook.sources.tables import observed
 
 STRIP_SETTING = "spark.refillbook.stripLines"
 DEFAULT_STRIP_LINES = 16_384
@@ -156,14 +157,15 @@ class Claims(ABC):
 class _SectionedClaims(Claims):
     """Records partitioned by section, so that no step within a receipt needs a shuffle."""
 
-    def __init__(self, sectioned: DataFrame):
+    def __init__(self, sectioned: DataFrame, line_count: int):
         so_far = "PARTITION BY file_id, section ORDER BY line_no ROWS UNBOUNDED PRECEDING"
         labels = {
             name: F.expr(f"max_by({value}, if({opens}, line_no, NULL)) OVER ({so_far})")
             for opens, values in _headers(sectioned.drop("section"))
             for name, value in values.items()
         }
-        super().__init__(_with_record_fields(sectioned.repartition(*_SECTION)).withColumns(labels))
+        dealt = sized_shuffle(sectioned, line_count, *_SECTION)
+        super().__init__(_with_record_fields(dealt).withColumns(labels))
 
     def with_receipt_values(self, rows, keys, **aggregates):
         group = Window.partitionBy(*_SECTION, "re_line", *keys)
@@ -301,8 +303,8 @@ def _headers(lines: DataFrame) -> list[tuple[str, dict[str, str]]]:
     ]
 
 
-def _section_cuts(lines: DataFrame) -> DataFrame:
-    """One row per strip that follows another in its file, or that ``is_long``.
+def _strips(lines: DataFrame) -> DataFrame:
+    """One row per strip of a file, with its ``line_count`` and whether it ``is_long``.
 
     Lines before ``cut_line`` belong to the section of ``earlier_strip``. A strip is long if its
     section has run on for more than a strip's worth of lines without an RE line, or if an eighth
@@ -328,20 +330,27 @@ def _section_cuts(lines: DataFrame) -> DataFrame:
         )
         .withColumn("earlier_strip", F.coalesce(last_cut_strip, F.first("strip").over(in_file)))
         .withColumn("is_long", (overhang > length) | (F.col("closed_lines") > 8 * part))
-        .filter("strip > earlier_strip OR is_long")
-        .select("file_id", "strip", "cut_line", "earlier_strip", "is_long")
     )
 
 
+def _section_cuts(strips: DataFrame) -> DataFrame:
+    """The strips that follow another in their file, or that are long."""
+    cuts = strips.filter("strip > earlier_strip OR is_long")
+    return cuts.select("file_id", "strip", "cut_line", "earlier_strip", "is_long")
+
+
 def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ", "IY")) -> Claims:
     """Segment the RE lines and the lines of the given record types; all lines for ``None``.
 
     ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. They are scanned right away to find
-    the cuts. Spark broadcasts these if their staged size allows, else it shuffles.
+    the cuts. Spark broadcasts these if their staged size allows, else it shuffles. The same scan
+    counts the lines, and their number sets that of the tasks.
     """
     if record_types is not None:
         lines = lines.filter(is_record("RE", *record_types))
-    cuts, _, found = stage_measured(_section_cuts(lines), long_strips=F.count_if("is_long"))
+    strips, counted = observed(_strips(lines), lines=F.sum("line_count"))
+    cuts, _, found = stage_measured(_section_cuts(strips), long_strips=F.count_if("is_long"))
+    line_count = counted.get["lines"] or 0
     section = "if(line_no >= cut_line, strip, coalesce(earlier_strip, strip)) AS section"
     sectioned = (
         lines.withColumn("strip", strip_of(lines.sparkSession))
@@ -349,12 +358,12 @@ def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ",
         .selectExpr(*lines.columns, section)
     )
     if not found["long_strips"]:
-        return _SectionedClaims(sectioned)
+        return _SectionedClaims(sectioned, line_count)
 
     reached = F.explode(F.array("earlier_strip", "strip")).alias("section")
     oversized = stage(cuts.filter("is_long").select("file_id", reached).distinct())
     return _MixedClaims(
-        _SectionedClaims(skew_join(sectioned, oversized, _SECTION, "left_anti")),
+        _SectionedClaims(skew_join(sectioned, oversized, _SECTION, "left_anti"), line_count),
         _SplitClaims(stage(skew_join(sectioned, oversized, _SECTION, "left_semi").drop("section"))),
     )
 

@@ -1,10 +1,18 @@
 """Deal rows out ahead of steps whose cost is not in the size of their input.
 
-Spark sizes tasks by input bytes, and would leave such steps to a few of them.
+Spark sizes tasks by input bytes, and would leave such steps to a few of them. It counts these
+bytes compressed, so a task that sorts its rows may hold thirty times as many in memory.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
+from refillbook.functions.columns import ColumnOrName
+
+TASK_ROWS_SETTING = "spark.refillbook.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
@@ -16,6 +24,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def _tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """The tasks that so many rows need, in full waves; None if the one wave of Spark will do."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    wave = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    waves = ceil(row_count / (task_rows * wave))
+    return waves * wave if waves > 1 else None
+
+
+def sized_shuffle(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``row_count`` rows by key, so that more rows make more tasks, not larger."""
+    tasks = _tasks_for(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def sized_sort(rows: DataFrame, row_count: int, *order: ColumnOrName) -> DataFrame:
+    """Sort about ``row_count`` rows, so that more rows make more tasks, not larger."""
+    if tasks := _tasks_for(rows.sparkSession, row_count):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def task_count(scan: DataFrame) -> int:
     """The number of a scan's splits, but at least one per core."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import month_name
 from refillbook.operators.claims import receipt_headers
 from refillbook.operators.joins import skew_join
+from refillbook.operators.partitions import sized_sort
 from refillbook.plans.claims.repeats import CLAIM_KEY, SUBMISSION_ORDER
 from refillbook.plans.schedule.revision import ArrivalTable, LandedLines, Revision
 from refillbook.plans.schedule.rows import (
@@ -17,6 +18,7 @@ from refillbook.plans.schedule.rows import (
     SCHEDULE_INPUTS,
     SCHEDULE_KEY,
     SCHEDULE_VALUES,
+    in_blocks,
     require_unique_codes,
 )
 from refillbook.session import concurrently
@@ -90,10 +92,11 @@ class ScheduleTable:
             return pending
         numbers = range(len(self.applied), len(self.applied) + len(pending))
         place = F.array_position(F.lit([arrival.month for arrival in pending]), _received_month())
-        self._land(lines.withColumn("arrival", (place + numbers.start - 1).cast("int")), numbers)
+        numbered = lines.withColumn("arrival", (place + numbers.start - 1).cast("int"))
+        self._land(numbered, sum(arrival.line_count for arrival in pending), numbers)
 
         month = self.table.partition.alias("month")
-        changes, _, found = stage_measured(
+        changes, change_count, found = stage_measured(
             self._changes(numbers, master, holidays),
             losses=F.collect_set(F.when(F.col("weight") < 0, F.struct("arrival", month))),
         )
@@ -101,9 +104,10 @@ class ScheduleTable:
         for number, losing_month in found["losses"]:
             rewrites[losing_month].append(number)
         placed = changes.filter(F.col("weight") > 0).select("arrival", *_RECEIPT, month).distinct()
+        by_version = self._rows_by_version(changes, change_count, numbers, rewrites)
         draft, _ = concurrently(
             self.spark,
-            lambda: self.table.draft(self._rows_by_version(changes, numbers, rewrites), "arrival"),
+            lambda: self.table.draft(by_version, "arrival"),
             lambda: self._receipt_months.write(placed.hint("rebalance", "arrival"), numbers),
         )
         for number, arrival in zip(numbers, pending, strict=True):
@@ -134,7 +138,9 @@ class ScheduleTable:
             return lines, _arrivals(lines)
         return lines, offered
 
-    def _land(self, lines: DataFrame, numbers: range) -> None:
+    def _land(self, lines: DataFrame, line_count: int, numbers: range) -> None:
+        # Writing by arrival sorts each task's rows, and a split of the input may have millions.
+        ordered = sized_sort(lines, line_count, "arrival", *_LINE)
         receipts = (
             receipt_headers(lines)
             .withColumnRenamed("line_no", "re_line")
@@ -142,7 +148,7 @@ class ScheduleTable:
         )
         concurrently(
             self.spark,
-            lambda: self._landed.land(lines, numbers),
+            lambda: self._landed.land(ordered, numbers),
             lambda: self._receipts.write(receipts, numbers),
         )
 
@@ -198,21 +204,24 @@ class ScheduleTable:
         return while_counting.unionByName(replaced)
 
     def _rows_by_version(
-        self, changes: DataFrame, numbers: range, rewrites: dict[str, list[int]]
+        self, changes: DataFrame, row_count: int, numbers: range, rewrites: dict[str, list[int]]
     ) -> DataFrame:
         """Each row under the ``arrival`` that adds it, and each that rewrites its month with it."""
         if self.applied:
             earlier = {"arrival": F.lit(numbers.start - 1), "weight": F.lit(1)}
-            changes = changes.unionByName(self.table.read(rewrites).withColumns(earlier))
+            stored = self.table.read(rewrites)
+            changes = changes.unionByName(stored.withColumns(earlier))
+            row_count += stored.count()
         # A late RE line may have moved a row, so its receipt is part of what is withdrawn.
-        history = Window.partitionBy(*SCHEDULE_KEY, "re_line").orderBy("arrival", "weight")
+        history = Window.partitionBy("block", *SCHEDULE_KEY, "re_line").orderBy("arrival", "weight")
         by_month = F.from_json(F.lit(json.dumps(rewrites)), "map<string, array<int>>")
         while_stored = F.filter(
             F.coalesce(by_month[self.table.partition], F.array()),
             lambda number: (number > F.col("arrival")) & (number < F.col("withdrawn_at")),
         )
         return (
-            changes.withColumn("withdrawn_at", F.lead("arrival", 1, numbers.stop).over(history))
+            in_blocks(changes, row_count)
+            .withColumn("withdrawn_at", F.lead("arrival", 1, numbers.stop).over(history))
             .filter(F.col("weight") > 0)
             .withColumn("arrival", F.explode(F.array_append(while_stored, F.col("arrival"))))
             .filter(F.col("arrival") >= numbers.start)

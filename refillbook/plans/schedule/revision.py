@@ -19,7 +19,8 @@ from refillbook.functions.fields import is_record
 from refillbook.operators.claims import strip_by
 from refillbook.operators.joins import skew_join
 from refillbook.operators.ordering import rows_before, rows_so_far
-from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, schedule_rows
+from refillbook.operators.partitions import sized_shuffle
+from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, in_blocks, schedule_rows
 from refillbook.sources.files import child
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.versioned import VersionedTable
@@ -58,10 +59,12 @@ class Revision(NamedTuple):
     """For each new ``arrival``, the ``lines`` of the receipts that it adds lines to.
 
     They are whole receipts, so those of a file and arrival, which share a ``view_no``, read like a
-    claim file of their own. ``landed_in`` is the arrival that brought a line.
+    claim file of their own. ``landed_in`` is the arrival that brought a line. There are no more
+    lines than ``line_bound``.
     """
 
     lines: DataFrame
+    line_bound: int
 
     def views(self) -> DataFrame:
         """Every view as two claim files: 2n for how it is now, 2n + 1 for how it was."""
@@ -80,12 +83,15 @@ class Revision(NamedTuple):
 
         A corrected row is both withdrawn and added.
         """
+        weighted = schedule_rows(self.views(), master, holidays).withColumns(
+            {"weight": F.expr("1 - 2 * (file_id % 2)"), "file_id": F.col("own")}
+        )
         return (
-            schedule_rows(self.views(), master, holidays)
-            .withColumns({"weight": F.expr("1 - 2 * (file_id % 2)"), "file_id": F.col("own")})
-            .groupBy("arrival", *SCHEDULE_COLUMNS, "re_line")
+            in_blocks(weighted, self.line_bound)
+            .groupBy("block", "arrival", *SCHEDULE_COLUMNS, "re_line")
             .agg(F.sum("weight").alias("weight"))
             .filter(F.col("weight") != 0)
+            .drop("block")
         )
 
 
@@ -94,6 +100,7 @@ def _strips_to_revise(new: DataFrame, so_far: DataFrame) -> DataFrame:
 
     ``head`` is the receipt that was open where the strip begins. ``revised`` lists which of it and
     the strip's last receipt get a new line in any strip. Only these two reach into other strips.
+    For ``line_count``, an extent that was stored without one is taken to have no gaps.
     """
     known = so_far.withColumnRenamed("arrival", "landed_in")
     strips = (
@@ -106,6 +113,7 @@ def _strips_to_revise(new: DataFrame, so_far: DataFrame) -> DataFrame:
             F.expr("min(first_re) FILTER (WHERE landed_in < arrival) AS first_re"),
             F.expr("max(last_re) FILTER (WHERE landed_in < arrival) AS last_re"),
             F.collect_set("landed_in").alias("landings"),
+            F.expr("sum(coalesce(line_count, last_line - first_line + 1)) AS line_count"),
         )
     )
     in_file = Window.partitionBy(*_FILE)
@@ -117,7 +125,7 @@ def _strips_to_revise(new: DataFrame, so_far: DataFrame) -> DataFrame:
         strips.withColumn("head", F.coalesce(last_re_before, F.lit(_PREAMBLE)))
         .selectExpr("*", ends)
         .withColumn("gains", F.max("gains").over(Window.partitionBy(*_FILE, "receipt")))
-        .groupBy(*_STRIP, "head", "first_new", "first_re", "landings")
+        .groupBy(*_STRIP, "head", "first_new", "first_re", "landings", "line_count")
         .agg(F.collect_set(F.when(F.col("gains"), F.col("receipt"))).alias("revised"))
         .filter("first_new IS NOT NULL OR size(revised) > 0")
         .withColumn("view_no", F.monotonically_increasing_id())
@@ -125,13 +133,14 @@ def _strips_to_revise(new: DataFrame, so_far: DataFrame) -> DataFrame:
     )
 
 
-def _in_gaining_receipts(lines: DataFrame) -> DataFrame:
+def _in_gaining_receipts(lines: DataFrame, line_bound: int) -> DataFrame:
     """Of the lines of strips that held several receipts, those whose receipt gets a new line."""
     is_new = F.col("landed_in") == F.col("arrival")
     so_far = rows_so_far(Window.partitionBy(*_STRIP).orderBy("line_no"))
     last_re = F.max(F.when(is_record("RE") & ~is_new, F.col("line_no"))).over(so_far)
     return (
-        lines.withColumn("receipt", F.coalesce(last_re, "head"))
+        sized_shuffle(lines, line_bound, *_STRIP)
+        .withColumn("receipt", F.coalesce(last_re, "head"))
         .withColumn("gains", F.max(is_new).over(Window.partitionBy(*_STRIP, "receipt")))
         .filter("gains OR array_contains(revised, receipt)")
     )
@@ -160,6 +169,7 @@ class LandedLines:
                 F.max("line_no").alias("last_line"),
                 F.min(re_line).alias("first_re"),
                 F.max(re_line).alias("last_re"),
+                F.count("*").alias("line_count"),
             )
         )
         self._extents.write(extents, arrivals)
@@ -168,7 +178,11 @@ class LandedLines:
     def revision(self, arrivals: range) -> Revision:
         """What each of some landed arrivals may change, given only the arrivals before it."""
         extents = self._extents.read(arrivals), self._extents.read(range(arrivals.stop))
-        strips, _, found = stage_measured(_strips_to_revise(*extents), divided=F.count("first_re"))
+        strips, _, found = stage_measured(
+            _strips_to_revise(*extents),
+            lines=F.zeroifnull(F.sum("line_count")),
+            divided=F.sum(F.when(F.isnotnull("first_re"), F.col("line_count"))),
+        )
         needed = [number for (number,) in strips.select(F.explode("landings")).distinct().collect()]
         landed = self._in_strips(needed).withColumnRenamed("arrival", "landed_in")
 
@@ -178,9 +192,9 @@ class LandedLines:
 
         lines = lines_where("first_re IS NULL").select(*_REVISED_LINE)
         if found["divided"]:
-            picked = _in_gaining_receipts(lines_where("first_re IS NOT NULL"))
+            picked = _in_gaining_receipts(lines_where("first_re IS NOT NULL"), found["divided"])
             lines = lines.union(stage(picked.select(*_REVISED_LINE)))
-        return Revision(lines)
+        return Revision(lines, found["lines"])
 
     def _in_strips(self, arrivals: Iterable[int]) -> DataFrame:
         return self.lines.read(arrivals).withColumn("strip", strip_by(_STRIP_LINES))

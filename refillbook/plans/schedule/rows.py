@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import slash_text
 from refillbook.operators.calendar import GRACE_DAYS, with_open_day
 from refillbook.operators.claims import segment
+from refillbook.operators.partitions import sized_shuffle
 from refillbook.sources.claim_files import PAYERS
 
 SCHEDULE_KEY = ("file_id", "cz_line", "iy_line")
@@ -65,6 +66,15 @@ def schedule_rows(lines: DataFrame, master: DataFrame, holidays: DataFrame) -> D
     return schedule_outcomes(lines, master, holidays).filter(F.col("iy_line").isNotNull())
 
 
+def in_blocks(rows: DataFrame, row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` schedule rows by a ``block`` of at most 16,384 keys.
+
+    Neighbouring rows repeat their names, so they compress better together than dealt out singly.
+    """
+    block = F.expr("xxhash64(file_id, shiftright(cz_line, 7), shiftright(iy_line, 7))")
+    return sized_shuffle(rows.withColumn("block", block), row_count, "block")
+
+
 def source_order() -> list[Column | str]:
     """The order of the claims: the first payer before the others, then file, event, drug line."""
     return [F.col("payer") != PAYERS[0], *SCHEDULE_KEY]
