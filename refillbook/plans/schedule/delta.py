@@ -56,10 +56,11 @@ def write_person_day_delta(
     run: Run, outcomes: DataFrame, stored_on: DayLookup, exclude: str
 ) -> DataFrame:
     """Write the whole schedule and its new rows, and return the new rows read back."""
-    schedule, days = write_outcomes(run, outcomes, rows_after_exclusion=~is_excluded(exclude))
+    schedule = write_outcomes(run, outcomes, rows_after_exclusion=~is_excluded(exclude))
 
     def write_new_rows() -> DataFrame:
-        new_rows = run.write("new_rows", new_person_days(schedule, stored_on(days), exclude)).rows
+        found = new_person_days(schedule.rows, stored_on(schedule.days), exclude)
+        new_rows = run.write("new_rows", found).rows
         write_sheet(run, "new_rows_csv", new_rows, sheet_order())
         return new_rows
 

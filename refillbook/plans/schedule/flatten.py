@@ -28,13 +28,14 @@ from refillbook.sources.tables import tables, write_table
 
 
 class Schedule(NamedTuple):
-    """Written schedule rows, and their distinct dispensing days as yyyy/MM/dd.
+    """Written schedule rows, their distinct dispensing days as yyyy/MM/dd, and their number.
 
     Era dates span about 75,000 days, so the days are few however many rows there are.
     """
 
     rows: DataFrame
     days: list[str]
+    row_count: int
 
 
 def open_outcomes(
@@ -74,18 +75,20 @@ def write_outcomes(run: Run, outcomes: DataFrame, **counts: Column) -> Schedule:
         flat_rows=F.count_if(is_scheduled),
         **{name: F.count_if(is_scheduled & condition) for name, condition in counts.items()},
     )
-    schedule = Schedule(rows.filter(is_scheduled).select(*columns), figures.pop("days"))
+    scheduled = rows.filter(is_scheduled).select(*columns)
+    schedule = Schedule(scheduled, figures.pop("days"), figures["flat_rows"])
     run.note(outcomes=row_count, **figures)
     return schedule
 
 
-def write_schedule_csv(run: Run, schedule: DataFrame) -> None:
+def write_schedule_csv(run: Run, schedule: Schedule) -> None:
     """Write the whole schedule for the sheet, in the order of the claims."""
     write_sheet(
         run,
         "schedule_csv",
-        schedule,
+        schedule.rows,
         source_order(),
+        row_count=schedule.row_count,
         total_amount=point_decimal_text("total_amount"),
         **{name: dash_text(name) for name in SCHEDULE_DATES},
     )
@@ -106,9 +109,9 @@ def run_flatten(
     """
     outcomes = open_outcomes(spark, claims, master, holidays, claim_file_name)
     run = Run(spark, output)
-    schedule = write_outcomes(run, outcomes).rows
+    schedule = write_outcomes(run, outcomes)
     write_schedule_csv(run, schedule)
-    return run.finish(schedule)
+    return run.finish(schedule.rows)
 
 
 def claims_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from refillbook.functions import shift_jis
 from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import skew_join
+from refillbook.operators.partitions import sized_sort
 from refillbook.sources.csv_records import read_shift_jis_csv
 from refillbook.sources.runs import Run
 from refillbook.sources.scratch import stage_measured
@@ -39,13 +40,15 @@ def write_sheet(
     order: Sequence[ColumnOrName],
     folders: Sequence[str] = (),
     numbered: bool = False,
+    row_count: int = 0,
     **formats: Column,
 ) -> int:
     """Write rows in the given order as sheet files of a run, and return how many there are.
 
     ``formats`` gives the text of typed fields, and fields that the rows lack stay empty. Each value
     of the ``folders`` columns, with which the order must begin, gets a folder of its own. With
-    ``numbered``, ``row_no`` follows as an eleventh field.
+    ``numbered``, ``row_no`` follows as an eleventh field. A ``row_count``, which may be rough,
+    keeps the tasks of a large sort small.
 
     A character that the charset lacks is spelled by its number, which the readers undo. Rows with
     such a spelling are counted as ``<name>_escaped`` and, if there are any, written there too.
@@ -61,7 +64,7 @@ def write_sheet(
     with shift_jis.shift_jis_enabled(run.spark):
         needs_escape = shift_jis.needs_escape(F.concat_ws(",", *free_text))
         ordered, observation = observed(
-            rows.orderBy(*order).withColumn("_is_plain", ~needs_escape),
+            sized_sort(rows, row_count, *order).withColumn("_is_plain", ~needs_escape),
             escaped=F.count_if(~is_plain),
         )
         sheet = ordered.select(*texts.values(), *further).toDF(*SHEET_HEADER, *further)

@@ -1,5 +1,8 @@
 """More claims make more tasks rather than larger ones, and the results stay the same."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +10,9 @@ from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims
 from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
+from refillbook.sources.runs import Run
 from refillbook.sources.tables import table, tables
-from tests.helpers import bag, defined_rows
+from tests.helpers import bag, defined_rows, read_csv_parts
 
 
 @pytest.fixture
@@ -45,6 +49,7 @@ def largest_share(rows):
     "name",
     [
         "schedule_table_refresh",
+        "claims_flatten",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -57,3 +62,37 @@ def test_schedule_changes_are_summed_in_tasks_of_bounded_size(spark, odd_dir, sm
     landed = LandedLines(spark, output)
     landed.land(lines.withColumn("arrival", F.expr("int(pmod(line_no, 2))")), range(2))
     assert largest_share(landed.revision(range(2)).schedule_changes(master, holidays)) < 1 / 3
+
+
+@pytest.fixture
+def run_folders(monkeypatch):
+    """A list that gets the folder of every run that finishes."""
+    folders, finish = [], Run.finish
+
+    def recording(run, rows):
+        folders.append(Path(urlparse(run.folder).path))
+        return finish(run, rows)
+
+    monkeypatch.setattr(Run, "finish", recording)
+    return folders
+
+
+def sheets_in(folder):
+    parents = {part.parent for part in folder.rglob("part-*")}
+    return {parent.name: read_csv_parts(parent) for parent in parents}
+
+
+@pytest.mark.parametrize(
+    ("name", "sheet"),
+    [
+        ("claims_flatten", "schedule_csv"),
+    ],
+)
+def test_sheets_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, run_folders, name, sheet):
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1"}):
+        row_count = all_queries()[name](spark, odd_dir).count()
+        with session_options(spark, {"spark.refillbook.taskRows": str(row_count // 4)}):
+            all_queries()[name](spark, odd_dir)
+    whole, divided = (folder / sheet for folder in run_folders)
+    assert sheets_in(divided) == sheets_in(whole)
+    assert len(list(divided.rglob("part-*"))) >= len(list(whole.rglob("part-*"))) + 2
