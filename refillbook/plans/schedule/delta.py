@@ -60,8 +60,8 @@ def write_person_day_delta(
 
     def write_new_rows() -> DataFrame:
         found = new_person_days(schedule.rows, stored_on(schedule.days), exclude)
-        new_rows = run.write("new_rows", found).rows
-        write_sheet(run, "new_rows_csv", new_rows, sheet_order())
+        new_rows, row_count, _ = run.write("new_rows", found)
+        write_sheet(run, "new_rows_csv", new_rows, sheet_order(), row_count=row_count)
         return new_rows
 
     new_rows, _ = concurrently(run.spark, write_new_rows, lambda: write_schedule_csv(run, schedule))
