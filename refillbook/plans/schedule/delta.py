@@ -123,7 +123,10 @@ def run_day_delta(
     days = run.write("missing_days", missing_days(kept, stored_on(schedule.days))).rows
     new_rows = kept.withColumns(slash_dates()).join(days, "cz_date", "left_semi")
     amount = point_decimal_text("total_amount")
-    written = write_sheet(run, "new_rows_csv", new_rows, sheet_order(), total_amount=amount)
+    (row_count,) = days.agg(F.zeroifnull(F.sum("row_count"))).first()
+    written = write_sheet(
+        run, "new_rows_csv", new_rows, sheet_order(), row_count=row_count, total_amount=amount
+    )
     run.note(new_rows=written)
     return run.finish(new_rows.select(*SCHEDULE_COLUMNS))
 

@@ -51,6 +51,7 @@ def largest_share(rows):
         "schedule_table_refresh",
         "claims_flatten",
         "daily_chain",
+        "delta_by_day",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -88,6 +89,7 @@ def sheets_in(folder):
     [
         ("claims_flatten", "schedule_csv"),
         ("daily_chain", "new_rows_csv"),
+        ("delta_by_day", "new_rows_csv"),
     ],
 )
 def test_sheets_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, run_folders, name, sheet):
