@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import with_group_values
+from refillbook.operators.partitions import sized_sort
 from refillbook.sources.scratch import stage
 
 Fold = Callable[[ColumnOrName], Column]
@@ -67,13 +68,16 @@ def running_totals(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, row_count: int = 0
+) -> DataFrame:
     """Number all rows from 1 in the given order, with one range shuffle.
 
     The sorted rows are staged, so their numbers hold even if a task has to run again.
+    A ``row_count``, which may be rough, keeps the tasks of a large sort small.
     """
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = stage(rows.orderBy(*order).withColumns(marks))
+    ordered = stage(sized_sort(rows, row_count, *order).withColumns(marks))
     rows_earlier = F.sum("_rows").over(rows_so_far(Window.orderBy("_slice"))) - F.col("_rows")
     shifts = (
         ordered.groupBy("_slice")
@@ -87,10 +91,14 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
 
 
 def with_group_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """Number the rows of each non-null key from 1 in the given order, for groups of any size."""
-    numbered = with_position(rows, [*keys, *order], name)
+    numbered = with_position(rows, [*keys, *order], name, row_count)
     return (
         with_group_values(numbered, keys, _start=F.min(name))
         .withColumn(name, F.col(name) - F.col("_start") + 1)

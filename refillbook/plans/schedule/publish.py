@@ -22,11 +22,11 @@ from refillbook.sources.tables import LIST_FIELDS, table, tables
 _PLACE = ("pharmacy_id", "sheet_row")
 
 
-def merged_sheets(lists: DataFrame, new_rows: DataFrame) -> DataFrame:
+def merged_sheets(lists: DataFrame, new_rows: DataFrame, row_count: int = 0) -> DataFrame:
     """Each pharmacy's latest list and its new rows, numbered as ``sheet_row``.
 
     The order is by return day, unreadable ones last, then by name. In a tie the old rows, which
-    are left exactly as staff wrote them, come first.
+    are left exactly as staff wrote them, come first. A rough ``row_count`` sizes the sort.
     """
     old = current_sheets(lists).select("pharmacy_id", "row_no", *LIST_FIELDS)
     new = new_rows.withColumns(dict.fromkeys(STAFF_FIELDS, F.lit("")))
@@ -35,7 +35,7 @@ def merged_sheets(lists: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
     order = [*map(F.asc_nulls_last, ("due_day", "person_name", "row_no")), *SCHEDULE_KEY]
     dated = rows.withColumn("due_day", slash_date("next_date"))
-    numbered = with_group_position(dated, ["pharmacy_id"], order, "sheet_row")
+    numbered = with_group_position(dated, ["pharmacy_id"], order, "sheet_row", row_count)
     return numbered.select(*_PLACE, "origin", *LIST_FIELDS)
 
 
@@ -60,7 +60,8 @@ def run_publish(
     new_rows = load_then_find_new(
         run, claims, master, holidays, lists, store, exclude, claim_file_name
     )
-    sheets = merged_sheets(lists, new_rows)
+    row_count = lists.count() + run.report["new_rows"]
+    sheets = merged_sheets(lists, new_rows, row_count)
     is_kept = F.col("origin") == "list"
     counts = sheets.groupBy("pharmacy_id").agg(
         F.count_if(is_kept).alias("kept_rows"), F.count_if(~is_kept).alias("added_rows")
@@ -68,7 +69,9 @@ def run_publish(
     totals = {name: F.zeroifnull(F.sum(name)) for name in ("kept_rows", "added_rows")}
     concurrently(
         spark,
-        lambda: write_sheet(run, "sheets_csv", sheets, _PLACE, folders=["pharmacy_id"]),
+        lambda: write_sheet(
+            run, "sheets_csv", sheets, _PLACE, folders=["pharmacy_id"], row_count=row_count
+        ),
         lambda: run.write("sheet_counts", counts, **totals),
     )
     return run.finish(sheets)

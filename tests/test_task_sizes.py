@@ -53,6 +53,7 @@ def largest_share(rows):
         "daily_chain",
         "delta_by_day",
         "delta_by_person_day",
+        "sheet_append_sort",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -91,6 +92,7 @@ def sheets_in(folder):
         ("claims_flatten", "schedule_csv"),
         ("daily_chain", "new_rows_csv"),
         ("delta_by_day", "new_rows_csv"),
+        ("sheet_append_sort", "sheets_csv"),
     ],
 )
 def test_sheets_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, run_folders, name, sheet):
