@@ -54,6 +54,7 @@ def largest_share(rows):
         "delta_by_day",
         "delta_by_person_day",
         "sheet_append_sort",
+        "claim_lines_segment",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
