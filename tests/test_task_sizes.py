@@ -55,6 +55,7 @@ def largest_share(rows):
         "delta_by_person_day",
         "sheet_append_sort",
         "claim_lines_segment",
+        "top_drugs_by_hospital",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
