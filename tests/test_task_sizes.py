@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims
+from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
 from refillbook.sources.runs import Run
@@ -105,3 +106,14 @@ def test_sheets_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, run_folders,
     whole, divided = (folder / sheet for folder in run_folders)
     assert sheets_in(divided) == sheets_in(whole)
     assert len(list(divided.rglob("part-*"))) >= len(list(whole.rglob("part-*"))) + 2
+
+
+def in_one_task(spark, report, lines):
+    with session_options(spark, {"spark.refillbook.taskRows": str(lines.count())}):
+        return bag(report(lines))
+
+
+def test_usage_figures_come_from_tasks_of_bounded_size(spark, odd_dir, segmented):
+    lines = table(spark, odd_dir, "claim_lines")
+    assert bag(usage_figures(lines)) == in_one_task(spark, usage_figures, lines)
+    assert largest_share(segmented[0]) < 1 / 3
