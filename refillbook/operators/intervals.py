@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 
 from refillbook.operators.joins import with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far
-from refillbook.operators.partitions import spread
+from refillbook.operators.partitions import sized_shuffle, spread
 
 _CELL_DAYS = 32
 _SPANS_PER_SALT = 128
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int = 0) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], max_gap: int = 0, row_count: int = 0
+) -> DataFrame:
     """Merge a key's spans unless more than ``max_gap`` uncovered days lie between them.
 
     The result has ``span_no``, counted from 1 in time order, ``first_day``, ``last_day`` and
     ``starts``, the number of distinct days on which one of the merged spans began.
+    A ``row_count``, which may be rough, keeps the tasks small where there are many spans.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_day")
     gap = F.datediff("first_day", F.max("last_day").over(rows_before(in_order))) - 1
+    longest = spans.groupBy(*keys, "first_day").agg(F.max("last_day").alias("last_day"))
+    if keys:
+        longest = sized_shuffle(longest, row_count, *keys)
     return (
-        spans.groupBy(*keys, "first_day")
-        .agg(F.max("last_day").alias("last_day"))
-        .withColumn("_opens", F.when(gap <= max_gap, 0).otherwise(1))
+        longest.withColumn("_opens", F.when(gap <= max_gap, 0).otherwise(1))
         .withColumn("span_no", F.sum("_opens").over(rows_so_far(in_order)).cast("int"))
         .groupBy(*keys, "span_no")
         .agg(

@@ -62,7 +62,7 @@ def double_supplies(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Per person, ingredient and two hospitals, the days on which supplies of both were at hand."""
     key = ["person_name", "ingredient"]
     prescribed = ingredient_supplies(lines, master).filter(F.col("hospital_code").isNotNull())
-    per_hospital = stage(merge_spans(prescribed, [*key, "hospital_code"]))
+    per_hospital = stage(merge_spans(prescribed, [*key, "hospital_code"], row_count=lines.count()))
     return (
         span_overlaps(per_hospital, key, "hospital_code")
         .groupBy(*key, "hospital_code_a", "hospital_code_b")

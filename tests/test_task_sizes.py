@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims
+from refillbook.operators.intervals import merge_spans
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
@@ -57,6 +58,7 @@ def largest_share(rows):
         "sheet_append_sort",
         "claim_lines_segment",
         "top_drugs_by_hospital",
+        "duplicate_supply",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -117,3 +119,13 @@ def test_usage_figures_come_from_tasks_of_bounded_size(spark, odd_dir, segmented
     lines = table(spark, odd_dir, "claim_lines")
     assert bag(usage_figures(lines)) == in_one_task(spark, usage_figures, lines)
     assert largest_share(segmented[0]) < 1 / 3
+
+
+def test_spans_are_merged_in_tasks_of_bounded_size(spark):
+    day = "date_add(DATE'2018-04-02', int(id % 3))"
+    spans = spark.range(900).selectExpr("id div 3 AS key", f"{day} first_day", f"{day} last_day")
+    options = {"spark.sql.shuffle.partitions": "1", "spark.refillbook.taskRows": "100"}
+    with session_options(spark, options):
+        merged = merge_spans(spans, ["key"], row_count=900)
+        assert bag(merged.select("span_no", "starts")) == {(1, 3): 300}
+        assert largest_share(merged) < 1 / 3
