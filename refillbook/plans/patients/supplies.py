@@ -74,8 +74,9 @@ def drug_load(lines: DataFrame, heavy_load: int = 6) -> DataFrame:
     """Per person: the most drugs at hand at once, when first, and the days at a heavy load."""
     peak = F.min(F.struct((-F.col("depth")).alias("rank"), "first_day"))
     heavy_days = F.when(F.col("depth") >= heavy_load, _span_days()).otherwise(0)
+    per_drug = merge_spans(supplies(lines), THERAPY, row_count=lines.count())
     return (
-        span_depth(merge_spans(supplies(lines), THERAPY), ["person_name"])
+        span_depth(per_drug, ["person_name"])
         .groupBy("person_name")
         .agg(
             F.max("depth").cast("int").alias("peak_drugs"),

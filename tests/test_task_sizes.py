@@ -1,5 +1,6 @@
 """More claims make more tasks rather than larger ones, and the results stay the same."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,7 +15,7 @@ from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
 from refillbook.sources.runs import Run
 from refillbook.sources.tables import table, tables
-from tests.helpers import bag, defined_rows, read_csv_parts
+from tests.helpers import bag, defined_rows, plan_text, read_csv_parts
 
 
 @pytest.fixture
@@ -59,6 +60,7 @@ def largest_share(rows):
         "claim_lines_segment",
         "top_drugs_by_hospital",
         "duplicate_supply",
+        "concurrent_drug_peak",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -129,3 +131,16 @@ def test_spans_are_merged_in_tasks_of_bounded_size(spark):
         merged = merge_spans(spans, ["key"], row_count=900)
         assert bag(merged.select("span_no", "starts")) == {(1, 3): 300}
         assert largest_share(merged) < 1 / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "concurrent_drug_peak",
+    ],
+)
+def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, name):
+    plan = plan_text(all_queries()[name](spark, odd_dir))
+    by_history = r"hashpartitioning\(person_name#\d+, (?:drug_code|ingredient)#\d+, (\d+)\)"
+    (tasks,) = re.findall(by_history, plan)
+    assert int(tasks) >= 16
