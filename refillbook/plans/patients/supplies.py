@@ -7,6 +7,7 @@ from refillbook.operators.calendar import GRACE_DAYS
 from refillbook.operators.claims import dispensings
 from refillbook.operators.intervals import merge_spans, span_depth, span_overlaps
 from refillbook.operators.ordering import rows_so_far
+from refillbook.operators.partitions import sized_shuffle
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import table, tables
 
@@ -97,10 +98,10 @@ def run_out_dates(lines: DataFrame) -> DataFrame:
     supplied = F.col("supplied")
     unbroken_since = F.date_sub("cz_date", supplied - F.col("supply_days"))
     leftover_days = F.datediff("run_out_date", "cz_date") - F.col("supply_days")
+    per_day = daily_dispensings(lines).groupBy(*THERAPY, "cz_date")
+    fills = per_day.agg(F.max("days").alias("supply_days"))
     return (
-        daily_dispensings(lines)
-        .groupBy(*THERAPY, "cz_date")
-        .agg(F.max("days").alias("supply_days"))
+        sized_shuffle(fills, lines.count(), *THERAPY)
         .withColumn("supplied", F.sum("supply_days").over(so_far).cast("int"))
         .withColumn("run_out_date", F.date_add(F.max(unbroken_since).over(so_far), supplied))
         .withColumn("leftover_days", leftover_days)

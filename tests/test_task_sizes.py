@@ -61,6 +61,7 @@ def largest_share(rows):
         "top_drugs_by_hospital",
         "duplicate_supply",
         "concurrent_drug_peak",
+        "supply_run_out",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -137,6 +138,7 @@ def test_spans_are_merged_in_tasks_of_bounded_size(spark):
     "name",
     [
         "concurrent_drug_peak",
+        "supply_run_out",
     ],
 )
 def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, name):
