@@ -55,7 +55,7 @@ def coverage(lines: DataFrame, master: DataFrame) -> DataFrame:
 
 def episodes(lines: DataFrame, max_gap: int = GRACE_DAYS) -> DataFrame:
     """Each person's use of a drug, cut wherever more than ``max_gap`` days are uncovered."""
-    merged = merge_spans(supplies(lines), THERAPY, max_gap)
+    merged = merge_spans(supplies(lines), THERAPY, max_gap, row_count=lines.count())
     return merged.withColumnsRenamed({"span_no": "episode_no", "starts": "fills"})
 
 

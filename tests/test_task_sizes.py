@@ -62,6 +62,7 @@ def largest_share(rows):
         "duplicate_supply",
         "concurrent_drug_peak",
         "supply_run_out",
+        "therapy_episodes",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -139,6 +140,7 @@ def test_spans_are_merged_in_tasks_of_bounded_size(spark):
     [
         "concurrent_drug_peak",
         "supply_run_out",
+        "therapy_episodes",
     ],
 )
 def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, name):
