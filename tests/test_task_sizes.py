@@ -64,6 +64,7 @@ def largest_share(rows):
         "supply_run_out",
         "therapy_episodes",
         "schedule_spot_check",
+        "claim_line_rejects",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
