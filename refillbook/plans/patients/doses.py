@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from refillbook.operators.claims import drug_lines
 from refillbook.operators.joins import skew_join
 from refillbook.operators.ordering import running_totals
+from refillbook.operators.partitions import sized_shuffle
 from refillbook.plans.patients.supplies import THERAPY, daily_dispensings
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import table
@@ -14,10 +15,9 @@ from refillbook.sources.tables import table
 def changed_doses(lines: DataFrame) -> DataFrame:
     """The days on which a person's largest daily amount of a drug differs from the time before."""
     in_order = Window.partitionBy(*THERAPY).orderBy("cz_date")
+    doses = daily_dispensings(lines).groupBy(*THERAPY, "cz_date").agg(F.max("amount").alias("dose"))
     return (
-        daily_dispensings(lines)
-        .groupBy(*THERAPY, "cz_date")
-        .agg(F.max("amount").alias("dose"))
+        sized_shuffle(doses, lines.count(), *THERAPY)
         .withColumns(
             {
                 "previous_date": F.lag("cz_date").over(in_order),

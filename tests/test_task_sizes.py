@@ -65,6 +65,7 @@ def largest_share(rows):
         "therapy_episodes",
         "schedule_spot_check",
         "claim_line_rejects",
+        "dose_changes",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -143,6 +144,7 @@ def test_spans_are_merged_in_tasks_of_bounded_size(spark):
         "concurrent_drug_peak",
         "supply_run_out",
         "therapy_episodes",
+        "dose_changes",
     ],
 )
 def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, name):
