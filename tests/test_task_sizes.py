@@ -66,6 +66,7 @@ def largest_share(rows):
         "schedule_spot_check",
         "claim_line_rejects",
         "dose_changes",
+        "receipt_resubmissions",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
