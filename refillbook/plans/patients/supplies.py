@@ -46,7 +46,7 @@ def coverage(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Per person and ingredient, the share of days from first to last on which it was at hand."""
     key = ["person_name", "ingredient"]
     return (
-        merge_spans(ingredient_supplies(lines, master), key)
+        merge_spans(ingredient_supplies(lines, master), key, row_count=lines.count())
         .groupBy(*key)
         .agg(*_overall_span(), F.sum(_span_days()).alias("covered_days"))
         .withColumn("coverage", F.col("covered_days") / _span_days())

@@ -67,6 +67,7 @@ def largest_share(rows):
         "claim_line_rejects",
         "dose_changes",
         "receipt_resubmissions",
+        "medication_coverage",
     ],
 )
 def test_claims_are_segmented_in_tasks_of_bounded_size(spark, odd_dir, segmented, name):
@@ -146,6 +147,7 @@ def test_spans_are_merged_in_tasks_of_bounded_size(spark):
         "supply_run_out",
         "therapy_episodes",
         "dose_changes",
+        "medication_coverage",
     ],
 )
 def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, small_tasks, name):
