@@ -11,6 +11,7 @@ from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims
 from refillbook.operators.intervals import merge_spans
 from refillbook.plans.models.segments import usage_figures
+from refillbook.plans.reports.estimates import patients_per_drug
 from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
 from refillbook.sources.runs import Run
@@ -155,3 +156,9 @@ def test_patient_histories_are_sorted_in_tasks_of_bounded_size(spark, odd_dir, s
     by_history = r"hashpartitioning\(person_name#\d+, (?:drug_code|ingredient)#\d+, (\d+)\)"
     (tasks,) = re.findall(by_history, plan)
     assert int(tasks) >= 16
+
+
+def test_patient_sketches_come_from_tasks_of_bounded_size(spark, odd_dir, segmented):
+    lines = table(spark, odd_dir, "claim_lines")
+    assert bag(patients_per_drug(lines)) == in_one_task(spark, patients_per_drug, lines)
+    assert largest_share(segmented[0]) < 1 / 3
