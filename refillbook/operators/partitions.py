@@ -24,11 +24,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _tasks_for(spark: SparkSession, row_count: int) -> int | None:
     """The tasks that so many rows need, in full waves; None if the one wave of Spark will do."""
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     wave = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    waves = ceil(row_count / (task_rows * wave))
+    waves = ceil(row_count / (task_rows(spark) * wave))
     return waves * wave if waves > 1 else None
 
 

@@ -1,12 +1,14 @@
 """Schedule rows: for every dispensing, when the patient is due back and by when at the latest."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.functions.dates import slash_text
 from refillbook.operators.calendar import GRACE_DAYS, with_open_day
 from refillbook.operators.claims import segment
-from refillbook.operators.partitions import sized_shuffle
+from refillbook.operators.partitions import sized_shuffle, task_rows
 from refillbook.sources.claim_files import PAYERS
 
 SCHEDULE_KEY = ("file_id", "cz_line", "iy_line")
@@ -67,11 +69,12 @@ def schedule_rows(lines: DataFrame, master: DataFrame, holidays: DataFrame) -> D
 
 
 def in_blocks(rows: DataFrame, row_count: int) -> DataFrame:
-    """Shuffle about ``row_count`` schedule rows by a ``block`` of at most 16,384 keys.
+    """Shuffle about ``row_count`` schedule rows by a ``block``, at most a sixteenth of a task.
 
     Neighbouring rows repeat their names, so they compress better together than dealt out singly.
     """
-    block = F.expr("xxhash64(file_id, shiftright(cz_line, 7), shiftright(iy_line, 7))")
+    side = max(isqrt(task_rows(rows.sparkSession) // 16), 1)
+    block = F.expr(f"xxhash64(file_id, cz_line div {side}, iy_line div {side})")
     return sized_shuffle(rows.withColumn("block", block), row_count, "block")
 
 
