@@ -24,7 +24,12 @@ from refillbook.functions.fields import is_record, with_fields
 from refillbook.functions.numbers import read_amount, read_code, read_days
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far, running_totals
-from refillbook.operators.partitions import shuffle_partitions, sized_shuffle, spread
+from refillbook.operators.partitions import (
+    keep_splits_small,
+    shuffle_partitions,
+    sized_shuffle,
+    spread,
+)
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import observed
 
@@ -344,13 +349,14 @@ def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ",
 
     ``lines`` needs ``file_id``, ``line_no`` and ``line_text``. They are scanned right away to find
     the cuts. Spark broadcasts these if their staged size allows, else it shuffles. The same scan
-    counts the lines, and their number sets that of the tasks.
+    counts the lines, and their number sets that of the tasks that read and sort them.
     """
     if record_types is not None:
         lines = lines.filter(is_record("RE", *record_types))
     strips, counted = observed(_strips(lines), lines=F.sum("line_count"))
     cuts, _, found = stage_measured(_section_cuts(strips), long_strips=F.count_if("is_long"))
     line_count = counted.get["lines"] or 0
+    keep_splits_small(lines.sparkSession, line_count)
     section = "if(line_no >= cut_line, strip, coalesce(earlier_strip, strip)) AS section"
     sectioned = (
         lines.withColumn("strip", strip_of(lines.sparkSession))

@@ -4,15 +4,20 @@ Spark sizes tasks by input bytes, and would leave such steps to a few of them. I
 bytes compressed, so a task that sorts its rows may hold thirty times as many in memory.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refillbook.functions.columns import ColumnOrName
+from refillbook.session import session_options
 
 TASK_ROWS_SETTING = "spark.refillbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SMALL_SPLIT = "16m"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
@@ -49,6 +54,31 @@ def sized_sort(rows: DataFrame, row_count: int, *order: ColumnOrName) -> DataFra
     return rows.orderBy(*order)
 
 
+def sized_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
+    """Give the shuffles that run within a block the tasks that about ``row_count`` rows need.
+
+    Unlike after :func:`sized_shuffle`, Spark still combines rows before it shuffles them,
+    broadcasts a small side of a join and splits a hot key.
+    """
+    if tasks := _tasks_for(spark, row_count):
+        options = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        return session_options(spark, options)
+    return nullcontext()
+
+
+def keep_splits_small(spark: SparkSession, row_count: int) -> None:
+    """Have many rows read in small splits, unless the session sets their size.
+
+    A task that deals rows out to hundreds of others holds its whole split in memory. The setting
+    stays, because Spark reads it only when a result is computed.
+    """
+    if _tasks_for(spark, row_count) and spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, SMALL_SPLIT)
+
+
 def task_count(scan: DataFrame) -> int:
     """The number of a scan's splits, but at least one per core."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

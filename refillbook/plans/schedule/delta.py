@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.dates import slash_text
 from refillbook.functions.numbers import point_decimal_text, two_decimal_text
 from refillbook.operators.joins import skew_join
+from refillbook.operators.partitions import sized_tasks
 from refillbook.plans.schedule.flatten import open_outcomes, write_outcomes, write_schedule_csv
 from refillbook.plans.schedule.rows import (
     SCHEDULE_COLUMNS,
@@ -59,8 +60,10 @@ def write_person_day_delta(
     schedule = write_outcomes(run, outcomes, rows_after_exclusion=~is_excluded(exclude))
 
     def write_new_rows() -> DataFrame:
-        found = new_person_days(schedule.rows, stored_on(schedule.days), exclude)
-        new_rows, row_count, _ = run.write("new_rows", found)
+        stored = stored_on(schedule.days)
+        found = new_person_days(schedule.rows, stored, exclude)
+        with sized_tasks(run.spark, schedule.row_count + stored.count()):
+            new_rows, row_count, _ = run.write("new_rows", found)
         write_sheet(run, "new_rows_csv", new_rows, sheet_order(), row_count=row_count)
         return new_rows
 

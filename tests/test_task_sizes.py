@@ -5,10 +5,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from refillbook.catalog import all_queries
-from refillbook.operators.claims import STRIP_SETTING, Claims
+from refillbook.operators.claims import STRIP_SETTING, Claims, segment
 from refillbook.operators.intervals import merge_spans
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.reports.estimates import patients_per_drug
@@ -162,3 +163,45 @@ def test_patient_sketches_come_from_tasks_of_bounded_size(spark, odd_dir, segmen
     lines = table(spark, odd_dir, "claim_lines")
     assert bag(patients_per_drug(lines)) == in_one_task(spark, patients_per_drug, lines)
     assert largest_share(segmented[0]) < 1 / 3
+
+
+@pytest.mark.parametrize(("split", "tasks"), [(None, 8), ("1g", 1)])
+def test_many_lines_are_read_in_small_splits_unless_the_session_sets_their_size(
+    spark, odd_dir, small_tasks, output, split, tasks
+):
+    table(spark, odd_dir, "claim_lines").repartition(32).write.parquet(output)
+    setting = "spark.sql.files.maxPartitionBytes"
+    with session_options(spark, {"spark.sql.files.minPartitionNum": "1", setting: split or "1g"}):
+        if split is None:
+            spark.conf.unset(setting)
+        lines = spark.read.parquet(output)
+        segment(lines)
+        assert lines.rdd.getNumPartitions() == tasks
+
+
+@pytest.fixture
+def written_plans(spark, small_tasks, monkeypatch):
+    """A list that gets the plan of every table that is written. No table counts as small."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_text(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+def fewest_tasks(plans, key):
+    """The least number of tasks that any shuffle by a key deals its rows to."""
+    shuffle = rf"Exchange \w+partitioning\(.*\b{key}#.*, (\d+)\), [A-Z]"
+    return min(map(int, re.findall(shuffle, "\n".join(plans))))
+
+
+def test_the_store_is_checked_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    name = "delta_by_person_day"
+    assert bag(all_queries()[name](spark, odd_dir)) == bag(defined_rows(odd_dir, name))
+    assert fewest_tasks(written_plans, "person_name") > 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
