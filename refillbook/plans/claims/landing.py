@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.fields import is_record, raw_fields, with_fields
 from refillbook.operators.claims import RECEIPT_FIELDS, segment, strip_of
 from refillbook.operators.ordering import running_totals
+from refillbook.operators.partitions import sized_tasks
 from refillbook.session import concurrently
 from refillbook.sources import inputs
 from refillbook.sources.claim_files import decode_uploads
@@ -67,7 +68,10 @@ def keyed_records(lines: DataFrame) -> DataFrame:
 def run_segment(spark: SparkSession, claims: Source, output: str) -> JobResult:
     """Write receipts, prescriptions, events and drug lines as four tables that share their keys."""
     values = [name for _, names in _RECORD_TABLES.values() for name in names]
-    records = stage(keyed_records(inputs.claim_lines(spark, claims)).select(*_RECORD_KEY, *values))
+    lines = inputs.claim_lines(spark, claims)
+    keyed = keyed_records(lines).select(*_RECORD_KEY, *values)
+    with sized_tasks(spark, lines.filter(is_record("RE")).count()):
+        records = stage(keyed)
     run = Run(spark, output)
 
     def write(name: str, kind: str, columns: tuple[str, ...]) -> None:

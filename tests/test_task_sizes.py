@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from refillbook.catalog import all_queries
-from refillbook.operators.claims import STRIP_SETTING, Claims, segment
+from refillbook.operators.claims import STRIP_SETTING, Claims, receipt_headers, segment
 from refillbook.operators.intervals import merge_spans
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.reports.estimates import patients_per_drug
@@ -205,3 +205,12 @@ def test_the_store_is_checked_in_tasks_of_bounded_size(spark, odd_dir, written_p
     assert fewest_tasks(written_plans, "person_name") > 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_receipts_are_numbered_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    name = "claim_lines_segment"
+    receipts = receipt_headers(table(spark, odd_dir, "claim_lines")).count()
+    with session_options(spark, {"spark.refillbook.taskRows": str(receipts // 4)}):
+        assert bag(all_queries()[name](spark, odd_dir)) == bag(defined_rows(odd_dir, name))
+    numbering = [plan for plan in written_plans if "AS prescription_seq" in plan]
+    assert fewest_tasks(numbering, "_slice") > 3
