@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refillbook.functions.columns import ColumnOrName
 from refillbook.session import session_options
+from refillbook.sources.scratch import stage
 
 TASK_ROWS_SETTING = "spark.refillbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
@@ -69,6 +70,14 @@ def sized_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager:
     return nullcontext()
 
 
+def in_sized_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """Stage a result whose shuffles take about ``row_count`` rows, if these need more tasks."""
+    if not _tasks_for(rows.sparkSession, row_count):
+        return rows
+    with sized_tasks(rows.sparkSession, row_count):
+        return stage(rows)
+
+
 def keep_splits_small(spark: SparkSession, row_count: int) -> None:
     """Have many rows read in small splits, unless the session sets their size.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from refillbook.operators.claims import dispensings, events
 from refillbook.operators.itemsets import frequent_sets
+from refillbook.operators.partitions import in_sized_tasks
 from refillbook.plans.schedule.rows import with_medicine
 from refillbook.sources.scratch import stage
 from refillbook.sources.tables import table, tables
@@ -50,7 +51,7 @@ def top_drugs(lines: DataFrame, master: DataFrame, top: int = 5) -> DataFrame:
         .withColumn("drug_rank", F.row_number().over(Window.partitionBy(group).orderBy(best_first)))
         .filter(F.col("drug_rank") <= top)
     )
-    return with_medicine(leaders, master).select(
+    return with_medicine(in_sized_tasks(leaders, lines.count()), master).select(
         *group, "drug_rank", "drug_code", "medicine", "persons", "dispensings"
     )
 

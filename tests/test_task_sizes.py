@@ -214,3 +214,8 @@ def test_receipts_are_numbered_in_tasks_of_bounded_size(spark, odd_dir, written_
         assert bag(all_queries()[name](spark, odd_dir)) == bag(defined_rows(odd_dir, name))
     numbering = [plan for plan in written_plans if "AS prescription_seq" in plan]
     assert fewest_tasks(numbering, "_slice") > 3
+
+
+def test_drugs_are_ranked_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    ranked = all_queries()["top_drugs_by_hospital"](spark, odd_dir)
+    assert fewest_tasks([*written_plans, plan_text(ranked)], "hospital_code") >= 16
