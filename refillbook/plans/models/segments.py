@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refillbook.operators.claims import dispensings
+from refillbook.operators.partitions import sized_tasks
 from refillbook.plans.models.linear import feature_vector
 from refillbook.session import concurrently
 from refillbook.sources import inputs
@@ -52,10 +53,10 @@ def segment_persons(lines: DataFrame, segments: int = 5) -> DataFrame:
 
     Segments come from k-means on the standardized logarithms of the figures.
     """
-    persons, _, moments = stage_measured(
-        usage_figures(lines),
-        **{name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in FIGURES},
-    )
+    figures = usage_figures(lines)
+    metrics = {name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in FIGURES}
+    with sized_tasks(lines.sparkSession, lines.count()):
+        persons, _, moments = stage_measured(figures, **metrics)
     point = {
         name: (F.log1p(name) - mean) / deviation if (deviation or 0) > 1e-9 else F.lit(0.0)
         for name, (mean, deviation) in sorted(moments.items())

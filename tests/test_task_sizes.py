@@ -219,3 +219,10 @@ def test_receipts_are_numbered_in_tasks_of_bounded_size(spark, odd_dir, written_
 def test_drugs_are_ranked_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
     ranked = all_queries()["top_drugs_by_hospital"](spark, odd_dir)
     assert fewest_tasks([*written_plans, plan_text(ranked)], "hospital_code") >= 16
+
+
+def test_persons_are_summed_up_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    persons = all_queries()["patient_segments"](spark, odd_dir)
+    assert fewest_tasks(written_plans, "person_name") >= 16
+    lines = table(spark, odd_dir, "claim_lines")
+    assert bag(persons.drop("segment")) == in_one_task(spark, usage_figures, lines)
