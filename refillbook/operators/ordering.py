@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from refillbook.functions.columns import ColumnOrName
 from refillbook.operators.joins import with_group_values
 from refillbook.operators.partitions import sized_sort
-from refillbook.sources.scratch import stage
+from refillbook.sources.scratch import stage, stage_measured
 
 Fold = Callable[[ColumnOrName], Column]
 
@@ -125,4 +125,6 @@ def row_at(rows: DataFrame, order: Sequence[ColumnOrName], position: int) -> Dat
         raise ValueError("positions count from 1")
     if position <= _TOP_ROWS_LIMIT:
         return rows.orderBy(*order).offset(position - 1).limit(1)
-    return with_position(rows, order, "_at").filter(F.col("_at") == position).drop("_at")
+    staged, row_count, _ = stage_measured(rows)
+    numbered = with_position(staged, order, "_at", row_count)
+    return numbered.filter(F.col("_at") == position).drop("_at")

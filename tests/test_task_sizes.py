@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims, receipt_headers, segment
 from refillbook.operators.intervals import merge_spans
+from refillbook.operators.ordering import row_at
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.reports.estimates import patients_per_drug
 from refillbook.plans.schedule.revision import LandedLines
@@ -226,3 +227,9 @@ def test_persons_are_summed_up_in_tasks_of_bounded_size(spark, odd_dir, written_
     assert fewest_tasks(written_plans, "person_name") >= 16
     lines = table(spark, odd_dir, "claim_lines")
     assert bag(persons.drop("segment")) == in_one_task(spark, usage_figures, lines)
+
+
+def test_a_late_position_is_found_in_tasks_of_bounded_size(spark, written_plans):
+    with session_options(spark, {"spark.refillbook.taskRows": "500"}):
+        assert bag(row_at(spark.range(4000), [F.desc("id")], 1500)) == {(2500,): 1}
+    assert fewest_tasks(written_plans, "id") == 8
