@@ -25,10 +25,11 @@ from refillbook.functions.numbers import read_amount, read_code, read_days
 from refillbook.operators.joins import skew_join, with_group_values
 from refillbook.operators.ordering import rows_before, rows_so_far, running_totals
 from refillbook.operators.partitions import (
+    in_sized_tasks,
     keep_splits_small,
-    shuffle_partitions,
     sized_shuffle,
-    spread,
+    sized_tasks,
+    spread_tasks,
 )
 from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import observed
@@ -204,7 +205,7 @@ class _SectionedClaims(Claims):
 class _SplitClaims(Claims):
     """Records of which some receipt spans many tasks. They are staged and related by joins."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, line_count: int):
         def header(opens: str, values: dict[str, str]) -> Column:
             named = ", ".join(f"{value} AS {name}" for name, value in values.items())
             return F.expr(f"if({opens}, struct(line_no, struct({named}) AS has), NULL)")
@@ -221,7 +222,9 @@ class _SplitClaims(Claims):
         )
         own = [name for name in parsed.columns if name in _LINE or name not in lines.columns]
         super().__init__(labelled.select(*own, "_receipt.has.*", "_prescription.has.*"))
-        self.records = stage(self.records)
+        self._line_count = line_count
+        with sized_tasks(lines.sparkSession, line_count):
+            self.records = stage(self.records)
 
     def with_receipt_values(self, rows, keys, **aggregates):
         return with_group_values(rows, ["file_id", "re_line", *keys], **aggregates)
@@ -238,16 +241,19 @@ class _SplitClaims(Claims):
         # A prescription's longer side is dealt into lanes, and its shorter side goes to them all.
         spark = self.records.sparkSession
         sizes = {"_events": F.count_if("is_event"), "_drugs": F.count_if("is_drug")}
-        details = with_group_values(self._details(), _PRESCRIPTION, **sizes)
+        counted = with_group_values(self._details(), _PRESCRIPTION, **sizes)
+        details = in_sized_tasks(counted, self._line_count)
         is_paired = F.expr("(is_event OR is_drug) AND least(_events, _drugs) > 0")
         wanted = f"ceil(_events / {strip_lines(spark)} * _drugs)"
-        lanes = f"least({wanted}, {shuffle_partitions(spark)})"
+        tasks = spread_tasks(spark, self._line_count)
+        lanes = f"least({wanted}, {tasks})"
         own_lanes = f"""if(is_event = (_events > _drugs),
             array(pmod(xxhash64(line_no), {lanes})), sequence(0L, {lanes} - 1))"""
         laned = details.filter(is_paired).withColumn("_lane", F.explode(F.expr(own_lanes)))
         key = [*_PRESCRIPTION, "_lane"]
         drugs = laned.filter("is_drug").selectExpr(*key, f"{_DRUG} AS drug")
-        pairs = spread(laned.filter("is_event"), *key).join(spread(drugs, *key), key)
+        dealt_events = laned.filter("is_event").repartition(tasks, *key)
+        pairs = dealt_events.join(drugs.repartition(tasks, *key), key)
         unpaired = details.filter(~is_paired)
         return pairs.unionByName(unpaired, allowMissingColumns=True).drop("_lane", *sizes)
 
@@ -368,9 +374,11 @@ def segment(lines: DataFrame, record_types: Sequence[str] | None = ("SH", "CZ",
 
     reached = F.explode(F.array("earlier_strip", "strip")).alias("section")
     oversized = stage(cuts.filter("is_long").select("file_id", reached).distinct())
+    long_sections = skew_join(sectioned, oversized, _SECTION, "left_semi")
+    split_lines, split_count, _ = stage_measured(long_sections.drop("section"))
     return _MixedClaims(
         _SectionedClaims(skew_join(sectioned, oversized, _SECTION, "left_anti"), line_count),
-        _SplitClaims(stage(skew_join(sectioned, oversized, _SECTION, "left_semi").drop("section"))),
+        _SplitClaims(split_lines, split_count),
     )
 
 

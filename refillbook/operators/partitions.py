@@ -42,6 +42,11 @@ def _tasks_for(spark: SparkSession, row_count: int) -> int | None:
     return waves * wave if waves > 1 else None
 
 
+def spread_tasks(spark: SparkSession, row_count: int) -> int:
+    """The number of shuffle partitions, or that of the tasks that so many rows need if larger."""
+    return max(shuffle_partitions(spark), _tasks_for(spark, row_count) or 0)
+
+
 def sized_shuffle(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """Shuffle about ``row_count`` rows by key, so that more rows make more tasks, not larger."""
     tasks = _tasks_for(rows.sparkSession, row_count)

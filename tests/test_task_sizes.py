@@ -12,13 +12,14 @@ from refillbook.catalog import all_queries
 from refillbook.operators.claims import STRIP_SETTING, Claims, receipt_headers, segment
 from refillbook.operators.intervals import merge_spans
 from refillbook.operators.ordering import row_at
+from refillbook.plans.claims.landing import rejected_lines
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.reports.estimates import patients_per_drug
 from refillbook.plans.schedule.revision import LandedLines
 from refillbook.session import session_options
 from refillbook.sources.runs import Run
 from refillbook.sources.tables import table, tables
-from tests.helpers import bag, defined_rows, plan_text, read_csv_parts
+from tests.helpers import bag, claim_frame, defined_rows, plan_text, read_csv_parts, receipt
 
 
 @pytest.fixture
@@ -233,3 +234,12 @@ def test_a_late_position_is_found_in_tasks_of_bounded_size(spark, written_plans)
     with session_options(spark, {"spark.refillbook.taskRows": "500"}):
         assert bag(row_at(spark.range(4000), [F.desc("id")], 1500)) == {(2500,): 1}
     assert fewest_tasks(written_plans, "id") == 8
+
+
+def test_a_huge_receipt_is_checked_in_tasks_of_bounded_size(spark, written_plans):
+    texts = [receipt("P"), "SH,1,1", "CZ,1,,4300402,1,7", "IY,1,x,1", *["IY,1,7,1"] * 796]
+    with session_options(spark, {"spark.refillbook.taskRows": "100"}):
+        rejected = rejected_lines(claim_frame(spark, texts))
+    plans = [*written_plans, plan_text(rejected)]
+    assert bag(rejected.select("line_no", "reason")) == {(4, "bad_code"): 1}
+    assert [fewest_tasks(plans, key) for key in ("_slice", "sh_line")] == [8, 8]
