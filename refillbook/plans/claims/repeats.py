@@ -9,7 +9,8 @@ from refillbook.functions.keys import sequence_digest
 from refillbook.operators.claims import segment, strip_of
 from refillbook.operators.joins import rows_with_repeated_key, skew_join, with_group_values
 from refillbook.operators.ordering import running_totals, with_group_position
-from refillbook.sources.scratch import stage
+from refillbook.operators.partitions import in_sized_tasks, sized_tasks
+from refillbook.sources.scratch import stage, stage_measured
 from refillbook.sources.tables import table
 
 # Receipts that agree in all of these, none null, are submissions of the same claim.
@@ -86,14 +87,16 @@ def _receipt_digests(lines: DataFrame) -> DataFrame:
 
 def resubmissions(lines: DataFrame) -> DataFrame:
     """Every receipt that repeats a claim, with the submission before it and whether they differ."""
-    repeated = rows_with_repeated_key(stage(_receipt_digests(lines)), CLAIM_KEY)
-    numbered = with_group_position(repeated, CLAIM_KEY, SUBMISSION_ORDER, "submission")
+    receipts, receipt_count, _ = stage_measured(_receipt_digests(lines))
+    repeated = rows_with_repeated_key(receipts, CLAIM_KEY)
+    with sized_tasks(lines.sparkSession, receipt_count):
+        numbered = with_group_position(repeated, CLAIM_KEY, SUBMISSION_ORDER, "submission")
     previous = numbered.select(
         *CLAIM_KEY,
         (F.col("submission") + 1).alias("submission"),
         F.struct("file_id", "re_line", "digest").alias("previous"),
     )
-    return numbered.join(previous, [*CLAIM_KEY, "submission"]).select(
+    compared = numbered.join(previous, [*CLAIM_KEY, "submission"]).select(
         "file_id",
         F.col("re_line").alias("line_no"),
         F.col("submission").cast("int"),
@@ -101,6 +104,7 @@ def resubmissions(lines: DataFrame) -> DataFrame:
         F.col("previous.re_line").alias("previous_line_no"),
         (F.col("digest") != F.col("previous.digest")).alias("is_changed"),
     )
+    return in_sized_tasks(compared, receipt_count)
 
 
 def claim_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

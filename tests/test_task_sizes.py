@@ -13,6 +13,7 @@ from refillbook.operators.claims import STRIP_SETTING, Claims, receipt_headers,
 from refillbook.operators.intervals import merge_spans
 from refillbook.operators.ordering import row_at
 from refillbook.plans.claims.landing import rejected_lines
+from refillbook.plans.claims.repeats import CLAIM_KEY
 from refillbook.plans.models.segments import usage_figures
 from refillbook.plans.reports.estimates import patients_per_drug
 from refillbook.plans.schedule.revision import LandedLines
@@ -243,3 +244,12 @@ def test_a_huge_receipt_is_checked_in_tasks_of_bounded_size(spark, written_plans
     plans = [*written_plans, plan_text(rejected)]
     assert bag(rejected.select("line_no", "reason")) == {(4, "bad_code"): 1}
     assert [fewest_tasks(plans, key) for key in ("_slice", "sh_line")] == [8, 8]
+
+
+def test_submissions_are_compared_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    name = "receipt_resubmissions"
+    receipts = receipt_headers(table(spark, odd_dir, "claim_lines")).dropna(subset=CLAIM_KEY)
+    with session_options(spark, {"spark.refillbook.taskRows": str(receipts.count() // 4)}):
+        repeats = all_queries()[name](spark, odd_dir)
+    assert fewest_tasks([*written_plans, plan_text(repeats)], "_key_hash#.*birth") > 3
+    assert bag(repeats) == bag(defined_rows(odd_dir, name))
