@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from refillbook.operators.claims import coded_lines
 from refillbook.operators.joins import with_group_values
 from refillbook.operators.ordering import rows_so_far
+from refillbook.operators.partitions import in_sized_tasks
 from refillbook.plans.patients.visits import visits
 from refillbook.plans.reports.volumes import monthly_dispensings
 from refillbook.sources.scratch import stage
@@ -27,7 +28,7 @@ def patients_per_drug(lines: DataFrame) -> DataFrame:
     """
     months_so_far = rows_so_far(Window.partitionBy("drug_code").orderBy("month_start"))
     sketch_to_date = F.hll_union_agg("sketch").over(months_so_far)
-    return (
+    estimates = (
         monthly_dispensings(lines)
         .filter(F.col("person_name").isNotNull())
         .groupBy("drug_code", "month_start")
@@ -39,6 +40,7 @@ def patients_per_drug(lines: DataFrame) -> DataFrame:
         .withColumn("persons_to_date", F.hll_sketch_estimate(sketch_to_date))
         .drop("sketch")
     )
+    return in_sized_tasks(estimates, lines.count())
 
 
 def refill_gap_quantiles(lines: DataFrame) -> DataFrame:

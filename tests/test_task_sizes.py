@@ -253,3 +253,8 @@ def test_submissions_are_compared_in_tasks_of_bounded_size(spark, odd_dir, writt
         repeats = all_queries()[name](spark, odd_dir)
     assert fewest_tasks([*written_plans, plan_text(repeats)], "_key_hash#.*birth") > 3
     assert bag(repeats) == bag(defined_rows(odd_dir, name))
+
+
+def test_patient_sketches_are_united_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    estimates = all_queries()["approx_patients_per_drug"](spark, odd_dir)
+    assert fewest_tasks([*written_plans, plan_text(estimates)], "drug_code") >= 16
