Apply resubmissions in one pass in schedule_table_refresh

Symptom: A few resubmitted receipts made a refresh of several months read, shuffle and write the whole schedule several times.
Evidence: On 4.7 million claim lines, every version copied each month that lost a row, so 6.46 million rows were written for a table of 1.51 million. The changes were staged twice, and a first run joined the receipts to their own keys.
Fix: Look up only claims with several receipts, withdraw their rows in the pass that adds them, and write each row once into a folder that all its versions list. Every month of arrival still gets its own version.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1736 -> 1376 s, shuffle 9.88 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.27 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7302 -> 5811 s, shuffle 59.76 -> 34.68 GB, spill 0.00 -> 0.00 GB, read 29.79 -> 25.68 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1650 -> 1484 s, shuffle 9.93 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -85,7 +85,8 @@ class ScheduleTable:
 
         ``lines`` may hold any mix of new lines and lines that have been applied. What a month
         changes depends only on the lines up to it, so when several months are due their versions
-        are worked out and written in the same Spark jobs, and then published in turn.
+        are worked out and written in the same Spark jobs, and then published in turn. A row is
+        written once, and its folder is listed by all of these versions that have it.
         """
         lines, pending = self._unapplied(lines)
         if not pending and self.table.exists:
@@ -107,19 +108,22 @@ class ScheduleTable:
         by_version = self._rows_by_version(changes, change_count, numbers, rewrites)
         draft, _ = concurrently(
             self.spark,
-            lambda: self.table.draft(by_version, "arrival"),
+            lambda: self.table.draft(by_version, "since", "until"),
             lambda: self._receipt_months.write(placed.hint("rebalance", "arrival"), numbers),
         )
+        stored = self.table.partitions
         for number, arrival in zip(numbers, pending, strict=True):
             losing = [name for name, losers in rewrites.items() if number in losers]
-            self.apply(arrival, draft.step("arrival", number), losing)
+            rewritten = [folder for name in losing for folder in stored.get(name, [])]
+            ended = [draft.step("since", since).step("until", number).folder for since in numbers]
+            self.apply(arrival, draft.step("since", number), rewritten + ended)
         if not self.table.exists:
             self.table.publish(draft)
         return pending
 
-    def apply(self, arrival: Arrival, rows: Draft, losing_months: list[str]) -> None:
+    def apply(self, arrival: Arrival, rows: Draft, outdated_folders: list[str]) -> None:
         """Publish an arrival's version. Months that only gain rows are appended to."""
-        self.table.publish(rows, losing_months, applied=[*self.applied, arrival])
+        self.table.exchange(rows, outdated_folders, applied=[*self.applied, arrival])
 
     def _unapplied(self, lines: DataFrame) -> tuple[DataFrame, list[Arrival]]:
         """The lines whose keys are new, and their months.
@@ -155,26 +159,31 @@ class ScheduleTable:
     def _superseded(self, numbers: range, revision: Revision) -> DataFrame:
         """Receipts with ``superseded_at``, the first arrival to hold a later one of their claim.
 
-        Only claims with a new or revised receipt are looked at. However many receipts a claim has,
-        they are reduced to the last of each arrival before they are gathered.
+        Only claims with a new or revised receipt are looked at, which in a first run are all.
+        However many receipts a claim has, they are reduced to the last of each arrival before they
+        are gathered.
         """
-        receipts = self._receipts.read(range(numbers.stop))
+        receipts = self._receipts.read(range(numbers.stop)).withColumn(
+            "submission", F.struct(*SUBMISSION_ORDER)
+        )
         revised = self._receipts.read(range(numbers.start)).join(
             revision.receipts_from_before(numbers.start), list(_RECEIPT), "left_semi"
         )
         claims = self._receipts.read(numbers).unionByName(revised).select(*CLAIM_KEY).distinct()
-        submissions = skew_join(receipts, claims, CLAIM_KEY, "left_semi").withColumn(
-            "submission", F.struct(*SUBMISSION_ORDER)
-        )
+        touched = skew_join(receipts, claims, CLAIM_KEY, "left_semi") if self.applied else receipts
         latest = (
-            submissions.groupBy(*CLAIM_KEY, "arrival")
-            .agg(F.max("submission").alias("submission"))
+            touched.groupBy(*CLAIM_KEY, "arrival")
+            .agg(F.max("submission").alias("submission"), F.count("*").alias("receipts"))
             .groupBy(*CLAIM_KEY)
-            .agg(F.collect_list(F.struct("arrival", "submission")).alias("latest"))
+            .agg(
+                F.collect_list(F.struct("arrival", "submission")).alias("latest"),
+                F.sum("receipts").alias("receipts"),
+            )
+            .filter(F.col("receipts") > 1)
         )
         later = F.filter("latest", lambda last: last["submission"] > F.col("submission"))
         return (
-            skew_join(submissions, latest, CLAIM_KEY)
+            skew_join(receipts, latest, CLAIM_KEY)
             .select(*_RECEIPT, F.array_min(later["arrival"]).alias("superseded_at"))
             .dropna()
         )
@@ -184,29 +193,35 @@ class ScheduleTable:
         revision = self._landed.revision(numbers)
         by_lines, superseded = concurrently(
             self.spark,
-            lambda: stage(revision.schedule_changes(master, holidays)),
+            lambda: revision.schedule_changes(master, holidays),
             lambda: stage(self._superseded(numbers, revision)),
         )
-        while_counting = (
+        change_and_withdrawal = """stack(2,
+            arrival, weight,
+            if(weight > 0, superseded_at, NULL), -1L) AS (arrival, weight)"""
+        changes = (
             skew_join(by_lines, superseded, _RECEIPT, "left")
             .filter(F.col("superseded_at").isNull() | (F.col("arrival") < F.col("superseded_at")))
-            .drop("superseded_at")
+            .selectExpr(*_STORED_COLUMNS, change_and_withdrawal)
+            .dropna(subset="arrival")
         )
-        ever_stored = while_counting.filter(F.col("weight") > 0).select(*_STORED_COLUMNS)
-        if self.applied:
-            newly = superseded.filter(F.col("superseded_at") >= numbers.start)
-            placed = self._receipt_months.read(range(numbers.start))
-            months = placed.join(newly, list(_RECEIPT), "left_semi").agg(F.collect_set("month"))
-            ever_stored = ever_stored.unionByName(self.table.read(months.first()[0]))
-        replaced = skew_join(ever_stored, superseded, _RECEIPT).select(
+        if not self.applied:
+            return changes
+        newly = superseded.filter(F.col("superseded_at") >= numbers.start)
+        placed = self._receipt_months.read(range(numbers.start))
+        months = placed.join(newly, list(_RECEIPT), "left_semi").agg(F.collect_set("month"))
+        replaced = skew_join(self.table.read(months.first()[0]), superseded, _RECEIPT).select(
             *_STORED_COLUMNS, F.col("superseded_at").alias("arrival"), F.lit(-1).alias("weight")
         )
-        return while_counting.unionByName(replaced)
+        return changes.unionByName(replaced)
 
     def _rows_by_version(
         self, changes: DataFrame, row_count: int, numbers: range, rewrites: dict[str, list[int]]
     ) -> DataFrame:
-        """Each row under the ``arrival`` that adds it, and each that rewrites its month with it."""
+        """Each row with the arrival ``since`` which it is listed, and the one ``until`` which.
+
+        A row of an earlier run stays in its old folder until its month first loses a row.
+        """
         if self.applied:
             earlier = {"arrival": F.lit(numbers.start - 1), "weight": F.lit(1)}
             stored = self.table.read(rewrites)
@@ -215,17 +230,19 @@ class ScheduleTable:
         # A late RE line may have moved a row, so its receipt is part of what is withdrawn.
         history = Window.partitionBy("block", *SCHEDULE_KEY, "re_line").orderBy("arrival", "weight")
         by_month = F.from_json(F.lit(json.dumps(rewrites)), "map<string, array<int>>")
-        while_stored = F.filter(
-            F.coalesce(by_month[self.table.partition], F.array()),
-            lambda number: (number > F.col("arrival")) & (number < F.col("withdrawn_at")),
+        losses = by_month[self.table.partition]
+        once_withdrawn = F.filter(
+            losses, lambda number: (number > F.col("arrival")) & (number >= F.col("withdrawn_at"))
         )
+        is_stored = F.col("arrival") < numbers.start
         return (
             in_blocks(changes, row_count)
             .withColumn("withdrawn_at", F.lead("arrival", 1, numbers.stop).over(history))
             .filter(F.col("weight") > 0)
-            .withColumn("arrival", F.explode(F.array_append(while_stored, F.col("arrival"))))
-            .filter(F.col("arrival") >= numbers.start)
-            .select(*_STORED_COLUMNS, "arrival")
+            .withColumn("since", F.when(is_stored, F.array_min(losses)).otherwise(F.col("arrival")))
+            .withColumn("until", F.coalesce(F.array_min(once_withdrawn), F.lit(numbers.stop)))
+            .filter(F.col("since") < F.col("until"))
+            .select(*_STORED_COLUMNS, "since", "until")
         )
 
 

@@ -140,6 +140,20 @@ class VersionedTable:
         notes = self.notes | notes
         self._publish({"schema": draft.schema, "partitions": partitions, "notes": notes})
 
+    def exchange(self, draft: Draft, retiring: Collection[str], **notes: Any) -> None:
+        """Publish a version that gains all steps of a draft, and loses what is in some folders."""
+        retired = tuple(f"{folder}/" for folder in retiring)
+        partitions = {
+            name: kept
+            for name, folders in self.partitions.items()
+            if (kept := [folder for folder in folders if not f"{folder}/".startswith(retired)])
+        }
+        for step in files.list_names(self.spark, files.child(self.location, draft.folder)):
+            for name, folder in self._partition_folders(f"{draft.folder}/{step}").items():
+                partitions.setdefault(name, []).append(folder)
+        notes = self.notes | notes
+        self._publish({"schema": draft.schema, "partitions": partitions, "notes": notes})
+
     def truncate(self, **notes: Any) -> None:
         """Publish a version with the same schema and no rows."""
         self.require()

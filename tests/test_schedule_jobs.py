@@ -297,3 +297,48 @@ def test_refresh_reads_only_the_months_that_lose_rows(spark, output, monkeypatch
     assert set(opened) == {"2018-04"}
     amounts = schedule.rows().select("person_name", "total_amount")
     assert bag(amounts) == bag([("march", 7), ("again", 14), ("april", 7)])
+
+
+def resubmitted_monthly():
+    """Made-up claims of one dispensing month, which loses a row in each of three later months."""
+    lines = arriving(1, visit("kept") + visit("A") + visit("B"), 4)
+    lines += arriving(2, visit("A", amount=2), 5) + arriving(3, visit("B", amount=2), 6)
+    return lines + arriving(4, visit("A", amount=3), 7)
+
+
+def test_refresh_writes_a_row_once_however_often_its_month_changes(spark, output):
+    lines = frame(spark, resubmitted_monthly(), "claim_lines")
+    run_refresh(spark, lines, *lookups(spark), output)
+    (folder,) = ScheduleTable(spark, output).table.data_folders()
+    assert bag(spark.read.parquet(folder).select("person_name")) == {
+        ("kept",): 1,
+        ("A",): 3,
+        ("B",): 2,
+    }
+
+
+@pytest.mark.parametrize("last_months", [[7], [4, 7]])
+def test_each_version_has_the_rows_as_of_its_arrival(spark, output, monkeypatch, last_months):
+    versions, apply = [], ScheduleTable.apply
+
+    def recording(schedule, *arguments):
+        apply(schedule, *arguments)
+        versions.append(bag(schedule.rows().select("person_name", "total_amount")))
+
+    monkeypatch.setattr(ScheduleTable, "apply", recording)
+    lines = frame(spark, resubmitted_monthly(), "claim_lines")
+    for month in last_months:
+        run_refresh(spark, lines.filter(f"month(received_at) <= {month}"), *lookups(spark), output)
+    amounts = [(7, 7, 7), (7, 14, 7), (7, 14, 14), (7, 21, 14)]
+    assert versions == [bag(zip(["kept", "A", "B"], version)) for version in amounts]
+
+
+def test_refresh_copes_with_no_lines_copied_lines_and_nulls(spark, output):
+    def refresh(lines):
+        result = run_refresh(spark, frame(spark, lines, "claim_lines"), *lookups(spark), output)
+        return bag(result.rows.select("file_id", "person_name"))
+
+    assert refresh([]) == bag([])
+    texts = [None, *visit(""), "", *visit("again")]
+    lines = arriving(1, texts, 4) + arriving(2, texts, 5)
+    assert refresh(lines * 2) == bag([(1, None), (2, None), (2, "again")])
