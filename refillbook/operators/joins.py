@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refillbook.functions.columns import ColumnOrName
+from refillbook.sources.scratch import stage
 
 
 def skew_join(
@@ -26,13 +27,17 @@ def skew_join(
     )
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], reused: bool = False, **aggregates: Column
+) -> DataFrame:
     """Give each row aggregates of its group, as a window would, without gathering the group.
 
     Rows with a null key get nulls. The rows are read twice, so pass a table, not a long plan.
+    For a result that is ``reused``, the aggregates are staged. Each use then reads the rows once,
+    and doesn't shuffle them if the groups are few enough to broadcast.
     """
     values = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return skew_join(rows, values, keys, "left")
+    return skew_join(rows, stage(values) if reused else values, keys, "left")
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

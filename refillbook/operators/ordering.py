@@ -69,12 +69,17 @@ def running_totals(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, row_count: int = 0
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    row_count: int = 0,
+    reused: bool = False,
 ) -> DataFrame:
     """Number all rows from 1 in the given order, with one range shuffle.
 
     The sorted rows are staged, so their numbers hold even if a task has to run again.
-    A ``row_count``, which may be rough, keeps the tasks of a large sort small.
+    A ``row_count``, which may be rough, keeps the tasks of a large sort small. For a result that
+    is ``reused``, the sorted rows are counted right away instead of at each use.
     """
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = stage(sized_sort(rows, row_count, *order).withColumns(marks))
@@ -85,9 +90,13 @@ def with_position(
         .select("_slice", (rows_earlier - F.col("_first") + 1).alias("_shift"))
     )
     # There is one shift per shuffle partition, however many rows there are.
-    return ordered.join(F.broadcast(shifts), "_slice").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    if reused:
+        shift_of = dict(shifts.collect())
+        by_slice = F.lit([shift_of.get(n, 0) for n in range(max(shift_of, default=0) + 1)])
+        shifted = ordered.withColumn("_shift", by_slice[F.col("_slice")])
+    else:
+        shifted = ordered.join(F.broadcast(shifts), "_slice")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def with_group_position(
@@ -96,11 +105,15 @@ def with_group_position(
     order: Sequence[ColumnOrName],
     name: str,
     row_count: int = 0,
+    reused: bool = False,
 ) -> DataFrame:
-    """Number the rows of each non-null key from 1 in the given order, for groups of any size."""
-    numbered = with_position(rows, [*keys, *order], name, row_count)
+    """Number the rows of each non-null key from 1 in the given order, for groups of any size.
+
+    For a result that is ``reused``, the start of each group is found once instead of at each use.
+    """
+    numbered = with_position(rows, [*keys, *order], name, row_count, reused)
     return (
-        with_group_values(numbered, keys, _start=F.min(name))
+        with_group_values(numbered, keys, reused, _start=F.min(name))
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

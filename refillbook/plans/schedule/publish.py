@@ -35,7 +35,9 @@ def merged_sheets(lists: DataFrame, new_rows: DataFrame, row_count: int = 0) ->
     )
     order = [*map(F.asc_nulls_last, ("due_day", "person_name", "row_no")), *SCHEDULE_KEY]
     dated = rows.withColumn("due_day", slash_date("next_date"))
-    numbered = with_group_position(dated, ["pharmacy_id"], order, "sheet_row", row_count)
+    numbered = with_group_position(
+        dated, ["pharmacy_id"], order, "sheet_row", row_count, reused=True
+    )
     return numbered.select(*_PLACE, "origin", *LIST_FIELDS)
 
 
@@ -60,7 +62,7 @@ def run_publish(
     new_rows = load_then_find_new(
         run, claims, master, holidays, lists, store, exclude, claim_file_name
     )
-    row_count = lists.count() + run.report["new_rows"]
+    row_count = run.report["rows_read"] + run.report["new_rows"]
     sheets = merged_sheets(lists, new_rows, row_count)
     is_kept = F.col("origin") == "list"
     counts = sheets.groupBy("pharmacy_id").agg(

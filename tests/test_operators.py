@@ -55,6 +55,18 @@ def test_positions_run_across_partitions(spark, draw):
             assert bag(picked) == bag(sorted(rows)[position - 1 : position])
 
 
+@pytest.mark.parametrize("reused", [False, True])
+def test_group_positions_of_null_keys_copies_and_no_rows(spark, reused):
+    def numbered(rows):
+        table = frame(spark, rows, "key string, text string")
+        return bag(ordering.with_group_position(table, ["key"], ["text"], "n", reused=reused))
+
+    expected = [(None, "x", None), ("a", None, 1), ("a", "x", 2), ("a", "x", 3), ("b", "", 1)]
+    with session_options(spark, MANY_PARTITIONS):
+        assert numbered([row[:2] for row in expected]) == bag(expected)
+        assert numbered([]) == bag([])
+
+
 def test_a_hot_key_is_split_when_rows_get_the_values_of_their_group(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.sha1(F.bin("id")).alias("text"))

@@ -38,6 +38,7 @@ from tests.helpers import (
     list_row,
     lookups,
     lose_first_attempts,
+    plan_text,
     read_csv_parts,
     receipt,
     record_reads,
@@ -229,6 +230,16 @@ def test_published_sheets_are_the_next_runs_lists(spark, output, monkeypatch):
     assert counts == [bag([(1, 2, 1), (2, 1, 0)]), bag([(1, 3, 0), (2, 1, 0)])]
 
 
+def test_published_sheets_are_read_without_numbering_them_again(spark, sources, output):
+    lists = frame(spark, [list_row(1, 1, pharmacy_id=1, person_name=None)], "longterm_list")
+    store = working_copy(frame(spark, [], "schedule_store"))
+    sheets = run_publish(spark, *sources, lists, store, output).rows
+    plan = plan_text(sheets)
+    assert "Aggregate" not in plan and "Exchange hashpartitioning" not in plan
+    places = [(0, sheet_row) for sheet_row in range(1, 8)] + [(1, 1)]
+    assert bag(sheets.select("pharmacy_id", "sheet_row")) == bag(places)
+
+
 def arriving(file_id, texts, month, first_line=1):
     received_at = datetime(2018, month, 28)
     numbered = enumerate(texts, first_line)
