@@ -12,7 +12,7 @@ Arrivals are numbered from 0 in the order in which they count.
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refillbook.functions.fields import is_record
@@ -23,6 +23,7 @@ from refillbook.operators.partitions import sized_shuffle
 from refillbook.plans.schedule.rows import SCHEDULE_COLUMNS, in_blocks, schedule_rows
 from refillbook.sources.files import child
 from refillbook.sources.scratch import stage, stage_measured
+from refillbook.sources.tables import observed
 from refillbook.sources.versioned import VersionedTable
 
 _FILE = ("arrival", "file_id")
@@ -176,23 +177,36 @@ class LandedLines:
         self._extents.compact(range(arrivals.start))
 
     def revision(self, arrivals: range) -> Revision:
-        """What each of some landed arrivals may change, given only the arrivals before it."""
+        """What each of some landed arrivals may change, given only the arrivals before it.
+
+        The lines that it needs of earlier arrivals are staged, so that its uses don't scan these
+        arrivals again.
+        """
         extents = self._extents.read(arrivals), self._extents.read(range(arrivals.stop))
+        is_divided = F.isnotnull("first_re")
+        by_landing, landings = observed(
+            _strips_to_revise(*extents).withColumn("landing", F.explode("landings")),
+            whole=F.collect_set(F.when(~is_divided, F.col("landing"))),
+            divided=F.collect_set(F.when(is_divided, F.col("landing"))),
+        )
         strips, _, found = stage_measured(
-            _strips_to_revise(*extents),
+            by_landing.filter("landing = landings[0]").drop("landing", "landings"),
             lines=F.zeroifnull(F.sum("line_count")),
-            divided=F.sum(F.when(F.isnotnull("first_re"), F.col("line_count"))),
+            divided=F.sum(F.when(is_divided, F.col("line_count"))),
         )
-        needed = [number for (number,) in strips.select(F.explode("landings")).distinct().collect()]
-        landed = self._in_strips(needed).withColumnRenamed("arrival", "landed_in")
 
-        def lines_where(condition: str) -> DataFrame:
+        def lines_where(condition: Column, numbers: Iterable[int]) -> DataFrame:
+            landed = self._in_strips(numbers).withColumnRenamed("arrival", "landed_in")
             chosen = skew_join(landed, strips.filter(condition), ["file_id", "strip"])
             return chosen.filter("landed_in <= arrival")
 
-        lines = lines_where("first_re IS NULL").select(*_REVISED_LINE)
+        whole = set(landings.get["whole"])
+        lines = lines_where(~is_divided, whole.intersection(arrivals)).select(*_REVISED_LINE)
+        if earlier := whole.difference(arrivals):
+            lines = lines.union(stage(lines_where(~is_divided, earlier).select(*_REVISED_LINE)))
         if found["divided"]:
-            picked = _in_gaining_receipts(lines_where("first_re IS NOT NULL"), found["divided"])
+            divided = lines_where(is_divided, landings.get["divided"])
+            picked = _in_gaining_receipts(divided, found["divided"])
             lines = lines.union(stage(picked.select(*_REVISED_LINE)))
         return Revision(lines, found["lines"])
 

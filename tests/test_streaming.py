@@ -120,6 +120,32 @@ def test_two_distant_late_lines_revise_only_their_receipts(spark, output):
     assert bag(revised) == bag((n,) for n in [*range(5, 9), *range(11_993, 11_997)])
 
 
+@pytest.mark.usefixtures("short_strips")
+@pytest.mark.parametrize("first_new", [20, 21, 23, 31])
+def test_flattening_a_revision_scans_no_earlier_arrival(spark, output, first_new):
+    landed, is_new = LandedLines(spark, output), F.col("line_no") >= first_new
+    running_file = frame(spark, lines(VISIT * 12), "claim_lines")
+    landed.land(running_file.withColumn("arrival", is_new.cast("int")), range(2))
+    revised = landed.revision(range(1, 2)).lines
+    open_receipt = max(range(1, first_new, len(VISIT)))
+    assert bag(revised.select("line_no")) == bag((n,) for n in range(open_receipt, 49))
+    assert set(revised.inputFiles()).isdisjoint(landed.lines.read([0]).inputFiles())
+
+
+@pytest.mark.usefixtures("short_strips")
+def test_the_schedule_stream_copes_with_no_lines_copied_lines_and_nulls(spark, stream):
+    deliver = stream(FlattenStream, *lookups(spark))
+
+    def schedule(rows):
+        return bag(deliver(rows).result().select("iy_line", "person_name"))
+
+    # A made-up receipt without a name that reaches over three strips.
+    begun = {1: None, 8: receipt(""), 9: VISIT[1], 11: VISIT[2], 12: "", 13: VISIT[3]}
+    assert schedule([]) == bag([])
+    assert schedule(lines(begun) * 2) == bag([(13, None)])
+    assert schedule(lines({13: VISIT[3], 14: None, 25: VISIT[3]})) == bag([(13, None), (25, None)])
+
+
 def test_real_claim_files_are_judged_once_and_scheduled(spark, tmp_path, output):
     whole, inbox = "\r\n".join([receipt("架空"), *VISIT[1:], "GO,1"]), tmp_path / "in box"
     deliveries = [
